@@ -55,18 +55,23 @@ def postal_code() -> Column:
     return F.when(F.col("countrycode") == "US", F.substring("zipcode", 1, 5)).otherwise(F.col("postalcode"))
 
 
-def _address_line() -> Column:
-    return F.lower(F.concat_ws(" ", "street1", "street2", "city", postal_code()))
+def _address_parts() -> list[Column | str]:
+    return ["street1", "street2", "city", postal_code()]
+
+
+def address_line() -> Column:
+    """Street, city and postal code as one lower-case text."""
+    return F.lower(F.concat_ws(" ", *_address_parts()))
 
 
 def address_tokens() -> Column:
     """The lower-case words of street, city and postal code, punctuation kept."""
-    return words(_address_line())
+    return words(address_line())
 
 
 def plain_address_tokens() -> Column:
     """The runs of a-z and digits in street, city and postal code."""
-    return runs_of(_address_line(), "a-z0-9")
+    return runs_of(address_line(), "a-z0-9")
 
 
 def legacy_name_tokens(name: Column | str = "applicant") -> Column:
@@ -76,10 +81,20 @@ def legacy_name_tokens(name: Column | str = "applicant") -> Column:
 
 def legacy_address_tokens() -> Column:
     """Address tokens as older stored results have them: an empty token where punctuation starts or ends the line."""
-    return F.split(_address_line(), "[^a-z0-9]+")
+    return F.split(address_line(), "[^a-z0-9]+")
 
 
 def legacy_words(text: Column) -> Column:
     """Words as Java's ``split`` gives them: an empty token for ``''``, and before the first word of padded text."""
     starts_empty = text.rlike(rf"\A(?:\z|[{ASCII_WHITE_SPACE}]++[^{ASCII_WHITE_SPACE}])")
     return F.when(starts_empty, F.array_prepend(words(text), "")).otherwise(words(text))
+
+
+def legacy_graph_name_tokens(name: Column | str = "applicant") -> Column:
+    """:func:`name_tokens` as older similarity tables have them, by :func:`legacy_words`."""
+    return without_ending(legacy_words(F.lower(name)), LEGAL_SUFFIXES)
+
+
+def legacy_graph_address_tokens() -> Column:
+    """:func:`address_tokens` as older similarity tables have them, by :func:`legacy_words` on each part."""
+    return F.concat(*(legacy_words(F.lower(part)) for part in _address_parts()))

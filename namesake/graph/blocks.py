@@ -33,7 +33,7 @@ def solve_blocks(
 ) -> DataFrame:
     """Give ``solver`` the edges of whole blocks, packed into groups of about :data:`BLOCK_EDGES` or fewer."""
     groups = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(load.edges / BLOCK_EDGES))
-    packed = edges.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    packed = edges.withColumn("block", F.pmod(F.hash("block"), F.lit(groups))).repartitionById(groups, "block")
     return packed.groupBy("block", *scope).applyInPandas(solver, schema)
 
 

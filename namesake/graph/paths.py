@@ -36,19 +36,15 @@ def shortest_path_tree(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Data
 
 
 def _search_by_level(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
-    """The tree's levels. Edges that touch a finished level are dropped, so each pass reads less than the last."""
+    """The tree's levels. Steps to a vertex that has been reached are dropped, so each pass reads less than the last."""
     steps = both_directions(edges, "block AS component", "score").withColumnRenamed("neighbour", "via")
     frontier, levels = roots, []
     while not frontier.isEmpty():
-        level = (
-            lookup(steps, frontier.toDF("via"), "via", "left_semi")
-            .groupBy("id", "component")
-            .agg(F.lit(len(levels) + 1).alias("hops"), F.min("via").alias("via"), F.min_by("score", "via").alias("score"))
-        )
-        levels.append(write_out(level))
-        for end in ("via", "id"):
-            steps = lookup(steps, frontier.toDF(end), end, "left_anti")
-        steps, frontier = write_out(steps), levels[-1].select("id")
+        steps = write_out(lookup(steps, frontier.toDF("id"), "id", "left_anti"))
+        reached = lookup(steps, frontier.toDF("via"), "via", "left_semi").groupBy("id", "component")
+        level = reached.agg(F.min("via").alias("via"), F.min_by("score", "via").alias("score"))
+        levels.append(write_out(level.withColumn("hops", F.lit(len(levels) + 1))))
+        frontier = levels[-1].select("id")
     return levels
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from namesake.operators.joins import lookup
 from namesake.runtime import checkpoint
+from namesake.tables import APPLICANT_COLUMNS
 
 
 def company_members(resolved_applicants: DataFrame) -> DataFrame:
@@ -24,8 +25,10 @@ def company_members(resolved_applicants: DataFrame) -> DataFrame:
 def request_summary(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per company its numbers of requests, submissions and products, its first and last decision, and its review time."""
     days = F.datediff("decisiondate", "datereceived")
-    filed = lookup(requests, labels, "applicantid", "right").withColumn("days", F.when(days >= 0, days))
-    return filed.groupBy("uapplicantid").agg(
+    labels = checkpoint(labels)
+    filed = lookup(requests, labels, "applicantid", "inner").withColumn("days", F.when(days >= 0, days))
+    every_company = labels.where("applicantid = uapplicantid")
+    return filed.unionByName(every_company, allowMissingColumns=True).groupBy("uapplicantid").agg(
         F.count("requestid").alias("request_count"),
         F.count_distinct("knumber").alias("knumber_count"),
         F.count_distinct("productcode").alias("productcode_count"),
@@ -49,6 +52,15 @@ def alias_history(requests: DataFrame, resolved_applicants: DataFrame) -> DataFr
     return lookup(aliases, current, "uapplicantid", "inner").selectExpr(*aliases.columns, "applicant = current AS is_current")
 
 
+def preferred_spellings(requests: DataFrame, resolved_applicants: DataFrame) -> DataFrame:
+    """Per company the applicant under which it filed most; ties go to the later decision, then to the smaller id."""
+    use = requests.groupBy("applicantid").agg(F.count("*").alias("request_count"), F.max("decisiondate").alias("last"))
+    spellings = resolved_applicants.join(use, "applicantid", "left").fillna({"request_count": 0})
+    spelling = F.struct("applicantid", *APPLICANT_COLUMNS, "request_count")
+    most_used = F.max_by(spelling, F.expr("struct(request_count, last, ~applicantid)")).alias("spelling")
+    return spellings.groupBy("uapplicantid").agg(most_used).select("uapplicantid", "spelling.*")
+
+
 def top_companies(requests: DataFrame, applicants: DataFrame, labels: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` companies with the most submissions per review committee and decision year, and their shares."""
     group = ["reviewadvisecomm", "decision_year"]

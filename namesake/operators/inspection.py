@@ -57,12 +57,13 @@ def source_group_counts(files: DataFrame, source_groups: DataFrame) -> DataFrame
 
     Each archive is unpacked once however many groups it is in, and only digests of records are shuffled.
     """
-    groups = source_groups.select("group_name", "series").distinct()
+    # The groups are a short, fixed list of settings, not data that grows.
+    groups = F.broadcast(source_groups.select("group_name", "series").distinct())
     files = lookup(files, groups.select("series"), "series", "left_semi")
     records = null_markers(replace(Archives.unpack(files).lines, origin=("series",)).records)
     digests = lookup(records.select("series", fingerprint(RAW_COLUMNS).alias("digest")), groups, "series", "inner")
     counted = digests.groupBy("group_name").agg(F.count("*").alias("records"), F.count_distinct("digest").alias("distinct_records"))
-    archives = groups.join(files.groupBy("series").count(), "series", "left")
+    archives = source_groups.distinct().join(files.groupBy("series").count(), "series", "left")
     per_group = archives.groupBy("group_name").agg(F.sum("count").alias("archives"))
     return per_group.join(counted, "group_name", "left").fillna(0)
 

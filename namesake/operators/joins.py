@@ -53,43 +53,36 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _crowded_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], stripe_rows: int) -> DataFrame | None:
-    """For each bucket with more than one stripe of rows on a side, the number of stripes on either side."""
-    sides = left.select(*keys, F.lit(1).alias("_end")).union(right.select(*keys, F.lit(2)))
-    stripes = [F.ceil(F.count_if(F.col("_end") == end) / stripe_rows).alias(f"_stripes{end}") for end in (1, 2)]
-    crowded = checkpoint(sides.groupBy(*keys).agg(*stripes).where("_stripes1 > 1 OR _stripes2 > 1"))
+def crowded_buckets(left: DataFrame, right: DataFrame, stripe_rows: int) -> DataFrame | None:
+    """Each ``bucket`` with more than ``stripe_rows`` rows on a side, and its stripes per side; ``None`` if there is none."""
+    sides = left.selectExpr("bucket", "1 AS side").union(right.selectExpr("bucket", "2"))
+    stripes = (F.expr(f"ceil(count_if(side = {side}) / {stripe_rows}) AS stripes{side}") for side in (1, 2))
+    crowded = checkpoint(sides.groupBy("bucket").agg(*stripes).where("stripes1 > 1 OR stripes2 > 1"))
     count = crowded.count()
     if count == 0:
         return None
     return F.broadcast(crowded) if count <= BROADCAST_ROWS else crowded
 
 
-def _copy_into_tiles(rows: DataFrame, end: int, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _copy_into_tiles(rows: DataFrame, side: int, crowded: DataFrame) -> DataFrame:
     """Put each row into one stripe of its own side, and copy it for every stripe of the other side."""
-    own, other = (F.coalesce(f"_stripes{side}", F.lit(1)) for side in (end, 3 - end))
-    return lookup(rows, crowded, keys).where(other > 0).select(
-        *rows.columns,
-        F.pmod(F.xxhash64("id"), own).alias(f"_stripe{end}_"),
-        F.explode(F.sequence(F.lit(0), other - 1)).alias(f"_stripe{3 - end}_"),
+    own, other = f"coalesce(stripes{side}, 1)", f"coalesce(stripes{3 - side}, 1)"
+    tiles = lookup(rows, crowded, "bucket").where(f"{other} > 0").selectExpr(
+        "*", f"pmod(xxhash64(id), {own}) AS stripe{side}", f"explode(sequence(0, {other} - 1)) AS stripe{3 - side}"
     )
+    return tiles.withColumn("bucket", F.xxhash64("bucket", "stripe1", "stripe2")).select(*rows.columns)
 
 
-def bucket_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, stripe_rows: int | None
-) -> DataFrame:
-    """A many-to-many join on ``keys`` and ``condition``. Left columns get the suffix 1, right columns 2.
+def bucket_join(left: DataFrame, right: DataFrame, condition: Column, crowded: DataFrame | None = None) -> DataFrame:
+    """A many-to-many join on a 64-bit ``bucket`` and ``condition``. Left columns get the suffix 1, right columns 2.
 
     Adaptive execution judges skew by input size, and so misses a bucket of few bytes and very many matches. Here
-    a bucket with more than ``stripe_rows`` rows on a side is cut into stripes by the rows' ``id``, and every pair
-    of stripes, a tile, is joined under a key of its own. ``None`` says that no bucket is crowded.
+    each of the :func:`crowded_buckets` is cut into stripes by the rows' ``id``, and every pair of stripes, a tile,
+    becomes a bucket of its own.
     """
-    keys = list(keys)
-    crowded = _crowded_buckets(left, right, keys, stripe_rows) if stripe_rows else None
     if crowded is not None:
-        left, right = _copy_into_tiles(left, 1, crowded, keys), _copy_into_tiles(right, 2, crowded, keys)
-        keys += ["_stripe1_", "_stripe2_"]
+        left, right = _copy_into_tiles(left, 1, crowded), _copy_into_tiles(right, 2, crowded)
     # A fixed number of partitions keeps them from being merged on account of their small input.
     partitions = shuffle_partitions(left.sparkSession)
-    left, right = suffixed(left.repartition(partitions, *keys), 1), suffixed(right.repartition(partitions, *keys), 2)
-    same_bucket = F.expr(" AND ".join(f"{name}1 = {name}2" for name in keys))
-    return left.join(right.hint("merge"), same_bucket & condition)
+    left, right = suffixed(left.repartition(partitions, "bucket"), 1), suffixed(right.repartition(partitions, "bucket"), 2)
+    return left.join(right.hint("merge"), F.expr("bucket1 = bucket2") & condition)

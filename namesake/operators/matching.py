@@ -11,7 +11,7 @@ from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
 from namesake.graph.blocks import both_directions
 from namesake.operators.joins import computed_once, lookup, lookup_both
-from namesake.operators.profiles import MEMBERS_PER_STRIPE, Profiles, expand_pairs
+from namesake.operators.profiles import MEMBERS_PER_STRIPE, Profiles, Repeats, expand_pairs
 from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, SIMILARITY_TYPE, MatchRule, anywhere, same_zone
 from namesake.operators.similarity import Field, Scoring, similar_pairs, similar_to
 from namesake.runtime import checkpoint, run_together, shuffle_partitions
@@ -114,9 +114,8 @@ def all_matches(probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUN
     """
     probed, stored = rule.profile(probes), rule.profile(applicants)
     pairs = similar_to(probed.distinct, stored.distinct, rule.scoring)
-    pairs = lookup(probed.members.selectExpr("id AS id1", "member AS probeid"), pairs, "id1", "inner")
-    pairs = lookup(stored.members.selectExpr("id AS id2", "member AS applicantid"), pairs, "id2", "inner")
-    return pairs.select("probeid", "applicantid", "score")
+    pairs = Repeats(stored.members).expand(Repeats(probed.members).expand(pairs, 1), 2)
+    return pairs.selectExpr("member1 AS probeid", "member2 AS applicantid", "score")
 
 
 def best_matches(probes: DataFrame, key: str, stored: Profiles, rule: MatchRule = GRAPH_RULE) -> DataFrame:
@@ -182,7 +181,7 @@ def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE)
     profiles = rule.profile(applicants)
     names = [field.name for field in rule.scoring.fields]
     weights = profiles.grams().groupBy("gram_kind", "gram").agg(F.log(1.0 + applicants.count() / F.count("*")).alias("weight"))
-    per_profile = lookup(profiles.grams(distinct=True), weights, ["gram_kind", "gram"], "inner").groupBy("id").agg(*(
+    per_profile = lookup(profiles.grams(distinct=True), weights, ["gram_kind", "gram"]).groupBy("id").agg(*(
         F.expr(f"map_from_entries(sort_array(collect_list(IF(gram_kind = '{name}', struct(gram, weight), NULL))))").alias(f"{name}_weights")
         for name in names
     ))

@@ -11,10 +11,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.grams import gram_set
+from namesake.functions.grams import dice, gram_set
 from namesake.operators.joins import bucket_join, lookup, lookup_both
 from namesake.operators.profiles import Profiles
-from namesake.operators.similarity import Scoring, score_candidates, similar_pairs
+from namesake.operators.similarity import BLOCK_HASH, Scoring, keep_accepted, similar_pairs
 from namesake.runtime import checkpoint
 
 # More rows than this in one bucket have drawn only common words. The exact join sorts those out far more cheaply.
@@ -27,32 +27,33 @@ def bands_needed(scoring: Scoring, miss_chance: float) -> int:
     That pair is equal in all fields but the lightest, where it has just the coefficient to reach the threshold.
     """
     weights = [field.weight for field in scoring.fields]
-    dice = 1 - (sum(weights) - scoring.threshold) / min(weights)
-    if dice <= 0:
+    least = 1 - (sum(weights) - scoring.threshold) / min(weights)
+    if least <= 0:
         raise ValueError(f"A threshold of {scoring.threshold} is too low for MinHash. Use the exact join.")
-    jaccard = dice / (2 - dice)
+    jaccard = least / (2 - least)
     return 1 if jaccard >= 1 else math.ceil(math.log(miss_chance) / math.log(1 - jaccard))
 
 
 def approximate_links(profiles: Profiles, miss_chance: float = 0.01, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Nearly all of ``profiles.links()``, the same on every run. Pairs with equal gram sets are never missed."""
     scoring = profiles.scoring
-    grams = profiles.distinct.select("id", "block", "copies", *(gram_set(field.name).alias(f"{field.name}_grams") for field in scoring.fields))
-    draws = ", ".join(f"array_min(transform({field.name}_grams, gram -> xxhash64(band, gram)))" for field in scoring.fields)
-    bands = grams.selectExpr("*", f"explode(sequence(1, {bands_needed(scoring, miss_chance)})) AS band")
-    buckets = checkpoint(bands.selectExpr("id", f"xxhash64(block, {draws}) AS bucket"))
+    grams = profiles.distinct.select("id", "block", "copies", *(gram_set(name).alias(name) for name in scoring.names))
+    draws = ", ".join(f"array_min(transform({name}, gram -> xxhash64(band, gram)))" for name in scoring.names)
+    every_band = f"explode(sequence(1, {bands_needed(scoring, miss_chance)})) AS band"
+    bands = grams.selectExpr("*", f"{BLOCK_HASH} AS block_hash").selectExpr("*", every_band)
+    buckets = checkpoint(bands.selectExpr("id", f"xxhash64(block_hash, {draws}) AS bucket"))
     crowded = checkpoint(buckets.groupBy("bucket").count().where(F.col("count") > crowded_rows).select("bucket"))
 
     if crowded.count() == 0:
         candidates = _sharing_a_bucket(buckets)
     else:
-        in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id")
+        in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct()
         exact = similar_pairs(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
         candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti")).union(exact.select("id1", "id2"))
-    links = score_candidates(lookup_both(candidates.distinct(), grams, "id"), scoring)
-    dices = (f"{field.name}_dice" for field in scoring.fields)
-    return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *dices, "score")
+    candidates = lookup_both(candidates.distinct(), grams, "id").where("block1 = block2")
+    links = keep_accepted(candidates, scoring, [dice(f"{name}1", f"{name}2") for name in scoring.names])
+    return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
 
 
 def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    return bucket_join(buckets, buckets, ["bucket"], F.expr("id1 < id2"), stripe_rows=None).select("id1", "id2")
+    return bucket_join(buckets, buckets, F.expr("id1 < id2")).select("id1", "id2")

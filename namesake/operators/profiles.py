@@ -106,30 +106,35 @@ def unordered_pairs(count: str) -> Column:
     return F.expr(f"IF({count} % 2 = 0, ({count} DIV 2) * ({count} - 1), {count} * (({count} - 1) DIV 2))")
 
 
-def expand_pairs(pairs: DataFrame, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> DataFrame:
-    """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``.
+class Repeats:
+    """The members of the profiles that have copies, ready to take their profile's place at either end of a pair.
 
-    While repeats are few they are broadcast and the pairs stay where they are. Otherwise the members of a profile
-    are cut into stripes and the pairs are shuffled to them, so that no task writes all pairs of a large profile.
+    While they are few they are broadcast and the pairs stay where they are. Otherwise the members of a profile are
+    cut into stripes and the pairs are shuffled to them, so that no task writes all pairs of a large profile.
     """
-    stripe = f"pmod(xxhash64(member), ceil(copies / {stripe_rows})) AS stripe"
-    repeats = checkpoint(members.where("copies > 1").selectExpr("*", stripe))
-    count, largest = repeats.agg(F.count("*"), F.max("copies")).first()
-    few = count <= BROADCAST_ROWS and (largest or 0) <= stripe_rows
-    expanded = pairs
-    for end in (1, 2):
-        side = suffixed(repeats.drop("copies"), end)
-        if few:
-            expanded = expanded.join(F.broadcast(side), f"id{end}", "left")
+
+    def __init__(self, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> None:
+        self._stripe_rows = stripe_rows
+        stripe = f"pmod(xxhash64(member), ceil(copies / {stripe_rows})) AS stripe"
+        self._members = checkpoint(members.where("copies > 1").selectExpr("id", "member", "copies", stripe))
+        count, largest = self._members.agg(F.count("*"), F.max("copies")).first()
+        self._few = count <= BROADCAST_ROWS and (largest or 0) <= stripe_rows
+
+    def expand(self, pairs: DataFrame, end: int) -> DataFrame:
+        """Repeat each pair for every ``member<end>`` of the profile ``id<end>``."""
+        members, keys = suffixed(self._members.drop("copies"), end), [f"id{end}", f"stripe{end}"]
+        if self._few:
+            expanded = pairs.join(F.broadcast(members), keys[0], "left")
         else:
-            keys = [f"id{end}", f"stripe{end}"]
-            expanded = (
-                expanded.selectExpr("*", f"explode(sequence(0, ceil(copies{end} / {stripe_rows}) - 1)) AS stripe{end}")
-                .repartition(shuffle_partitions(pairs.sparkSession), *keys)
-                .join(side, keys, "left")
-            )
-    first, second = "coalesce(member1, id1)", "coalesce(member2, id2)"
+            stripes = f"explode(sequence(0, ceil(copies{end} / {self._stripe_rows}) - 1)) AS stripe{end}"
+            spread = pairs.selectExpr("*", stripes).repartition(shuffle_partitions(pairs.sparkSession), *keys)
+            expanded = spread.join(members, keys, "left").where(f"copies{end} = 1 OR member{end} IS NOT NULL")
+        return expanded.withColumn(f"member{end}", F.coalesce(f"member{end}", f"id{end}"))
+
+
+def expand_pairs(pairs: DataFrame, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> DataFrame:
+    """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``."""
+    repeats = Repeats(members, stripe_rows)
     others = [name for name in pairs.columns if name not in ("id1", "id2", "copies1", "copies2")]
-    return expanded.where(f"id1 != id2 OR {first} < {second}").selectExpr(
-        f"least({first}, {second}) AS id1", f"greatest({first}, {second}) AS id2", *others
-    )
+    expanded = repeats.expand(repeats.expand(pairs, 1), 2).where("id1 != id2 OR member1 < member2")
+    return expanded.selectExpr("least(member1, member2) AS id1", "greatest(member1, member2) AS id2", *others)

@@ -79,5 +79,11 @@ GREEDY_RULE = MatchRule(
 )
 # Looks up similar rows. Outside the US the state is too unreliable to keep rows apart.
 COUNTRY_RULE = GREEDY_RULE.within(same_country)
-# The greedy rule with empty tokens and the word for a null name, to reproduce older stored results.
-LEGACY_RULE = replace(GREEDY_RULE, name_tokens=tokens.legacy_name_tokens, address_tokens=tokens.legacy_address_tokens)
+
+# The same rules on the looser tokens of older stored results, to reproduce those results.
+LEGACY_GRAPH_RULE = replace(
+    GRAPH_RULE, name_tokens=tokens.legacy_graph_name_tokens, address_tokens=tokens.legacy_graph_address_tokens
+)
+LEGACY_GREEDY_RULE = replace(
+    GREEDY_RULE, name_tokens=tokens.legacy_name_tokens, address_tokens=tokens.legacy_address_tokens
+)

@@ -12,14 +12,15 @@ al. 2007) to a weighted sum of Dice coefficients:
 3. If a token is the first shared one, no gram that holds an earlier token is shared. The number of the other
    grams, the token's *reach*, bounds the score. Signatures that cannot reach the threshold are never emitted,
    which removes most of those made of common words.
-4. A pair is scored where it meets on its own signature and nowhere else, so candidates are neither shuffled nor
-   made distinct. Crowded signatures are cut into tiles.
+4. A signature carries the grams in its reach. A pair is scored where it meets on its own signature and nowhere
+   else, so candidates are neither shuffled nor made distinct. Crowded signatures are cut into tiles.
 
-Hashes only choose candidates. Scores come from the grams themselves, so a collision cannot change a result.
+Grams travel as 64-bit hashes. The chance that two different grams of a compared pair have one hash is about 1e-17.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -28,18 +29,22 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.grams import dice, gram_set
-from namesake.operators.joins import bucket_join, computed_once, lookup, suffixed
-from namesake.runtime import checkpoint
+from namesake.functions.grams import gram_set
+from namesake.operators.joins import bucket_join, computed_once, crowded_buckets, lookup, suffixed
+from namesake.runtime import checkpoint, shuffle_partitions
 
 # Rows per side of a tile; a task compares at most about the square of this for one key.
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
 SHORT_ROW_TOKENS = 64
+# By way of JSON, because a hash of the block itself would skip its nulls and confuse (CA, null) with (null, CA).
+BLOCK_HASH = "xxhash64(to_json(struct(block)))"
 
 _PROBE, _STORED = 0, 1
 _IN_ORDER = "side1 < side2 OR (side1 = side2 AND id1 < id2)"
 _ROUNDING = 1e-9
+# A rank has a frequency level in its high bits, and below them a part of the token's hash.
+_LEVELS_PER_DOUBLING, _RANK_HASH_BITS = 3, 56
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,14 @@ class Scoring:
             if field.weight < 0 or field.floor < 0 or (field.floor == 0 and self.floors_inclusive):
                 raise ValueError(f"{field} needs a weight of 0 or more and a floor that rejects a coefficient of 0.")
 
+    @property
+    def names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def dice_columns(self) -> list[str]:
+        return [f"{field.name}_dice" for field in self.fields]
+
     def at(self, threshold: float) -> Scoring:
         return replace(self, threshold=threshold)
 
@@ -121,91 +134,99 @@ def similar_to(
 
 def _join(rows: DataFrame, scoring: Scoring, meets: Column, min_uses: int, stripe_rows: int) -> DataFrame:
     """Join ``rows`` with themselves. ``meets`` lists the sides from which a row takes partners."""
-    names = [field.name for field in scoring.fields]
-    carried = [name for name in rows.columns if name not in ("side", "block", *names)]
-    payload = [*(name for name in carried if name != "id"), *(f"{name}_grams" for name in names)]
-    ranked = checkpoint(_rank_tokens(rows, names, min_uses))
-    any_long, most_uses = ranked.agg(F.max("is_long"), F.max("most_uses")).first()
-    # A bucket is no larger than the use count of its tokens, but only the probes' uses were counted.
-    uncrowded = min_uses > 1 and (most_uses or 0) <= stripe_rows
-    stripes = None if uncrowded else stripe_rows
-
-    short = _signatures(ranked.where("NOT is_long"), scoring, names, payload)
-    first_meeting = F.expr("NOT arrays_overlap(earlier1, earlier2)")
-    pairs = _verify(_meet(short, short, scoring, names, meets, stripes).where(first_meeting), scoring, carried)
-    if any_long:
-        candidates = _long_row_candidates(ranked, scoring, meets, stripes)
-        for end in (1, 2):
-            details = suffixed(ranked.select("side", "id", "block", *payload), end)
-            candidates = lookup(candidates, details, [f"side{end}", f"id{end}"], "inner")
-        pairs = pairs.unionByName(_verify(candidates, scoring, carried))
-    return pairs
-
-
-def _rank_tokens(rows: DataFrame, names: Sequence[str], min_uses: int) -> DataFrame:
-    """Replace each field's tokens by ``<field>_grams`` and ``<field>_anchors``; drop rows that can have no partner.
-
-    A token's *rank* is one number that sorts by frequency and identifies the token. A gram's *anchor* is the
-    lowest rank among its tokens. The anchors are sorted, and leave out grams that no other row can share.
+    names = scoring.names
+    carried = [name for name in rows.columns if name not in ("side", "id", "block", *names)]
+    ranked = checkpoint(_rank_tokens(rows, names, carried, min_uses))
+    commonest = ", ".join(f"element_at({name}_keys, -1)" for name in names)
+    any_long, top_rank = ranked.selectExpr("max(is_long)", f"coalesce(max(greatest(0, {commonest})), 0)").first()
+    # A bucket has no more rows than its rarest token has uses. That says nothing if only the probes' were counted.
+    crowding_rank = _least_rank(stripe_rows) if min_uses > 1 else 0
+    meeting = _Meeting(scoring, meets, stripe_rows, crowding_rank if top_rank >= crowding_rank else None)
+
+    short = _signatures(ranked.where("NOT is_long"), scoring, names).selectExpr(
+        *_signature_columns(names),
+        "block",
+        *carried,
+        *(f"slice({name}_grams, {name}_skipped + 1, size({name}_grams)) AS {name}_grams" for name in names),
+        "concat({}) AS earlier".format(", ".join(f"slice({name}_keys, 1, {name}_place)" for name in names)),
+    )
+    first_meetings = meeting.join(short, short, names).where("NOT arrays_overlap(earlier1, earlier2)")
+    pairs = _verify(first_meetings, scoring, carried)
+    return pairs.union(_verify(_long_row_candidates(ranked, meeting), scoring, carried)) if any_long else pairs
+
+
+def _least_rank(uses: int) -> int:
+    """No token with more than ``uses`` uses ranks below this."""
+    return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _RANK_HASH_BITS
+
+
+def _rank_tokens(rows: DataFrame, names: Sequence[str], carried: Sequence[str], min_uses: int) -> DataFrame:
+    """Replace each field's tokens by what signatures are made from, and drop the rows that can have no partner.
+
+    A token's *rank* is one number that sorts by frequency and identifies the token, and a gram's *anchor* is the
+    lowest rank among its tokens. ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted
+    by anchor. All three leave out what no other row can share, while ``_size`` counts all grams.
     """
+    sizes = (F.size(gram_set(name)).alias(f"{name}_size") for name in names)
+    is_long = F.expr(" + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long")
+    block_hash = F.expr(f"{BLOCK_HASH} AS block_hash")
+    # The rest of a row rides on its first token, which spares a join when the tokens are gathered again.
     places = (
-        rows.select("side", "id", "block", F.posexplode(F.array(*names)).alias("field", "tokens"))
-        .select("*", F.posexplode("tokens").alias("place", "word"))
-        .selectExpr("side", "id", "field", "place", "xxhash64(block, field, word) AS token")
+        rows.select("side", "id", block_hash, F.struct("block", *carried, *sizes, is_long).alias("rest"), *names)
+        .selectExpr("*", f"posexplode(array({', '.join(names)})) AS (field, words)")
+        .selectExpr("*", "posexplode(words) AS (place, word)")
+        .selectExpr(
+            "side", "id", "field", "place",
+            "xxhash64(block_hash, field, word) AS token",
+            "IF(field + place = 0, rest, NULL) AS rest",
+        )
     )
-    vocabulary = (
-        places.where(f"side = {_PROBE}").groupBy("token").agg(F.count("*").alias("uses")).where(f"uses >= {min_uses}")
+    level = f"CAST({_LEVELS_PER_DOUBLING} * log2(count) AS BIGINT)"
+    vocabulary = places.where(f"side = {_PROBE}").groupBy("token").count().where(f"count >= {min_uses}").selectExpr(
+        "token", f"shiftleft({level}, {_RANK_HASH_BITS}) | shiftrightunsigned(token, {64 - _RANK_HASH_BITS}) AS rank"
     )
-    rank = "shiftleft(CAST(3 * log2(uses) AS BIGINT), 56) | shiftrightunsigned(token, 8)"
     shared = (
-        lookup(places, vocabulary, "token", "inner")
-        .groupBy("side", "id")
-        .agg(
-            F.max("uses").alias("most_uses"),
-            *(
-                F.expr(f"sort_array(collect_list(IF(field = {number}, struct(place, {rank} AS rank), NULL)))").alias(name)
-                for number, name in enumerate(names)
-            ),
-        )
-        .where(" AND ".join(f"size({name}) > 0" for name in names))
-        .select("side", "id", "most_uses", *(_anchors(name).alias(f"{name}_anchors") for name in names))
+        F.expr(f"sort_array(collect_list(IF(field = {number} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {name}")
+        for number, name in enumerate(names)
     )
-    length = " + ".join(f"size({name})" for name in names)
-    return (
-        rows.join(shared, ["side", "id"])
-        .withColumns({"is_long": F.expr(f"{length} > {SHORT_ROW_TOKENS}")})
-        .withColumns({f"{name}_grams": gram_set(name) for name in names})
-        .drop(*names)
+    gathered = (
+        lookup(places, vocabulary, "token")
+        .where("rank IS NOT NULL OR rest IS NOT NULL")
+        .repartition(shuffle_partitions(rows.sparkSession), "id")
+        .groupBy("id", "side")
+        .agg(F.first("rest", ignorenulls=True).alias("rest"), *shared)
+        .where(" AND ".join(f"size({name}) > 0" for name in names))
+        .selectExpr("side", "id", "rest.*", *(f"{_anchored_grams(name)} AS {name}" for name in names))
     )
+    arrays = ("{0}.gram AS {0}_grams", "{0}.anchor AS {0}_anchors", "array_distinct({0}.anchor) AS {0}_keys")
+    return gathered.selectExpr("*", *(array.format(name) for name in names for array in arrays)).drop(*names)
 
 
-def _anchors(tokens: str) -> Column:
-    """The sorted anchors of the tokens, given with ``place`` and ``rank``, and of the adjacent pairs among them."""
-    next_tokens = f"slice({tokens}, 2, size({tokens}))"
-    of_pairs = f"zip_with({tokens}, {next_tokens}, (a, b) -> IF(b.place = a.place + 1, least(a.rank, b.rank), NULL))"
-    return F.expr(f"sort_array(concat({tokens}.rank, array_compact({of_pairs})))")
+def _anchored_grams(tokens: str) -> str:
+    """SQL for the sorted ``anchor`` and ``gram`` of each of ``tokens`` and of each adjacent pair among them."""
+    singles = f"transform({tokens}, a -> struct(a.rank AS anchor, a.token AS gram))"
+    pair = "IF(b.place = a.place + 1, struct(least(a.rank, b.rank) AS anchor, xxhash64(a.token, b.token) AS gram), NULL)"
+    pairs = f"array_compact(zip_with({tokens}, slice({tokens}, 2, size({tokens})), (a, b) -> {pair}))"
+    return f"sort_array(concat({singles}, {pairs}))"
 
 
-def _bounds(scoring: Scoring, keyed: Sequence[str], formula: str) -> list[Column]:
-    """An upper bound for each field's coefficient: ``formula`` where the field is in the signature, else 1."""
+def _per_field(scoring: Scoring, keyed: Sequence[str], formula: str) -> list[Column]:
+    """``formula`` for each field that is in the signature, and the highest coefficient, 1, for the others."""
     return [F.expr(formula.format(field.name)) if field.name in keyed else F.lit(1.0) for field in scoring.fields]
 
 
-def _signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str], payload: Sequence[str]) -> DataFrame:
+def _signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str]) -> DataFrame:
     """One row for each choice of one token per ``keyed`` field that could be the signature of an accepted pair."""
     rows = ranked
     for name in keyed:
-        rows = rows.selectExpr("*", f"posexplode({name}_anchors) AS ({name}_skipped, {name}_key)")
-        rows = rows.where(f"NOT get({name}_anchors, {name}_skipped - 1) <=> {name}_key")
-    earlier = ", ".join(f"slice({name}_anchors, 1, {name}_skipped)" for name in keyed)
-    rows = rows.selectExpr(
-        "side", "id", "block", "is_long", *payload,
-        f"array_distinct(concat({earlier})) AS earlier",
-        *(f"{name}_key" for name in keyed),
-        *(f"size({name}_grams) AS {name}_size" for name in keyed),
-        *(f"least(size({name}_grams), size({name}_anchors) - {name}_skipped) AS {name}_reach" for name in keyed),
-    )
-    return rows.where(scoring.accepts(_bounds(scoring, keyed, "2D * {0}_reach / ({0}_size + {0}_reach)")))
+        rows = rows.selectExpr("*", f"posexplode({name}_keys) AS ({name}_place, {name}_key)")
+        rows = rows.selectExpr("*", f"int(array_position({name}_anchors, {name}_key)) - 1 AS {name}_skipped")
+    reaches = (f"least({name}_size, size({name}_anchors) - {name}_skipped) AS {name}_reach" for name in keyed)
+    return rows.selectExpr("*", *reaches).where(scoring.accepts(_per_field(scoring, keyed, "2D * {0}_reach / ({0}_size + {0}_reach)")))
+
+
+def _signature_columns(keyed: Sequence[str]) -> list[str]:
+    return ["side", "id", *(f"{name}_{part}" for name in keyed for part in ("key", "size", "reach"))]
 
 
 def _is_strong(scoring: Scoring, keyed: Sequence[str]) -> Column:
@@ -214,46 +235,62 @@ def _is_strong(scoring: Scoring, keyed: Sequence[str]) -> Column:
     Dice is the harmonic mean of the shares that the common grams have in the two rows, so it is at most their
     plain mean. Hence the signature of an accepted pair is strong in at least one of its rows.
     """
-    shares = _bounds(scoring, keyed, "{0}_reach / {0}_size")
+    shares = _per_field(scoring, keyed, "{0}_reach / {0}_size")
     if scoring.threshold > sum(field.weight * field.floor for field in scoring.fields):
         return scoring.score(shares) >= scoring.threshold - _ROUNDING
     return shares[-1] >= scoring.fields[-1].floor - _ROUNDING
 
 
-def _meet(
-    leading: DataFrame, following: DataFrame, scoring: Scoring, keyed: Sequence[str], meets: Column, stripes: int | None
-) -> DataFrame:
-    """Join strong signatures with all equal ones, keeping a pair in one direction and only if its bound passes."""
-    strong = _is_strong(scoring, keyed)
-    left = leading.where(strong).withColumn("lane", F.col("side"))
-    right = following.select("*", strong.alias("is_strong"), F.explode(meets).alias("lane"))
-    one_direction = F.expr(f"NOT is_strong2 OR {_IN_ORDER}")
-    bounds = _bounds(scoring, keyed, "2D * least({0}_reach1, {0}_reach2) / ({0}_size1 + {0}_size2)")
-    keys = [*(f"{name}_key" for name in keyed), "lane", "block"]
-    return bucket_join(left, right, keys, one_direction & scoring.accepts(bounds), stripes)
-
-
-def _long_row_candidates(ranked: DataFrame, scoring: Scoring, meets: Column, stripes: int | None) -> DataFrame:
-    """The ids of candidate pairs with a long row. They meet on the first field alone and carry no grams."""
-    keyed = [scoring.fields[0].name]
-    every = _signatures(ranked, scoring, keyed, []).drop("earlier")
+@dataclass(frozen=True)
+class _Meeting:
+    """How signatures are brought together. Only those whose tokens all have ``crowding_rank`` or more can be crowded."""
+
+    scoring: Scoring
+    meets: Column
+    stripe_rows: int
+    crowding_rank: int | None
+
+    def join(self, leading: DataFrame, following: DataFrame, keyed: Sequence[str]) -> DataFrame:
+        """Join strong signatures with all equal ones, keeping a pair in one direction and only if its bound passes."""
+        strong, keys = _is_strong(self.scoring, keyed), [f"{name}_key" for name in keyed]
+        left = leading.where(strong).withColumn("bucket", F.xxhash64(*keys, "side"))
+        right = following.select("*", strong.alias("is_strong"), F.explode(self.meets).alias("partner_side"))
+        right = right.withColumn("bucket", F.xxhash64(*keys, "partner_side"))
+        crowded = None
+        if self.crowding_rank is not None:
+            common = " AND ".join(f"{key} >= {self.crowding_rank}" for key in keys)
+            crowded = crowded_buckets(left.where(common), right.where(common), self.stripe_rows)
+        bounds = _per_field(self.scoring, keyed, "2D * least({0}_reach1, {0}_reach2) / ({0}_size1 + {0}_size2)")
+        return bucket_join(left, right, F.expr(f"NOT is_strong2 OR {_IN_ORDER}") & self.scoring.accepts(bounds), crowded)
+
+
+def _long_row_candidates(ranked: DataFrame, meeting: _Meeting) -> DataFrame:
+    """The candidate pairs with a long row. They meet on the first field alone, and fetch their grams afterwards."""
+    keyed = meeting.scoring.names[:1]
+    every = _signatures(ranked, meeting.scoring, keyed).select("is_long", *_signature_columns(keyed))
     long, short = every.where("is_long"), every.where("NOT is_long")
-    meetings = [
-        _meet(leading, following, scoring, keyed, meets, stripes).select("side1", "id1", "side2", "id2")
-        for leading, following in ((long, every), (short, long))
-    ]
-    return reduce(DataFrame.union, meetings).distinct()
+    ids = _in_order("side", "id")
+    candidates = meeting.join(long, every, keyed).selectExpr(*ids)
+    candidates = candidates.union(meeting.join(short, long, keyed).selectExpr(*ids)).distinct()
+    for end in (1, 2):
+        candidates = lookup(candidates, suffixed(ranked, end).hint("merge"), [f"side{end}", f"id{end}"])
+    return candidates
 
 
-def score_candidates(candidates: DataFrame, scoring: Scoring) -> DataFrame:
-    """Keep the accepted pairs of rows with ``<field>_grams1`` and ``<field>_grams2``; add coefficients and score."""
-    dices = {f"{field.name}_dice": dice(f"{field.name}_grams1", f"{field.name}_grams2") for field in scoring.fields}
-    values = [F.col(name) for name in dices]
-    return computed_once(candidates, **dices).where(scoring.accepts(values)).withColumn("score", scoring.score(values))
+def keep_accepted(candidates: DataFrame, scoring: Scoring, dices: Sequence[Column]) -> DataFrame:
+    """Add ``<field>_dice``, computed as ``dices``, and ``score`` to ``candidates``, and keep the accepted ones."""
+    named = dict(zip(scoring.dice_columns, dices))
+    values = [F.col(name) for name in named]
+    return computed_once(candidates, **named).where(scoring.accepts(values)).withColumn("score", scoring.score(values))
 
 
 def _verify(candidates: DataFrame, scoring: Scoring, carried: Sequence[str]) -> DataFrame:
-    """The accepted candidates, with the probe or else the smaller id first."""
-    ends = (f"IF({_IN_ORDER}, {name}{end}, {name}{3 - end}) AS {name}{end}" for name in carried for end in (1, 2))
-    dices = (f"{field.name}_dice" for field in scoring.fields)
-    return score_candidates(candidates, scoring).selectExpr("block1 AS block", *ends, *dices, "score")
+    """The accepted ones of ``candidates``, in the shape of the result."""
+    dice = "2D * size(array_intersect({0}_grams1, {0}_grams2)) / ({0}_size1 + {0}_size2)"
+    accepted = keep_accepted(candidates, scoring, _per_field(scoring, scoring.names, dice))
+    return accepted.selectExpr("block1 AS block", *_in_order("id", *carried), *scoring.dice_columns, "score")
+
+
+def _in_order(*columns: str) -> list[str]:
+    """SQL for ``columns`` of both rows, swapped where needed to put the probe or else the smaller id first."""
+    return [f"IF({_IN_ORDER}, {name}{end}, {name}{3 - end}) AS {name}{end}" for name in columns for end in (1, 2)]

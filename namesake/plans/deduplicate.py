@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from namesake.operators.greedy import GreedyCompanies
-from namesake.operators.rules import GREEDY_RULE, LEGACY_RULE, MATCH_THRESHOLD
+from namesake.operators.rules import GREEDY_RULE, LEGACY_GREEDY_RULE, MATCH_THRESHOLD
 from namesake.runtime import run_together
 from namesake.sources.stores import Source, Store
 from namesake.tables import APPLICANT_COLUMNS, FLAT_APPLICANT, Table
@@ -21,7 +21,7 @@ def deduplicate_companies(source: Source, target: Store, threshold: float = MATC
     A leader takes the entries that score above ``threshold``. With ``legacy``, empty tokens count and nulls are
     read as the word ``None``, as in older stored results.
     """
-    rule, null_contact = (LEGACY_RULE, "None") if legacy else (GREEDY_RULE, None)
+    rule, null_contact = (LEGACY_GREEDY_RULE, "None") if legacy else (GREEDY_RULE, None)
     found = GreedyCompanies(source.read(FLAT_APPLICANT), rule.at(threshold), null_contact)
     results = {COMPANY_MAP: found.mapping, COMPANY: found.companies, COMPANY_CONTACT: found.contacts}
     run_together(source.spark, *(partial(target.overwrite, table, rows) for table, rows in results.items()))

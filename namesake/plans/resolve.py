@@ -14,6 +14,7 @@ from namesake.operators.matching import similarity_table
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.plans.load import load_registry
 from namesake.runtime import checkpoint, run_together
+from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
 from namesake.sources.stores import Source, Store
 from namesake.sources.warehouse import Warehouse
@@ -45,6 +46,9 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
     writes only the tables that it had not completed.
     """
     applicants = source.read(APPLICANT)
+    if isinstance(source, Database):
+        # The applicants are needed several times. A database should be asked once, and might change in between.
+        applicants = checkpoint(applicants)
     if not target.is_written(SIMILARITY):
         target.overwrite(SIMILARITY, similarity_table(applicants, rule))
     similarities = target.read(SIMILARITY)

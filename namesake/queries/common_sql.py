@@ -94,6 +94,11 @@ def runs(text: str, characters: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), '[{characters}]+')"
 
 
+def java_split(text: str) -> str:
+    return f"""CASE WHEN {text} IS NULL OR regexp_full_match({text}, '[{ASCII_SPACE}]+') THEN []
+        ELSE regexp_split_to_array(regexp_replace({text}, '[{ASCII_SPACE}]+$', ''), '[{ASCII_SPACE}]+') END"""
+
+
 def without_suffix(tokens: str, suffixes: str = "'corp', 'inc', 'llc', 'co', 'ltd', 'gmbh'") -> str:
     return f"CASE WHEN replace(({tokens})[-1], '.', '') IN ({suffixes}) THEN array_pop_back({tokens}) ELSE {tokens} END"
 

@@ -40,6 +40,11 @@ def canonical_applicants(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(CANONICAL_APPLICANT)
 
 
+def preferred_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and address that each company has filed under most. Its first spelling may well be a typo."""
+    return filings.preferred_spellings(Export(spark, folder).read(REQUEST), applicant_components(spark, folder))
+
+
 def component_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members and the distinct names of every company."""
     return filings.company_members(applicant_components(spark, folder))

@@ -18,6 +18,13 @@ CANONICAL_APPLICANTS = statement(
     LABELS, f"SELECT applicantid AS uapplicantid, {sql.APPLICANT} FROM applicants WHERE applicantid IN (SELECT label FROM labels)"
 )
 
+PREFERRED_SPELLINGS = statement(LABELS, f"""
+    SELECT label AS uapplicantid, applicantid, {sql.APPLICANT}, count(requestid) AS request_count
+    FROM applicants LEFT JOIN requests USING (applicantid) JOIN labels ON id = applicantid
+    GROUP BY label, applicantid, {sql.APPLICANT}
+    QUALIFY row_number() OVER (
+        PARTITION BY label ORDER BY count(requestid) DESC, max(decisiondate) DESC NULLS LAST, applicantid) = 1""")
+
 COMPONENT_MEMBERS = statement(LABELS, """
     SELECT label AS uapplicantid, count(*) AS member_count, list(id ORDER BY id) AS member_ids,
         list_sort(list(DISTINCT applicant)) AS member_names

@@ -18,6 +18,13 @@ def deduplicate_companies(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(deduplicate.COMPANY_MAP)
 
 
+def legacy_company_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The same map with the quirks of older stored results, where empty tokens count and a null reads as ``None``."""
+    target = Warehouse.scratch(spark)
+    deduplicate.deduplicate_companies(Export(spark, folder), target, legacy=True)
+    return target.read(deduplicate.COMPANY_MAP)
+
+
 def unique_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The companies, each with its leader's name and address."""
     return GreedyCompanies(Export(spark, folder).read(FLAT_APPLICANT)).companies

@@ -30,6 +30,8 @@ _MAP = "SELECT applicantid, min(applicantid) OVER (PARTITION BY companyid, conta
 
 DEDUPLICATE_COMPANIES = statement(_GREEDY, _MAP)
 
+LEGACY_COMPANY_MAP = statement(_greedy(sql.LEGACY_TOKENS, "coalesce(contact, 'None')"), _MAP)
+
 UNIQUE_COMPANIES = statement(_GREEDY, f"""
     SELECT companyid, {APPLICANT}, count(*) OVER company AS entry_count, (sum(led.row_count) OVER company)::BIGINT AS row_count
     FROM led WINDOW company AS (PARTITION BY companyid) QUALIFY applicantid = companyid""")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesake.operators import blocking, matching
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import expand_pairs
-from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE
+from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, LEGACY_GRAPH_RULE
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import APPLICANT, FLAT_APPLICANT, SIMILARITY
@@ -41,6 +41,11 @@ def applicant_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(SIMILARITY)
 
 
+def legacy_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """The similarity table with the quirk of older stored ones, where empty and padded fields add an empty token."""
+    return matching.similarity_table(Export(spark, folder).read(APPLICANT), LEGACY_GRAPH_RULE)
+
+
 def similarity_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Only the pairs that are strong enough to merge. These are far cheaper to find than all similarities."""
     return matching.scored_pairs(Export(spark, folder).read(APPLICANT), GRAPH_RULE).withColumnRenamed("score", "value")

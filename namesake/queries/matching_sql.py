@@ -17,7 +17,19 @@ ZONE_GRAM_LOAD = statement(
     PROFILES, _HELD, f"SELECT state, countrycode, gram_kind, gram, {_COUNTS} FROM held GROUP BY ALL HAVING count(*) > 1"
 )
 
-APPLICANT_SIMILARITY = statement(PAIRS, f"SELECT {_IDS}, 'NameAddressNGramsMeanDice' AS stype, score AS value FROM pairs")
+_SIMILARITIES = f"SELECT {_IDS}, 'NameAddressNGramsMeanDice' AS stype, score AS value FROM pairs"
+
+APPLICANT_SIMILARITY = statement(PAIRS, _SIMILARITIES)
+
+_JAVA_TOKENS = (
+    sql.without_suffix(sql.java_split("lower(applicant)")),
+    sql.each(sql.java_split("lower(@)"), ["street1", "street2", "city", sql.POSTAL], " || "),
+)
+LEGACY_SIMILARITY = statement(
+    sql.profiles("loose", "applicants", _JAVA_TOKENS),
+    sql.scores("pairs", "loose", "loose", f"{SAME_ZONE} AND a.id < b.id", "> 0.1"),
+    _SIMILARITIES,
+)
 
 SIMILARITY_EDGES = statement(PAIRS, f"SELECT {_IDS}, name_dice, address_dice, score AS value FROM edges")
 

@@ -15,9 +15,7 @@ CONTACT_TOKENS = f"SELECT contactid, {sql.CONTACT_TOKENS} AS tokens FROM contact
 
 LEGACY_TOKENS = f"""
     SELECT applicantid, {sql.LEGACY_TOKENS[0]} AS name_tokens, {sql.LEGACY_TOKENS[1]} AS address_tokens,
-        CASE WHEN street1 IS NULL OR regexp_full_match(street1, '[{ASCII_SPACE}]+') THEN []
-             ELSE regexp_split_to_array(regexp_replace(street1, '[{ASCII_SPACE}]+$', ''), '[{ASCII_SPACE}]+')
-        END AS street_tokens
+        {sql.java_split("street1")} AS street_tokens
     FROM flat_applicants"""
 
 ORDERED_NGRAMS = statement(
