@@ -55,7 +55,7 @@ class Mixture:
         candidates = checkpoint(_with_levels(lookup_both(profiles.row_pairs(0), details, "id")))
         grams = profiles.rows.withColumns({name: gram_set(name) for name in ("name", "address")}).join(details, "id")
         chance = computed_once(_chance_pairs(grams), name_dice=dice("name1", "name2"), address_dice=dice("address1", "address2"))
-        others = _count_patterns(_with_levels(chance.where(~rule.scoring.passes_floors([F.col("name_dice"), F.col("address_dice")]))))
+        others = _count_patterns(_with_levels(chance.where(~rule.scoring.passes_floors())))
         counted = _count_patterns(candidates)
         all_pairs = zone_sizes(flat, rule).agg(F.sum(F.col("pair_count").cast("double"))).first()[0] or 0.0
         others["count"] *= (all_pairs - counted["count"].sum()) / max(others["count"].sum(), 1.0)

@@ -17,29 +17,24 @@ from namesake.operators.joins import lookup, narrow_to
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
-from namesake.operators.similarity import similar_to
+from namesake.operators.similarity import SimilarityJoin
 from namesake.runtime import checkpoint
 from namesake.tables import CANONICAL_APPLICANT, LABELS, RESOLVED_REQUEST
 
 
 @dataclass(frozen=True)
-class Resolution:
-    """The match graph over profiles. ``scored`` holds its links, and possibly weaker pairs that a report wants."""
+class MatchGraph:
+    """The graph over profiles. ``scored`` holds its links, and possibly weaker pairs that a report wants."""
 
     profiles: Profiles
     scored: DataFrame
 
     @classmethod
-    def of(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE, scored_from: float | None = None) -> Resolution:
+    def of(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE, scored_from: float | None = None) -> MatchGraph:
+        """The graph with all of its links. Where only labels are wanted, :func:`company_labels` needs fewer."""
         profiles = rule.profile(applicants)
         return cls(profiles, checkpoint(profiles.links(scored_from)))
 
-    @classmethod
-    def approximate(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> Resolution:
-        """From MinHash links: it may split a few companies, but merges none that the exact rule keeps apart."""
-        profiles = rule.profile(applicants)
-        return cls(profiles, checkpoint(approximate_links(profiles)))
-
     @property
     def links(self) -> DataFrame:
         return self.scored.where(self.profiles.scoring.passes_threshold(F.col("score")))
@@ -53,10 +48,24 @@ class Resolution:
     def labels(self) -> DataFrame:
         return self.profiles.label_rows(self.components, "component").toDF(*LABELS.columns)
 
-    def with_component(self, pairs: DataFrame, end: int) -> DataFrame:
-        """Add ``component<end>``, the company of the profile ``id<end>``."""
-        labelled = lookup(pairs, self.components.toDF(f"id{end}", f"component{end}"), f"id{end}")
-        return labelled.withColumn(f"component{end}", F.coalesce(f"component{end}", f"id{end}"))
+    def with_components(self, pairs: DataFrame) -> DataFrame:
+        """Add ``component1`` and ``component2``, the companies of the profiles ``id1`` and ``id2``."""
+        for vertex, component in (("id1", "component1"), ("id2", "component2")):
+            labelled = lookup(pairs, self.components.toDF(vertex, component), vertex)
+            pairs = labelled.withColumn(component, F.coalesce(component, vertex))
+        return pairs
+
+
+def company_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
+    """The labels of all ``applicants``."""
+    profiles = rule.profile(applicants)
+    return MatchGraph(profiles, checkpoint(profiles.backbone().pairs)).labels
+
+
+def approximate_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
+    """Labels from MinHash links. They may split a few companies, but merge none that the exact ones keep apart."""
+    profiles = rule.profile(applicants)
+    return MatchGraph(profiles, checkpoint(approximate_links(profiles, only_connect=True))).labels
 
 
 def labels_from_edges(applicants: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,9 +77,10 @@ def labels_from_edges(applicants: DataFrame, edges: DataFrame) -> DataFrame:
 
 def labels_from_similarities(applicants: DataFrame, similarities: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The labels that follow from a stored similarity table, without scoring anything again."""
-    links = similarities.where(rule.scoring.passes_threshold(F.col("value"))).selectExpr("applicantid1 AS id1", "applicantid2 AS id2")
+    strong = similarities.where(rule.scoring.passes_threshold(F.col("value")))
+    links = strong.selectExpr("applicantid1 AS id1", "applicantid2 AS id2")
     blocks = applicants.select(F.col("applicantid").alias("id1"), rule.gate().alias("block"))
-    return labels_from_edges(applicants, checkpoint(lookup(links, blocks, "id1", "inner")))
+    return labels_from_edges(applicants, checkpoint(lookup(links, blocks, "id1")))
 
 
 class Extension(NamedTuple):
@@ -84,7 +94,8 @@ class Extension(NamedTuple):
     def relabel(self, stored_labels: DataFrame) -> DataFrame:
         """``applicantid``, ``old_uapplicantid`` and ``uapplicantid`` of the stored applicants."""
         old = stored_labels.withColumnRenamed("uapplicantid", "old_uapplicantid")
-        return lookup(old, self.merges, "old_uapplicantid").withColumn("uapplicantid", F.coalesce("uapplicantid", "old_uapplicantid"))
+        merged = lookup(old, self.merges, "old_uapplicantid")
+        return merged.withColumn("uapplicantid", F.coalesce("uapplicantid", "old_uapplicantid"))
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
@@ -93,15 +104,16 @@ def current_labels(labels: DataFrame) -> DataFrame:
 
 
 def extend_resolution(new: Profiles, stored_profiles: DataFrame, stored_labels: DataFrame) -> Extension:
-    """Add applicants to a resolution. Only pairs with a new applicant are scored, and a stored company is one vertex."""
+    """Add applicants to a resolution. Only pairs with a new one are scored, and a stored company is one vertex."""
     probes = new.distinct.drop("copies")
-    matches = similar_to(probes, stored_profiles.select(*probes.columns), new.scoring, among_probes=True)
-    links = checkpoint(matches.selectExpr("block", "id1", "id2 AS applicantid"))
+    join = SimilarityJoin.between(probes, stored_profiles.select(*probes.columns), new.scoring, among_probes=True)
+    links = checkpoint(join.backbone().pairs.selectExpr("block", "id1", "id2 AS applicantid"))
     touched = current_labels(narrow_to(stored_labels, links, ["applicantid"]))
-    edges = checkpoint(lookup(links, touched, "applicantid").withColumn("id2", F.coalesce("uapplicantid", "applicantid")))
-    components = checkpoint(connected_components(edges))
+    edges = lookup(links, touched, "applicantid").withColumn("id2", F.coalesce("uapplicantid", "applicantid"))
+    components = checkpoint(connected_components(checkpoint(edges)))
     retired = components.where("component != id").join(probes.select("id"), "id", "left_anti")
-    return Extension(new.label_rows(components, "component").toDF(*LABELS.columns), retired.toDF("old_uapplicantid", "uapplicantid"))
+    labels = new.label_rows(components, "component").toDF(*LABELS.columns)
+    return Extension(labels, retired.toDF("old_uapplicantid", "uapplicantid"))
 
 
 def resolved_applicants(applicants: DataFrame, labels: DataFrame) -> DataFrame:
@@ -110,12 +122,14 @@ def resolved_applicants(applicants: DataFrame, labels: DataFrame) -> DataFrame:
 
 def canonical_applicants(applicants: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per company, with the name and address of its first applicant."""
-    return resolved_applicants(applicants, labels.where("applicantid = uapplicantid")).select(*CANONICAL_APPLICANT.columns)
+    firsts = labels.where("applicantid = uapplicantid")
+    return resolved_applicants(applicants, firsts).select(*CANONICAL_APPLICANT.columns)
 
 
 def _with_company(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``uapplicantid``. Where ``applicantid`` leads nowhere, both are null."""
-    return lookup(rows, labels, "applicantid").withColumn("applicantid", F.expr("IF(uapplicantid IS NULL, NULL, applicantid)"))
+    labelled = lookup(rows, labels, "applicantid")
+    return labelled.withColumn("applicantid", F.expr("IF(uapplicantid IS NULL, NULL, applicantid)"))
 
 
 def resolved_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:

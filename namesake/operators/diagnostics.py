@@ -12,11 +12,11 @@ from namesake.graph.bridges import bridges
 from namesake.graph.components import connected_components
 from namesake.graph.paths import shortest_path_tree
 from namesake.operators.blocking import zone_sizes
-from namesake.operators.companies import Resolution
+from namesake.operators.companies import MatchGraph
 from namesake.operators.joins import lookup, lookup_both
 from namesake.operators.profiles import pair_count, unordered_pairs
 from namesake.operators.rules import GRAPH_RULE, MatchRule
-from namesake.operators.similarity import similar_pairs
+from namesake.operators.similarity import SimilarityJoin
 from namesake.runtime import checkpoint
 
 
@@ -34,9 +34,9 @@ def count_resolution(applicants: DataFrame, scores: DataFrame, labels: DataFrame
 
 def resolution_counts(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The figures that resolving ``applicants`` would report. Pairs among copies are counted, not listed."""
-    resolution = Resolution.of(applicants, rule, scored_from=0)
-    scores = resolution.profiles.with_self_pairs(resolution.scored).select("score", pair_count().alias("pairs"))
-    return count_resolution(applicants, scores, resolution.labels, rule)
+    graph = MatchGraph.of(applicants, rule, scored_from=0)
+    scores = graph.profiles.with_self_pairs(graph.scored).select("score", pair_count().alias("pairs"))
+    return count_resolution(applicants, scores, graph.labels, rule)
 
 
 def threshold_sweep(
@@ -68,14 +68,14 @@ def threshold_sweep(
 
 def near_misses(applicants: DataFrame, requests: DataFrame, least: float = 0.5, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The pairs of companies with applicants that score ``least`` or more, their best pair and their requests."""
-    resolution = Resolution.of(applicants, rule, scored_from=least)
-    pairs = resolution.with_component(resolution.with_component(resolution.scored, 1), 2).where("component1 != component2")
+    graph = MatchGraph.of(applicants, rule, scored_from=least)
+    pairs = graph.with_components(graph.scored).where("component1 != component2")
     companies = map(F.expr, ("least(component1, component2) AS uapplicantid1", "greatest(component1, component2) AS uapplicantid2"))
     # A profile is known by its first member, so a pair of profiles is also the first of its pairs of applicants.
     misses = pairs.groupBy(*companies).agg(
         F.sum(pair_count()).alias("pair_count"), F.expr("min(struct(-score AS cost, id1, id2)) AS best")
     )
-    per_applicant = requests.groupBy("applicantid").count().join(resolution.labels, "applicantid")
+    per_applicant = requests.groupBy("applicantid").count().join(graph.labels, "applicantid")
     filed = checkpoint(per_applicant.groupBy("uapplicantid").agg(F.sum("count").alias("requests")))
     return lookup_both(misses, filed, "uapplicantid", "left").selectExpr(
         "uapplicantid1",
@@ -88,13 +88,14 @@ def near_misses(applicants: DataFrame, requests: DataFrame, least: float = 0.5,
     )
 
 
-def cohesion(resolution: Resolution) -> DataFrame:
+def cohesion(graph: MatchGraph) -> DataFrame:
     """Per company of several applicants: how many and how strong its links are, and its pairs without any score."""
-    profiles = resolution.profiles
+    profiles = graph.profiles
     # Weak pairs matter only inside a company, so the company serves as the block.
-    merged = lookup(profiles.distinct, resolution.components, "id").where("component IS NOT NULL OR copies > 1")
+    merged = lookup(profiles.distinct, graph.components, "id").where("component IS NOT NULL OR copies > 1")
     merged = checkpoint(merged.withColumn("block", F.coalesce("component", "id")).drop("component"))
-    pairs = profiles.with_self_pairs(similar_pairs(merged, profiles.scoring.at(0)), merged).withColumns(
+    inside = SimilarityJoin.within(merged, profiles.scoring.at(0)).pairs()
+    pairs = profiles.with_self_pairs(inside, merged).withColumns(
         {"pairs": pair_count(), "is_link": profiles.scoring.passes_threshold(F.col("score"))}
     )
     scores = pairs.groupBy("block").agg(
@@ -115,26 +116,26 @@ def cohesion(resolution: Resolution) -> DataFrame:
     )
 
 
-def merge_paths(resolution: Resolution) -> DataFrame:
+def merge_paths(graph: MatchGraph) -> DataFrame:
     """For every applicant the length of the shortest chain of links to its company's first applicant, and its next step.
 
     Copies are as far away as their profile, except that the copies of the first applicant are one hop from it.
     """
-    rows = lookup(resolution.profiles.members, shortest_path_tree(resolution.links), "id")
+    rows = lookup(graph.profiles.members, shortest_path_tree(graph.links), "id")
     copy_of_first = F.expr("component IS NULL AND member != id")
     return rows.select(
         F.col("member").alias("applicantid"),
         F.coalesce("component", "id").alias("uapplicantid"),
         F.coalesce("hops", copy_of_first.cast("int")).alias("hops"),
         F.when(copy_of_first, F.col("id")).otherwise(F.col("via")).alias("via_applicantid"),
-        F.when(copy_of_first, resolution.profiles.scoring.score_of_equal_rows()).otherwise(F.col("score")).alias("via_value"),
+        F.when(copy_of_first, graph.profiles.scoring.top_score).otherwise(F.col("score")).alias("via_value"),
     )
 
 
-def bridge_matches(resolution: Resolution, least_side: int = 2) -> DataFrame:
+def bridge_matches(graph: MatchGraph, least_side: int = 2) -> DataFrame:
     """The links whose removal would split a company into two parts of ``least_side`` applicants or more."""
-    links = resolution.links
-    found = bridges(links, resolution.profiles.distinct.selectExpr("id", "copies AS weight"))
+    links = graph.links
+    found = bridges(links, graph.profiles.distinct.selectExpr("id", "copies AS weight"))
     # A link to a profile with copies stands for several links, and those lie on a cycle.
     single = found.join(links.where("copies1 = 1 AND copies2 = 1"), ["id1", "id2"], "left_semi")
     return single.where(F.least("side1", "side2") >= least_side).toDF(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.joins import lookup
+from namesake.operators.numbering import first_rows
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT_COLUMNS
 
@@ -68,11 +69,9 @@ def top_companies(requests: DataFrame, applicants: DataFrame, labels: DataFrame,
     filed = checkpoint(
         lookup(decided, labels, "applicantid", "inner").groupBy(*group, "uapplicantid").agg(F.count_distinct("knumber").alias("submissions"))
     )
-    # Spark applies the limit on the rank before the shuffle too. A sum over the same window would prevent that.
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("submissions"), "uapplicantid"))
-    top = filed.withColumn("company_rank", rank).where(f"company_rank <= {count}")
+    top = first_rows(filed, group, [F.desc("submissions"), "uapplicantid"], count)
     totals = filed.groupBy(*group).agg(F.sum("submissions").alias("total"))
     names = applicants.selectExpr("applicantid AS uapplicantid", "applicant AS company")
     return lookup(top, totals, group, "inner").join(names, "uapplicantid").selectExpr(
-        *group, "company_rank", "uapplicantid", "company", "submissions", "submissions / total AS share"
+        *group, "place AS company_rank", "uapplicantid", "company", "submissions", "submissions / total AS share"
     )

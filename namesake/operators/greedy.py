@@ -15,13 +15,36 @@ from pyspark.sql import functions as F
 
 from namesake.functions.text import collapse_white_space
 from namesake.graph.leaders import greedy_leaders
-from namesake.operators.companies import Resolution
+from namesake.operators.companies import MatchGraph
 from namesake.operators.joins import lookup
+from namesake.operators.numbering import first_rows
+from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GREEDY_RULE, MatchRule
-from namesake.runtime import checkpoint
+from namesake.operators.similarity import Backbone, SimilarityJoin
+from namesake.runtime import checkpoint, write_out
 from namesake.tables import APPLICANT_COLUMNS
 
 
+def profile_leaders(profiles: Profiles, backbone: Backbone) -> DataFrame:
+    """``id`` and ``leader`` of every profile that follows another, given a backbone whose pairs are checkpointed.
+
+    A link between two followers changes nothing, so the result is right as soon as every spoke follows. Until then
+    the first spokes that seem to lead are given all their links, four times as many in each pass.
+    """
+    links, spokes, at_once = backbone.pairs.select("block", "id1", "id2"), backbone.spokes, 1
+    if spokes is None:
+        return greedy_leaders(links)
+    while True:
+        followers = write_out(greedy_leaders(links))
+        doubtful = first_rows(spokes.join(followers, "id", "left_anti"), ["hub"], ["id"], at_once)
+        doubtful = write_out(profiles.distinct.join(doubtful, "id", "left_semi"))
+        if doubtful.isEmpty():
+            return followers
+        found = SimilarityJoin.between(doubtful, profiles.distinct, profiles.scoring).pairs().where("id1 != id2")
+        links = write_out(links.union(found.selectExpr("block", "least(id1, id2)", "greatest(id1, id2)")))
+        spokes, at_once = write_out(spokes.join(doubtful, "id", "left_anti")), 4 * at_once
+
+
 @dataclass(frozen=True)
 class GreedyCompanies:
     """The companies of ``flat``. Each result is computed at first use, from steps that they share.
@@ -39,8 +62,13 @@ class GreedyCompanies:
         return checkpoint(grouped.agg(F.min("applicantid").alias("applicantid"), F.count("*").alias("row_count")))
 
     @cached_property
-    def _graph(self) -> Resolution:
-        return Resolution.of(self._distinct_rows, self.rule)
+    def _profiles(self) -> Profiles:
+        return self.rule.profile(self._distinct_rows)
+
+    @cached_property
+    def _backbone(self) -> Backbone:
+        pairs, spokes = self._profiles.backbone()
+        return Backbone(checkpoint(pairs), spokes)
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -48,23 +76,19 @@ class GreedyCompanies:
         if not self.rule.scoring.accepts_equal_rows:
             return self._distinct_rows.withColumn("companyid", F.col("applicantid"))
         # Whoever takes the first entry of a profile takes the others too, and if it leads it takes them itself.
-        leaders = self._graph.profiles.label_rows(greedy_leaders(self._graph.links), "leader")
-        return self._distinct_rows.join(leaders.toDF("applicantid", "companyid"), "applicantid")
-
-    @cached_property
-    def _kept_entries(self) -> DataFrame:
-        return checkpoint(self.entries)
+        leaders = self._profiles.label_rows(profile_leaders(self._profiles, self._backbone), "leader")
+        return checkpoint(self._distinct_rows.join(leaders.toDF("applicantid", "companyid"), "applicantid"))
 
     @property
     def companies(self) -> DataFrame:
         """Per company its leader's applicant columns, and its numbers of entries and rows."""
-        entries = self._kept_entries
-        sizes = entries.groupBy("companyid").agg(F.count("*").alias("entry_count"), F.sum("row_count").alias("row_count"))
-        return entries.where("applicantid = companyid").select("companyid", *APPLICANT_COLUMNS).join(sizes, "companyid")
+        counts = F.count("*").alias("entry_count"), F.sum("row_count").alias("row_count")
+        leaders = self.entries.where("applicantid = companyid").select("companyid", *APPLICANT_COLUMNS)
+        return leaders.join(self.entries.groupBy("companyid").agg(*counts), "companyid")
 
     @cached_property
     def _rows(self) -> DataFrame:
-        rows = lookup(self.flat, self._kept_entries.select("companyid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS, "inner")
+        rows = lookup(self.flat, self.entries.select("companyid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS)
         contact = F.coalesce(collapse_white_space("contact"), F.lit(self.null_contact))
         return checkpoint(rows.select("applicantid", contact.alias("contact"), "companyid"))
 
@@ -77,14 +101,17 @@ class GreedyCompanies:
     @property
     def mapping(self) -> DataFrame:
         """``applicantid``, ``contactid`` and ``companyid`` of every row of the flat table."""
-        return lookup(self._rows, self.contacts, ["contact", "companyid"], "inner").select("applicantid", "contactid", "companyid")
+        rows = lookup(self._rows, self.contacts, ["contact", "companyid"])
+        return rows.select("applicantid", "contactid", "companyid")
 
     @property
     def split_components(self) -> DataFrame:
         """The connected groups of entries in which greedy matching sees several companies."""
-        entries = self.entries.join(self._graph.labels.toDF("applicantid", "componentid"), "applicantid")
-        return entries.groupBy("componentid", "companyid").count().groupBy("componentid").agg(
+        components = MatchGraph(self._profiles, self._backbone.pairs).labels.toDF("applicantid", "componentid")
+        companies = self.entries.join(components, "applicantid").groupBy("componentid", "companyid").count()
+        groups = companies.groupBy("componentid").agg(
             F.sum("count").alias("entry_count"),
             F.sort_array(F.collect_list("companyid")).alias("leader_ids"),
             F.max("count").alias("largest_company"),
-        ).where("size(leader_ids) > 1")
+        )
+        return groups.where("size(leader_ids) > 1")

@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def broadcast_if_small(table: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a narrow, checkpointed table for broadcast if its counted rows allow that. Otherwise it is shuffled."""
+    return F.broadcast(table) if (table.count() if count is None else count) <= BROADCAST_ROWS else table
+
+
 def suffixed(rows: DataFrame, suffix: int | str) -> DataFrame:
     return rows.toDF(*(f"{name}{suffix}" for name in rows.columns))
 
@@ -59,9 +64,7 @@ def crowded_buckets(left: DataFrame, right: DataFrame, stripe_rows: int) -> Data
     stripes = (F.expr(f"ceil(count_if(side = {side}) / {stripe_rows}) AS stripes{side}") for side in (1, 2))
     crowded = checkpoint(sides.groupBy("bucket").agg(*stripes).where("stripes1 > 1 OR stripes2 > 1"))
     count = crowded.count()
-    if count == 0:
-        return None
-    return F.broadcast(crowded) if count <= BROADCAST_ROWS else crowded
+    return broadcast_if_small(crowded, count) if count else None
 
 
 def _copy_into_tiles(rows: DataFrame, side: int, crowded: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
 from namesake.graph.blocks import both_directions
 from namesake.operators.joins import computed_once, lookup, lookup_both
+from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import MEMBERS_PER_STRIPE, Profiles, Repeats, expand_pairs
 from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, SIMILARITY_TYPE, MatchRule, anywhere, same_zone
-from namesake.operators.similarity import Field, Scoring, similar_pairs, similar_to
+from namesake.operators.scoring import Field, Scoring
+from namesake.operators.similarity import SimilarityJoin
 from namesake.runtime import checkpoint, run_together, shuffle_partitions
 
 # The weights of name, address and contact when the contact person is taken into account.
@@ -49,9 +51,12 @@ def contact_aware_scores(flat: DataFrame, rule: MatchRule = COUNTRY_RULE) -> Dat
     """The pairs above the floors, with a score that a similar ``contact`` can raise but never lower."""
     contacts = flat.select("applicantid", gram_set(contact_tokens()).alias("contact"))
     pairs = lookup_both(scored_pairs(flat, rule.at(0)), contacts, "applicantid")
-    raised = WITH_CONTACT.score([F.col(f"{field.name}_dice") for field in WITH_CONTACT.fields])
     return pairs.withColumn("contact_dice", dice("contact1", "contact2")).select(
-        "applicantid1", "applicantid2", F.col("score").alias("base_score"), "contact_dice", F.greatest("score", raised).alias("score")
+        "applicantid1",
+        "applicantid2",
+        F.col("score").alias("base_score"),
+        "contact_dice",
+        F.greatest("score", WITH_CONTACT.score()).alias("score"),
     )
 
 
@@ -87,11 +92,12 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     """
     profiles = rule.profile(applicants)
     members = checkpoint(profiles.members)
-    neighbours = _first(both_directions(profiles.links(0), "score"), count, F.desc("score"), "neighbour")
-    own = profiles.distinct.where("copies > 1").select("id", "id", rule.scoring.score_of_equal_rows())
-    earliest = _first(members.where("copies > 1"), count + 1, "member").selectExpr("id AS neighbour", "member")
+    links = both_directions(profiles.links(0), "score")
+    neighbours = first_rows(links, ["id"], [F.desc("score"), "neighbour"], count).drop("place")
+    own = profiles.distinct.where("copies > 1").select("id", "id", F.lit(rule.scoring.top_score))
+    earliest = first_rows(members.where("copies > 1"), ["id"], ["member"], count + 1)
     shortlists = (
-        lookup(neighbours.union(own), earliest, "neighbour")
+        lookup(neighbours.union(own), earliest.selectExpr("id AS neighbour", "member"), "neighbour")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(-score AS cost, coalesce(member, neighbour) AS id))) AS shortlist"))
     )
@@ -101,19 +107,13 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     )
 
 
-def _first(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first rows of each ``id``. Spark applies such a limit before the shuffle too, so a hot id does no harm."""
-    place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {count}").drop("place")
-
-
 def all_matches(probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUNTRY_RULE) -> DataFrame:
     """``probeid``, ``applicantid`` and ``score`` of every applicant that matches one of ``probes``.
 
     ``probes`` has the columns of an applicant table, and may be rows of ``applicants`` itself.
     """
     probed, stored = rule.profile(probes), rule.profile(applicants)
-    pairs = similar_to(probed.distinct, stored.distinct, rule.scoring)
+    pairs = SimilarityJoin.between(probed.distinct, stored.distinct, rule.scoring).pairs()
     pairs = Repeats(stored.members).expand(Repeats(probed.members).expand(pairs, 1), 2)
     return pairs.selectExpr("member1 AS probeid", "member2 AS applicantid", "score")
 
@@ -124,7 +124,8 @@ def best_matches(probes: DataFrame, key: str, stored: Profiles, rule: MatchRule
     ``stored`` must be profiled by the same ``rule``. Ties go to the smaller id; without a match both are null.
     """
     probed = rule.profile(probes.withColumn("applicantid", F.col(key)))
-    best = similar_to(probed.distinct, stored.distinct, rule.scoring).groupBy(F.col("id1").alias("id")).agg(
+    pairs = SimilarityJoin.between(probed.distinct, stored.distinct, rule.scoring).pairs()
+    best = pairs.groupBy(F.col("id1").alias("id")).agg(
         F.sum("copies2").alias("matches"),
         F.expr("min_by(id2, struct(-score, id2)) AS applicantid"),
         F.max("score").alias("value"),
@@ -186,7 +187,7 @@ def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE)
         for name in names
     ))
     weighted = checkpoint(profiles.distinct.join(per_profile, "id"))
-    pairs = profiles.with_self_pairs(similar_pairs(weighted, rule.scoring.at(0)), weighted)
+    pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
     rescored = rule.scoring.score([_weighted_dice(F.col(f"{name}_weights1"), F.col(f"{name}_weights2")) for name in names])
     pairs = expand_pairs(pairs.withColumn("weighted_value", rescored), profiles.members)
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", "weighted_value")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from namesake.functions.grams import dice, gram_set
 from namesake.operators.joins import bucket_join, lookup, lookup_both
 from namesake.operators.profiles import Profiles
-from namesake.operators.similarity import BLOCK_HASH, Scoring, keep_accepted, similar_pairs
+from namesake.operators.scoring import Scoring
+from namesake.operators.signatures import BLOCK_HASH
+from namesake.operators.similarity import SimilarityJoin
 from namesake.runtime import checkpoint
 
 # More rows than this in one bucket have drawn only common words. The exact join sorts those out far more cheaply.
@@ -34,8 +36,13 @@ def bands_needed(scoring: Scoring, miss_chance: float) -> int:
     return 1 if jaccard >= 1 else math.ceil(math.log(miss_chance) / math.log(1 - jaccard))
 
 
-def approximate_links(profiles: Profiles, miss_chance: float = 0.01, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Nearly all of ``profiles.links()``, the same on every run. Pairs with equal gram sets are never missed."""
+def approximate_links(
+    profiles: Profiles, miss_chance: float = 0.01, only_connect: bool = False, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Nearly all of ``profiles.links()``, the same on every run. Pairs with equal gram sets are never missed.
+
+    With ``only_connect``, a crowd of near copies gets just enough links to hold it together.
+    """
     scoring = profiles.scoring
     grams = profiles.distinct.select("id", "block", "copies", *(gram_set(name).alias(name) for name in scoring.names))
     draws = ", ".join(f"array_min(transform({name}, gram -> xxhash64(band, gram)))" for name in scoring.names)
@@ -48,10 +55,11 @@ def approximate_links(profiles: Profiles, miss_chance: float = 0.01, crowded_row
         candidates = _sharing_a_bucket(buckets)
     else:
         in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct()
-        exact = similar_pairs(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
-        candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti")).union(exact.select("id1", "id2"))
+        join = SimilarityJoin.within(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
+        exact = (join.backbone().pairs if only_connect else join.pairs()).select("id1", "id2")
+        candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti")).union(exact)
     candidates = lookup_both(candidates.distinct(), grams, "id").where("block1 = block2")
-    links = keep_accepted(candidates, scoring, [dice(f"{name}1", f"{name}2") for name in scoring.names])
+    links = scoring.keep_accepted(candidates, [dice(f"{name}1", f"{name}2") for name in scoring.names])
     return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
 
 

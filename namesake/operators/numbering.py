@@ -1,10 +1,10 @@
-"""Gapless ids in a given order, without moving the table into one partition."""
+"""Number rows in a given order, without moving a table or a hot group into one partition."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.runtime import checkpoint
@@ -24,6 +24,15 @@ def next_id(table: DataFrame | None, column: str) -> int:
     return 1 if largest is None else largest + 1
 
 
+def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    Spark applies such a limit before the shuffle too, so a hot group sends only a few rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count}")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, counting up from ``start`` in ``order``.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
 from namesake.operators.joins import BROADCAST_ROWS, lookup, suffixed
-from namesake.operators.similarity import Scoring, similar_pairs
+from namesake.operators.scoring import Scoring
+from namesake.operators.similarity import Backbone, SimilarityJoin
 from namesake.runtime import checkpoint, shuffle_partitions
 
 # Members of one profile that are paired under one join key.
@@ -45,9 +46,8 @@ class Profiles:
     def distinct(self) -> DataFrame:
         """One row per profile that has tokens in every field, with its smallest ``id`` and its ``copies``."""
         grouped = self.rows.groupBy(*self._columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        sizes = ", ".join(f"size({field.name})" for field in self.scoring.fields)
-        # Naming the count keeps the filter above the grouping, where it does not tokenise a second time.
-        return checkpoint(grouped.where(f"least(copies, {sizes}) > 0"))
+        # Below the checkpoint, this filter would be pushed down to the scan and tokenise every row a second time.
+        return checkpoint(grouped).where(" AND ".join(f"size({name}) > 0" for name in self.scoring.names))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -62,13 +62,19 @@ class Profiles:
 
     def grams(self, distinct: bool = False) -> DataFrame:
         """``id``, ``block``, ``gram_kind`` (the field) and ``gram`` for each gram of every row, or of every profile."""
-        kinds = F.create_map(*(part for field in self.scoring.fields for part in (F.lit(field.name), gram_set(field.name))))
-        per_field = (self.distinct if distinct else self.rows).select("id", "block", F.explode(kinds).alias("gram_kind", "grams"))
+        kinds = F.create_map(*(part for name in self.scoring.names for part in (F.lit(name), gram_set(name))))
+        rows = self.distinct if distinct else self.rows
+        per_field = rows.select("id", "block", F.explode(kinds).alias("gram_kind", "grams"))
         return per_field.select("id", "block", "gram_kind", F.explode("grams").alias("gram"))
 
     def links(self, threshold: float | None = None) -> DataFrame:
         """The accepted pairs of different profiles, at the scoring's own threshold or at another."""
-        return similar_pairs(self.distinct, self.scoring if threshold is None else self.scoring.at(threshold))
+        scoring = self.scoring if threshold is None else self.scoring.at(threshold)
+        return SimilarityJoin.within(self.distinct, scoring).pairs()
+
+    def backbone(self) -> Backbone:
+        """Enough of the :meth:`links` to connect the profiles in the same way."""
+        return SimilarityJoin.within(self.distinct, self.scoring).backbone()
 
     def with_self_pairs(self, links: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
         """Add a pair ``id1 = id2`` for each repeated profile; it stands for the pairs among the profile's members.
@@ -76,10 +82,12 @@ class Profiles:
         ``profiles`` is the table that ``links`` was found in, if that is not :attr:`distinct` itself.
         """
         repeated = (self.distinct if profiles is None else profiles).where("copies > 1")
-        dices = {f"{field.name}_dice": F.lit(1.0) for field in self.scoring.fields}
-        both_ends = [f"{name} AS {name}{end}" for name in repeated.columns for end in (1, 2)]
-        pairs = repeated.selectExpr("block", *both_ends)
-        pairs = pairs.withColumns({**dices, "score": self.scoring.score_of_equal_rows()})
+        pairs = repeated.selectExpr(
+            "block",
+            *(f"{name} AS {name}{end}" for name in repeated.columns for end in (1, 2)),
+            *(f"1D AS {name}" for name in self.scoring.dice_columns),
+            f"{self.scoring.top_score}D AS score",
+        )
         return links.union(pairs.select(*links.columns))
 
     def pairs(self, threshold: float | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namesake.functions import tokens
 from namesake.operators.profiles import Profiles
-from namesake.operators.similarity import Field, Scoring
+from namesake.operators.scoring import Field, Scoring
 from namesake.tables import ZONE_COLUMNS
 
 # Name and address count equally, each must pass a floor of 0.1, and a score of 0.7 makes a match.

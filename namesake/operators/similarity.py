@@ -1,294 +1,181 @@
 """An exact join of rows whose gram sets are similar in one or several fields.
 
 The input is a table of *profiles*: a unique ``id``, a non-null ``block`` (only rows of one block are compared),
-one token array per field, and any further columns, which come out with the suffixes 1 and 2.
+one token array per field, and any further columns. It is read twice, so it should be cheap or checkpointed. The
+result has ``block``, ``<field>_dice`` for each field, ``score``, and ``id`` and the further columns of both rows,
+with the suffixes 1 and 2.
 
-Pairs are never enumerated within a block. The join extends prefix filtering (Chaudhuri et al. 2006, Bayardo et
-al. 2007) to a weighted sum of Dice coefficients:
-
-1. Tokens are ordered rarest first within their block. Those that no other row has are ignored.
-2. A similar pair shares a token in every field, so it has a *signature*: its first shared token of each field.
-   Rows meet on signatures, so a common word brings two rows together only if their other fields agree as well.
-3. If a token is the first shared one, no gram that holds an earlier token is shared. The number of the other
-   grams, the token's *reach*, bounds the score. Signatures that cannot reach the threshold are never emitted,
-   which removes most of those made of common words.
-4. A signature carries the grams in its reach. A pair is scored where it meets on its own signature and nowhere
-   else, so candidates are neither shuffled nor made distinct. Crowded signatures are cut into tiles.
-
-Grams travel as 64-bit hashes. The chance that two different grams of a compared pair have one hash is about 1e-17.
+Pairs are never enumerated within a block. Rows meet on their :mod:`~namesake.operators.signatures`, and a pair is
+scored where it meets on its own signature and nowhere else, so candidates are neither shuffled nor made distinct.
+Crowded signatures are cut into tiles.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add, and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.grams import gram_set
-from namesake.operators.joins import bucket_join, computed_once, crowded_buckets, lookup, suffixed
-from namesake.runtime import checkpoint, shuffle_partitions
+from namesake.operators.joins import broadcast_if_small, bucket_join, crowded_buckets, lookup, suffixed
+from namesake.operators.scoring import Scoring
+from namesake.operators.signatures import least_rank, per_field, rank_tokens, signatures
+from namesake.runtime import checkpoint
 
 # Rows per side of a tile; a task compares at most about the square of this for one key.
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
 SHORT_ROW_TOKENS = 64
-# By way of JSON, because a hash of the block itself would skip its nulls and confuse (CA, null) with (null, CA).
-BLOCK_HASH = "xxhash64(to_json(struct(block)))"
 
 _PROBE, _STORED = 0, 1
 _IN_ORDER = "side1 < side2 OR (side1 = side2 AND id1 < id2)"
-_ROUNDING = 1e-9
-# A rank has a frequency level in its high bits, and below them a part of the token's hash.
-_LEVELS_PER_DOUBLING, _RANK_HASH_BITS = 3, 56
-
-
-@dataclass(frozen=True)
-class Field:
-    """A token column, the weight of its Dice coefficient in the score, and the floor that coefficient must pass."""
-
-    name: str
-    weight: float = 1.0
-    floor: float = 0.0
-
-
-@dataclass(frozen=True)
-class Scoring:
-    """How a pair is scored and which pairs are kept. An inclusive limit also lets a value equal to it pass."""
-
-    fields: tuple[Field, ...]
-    threshold: float = 0.0
-    threshold_inclusive: bool = True
-    floors_inclusive: bool = False
-
-    def __post_init__(self) -> None:
-        for field in self.fields:
-            if field.weight < 0 or field.floor < 0 or (field.floor == 0 and self.floors_inclusive):
-                raise ValueError(f"{field} needs a weight of 0 or more and a floor that rejects a coefficient of 0.")
-
-    @property
-    def names(self) -> list[str]:
-        return [field.name for field in self.fields]
-
-    @property
-    def dice_columns(self) -> list[str]:
-        return [f"{field.name}_dice" for field in self.fields]
-
-    def at(self, threshold: float) -> Scoring:
-        return replace(self, threshold=threshold)
-
-    def score(self, dices: Sequence[Column]) -> Column:
-        return reduce(add, (field.weight * value for field, value in zip(self.fields, dices)))
-
-    def score_of_equal_rows(self) -> Column:
-        return self.score([F.lit(1.0)] * len(self.fields))
-
-    def passes_floors(self, dices: Sequence[Column]) -> Column:
-        checks = (_passes(value, field.floor, self.floors_inclusive) for field, value in zip(self.fields, dices))
-        return reduce(and_, checks)
-
-    def passes_threshold(self, score: Column, threshold: Column | None = None) -> Column:
-        return _passes(score, self.threshold if threshold is None else threshold, self.threshold_inclusive)
-
-    def accepts(self, dices: Sequence[Column]) -> Column:
-        floors = self.passes_floors(dices)
-        return floors & self.passes_threshold(self.score(dices)) if self.threshold > 0 else floors
-
-    @property
-    def accepts_equal_rows(self) -> bool:
-        floors = all(_passes(1.0, field.floor, self.floors_inclusive) for field in self.fields)
-        return floors and self.passes_threshold(reduce(add, (field.weight for field in self.fields)))
-
-
-def _passes(value, limit: float, inclusive: bool):
-    return value >= limit if inclusive else value > limit
-
-
-def similar_pairs(profiles: DataFrame, scoring: Scoring, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
-    """Every pair of ``profiles`` that ``scoring`` accepts, once, with ``id1 < id2``.
-
-    Columns: ``block``, ``<field>_dice`` for each field, ``score``, and ``id`` and the further columns of both rows.
-    ``profiles`` is read several times, so it should be cheap or checkpointed.
-    """
-    rows = profiles.withColumn("side", F.lit(_PROBE))
-    return _join(rows, scoring, F.array(F.lit(_PROBE)), 2, stripe_rows)
-
-
-def similar_to(
-    probes: DataFrame, stored: DataFrame, scoring: Scoring, among_probes: bool = False, stripe_rows: int = STRIPE_ROWS
-) -> DataFrame:
-    """Every accepted pair of a probe (suffix 1) and a stored profile (suffix 2), as in :func:`similar_pairs`.
-
-    Stored profiles are never compared with each other, and probes only if ``among_probes``. Stored tokens that no
-    probe has are dropped at once, so a few probes cost little more than a scan of ``stored``.
-    """
-    rows = probes.withColumn("side", F.lit(_PROBE)).unionByName(stored.withColumn("side", F.lit(_STORED)))
-    probe_meets = F.lit([_STORED, _PROBE] if among_probes else [_STORED])
-    meets = F.when(F.col("side") == _PROBE, probe_meets).otherwise(F.lit([_PROBE]))
-    return _join(rows, scoring, meets, 1, stripe_rows)
-
-
-def _join(rows: DataFrame, scoring: Scoring, meets: Column, min_uses: int, stripe_rows: int) -> DataFrame:
-    """Join ``rows`` with themselves. ``meets`` lists the sides from which a row takes partners."""
-    names = scoring.names
-    carried = [name for name in rows.columns if name not in ("side", "id", "block", *names)]
-    ranked = checkpoint(_rank_tokens(rows, names, carried, min_uses))
-    commonest = ", ".join(f"element_at({name}_keys, -1)" for name in names)
-    any_long, top_rank = ranked.selectExpr("max(is_long)", f"coalesce(max(greatest(0, {commonest})), 0)").first()
-    # A bucket has no more rows than its rarest token has uses. That says nothing if only the probes' were counted.
-    crowding_rank = _least_rank(stripe_rows) if min_uses > 1 else 0
-    meeting = _Meeting(scoring, meets, stripe_rows, crowding_rank if top_rank >= crowding_rank else None)
-
-    short = _signatures(ranked.where("NOT is_long"), scoring, names).selectExpr(
-        *_signature_columns(names),
-        "block",
-        *carried,
-        *(f"slice({name}_grams, {name}_skipped + 1, size({name}_grams)) AS {name}_grams" for name in names),
-        "concat({}) AS earlier".format(", ".join(f"slice({name}_keys, 1, {name}_place)" for name in names)),
-    )
-    first_meetings = meeting.join(short, short, names).where("NOT arrays_overlap(earlier1, earlier2)")
-    pairs = _verify(first_meetings, scoring, carried)
-    return pairs.union(_verify(_long_row_candidates(ranked, meeting), scoring, carried)) if any_long else pairs
-
-
-def _least_rank(uses: int) -> int:
-    """No token with more than ``uses`` uses ranks below this."""
-    return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _RANK_HASH_BITS
-
-
-def _rank_tokens(rows: DataFrame, names: Sequence[str], carried: Sequence[str], min_uses: int) -> DataFrame:
-    """Replace each field's tokens by what signatures are made from, and drop the rows that can have no partner.
-
-    A token's *rank* is one number that sorts by frequency and identifies the token, and a gram's *anchor* is the
-    lowest rank among its tokens. ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted
-    by anchor. All three leave out what no other row can share, while ``_size`` counts all grams.
-    """
-    sizes = (F.size(gram_set(name)).alias(f"{name}_size") for name in names)
-    is_long = F.expr(" + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long")
-    block_hash = F.expr(f"{BLOCK_HASH} AS block_hash")
-    # The rest of a row rides on its first token, which spares a join when the tokens are gathered again.
-    places = (
-        rows.select("side", "id", block_hash, F.struct("block", *carried, *sizes, is_long).alias("rest"), *names)
-        .selectExpr("*", f"posexplode(array({', '.join(names)})) AS (field, words)")
-        .selectExpr("*", "posexplode(words) AS (place, word)")
-        .selectExpr(
-            "side", "id", "field", "place",
-            "xxhash64(block_hash, field, word) AS token",
-            "IF(field + place = 0, rest, NULL) AS rest",
+_DICE = "2D * size(array_intersect({0}_grams1, {0}_grams2)) / ({0}_size1 + {0}_size2)"
+_DICE_BOUND = "2D * least({0}_reach1, {0}_reach2) / ({0}_size1 + {0}_size2)"
+
+
+class Backbone(NamedTuple):
+    """Enough of the accepted pairs to connect the rows exactly as all of them do."""
+
+    pairs: DataFrame
+    spokes: DataFrame | None
+    """``id`` and ``hub`` of the rows that match a hub. Only pairs of two spokes of one hub can be missing."""
+
+
+class _Sides(NamedTuple):
+    """Signatures over the ``keyed`` fields, each with the ``bucket`` in which it meets those of the other side."""
+
+    left: DataFrame
+    right: DataFrame
+    keyed: Sequence[str]
+
+
+class SimilarityJoin:
+    """Ranked profiles, ready to be paired. Create one with :meth:`within` or :meth:`between`."""
+
+    @classmethod
+    def within(cls, profiles: DataFrame, scoring: Scoring, stripe_rows: int = STRIPE_ROWS) -> SimilarityJoin:
+        """Pair ``profiles`` with each other, the smaller id first."""
+        return cls(profiles.withColumn("side", F.lit(_PROBE)), scoring, F.lit([_PROBE]), False, stripe_rows)
+
+    @classmethod
+    def between(
+        cls,
+        probes: DataFrame,
+        stored: DataFrame,
+        scoring: Scoring,
+        among_probes: bool = False,
+        stripe_rows: int = STRIPE_ROWS,
+    ) -> SimilarityJoin:
+        """Pair ``probes`` (suffix 1) with ``stored`` profiles (suffix 2), and with each other if ``among_probes``.
+
+        Stored profiles are never compared with each other, and their tokens that no probe has are dropped at once.
+        """
+        rows = probes.withColumn("side", F.lit(_PROBE)).unionByName(stored.withColumn("side", F.lit(_STORED)))
+        # A strong signature of a probe finds the stored rows itself. Only a weak one has to be found by them.
+        probes_too = F.lit([_PROBE] if among_probes else [])
+        of_probes = F.when(F.col("is_strong"), probes_too).otherwise(F.concat(probes_too, F.lit([_STORED])))
+        partner_sides = F.when(F.col("side") == _PROBE, of_probes).otherwise(F.lit([_PROBE]))
+        return cls(rows, scoring, partner_sides, True, stripe_rows)
+
+    def __init__(self, rows: DataFrame, scoring: Scoring, partner_sides: Column, two_sided: bool, stripe_rows: int):
+        self._scoring, self._partner_sides, self._stripe_rows = scoring, partner_sides, stripe_rows
+        names = scoring.names
+        self._carried = [name for name in rows.columns if name not in ("side", "block", *names)]
+        is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
+        ranked = rank_tokens(rows.selectExpr("*", is_long), names, f"side = {_PROBE}", min_uses=1 if two_sided else 2)
+        self._ranked = checkpoint(ranked)
+        # A bucket has no more rows than its rarest token has uses. That says nothing if only the probes' were counted.
+        self._crowding_rank = 0 if two_sided else least_rank(stripe_rows)
+        may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
+        self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
+
+    def pairs(self) -> DataFrame:
+        """Every accepted pair, once."""
+        sides = self._short_sides(self._ranked)
+        return self._pairs(sides, self._crowded(sides))
+
+    def backbone(self) -> Backbone:
+        """The accepted pairs, but for most of those inside a crowd of near copies. Ids must be unique across sides.
+
+        The plainest row of each crowded signature is its hub. Two rows that match the hub are connected through it,
+        so they are not compared there. A crowd then costs as much as its rows do, not as its pairs.
+        """
+        sides = self._short_sides(self._ranked)
+        crowded = self._crowded(sides)
+        if crowded is None:
+            return Backbone(self._pairs(sides, None), None)
+        hubs, spokes = self._hubs_and_spokes(sides, crowded)
+        own_hubs = spokes.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
+        left, right, keyed = self._short_sides(checkpoint(lookup(self._ranked, own_hubs, "id")))
+        # Spokes on the left move to a second bucket, which on the right has only the rows that are no spokes.
+        is_spoke, second = "array_contains(hubs, hub)", "xxhash64(bucket)"
+        on_left = F.expr(f"IF({is_spoke}, {second}, bucket)")
+        on_right = F.expr(f"explode(IF(hub IS NULL OR {is_spoke}, array(bucket), array(bucket, {second})))")
+        left = lookup(left, hubs, "bucket").withColumn("bucket", on_left)
+        sides = _Sides(left, lookup(right, hubs, "bucket").withColumn("bucket", on_right), keyed)
+        return Backbone(self._pairs(sides, self._crowded(sides)), spokes)
+
+    def _hubs_and_spokes(self, sides: _Sides, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        left, right = self._common_only(sides)
+        size = " + ".join(f"{name}_size" for name in sides.keyed)
+        plainest = F.expr(f"min(struct({size}, id, side)) AS row")
+        hubs = lookup(left, crowded, "bucket", "left_semi").groupBy("bucket").agg(plainest)
+        hubs = broadcast_if_small(checkpoint(hubs.selectExpr("bucket", "row.id AS hub", "row.side AS hub_side")))
+        beside_hub = lookup(right, hubs, "bucket").where("id != hub")
+        candidates = beside_hub.selectExpr("side AS side1", "id AS id1", "hub_side AS side2", "hub AS id2")
+        return hubs, checkpoint(self._accepted(self._with_grams(candidates)).selectExpr("id1 AS id", "id2 AS hub"))
+
+    def _pairs(self, short: _Sides, crowded: DataFrame | None) -> DataFrame:
+        columns = ("block1 AS block", *_in_order(*self._carried), *self._scoring.dice_columns, "score")
+        on_own_signature = self._meet(short, crowded).where("NOT arrays_overlap(earlier1, earlier2)")
+        pairs = self._accepted(on_own_signature).selectExpr(*columns)
+        if not self._any_long:
+            return pairs
+        return pairs.union(self._accepted(self._with_grams(self._long_row_candidates())).selectExpr(*columns))
+
+    def _short_sides(self, ranked: DataFrame) -> _Sides:
+        short = signatures(ranked.where("NOT is_long"), self._scoring, self._scoring.names)
+        return self._sides(short, short, self._scoring.names)
+
+    def _long_row_candidates(self) -> DataFrame:
+        """The ids of the candidates with a long row. They meet on the first field alone, and without their grams."""
+        keyed = self._scoring.names[:1]
+        every = signatures(self._ranked, self._scoring, keyed)
+        long, short = every.where("is_long"), every.where("NOT is_long")
+        first, second = (
+            self._meet(sides, self._crowded(sides)).selectExpr(*_in_order("side", "id"))
+            for sides in (self._sides(long, every, keyed), self._sides(short, long, keyed))
         )
-    )
-    level = f"CAST({_LEVELS_PER_DOUBLING} * log2(count) AS BIGINT)"
-    vocabulary = places.where(f"side = {_PROBE}").groupBy("token").count().where(f"count >= {min_uses}").selectExpr(
-        "token", f"shiftleft({level}, {_RANK_HASH_BITS}) | shiftrightunsigned(token, {64 - _RANK_HASH_BITS}) AS rank"
-    )
-    shared = (
-        F.expr(f"sort_array(collect_list(IF(field = {number} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {name}")
-        for number, name in enumerate(names)
-    )
-    gathered = (
-        lookup(places, vocabulary, "token")
-        .where("rank IS NOT NULL OR rest IS NOT NULL")
-        .repartition(shuffle_partitions(rows.sparkSession), "id")
-        .groupBy("id", "side")
-        .agg(F.first("rest", ignorenulls=True).alias("rest"), *shared)
-        .where(" AND ".join(f"size({name}) > 0" for name in names))
-        .selectExpr("side", "id", "rest.*", *(f"{_anchored_grams(name)} AS {name}" for name in names))
-    )
-    arrays = ("{0}.gram AS {0}_grams", "{0}.anchor AS {0}_anchors", "array_distinct({0}.anchor) AS {0}_keys")
-    return gathered.selectExpr("*", *(array.format(name) for name in names for array in arrays)).drop(*names)
-
-
-def _anchored_grams(tokens: str) -> str:
-    """SQL for the sorted ``anchor`` and ``gram`` of each of ``tokens`` and of each adjacent pair among them."""
-    singles = f"transform({tokens}, a -> struct(a.rank AS anchor, a.token AS gram))"
-    pair = "IF(b.place = a.place + 1, struct(least(a.rank, b.rank) AS anchor, xxhash64(a.token, b.token) AS gram), NULL)"
-    pairs = f"array_compact(zip_with({tokens}, slice({tokens}, 2, size({tokens})), (a, b) -> {pair}))"
-    return f"sort_array(concat({singles}, {pairs}))"
-
-
-def _per_field(scoring: Scoring, keyed: Sequence[str], formula: str) -> list[Column]:
-    """``formula`` for each field that is in the signature, and the highest coefficient, 1, for the others."""
-    return [F.expr(formula.format(field.name)) if field.name in keyed else F.lit(1.0) for field in scoring.fields]
-
-
-def _signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str]) -> DataFrame:
-    """One row for each choice of one token per ``keyed`` field that could be the signature of an accepted pair."""
-    rows = ranked
-    for name in keyed:
-        rows = rows.selectExpr("*", f"posexplode({name}_keys) AS ({name}_place, {name}_key)")
-        rows = rows.selectExpr("*", f"int(array_position({name}_anchors, {name}_key)) - 1 AS {name}_skipped")
-    reaches = (f"least({name}_size, size({name}_anchors) - {name}_skipped) AS {name}_reach" for name in keyed)
-    return rows.selectExpr("*", *reaches).where(scoring.accepts(_per_field(scoring, keyed, "2D * {0}_reach / ({0}_size + {0}_reach)")))
-
-
-def _signature_columns(keyed: Sequence[str]) -> list[str]:
-    return ["side", "id", *(f"{name}_{part}" for name in keyed for part in ("key", "size", "reach"))]
-
-
-def _is_strong(scoring: Scoring, keyed: Sequence[str]) -> Column:
-    """Whether a signature would do even against a partner of the same size.
-
-    Dice is the harmonic mean of the shares that the common grams have in the two rows, so it is at most their
-    plain mean. Hence the signature of an accepted pair is strong in at least one of its rows.
-    """
-    shares = _per_field(scoring, keyed, "{0}_reach / {0}_size")
-    if scoring.threshold > sum(field.weight * field.floor for field in scoring.fields):
-        return scoring.score(shares) >= scoring.threshold - _ROUNDING
-    return shares[-1] >= scoring.fields[-1].floor - _ROUNDING
-
-
-@dataclass(frozen=True)
-class _Meeting:
-    """How signatures are brought together. Only those whose tokens all have ``crowding_rank`` or more can be crowded."""
-
-    scoring: Scoring
-    meets: Column
-    stripe_rows: int
-    crowding_rank: int | None
-
-    def join(self, leading: DataFrame, following: DataFrame, keyed: Sequence[str]) -> DataFrame:
-        """Join strong signatures with all equal ones, keeping a pair in one direction and only if its bound passes."""
-        strong, keys = _is_strong(self.scoring, keyed), [f"{name}_key" for name in keyed]
-        left = leading.where(strong).withColumn("bucket", F.xxhash64(*keys, "side"))
-        right = following.select("*", strong.alias("is_strong"), F.explode(self.meets).alias("partner_side"))
-        right = right.withColumn("bucket", F.xxhash64(*keys, "partner_side"))
-        crowded = None
-        if self.crowding_rank is not None:
-            common = " AND ".join(f"{key} >= {self.crowding_rank}" for key in keys)
-            crowded = crowded_buckets(left.where(common), right.where(common), self.stripe_rows)
-        bounds = _per_field(self.scoring, keyed, "2D * least({0}_reach1, {0}_reach2) / ({0}_size1 + {0}_size2)")
-        return bucket_join(left, right, F.expr(f"NOT is_strong2 OR {_IN_ORDER}") & self.scoring.accepts(bounds), crowded)
-
-
-def _long_row_candidates(ranked: DataFrame, meeting: _Meeting) -> DataFrame:
-    """The candidate pairs with a long row. They meet on the first field alone, and fetch their grams afterwards."""
-    keyed = meeting.scoring.names[:1]
-    every = _signatures(ranked, meeting.scoring, keyed).select("is_long", *_signature_columns(keyed))
-    long, short = every.where("is_long"), every.where("NOT is_long")
-    ids = _in_order("side", "id")
-    candidates = meeting.join(long, every, keyed).selectExpr(*ids)
-    candidates = candidates.union(meeting.join(short, long, keyed).selectExpr(*ids)).distinct()
-    for end in (1, 2):
-        candidates = lookup(candidates, suffixed(ranked, end).hint("merge"), [f"side{end}", f"id{end}"])
-    return candidates
-
-
-def keep_accepted(candidates: DataFrame, scoring: Scoring, dices: Sequence[Column]) -> DataFrame:
-    """Add ``<field>_dice``, computed as ``dices``, and ``score`` to ``candidates``, and keep the accepted ones."""
-    named = dict(zip(scoring.dice_columns, dices))
-    values = [F.col(name) for name in named]
-    return computed_once(candidates, **named).where(scoring.accepts(values)).withColumn("score", scoring.score(values))
-
-
-def _verify(candidates: DataFrame, scoring: Scoring, carried: Sequence[str]) -> DataFrame:
-    """The accepted ones of ``candidates``, in the shape of the result."""
-    dice = "2D * size(array_intersect({0}_grams1, {0}_grams2)) / ({0}_size1 + {0}_size2)"
-    accepted = keep_accepted(candidates, scoring, _per_field(scoring, scoring.names, dice))
-    return accepted.selectExpr("block1 AS block", *_in_order("id", *carried), *scoring.dice_columns, "score")
+        return first.union(second)
+
+    def _sides(self, leading: DataFrame, following: DataFrame, keyed: Sequence[str]) -> _Sides:
+        """The strong ones of the ``leading`` signatures against all of the ``following`` ones."""
+        keys = [f"{name}_key" for name in keyed]
+        left = leading.where("is_strong").withColumn("bucket", F.xxhash64(*keys, "side"))
+        right = following.withColumn("partner_side", F.explode(self._partner_sides))
+        return _Sides(left, right.withColumn("bucket", F.xxhash64(*keys, "partner_side")), keyed)
+
+    def _common_only(self, sides: _Sides) -> tuple[DataFrame, DataFrame]:
+        common = " AND ".join(f"{name}_key >= {self._crowding_rank}" for name in sides.keyed)
+        return sides.left.where(common), sides.right.where(common)
+
+    def _crowded(self, sides: _Sides) -> DataFrame | None:
+        return crowded_buckets(*self._common_only(sides), self._stripe_rows) if self._may_crowd else None
+
+    def _meet(self, sides: _Sides, crowded: DataFrame | None) -> DataFrame:
+        """Join the sides, keeping a pair in one direction only, and only if the bound on its score passes."""
+        hopeful = self._scoring.accepts(per_field(self._scoring, sides.keyed, _DICE_BOUND))
+        return bucket_join(sides.left, sides.right, F.expr(f"NOT is_strong2 OR {_IN_ORDER}") & hopeful, crowded)
+
+    def _with_grams(self, ids: DataFrame) -> DataFrame:
+        candidates = ids.distinct()
+        for end in (1, 2):
+            candidates = lookup(candidates, suffixed(self._ranked, end).hint("merge"), [f"side{end}", f"id{end}"])
+        return candidates
+
+    def _accepted(self, candidates: DataFrame) -> DataFrame:
+        return self._scoring.keep_accepted(candidates, per_field(self._scoring, self._scoring.names, _DICE))
 
 
 def _in_order(*columns: str) -> list[str]:

@@ -94,7 +94,7 @@ def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule
     today, and ``old_uapplicantid`` in the label table holds every applicant's label from before the update.
     """
     if not target.exists(LABELS):
-        target.overwrite(LABELS, companies.Resolution.of(applicants, rule).labels)
+        target.overwrite(LABELS, companies.company_labels(applicants, rule))
         return
     labels = target.read(LABELS)
     known = checkpoint(applicants.join(labels, "applicantid", "left"))

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.operators import companies, diagnostics, filings, matching
-from namesake.operators.companies import Resolution
+from namesake.operators.companies import MatchGraph
 from namesake.plans import resolve
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import APPLICANT, CANONICAL_APPLICANT, CONTACT, REQUEST, RESOLVED_REQUEST
 
 
-def _resolution(spark: SparkSession, folder: str) -> Resolution:
-    return Resolution.of(Export(spark, folder).read(APPLICANT))
+def _graph(spark: SparkSession, folder: str) -> MatchGraph:
+    return MatchGraph.of(Export(spark, folder).read(APPLICANT))
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.company_labels(Export(spark, folder).read(APPLICANT))
 
 
 def resolve_applicants(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,18 +29,18 @@ def resolve_applicants(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with its company, ``uapplicantid``."""
-    return companies.resolved_applicants(Export(spark, folder).read(APPLICANT), _resolution(spark, folder).labels)
+    return companies.resolved_applicants(Export(spark, folder).read(APPLICANT), _labels(spark, folder))
 
 
 def approx_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant's company from approximate matching, which may split a few companies but merges none wrongly."""
-    return Resolution.approximate(Export(spark, folder).read(APPLICANT)).labels
+    return companies.approximate_labels(Export(spark, folder).read(APPLICANT))
 
 
 def canonical_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical applicant table as written: one name and address per company."""
     applicants, target = Export(spark, folder).read(APPLICANT), Warehouse.scratch(spark)
-    target.overwrite(CANONICAL_APPLICANT, companies.canonical_applicants(applicants, Resolution.of(applicants).labels))
+    target.overwrite(CANONICAL_APPLICANT, companies.canonical_applicants(applicants, _labels(spark, folder)))
     return target.read(CANONICAL_APPLICANT)
 
 
@@ -58,13 +62,13 @@ def resolution_counts(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Every contact with its company, and the oldest id of the contacts there that have the same name."""
     target = Warehouse.scratch(spark)
-    resolve.resolve_contacts(Export(spark, folder).read(CONTACT), _resolution(spark, folder).labels, target)
+    resolve.resolve_contacts(Export(spark, folder).read(CONTACT), _labels(spark, folder), target)
     return target.read(resolve.RESOLVED_CONTACT)
 
 
 def similar_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts of one company that are probably one person under different spellings or titles."""
-    return matching.similar_contacts(Export(spark, folder).read(CONTACT), _resolution(spark, folder).labels)
+    return matching.similar_contacts(Export(spark, folder).read(CONTACT), _labels(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,22 +84,22 @@ def near_miss_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_cohesion(spark: SparkSession, folder: str) -> DataFrame:
     """How tightly each merged company hangs together, to spot chains of barely related applicants."""
-    return diagnostics.cohesion(_resolution(spark, folder))
+    return diagnostics.cohesion(_graph(spark, folder))
 
 
 def merge_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Why each applicant belongs to its company: the shortest chain of matches to the company's first applicant."""
-    return diagnostics.merge_paths(_resolution(spark, folder))
+    return diagnostics.merge_paths(_graph(spark, folder))
 
 
 def bridge_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The single matches on which the merging of two groups of applicants depends. Clerks should check these first."""
-    return diagnostics.bridge_matches(_resolution(spark, folder))
+    return diagnostics.bridge_matches(_graph(spark, folder))
 
 
 def company_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The filing history of each company, across all spellings of its name."""
-    return filings.request_summary(Export(spark, folder).read(REQUEST), _resolution(spark, folder).labels)
+    return filings.request_summary(Export(spark, folder).read(REQUEST), _labels(spark, folder))
 
 
 def company_alias_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,4 +110,4 @@ def company_alias_history(spark: SparkSession, folder: str) -> DataFrame:
 def top_companies_per_committee(spark: SparkSession, folder: str) -> DataFrame:
     """The five busiest companies of each review committee and decision year."""
     export = Export(spark, folder)
-    return filings.top_companies(export.read(REQUEST), export.read(APPLICANT), _resolution(spark, folder).labels)
+    return filings.top_companies(export.read(REQUEST), export.read(APPLICANT), _labels(spark, folder))
