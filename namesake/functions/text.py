@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def is_one_of(expression: str, texts: Sequence[str]) -> Column:
+    """Whether a SQL ``expression`` equals one of ``texts``. Unlike ``isin``, this costs one JVM call for all texts."""
+    literals = ("'{}'".format(text.replace("\\", r"\\").replace("'", r"\'")) for text in texts)
+    return F.expr(f"{expression} IN ({', '.join(literals)})") if texts else F.lit(False)
+
+
 def trim(text: Column | str) -> Column:
     """``text`` without white space of any kind at its ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
@@ -53,18 +53,19 @@ class Mixture:
             gram_set(contact_tokens()).alias("contact"),
         )
         candidates = checkpoint(_with_levels(lookup_both(profiles.row_pairs(0), details, "id")))
-        grams = profiles.rows.withColumns({name: gram_set(name) for name in ("name", "address")}).join(details, "id")
-        chance = computed_once(_chance_pairs(grams), name_dice=dice("name1", "name2"), address_dice=dice("address1", "address2"))
-        others = _count_patterns(_with_levels(chance.where(~rule.scoring.passes_floors())))
-        counted = _count_patterns(candidates)
-        all_pairs = zone_sizes(flat, rule).agg(F.sum(F.col("pair_count").cast("double"))).first()[0] or 0.0
+        grams = profiles.rows.withColumns({name: gram_set(name) for name in rule.scoring.names}).join(details, "id")
+        dices = {f"{name}_dice": dice(f"{name}1", f"{name}2") for name in rule.scoring.names}
+        unlike = computed_once(_chance_pairs(grams), **dices).where(~rule.scoring.passes_floors())
+        counted, others = _count_patterns(candidates), _count_patterns(_with_levels(unlike))
+        all_pairs = zone_sizes(flat, rule).agg(F.expr("coalesce(sum(double(pair_count)), 0)")).first()[0]
         others["count"] *= (all_pairs - counted["count"].sum()) / max(others["count"].sum(), 1.0)
         return cls(fit_patterns(counted, others), candidates)
 
     @property
     def pairs(self) -> DataFrame:
         """Every candidate pair with its levels by name, each field's weight, and its probability."""
-        patterns = self.candidates.sparkSession.createDataFrame(pa.Table.from_pandas(self.patterns, preserve_index=False))
+        fitted = pa.Table.from_pandas(self.patterns, preserve_index=False)
+        patterns = self.candidates.sparkSession.createDataFrame(fitted)
         names = F.lit(list(LEVELS))
         # There are no more patterns than combinations of levels.
         return self.candidates.join(F.broadcast(patterns), _LEVEL_COLUMNS).select(
@@ -77,20 +78,27 @@ class Mixture:
 
 
 def _chance_pairs(rows: DataFrame) -> DataFrame:
-    """Each row beside the next of its block in hash order. A block is dealt into hands, so no window holds all of it."""
+    """Each row beside the next of its block in hash order. A block is dealt into hands, to keep windows small."""
     hand = F.pmod(F.xxhash64("id", F.lit("hand")), F.lit(shuffle_partitions(rows.sparkSession)))
     shuffled = Window.partitionBy("block", hand).orderBy(F.xxhash64("id"))
     paired = rows.withColumn("next", F.lead(F.struct(*rows.columns)).over(shuffled)).where("next IS NOT NULL")
-    return paired.selectExpr(*(f"{name} AS {name}1" for name in rows.columns), *(f"next.{name} AS {name}2" for name in rows.columns))
+    ends = (f"{row}{name} AS {name}{end}" for end, row in ((1, ""), (2, "next.")) for name in rows.columns)
+    return paired.selectExpr(*ends)
 
 
 def _with_levels(pairs: DataFrame) -> DataFrame:
-    optional = {f"{name}_dice": F.when(F.expr(f"least(size({name}1), size({name}2)) > 0"), dice(f"{name}1", f"{name}2")) for name in ("postal", "contact")}
-    levels = (
-        "coalesce(1 + {}, {}) AS {}_level".format(" + ".join(f"int({field}_dice >= {bound}D)" for bound in _LEVEL_BOUNDS), _MISSING, field)
-        for field in FIELDS
-    )
-    return pairs.withColumns(optional).selectExpr("id1", "id2", *levels)
+    """The ids and the pattern of pairs that have ``name_dice`` and ``address_dice``, and the other fields' grams."""
+    for name in ("postal", "contact"):
+        both_given = F.least(F.size(f"{name}1"), F.size(f"{name}2")) > 0
+        pairs = pairs.withColumn(f"{name}_dice", F.when(both_given, dice(f"{name}1", f"{name}2")))
+    return pairs.select("id1", "id2", *(_level(F.col(f"{field}_dice")).alias(f"{field}_level") for field in FIELDS))
+
+
+def _level(coefficient: Column) -> Column:
+    level = F.when(coefficient.isNull(), _MISSING)
+    for number, bound in enumerate(_LEVEL_BOUNDS, start=LEVELS.index("different")):
+        level = level.when(coefficient < bound, number)
+    return level.otherwise(LEVELS.index("equal"))
 
 
 def _count_patterns(pairs: DataFrame) -> pd.DataFrame:

@@ -24,11 +24,14 @@ def zone_sizes(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame
 
 def zone_gram_load(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """Per ``block`` and gram that several of its applicants hold, their number and the pairs they form."""
-    holders = rule.profile(applicants).grams().groupBy("block", "gram_kind", "gram").agg(F.count("*").alias("applicant_count"))
+    grams = rule.profile(applicants).grams()
+    holders = grams.groupBy("block", "gram_kind", "gram").agg(F.count("*").alias("applicant_count"))
     return holders.where("applicant_count > 1").withColumn("pair_count", unordered_pairs("applicant_count"))
 
 
-def hot_grams(applicants: DataFrame, one_in: int = 200, error_one_in: int = 1000, rule: MatchRule = GRAPH_RULE) -> DataFrame:
+def hot_grams(
+    applicants: DataFrame, one_in: int = 200, error_one_in: int = 1000, rule: MatchRule = GRAPH_RULE
+) -> DataFrame:
     """The grams that at least one applicant in ``one_in`` holds, by lossy counting (Manku and Motwani 2002).
 
     Each batch of rows forgets the grams that no more than one in ``error_one_in`` of them hold, so the long tail
@@ -36,8 +39,9 @@ def hot_grams(applicants: DataFrame, one_in: int = 200, error_one_in: int = 1000
     hot gram is missed; one that falls short by less than the error may be reported too.
     """
     total = applicants.count()
-    grams = rule.profile(applicants).rows.select(*(gram_set(field.name).alias(field.name) for field in rule.scoring.fields))
-    counts = grams.mapInArrow(partial(_frequent_in_batch, one_in=error_one_in), "gram_kind string, gram string, holders long")
+    grams = rule.profile(applicants).rows.select(*(gram_set(name).alias(name) for name in rule.scoring.names))
+    count_batch = partial(_frequent_in_batch, one_in=error_one_in)
+    counts = grams.mapInArrow(count_batch, "gram_kind string, gram string, holders long")
     estimates = counts.groupBy("gram_kind", "gram").agg(F.sum("holders").alias("count_estimate"))
     return estimates.where(F.col("count_estimate") >= max(2, total / one_in - total // error_one_in))
 
@@ -51,15 +55,19 @@ def _frequent_in_batch(batches: Iterator[pa.RecordBatch], one_in: int) -> Iterat
             yield pa.record_batch({"gram_kind": pa.repeat(kind, len(grams)), "gram": grams, "holders": holders})
 
 
-def score_quantiles(applicants: DataFrame, percents: Sequence[int] = (10, 50, 90), rule: MatchRule = GRAPH_RULE) -> DataFrame:
+def score_quantiles(
+    applicants: DataFrame, percents: Sequence[int] = (10, 50, 90), rule: MatchRule = GRAPH_RULE
+) -> DataFrame:
     """Per country the number of pairs above the floors, and the percentiles ``p<percent>`` of their scores.
 
     Scores are sums of small fractions, so there are few different ones. Their histogram is as small as a sketch
     would be, takes the pairs among copies as one weighted entry, and has no error.
     """
-    histogram = rule.profile(applicants).pairs(0).groupBy("block.countrycode", "score").agg(F.sum(pair_count()).alias("pairs"))
+    pairs = rule.profile(applicants).pairs(0)
+    histogram = pairs.groupBy("block.countrycode", "score").agg(F.sum(pair_count()).alias("pairs"))
     country = Window.partitionBy("countrycode")
-    running = histogram.withColumns({"so_far": F.sum("pairs").over(country.orderBy("score")), "total": F.sum("pairs").over(country)})
+    so_far, total = F.sum("pairs").over(country.orderBy("score")), F.sum("pairs").over(country)
+    running = histogram.withColumns({"so_far": so_far, "total": total})
     return running.groupBy("countrycode").agg(
         F.sum("pairs").alias("pair_count"),
         *(F.expr(f"min(IF(so_far * 100D >= total * {percent}D, score, NULL)) AS p{percent}") for percent in percents),

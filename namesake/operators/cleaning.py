@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.text import MISSING_MARKERS, clean_text, parse_date, parse_flag, trim
+from namesake.functions.text import MISSING_MARKERS, clean_text, is_one_of, parse_date, parse_flag, trim
 from namesake.operators.joins import computed_once
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT, DATE_COLUMNS, FLAG_COLUMNS, MAX_LENGTHS, RAW_COLUMNS, REQUEST, WIDE_COLUMNS
@@ -25,18 +25,12 @@ def column_name(raw_name: str) -> str:
     return RENAMED_COLUMNS.get(name, name)
 
 
-def is_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
-    """The SQL condition that ``column`` is one of ``markers``."""
-    literals = ("'{}'".format(marker.replace("\\", r"\\").replace("'", r"\'")) for marker in markers)
-    return f"{column} IN ({', '.join(literals)})" if markers else "false"
-
-
 def null_markers(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """``raw`` with null for each missing marker in a raw column. Fails if one of the raw columns is absent."""
     absent = [name for name in RAW_COLUMNS if name not in map(str.lower, raw.columns)]
     if absent:
         raise ValueError(f"The raw records lack these columns: {', '.join(absent)}")
-    return raw.withColumns({name: F.expr(f"IF({is_marker(name, markers)}, NULL, {name})") for name in RAW_COLUMNS})
+    return raw.withColumns({name: F.when(~is_one_of(name, markers), F.expr(name)) for name in RAW_COLUMNS})
 
 
 def distinct_records(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:

@@ -45,11 +45,14 @@ def threshold_sweep(
     """Per threshold the links and companies it would give. Pairs are scored once, and all graphs solved together."""
     profiles = rule.profile(applicants)
     thresholds = F.explode(F.lit(list(percents))).alias("graph")
-    pairs = checkpoint(profiles.pairs(min(percents) / 100).select("block", "id1", "id2", "score", pair_count().alias("pairs")))
+    pairs = checkpoint(profiles.pairs(min(percents) / 100).withColumn("pairs", pair_count()))
     edges = pairs.select("*", thresholds).where(rule.scoring.passes_threshold(F.col("score"), F.col("graph") / 100))
-    members = connected_components(edges).join(profiles.distinct.select("id", "copies"), "id")
-    merged = members.groupBy("graph", "component").agg(F.sum("copies").alias("size")).groupBy("graph").agg(
-        F.count("*").alias("merged_components"), F.max("size").alias("largest_component"), F.sum("size").alias("members")
+    members = connected_components(edges).join(profiles.distinct.select("id", "copies"), "id", "left")
+    sizes = members.groupBy("graph", "component").agg(F.sum("copies").alias("size"))
+    merged = sizes.groupBy("graph").agg(
+        F.count("*").alias("merged_components"),
+        F.max("size").alias("largest_component"),
+        F.sum("size").alias("members"),
     )
     return (
         applicants.agg(F.count("*").alias("applicants")).select("applicants", thresholds)
@@ -61,16 +64,21 @@ def threshold_sweep(
             "edge_count",
             "applicants - members + merged_components AS component_count",
             "merged_components",
-            "largest_component",
+            "greatest(largest_component, least(applicants, 1)) AS largest_component",
         )
     )
 
 
-def near_misses(applicants: DataFrame, requests: DataFrame, least: float = 0.5, rule: MatchRule = GRAPH_RULE) -> DataFrame:
+def near_misses(
+    applicants: DataFrame, requests: DataFrame, least: float = 0.5, rule: MatchRule = GRAPH_RULE
+) -> DataFrame:
     """The pairs of companies with applicants that score ``least`` or more, their best pair and their requests."""
     graph = MatchGraph.of(applicants, rule, scored_from=least)
     pairs = graph.with_components(graph.scored).where("component1 != component2")
-    companies = map(F.expr, ("least(component1, component2) AS uapplicantid1", "greatest(component1, component2) AS uapplicantid2"))
+    companies = (
+        F.least("component1", "component2").alias("uapplicantid1"),
+        F.greatest("component1", "component2").alias("uapplicantid2"),
+    )
     # A profile is known by its first member, so a pair of profiles is also the first of its pairs of applicants.
     misses = pairs.groupBy(*companies).agg(
         F.sum(pair_count()).alias("pair_count"), F.expr("min(struct(-score AS cost, id1, id2)) AS best")
@@ -117,7 +125,7 @@ def cohesion(graph: MatchGraph) -> DataFrame:
 
 
 def merge_paths(graph: MatchGraph) -> DataFrame:
-    """For every applicant the length of the shortest chain of links to its company's first applicant, and its next step.
+    """For every applicant the fewest links to its company's first applicant, and the next step on that chain.
 
     Copies are as far away as their profile, except that the copies of the first applicant are one hop from it.
     """

@@ -24,7 +24,7 @@ def company_members(resolved_applicants: DataFrame) -> DataFrame:
 
 
 def request_summary(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per company its numbers of requests, submissions and products, its first and last decision, and its review time."""
+    """Per company its requests, submissions and products, its first and last decision, and its median review time."""
     days = F.datediff("decisiondate", "datereceived")
     labels = checkpoint(labels)
     filed = lookup(requests, labels, "applicantid", "inner").withColumn("days", F.when(days >= 0, days))
@@ -45,12 +45,15 @@ def alias_history(requests: DataFrame, resolved_applicants: DataFrame) -> DataFr
     per_applicant = requests.groupBy("applicantid").agg(
         F.count("*").alias("requests"), F.min("decisiondate").alias("first"), F.max("decisiondate").alias("last")
     )
-    aliases = checkpoint(per_applicant.join(resolved_applicants, "applicantid").groupBy("uapplicantid", "applicant").agg(
-        F.sum("requests").alias("request_count"), F.min("first").alias("first_decision"), F.max("last").alias("last_decision")
-    ))
+    per_name = per_applicant.join(resolved_applicants, "applicantid").groupBy("uapplicantid", "applicant").agg(
+        F.sum("requests").alias("request_count"),
+        F.min("first").alias("first_decision"),
+        F.max("last").alias("last_decision"),
+    )
+    aliases = checkpoint(per_name)
     latest_first = "struct(last_decision IS NULL, -unix_date(last_decision), -request_count, applicant)"
     current = aliases.groupBy("uapplicantid").agg(F.expr(f"min_by(applicant, {latest_first}) AS current"))
-    return lookup(aliases, current, "uapplicantid", "inner").selectExpr(*aliases.columns, "applicant = current AS is_current")
+    return lookup(aliases, current, "uapplicantid").selectExpr(*aliases.columns, "applicant = current AS is_current")
 
 
 def preferred_spellings(requests: DataFrame, resolved_applicants: DataFrame) -> DataFrame:
@@ -66,9 +69,8 @@ def top_companies(requests: DataFrame, applicants: DataFrame, labels: DataFrame,
     """The ``count`` companies with the most submissions per review committee and decision year, and their shares."""
     group = ["reviewadvisecomm", "decision_year"]
     decided = requests.where("decisiondate IS NOT NULL").withColumn("decision_year", F.year("decisiondate"))
-    filed = checkpoint(
-        lookup(decided, labels, "applicantid", "inner").groupBy(*group, "uapplicantid").agg(F.count_distinct("knumber").alias("submissions"))
-    )
+    per_company = lookup(decided, labels, "applicantid", "inner").groupBy(*group, "uapplicantid")
+    filed = checkpoint(per_company.agg(F.count_distinct("knumber").alias("submissions")))
     top = first_rows(filed, group, [F.desc("submissions"), "uapplicantid"], count)
     totals = filed.groupBy(*group).agg(F.sum("submissions").alias("total"))
     names = applicants.selectExpr("applicantid AS uapplicantid", "applicant AS company")

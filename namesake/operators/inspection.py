@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from namesake.functions.delimited import HEADER_KEYS, header_key, split_fields
 from namesake.functions.hashing import fingerprint, row_hash
-from namesake.functions.text import trim
-from namesake.operators.cleaning import DROPPED_COLUMN, RENAMED_COLUMNS, is_marker, null_markers
+from namesake.functions.text import MISSING_MARKERS, is_one_of, trim
+from namesake.operators.cleaning import DROPPED_COLUMN, RENAMED_COLUMNS, clean, distinct_records, null_markers
 from namesake.operators.joins import lookup
+from namesake.runtime import one_row
 from namesake.sources.archives import Archives
 from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, RAW_COLUMNS, WIDE_COLUMNS
 
@@ -22,7 +23,8 @@ _SKETCH_PRECISION = 15
 def audit_archives(files: DataFrame) -> DataFrame:
     """Per archive: whether it is readable, what damage its members have, and the first file with the same bytes."""
     widths = F.transform("lines", lambda line: F.size(split_fields(line)))
-    blocks = Archives.unpack(files).blocks.withColumns({"widths": widths, "width": F.size(split_fields(F.col("header")))})
+    header_width = F.size(split_fields(F.col("header")))
+    blocks = Archives.unpack(files).blocks.withColumns({"widths": widths, "width": header_width})
     counts = {
         "members": "max(member_no)",
         "records": "sum(array_size(lines))",
@@ -41,13 +43,14 @@ def audit_archives(files: DataFrame) -> DataFrame:
 
 def header_spellings(files: DataFrame) -> DataFrame:
     """Per series and header name as written: the column it becomes, its fate, and how many members have it."""
-    headers = Archives.unpack(files).blocks.where("header IS NOT NULL").select("series", "file_name", "member_no", "header")
-    names = headers.distinct().select("series", F.explode(F.array_distinct(split_fields(F.col("header")))).alias("raw_name"))
+    headers = Archives.unpack(files).blocks.select("series", "file_name", "member_no", "header").distinct()
+    names = headers.select("series", F.explode(F.array_distinct(split_fields(F.col("header")))).alias("raw_name"))
     key = header_key(F.col("raw_name"))
     renamed = F.create_map(*(F.lit(name) for pair in RENAMED_COLUMNS.items() for name in pair))
+    treatment = F.when(key == DROPPED_COLUMN, "dropped").when(key.isin(*HEADER_KEYS), "kept").otherwise("unknown")
     return names.groupBy("series", "raw_name").agg(
         F.coalesce(F.try_element_at(renamed, key), key).alias("column_name"),
-        F.when(key == DROPPED_COLUMN, "dropped").when(key.isin(*HEADER_KEYS), "kept").otherwise("unknown").alias("treatment"),
+        treatment.alias("treatment"),
         F.count("*").alias("members"),
     )
 
@@ -62,7 +65,9 @@ def source_group_counts(files: DataFrame, source_groups: DataFrame) -> DataFrame
     files = lookup(files, groups.select("series"), "series", "left_semi")
     records = null_markers(replace(Archives.unpack(files).lines, origin=("series",)).records)
     digests = lookup(records.select("series", fingerprint(RAW_COLUMNS).alias("digest")), groups, "series", "inner")
-    counted = digests.groupBy("group_name").agg(F.count("*").alias("records"), F.count_distinct("digest").alias("distinct_records"))
+    counted = digests.groupBy("group_name").agg(
+        F.count("*").alias("records"), F.count_distinct("digest").alias("distinct_records")
+    )
     archives = source_groups.distinct().join(files.groupBy("series").count(), "series", "left")
     per_group = archives.groupBy("group_name").agg(F.sum("count").alias("archives"))
     return per_group.join(counted, "group_name", "left").fillna(0)
@@ -72,11 +77,11 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column its nulls, missing markers, blank values, distinct values and greatest length."""
     cells = raw.unpivot([], list(RAW_COLUMNS), "column_name", "value").withColumn("copies", F.lit(1))
     # A null that counts for nothing keeps every column in the report when there are no rows.
-    placeholders = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(RAW_COLUMNS))), F.lit(None), F.lit(0))
+    placeholders = one_row(raw.sparkSession).select(F.explode(F.lit(list(RAW_COLUMNS))), F.lit(None), F.lit(0))
     values = cells.union(placeholders).groupBy("column_name", "value").agg(F.sum("copies").alias("copies"))
     kinds = {
         "null_rows": F.isnull("value"),
-        "marker_rows": F.expr(is_marker("value")),
+        "marker_rows": is_one_of("value", MISSING_MARKERS),
         "blank_rows": (F.col("value") != "") & (trim("value") == ""),
     }
     return values.groupBy("column_name").agg(
@@ -86,12 +91,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_submissions(cleaned: DataFrame) -> DataFrame:
-    """The submission numbers with several records, and the columns in which those disagree."""
-    versions = cleaned.where("knumber IS NOT NULL").groupBy(*WIDE_COLUMNS).count()
-    differing = ", ".join(
-        f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', '')" for name in sorted(WIDE_COLUMNS[1:])
-    )
+def conflicting_submissions(raw: DataFrame) -> DataFrame:
+    """The submission numbers with several distinct raw records, and the cleaned columns in which those disagree."""
+    # Most numbers occur once. A look at that one column spares their records the cleaning and three shuffles.
+    repeated = null_markers(raw).groupBy("knumber").count().where("count > 1 AND knumber IS NOT NULL")
+    versions = clean(distinct_records(lookup(raw, repeated, "knumber", "left_semi"))).groupBy(*WIDE_COLUMNS).count()
+    varies = "IF(min({0}) != max({0}) OR count({0}) NOT IN (0, count(*)), '{0}', '')"
+    differing = ", ".join(map(varies.format, sorted(WIDE_COLUMNS[1:])))
     return versions.groupBy("knumber").agg(
         F.sum("count").alias("records"),
         F.count("*").alias("versions"),
@@ -111,7 +117,7 @@ def estimate_table_sizes(cleaned: DataFrame) -> DataFrame:
     )
     levels = per_country.selectExpr("stack(2, false, countrycode, true, NULL) AS (is_total, countrycode)", *counted)
     # The total is reported even when there are no records.
-    total = cleaned.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
+    total = one_row(cleaned.sparkSession).select(F.lit(True).alias("is_total"))
     return levels.unionByName(total, allowMissingColumns=True).groupBy("is_total", "countrycode").agg(
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in counted)
     )

@@ -59,7 +59,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def crowded_buckets(left: DataFrame, right: DataFrame, stripe_rows: int) -> DataFrame | None:
-    """Each ``bucket`` with more than ``stripe_rows`` rows on a side, and its stripes per side; ``None`` if there is none."""
+    """The buckets with more than ``stripe_rows`` rows on a side, with their stripes per side, or else ``None``."""
     sides = left.selectExpr("bucket", "1 AS side").union(right.selectExpr("bucket", "2"))
     stripes = (F.expr(f"ceil(count_if(side = {side}) / {stripe_rows}) AS stripes{side}") for side in (1, 2))
     crowded = checkpoint(sides.groupBy("bucket").agg(*stripes).where("stripes1 > 1 OR stripes2 > 1"))
@@ -87,5 +87,6 @@ def bucket_join(left: DataFrame, right: DataFrame, condition: Column, crowded: D
         left, right = _copy_into_tiles(left, 1, crowded), _copy_into_tiles(right, 2, crowded)
     # A fixed number of partitions keeps them from being merged on account of their small input.
     partitions = shuffle_partitions(left.sparkSession)
-    left, right = suffixed(left.repartition(partitions, "bucket"), 1), suffixed(right.repartition(partitions, "bucket"), 2)
+    left = suffixed(left.repartition(partitions, "bucket"), 1)
+    right = suffixed(right.repartition(partitions, "bucket"), 2)
     return left.join(right.hint("merge"), F.expr("bucket1 = bucket2") & condition)

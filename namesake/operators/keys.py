@@ -57,7 +57,7 @@ class Keys:
     contacts: DataFrame
 
     def attach(self, records: DataFrame) -> DataFrame:
-        """Replace the applicant columns and ``contact`` by ``applicantid`` and ``contactid``, in one join of ``records``."""
+        """Replace the applicant columns and ``contact`` by the two ids, in a single join of ``records``."""
         applicants = self.applicants.select("applicantid", *APPLICANT_COLUMNS)
         people = lookup(self.contacts.select("applicantid", "contactid", "contact"), applicants, "applicantid", "inner")
         return lookup(records, people, PERSON_COLUMNS).drop(*PERSON_COLUMNS)

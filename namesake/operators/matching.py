@@ -13,7 +13,15 @@ from namesake.graph.blocks import both_directions
 from namesake.operators.joins import computed_once, lookup, lookup_both
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import MEMBERS_PER_STRIPE, Profiles, Repeats, expand_pairs
-from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, SIMILARITY_TYPE, MatchRule, anywhere, same_zone
+from namesake.operators.rules import (
+    COUNTRY_RULE,
+    GRAPH_RULE,
+    GREEDY_RULE,
+    SIMILARITY_TYPE,
+    MatchRule,
+    anywhere,
+    same_zone,
+)
 from namesake.operators.scoring import Field, Scoring
 from namesake.operators.similarity import SimilarityJoin
 from namesake.runtime import checkpoint, run_together, shuffle_partitions
@@ -159,8 +167,9 @@ def rule_disagreements(applicants: DataFrame) -> DataFrame:
 
 
 def _matched_only_by(applicants: DataFrame, rule: MatchRule, other: MatchRule) -> DataFrame:
-    profiles = rule.profile(applicants, other_name=gram_set(other.name_tokens()), other_address=gram_set(other.address_tokens()))
-    dices = {f"{name}_dice": dice(f"{name}1", f"{name}2") for name in ("other_name", "other_address")}
+    other_grams = {"other_name": gram_set(other.name_tokens()), "other_address": gram_set(other.address_tokens())}
+    profiles = rule.profile(applicants, **other_grams)
+    dices = {f"{name}_dice": dice(f"{name}1", f"{name}2") for name in other_grams}
     values = [F.col(name) for name in dices]
     other_score = F.when(other.scoring.passes_floors(values), other.scoring.score(values)).otherwise(0.0)
     pairs = computed_once(profiles.pairs(), **dices).where(~other.scoring.accepts(values))
@@ -180,16 +189,15 @@ def similar_contacts(contacts: DataFrame, labels: DataFrame, scoring: Scoring =
 def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The pairs above the floors, scored again with each gram weighing ln(1 + applicants / those that hold it)."""
     profiles = rule.profile(applicants)
-    names = [field.name for field in rule.scoring.fields]
-    weights = profiles.grams().groupBy("gram_kind", "gram").agg(F.log(1.0 + applicants.count() / F.count("*")).alias("weight"))
-    per_profile = lookup(profiles.grams(distinct=True), weights, ["gram_kind", "gram"]).groupBy("id").agg(*(
-        F.expr(f"map_from_entries(sort_array(collect_list(IF(gram_kind = '{name}', struct(gram, weight), NULL))))").alias(f"{name}_weights")
-        for name in names
-    ))
-    weighted = checkpoint(profiles.distinct.join(per_profile, "id"))
+    gram, names = ["gram_kind", "gram"], rule.scoring.names
+    weights = profiles.grams().groupBy(*gram).agg(F.log(1.0 + applicants.count() / F.count("*")).alias("weight"))
+    as_map = "map_from_entries(sort_array(collect_list(IF(gram_kind = '{}', struct(gram, weight), NULL))))"
+    maps = (F.expr(as_map.format(name)).alias(f"{name}_weights") for name in names)
+    per_profile = lookup(profiles.grams(distinct=True), weights, gram).groupBy("id").agg(*maps)
+    weighted = checkpoint(profiles.distinct.join(per_profile.hint("merge"), "id"))
     pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
-    rescored = rule.scoring.score([_weighted_dice(F.col(f"{name}_weights1"), F.col(f"{name}_weights2")) for name in names])
-    pairs = expand_pairs(pairs.withColumn("weighted_value", rescored), profiles.members)
+    dices = [_weighted_dice(F.col(f"{name}_weights1"), F.col(f"{name}_weights2")) for name in names]
+    pairs = expand_pairs(pairs.withColumn("weighted_value", rule.scoring.score(dices)), profiles.members)
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", "weighted_value")
 
 

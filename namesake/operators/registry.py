@@ -51,13 +51,13 @@ def _table_violations(registry: Registry, table: Table) -> DataFrame:
     checks |= {(name, "max_length"): f"length({name}) > {length}" for name, length in table.lengths.items()}
     flags = {check: "_".join(check) for check in checks}
     # Texts are reduced to flags before anything is shuffled.
-    rows = registry.rows(table).selectExpr(
-        table.id, *(parent.id for parent in table.parents), *(f"{test} AS {flags[check]}" for check, test in checks.items())
-    )
+    tests = (f"{test} AS {flags[check]}" for check, test in checks.items())
+    rows = registry.rows(table).selectExpr(table.id, *(parent.id for parent in table.parents), *tests)
     for parent in table.parents:
         rows = _mark_dangling(rows, parent, registry.rows(parent))
         flags[parent.id, "foreign_key"] = f"dangling_{parent.id}"
-    per_id = rows.groupBy(table.id).agg(F.count("*").alias("copies"), *(F.count_if(flag).alias(flag) for flag in flags.values()))
+    flagged = (F.count_if(flag).alias(flag) for flag in flags.values())
+    per_id = rows.groupBy(table.id).agg(F.count("*").alias("copies"), *flagged)
     counts = {**flags, (table.id, "primary_key"): f"IF({table.id} IS NULL OR copies > 1, copies, 0)"}
     results = ", ".join(
         f"struct('{name}' AS column_name, '{check}' AS check_name, coalesce(sum({count}), 0) AS violations)"
@@ -135,7 +135,8 @@ def collapse_repeats(registry: Registry) -> Registry:
         for parent in table.parents:
             repointed = lookup(rows, successors[parent], parent.id)
             rows = repointed.withColumn(parent.id, F.coalesce("successor", parent.id)).drop("successor")
-        kept[table] = checkpoint(rows.groupBy(*values).agg(F.min(table.id).alias(table.id), F.count("*").alias("copies")))
+        oldest, copies = F.min(table.id).alias(table.id), F.count("*").alias("copies")
+        kept[table] = checkpoint(rows.groupBy(*values).agg(oldest, copies))
         repeated = kept[table].where("copies > 1").withColumnRenamed(table.id, "successor")
         successors[table] = lookup(rows, repeated, values, "inner").select(table.id, "successor")
     return Registry(*kept.values())

@@ -49,5 +49,5 @@ def merge_requests(requests: DataFrame, keyed_feed: DataFrame) -> DataFrame:
         *(f"IF(sent IS NULL, {name}, sent.{name}) AS {name}" for name in values),
         f"IF(sent IS NULL OR sent <=> struct({', '.join(values)}), 'kept', 'updated') AS outcome",
     )
-    inserted = inserted.selectExpr(*(name for name in inserted.columns if name in requests.columns), "'inserted' AS outcome")
+    inserted = inserted.drop(*set(inserted.columns) - set(requests.columns)).withColumn("outcome", F.lit("inserted"))
     return stored.unionByName(inserted, allowMissingColumns=True)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from namesake.operators.greedy import GreedyCompanies
 from namesake.operators.rules import GREEDY_RULE, LEGACY_GREEDY_RULE, MATCH_THRESHOLD
-from namesake.runtime import run_together
-from namesake.sources.stores import Source, Store
+from namesake.sources.stores import Source, Store, overwrite_all
 from namesake.tables import APPLICANT_COLUMNS, FLAT_APPLICANT, Table
 
-COMPANY_MAP = Table("company_map", ("applicantid", "contactid", "companyid"), key=("applicantid",), not_null=("contactid", "companyid"))
+COMPANY_MAP = Table("company_map", ("applicantid", "contactid", "companyid"), key=("applicantid",))
 COMPANY = Table("company", ("companyid", *APPLICANT_COLUMNS, "entry_count", "row_count"), key=("companyid",))
-COMPANY_CONTACT = Table("company_contact", ("contactid", "contact", "companyid"), key=("contactid",), not_null=("companyid",))
+COMPANY_CONTACT = Table("company_contact", ("contactid", "contact", "companyid"), key=("contactid",))
 
 
-def deduplicate_companies(source: Source, target: Store, threshold: float = MATCH_THRESHOLD, legacy: bool = False) -> None:
+def deduplicate_companies(
+    source: Source, target: Store, threshold: float = MATCH_THRESHOLD, legacy: bool = False
+) -> None:
     """Overwrite the companies, their contacts, and the map from every flat row to both.
 
     A leader takes the entries that score above ``threshold``. With ``legacy``, empty tokens count and nulls are
@@ -23,5 +22,4 @@ def deduplicate_companies(source: Source, target: Store, threshold: float = MATC
     """
     rule, null_contact = (LEGACY_GREEDY_RULE, "None") if legacy else (GREEDY_RULE, None)
     found = GreedyCompanies(source.read(FLAT_APPLICANT), rule.at(threshold), null_contact)
-    results = {COMPANY_MAP: found.mapping, COMPANY: found.companies, COMPANY_CONTACT: found.contacts}
-    run_together(source.spark, *(partial(target.overwrite, table, rows) for table, rows in results.items()))
+    overwrite_all(target, {COMPANY_MAP: found.mapping, COMPANY: found.companies, COMPANY_CONTACT: found.contacts})

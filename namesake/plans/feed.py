@@ -11,7 +11,16 @@ from namesake.operators.numbering import next_id, number_rows
 from namesake.operators.updates import merge_requests
 from namesake.plans.load import append_new_keys
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import APPLICANT, CONTACT, FEED_QUARANTINE, FLAT_APPLICANT, PERSON_COLUMNS, REQUEST, REQUEST_COLUMNS, Table
+from namesake.tables import (
+    APPLICANT,
+    CONTACT,
+    FEED_QUARANTINE,
+    FLAT_APPLICANT,
+    PERSON_COLUMNS,
+    REQUEST,
+    REQUEST_COLUMNS,
+    Table,
+)
 
 # An appended request remembers its delivery, and a merged one what the last merge did to it.
 APPENDED_REQUEST = REQUEST.with_columns("feedid")

@@ -16,7 +16,7 @@ from namesake.plans.load import load_registry
 from namesake.runtime import checkpoint, run_together
 from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
-from namesake.sources.stores import Source, Store
+from namesake.sources.stores import Source, Store, overwrite_all
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
     APPLICANT,
@@ -56,13 +56,13 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
         labels = target.read(RESOLVED_APPLICANT).select(*LABELS.columns)
     else:
         labels = checkpoint(companies.labels_from_similarities(applicants, similarities, rule))
-    figures, *_ = run_together(
-        source.spark,
-        count_resolution(applicants, similarities.selectExpr("value AS score", "1 AS pairs"), labels, rule).first,
-        partial(target.overwrite, CANONICAL_APPLICANT, companies.canonical_applicants(applicants, labels)),
-        partial(target.overwrite, RESOLVED_APPLICANT, companies.resolved_applicants(applicants, labels)),
-        partial(target.overwrite, RESOLVED_REQUEST, companies.resolved_requests(source.read(REQUEST), labels)),
-    )
+    results = {
+        CANONICAL_APPLICANT: companies.canonical_applicants(applicants, labels),
+        RESOLVED_APPLICANT: companies.resolved_applicants(applicants, labels),
+        RESOLVED_REQUEST: companies.resolved_requests(source.read(REQUEST), labels),
+    }
+    counts = count_resolution(applicants, similarities.selectExpr("value AS score", "1 AS pairs"), labels, rule)
+    figures, _ = run_together(source.spark, counts.first, partial(overwrite_all, target, results))
     log.info("Resolved applicants: %s", figures.asDict())
     return figures.asDict()
 
@@ -82,9 +82,7 @@ def archives_to_companies(
 def resolve_contacts(contacts: DataFrame, labels: DataFrame, target: Store) -> None:
     """Overwrite the resolved contacts and the canonical ones, one per company and name."""
     resolved, canonical = companies.resolved_contacts(contacts, labels)
-    run_together(
-        target.spark, partial(target.overwrite, RESOLVED_CONTACT, resolved), partial(target.overwrite, CANONICAL_CONTACT, canonical)
-    )
+    overwrite_all(target, {RESOLVED_CONTACT: resolved, CANONICAL_CONTACT: canonical})
 
 
 def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> None:
@@ -98,9 +96,12 @@ def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule
         return
     labels = target.read(LABELS)
     known = checkpoint(applicants.join(labels, "applicantid", "left"))
-    new, old = rule.profile(known.where("uapplicantid IS NULL")), rule.profile(known.where("uapplicantid IS NOT NULL"))
+    new = rule.profile(known.where("uapplicantid IS NULL"))
+    old = rule.profile(known.where("uapplicantid IS NOT NULL"))
     extension = companies.extend_resolution(new, old.distinct, labels)
-    retired_before = extension.relabel(target.read(RETIRED_COMPANIES).toDF(*LABELS.columns)).select(*LABELS.columns)
+    # A retired id is labelled like an applicant: with the company that stands for it.
+    retired = extension.relabel(target.read(RETIRED_COMPANIES).toDF(*LABELS.columns)).select(*LABELS.columns)
+    retired = companies.current_labels(retired.union(extension.merges)).toDF(*RETIRED_COMPANIES.columns)
     # The map goes first: a run that stops between the writes finds the same newcomers when it is started again.
-    target.overwrite(RETIRED_COMPANIES, extension.merges.union(retired_before).distinct())
+    target.overwrite(RETIRED_COMPANIES, retired)
     target.overwrite(UPDATED_LABELS, extension.relabel(labels).unionByName(extension.labels, allowMissingColumns=True))

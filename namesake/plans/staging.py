@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.runtime import run_together
 from namesake.sources.archives import Archives
 from namesake.sources.landing import Landing
+from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, Table
 
@@ -35,11 +33,7 @@ def stage_archives(folder: str, target: Warehouse, files_per_batch: int = FILES_
             return staged
         batch.append(STAGING_PLAN, landing.listing(names))
         archives = Archives.unpack(landing.files(names)).kept()
-        run_together(
-            target.spark,
-            partial(batch.append, STAGED_RECORDS, archives.records),
-            partial(batch.append, SET_ASIDE, archives.set_aside),
-        )
+        append_all(batch, {STAGED_RECORDS: archives.records, SET_ASIDE: archives.set_aside})
         batch.append(STAGING_LEDGER, archives.statuses)
         staged += len(names)
 
@@ -48,7 +42,8 @@ def _files_of(batch: Warehouse, landing: Landing, most: int) -> list[str]:
     if batch.is_written(STAGING_PLAN):
         files = batch.read_run(STAGING_PLAN)
     else:
-        files = landing.listing().join(batch.read(STAGING_LEDGER), "file_name", "left_anti").orderBy("file_name").limit(most)
+        unfinished = landing.listing().join(batch.read(STAGING_LEDGER), "file_name", "left_anti")
+        files = unfinished.orderBy("file_name").limit(most)
     return [file.file_name for file in files.collect()]
 
 

@@ -22,6 +22,7 @@ LENGTHS = {
         "reviewadvisecomm": 2, "classadvisecomm": 2,
     },
 }
+LIMITS = [(table, name, most) for table, limits in LENGTHS.items() for name, most in limits.items()]
 MARKERS = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
     'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 ASCII_SPACE = r"\t-\r "
@@ -34,7 +35,8 @@ def names(columns: str) -> list[str]:
 
 def each(template: str, columns: str | Iterable[str], separator: str = ", ") -> str:
     """``template`` once for each column, with the column's name in place of ``@``."""
-    return separator.join(template.replace("@", name) for name in (names(columns) if isinstance(columns, str) else columns))
+    columns = names(columns) if isinstance(columns, str) else columns
+    return separator.join(template.replace("@", name) for name in columns)
 
 
 def same(left: str, right: str, columns: str) -> str:
@@ -55,31 +57,36 @@ def _text(name: str) -> str:
 
 
 def _date(name: str) -> str:
+    text = trimmed(name)
     return f"""CASE
-        WHEN regexp_full_match({trimmed(name)}, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}') THEN try_strptime({trimmed(name)}, '%m/%d/%Y')
-        WHEN regexp_full_match({trimmed(name)}, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') THEN try_strptime({trimmed(name)}, '%Y-%m-%d')
+        WHEN regexp_full_match({text}, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}') THEN try_strptime({text}, '%m/%d/%Y')
+        WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') THEN try_strptime({text}, '%Y-%m-%d')
         END::DATE"""
 
 
 def checked(table: str, *kept: str) -> str:
-    """``checked``: the distinct rows of a raw ``table``, cleaned, with ``raw``, ``reasons`` and the ``kept`` columns."""
+    """``checked``: the distinct rows of a raw ``table``, cleaned, with ``raw``, ``reasons`` and columns ``kept``."""
     reasons = [
         each("CASE WHEN @ IS NULL THEN 'missing:@' END", "knumber, applicant, decision, reviewadvisecomm"),
         each(f"CASE WHEN @ IS NULL AND {trimmed('raw.@')} <> '' THEN 'bad_date:@' END", "datereceived, decisiondate"),
-        *(f"CASE WHEN length({name}) > {most} THEN 'too_long:{name}' END" for limits in LENGTHS.values() for name, most in limits.items()),
+        *(f"CASE WHEN length({name}) > {most} THEN 'too_long:{name}' END" for _, name, most in LIMITS),
     ]
     return f"""
-    unmarked AS (SELECT DISTINCT {each("@, ", kept, "")} {each(f"CASE WHEN @ NOT IN {MARKERS} THEN @ END AS @", RAW)} FROM {table}),
+    unmarked AS (
+        SELECT DISTINCT {each("@, ", kept, "")} {each(f"CASE WHEN @ NOT IN {MARKERS} THEN @ END AS @", RAW)}
+        FROM {table}),
     typed AS (
         SELECT {each("@, ", kept, "")} struct_pack({each("@ := r.@", RAW)}) AS raw, knumber,
             {each(_text("r.@") + " AS @", "applicant, contact, street1, street2, city, devicename")},
-            {each(trimmed("r.@") + " AS @", "state, decision, reviewadvisecomm, productcode, stateorsumm, classadvisecomm")},
-            {trimmed("country_code")} AS countrycode, {trimmed("zip")} AS zipcode, {trimmed("postal_code")} AS postalcode,
+            {each(trimmed("r.@") + " AS @", "decision, reviewadvisecomm, productcode, stateorsumm, classadvisecomm")},
+            {trimmed("r.state")} AS state, {trimmed("country_code")} AS countrycode,
+            {trimmed("zip")} AS zipcode, {trimmed("postal_code")} AS postalcode,
             {each(_date("r.@") + " AS @", "datereceived, decisiondate")}, {_text("type")} AS devicetype,
             {each("CASE r.@ WHEN 'Y' THEN true WHEN 'N' THEN false END AS @", "thirdparty, expeditedreview")}
         FROM unmarked r),
     checked AS MATERIALIZED (
-        SELECT *, list_sort(list_filter([{", ".join(reasons)}], lambda reason: reason IS NOT NULL)) AS reasons FROM typed)"""
+        SELECT *, list_sort(list_filter([{", ".join(reasons)}], lambda reason: reason IS NOT NULL)) AS reasons
+        FROM typed)"""
 
 
 CLEANED = f"{checked('raw_submissions')}, cleaned AS (SELECT {WIDE} FROM checked)"
@@ -104,7 +111,8 @@ def without_suffix(tokens: str, suffixes: str = "'corp', 'inc', 'llc', 'co', 'lt
 
 
 def ngrams(tokens: str, n: int) -> str:
-    return f"list_transform(range(1, len({tokens}) - {n} + 2), lambda i: array_to_string(({tokens})[i:i + {n} - 1], ' '))"
+    gram = f"array_to_string(({tokens})[i:i + {n} - 1], ' ')"
+    return f"list_transform(range(1, len({tokens}) - {n} + 2), lambda i: {gram})"
 
 
 def grams(tokens: str) -> str:
@@ -122,7 +130,8 @@ LEGACY_TOKENS = (
     f"regexp_split_to_array({ADDRESS_LINE}, '[^a-z0-9]+')",
 )
 CONTACT_TOKENS = without_suffix(
-    runs(f"regexp_replace(lower(contact), '[^a-z{SPACE}-]', '', 'g')", f"^{SPACE}"), "'phd', 'md', 'dds', 'jr', 'ii', 'iii'"
+    runs(f"regexp_replace(lower(contact), '[^a-z{SPACE}-]', '', 'g')", f"^{SPACE}"),
+    "'phd', 'md', 'dds', 'jr', 'ii', 'iii'",
 )
 SAME_ZONE = same("a", "b", "state, countrycode")
 SAME_COUNTRY = f"{same('a', 'b', 'countrycode')} AND (a.countrycode IS DISTINCT FROM 'US' OR {same('a', 'b', 'state')})"
@@ -132,14 +141,16 @@ def profiles(name: str, table: str, tokens: tuple[str, str]) -> str:
     """``name``: ``id``, zone, and the gram sets ``name`` and ``address`` of each row of ``table``."""
     return f"""{name} AS MATERIALIZED (
         SELECT id, state, countrycode, {grams("name_tokens")} AS name, {grams("address_tokens")} AS address
-        FROM (SELECT applicantid AS id, state, countrycode, {tokens[0]} AS name_tokens, {tokens[1]} AS address_tokens FROM {table}))"""
+        FROM (SELECT applicantid AS id, state, countrycode, {tokens[0]} AS name_tokens, {tokens[1]} AS address_tokens
+              FROM {table}))"""
 
 
 def scores(name: str, left: str, right: str, condition: str, floor: str) -> str:
     """``name``: the pairs of profiles ``a`` and ``b`` that meet ``condition`` and whose coefficients pass ``floor``."""
     return f"""{name} AS MATERIALIZED (
         SELECT *, 0.5::DOUBLE * name_dice + 0.5::DOUBLE * address_dice AS score
-        FROM (SELECT a.id AS id1, b.id AS id2, {dice("a.name", "b.name")} AS name_dice, {dice("a.address", "b.address")} AS address_dice
+        FROM (SELECT a.id AS id1, b.id AS id2,
+                  {dice("a.name", "b.name")} AS name_dice, {dice("a.address", "b.address")} AS address_dice
               FROM {left} a JOIN {right} b ON {condition})
         WHERE name_dice {floor}::DOUBLE AND address_dice {floor}::DOUBLE)"""
 

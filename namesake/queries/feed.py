@@ -57,7 +57,8 @@ def append_feed_requests(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     target = Warehouse.scratch(spark).copy_from(export, *REGISTRY)
     jobs.append_feed(export.read(FEED), target)
-    return target.read(jobs.APPENDED_REQUEST).where("feedid IS NOT NULL").select("requestid", "feedid", *REQUEST.columns[1:])
+    appended = target.read(jobs.APPENDED_REQUEST).where("feedid IS NOT NULL")
+    return appended.select("requestid", "feedid", *REQUEST.columns[1:])
 
 
 def upsert_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def upsert_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests that the feed adds in the older flat layout, each with the flat applicant found or created for it."""
+    """The requests that the feed adds in the older flat layout, each with the applicant found or created for it."""
     export = Export(spark, folder)
     target = Warehouse.scratch(spark).copy_from(export, FLAT_APPLICANT)
     jobs.insert_into_flat(export.read(FEED), target)

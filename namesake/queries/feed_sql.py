@@ -16,7 +16,8 @@ def _keys(name: str, records: str, stored: str, columns: str, key: str) -> str:
 _KEYED = f"""{ACCEPTED}, {_keys("applicant_keys", "accepted", "applicants", APPLICANT, "applicantid")},
     with_applicant AS (SELECT r.*, applicantid FROM accepted r JOIN applicant_keys k ON {same("r", "k", APPLICANT)}),
     {_keys("contact_keys", "with_applicant", "contacts", "contact, applicantid", "contactid")},
-    keyed AS (SELECT r.*, contactid FROM with_applicant r JOIN contact_keys k ON {same("r", "k", "contact, applicantid")})"""
+    keyed AS (
+        SELECT r.*, contactid FROM with_applicant r JOIN contact_keys k ON {same("r", "k", "contact, applicantid")})"""
 _NEXT_REQUEST = "(SELECT coalesce(max(requestid), 0) FROM requests) + row_number() OVER (ORDER BY feedid)"
 _LATEST = "QUALIFY feedid = max(feedid) OVER (PARTITION BY knumber)"
 _VALUES = f"{REQUEST}, applicantid, contactid"
@@ -59,13 +60,15 @@ FEED_MATCHES = f"""{ACCEPTED}, {sql.PROFILES},
 
 MATCH_FEED_APPLICANTS = statement(FEED_MATCHES, f"""
     SELECT first_feedid, applicant, coalesce(matches, 0) AS matches, applicantid, value
-    FROM (SELECT min(feedid) AS first_feedid, applicant FROM accepted GROUP BY {APPLICANT}) LEFT JOIN best ON id1 = first_feedid""")
+    FROM (SELECT min(feedid) AS first_feedid, applicant FROM accepted GROUP BY {APPLICANT})
+        LEFT JOIN best ON id1 = first_feedid""")
 
 INCREMENTAL_RESOLUTION = statement(
     _KEYED,
     sql.LABELS,
     f"""everyone AS (
-        SELECT applicantid, {APPLICANT} FROM applicants UNION ALL SELECT applicantid, {APPLICANT} FROM applicant_keys WHERE is_new)""",
+        SELECT applicantid, {APPLICANT} FROM applicants
+        UNION ALL SELECT applicantid, {APPLICANT} FROM applicant_keys WHERE is_new)""",
     sql.profiles("all_profiles", "everyone", sql.GRAPH_TOKENS),
     sql.scores("all_pairs", "all_profiles", "all_profiles", f"{sql.SAME_ZONE} AND a.id < b.id", "> 0.1"),
     sql.components("relabelled", "SELECT applicantid FROM everyone", "FROM all_pairs WHERE score >= 0.7::DOUBLE"),

@@ -6,11 +6,13 @@ from namesake.queries.common_sql import APPLICANT, statement
 
 def _greedy(tokens: tuple[str, str], contact: str = "contact") -> str:
     return f"""
-    entries AS MATERIALIZED (SELECT min(applicantid) AS applicantid, {APPLICANT}, count(*) AS row_count FROM flat_applicants GROUP BY ALL),
+    entries AS MATERIALIZED (
+        SELECT min(applicantid) AS applicantid, {APPLICANT}, count(*) AS row_count FROM flat_applicants GROUP BY ALL),
     {sql.profiles("flat", "entries", tokens)},
     {sql.scores("compared", "flat", "flat", f"{sql.SAME_ZONE} AND a.id < b.id", ">= 0.1")},
     links AS (FROM compared WHERE score > 0.7::DOUBLE),
-    queue AS MATERIALIZED (SELECT row_number() OVER (ORDER BY id2) AS step, id2, list(id1) AS earlier FROM links GROUP BY id2),
+    queue AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY id2) AS step, id2, list(id1) AS earlier FROM links GROUP BY id2),
     walk(step, taken) AS (
         SELECT 0::BIGINT, []::BIGINT[]
         UNION ALL
@@ -19,7 +21,8 @@ def _greedy(tokens: tuple[str, str], contact: str = "contact") -> str:
     followers AS (SELECT unnest(taken) AS id1 FROM walk WHERE step = (SELECT count(*) FROM queue)),
     led AS MATERIALIZED (
         SELECT entries.*, coalesce(leader, applicantid) AS companyid
-        FROM entries LEFT JOIN (SELECT id2, min(id1) AS leader FROM links ANTI JOIN followers USING (id1) GROUP BY id2) ON id2 = applicantid),
+        FROM entries LEFT JOIN (SELECT id2, min(id1) AS leader FROM links ANTI JOIN followers USING (id1) GROUP BY id2)
+            ON id2 = applicantid),
     named AS (
         SELECT f.applicantid, regexp_replace({contact}, '[{sql.SPACE}]+', ' ', 'g') AS contact, companyid
         FROM flat_applicants f JOIN led ON {sql.same("f", "led", APPLICANT)})"""
@@ -33,12 +36,14 @@ DEDUPLICATE_COMPANIES = statement(_GREEDY, _MAP)
 LEGACY_COMPANY_MAP = statement(_greedy(sql.LEGACY_TOKENS, "coalesce(contact, 'None')"), _MAP)
 
 UNIQUE_COMPANIES = statement(_GREEDY, f"""
-    SELECT companyid, {APPLICANT}, count(*) OVER company AS entry_count, (sum(led.row_count) OVER company)::BIGINT AS row_count
+    SELECT companyid, {APPLICANT}, count(*) OVER company AS entry_count,
+        (sum(led.row_count) OVER company)::BIGINT AS row_count
     FROM led WINDOW company AS (PARTITION BY companyid) QUALIFY applicantid = companyid""")
 
-COMPANY_CONTACTS = statement(_GREEDY, "SELECT min(applicantid) AS contactid, contact, companyid FROM named GROUP BY ALL")
+COMPANY_CONTACTS = statement(_GREEDY, """
+    SELECT min(applicantid) AS contactid, contact, companyid FROM named GROUP BY ALL""")
 
-LEADERS_VERSUS_COMPONENTS = statement(_GREEDY, sql.components("labels", "SELECT applicantid FROM entries", "FROM links"), """
+LEADERS_VERSUS_COMPONENTS = statement(_GREEDY, sql.components("labels", "SELECT id FROM flat", "FROM links"), """
     SELECT label AS componentid, sum(size)::BIGINT AS entry_count, list(companyid ORDER BY companyid) AS leader_ids,
         max(size) AS largest_company
     FROM (SELECT label, companyid, count(*) AS size FROM led JOIN labels ON id = applicantid GROUP BY ALL)

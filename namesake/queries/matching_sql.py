@@ -39,23 +39,29 @@ ZONE_GATE_SCORES = statement(
     f"SELECT {_IDS}, name_dice, address_dice, score FROM in_zone",
 )
 
-COUNTRY_GATE_SCORES = statement(_IN_COUNTRY, f"SELECT {_IDS}, name_dice, address_dice, score FROM in_country WHERE id1 < id2")
+COUNTRY_GATE_SCORES = statement(
+    _IN_COUNTRY, f"SELECT {_IDS}, name_dice, address_dice, score FROM in_country WHERE id1 < id2"
+)
 
 CONTACT_AWARE_SCORES = statement(
     _IN_COUNTRY,
-    f"people AS (SELECT id, {sql.grams('tokens')} AS grams FROM (SELECT applicantid AS id, {sql.CONTACT_TOKENS} AS tokens FROM flat_applicants))",
+    f"split AS (SELECT applicantid AS id, {sql.CONTACT_TOKENS} AS tokens FROM flat_applicants)",
+    f"people AS (SELECT id, {sql.grams('tokens')} AS grams FROM split)",
     f"""compared AS (
         SELECT p.*, {sql.dice("a.grams", "b.grams")} AS contact_dice
         FROM in_country p JOIN people a ON a.id = id1 JOIN people b ON b.id = id2 WHERE id1 < id2)""",
     f"""SELECT {_IDS}, compared.score AS base_score, contact_dice,
-        greatest(compared.score, 0.45::DOUBLE * name_dice + 0.45::DOUBLE * address_dice + 0.1::DOUBLE * contact_dice) AS score
+        greatest(
+            compared.score, 0.45::DOUBLE * name_dice + 0.45::DOUBLE * address_dice + 0.1::DOUBLE * contact_dice
+        ) AS score
     FROM compared""",
 )
 
 FIND_SIMILAR_ROWS = statement(
     _IN_COUNTRY,
     "strong AS (SELECT id1, id2 FROM in_country WHERE score > 0.7::DOUBLE)",
-    "lists AS (SELECT id1, list(id2 ORDER BY id2) AS ids FROM (FROM strong UNION SELECT id2, id1 FROM strong) GROUP BY id1)",
+    "both_ways AS (FROM strong UNION SELECT id2, id1 FROM strong)",
+    "lists AS (SELECT id1, list(id2 ORDER BY id2) AS ids FROM both_ways GROUP BY id1)",
     """SELECT applicantid, coalesce(ids, []) AS similar_ids, coalesce(len(ids), 0) AS similar_count
     FROM flat_applicants LEFT JOIN lists ON id1 = applicantid""",
 )
@@ -67,7 +73,9 @@ TOP_MATCHES = statement(PAIRS, """
 
 CROSS_ZONE_MATCHES = statement(
     PROFILES,
-    sql.scores("across", "profiles", "profiles", f"a.id < b.id AND NOT ({SAME_ZONE}) AND list_has_any(a.name, b.name)", "> 0"),
+    sql.scores(
+        "across", "profiles", "profiles", f"a.id < b.id AND NOT ({SAME_ZONE}) AND list_has_any(a.name, b.name)", "> 0"
+    ),
     f"""SELECT {_IDS}, score AS value,
         CASE WHEN a.state IS NOT DISTINCT FROM b.state THEN 'country'
              WHEN a.countrycode IS NOT DISTINCT FROM b.countrycode THEN 'state' ELSE 'both' END AS differs_in
@@ -89,13 +97,16 @@ RARITY_WEIGHTED_SCORES = statement(
     PAIRS,
     _HELD,
     """weighted AS MATERIALIZED (
-        SELECT *, ln(1 + (SELECT count(*) FROM applicants) / count(*) OVER (PARTITION BY gram_kind, gram)) AS weight FROM held)""",
+        SELECT *, ln(1 + (SELECT count(*) FROM applicants) / count(*) OVER (PARTITION BY gram_kind, gram)) AS weight
+        FROM held)""",
     "totals AS (SELECT id, gram_kind, sum(weight) AS total FROM weighted GROUP BY ALL)",
     """shared AS (
         SELECT id1, id2, score, a.gram_kind, sum(a.weight) AS weight
-        FROM pairs JOIN weighted a ON a.id = id1 JOIN weighted b ON b.id = id2 AND b.gram_kind = a.gram_kind AND b.gram = a.gram
+        FROM pairs JOIN weighted a ON a.id = id1
+            JOIN weighted b ON b.id = id2 AND b.gram_kind = a.gram_kind AND b.gram = a.gram
         GROUP BY ALL)""",
     f"""SELECT {_IDS}, score AS value, sum(weight / (a.total + b.total)) AS weighted_value
-    FROM shared s JOIN totals a ON a.id = id1 AND a.gram_kind = s.gram_kind JOIN totals b ON b.id = id2 AND b.gram_kind = s.gram_kind
+    FROM shared s JOIN totals a ON a.id = id1 AND a.gram_kind = s.gram_kind
+        JOIN totals b ON b.id = id2 AND b.gram_kind = s.gram_kind
     GROUP BY ALL""",
 )

@@ -1,31 +1,35 @@
 """DuckDB SQL for the queries on the stored tables."""
 
-from namesake.queries.common_sql import APPLICANT, LENGTHS, REQUEST, WIDE, statement
+from namesake.queries.common_sql import APPLICANT, LENGTHS, LIMITS, REQUEST, WIDE, statement
 
 _IDS = {"applicants": "applicantid", "contacts": "contactid", "requests": "requestid"}
-_LIMITS = [(table, name, most) for table, limits in LENGTHS.items() for name, most in limits.items()]
 
 
 def _dangling(column: str, parent: str) -> str:
     return f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent})"
 
 
+def _no_key(table: str, key: str) -> str:
+    return f"{key} IS NULL OR {key} IN (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+
+
 def _fits(table: str) -> str:
     return " AND ".join(f"coalesce(length({name}), 0) <= {most}" for name, most in LENGTHS[table].items())
 
 
 REBUILD_WIDE_TABLE = f"""
     SELECT requestid, r.applicantid, r.contactid, {WIDE}
-    FROM requests r LEFT JOIN applicants a ON a.applicantid = r.applicantid LEFT JOIN contacts c ON c.contactid = r.contactid"""
+    FROM requests r LEFT JOIN applicants a ON a.applicantid = r.applicantid
+        LEFT JOIN contacts c ON c.contactid = r.contactid"""
 
 _CHECKS = [
-    *((table, key, "primary_key", f"{key} IS NULL OR {key} IN (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) > 1)") for table, key in _IDS.items()),
+    *((table, key, "primary_key", _no_key(table, key)) for table, key in _IDS.items()),
     ("applicants", "applicant", "not_null", "applicant IS NULL"),
     *(("requests", name, "not_null", f"{name} IS NULL") for name in ("knumber", "decision", "reviewadvisecomm")),
     ("contacts", "applicantid", "foreign_key", _dangling("applicantid", "applicants")),
     ("requests", "applicantid", "foreign_key", _dangling("applicantid", "applicants")),
     ("requests", "contactid", "foreign_key", _dangling("contactid", "contacts")),
-    *((table, name, "max_length", f"length({name}) > {most}") for table, name, most in _LIMITS),
+    *((table, name, "max_length", f"length({name}) > {most}") for table, name, most in LIMITS),
 ]
 CONSTRAINT_REPORT = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, '{check}' AS check_name,
@@ -37,7 +41,8 @@ BROKEN_REFERENCES = f"""
     SELECT 'contacts' AS table_name, contactid AS row_id, 'unknown_applicant' AS problem, applicantid AS referenced_id
     FROM contacts WHERE {_dangling("applicantid", "applicants")}
     UNION ALL
-    SELECT 'requests', requestid, 'unknown_applicant', applicantid FROM requests WHERE {_dangling("applicantid", "applicants")}
+    SELECT 'requests', requestid, 'unknown_applicant', applicantid
+    FROM requests WHERE {_dangling("applicantid", "applicants")}
     UNION ALL
     SELECT 'requests', requestid, 'unknown_contact', contactid FROM requests WHERE {_dangling("contactid", "contacts")}
     UNION ALL
@@ -48,7 +53,7 @@ OVERLONG_VALUES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, {_IDS[table]} AS row_id, '{name}' AS column_name, {most} AS allowed_length,
         length({name})::INT AS actual_length, {name} AS full_text
     FROM {table} WHERE length({name}) > {most}"""
-    for table, name, most in _LIMITS
+    for table, name, most in LIMITS
 )
 
 COLLAPSE_REPEATED_LOADS = statement(
@@ -57,7 +62,8 @@ COLLAPSE_REPEATED_LOADS = statement(
         SELECT contactid AS old, min(contactid) OVER (PARTITION BY contact, coalesce(a.new, applicantid)) AS new
         FROM contacts LEFT JOIN a ON a.old = applicantid)""",
     f"""repointed AS (
-        SELECT requestid, {REQUEST}, coalesce(a.new, applicantid) AS applicantid, coalesce(c.new, contactid) AS contactid
+        SELECT requestid, {REQUEST},
+            coalesce(a.new, applicantid) AS applicantid, coalesce(c.new, contactid) AS contactid
         FROM requests LEFT JOIN a ON a.old = applicantid LEFT JOIN c ON c.old = contactid)""",
     f"""SELECT min(requestid) AS requestid, knumber, applicantid, contactid, count(*) AS copies
     FROM repointed GROUP BY {REQUEST}, applicantid, contactid""",
@@ -68,5 +74,6 @@ DATABASE_APPEND_AND_SCAN = statement(
     f"c AS (FROM contacts WHERE {_fits('contacts')} AND NOT ({_dangling('applicantid', 'a')}))",
     f"""r AS (FROM requests WHERE {_fits('requests')}
         AND NOT ({_dangling('applicantid', 'a')}) AND NOT ({_dangling('contactid', 'c')}))""",
-    "SELECT r.*, applicant, contact FROM r LEFT JOIN a ON a.applicantid = r.applicantid LEFT JOIN c ON c.contactid = r.contactid",
+    """SELECT r.*, applicant, contact
+    FROM r LEFT JOIN a ON a.applicantid = r.applicantid LEFT JOIN c ON c.contactid = r.contactid""",
 )

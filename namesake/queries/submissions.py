@@ -61,7 +61,7 @@ def submission_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The submission numbers that still have several records after de-duplication, and where these disagree."""
-    return inspection.conflicting_submissions(clean(distinct_records(_raw(spark, folder))))
+    return inspection.conflicting_submissions(_raw(spark, folder))
 
 
 def approx_table_sizes(spark: SparkSession, folder: str) -> DataFrame:

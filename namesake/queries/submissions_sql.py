@@ -1,6 +1,18 @@
 """DuckDB SQL for the queries on raw records."""
 
-from namesake.queries.common_sql import APPLICANT, CLEANED, MARKERS, RAW, REQUEST, WIDE, each, names, same, statement, trimmed
+from namesake.queries.common_sql import (
+    APPLICANT,
+    CLEANED,
+    MARKERS,
+    RAW,
+    REQUEST,
+    WIDE,
+    each,
+    names,
+    same,
+    statement,
+    trimmed,
+)
 
 CLEAN_SUBMISSIONS = statement(CLEANED, "SELECT * FROM cleaned")
 
@@ -23,7 +35,8 @@ CONFLICTING_SUBMISSIONS = statement(CLEANED, f"""
 
 _NORMALISED = f"""{CLEANED},
     new_applicants AS MATERIALIZED (
-        SELECT row_number() OVER (ORDER BY min(decisiondate) NULLS LAST, {each("@ NULLS LAST", APPLICANT)}) AS applicantid, {APPLICANT}
+        SELECT row_number() OVER (ORDER BY min(decisiondate) NULLS LAST, {each("@ NULLS LAST", APPLICANT)})
+            AS applicantid, {APPLICANT}
         FROM cleaned GROUP BY {APPLICANT}),
     keyed AS (SELECT c.*, applicantid FROM cleaned c JOIN new_applicants a ON {same("c", "a", APPLICANT)}),
     new_contacts AS (
@@ -36,6 +49,6 @@ NORMALIZE_APPLICANTS = statement(_NORMALISED, "SELECT * FROM new_applicants")
 NORMALIZE_CONTACTS = statement(_NORMALISED, "SELECT * FROM new_contacts")
 
 NORMALIZE_REQUESTS = statement(_NORMALISED, f"""
-    SELECT row_number() OVER (ORDER BY {each("@ NULLS LAST", f"decisiondate, knumber, contactid, {REQUEST}")}) AS requestid,
-        {REQUEST}, k.applicantid, contactid
+    SELECT row_number() OVER (ORDER BY {each("@ NULLS LAST", f"decisiondate, knumber, contactid, {REQUEST}")})
+        AS requestid, {REQUEST}, k.applicantid, contactid
     FROM keyed k JOIN new_contacts c ON {same("k", "c", "applicantid, contact")}""")

@@ -62,4 +62,5 @@ def distinct_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     orders = {"unigrams": 1, "bigrams": 2, "trigrams": 3}
     names = Export(spark, folder).read(REQUEST).select("requestid", tokens.words("devicename").alias("words"))
     grams = computed_once(names, **{name: gram_set("words", [order]) for name, order in orders.items()})
-    return grams.select("requestid", F.sort_array(F.concat(*orders)).alias("grams"), *(F.size(name).alias(name) for name in orders))
+    counts = (F.size(name).alias(name) for name in orders)
+    return grams.select("requestid", F.sort_array(F.concat(*orders)).alias("grams"), *counts)

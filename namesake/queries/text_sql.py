@@ -4,11 +4,13 @@ from namesake.queries import common_sql as sql
 from namesake.queries.common_sql import ASCII_SPACE, ngrams, runs, statement
 
 PROFILE_APPLICANTS = statement(
-    sql.PROFILES, "SELECT id AS applicantid, name AS name_grams, address AS address_grams, state, countrycode FROM profiles"
+    sql.PROFILES,
+    "SELECT id AS applicantid, name AS name_grams, address AS address_grams, state, countrycode FROM profiles",
 )
 
 COMPANY_TOKENS = f"""
-    SELECT applicantid, {sql.GREEDY_TOKENS[0]} AS name_tokens, {sql.POSTAL} AS postal, {sql.GREEDY_TOKENS[1]} AS address_tokens
+    SELECT applicantid, {sql.GREEDY_TOKENS[0]} AS name_tokens, {sql.POSTAL} AS postal,
+        {sql.GREEDY_TOKENS[1]} AS address_tokens
     FROM flat_applicants"""
 
 CONTACT_TOKENS = f"SELECT contactid, {sql.CONTACT_TOKENS} AS tokens FROM contacts"
@@ -20,7 +22,7 @@ LEGACY_TOKENS = f"""
 
 ORDERED_NGRAMS = statement(
     f"split AS (SELECT applicantid, {runs('applicant', f'^{ASCII_SPACE}')} AS words FROM applicants)",
-    f"listed AS (SELECT applicantid, CASE WHEN len(words) = 1 THEN words ELSE {ngrams('words', 2)} END AS grams FROM split)",
+    f"listed AS (SELECT applicantid, if(len(words) = 1, words, {ngrams('words', 2)}) AS grams FROM split)",
     "SELECT applicantid, generate_subscripts(grams, 1)::INT AS gram_no, unnest(grams) AS gram FROM listed",
 )
 

@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row to select placeholders from. Added to the input of a grouping, they keep groups without data in it."""
+    return spark.range(1, numPartitions=1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

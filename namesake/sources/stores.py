@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.runtime import run_together
 from namesake.tables import Table
 
 
@@ -33,6 +36,16 @@ class Store(Source, Protocol):
         """Whether an earlier attempt at the current run already completed its write to ``table``."""
 
 
+def overwrite_all(store: Store, contents: Mapping[Table, DataFrame]) -> None:
+    """Overwrite several tables at the same time."""
+    run_together(store.spark, *(partial(store.overwrite, table, rows) for table, rows in contents.items()))
+
+
+def append_all(store: Store, additions: Mapping[Table, DataFrame]) -> None:
+    """Append to several tables, none of which refers to another, at the same time."""
+    run_together(store.spark, *(partial(store.append, table, rows) for table, rows in additions.items()))
+
+
 @dataclass(frozen=True)
 class Export:
     """A read-only folder with one ``<table>.parquet``, a file or a folder of files, per table."""

@@ -32,6 +32,7 @@ def scan_text_files(spark: SparkSession, folder: str, encoding: str = ENCODING)
             F.regexp_replace(text, r"\r\z", "").alias("line"),
         ).where("line != ''")
     )
-    headers = lines.groupBy("file_name").agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("header"))
+    first_line = F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
+    headers = lines.groupBy("file_name").agg(*first_line)
     layouts = headers.select("file_name", "header_place", header_layout(F.col("header")).alias("layout"))
     return Lines(lookup(lines, layouts, "file_name", "inner").where("place != header_place"), ("file_name",))

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesake.runtime import run_together, scratch_folder
-from namesake.sources.stores import Source
+from namesake.runtime import scratch_folder
+from namesake.sources.stores import Source, overwrite_all
 from namesake.tables import Table
 
 _RUN_NAME = r"[\w.-]+"
@@ -53,7 +52,7 @@ class Warehouse:
         return replace(self, run=run)
 
     def copy_from(self, source: Source, *tables: Table) -> Warehouse:
-        run_together(self.spark, *(partial(self.overwrite, table, source.read(table)) for table in tables))
+        overwrite_all(self, {table: source.read(table) for table in tables})
         return self
 
     def read(self, table: Table) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake.functions.hashing import fingerprint
 from namesake.operators.cleaning import clean, distinct_records
 from namesake.operators.joins import narrow_to
-from namesake.runtime import checkpoint, run_together
+from namesake.runtime import checkpoint
 from namesake.sources.archives import Archives
 from namesake.sources.landing import Landing, scanned_file_name
+from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming.batches import Inbox
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, WIDE_COLUMNS, Table
@@ -37,11 +36,8 @@ def watch_landing(inbox: Inbox, target: Warehouse) -> StreamingQuery:
         archives = Archives.unpack(landing.files(names)).kept()
         records = checkpoint(distinct_records(archives.records).withColumn("digest", fingerprint(RAW_COLUMNS)))
         earlier = narrow_to(run.read_before_run(LANDED_SUBMISSIONS).select("digest"), records, ["digest"])
-        run_together(
-            run.spark,
-            partial(run.append, LANDED_SUBMISSIONS, clean(records.join(earlier, "digest", "left_anti"))),
-            partial(run.append, SET_ASIDE, archives.set_aside),
-        )
+        new = clean(records.join(earlier, "digest", "left_anti"))
+        append_all(run, {LANDED_SUBMISSIONS: new, SET_ASIDE: archives.set_aside})
 
     files = inbox.reader(target.spark).format("binaryFile").schema(_FILE_SCHEMA).load(inbox.folder)
     return inbox.start("landing", files.select(scanned_file_name().alias("file_name")), target, apply)

@@ -16,6 +16,7 @@ from namesake.operators.numbering import next_id
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.updates import latest_versions
 from namesake.runtime import run_together
+from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming.batches import Inbox, UpsertTable, new_deliveries
 from namesake.tables import APPLICANT, APPLICANT_COLUMNS, FEED, FEED_QUARANTINE, WIDE_COLUMNS, Table
@@ -29,10 +30,12 @@ def _add_up_intake(counts: DataFrame) -> DataFrame:
 
 
 ACCEPTED_FEED = Table("accepted_feed", ("feedid", "arrived_at", *WIDE_COLUMNS), key=("feedid",))
-LATEST_SUBMISSIONS = UpsertTable(Table("latest_submissions", (*WIDE_COLUMNS, "feedid", "versions"), key=("knumber",)), latest_versions)
+LATEST_SUBMISSIONS = UpsertTable(
+    Table("latest_submissions", (*WIDE_COLUMNS, "feedid", "versions"), key=("knumber",)), latest_versions
+)
 # An applicant that a stream created names the delivery that first had it.
 CREATED_APPLICANT = APPLICANT.with_columns("feedid")
-KEYED_FEED = Table("keyed_feed", ("feedid", *APPLICANT_COLUMNS, "stored_applicantid", "applicantid"), key=("feedid",), not_null=("applicantid",))
+KEYED_FEED = Table("keyed_feed", ("feedid", *APPLICANT_COLUMNS, "stored_applicantid", "applicantid"), key=("feedid",))
 MATCHED_FEED = Table("matched_feed", ("feedid", "knumber", "applicantid", "value"), key=("feedid",))
 # There is a row per month and committee only, so every batch can afford to rewrite the table.
 MONTHLY_INTAKE = UpsertTable(Table("monthly_intake", _INTAKE_KEY + _INTAKE_COUNTS), _add_up_intake, compact_after=0)
@@ -46,13 +49,13 @@ def clean_feed(inbox: Inbox, target: Warehouse) -> StreamingQuery:
 
     def apply(batch: DataFrame, run: Warehouse) -> None:
         checked = new_deliveries(batch, run.read_before_run(ACCEPTED_FEED), run.read_before_run(FEED_QUARANTINE))
-        run_together(run.spark, partial(run.append, ACCEPTED_FEED, checked.accepted), partial(run.append, FEED_QUARANTINE, checked.rejected))
+        append_all(run, {ACCEPTED_FEED: checked.accepted, FEED_QUARANTINE: checked.rejected})
 
     return inbox.start("clean-feed", inbox.rows(target.spark, FEED), target, apply)
 
 
 def checked_feed(target: Warehouse) -> DataFrame:
-    """All deliveries that :func:`clean_feed` has seen, cleaned, with whether they were ``accepted`` and the ``reasons``."""
+    """Every delivery that :func:`clean_feed` has seen, cleaned, with ``accepted`` and the ``reasons`` against it."""
     accepted = target.read(ACCEPTED_FEED).withColumn("reasons", F.array())
     both = accepted.unionByName(clean(target.read(FEED_QUARANTINE)))
     return both.selectExpr("feedid", *WIDE_COLUMNS, "size(reasons) = 0 AS accepted", "reasons")
@@ -73,7 +76,7 @@ def keep_latest_submissions(inbox: Inbox, target: Warehouse) -> StreamingQuery:
 
 
 def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
-    """Append valid deliveries with their ``applicantid`` to ``KEYED_FEED``, adding new applicants to the target's table.
+    """Append valid deliveries with their ``applicantid`` to ``KEYED_FEED``, and new applicants to their table.
 
     ``stored_applicantid`` is that id if the applicant was there before this stream, and null if the stream made it.
     """
@@ -82,7 +85,8 @@ def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
         accepted = new_deliveries(batch, run.read_before_run(KEYED_FEED)).accepted
         applicants = run.read_before_run(CREATED_APPLICANT)
         named = narrow_to(applicants, accepted, APPLICANT_COLUMNS)
-        keys = get_or_create(accepted, named, APPLICANT_COLUMNS, "applicantid", "feedid", next_id(applicants, "applicantid"))
+        start = next_id(applicants, "applicantid")
+        keys = get_or_create(accepted, named, APPLICANT_COLUMNS, "applicantid", "feedid", start)
         run.append(CREATED_APPLICANT, keys.where("is_new").withColumnRenamed("first_seen", "feedid"))
         stored = named.where("feedid IS NULL").selectExpr("applicantid", "applicantid AS stored_applicantid")
         run.append(KEYED_FEED, lookup(accepted, keys.join(stored, "applicantid", "left"), APPLICANT_COLUMNS))
@@ -90,7 +94,9 @@ def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
     return inbox.start("applicant-keys", inbox.rows(target.spark, FEED), target, apply)
 
 
-def match_applicants(inbox: Inbox, applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> StreamingQuery:
+def match_applicants(
+    inbox: Inbox, applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE
+) -> StreamingQuery:
     """Append valid deliveries to ``MATCHED_FEED``, each with the most similar of ``applicants`` that matches it."""
     stored = rule.profile(applicants)
 
@@ -119,6 +125,8 @@ def count_monthly_intake(inbox: Inbox, applicants: DataFrame, target: Warehouse,
             "IF(known, 0L, 1L) AS unknown_applicant_rows",
             f"IF(datediff(CAST(arrived_at AS DATE), decisiondate) > {late_days}, 1L, 0L) AS late_rows",
         )
-        run_together(run.spark, partial(MONTHLY_INTAKE.upsert, run, counts), partial(run.append, _COUNTED_DELIVERIES, accepted))
+        run_together(
+            run.spark, partial(MONTHLY_INTAKE.upsert, run, counts), partial(run.append, _COUNTED_DELIVERIES, accepted)
+        )
 
     return inbox.start("monthly-intake", inbox.rows(target.spark, FEED), target, apply)

@@ -125,6 +125,10 @@ def members(content: bytes) -> list[bytes] | None:
         return None
 
 
+def unreadable(files: Iterable[dict]) -> list[str]:
+    return [file["file_name"] for file in files if members(file["content"]) is None]
+
+
 def archive_records(files: Iterable[dict]) -> list[dict]:
     return [
         {"file_name": file["file_name"], "member_no": member_no, "record_no": record_no, **record}
@@ -136,7 +140,8 @@ def archive_records(files: Iterable[dict]) -> list[dict]:
 
 
 def distinct_raw(records: Iterable[dict]) -> list[dict]:
-    rows = {tuple(None if record[name] in MISSING_MARKERS else record[name] for name in RAW_COLUMNS) for record in records}
+    fields = ([record[name] for name in RAW_COLUMNS] for record in records)
+    rows = {tuple(None if text in MISSING_MARKERS else text for text in texts) for texts in fields}
     return [dict(zip(RAW_COLUMNS, row)) for row in rows]
 
 
@@ -165,7 +170,8 @@ def cleaned(raw: dict) -> dict:
             row[name] = " ".join(text.split()).upper()
         else:
             row[name] = text.strip()
-    reasons += [f"missing:{name}" for name in ("knumber", "applicant", "decision", "reviewadvisecomm") if row[name] is None]
+    required = ("knumber", "applicant", "decision", "reviewadvisecomm")
+    reasons += [f"missing:{name}" for name in required if row[name] is None]
     reasons += [f"too_long:{name}" for name, most in MAX_LENGTHS.items() if len(row[name] or "") > most]
     return {**row, "reasons": sorted(reasons)}
 
@@ -181,7 +187,8 @@ def loaded(files: Iterable[dict]) -> list[dict]:
         ids = {}
         for row in sorted(rows, key=lambda row: _nulls_last(row[name] for name in ("decisiondate", *columns))):
             row[key] = ids.setdefault(tuple(row[name] for name in columns), len(ids) + 1)
-    rows.sort(key=lambda row: _nulls_last(row[name] for name in ("decisiondate", "knumber", "contactid", *REQUEST_COLUMNS)))
+    order = ("decisiondate", "knumber", "contactid", *REQUEST_COLUMNS)
+    rows.sort(key=lambda row: _nulls_last(row[name] for name in order))
     return [{**row, "requestid": number} for number, row in enumerate(rows, start=1)]
 
 

@@ -20,8 +20,9 @@ HUGE_ID = 2**53 + 1
 
 
 def applicant(applicantid: int, name: str | None, street: str | None = "1 MAIN ST", **columns) -> dict:
+    given = {"applicantid": applicantid, "applicant": name, "street1": street, **columns}
     place = {"city": "AVON", "state": "ZZ", "countrycode": "US", "zipcode": "01234"}
-    return {**dict.fromkeys(APPLICANT_COLUMNS), "applicantid": applicantid, "applicant": name, "street1": street, **place, **columns}
+    return dict.fromkeys(APPLICANT_COLUMNS) | place | given
 
 
 def random_applicants(count: int, seed: int, first_id: int = 1) -> list[dict]:
@@ -29,7 +30,8 @@ def random_applicants(count: int, seed: int, first_id: int = 1) -> list[dict]:
     chance, rows = random.Random(seed), []
 
     def text(words: str, most: int) -> str:
-        return chance.choice([" ", " ", "  ", "\t", "\xa0"]).join(chance.choices(words.split(), k=chance.randint(0, most)))
+        separator = chance.choice([" ", " ", "  ", "\t", "\xa0"])
+        return separator.join(chance.choices(words.split(), k=chance.randint(0, most)))
 
     for applicantid in chance.sample(range(first_id, first_id + 3 * count), count):
         fresh = applicant(
@@ -83,13 +85,14 @@ def borderline_applicants() -> list[dict]:
 def odd_applicants() -> list[dict]:
     copies = [applicant(3000 + number, "HOT MEDICAL, INC.", state="ZY") for number in range(140)]
     near = [applicant(2999, "HOT MEDICAL, SYSTEMS", state="ZY"), applicant(HUGE_ID, "HOT", state="ZY")]
-    return [*borderline_applicants(), *random_applicants(120, seed=1, first_id=2000), *copies, *near, applicant(-5, "A B", state="T1")]
+    negative = applicant(-5, "A B", state="T1")
+    return [*borderline_applicants(), *random_applicants(120, seed=1, first_id=2000), *copies, *near, negative]
 
 
 def raw_record(knumber: str | None, **columns) -> dict:
-    usual = {"applicant": "Acme Medical, Inc.", "street1": "1 Main St", "city": "Avon", "state": "ZY", "country_code": "US"}
-    filing = {"zip": "01234", "decisiondate": "03/04/2020", "decision": "EQUV", "reviewadvisecomm": "AA"}
-    return {**dict.fromkeys(RAW_COLUMNS), "knumber": knumber, **usual, **filing, **columns}
+    place = {"street1": "1 Main St", "city": "Avon", "state": "ZY", "country_code": "US", "zip": "01234"}
+    filing = {"knumber": knumber, "decisiondate": "03/04/2020", "decision": "EQUV", "reviewadvisecomm": "AA"}
+    return {**dict.fromkeys(RAW_COLUMNS), "applicant": "Acme Medical, Inc.", **place, **filing, **columns}
 
 
 def odd_records() -> list[dict]:
@@ -167,25 +170,28 @@ def write_table(table: Table, rows: Iterable[dict], path: Path) -> None:
     pq.write_table(arrow_table(table.schema, rows), path)
 
 
-def _odd_rows() -> dict[Table, list[dict]]:
+def _odd_rows() -> dict[Table, list]:
     chance, applicants = random.Random(2), odd_applicants()
     ids = [row["applicantid"] for row in applicants]
     people = [None, "", "None", "BO REX", "Bo  Rex", "Bo Rex, M.D.", "BO\tREX", "BO A. REX", "Jr.", "Zoë O'Lun-Rex"]
     owners = [None, 999, *ids[::9], *[3000] * 12, *[3001] * 4]
     dates = [None, *(datetime.date(2020, 1, day) for day in (1, 2, 9))]
-    # Every copy in one group is denied to be the same as some other, and in another group only a few are.
-    reviewed = [(3000 + number, 3001 + number, False) for number in range(3)] + [(1005, 1006, True), (1001, 1001, True)]
-    reviewed += [(1002, -5, False), (1001, 1002, False), (1023, 1040, False), (1020, 1027, False), (1009, 1010, True), (999, 1001, True)]
-    reviewed += [(*chance.sample(ids[31:151], 2), chance.choice([False, False, False, False, None, True])) for _ in range(150)]
+    # A few members of a large group of copies are denied to be the same, and so are all members of two small ones.
+    denied = [(3000, 3001), (3001, 3002), (3002, 3003), (1002, -5), (1001, 1002), (1023, 1040), (1020, 1027)]
+    confirmed = [(1005, 1006), (1009, 1010), (1001, 1001), (999, 1001)]
+    reviewed = [(*pair, False) for pair in denied] + [(*pair, True) for pair in confirmed]
+    reviewed += [(*chance.sample(ids[31:151], 2), chance.choice([False] * 4 + [None, True])) for _ in range(150)]
     reviewed += [(1003, 1004, True), (1004, 1003, False), (1003, 1004, None)]
     feed = [delivery(10**6 - 3 * number, record) for number, record in enumerate(odd_records())]
     return {
         tables.APPLICANT: applicants,
         tables.FLAT_APPLICANT: [
-            {**row, "contact": chance.choice(people)} for row in (*applicants, applicant(4000, None), applicant(4001, "None"))
+            {**row, "contact": chance.choice(people)}
+            for row in (*applicants, applicant(4000, None), applicant(4001, "None"))
         ],
         tables.CONTACT: [
-            {"contactid": 5000 + number, "contact": chance.choice(people), "applicantid": chance.choice(owners)} for number in range(90)
+            {"contactid": 5000 + number, "contact": chance.choice(people), "applicantid": chance.choice(owners)}
+            for number in range(90)
         ],
         tables.REQUEST: [
             {
@@ -201,7 +207,7 @@ def _odd_rows() -> dict[Table, list[dict]]:
             }
             for number in range(200)
         ],
-        tables.PAIR_REVIEWS: [dict(zip(tables.PAIR_REVIEWS.columns, (7000 + number, *pair, NOON))) for number, pair in enumerate(reviewed)],
+        tables.PAIR_REVIEWS: [(7000 + number, *review, NOON) for number, review in enumerate(reviewed)],
         tables.RAW_SUBMISSIONS: odd_records(),
         tables.FEED: [*feed, *feed[::2], delivery(HUGE_ID, raw_record("T8", applicant="Hot Medical, Inc."))],
         tables.ZIP_ARCHIVES: odd_archives(),

@@ -26,7 +26,8 @@ def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, shape: Table | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame of a declared table or of a DDL schema. Columns that a row does not name are null."""
-    return spark.createDataFrame(arrow_table(StructType.fromDDL(shape) if isinstance(shape, str) else shape.schema, rows))
+    schema = StructType.fromDDL(shape) if isinstance(shape, str) else shape.schema
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def stored(folder: str | Path, table: Table) -> list[dict]:

@@ -54,7 +54,7 @@ def test_hot_grams(spark, data_dir):
         for kind, grams in zip(("name", "address"), brute_force.GRAPH.profile(row))
         for gram in grams
     )
-    found = {(kind, gram): count for kind, gram, count in matching.approx_hot_grams(spark, str(data_dir / "sf0.1")).collect()}
+    found = {row[:2]: row.count_estimate for row in matching.approx_hot_grams(spark, str(data_dir / "sf0.1")).collect()}
     least, error = len(rows) / 200, len(rows) / 1000
     assert {gram for gram, count in counts.items() if count >= least} <= found.keys()
     assert all(least - error <= counts[gram] and 0 <= counts[gram] - count <= error for gram, count in found.items())
@@ -65,7 +65,7 @@ def test_score_quantiles(spark, odd_folder, applicants):
     for (first, _), score in brute_force.GRAPH.scores(applicants).items():
         scores[countries[first]].append(score)
     assert bag(matching.approx_score_quantiles(spark, odd_folder)) == bag(
-        (country, len(values), *(sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in (10, 50, 90)))
+        (country, len(values), *(sorted(values)[math.ceil(len(values) * tenths / 10) - 1] for tenths in (1, 5, 9)))
         for country, values in scores.items()
     )
 
@@ -79,5 +79,6 @@ def test_table_sizes(spark, data_dir):
     assert bag(row[:2] for row in found) == bag(groups)
     for is_total, country, *estimates in found:
         rows = groups[is_total, country]
-        exact = [len(picked(rows, APPLICANT_COLUMNS)), len(picked(rows, PERSON_COLUMNS)), len({row["knumber"] for row in rows} - {None})]
+        knumbers = {row["knumber"] for row in rows} - {None}
+        exact = [len(picked(rows, APPLICANT_COLUMNS)), len(picked(rows, PERSON_COLUMNS)), len(knumbers)]
         assert estimates == pytest.approx(exact, rel=0.03)

@@ -24,7 +24,7 @@ def archives(odd_folder):
 def test_archives_give_their_records_and_the_rest_is_set_aside(archives, warehouse, tmp_path):
     records = read_archives(samples.land(archives, tmp_path / "landing"), warehouse)
     assert bag(records) == picked(brute_force.archive_records(archives), RECORD_COLUMNS)
-    unreadable = [(file["file_name"], "unreadable", None, None) for file in archives if brute_force.members(file["content"]) is None]
+    unreadable = [(name, "unreadable", None, None) for name in brute_force.unreadable(archives)]
     too_wide = [
         (file["file_name"], "too_wide", member_no, record_no)
         for file in archives
@@ -39,7 +39,8 @@ def test_archives_give_their_records_and_the_rest_is_set_aside(archives, warehou
 def test_large_archives_are_read_from_their_path_in_many_blocks(spark, tmp_path):
     files = samples.odd_archives()
     landing = Landing(spark, samples.land(files, tmp_path), in_row_bytes=200)
-    assert bag(Archives.unpack(landing.files(), block_chars=7).records) == picked(brute_force.archive_records(files), RECORD_COLUMNS)
+    records = Archives.unpack(landing.files(), block_chars=7).records
+    assert bag(records) == picked(brute_force.archive_records(files), RECORD_COLUMNS)
 
 
 def test_a_lone_carriage_return_ends_no_record(spark):
@@ -49,7 +50,8 @@ def test_a_lone_carriage_return_ends_no_record(spark):
 
 def test_a_landing_folder_lists_only_the_chosen_series(spark, tmp_path):
     folder = samples.land(samples.odd_archives(), tmp_path)
-    assert [file.file_name for file in Landing(spark, folder, series_of("pre_1996")).files().collect()] == ["delivered_again.zip"]
+    chosen = Landing(spark, folder, series_of("pre_1996")).files()
+    assert chosen.select("file_name", "series").collect() == [("delivered_again.zip", "1976_1980")]
     assert Landing(spark, folder, series_of("approvals")).files().collect() == []
     with pytest.raises(ValueError, match="Unknown source group"):
         series_of("recent")

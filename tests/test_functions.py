@@ -20,15 +20,32 @@ CASES = {
     parse_flag: {"Y": True, "N": False, "y": None, "Y ": None, None: None},
     parse_date: {
         **dict.fromkeys(("02/03/2004", "2/3/2004", " 2004-02-03\n"), datetime.date(2004, 2, 3)),
-        **dict.fromkeys((None, "", "2/30/2004", "13/1/2004", "2/3/04", "2004-2-3", "2004", "1/1/0000", "2004-02-03T00")),
+        **dict.fromkeys((None, "", "2/30/2004", "13/1/2004", "1/1/0000")),
+        **dict.fromkeys(("2/3/04", "2004-2-3", "2004", "2004-02-03T00")),
     },
     tokens.words: {None: [], " A\x0bb,\xa0c ": ["A", "b,\xa0c"]},
-    tokens.name_tokens: {None: [], "Inc.": [], "A, CO. I.N.C.": ["a,", "co."], "É\xa0INC": ["é\xa0inc"], "A Inc,": ["a", "inc,"]},
+    tokens.name_tokens: {
+        None: [],
+        "Inc.": [],
+        "A, CO. I.N.C.": ["a,", "co."],
+        "É\xa0INC": ["é\xa0inc"],
+        "A Inc,": ["a", "inc,"],
+    },
     tokens.unicode_name_tokens: {"É\xa0INC ": ["é"]},
-    tokens.contact_tokens: {None: [], "Ph.D.": [], "Bo O'Rex-Lun, Jr., M.D.": ["bo", "orex-lun", "jr"], "Zoë\xa03rd": ["zo", "rd"]},
+    tokens.contact_tokens: {
+        None: [],
+        "Ph.D.": [],
+        "Bo O'Rex-Lun, Jr., M.D.": ["bo", "orex-lun", "jr"],
+        "Zoë\xa03rd": ["zo", "rd"],
+    },
     tokens.legacy_name_tokens: {None: ["none"], "": [""], " A INC ": ["", "a", "inc", ""], "A INC": ["a"]},
     tokens.legacy_words: {None: [], "": [""], " ": [], " a B ": ["", "a", "B"]},
-    split_fields: {"": [""], "a||": ["a", "", ""], '"a|""b"""|""|c"d""|\\': ['a|"b"', "", 'c"d""', "\\"], '"a\nb"': ["a\nb"]},
+    split_fields: {
+        "": [""],
+        "a||": ["a", "", ""],
+        '"a|""b"""|""|c"d""|\\': ['a|"b"', "", 'c"d""', "\\"],
+        '"a\nb"': ["a\nb"],
+    },
 }
 
 
@@ -48,7 +65,8 @@ def test_address_tokens_follow_the_country(spark):
         applicant(2, "A", None, city=None, countrycode=None, postalcode="X-1."),
         applicant(3, "A", None, city=None, zipcode=None, postalcode="X"),
     ]
-    found = frame(spark, APPLICANT, rows).select(tokens.address_tokens(), tokens.plain_address_tokens(), tokens.legacy_address_tokens())
+    kinds = tokens.address_tokens(), tokens.plain_address_tokens(), tokens.legacy_address_tokens()
+    found = frame(spark, APPLICANT, rows).select(*kinds)
     plain = ["1", "oak", "st", "2", "l", "ne", "01234"]
     assert found.collect() == [
         (["1", "oak", "st.", "#2", "lüne", "01234"], plain, plain),
@@ -59,7 +77,8 @@ def test_address_tokens_follow_the_country(spark):
 
 def test_ngrams_keep_order_and_repeats_and_gram_sets_do_not(spark):
     rows = frame(spark, "tokens array<string>", [([],), (["a", "b"],), (["a", "b", "a", "b"],)])
-    found = rows.select(ngrams("tokens", 2), ngrams("tokens", 3), ngrams("tokens", 3, partial=True), gram_set("tokens"), gram_set("tokens", ()))
+    ordered = ngrams("tokens", 2), ngrams("tokens", 3), ngrams("tokens", 3, partial=True)
+    found = rows.select(*ordered, gram_set("tokens"), gram_set("tokens", ()))
     assert found.collect() == [
         ([], [], [], [], []),
         (["a b"], [], ["a b"], ["a", "b", "a b"], []),
@@ -70,7 +89,8 @@ def test_ngrams_keep_order_and_repeats_and_gram_sets_do_not(spark):
 
 
 def test_dice(spark):
-    sets = frame(spark, "a array<string>, b array<string>", [([], []), (["x"], []), (["x"], ["x"]), (["x"], ["x", "y", "z"])])
+    pairs = [([], []), (["x"], []), (["x"], ["x"]), (["x"], ["x", "y", "z"])]
+    sets = frame(spark, "a array<string>, b array<string>", pairs)
     assert sets.select(dice("a", "b"), dice("b", "a")).collect() == [(0, 0), (0, 0), (1, 1), (0.5, 0.5)]
 
 

@@ -61,7 +61,7 @@ def test_shortest_paths(spark, block_edges):
     expected = []
     for vertex, root in brute_force.components(edges).items():
         hops = brute_force.distances(edges, root)
-        nearer = [other for other in hops if hops[other] == hops[vertex] - 1 and tuple(sorted((vertex, other))) in edges]
+        nearer = [other for other in hops if hops[other] < hops[vertex] and tuple(sorted((vertex, other))) in edges]
         expected += [(vertex, root, hops[vertex], via, score_of(vertex, via)) for via in sorted(nearer)[:1]]
     assert bag(shortest_path_tree(as_frame(spark, edges), block_edges)) == bag(expected)
 

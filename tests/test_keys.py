@@ -30,7 +30,8 @@ def test_stored_values_keep_their_smallest_id_and_new_ones_continue(spark):
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_splits_a_hot_key_even_between_two_groupings(spark, hot_key):
-    rows = spark.range(30_000, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "xxhash64(id) AS payload")
+    columns = f"IF(id % 3 = 0, {hot_key}, id) AS key", "xxhash64(id) AS payload"
+    rows = spark.range(30_000, numPartitions=8).selectExpr(*columns)
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -58,11 +59,12 @@ def test_missing_markers_can_be_chosen(spark):
 
 
 def test_column_names():
-    assert list(map(column_name, ["COUNTRY_CODE", "Zip", "T_YPE", "ZIP_4"])) == ["countrycode", "zipcode", "devicetype", "zip4"]
+    expected = {"COUNTRY_CODE": "countrycode", "Zip": "zipcode", "T_YPE": "devicetype", "ZIP_4": "zip4"}
+    assert {name: column_name(name) for name in expected} == expected
 
 
 def test_null_and_repeated_ids_violate_the_primary_key(spark):
-    applicants = frame(spark, APPLICANT, [applicant(1, "A"), applicant(1, None), applicant(None, "B"), applicant(2, "")])
+    applicants = frame(spark, APPLICANT, [applicant(*row) for row in ((1, "A"), (1, None), (None, "B"), (2, ""))])
     contacts = frame(spark, CONTACT, [(1, None, 1), (2, None, 3), (3, None, None)])
     report = constraint_report(Registry(applicants, contacts, REQUEST.empty(spark))).collect()
     assert len(report) == 27

@@ -49,7 +49,8 @@ def test_held_out_verdicts_change_no_probability(spark, odd_folder, tmp_path):
     samples.write_table(PAIR_REVIEWS, flipped, tmp_path / "pair_reviews.parquet")
     samples.write_table(APPLICANT, stored(odd_folder, APPLICANT), tmp_path / "applicants.parquet")
     before, after = (
-        {row[:2]: row.probability for row in reviews.learn_match_model(spark, str(place)).collect()} for place in (odd_folder, tmp_path)
+        {row[:2]: row.probability for row in reviews.learn_match_model(spark, str(place)).collect()}
+        for place in (odd_folder, tmp_path)
     )
     assert after == pytest.approx(before, abs=1e-9)
     assert all(0 <= probability <= 1 for probability in before.values())

@@ -49,7 +49,8 @@ def test_a_stopped_resolution_resumes_without_scoring_again(spark, export, wareh
         assert_matches_sql(warehouse.read(table), statement, export.folder)
     counts = frame(spark, ", ".join(f"{name} long" for name in figures), [figures])
     assert_matches_sql(counts, companies_sql.RESOLUTION_COUNTS, export.folder)
-    assert sum(row.similarity_rows for row in published.rows_per_applicant(warehouse).collect()) == 2 * figures["similarity_count"]
+    mentions = sum(row.similarity_rows for row in published.rows_per_applicant(warehouse).collect())
+    assert mentions == 2 * figures["similarity_count"]
 
 
 def test_resolving_in_a_database_replaces_the_previous_run(spark):
@@ -71,14 +72,19 @@ def test_updates_give_the_labels_of_a_full_resolution_and_track_retired_ids(spar
         return samples.applicant(applicantid, samples.numbered_words("W", step, step + 3), state="T4")
 
     crowd = samples.random_applicants(90, seed=6, first_id=100)
-    arrivals = [[link(2, 0), link(3, 2), link(4, 4), *crowd[:30]], [link(9, 3), *crowd[30:60]], [link(1, 1), *crowd[60:]]]
+    arrivals = [
+        [link(2, 0), link(3, 2), link(4, 4), *crowd[:30]],
+        [link(9, 3), *crowd[30:60]],
+        [link(1, 1), *crowd[60:]],
+    ]
     rows, history = [], []
     for arrived in arrivals:
         rows += arrived
         resolve.update_resolution(frame(spark, APPLICANT, rows), warehouse)
         history.append(brute_force.GRAPH.labels(rows))
     *_, before, now = history
-    assert bag(warehouse.read(resolve.UPDATED_LABELS)) == bag((key, label, before.get(key)) for key, label in now.items())
+    expected = ((key, label, before.get(key)) for key, label in now.items())
+    assert bag(warehouse.read(resolve.UPDATED_LABELS)) == bag(expected)
     retired = {label: now[label] for labels in history for label in labels.values() if now[label] != label}
     assert {2: 1, 3: 1, 4: 1}.items() <= retired.items()
     assert bag(warehouse.read(resolve.RETIRED_COMPANIES)) == bag(retired.items())
@@ -99,13 +105,16 @@ def test_deduplicating_from_the_command_line_writes_three_tables(spark, export,
 
 def test_no_score_exceeds_a_threshold_of_one(export, warehouse):
     deduplicate.deduplicate_companies(export, warehouse, threshold=1.0)
-    assert warehouse.read(deduplicate.COMPANY).count() == len(picked(stored(export.folder, FLAT_APPLICANT), APPLICANT_COLUMNS))
+    entries = picked(stored(export.folder, FLAT_APPLICANT), APPLICANT_COLUMNS)
+    assert warehouse.read(deduplicate.COMPANY).count() == len(entries)
 
 
 def test_from_archives_to_companies_on_the_command_line(spark, odd_folder, warehouse, tmp_path, capsys):
     archives = stored(odd_folder, ZIP_ARCHIVES)
-    cli.main(["load-and-resolve", samples.land(archives, tmp_path / "landing"), warehouse.root, "--group", "all"], spark)
-    expected = brute_force.with_companies(brute_force.loaded(file for file in archives if file["series"] in SOURCE_GROUPS["all"]))
+    landing = samples.land(archives, tmp_path / "landing")
+    cli.main(["load-and-resolve", landing, warehouse.root, "--group", "all"], spark)
+    in_group = (file for file in archives if file["series"] in SOURCE_GROUPS["all"])
+    expected = brute_force.with_companies(brute_force.loaded(in_group))
     found = published.requests_by_company(warehouse)
     assert bag(found) == picked(expected, found.columns)
     assert json.loads(capsys.readouterr().out)["component_count"] == len({row["uapplicantid"] for row in expected})
@@ -113,8 +122,10 @@ def test_from_archives_to_companies_on_the_command_line(spark, odd_folder, wareh
 
 def test_the_preview_of_a_database_skips_absent_ids(spark, tmp_path, capsys):
     with embedded_database(spark) as database:
-        database.append(APPLICANT, frame(spark, APPLICANT, [samples.applicant(number, "B A INC") for number in (11, 10, 2, 0)]))
-        (tmp_path / "password").write_text(database.password)
-        cli.main(["preview", database.url, "--user", database.user, "--password-file", str(tmp_path / "password")], spark)
-    shown = json.loads(capsys.readouterr().out)
-    assert [(row["applicantid"], row["name_grams"]) for row in shown] == [(number, ["a", "b", "b a"]) for number in (2, 10)]
+        applicants = [samples.applicant(number, "B A INC") for number in (11, 10, 2, 0)]
+        database.append(APPLICANT, frame(spark, APPLICANT, applicants))
+        password_file = tmp_path / "password"
+        password_file.write_text(database.password)
+        cli.main(["preview", database.url, "--user", database.user, "--password-file", str(password_file)], spark)
+    shown = [(row["applicantid"], row["name_grams"]) for row in json.loads(capsys.readouterr().out)]
+    assert shown == [(number, ["a", "b", "b a"]) for number in (2, 10)]

@@ -57,8 +57,8 @@ def test_values_survive_the_database(spark, database):
     applicants = [applicant(-HUGE_ID, " ", "", state="\U0001f600\U0001f600"), applicant(HUGE_ID, "Ünï\0code  ", None)]
     filed = {"knumber": "", "decision": "X", "reviewadvisecomm": "Y"}
     requests = [
-        {"requestid": 1, **filed, "applicantid": HUGE_ID, "thirdparty": False, "datereceived": datetime.date(1500, 3, 1)},
-        {"requestid": 2, **filed, "expeditedreview": True},
+        {"requestid": 1, **filed, "applicantid": HUGE_ID, "thirdparty": False},
+        {"requestid": 2, **filed, "expeditedreview": True, "datereceived": datetime.date(1500, 3, 1)},
     ]
     for table, rows in ((APPLICANT, applicants), (CONTACT, []), (REQUEST, requests)):
         database.append(table, frame(spark, table, rows))

@@ -10,7 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from namesake.streaming import archives, companies, feed
 from namesake.streaming.batches import Inbox
-from namesake.tables import APPLICANT, APPLICANT_COLUMNS, FEED, FEED_QUARANTINE, LABELS, SET_ASIDE, WIDE_COLUMNS, ZIP_ARCHIVES
+from namesake.tables import (
+    APPLICANT,
+    APPLICANT_COLUMNS,
+    FEED,
+    FEED_QUARANTINE,
+    LABELS,
+    SET_ASIDE,
+    WIDE_COLUMNS,
+    ZIP_ARCHIVES,
+)
 from tests import brute_force, samples
 from tests.support import bag, frame, picked, stopping, stored
 
@@ -61,7 +70,8 @@ def test_latest_submissions(run_stream, warehouse, deliveries, accepted):
     latest = {}
     for row in sorted(accepted, key=lambda row: row["feedid"]):
         latest[row["knumber"]] = {**row, "versions": latest.get(row["knumber"], {"versions": 0})["versions"] + 1}
-    assert bag(feed.LATEST_SUBMISSIONS.read(warehouse)) == picked(latest.values(), feed.LATEST_SUBMISSIONS.table.columns)
+    found = feed.LATEST_SUBMISSIONS.read(warehouse)
+    assert bag(found) == picked(latest.values(), found.columns)
 
 
 def test_applicant_keys(run_stream, warehouse, export, deliveries, accepted):
@@ -80,7 +90,8 @@ def test_applicant_keys(run_stream, warehouse, export, deliveries, accepted):
 def test_match_applicants(run_stream, warehouse, export, deliveries, accepted):
     run_stream(partial(feed.match_applicants, applicants=export.read(APPLICANT)), FEED, deliveries, feed.MATCHED_FEED)
     probes = {2**60 + number: row for number, row in enumerate(accepted)}
-    links = brute_force.GRAPH.links(stored(export.folder, APPLICANT) + [{**row, "applicantid": key} for key, row in probes.items()])
+    as_applicants = [{**row, "applicantid": key} for key, row in probes.items()]
+    links = brute_force.GRAPH.links(stored(export.folder, APPLICANT) + as_applicants)
     expected = []
     for key, row in probes.items():
         matches = [(first, score) for (first, second), score in links.items() if second == key and first not in probes]
@@ -90,13 +101,16 @@ def test_match_applicants(run_stream, warehouse, export, deliveries, accepted):
 
 
 def test_monthly_intake(run_stream, warehouse, export, deliveries, accepted):
-    run_stream(partial(feed.count_monthly_intake, applicants=export.read(APPLICANT)), FEED, deliveries, feed.MONTHLY_INTAKE.table)
+    start = partial(feed.count_monthly_intake, applicants=export.read(APPLICANT))
+    run_stream(start, FEED, deliveries, feed.MONTHLY_INTAKE.table)
     known, groups = set(map(spelling, stored(export.folder, APPLICANT))), {}
     for row in accepted:
         decided = row["decisiondate"]
         late = decided is not None and row["arrived_at"].date() - decided > datetime.timedelta(days=60)
-        groups.setdefault((decided and decided.replace(day=1), row["reviewadvisecomm"]), []).append((1, spelling(row) not in known, late))
-    assert bag(feed.MONTHLY_INTAKE.read(warehouse)) == bag((*key, *map(sum, zip(*rows))) for key, rows in groups.items())
+        month = decided and decided.replace(day=1)
+        groups.setdefault((month, row["reviewadvisecomm"]), []).append((1, spelling(row) not in known, late))
+    expected = ((*key, *map(sum, zip(*rows))) for key, rows in groups.items())
+    assert bag(feed.MONTHLY_INTAKE.read(warehouse)) == bag(expected)
 
 
 def test_companies(run_stream, warehouse):
@@ -116,8 +130,8 @@ def test_landing_folder(warehouse, odd_folder, tmp_path):
 
     expected = map(brute_force.cleaned, brute_force.distinct_raw(brute_force.archive_records(files)))
     assert bag(warehouse.read(archives.LANDED_SUBMISSIONS).drop("digest")) == picked(expected, WIDE_COLUMNS)
-    unreadable = (file for file in files if brute_force.members(file["content"]) is None)
-    assert bag(warehouse.read(SET_ASIDE).where("problem = 'unreadable'").select("file_name")) == picked(unreadable, ["file_name"])
+    unreadable = warehouse.read(SET_ASIDE).where("problem = 'unreadable'").collect()
+    assert sorted(row.file_name for row in unreadable) == sorted(brute_force.unreadable(files))
 
 
 def test_an_upsert_table_is_compacted_now_and_then(spark, warehouse):
