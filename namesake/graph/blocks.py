@@ -6,7 +6,6 @@ bounded size is cheapest to solve in memory. Each algorithm works with joins unt
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namesake.runtime import tasks_for
+
 # The most edges of one block that a task takes on: some tens of megabytes, and seconds of work.
 BLOCK_EDGES = 1_000_000
 
@@ -32,12 +33,12 @@ def solve_blocks(
     edges: DataFrame, load: Load, solver: Callable[[pd.DataFrame], pd.DataFrame], schema: str, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Give ``solver`` the edges of whole blocks, packed into groups of about :data:`BLOCK_EDGES` or fewer."""
-    groups = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(load.edges / BLOCK_EDGES))
+    groups = tasks_for(edges.sparkSession, load.edges, BLOCK_EDGES)
     packed = edges.withColumn("block", F.pmod(F.hash("block"), F.lit(groups))).repartitionById(groups, "block")
     return packed.groupBy("block", *scope).applyInPandas(solver, schema)
 
 
-def both_directions(edges: DataFrame, *columns: str, own: str | None = None) -> DataFrame:
-    """Each edge twice, as ``id`` and ``neighbour``, with the ``own`` column of that end and the edge's ``columns``."""
-    ends = (f"id{end} AS id, id{3 - end} AS neighbour" + (f", {own}{end} AS {own}" if own else "") for end in (1, 2))
-    return edges.selectExpr("inline(array(struct({}), struct({})))".format(*ends), *columns)
+def both_directions(edges: DataFrame, *columns: str) -> DataFrame:
+    """Each edge twice, as ``id`` and ``neighbour``, with ``columns``."""
+    ends = "inline(array(struct(id1 AS id, id2 AS neighbour), struct(id2 AS id, id1 AS neighbour)))"
+    return edges.selectExpr(ends, *columns)

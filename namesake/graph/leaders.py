@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from namesake.graph.blocks import BLOCK_EDGES, measure, solve_blocks
 from namesake.operators.joins import lookup
-from namesake.runtime import runs_in_tasks, write_out
+from namesake.runtime import runs_in_tasks, tasks_for, write_out
 
 _ROWS_PER_BATCH = 10_000
 
@@ -32,7 +32,7 @@ def greedy_leaders(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFram
     edges = edges.select("block", "id1", "id2")
     still_open, followers = edges, []
     while (load := measure(still_open)).largest_block > block_edges:
-        ranges = max(edges.sparkSession.sparkContext.defaultParallelism, load.edges // block_edges + 1)
+        ranges = tasks_for(edges.sparkSession, load.edges, block_edges)
         followers.append(write_out(_certain_followers(still_open, ranges)))
         still_open = write_out(_without(_without(still_open, followers[-1], "id1"), followers[-1], "id2"))
     rest = solve_blocks(still_open, load, _follow_in_memory, "id long, leader long")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.hashing import row_hash
-from namesake.runtime import checkpoint, shuffle_partitions
+from namesake.runtime import checkpoint
 
 # The most rows that are ever broadcast explicitly. Such rows hold only a few numbers or codes.
 BROADCAST_ROWS = 1_000_000
+_TILES_PER_TASK = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -58,13 +60,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def crowded_buckets(left: DataFrame, right: DataFrame, stripe_rows: int) -> DataFrame | None:
-    """The buckets with more than ``stripe_rows`` rows on a side, with their stripes per side, or else ``None``."""
+class Crowds(NamedTuple):
+    buckets: DataFrame
+    """Each crowded ``bucket`` with the number of stripes on either side, ``stripes1`` and ``stripes2``."""
+    tiles: int
+
+
+def find_crowds(left: DataFrame, right: DataFrame, stripe_rows: int) -> Crowds | None:
+    """The buckets that have more than ``stripe_rows`` rows on a side, if there are any."""
     sides = left.selectExpr("bucket", "1 AS side").union(right.selectExpr("bucket", "2"))
     stripes = (F.expr(f"ceil(count_if(side = {side}) / {stripe_rows}) AS stripes{side}") for side in (1, 2))
     crowded = checkpoint(sides.groupBy("bucket").agg(*stripes).where("stripes1 > 1 OR stripes2 > 1"))
-    count = crowded.count()
-    return broadcast_if_small(crowded, count) if count else None
+    count, tiles = crowded.selectExpr("count(*)", "sum(stripes1 * stripes2)").first()
+    return Crowds(broadcast_if_small(crowded, count), tiles) if count else None
 
 
 def _copy_into_tiles(rows: DataFrame, side: int, crowded: DataFrame) -> DataFrame:
@@ -76,17 +84,17 @@ def _copy_into_tiles(rows: DataFrame, side: int, crowded: DataFrame) -> DataFram
     return tiles.withColumn("bucket", F.xxhash64("bucket", "stripe1", "stripe2")).select(*rows.columns)
 
 
-def bucket_join(left: DataFrame, right: DataFrame, condition: Column, crowded: DataFrame | None = None) -> DataFrame:
+def bucket_join(
+    left: DataFrame, right: DataFrame, condition: Column, tasks: int, crowds: Crowds | None = None
+) -> DataFrame:
     """A many-to-many join on a 64-bit ``bucket`` and ``condition``. Left columns get the suffix 1, right columns 2.
 
-    Adaptive execution judges skew by input size, and so misses a bucket of few bytes and very many matches. Here
-    each of the :func:`crowded_buckets` is cut into stripes by the rows' ``id``, and every pair of stripes, a tile,
-    becomes a bucket of its own.
+    Adaptive execution judges work by input size, and so misses a bucket of few bytes and very many matches. Here
+    the number of ``tasks`` is fixed, each crowded bucket is cut into stripes by the rows' ``id``, and every pair of
+    stripes, a tile, becomes a bucket of its own.
     """
-    if crowded is not None:
-        left, right = _copy_into_tiles(left, 1, crowded), _copy_into_tiles(right, 2, crowded)
-    # A fixed number of partitions keeps them from being merged on account of their small input.
-    partitions = shuffle_partitions(left.sparkSession)
-    left = suffixed(left.repartition(partitions, "bucket"), 1)
-    right = suffixed(right.repartition(partitions, "bucket"), 2)
+    if crowds is not None:
+        left, right = _copy_into_tiles(left, 1, crowds.buckets), _copy_into_tiles(right, 2, crowds.buckets)
+        tasks += crowds.tiles // _TILES_PER_TASK
+    left, right = suffixed(left.repartition(tasks, "bucket"), 1), suffixed(right.repartition(tasks, "bucket"), 2)
     return left.join(right.hint("merge"), F.expr("bucket1 = bucket2") & condition)

@@ -12,7 +12,7 @@ from namesake.functions.tokens import contact_tokens
 from namesake.graph.blocks import both_directions
 from namesake.operators.joins import computed_once, lookup, lookup_both
 from namesake.operators.numbering import first_rows
-from namesake.operators.profiles import MEMBERS_PER_STRIPE, Profiles, Repeats, expand_pairs
+from namesake.operators.profiles import Profiles, Repeats, expand_pairs
 from namesake.operators.rules import (
     COUNTRY_RULE,
     GRAPH_RULE,
@@ -24,7 +24,7 @@ from namesake.operators.rules import (
 )
 from namesake.operators.scoring import Field, Scoring
 from namesake.operators.similarity import SimilarityJoin
-from namesake.runtime import checkpoint, run_together, shuffle_partitions
+from namesake.runtime import checkpoint, run_together
 
 # The weights of name, address and contact when the contact person is taken into account.
 WITH_CONTACT = Scoring((Field("name", 0.45), Field("address", 0.45), Field("contact", 0.1)))
@@ -74,23 +74,14 @@ def similar_rows(applicants: DataFrame, rule: MatchRule = COUNTRY_RULE) -> DataF
     A list is built once per profile and has to fit into one row. :func:`scored_pairs` tells the same without lists.
     """
     profiles = rule.profile(applicants)
-    members = checkpoint(profiles.members)
-    neighbours = both_directions(profiles.links(), own="copies").union(profiles.distinct.select("id", "id", "copies"))
-    lists = (
-        lookup(neighbours, members.selectExpr("id AS neighbour", "member"), "neighbour", "inner")
-        .groupBy("id", "copies")
-        .agg(F.sort_array(F.collect_list("member")).alias("ids"))
-    )
-    # The many members of a large profile all get its long list, so they are dealt out in stripes.
-    stripes = f"ceil(copies / {MEMBERS_PER_STRIPE})"
-    lists = lists.selectExpr("id", "ids", f"explode(sequence(0, {stripes} - 1)) AS stripe")
-    return (
-        members.selectExpr("member", "id", f"pmod(xxhash64(member), {stripes}) AS stripe")
-        .repartition(shuffle_partitions(applicants.sparkSession), "id", "stripe")
-        .join(lists.hint("merge"), ["id", "stripe"], "left")
-        .selectExpr("member AS applicantid", "coalesce(ids, array()) AS similar_ids")
-        .withColumn("similar_count", F.size("similar_ids").cast("long"))
-    )
+    repeats = Repeats(profiles.members)
+    backwards = "struct(id2 AS id1, copies2 AS copies1, id1 AS id2, copies1 AS copies2)"
+    links = profiles.links().selectExpr(f"inline(array(struct(id1, copies1, id2, copies2), {backwards}))")
+    neighbours = repeats.expand(links.union(profiles.distinct.select("id", "copies", "id", "copies")), 2)
+    lists = neighbours.groupBy("id1", "copies1").agg(F.sort_array(F.collect_list("member2")).alias("similar_ids"))
+    listed = repeats.expand(lists, 1).selectExpr("member1 AS applicantid", "similar_ids")
+    every_row = listed.union(profiles.without_tokens.selectExpr("id", "array()"))
+    return every_row.withColumn("similar_count", F.size("similar_ids").cast("long"))
 
 
 def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_RULE) -> DataFrame:

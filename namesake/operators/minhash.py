@@ -16,8 +16,8 @@ from namesake.operators.joins import bucket_join, lookup, lookup_both
 from namesake.operators.profiles import Profiles
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import BLOCK_HASH
-from namesake.operators.similarity import SimilarityJoin
-from namesake.runtime import checkpoint
+from namesake.operators.similarity import PROFILES_PER_TASK, SimilarityJoin
+from namesake.runtime import checkpoint, tasks_for
 
 # More rows than this in one bucket have drawn only common words. The exact join sorts those out far more cheaply.
 CROWDED_ROWS = 200
@@ -50,18 +50,19 @@ def approximate_links(
     bands = grams.selectExpr("*", f"{BLOCK_HASH} AS block_hash").selectExpr("*", every_band)
     buckets = checkpoint(bands.selectExpr("id", f"xxhash64(block_hash, {draws}) AS bucket"))
     crowded = checkpoint(buckets.groupBy("bucket").count().where(F.col("count") > crowded_rows).select("bucket"))
+    tasks = tasks_for(grams.sparkSession, grams.count(), PROFILES_PER_TASK)
 
     if crowded.count() == 0:
-        candidates = _sharing_a_bucket(buckets)
+        candidates = _sharing_a_bucket(buckets, tasks)
     else:
-        in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct()
+        in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct().hint("merge")
         join = SimilarityJoin.within(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
         exact = (join.backbone().pairs if only_connect else join.pairs()).select("id1", "id2")
-        candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti")).union(exact)
+        candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti"), tasks).union(exact)
     candidates = lookup_both(candidates.distinct(), grams, "id").where("block1 = block2")
     links = scoring.keep_accepted(candidates, [dice(f"{name}1", f"{name}2") for name in scoring.names])
     return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
 
 
-def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    return bucket_join(buckets, buckets, F.expr("id1 < id2")).select("id1", "id2")
+def _sharing_a_bucket(buckets: DataFrame, tasks: int) -> DataFrame:
+    return bucket_join(buckets, buckets, F.expr("id1 < id2"), tasks).select("id1", "id2")

@@ -47,7 +47,16 @@ class Profiles:
         """One row per profile that has tokens in every field, with its smallest ``id`` and its ``copies``."""
         grouped = self.rows.groupBy(*self._columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         # Below the checkpoint, this filter would be pushed down to the scan and tokenise every row a second time.
-        return checkpoint(grouped).where(" AND ".join(f"size({name}) > 0" for name in self.scoring.names))
+        return checkpoint(grouped).where(self._has_tokens)
+
+    @property
+    def without_tokens(self) -> DataFrame:
+        """The rows that lack tokens in some field."""
+        return self.rows.where(~self._has_tokens)
+
+    @property
+    def _has_tokens(self) -> Column:
+        return F.expr(" AND ".join(f"size({name}) > 0" for name in self.scoring.names))
 
     @cached_property
     def members(self) -> DataFrame:

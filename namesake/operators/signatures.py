@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from namesake.functions.grams import gram_set
 from namesake.operators.joins import lookup
 from namesake.operators.scoring import Scoring
-from namesake.runtime import shuffle_partitions
 
 # By way of JSON, because a hash of the block itself would skip its nulls and confuse (CA, null) with (null, CA).
 BLOCK_HASH = "xxhash64(to_json(struct(block)))"
@@ -34,11 +33,11 @@ _FLOAT_SLACK = 1e-9
 
 
 def least_rank(uses: int) -> int:
-    """No token with more than ``uses`` uses ranks below this."""
+    """No token that is used ``uses`` times or more ranks below this."""
     return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _HASH_BITS
 
 
-def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: int) -> DataFrame:
+def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: int, tasks: int) -> DataFrame:
     """Replace the token columns ``names`` by what signatures are made from, and drop rows that can have no partner.
 
     ``side`` and ``id`` identify a row. A token can be shared if the rows that meet the condition ``counted`` use it
@@ -56,7 +55,7 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: i
     gathered = (
         lookup(places, vocabulary, "token")
         .where("rank IS NOT NULL OR rest IS NOT NULL")
-        .repartition(shuffle_partitions(rows.sparkSession), "id")
+        .repartition(tasks, "id")
         .groupBy("id", "side")
         .agg(F.expr("first(rest, true) AS rest"), *(F.expr(of_field.format(*field)) for field in enumerate(names)))
         .where(" AND ".join(f"size({name}) > 0" for name in names))

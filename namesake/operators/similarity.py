@@ -1,9 +1,9 @@
 """An exact join of rows whose gram sets are similar in one or several fields.
 
 The input is a table of *profiles*: a unique ``id``, a non-null ``block`` (only rows of one block are compared),
-one token array per field, and any further columns. It is read twice, so it should be cheap or checkpointed. The
-result has ``block``, ``<field>_dice`` for each field, ``score``, and ``id`` and the further columns of both rows,
-with the suffixes 1 and 2.
+one token array per field, and any further columns. It is read several times, so it should be cheap or
+checkpointed. The result has ``block``, ``<field>_dice`` for each field, ``score``, and ``id`` and the further
+columns of both rows, with the suffixes 1 and 2.
 
 Pairs are never enumerated within a block. Rows meet on their :mod:`~namesake.operators.signatures`, and a pair is
 scored where it meets on its own signature and nowhere else, so candidates are neither shuffled nor made distinct.
@@ -18,11 +18,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import broadcast_if_small, bucket_join, crowded_buckets, lookup, suffixed
+from namesake.operators.joins import Crowds, broadcast_if_small, bucket_join, find_crowds, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import least_rank, per_field, rank_tokens, signatures
-from namesake.runtime import checkpoint
+from namesake.runtime import checkpoint, tasks_for
 
+# The signatures of this many profiles take some tens to some hundreds of megabytes.
+PROFILES_PER_TASK = 100_000
 # Rows per side of a tile; a task compares at most about the square of this for one key.
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
@@ -83,17 +85,22 @@ class SimilarityJoin:
         names = scoring.names
         self._carried = [name for name in rows.columns if name not in ("side", "block", *names)]
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
-        ranked = rank_tokens(rows.selectExpr("*", is_long), names, f"side = {_PROBE}", min_uses=1 if two_sided else 2)
+        count = rows.count()
+        self._tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
+        # Only the probes' uses of a token are counted, and a bucket has no more probes than its rarest token has uses.
+        # It takes this many for more comparisons than a tile has, against each other or against all stored rows.
+        crowding_uses = min(stripe_rows, 1 + stripe_rows**2 // (count + 1)) if two_sided else stripe_rows
+        self._crowding_rank = least_rank(crowding_uses)
+        min_uses = 1 if two_sided else 2
+        ranked = rank_tokens(rows.selectExpr("*", is_long), names, f"side = {_PROBE}", min_uses, self._tasks)
         self._ranked = checkpoint(ranked)
-        # A bucket has no more rows than its rarest token has uses. That says nothing if only the probes' were counted.
-        self._crowding_rank = 0 if two_sided else least_rank(stripe_rows)
         may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
 
     def pairs(self) -> DataFrame:
         """Every accepted pair, once."""
         sides = self._short_sides(self._ranked)
-        return self._pairs(sides, self._crowded(sides))
+        return self._pairs(sides, self._crowds(sides))
 
     def backbone(self) -> Backbone:
         """The accepted pairs, but for most of those inside a crowd of near copies. Ids must be unique across sides.
@@ -102,10 +109,10 @@ class SimilarityJoin:
         so they are not compared there. A crowd then costs as much as its rows do, not as its pairs.
         """
         sides = self._short_sides(self._ranked)
-        crowded = self._crowded(sides)
-        if crowded is None:
+        crowds = self._crowds(sides)
+        if crowds is None:
             return Backbone(self._pairs(sides, None), None)
-        hubs, spokes = self._hubs_and_spokes(sides, crowded)
+        hubs, spokes = self._hubs_and_spokes(sides, crowds)
         own_hubs = spokes.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
         left, right, keyed = self._short_sides(checkpoint(lookup(self._ranked, own_hubs, "id")))
         # Spokes on the left move to a second bucket, which on the right has only the rows that are no spokes.
@@ -114,21 +121,21 @@ class SimilarityJoin:
         on_right = F.expr(f"explode(IF(hub IS NULL OR {is_spoke}, array(bucket), array(bucket, {second})))")
         left = lookup(left, hubs, "bucket").withColumn("bucket", on_left)
         sides = _Sides(left, lookup(right, hubs, "bucket").withColumn("bucket", on_right), keyed)
-        return Backbone(self._pairs(sides, self._crowded(sides)), spokes)
+        return Backbone(self._pairs(sides, self._crowds(sides)), spokes)
 
-    def _hubs_and_spokes(self, sides: _Sides, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _hubs_and_spokes(self, sides: _Sides, crowds: Crowds) -> tuple[DataFrame, DataFrame]:
         left, right = self._common_only(sides)
         size = " + ".join(f"{name}_size" for name in sides.keyed)
         plainest = F.expr(f"min(struct({size}, id, side)) AS row")
-        hubs = lookup(left, crowded, "bucket", "left_semi").groupBy("bucket").agg(plainest)
+        hubs = lookup(left, crowds.buckets, "bucket", "left_semi").groupBy("bucket").agg(plainest)
         hubs = broadcast_if_small(checkpoint(hubs.selectExpr("bucket", "row.id AS hub", "row.side AS hub_side")))
         beside_hub = lookup(right, hubs, "bucket").where("id != hub")
         candidates = beside_hub.selectExpr("side AS side1", "id AS id1", "hub_side AS side2", "hub AS id2")
         return hubs, checkpoint(self._accepted(self._with_grams(candidates)).selectExpr("id1 AS id", "id2 AS hub"))
 
-    def _pairs(self, short: _Sides, crowded: DataFrame | None) -> DataFrame:
+    def _pairs(self, short: _Sides, crowds: Crowds | None) -> DataFrame:
         columns = ("block1 AS block", *_in_order(*self._carried), *self._scoring.dice_columns, "score")
-        on_own_signature = self._meet(short, crowded).where("NOT arrays_overlap(earlier1, earlier2)")
+        on_own_signature = self._meet(short, crowds).where("NOT arrays_overlap(earlier1, earlier2)")
         pairs = self._accepted(on_own_signature).selectExpr(*columns)
         if not self._any_long:
             return pairs
@@ -144,7 +151,7 @@ class SimilarityJoin:
         every = signatures(self._ranked, self._scoring, keyed)
         long, short = every.where("is_long"), every.where("NOT is_long")
         first, second = (
-            self._meet(sides, self._crowded(sides)).selectExpr(*_in_order("side", "id"))
+            self._meet(sides, self._crowds(sides)).selectExpr(*_in_order("side", "id"))
             for sides in (self._sides(long, every, keyed), self._sides(short, long, keyed))
         )
         return first.union(second)
@@ -160,13 +167,14 @@ class SimilarityJoin:
         common = " AND ".join(f"{name}_key >= {self._crowding_rank}" for name in sides.keyed)
         return sides.left.where(common), sides.right.where(common)
 
-    def _crowded(self, sides: _Sides) -> DataFrame | None:
-        return crowded_buckets(*self._common_only(sides), self._stripe_rows) if self._may_crowd else None
+    def _crowds(self, sides: _Sides) -> Crowds | None:
+        return find_crowds(*self._common_only(sides), self._stripe_rows) if self._may_crowd else None
 
-    def _meet(self, sides: _Sides, crowded: DataFrame | None) -> DataFrame:
+    def _meet(self, sides: _Sides, crowds: Crowds | None) -> DataFrame:
         """Join the sides, keeping a pair in one direction only, and only if the bound on its score passes."""
         hopeful = self._scoring.accepts(per_field(self._scoring, sides.keyed, _DICE_BOUND))
-        return bucket_join(sides.left, sides.right, F.expr(f"NOT is_strong2 OR {_IN_ORDER}") & hopeful, crowded)
+        one_direction = F.expr(f"NOT is_strong2 OR {_IN_ORDER}")
+        return bucket_join(sides.left, sides.right, one_direction & hopeful, self._tasks, crowds)
 
     def _with_grams(self, ids: DataFrame) -> DataFrame:
         candidates = ids.distinct()

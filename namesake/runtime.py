@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -40,6 +41,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks should share ``rows``: enough to keep each one small, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A row to select placeholders from. Added to the input of a grouping, they keep groups without data in it."""
     return spark.range(1, numPartitions=1)
