@@ -12,7 +12,9 @@ WHITE_SPACE = "".join(map(chr, (
     *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
     0x205F, 0x3000,
 )))
-ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
+# The same set for a regular expression's character class. Java matches it many times faster than the listed form.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
+ASCII_SPACE_CLASS = r"\s"
 
 # The texts that mean "no value", as in pandas. NA is also Namibia's country code.
 MISSING_MARKERS = (
@@ -37,7 +39,9 @@ def trim(text: Column | str) -> Column:
 
 def collapse_white_space(text: Column | str) -> Column:
     """``text`` with one blank for each run of white space."""
-    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+    # Nearly all text is printable ASCII with single blanks, and seeing that is cheaper than rewriting it.
+    is_tidy = F.regexp_like(text, F.lit(r"\A[ -~]*+\z")) & ~F.contains(text, F.lit("  "))
+    return F.coalesce(F.when(~is_tidy, F.regexp_replace(text, f"[{SPACE_CLASS}]+", " ")), text)
 
 
 def clean_text(text: Column | str) -> Column:

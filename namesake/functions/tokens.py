@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from namesake.functions.text import ASCII_WHITE_SPACE, WHITE_SPACE
+from namesake.functions.text import ASCII_SPACE_CLASS, SPACE_CLASS
 
 # Last words that say nothing about which company or person is meant.
 LEGAL_SUFFIXES = ("corp", "inc", "llc", "co", "ltd", "gmbh")
@@ -23,9 +23,9 @@ def runs_of(text: Column | str, characters: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[{characters}]+"), 0)
 
 
-def words(text: Column | str, white_space: str = ASCII_WHITE_SPACE) -> Column:
+def words(text: Column | str, space_class: str = ASCII_SPACE_CLASS) -> Column:
     """The pieces of ``text`` between white space, case and punctuation kept."""
-    return runs_of(text, f"^{white_space}")
+    return runs_of(text, f"^{space_class}")
 
 
 def without_ending(tokens: Column, endings: Sequence[str]) -> Column:
@@ -34,20 +34,20 @@ def without_ending(tokens: Column, endings: Sequence[str]) -> Column:
     return F.slice(tokens, 1, F.size(tokens) - F.when(last.isin(*endings), 1).otherwise(0))
 
 
-def name_tokens(name: Column | str = "applicant", white_space: str = ASCII_WHITE_SPACE) -> Column:
+def name_tokens(name: Column | str = "applicant", space_class: str = ASCII_SPACE_CLASS) -> Column:
     """The lower-case words of a company name, without its legal suffix."""
-    return without_ending(words(F.lower(name), white_space), LEGAL_SUFFIXES)
+    return without_ending(words(F.lower(name), space_class), LEGAL_SUFFIXES)
 
 
 def unicode_name_tokens(name: Column | str = "applicant") -> Column:
     """Like :func:`name_tokens`, but no-break spaces and their kin separate words too."""
-    return name_tokens(name, WHITE_SPACE)
+    return name_tokens(name, SPACE_CLASS)
 
 
 def contact_tokens(contact: Column | str = "contact") -> Column:
     """The lower-case words of a person's name, reduced to a-z and hyphens, without a trailing title."""
-    letters = F.regexp_replace(F.lower(contact), f"[^a-z{WHITE_SPACE}-]", "")
-    return without_ending(words(letters, WHITE_SPACE), PERSONAL_TITLES)
+    letters = F.regexp_replace(F.lower(contact), f"[^-a-z{SPACE_CLASS}]", "")
+    return without_ending(words(letters, SPACE_CLASS), PERSONAL_TITLES)
 
 
 def postal_code() -> Column:
@@ -76,7 +76,7 @@ def plain_address_tokens() -> Column:
 
 def legacy_name_tokens(name: Column | str = "applicant") -> Column:
     """Name tokens as older stored results have them: empty tokens at padded ends, and ``none`` for a null name."""
-    return without_ending(F.split(F.coalesce(F.lower(name), F.lit("none")), f"[{WHITE_SPACE}]+"), LEGAL_SUFFIXES)
+    return without_ending(F.split(F.coalesce(F.lower(name), F.lit("none")), f"[{SPACE_CLASS}]+"), LEGAL_SUFFIXES)
 
 
 def legacy_address_tokens() -> Column:
@@ -86,7 +86,7 @@ def legacy_address_tokens() -> Column:
 
 def legacy_words(text: Column) -> Column:
     """Words as Java's ``split`` gives them: an empty token for ``''``, and before the first word of padded text."""
-    starts_empty = text.rlike(rf"\A(?:\z|[{ASCII_WHITE_SPACE}]++[^{ASCII_WHITE_SPACE}])")
+    starts_empty = text.rlike(rf"\A(?:\z|[{ASCII_SPACE_CLASS}]++[^{ASCII_SPACE_CLASS}])")
     return F.when(starts_empty, F.array_prepend(words(text), "")).otherwise(words(text))
 
 

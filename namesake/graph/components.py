@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.blocks import BLOCK_EDGES, both_directions, measure, solve_blocks
-from namesake.operators.joins import lookup
+from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.runtime import checkpoint, runs_in_tasks, write_out
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """For every vertex with an edge its ``id`` and its ``component``, the smallest id that it can reach.
 
-    ``edges`` has ``id1`` and ``id2`` and is read twice. It may have a ``block`` that no path leaves, and an integer
-    ``graph`` that tells several graphs over the same ids apart; the result then has that column too.
+    ``edges`` has ``id1`` and ``id2`` and should be checkpointed. It may have a ``block`` that no path leaves, and
+    an integer ``graph`` that tells several graphs over the same ids apart; the result then has that column too.
 
     While a block has more than ``block_edges`` edges, every vertex moves to the first of itself and its neighbours
     in a pseudo-random order. That turns a clique into a point and shortens a chain by a constant factor, so the
@@ -45,8 +45,9 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("id1", "id2"):
-        moved = lookup(edges, moves.withColumnRenamed("id", end), ["graph", end], "inner")
+    hubs = {end: hot_keys(edges, ["graph", end]) for end in ("id1", "id2")}
+    for end in hubs:
+        moved = lookup(edges, moves.withColumnRenamed("id", end), ["graph", end], hot=hubs[end])
         edges = moved.withColumn(end, F.col("target")).drop("target")
     ordered = ("least(id1, id2) AS id1", "greatest(id1, id2) AS id2")
     return edges.where("id1 != id2").selectExpr("block", "graph", *ordered).distinct()
@@ -55,11 +56,11 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
 def _undo_moves(labels: DataFrame, moves: list[DataFrame]) -> DataFrame:
     """Hand the labels of the contracted graph back to the first vertices, and rename them to the smallest id."""
     for move in reversed(moves):
-        inherited = lookup(move, labels.withColumnRenamed("id", "target"), ["graph", "target"])
+        inherited = salted_lookup(move, labels.withColumnRenamed("id", "target"), ["graph", "target"])
         labels = inherited.selectExpr("graph", "id", "coalesce(component, target) AS component")
     labels = checkpoint(labels)
     smallest = labels.groupBy("graph", "component").agg(F.min("id").alias("smallest"))
-    return lookup(labels, smallest, ["graph", "component"], "inner").selectExpr("graph", "id", "smallest AS component")
+    return salted_lookup(labels, smallest, ["graph", "component"]).selectExpr("graph", "id", "smallest AS component")
 
 
 @runs_in_tasks

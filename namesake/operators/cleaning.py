@@ -39,8 +39,8 @@ def distinct_records(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -
 
 
 def distinct_deliveries(feed: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """One row per ``feedid``, with null for missing markers. Rows with the same ``feedid`` are copies."""
-    return null_markers(feed.dropDuplicates(["feedid"]), markers)
+    """One row per ``feedid``, with null for missing markers. A delivery that recurs is an exact copy."""
+    return null_markers(feed, markers).distinct()
 
 
 def _clean_value(raw_name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.components import connected_components
-from namesake.operators.joins import lookup, narrow_to
+from namesake.operators.joins import lookup, narrow_to, salted_lookup
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
@@ -94,7 +94,7 @@ class Extension(NamedTuple):
     def relabel(self, stored_labels: DataFrame) -> DataFrame:
         """``applicantid``, ``old_uapplicantid`` and ``uapplicantid`` of the stored applicants."""
         old = stored_labels.withColumnRenamed("uapplicantid", "old_uapplicantid")
-        merged = lookup(old, self.merges, "old_uapplicantid")
+        merged = salted_lookup(old, self.merges, "old_uapplicantid")
         return merged.withColumn("uapplicantid", F.coalesce("uapplicantid", "old_uapplicantid"))
 
 
@@ -128,7 +128,7 @@ def canonical_applicants(applicants: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _with_company(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``uapplicantid``. Where ``applicantid`` leads nowhere, both are null."""
-    labelled = lookup(rows, labels, "applicantid")
+    labelled = salted_lookup(rows, labels, "applicantid")
     return labelled.withColumn("applicantid", F.expr("IF(uapplicantid IS NULL, NULL, applicantid)"))
 
 
@@ -144,4 +144,4 @@ def resolved_contacts(contacts: DataFrame, labels: DataFrame) -> tuple[DataFrame
     moved = checkpoint(_with_company(contacts, labels))
     person = ["contact", "uapplicantid"]
     canonical = moved.dropna(subset=person).groupBy(*person).agg(F.min("contactid").alias("ucontactid"))
-    return lookup(moved, canonical, person), canonical.select("ucontactid", *person)
+    return salted_lookup(moved, canonical, person), canonical.select("ucontactid", *person)

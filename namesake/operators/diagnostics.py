@@ -129,7 +129,7 @@ def merge_paths(graph: MatchGraph) -> DataFrame:
 
     Copies are as far away as their profile, except that the copies of the first applicant are one hop from it.
     """
-    rows = lookup(graph.profiles.members, shortest_path_tree(graph.links), "id")
+    rows = graph.profiles.to_members(shortest_path_tree(graph.links))
     copy_of_first = F.expr("component IS NULL AND member != id")
     return rows.select(
         F.col("member").alias("applicantid"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import lookup
+from namesake.operators.joins import lookup, salted_lookup
 from namesake.operators.numbering import first_rows
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT_COLUMNS
@@ -27,7 +27,9 @@ def request_summary(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per company its requests, submissions and products, its first and last decision, and its median review time."""
     days = F.datediff("decisiondate", "datereceived")
     labels = checkpoint(labels)
-    filed = lookup(requests, labels, "applicantid", "inner").withColumn("days", F.when(days >= 0, days))
+    facts = ("requestid", "applicantid", "knumber", "productcode", "decisiondate")
+    reviewed = requests.select(*facts, F.when(days >= 0, days).alias("days"))
+    filed = salted_lookup(reviewed, labels, "applicantid", "inner")
     every_company = labels.where("applicantid = uapplicantid")
     return filed.unionByName(every_company, allowMissingColumns=True).groupBy("uapplicantid").agg(
         F.count("requestid").alias("request_count"),
@@ -69,7 +71,8 @@ def top_companies(requests: DataFrame, applicants: DataFrame, labels: DataFrame,
     """The ``count`` companies with the most submissions per review committee and decision year, and their shares."""
     group = ["reviewadvisecomm", "decision_year"]
     decided = requests.where("decisiondate IS NOT NULL").withColumn("decision_year", F.year("decisiondate"))
-    per_company = lookup(decided, labels, "applicantid", "inner").groupBy(*group, "uapplicantid")
+    decided = decided.select("requestid", "applicantid", "knumber", *group)
+    per_company = salted_lookup(decided, labels, "applicantid", "inner").groupBy(*group, "uapplicantid")
     filed = checkpoint(per_company.agg(F.count_distinct("knumber").alias("submissions")))
     top = first_rows(filed, group, [F.desc("submissions"), "uapplicantid"], count)
     totals = filed.groupBy(*group).agg(F.sum("submissions").alias("total"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from namesake.functions.text import collapse_white_space
 from namesake.graph.leaders import greedy_leaders
 from namesake.operators.companies import MatchGraph
-from namesake.operators.joins import lookup
+from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GREEDY_RULE, MatchRule
@@ -88,7 +88,8 @@ class GreedyCompanies:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        rows = lookup(self.flat, self.entries.select("companyid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS)
+        hot = hot_keys(self.entries, APPLICANT_COLUMNS, "row_count")
+        rows = lookup(self.flat, self.entries.select("companyid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS, hot=hot)
         contact = F.coalesce(collapse_white_space("contact"), F.lit(self.null_contact))
         return checkpoint(rows.select("applicantid", contact.alias("contact"), "companyid"))
 
@@ -101,7 +102,7 @@ class GreedyCompanies:
     @property
     def mapping(self) -> DataFrame:
         """``applicantid``, ``contactid`` and ``companyid`` of every row of the flat table."""
-        rows = lookup(self._rows, self.contacts, ["contact", "companyid"])
+        rows = salted_lookup(self._rows, self.contacts, ["contact", "companyid"])
         return rows.select("applicantid", "contactid", "companyid")
 
     @property

@@ -9,23 +9,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.hashing import row_hash
-from namesake.runtime import checkpoint
+from namesake.runtime import checkpoint, tasks_for
 
 # The most rows that are ever broadcast explicitly. Such rows hold only a few numbers or codes.
 BROADCAST_ROWS = 1_000_000
+# A key with more rows than this is hot. The limits below bound the copies that salting makes to a million rows.
+ROWS_PER_SALT = 2000
+_MOST_HOT_KEYS, _MOST_SALTS = 100, 10_000
 _TILES_PER_TASK = 100
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+class HotKeys(NamedTuple):
+    """The hashes of the join keys that hold the most rows, and over how many tasks each of them is to be spread."""
+
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
+
+
+def hot_keys(rows: DataFrame, on: str | Sequence[str], counted_in: str | None = None) -> HotKeys:
+    """The hot values of ``on`` in ``rows``. If those are already grouped by it, ``counted_in`` names their count."""
+    key = row_hash(_names(on)).alias("key")
+    counts = rows.select(key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key).count()
+    hottest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
+    if not hottest:
+        return HotKeys()
+    hashes, sizes = zip(*hottest)
+    return HotKeys(hashes, min(tasks_for(rows.sparkSession, sizes[0], ROWS_PER_SALT), _MOST_SALTS))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys = HotKeys()
+) -> DataFrame:
     """Join ``rows`` to the row of ``table`` that is equal in the columns ``on``, null equal to null.
 
-    The null-safe condition has a second use. Spark shuffles both sides afresh for it, even a side that was just
-    grouped by these columns, and only then can adaptive execution split the partition of a hot key.
+    The rows of ``hot`` keys are salted by all their columns, and their row of ``table`` is copied for every salt.
+    Any other skew is left to adaptive execution. For a null-safe condition Spark shuffles both sides afresh, even
+    one that was just grouped by these columns, and that is the shape in which it can split an oversized partition.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
+    if hot.hashes:
+        is_hot = row_hash(keys).isin(*hot.hashes)
+        salts = F.when(is_hot, hot.salts).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
     hidden = {name: f"_{name}_of_table" for name in keys}
     condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in hidden.items()))
-    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop("_salt", *hidden.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` after a pass over the key columns of ``rows`` to find their hot keys."""
+    return lookup(rows, table, on, how, hot_keys(rows, on))
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def broadcast_if_small(table: DataFrame, count: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import lookup
+from namesake.operators.joins import HotKeys, hot_keys, lookup, salted_lookup
 from namesake.operators.numbering import ascending, next_id, number_rows
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, REQUEST, REQUEST_COLUMNS
@@ -55,22 +55,24 @@ class Keys:
 
     applicants: DataFrame
     contacts: DataFrame
+    hot_people: HotKeys
 
     def attach(self, records: DataFrame) -> DataFrame:
         """Replace the applicant columns and ``contact`` by the two ids, in a single join of ``records``."""
         applicants = self.applicants.select("applicantid", *APPLICANT_COLUMNS)
-        people = lookup(self.contacts.select("applicantid", "contactid", "contact"), applicants, "applicantid", "inner")
-        return lookup(records, people, PERSON_COLUMNS).drop(*PERSON_COLUMNS)
+        people = salted_lookup(self.contacts.select("applicantid", "contactid", "contact"), applicants, "applicantid")
+        return lookup(records, people, PERSON_COLUMNS, hot=self.hot_people).drop(*PERSON_COLUMNS)
 
 
 def assign_keys(
     records: DataFrame, seen: str, applicants: DataFrame | None = None, contacts: DataFrame | None = None
 ) -> Keys:
     """Ids for all applicants and contacts of wide ``records``, given the stored ones. New ids follow ``seen``."""
-    people = checkpoint(records.groupBy(*PERSON_COLUMNS).agg(F.min(seen).alias(seen)))
+    people = checkpoint(records.groupBy(*PERSON_COLUMNS).agg(F.min(seen).alias(seen), F.count("*").alias("records")))
     keyed = applicant_keys(people, applicants, seen)
-    people = lookup(people, keyed.select("applicantid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS, "inner")
-    return Keys(keyed, get_or_create(people, contacts, ("applicantid", "contact"), "contactid", seen))
+    employed = salted_lookup(people, keyed.select("applicantid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS)
+    contact_keys = get_or_create(employed, contacts, ("applicantid", "contact"), "contactid", seen)
+    return Keys(keyed, contact_keys, hot_keys(people, PERSON_COLUMNS, "records"))
 
 
 def number_requests(requests: DataFrame, start: int = 1) -> DataFrame:

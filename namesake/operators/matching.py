@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
 from namesake.graph.blocks import both_directions
-from namesake.operators.joins import computed_once, lookup, lookup_both
+from namesake.operators.joins import computed_once, lookup, lookup_both, salted_lookup
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Profiles, Repeats, expand_pairs
 from namesake.operators.rules import (
@@ -90,18 +90,17 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     They are among the first members of the applicant's own profile and of its ``count`` best neighbours.
     """
     profiles = rule.profile(applicants)
-    members = checkpoint(profiles.members)
     links = both_directions(profiles.links(0), "score")
     neighbours = first_rows(links, ["id"], [F.desc("score"), "neighbour"], count).drop("place")
     own = profiles.distinct.where("copies > 1").select("id", "id", F.lit(rule.scoring.top_score))
-    earliest = first_rows(members.where("copies > 1"), ["id"], ["member"], count + 1)
+    earliest = first_rows(profiles.members.where("copies > 1"), ["id"], ["member"], count + 1)
     shortlists = (
         lookup(neighbours.union(own), earliest.selectExpr("id AS neighbour", "member"), "neighbour")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(-score AS cost, coalesce(member, neighbour) AS id))) AS shortlist"))
     )
     chosen = f"posexplode(slice(filter(shortlist, other -> other.id != member), 1, {count})) AS (place, other)"
-    return lookup(members, shortlists, "id", "inner").selectExpr("member", chosen).selectExpr(
+    return profiles.to_members(shortlists, "inner").selectExpr("member", chosen).selectExpr(
         "member AS applicantid", "place + 1 AS match_rank", "other.id AS matchid", "-other.cost AS value"
     )
 
@@ -129,7 +128,7 @@ def best_matches(probes: DataFrame, key: str, stored: Profiles, rule: MatchRule
         F.expr("min_by(id2, struct(-score, id2)) AS applicantid"),
         F.max("score").alias("value"),
     )
-    return lookup(probed.members, best, "id").selectExpr(
+    return probed.to_members(best).selectExpr(
         f"member AS {key}", "coalesce(matches, 0) AS matches", "applicantid", "value"
     )
 
@@ -169,10 +168,10 @@ def _matched_only_by(applicants: DataFrame, rule: MatchRule, other: MatchRule) -
 
 def similar_contacts(contacts: DataFrame, labels: DataFrame, scoring: Scoring = SAME_PERSON) -> DataFrame:
     """The pairs of contacts of one company whose names are similar."""
-    rows = lookup(contacts, labels, "applicantid", "inner").select(
+    rows = salted_lookup(contacts, labels, "applicantid", "inner").select(
         F.col("contactid").alias("id"), F.col("uapplicantid").alias("block"), contact_tokens().alias("contact")
     )
-    return Profiles(rows, scoring).row_pairs().selectExpr(
+    return Profiles(checkpoint(rows), scoring).row_pairs().selectExpr(
         "id1 AS contactid1", "id2 AS contactid2", "block AS uapplicantid", "contact_dice AS dice"
     )
 

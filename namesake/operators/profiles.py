@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import BROADCAST_ROWS, lookup, suffixed
+from namesake.operators.joins import BROADCAST_ROWS, HotKeys, hot_keys, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.similarity import Backbone, SimilarityJoin
 from namesake.runtime import checkpoint, shuffle_partitions
@@ -64,11 +64,21 @@ class Profiles:
 
         A row that lacks tokens matches nothing, not even its copies, and is a profile of its own.
         """
-        rows = self.rows.withColumnRenamed("id", "member")
-        return lookup(rows, self.distinct.where("copies > 1"), self._columns).selectExpr(
+        rows, repeated = self.rows.withColumnRenamed("id", "member"), self.distinct.where("copies > 1")
+        return lookup(rows, repeated, self._columns, hot=self._hot_profiles).selectExpr(
             "member", "coalesce(id, member) AS id", "coalesce(copies, 1) AS copies"
         )
 
+    @cached_property
+    def _hot_profiles(self) -> HotKeys:
+        # Copies compress so well that adaptive execution, which goes by bytes, would overlook their partition.
+        return hot_keys(self.distinct, self._columns, "copies")
+
+    def to_members(self, values: DataFrame, how: str = "left") -> DataFrame:
+        """The :attr:`members`, each with its profile's row of ``values``, which is keyed by ``id``."""
+        hot = hot_keys(self.distinct, "id", "copies") if self._hot_profiles.hashes else HotKeys()
+        return lookup(self.members, values, "id", how, hot)
+
     def grams(self, distinct: bool = False) -> DataFrame:
         """``id``, ``block``, ``gram_kind`` (the field) and ``gram`` for each gram of every row, or of every profile."""
         kinds = F.create_map(*(part for name in self.scoring.names for part in (F.lit(name), gram_set(name))))
@@ -109,7 +119,7 @@ class Profiles:
 
     def label_rows(self, labels: DataFrame, label: str) -> DataFrame:
         """``id`` and ``label`` of every row, given those of profiles. A profile without one is its own label."""
-        labelled = lookup(self.members, labels.select("id", label), "id")
+        labelled = self.to_members(labels.select("id", label))
         return labelled.selectExpr("member AS id", f"coalesce({label}, id) AS {label}")
 
 

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import lookup
+from namesake.operators.joins import hot_keys, lookup
 from namesake.runtime import checkpoint
 from namesake.sources.stores import Source, Store
-from namesake.tables import APPLICANT, CONTACT, REGISTRY, REQUEST, WIDE_COLUMNS, Table
+from namesake.tables import CONTACT, REGISTRY, REQUEST, WIDE_COLUMNS, Table
 
 
 @dataclass(frozen=True)
@@ -31,21 +31,23 @@ class Registry:
     def rows(self, table: Table) -> DataFrame:
         return getattr(self, table.export_name)
 
+    def follow(self, table: Table, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+        """Left-join ``rows``, which stem from ``table``, along its foreign ``key``. A busy parent is salted."""
+        return lookup(rows, parents, key, hot=hot_keys(self.rows(table), key))
+
+    def mark_dangling(self, table: Table, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+        """Add ``dangling_<key>`` to ``rows``: the foreign key has a value that none of ``parents`` has."""
+        followed = self.follow(table, rows, key, parents.selectExpr(key, "true AS known").distinct())
+        return followed.withColumn(f"dangling_{key}", F.expr(f"{key} IS NOT NULL AND known IS NULL")).drop("known")
+
 
 def wide_table(registry: Registry) -> DataFrame:
     """Every request with its applicant's columns and its contact, null where an id leads nowhere."""
-    with_applicant = lookup(registry.requests, registry.applicants, "applicantid")
-    wide = lookup(with_applicant, registry.contacts.select("contactid", "contact"), "contactid")
+    wide = registry.follow(REQUEST, registry.requests, "applicantid", registry.applicants)
+    wide = registry.follow(REQUEST, wide, "contactid", registry.contacts.select("contactid", "contact"))
     return wide.select("requestid", "applicantid", "contactid", *WIDE_COLUMNS)
 
 
-def _mark_dangling(rows: DataFrame, parent: Table, parent_rows: DataFrame) -> DataFrame:
-    """Add ``dangling_<id>``: the foreign key to ``parent`` has a value that none of ``parent_rows`` has."""
-    known = parent_rows.select(parent.id).distinct().withColumn("_known", F.lit(True))
-    dangling = F.expr(f"{parent.id} IS NOT NULL AND _known IS NULL")
-    return lookup(rows, known, parent.id).withColumn(f"dangling_{parent.id}", dangling).drop("_known")
-
-
 def _table_violations(registry: Registry, table: Table) -> DataFrame:
     checks = {(name, "not_null"): f"{name} IS NULL" for name in table.not_null}
     checks |= {(name, "max_length"): f"length({name}) > {length}" for name, length in table.lengths.items()}
@@ -54,7 +56,7 @@ def _table_violations(registry: Registry, table: Table) -> DataFrame:
     tests = (f"{test} AS {flags[check]}" for check, test in checks.items())
     rows = registry.rows(table).selectExpr(table.id, *(parent.id for parent in table.parents), *tests)
     for parent in table.parents:
-        rows = _mark_dangling(rows, parent, registry.rows(parent))
+        rows = registry.mark_dangling(table, rows, parent.id, registry.rows(parent))
         flags[parent.id, "foreign_key"] = f"dangling_{parent.id}"
     flagged = (F.count_if(flag).alias(flag) for flag in flags.values())
     per_id = rows.groupBy(table.id).agg(F.count("*").alias("copies"), *flagged)
@@ -75,8 +77,9 @@ def constraint_report(registry: Registry) -> DataFrame:
 def broken_references(registry: Registry) -> DataFrame:
     """The rows whose foreign key leads nowhere, and the requests whose contact belongs to another applicant."""
     owners = registry.contacts.selectExpr("contactid", "applicantid AS owner", "true AS contact_exists")
-    requests = lookup(_mark_dangling(registry.requests, APPLICANT, registry.applicants), owners, "contactid")
-    contacts = _mark_dangling(registry.contacts, APPLICANT, registry.applicants)
+    requests = registry.mark_dangling(REQUEST, registry.requests, "applicantid", registry.applicants)
+    requests = registry.follow(REQUEST, requests, "contactid", owners)
+    contacts = registry.mark_dangling(CONTACT, registry.contacts, "applicantid", registry.applicants)
     unknown_applicant = "'unknown_applicant', applicantid, dangling_applicantid"
     unknown_contact = "'unknown_contact', contactid, contactid IS NOT NULL AND contact_exists IS NULL"
     foreign_contact = "'foreign_contact', contactid, owner != applicantid"
@@ -116,7 +119,7 @@ def check_loadable(registry: Registry) -> Registry:
         reasons = [f"IF(length({name}) > {length}, 'too_long:{name}', '')" for name, length in table.lengths.items()]
         reasons += [f"IF({name} IS NULL, 'missing:{name}', '')" for name in table.required]
         for parent in table.parents:
-            rows = _mark_dangling(rows, parent, checked[parent].where("size(reasons) = 0"))
+            rows = registry.mark_dangling(table, rows, parent.id, checked[parent].where("size(reasons) = 0"))
             reasons.append(f"IF(dangling_{parent.id}, 'not_loaded:{parent.id}', '')")
         listed = f"sort_array(array_remove(array({', '.join(reasons)}), '')) AS reasons"
         checked[table] = checkpoint(rows.selectExpr(*table.columns, listed))
@@ -133,10 +136,12 @@ def collapse_repeats(registry: Registry) -> Registry:
     for table in REGISTRY:
         rows, values = registry.rows(table), table.columns[1:]
         for parent in table.parents:
-            repointed = lookup(rows, successors[parent], parent.id)
+            repointed = registry.follow(table, rows, parent.id, successors[parent])
             rows = repointed.withColumn(parent.id, F.coalesce("successor", parent.id)).drop("successor")
         oldest, copies = F.min(table.id).alias(table.id), F.count("*").alias("copies")
         kept[table] = checkpoint(rows.groupBy(*values).agg(oldest, copies))
-        repeated = kept[table].where("copies > 1").withColumnRenamed(table.id, "successor")
-        successors[table] = lookup(rows, repeated, values, "inner").select(table.id, "successor")
+        if table is not REQUEST:
+            repeated = kept[table].where("copies > 1").withColumnRenamed(table.id, "successor")
+            succeeded = lookup(rows, repeated, values, "inner", hot_keys(repeated, values, "copies"))
+            successors[table] = succeeded.select(table.id, "successor")
     return Registry(*kept.values())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from namesake.operators.cleaning import validate_feed
-from namesake.operators.joins import lookup
+from namesake.operators.joins import salted_lookup
 from namesake.operators.keys import Keys, applicant_keys, assign_keys, get_or_create
 from namesake.operators.numbering import next_id, number_rows
 from namesake.operators.updates import merge_requests
@@ -82,5 +82,5 @@ def insert_into_flat(feed: DataFrame, target: Warehouse) -> None:
     keys = get_or_create(accepted, target.read(FLAT_APPLICANT), PERSON_COLUMNS, "applicantid", "feedid")
     target.append(CREATED_FLAT_APPLICANT, keys.where("is_new").withColumnRenamed("first_seen", "feedid"))
     creators = target.read(CREATED_FLAT_APPLICANT).selectExpr("feedid", "true AS created")
-    requests = lookup(accepted, keys, PERSON_COLUMNS).join(creators, "feedid", "left")
+    requests = salted_lookup(accepted, keys, PERSON_COLUMNS).join(creators, "feedid", "left")
     target.append(FLAT_REQUEST, requests.fillna({"created": False}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake.operators.cleaning import clean
-from namesake.operators.joins import lookup, narrow_to
+from namesake.operators.joins import narrow_to, salted_lookup
 from namesake.operators.keys import get_or_create
 from namesake.operators.matching import best_matches
 from namesake.operators.numbering import next_id
@@ -89,7 +89,7 @@ def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
         keys = get_or_create(accepted, named, APPLICANT_COLUMNS, "applicantid", "feedid", start)
         run.append(CREATED_APPLICANT, keys.where("is_new").withColumnRenamed("first_seen", "feedid"))
         stored = named.where("feedid IS NULL").selectExpr("applicantid", "applicantid AS stored_applicantid")
-        run.append(KEYED_FEED, lookup(accepted, keys.join(stored, "applicantid", "left"), APPLICANT_COLUMNS))
+        run.append(KEYED_FEED, salted_lookup(accepted, keys.join(stored, "applicantid", "left"), APPLICANT_COLUMNS))
 
     return inbox.start("applicant-keys", inbox.rows(target.spark, FEED), target, apply)
 
@@ -118,7 +118,7 @@ def count_monthly_intake(inbox: Inbox, applicants: DataFrame, target: Warehouse,
         accepted = new_deliveries(batch, run.read_before_run(_COUNTED_DELIVERIES)).accepted
         named = narrow_to(applicants, accepted, APPLICANT_COLUMNS)
         known = named.select(*APPLICANT_COLUMNS).distinct().withColumn("known", F.lit(True))
-        counts = lookup(accepted, known, APPLICANT_COLUMNS).selectExpr(
+        counts = salted_lookup(accepted, known, APPLICANT_COLUMNS).selectExpr(
             "trunc(decisiondate, 'month') AS decision_month",
             "reviewadvisecomm",
             "1L AS row_count",

@@ -8,7 +8,15 @@ from namesake.functions import tokens
 from namesake.functions.delimited import split_fields
 from namesake.functions.grams import dice, gram_set, ngrams
 from namesake.functions.hashing import fingerprint, row_hash
-from namesake.functions.text import WHITE_SPACE, clean_text, collapse_white_space, parse_date, parse_flag, trim
+from namesake.functions.text import (
+    SPACE_CLASS,
+    WHITE_SPACE,
+    clean_text,
+    collapse_white_space,
+    parse_date,
+    parse_flag,
+    trim,
+)
 from namesake.tables import APPLICANT
 from tests.samples import applicant
 from tests.support import frame
@@ -55,8 +63,11 @@ def test_function_of_one_text(spark, function):
     assert dict(texts.select("text", function(F.col("text"))).collect()) == CASES[function]
 
 
-def test_white_space_is_what_python_takes_for_it():
-    assert set(WHITE_SPACE) == {character for character in map(chr, range(sys.maxunicode)) if character.isspace()}
+def test_white_space_is_what_python_takes_for_it(spark):
+    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode))))
+    assert WHITE_SPACE == "".join(filter(str.isspace, characters))
+    found = frame(spark, "text string", [(characters,)]).select(tokens.runs_of("text", SPACE_CLASS)).first()[0]
+    assert "".join(found) == WHITE_SPACE
 
 
 def test_address_tokens_follow_the_country(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namesake.operators.cleaning import column_name, distinct_records
-from namesake.operators.joins import lookup, narrow_to
+from namesake.operators.joins import lookup, narrow_to, salted_lookup
 from namesake.operators.keys import get_or_create
 from namesake.operators.numbering import number_rows
 from namesake.operators.registry import Registry, constraint_report
@@ -43,6 +43,17 @@ def test_lookup_splits_a_hot_key_even_between_two_groupings(spark, hot_key):
         assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, hot_key):
+    rows = spark.range(90_000).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = salted_lookup(rows, rows.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id())
+        found = joined.groupBy("count").agg(F.count("*"), F.count_distinct("task")).collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(found) == [(1, 60_000, tasks), (30_000, 30_000, tasks)]
+
+
 def test_narrowing_keeps_every_row_that_could_match(spark):
     table = frame(spark, "a string, b string", [("x", None), (None, "x"), ("y", "y")])
     assert narrow_to(table, table.where("a = 'x'"), ["a", "b"]).collect() == [("x", None)]
