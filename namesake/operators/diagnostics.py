@@ -140,12 +140,12 @@ def merge_paths(graph: MatchGraph) -> DataFrame:
     )
 
 
-def bridge_matches(graph: MatchGraph, least_side: int = 2) -> DataFrame:
-    """The links whose removal would split a company into two parts of ``least_side`` applicants or more."""
+def bridge_matches(graph: MatchGraph) -> DataFrame:
+    """The links whose removal would split a company into two parts of at least two applicants each."""
     links = graph.links
     found = bridges(links, graph.profiles.distinct.selectExpr("id", "copies AS weight"))
     # A link to a profile with copies stands for several links, and those lie on a cycle.
     single = found.join(links.where("copies1 = 1 AND copies2 = 1"), ["id1", "id2"], "left_semi")
-    return single.where(F.least("side1", "side2") >= least_side).toDF(
+    return single.where(F.least("side1", "side2") >= 2).toDF(
         "applicantid1", "applicantid2", "value", "uapplicantid", "side1_count", "side2_count"
     )

@@ -181,21 +181,25 @@ def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE)
     profiles = rule.profile(applicants)
     gram, names = ["gram_kind", "gram"], rule.scoring.names
     weights = profiles.grams().groupBy(*gram).agg(F.log(1.0 + applicants.count() / F.count("*")).alias("weight"))
-    as_map = "map_from_entries(sort_array(collect_list(IF(gram_kind = '{}', struct(gram, weight), NULL))))"
-    maps = (F.expr(as_map.format(name)).alias(f"{name}_weights") for name in names)
-    per_profile = lookup(profiles.grams(distinct=True), weights, gram).groupBy("id").agg(*maps)
+    listed = "collect_list(IF(gram_kind = '{0}', struct(gram, weight), NULL)) AS {0}_weights"
+    lists = (F.expr(listed.format(name)) for name in names)
+    per_profile = lookup(profiles.grams(distinct=True), weights, gram).groupBy("id").agg(*lists)
     weighted = checkpoint(profiles.distinct.join(per_profile.hint("merge"), "id"))
     pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
-    dices = [_weighted_dice(F.col(f"{name}_weights1"), F.col(f"{name}_weights2")) for name in names]
+    pairs = pairs.withColumns({name: F.sort_array(F.concat(f"{name}_weights1", f"{name}_weights2")) for name in names})
+    dices = [_weighted_dice(F.col(name)) for name in names]
     pairs = expand_pairs(pairs.withColumn("weighted_value", rule.scoring.score(dices)), profiles.members)
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", "weighted_value")
 
 
-def _weighted_dice(weights1: Column, weights2: Column) -> Column:
-    """All three sums run in gram order, so that equal sets give exactly 1."""
+def _weighted_dice(grams: Column) -> Column:
+    """From the sorted ``gram`` and ``weight`` of both rows together, where a shared gram stands twice in a row."""
 
     def total(weights: Column) -> Column:
-        return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
-    shared = F.map_filter(weights1, lambda gram, _: F.isnotnull(F.try_element_at(weights2, gram)))
-    return 2.0 * total(shared) / (total(weights1) + total(weights2))
+    def weight_if_shared(entry: Column, place: Column) -> Column:
+        beside = F.get(grams, place - 1)["gram"], F.get(grams, place + 1)["gram"]
+        return F.when(entry["gram"].isin(*beside), entry["weight"]).otherwise(0.0)
+
+    return total(F.transform(grams, weight_if_shared)) / total(grams["weight"])

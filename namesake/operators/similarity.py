@@ -58,7 +58,7 @@ class SimilarityJoin:
     @classmethod
     def within(cls, profiles: DataFrame, scoring: Scoring, stripe_rows: int = STRIPE_ROWS) -> SimilarityJoin:
         """Pair ``profiles`` with each other, the smaller id first."""
-        return cls(profiles.withColumn("side", F.lit(_PROBE)), scoring, F.lit([_PROBE]), False, stripe_rows)
+        return cls(profiles, None, scoring, True, stripe_rows)
 
     @classmethod
     def between(
@@ -73,25 +73,27 @@ class SimilarityJoin:
 
         Stored profiles are never compared with each other, and their tokens that no probe has are dropped at once.
         """
-        rows = probes.withColumn("side", F.lit(_PROBE)).unionByName(stored.withColumn("side", F.lit(_STORED)))
-        # A strong signature of a probe finds the stored rows itself. Only a weak one has to be found by them.
-        probes_too = F.lit([_PROBE] if among_probes else [])
-        of_probes = F.when(F.col("is_strong"), probes_too).otherwise(F.concat(probes_too, F.lit([_STORED])))
-        partner_sides = F.when(F.col("side") == _PROBE, of_probes).otherwise(F.lit([_PROBE]))
-        return cls(rows, scoring, partner_sides, True, stripe_rows)
-
-    def __init__(self, rows: DataFrame, scoring: Scoring, partner_sides: Column, two_sided: bool, stripe_rows: int):
-        self._scoring, self._partner_sides, self._stripe_rows = scoring, partner_sides, stripe_rows
-        names = scoring.names
-        self._carried = [name for name in rows.columns if name not in ("side", "block", *names)]
-        is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
+        return cls(probes, stored, scoring, among_probes, stripe_rows)
+
+    def __init__(
+        self, probes: DataFrame, stored: DataFrame | None, scoring: Scoring, among_probes: bool, stripe_rows: int
+    ) -> None:
+        self._scoring, self._stripe_rows, names = scoring, stripe_rows, scoring.names
+        self._carried = [name for name in probes.columns if name not in ("block", *names)]
+        self._partner_sides = _partner_sides(stored is not None, among_probes)
+        rows = probes.withColumn("side", F.lit(_PROBE))
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("side", F.lit(_STORED)))
         count = rows.count()
         self._tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
+
         # Only the probes' uses of a token are counted, and a bucket has no more probes than its rarest token has uses.
-        # It takes this many for more comparisons than a tile has, against each other or against all stored rows.
-        crowding_uses = min(stripe_rows, 1 + stripe_rows**2 // (count + 1)) if two_sided else stripe_rows
+        # It takes this many for more comparisons than a tile has, among themselves or with all other rows.
+        crowding_uses = stripe_rows if stored is None else min(stripe_rows, 1 + stripe_rows**2 // (count + 1))
         self._crowding_rank = least_rank(crowding_uses)
-        min_uses = 1 if two_sided else 2
+
+        is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
+        min_uses = 2 if stored is None else 1
         ranked = rank_tokens(rows.selectExpr("*", is_long), names, f"side = {_PROBE}", min_uses, self._tasks)
         self._ranked = checkpoint(ranked)
         may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
@@ -129,7 +131,9 @@ class SimilarityJoin:
         plainest = F.expr(f"min(struct({size}, id, side)) AS row")
         hubs = lookup(left, crowds.buckets, "bucket", "left_semi").groupBy("bucket").agg(plainest)
         hubs = broadcast_if_small(checkpoint(hubs.selectExpr("bucket", "row.id AS hub", "row.side AS hub_side")))
-        beside_hub = lookup(right, hubs, "bucket").where("id != hub")
+        # A hub is nobody's spoke, so none of its own pairs, on which the others rely, is ever left out.
+        others = right.join(hubs.selectExpr("hub AS id"), "id", "left_anti")
+        beside_hub = lookup(others, hubs, "bucket").where("hub IS NOT NULL")
         candidates = beside_hub.selectExpr("side AS side1", "id AS id1", "hub_side AS side2", "hub AS id2")
         return hubs, checkpoint(self._accepted(self._with_grams(candidates)).selectExpr("id1 AS id", "id2 AS hub"))
 
@@ -186,6 +190,16 @@ class SimilarityJoin:
         return self._scoring.keep_accepted(candidates, per_field(self._scoring, self._scoring.names, _DICE))
 
 
+def _partner_sides(any_stored: bool, among_probes: bool) -> Column:
+    """The sides whose strong signatures a signature has to be found by."""
+    if not any_stored:
+        return F.lit([_PROBE])
+    # A strong signature of a probe finds the stored rows itself.
+    by_probes = F.lit([_PROBE] if among_probes else [])
+    of_probes = F.when(F.col("is_strong"), by_probes).otherwise(F.concat(by_probes, F.lit([_STORED])))
+    return F.when(F.col("side") == _PROBE, of_probes).otherwise(F.lit([_PROBE]))
+
+
 def _in_order(*columns: str) -> list[str]:
     """SQL for ``columns`` of both rows, swapped where needed to put the probe or else the smaller id first."""
     return [f"IF({_IN_ORDER}, {name}{end}, {name}{3 - end}) AS {name}{end}" for name in columns for end in (1, 2)]

@@ -10,6 +10,7 @@ from namesake.operators.keys import Keys, applicant_keys, assign_keys, get_or_cr
 from namesake.operators.numbering import next_id, number_rows
 from namesake.operators.updates import merge_requests
 from namesake.plans.load import append_new_keys
+from namesake.sources.stores import append_missing
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
     APPLICANT,
@@ -32,7 +33,7 @@ CREATED_FLAT_APPLICANT = FLAT_APPLICANT.with_columns("feedid")
 def accept_feed(feed: DataFrame, target: Warehouse) -> DataFrame:
     """Quarantine the invalid deliveries with their reasons, and return the others, cleaned."""
     checked = validate_feed(feed).kept()
-    target.append_missing(FEED_QUARANTINE, checked.rejected)
+    append_missing(target, FEED_QUARANTINE, checked.rejected)
     return checked.accepted
 
 

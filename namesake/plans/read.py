@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from namesake.sources.archives import ENCODING, Archives
 from namesake.sources.landing import Landing
+from namesake.sources.stores import append_missing
 from namesake.sources.text_files import scan_text_files
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import SET_ASIDE
@@ -18,12 +19,12 @@ def read_archives(
 ) -> DataFrame:
     """The records of all zip archives, or those of some ``series``, each with its file, member and record number."""
     archives = Archives.unpack(Landing(quarantine.spark, folder, series).files(), encoding).kept()
-    quarantine.append_missing(SET_ASIDE, archives.set_aside)
+    append_missing(quarantine, SET_ASIDE, archives.set_aside)
     return archives.records
 
 
 def read_text_files(folder: str, quarantine: Warehouse, encoding: str = ENCODING) -> DataFrame:
     """The records of all unpacked files, each with its file name."""
     lines = scan_text_files(quarantine.spark, folder, encoding)
-    quarantine.append_missing(SET_ASIDE, lines.too_wide)
+    append_missing(quarantine, SET_ASIDE, lines.too_wide)
     return lines.records

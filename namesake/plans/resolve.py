@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from namesake.operators import companies
 from namesake.operators.diagnostics import count_resolution
@@ -67,6 +67,12 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
     return figures.asDict()
 
 
+def resolve_in_database(spark: SparkSession, url: str, user: str, password: str) -> dict[str, int]:
+    """Resolve the applicants of a SQL database, and replace the previous run's four result tables there."""
+    database = Database(spark, url, user, password)
+    return resolve_applicants(database, database)
+
+
 def archives_to_companies(
     landing: str,
     target: Store,

@@ -36,6 +36,11 @@ class Store(Source, Protocol):
         """Whether an earlier attempt at the current run already completed its write to ``table``."""
 
 
+def append_missing(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append those of ``rows`` that the table does not hold yet."""
+    store.append(table, rows.select(*table.columns).exceptAll(store.read(table)) if store.exists(table) else rows)
+
+
 def overwrite_all(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     """Overwrite several tables at the same time."""
     run_together(store.spark, *(partial(store.overwrite, table, rows) for table, rows in contents.items()))

@@ -73,10 +73,6 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append")
 
-    def append_missing(self, table: Table, rows: DataFrame) -> None:
-        """Append those of ``rows`` that the table does not hold yet."""
-        self.append(table, rows.select(*table.columns).exceptAll(self.read(table)) if self.exists(table) else rows)
-
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite")
 

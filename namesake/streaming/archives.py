@@ -32,7 +32,7 @@ def watch_landing(inbox: Inbox, target: Warehouse) -> StreamingQuery:
         # The stream tells only which files are new. It passes over empty ones, so those are looked for here.
         landing = Landing(run.spark, inbox.folder)
         empty = landing.empty_files().join(run.read_before_run(SET_ASIDE), "file_name", "left_anti")
-        names = [file.file_name for file in arrived.union(empty.select("file_name")).collect()]
+        names = [file.file_name for file in arrived.union(empty).collect()]
         archives = Archives.unpack(landing.files(names)).kept()
         records = checkpoint(distinct_records(archives.records).withColumn("digest", fingerprint(RAW_COLUMNS)))
         earlier = narrow_to(run.read_before_run(LANDED_SUBMISSIONS).select("digest"), records, ["digest"])

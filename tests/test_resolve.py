@@ -61,7 +61,7 @@ def test_resolving_in_a_database_replaces_the_previous_run(spark):
         database.append(REQUEST, frame(spark, REQUEST, [request]))
         database.append(SIMILARITY, frame(spark, SIMILARITY, [(1005, 1007, "stale", 1.0)]))
         database.append(RESOLVED_REQUEST, frame(spark, RESOLVED_REQUEST, [{"requestid": 2, "uapplicantid": 1001}]))
-        resolve.resolve_applicants(database, database)
+        resolve.resolve_in_database(spark, database.url, database.user, database.password)
         found = published.applicants_with_company_requests(database).select(*LABELS.columns, "company_requests")
         assert bag(found) == bag((*ids, int(ids[1] == 1001)) for ids in brute_force.GRAPH.labels(applicants).items())
         assert bag(database.read(APPLICANT)) == picked(applicants, APPLICANT.columns)

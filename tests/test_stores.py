@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from namesake.runtime import shared_folder
 from namesake.sources.database import Database, embedded_database
+from namesake.sources.stores import append_missing
 from namesake.tables import APPLICANT, CONTACT, LABELS, REQUEST, SIMILARITY
 from tests.samples import HUGE_ID, applicant
 from tests.support import Stopped, bag, final_plan, frame, picked, stopping
@@ -19,7 +20,7 @@ from tests.support import Stopped, bag, final_plan, frame, picked, stopping
 def test_a_warehouse_shows_only_complete_writes(spark, warehouse):
     assert not warehouse.exists(LABELS) and warehouse.read(LABELS).collect() == []
     warehouse.append(LABELS, frame(spark, LABELS, [(1, 1)]))
-    warehouse.append_missing(LABELS, frame(spark, LABELS, [(1, 1), (2, 1)]))
+    append_missing(warehouse, LABELS, frame(spark, LABELS, [(1, 1), (2, 1)]))
     with pytest.raises(Stopped):
         stopping(warehouse, LABELS).overwrite(LABELS, frame(spark, LABELS, [(3, 3)]))
     before = warehouse.read(LABELS)
