@@ -52,12 +52,13 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: i
     rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(token, {64 - _HASH_BITS}) AS rank"
     vocabulary = places.where(counted).groupBy("token").count().where(f"count >= {min_uses}").selectExpr("token", rank)
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"
+    shared = (F.expr(of_field.format(number, name)) for number, name in enumerate(names))
     gathered = (
         lookup(places, vocabulary, "token")
         .where("rank IS NOT NULL OR rest IS NOT NULL")
         .repartition(tasks, "id")
         .groupBy("id", "side")
-        .agg(F.expr("first(rest, true) AS rest"), *(F.expr(of_field.format(*field)) for field in enumerate(names)))
+        .agg(F.get(F.collect_list("rest"), 0).alias("rest"), *shared)
         .where(" AND ".join(f"size({name}) > 0" for name in names))
         .selectExpr("side", "id", "rest.*", *(f"{_anchored_grams(name)} AS {name}" for name in names))
     )
@@ -105,18 +106,19 @@ def signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str]) -> Dat
     """
     rows = ranked
     for name in keyed:
-        rows = rows.selectExpr("*", f"posexplode({name}_keys) AS ({name}_place, {name}_key)")
-        rows = rows.selectExpr("*", f"int(array_position({name}_anchors, {name}_key)) AS {name}_start")
+        rows = rows.selectExpr("*", f"posexplode({name}_anchors) AS ({name}_skipped, {name}_key)")
+        rows = rows.where(f"{name}_key IS DISTINCT FROM get({name}_anchors, {name}_skipped - 1)")
     parts = (
         "{0}_key",
-        "least({0}_size, size({0}_anchors) - {0}_start + 1) AS {0}_reach",
-        "slice({0}_grams, {0}_start, size({0}_grams)) AS {0}_grams",
+        "least({0}_size, size({0}_anchors) - {0}_skipped) AS {0}_reach",
+        "slice({0}_grams, {0}_skipped + 1, size({0}_grams)) AS {0}_grams",
     )
+    earlier = "slice({0}_keys, 1, int(array_position({0}_keys, {0}_key)) - 1)"
     arrays = {f"{name}_{array}" for name in scoring.names for array in ("keys", "anchors", "grams")}
     rows = rows.selectExpr(
         *(name for name in ranked.columns if name not in arrays),
         *(part.format(name) for name in keyed for part in parts),
-        "concat({}) AS earlier".format(", ".join(f"slice({name}_keys, 1, {name}_place)" for name in keyed)),
+        f"concat({', '.join(map(earlier.format, keyed))}) AS earlier",
     )
     hopeful = scoring.accepts(per_field(scoring, keyed, "2D * {0}_reach / ({0}_size + {0}_reach)"))
     return rows.where(hopeful).withColumn("is_strong", _is_strong(scoring, keyed))
