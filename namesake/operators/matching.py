@@ -12,7 +12,7 @@ from namesake.functions.tokens import contact_tokens
 from namesake.graph.blocks import both_directions
 from namesake.operators.joins import computed_once, lookup, lookup_both, salted_lookup
 from namesake.operators.numbering import first_rows
-from namesake.operators.profiles import Profiles, Repeats, expand_pairs
+from namesake.operators.profiles import Profiles, Repeats
 from namesake.operators.rules import (
     COUNTRY_RULE,
     GRAPH_RULE,
@@ -140,7 +140,7 @@ def cross_zone_matches(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> D
         CASE WHEN zone1.countrycode <=> zone2.countrycode THEN 'state'
              WHEN zone1.state <=> zone2.state THEN 'country'
              ELSE 'both' END AS differs_in"""
-    pairs = expand_pairs(profiles.links().where("zone1 != zone2"), profiles.members)
+    pairs = Repeats(profiles.members).expand_both(profiles.links().where("zone1 != zone2"))
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", differs_in)
 
 
@@ -163,7 +163,7 @@ def _matched_only_by(applicants: DataFrame, rule: MatchRule, other: MatchRule) -
     values = [F.col(name) for name in dices]
     other_score = F.when(other.scoring.passes_floors(values), other.scoring.score(values)).otherwise(0.0)
     pairs = computed_once(profiles.pairs(), **dices).where(~other.scoring.accepts(values))
-    return expand_pairs(pairs.withColumn("other_score", other_score), profiles.members)
+    return Repeats(profiles.members).expand_both(pairs.withColumn("other_score", other_score))
 
 
 def similar_contacts(contacts: DataFrame, labels: DataFrame, scoring: Scoring = SAME_PERSON) -> DataFrame:
@@ -188,7 +188,7 @@ def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE)
     pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
     pairs = pairs.withColumns({name: F.sort_array(F.concat(f"{name}_weights1", f"{name}_weights2")) for name in names})
     dices = [_weighted_dice(F.col(name)) for name in names]
-    pairs = expand_pairs(pairs.withColumn("weighted_value", rule.scoring.score(dices)), profiles.members)
+    pairs = Repeats(profiles.members).expand_both(pairs.withColumn("weighted_value", rule.scoring.score(dices)))
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", "weighted_value")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.runtime import checkpoint
+from namesake.runtime import write_out
 
 # monotonically_increasing_id() counts rows in this many low bits, and has the partition's number above them.
 _ROW_BITS = 33
@@ -37,9 +37,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """Add the column ``name``, counting up from ``start`` in ``order``.
 
     Rows are sorted into ranges and numbered inside each. Only the size of each range is collected, to shift its
-    numbers past those of the ranges before. The checkpoint pins rows to their numbers if a task has to be redone.
+    numbers past those of the ranges before. Writing them out pins rows to their numbers if a task is redone.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = write_out(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"CAST(shiftright({name}, {_ROW_BITS}) AS INT)"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     shifts = []

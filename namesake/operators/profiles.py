@@ -8,7 +8,7 @@ rows has to go back from profiles to all of their members.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from namesake.functions.grams import gram_set
 from namesake.operators.joins import BROADCAST_ROWS, HotKeys, hot_keys, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.similarity import Backbone, SimilarityJoin
-from namesake.runtime import checkpoint, shuffle_partitions
+from namesake.runtime import checkpoint, run_together, shuffle_partitions
 
 # Members of one profile that are paired under one join key.
 MEMBERS_PER_STRIPE = 128
@@ -115,7 +115,9 @@ class Profiles:
 
     def row_pairs(self, threshold: float | None = None) -> DataFrame:
         """All accepted pairs of rows, with ``id1 < id2``."""
-        return expand_pairs(self.pairs(threshold), self.members)
+        spark, members = self.rows.sparkSession, self.members
+        pairs, repeats = run_together(spark, partial(self.pairs, threshold), partial(Repeats, members))
+        return repeats.expand_both(pairs)
 
     def label_rows(self, labels: DataFrame, label: str) -> DataFrame:
         """``id`` and ``label`` of every row, given those of profiles. A profile without one is its own label."""
@@ -158,10 +160,8 @@ class Repeats:
             expanded = spread.join(members, keys, "left").where(f"copies{end} = 1 OR member{end} IS NOT NULL")
         return expanded.withColumn(f"member{end}", F.coalesce(f"member{end}", f"id{end}"))
 
-
-def expand_pairs(pairs: DataFrame, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> DataFrame:
-    """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``."""
-    repeats = Repeats(members, stripe_rows)
-    others = [name for name in pairs.columns if name not in ("id1", "id2", "copies1", "copies2")]
-    expanded = repeats.expand(repeats.expand(pairs, 1), 2).where("id1 != id2 OR member1 < member2")
-    return expanded.selectExpr("least(member1, member2) AS id1", "greatest(member1, member2) AS id2", *others)
+    def expand_both(self, pairs: DataFrame) -> DataFrame:
+        """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``."""
+        others = [name for name in pairs.columns if name not in ("id1", "id2", "copies1", "copies2")]
+        expanded = self.expand(self.expand(pairs, 1), 2).where("id1 != id2 OR member1 < member2")
+        return expanded.selectExpr("least(member1, member2) AS id1", "greatest(member1, member2) AS id2", *others)

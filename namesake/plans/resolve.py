@@ -94,13 +94,15 @@ def resolve_contacts(contacts: DataFrame, labels: DataFrame, target: Store) -> N
 def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> None:
     """Label those ``applicants`` that the stored labels lack, scoring only the pairs that they are in.
 
+    The stored labels are those of the last update, or else of the last full resolution, if there is either.
     A newcomer can join stored companies. The ids that this retires are kept, each with the id that stands for it
     today, and ``old_uapplicantid`` in the label table holds every applicant's label from before the update.
     """
-    if not target.exists(LABELS):
+    stored = next(filter(target.exists, (LABELS, RESOLVED_APPLICANT)), None)
+    if stored is None:
         target.overwrite(LABELS, companies.company_labels(applicants, rule))
         return
-    labels = target.read(LABELS)
+    labels = target.read(stored).select(*LABELS.columns)
     known = checkpoint(applicants.join(labels, "applicantid", "left"))
     new = rule.profile(known.where("uapplicantid IS NULL"))
     old = rule.profile(known.where("uapplicantid IS NOT NULL"))

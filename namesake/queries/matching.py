@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake.operators import blocking, matching
 from namesake.operators.minhash import approximate_links
-from namesake.operators.profiles import expand_pairs
+from namesake.operators.profiles import Repeats
 from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, LEGACY_GRAPH_RULE
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def similarity_edges(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similarity_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all pairs that are strong enough to merge, found by MinHash, with their exact scores."""
     profiles = GRAPH_RULE.profile(Export(spark, folder).read(APPLICANT))
-    pairs = expand_pairs(profiles.with_self_pairs(approximate_links(profiles)), profiles.members)
+    pairs = Repeats(profiles.members).expand_both(profiles.with_self_pairs(approximate_links(profiles)))
     return pairs.selectExpr(*matching.APPLICANT_IDS, "score AS value")
 
 

@@ -77,10 +77,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_out(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, through a Parquet table, for the state of a loop.
+    """Like :func:`checkpoint`, through a Parquet table: for the state of a loop, or a wide result of joins.
 
-    A checkpoint inherits the size estimate of its plan, and such estimates multiply with every join of every
-    pass. A written table is planned from its true size.
+    A checkpoint inherits the size estimate of its plan, and such estimates multiply with every join. A written table
+    is planned from its true size, and can be read one column at a time.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)

@@ -34,7 +34,8 @@ class Warehouse:
     """The tables under ``root``, on any file system that Spark can reach.
 
     Under a ``run`` name, each table is written at most once: a write that an earlier attempt at that run has
-    completed is skipped. That is what lets a stopped job or a replayed stream batch simply start over.
+    completed is skipped. That lets a stopped job or a replayed stream batch simply start over, as long as its input
+    is the same.
     """
 
     spark: SparkSession

@@ -90,6 +90,14 @@ def test_updates_give_the_labels_of_a_full_resolution_and_track_retired_ids(spar
     assert bag(warehouse.read(resolve.RETIRED_COMPANIES)) == bag(retired.items())
 
 
+def test_the_first_update_starts_from_a_published_resolution(spark, warehouse):
+    rows = [samples.applicant(1, "ALPHA"), samples.applicant(2, "BETA"), samples.applicant(3, "BETA INC")]
+    merged_by_hand = [row | {"uapplicantid": 1} for row in rows[:2]]
+    warehouse.append(RESOLVED_APPLICANT, frame(spark, RESOLVED_APPLICANT, merged_by_hand))
+    resolve.update_resolution(frame(spark, APPLICANT, rows), warehouse)
+    assert bag(warehouse.read(LABELS)) == bag([(1, 1), (2, 1), (3, 1)])
+
+
 def test_there_is_one_canonical_contact_per_company_and_name(spark, warehouse):
     contacts = frame(spark, CONTACT, [(5, "BO", 1), (4, "BO", 2), (6, "", 2), (7, None, 1), (8, "BO", 9), (9, "BO", 3)])
     resolve.resolve_contacts(contacts, frame(spark, LABELS, [(1, 1), (2, 1), (3, 3)]), warehouse)
