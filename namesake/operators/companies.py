@@ -65,7 +65,7 @@ def company_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataF
 def approximate_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """Labels from MinHash links. They may split a few companies, but merge none that the exact ones keep apart."""
     profiles = rule.profile(applicants)
-    return MatchGraph(profiles, checkpoint(approximate_links(profiles, only_connect=True))).labels
+    return MatchGraph(profiles, approximate_links(profiles, only_connect=True)).labels
 
 
 def labels_from_edges(applicants: DataFrame, edges: DataFrame) -> DataFrame:

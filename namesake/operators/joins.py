@@ -69,7 +69,8 @@ def _names(on: str | Sequence[str]) -> list[str]:
 
 def broadcast_if_small(table: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a narrow, checkpointed table for broadcast if its counted rows allow that. Otherwise it is shuffled."""
-    return F.broadcast(table) if (table.count() if count is None else count) <= BROADCAST_ROWS else table
+    count = table.count() if count is None else count
+    return F.broadcast(table) if count <= BROADCAST_ROWS else table.hint("merge")
 
 
 def suffixed(rows: DataFrame, suffix: int | str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Approximate matching by MinHash (Broder 1997): no pass to count tokens, and only ids are shuffled.
+"""Approximate matching by MinHash (Broder 1997): no pass to count tokens, and rows meet without their grams.
 
 A *band* draws one gram of each field at random, the same way for every row, and two rows become candidates if they
 draw the same grams in some band. Candidates are scored exactly, so a pair can be missed but never invented.
+
+Most true pairs are far more alike than the threshold demands, and a few bands find them. Every pair found had a known
+chance of being missed, so the pairs found tell how many are still missing (Horvitz and Thompson 1952). Further bands
+are spent only if that could be too many.
 """
 
 from __future__ import annotations
@@ -12,15 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
-from namesake.operators.joins import bucket_join, lookup, lookup_both
+from namesake.operators.joins import broadcast_if_small, bucket_join, lookup, lookup_both
 from namesake.operators.profiles import Profiles
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import BLOCK_HASH
-from namesake.operators.similarity import PROFILES_PER_TASK, SimilarityJoin
+from namesake.operators.similarity import PROFILES_PER_TASK, STRIPE_ROWS, SimilarityJoin
 from namesake.runtime import checkpoint, tasks_for
 
 # More rows than this in one bucket have drawn only common words. The exact join sorts those out far more cheaply.
-CROWDED_ROWS = 200
+CROWDED_ROWS = STRIPE_ROWS
+# Crowds are spotted by counting one row in this many. One that is overlooked costs time, but no pair.
+_SCOUT_ONE_IN = 10
+# The margin on the allowed loss: a factor on the chance to miss a pair, and a number of standard deviations.
+_SAFETY_FACTOR = 5
+_LINKS_TO_JUDGE_BY = 200
 
 
 def bands_needed(scoring: Scoring, miss_chance: float) -> int:
@@ -37,32 +46,85 @@ def bands_needed(scoring: Scoring, miss_chance: float) -> int:
 
 
 def approximate_links(
-    profiles: Profiles, miss_chance: float = 0.01, only_connect: bool = False, crowded_rows: int = CROWDED_ROWS
+    profiles: Profiles, allowed_loss: float = 0.05, only_connect: bool = False, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
-    """Nearly all of ``profiles.links()``, the same on every run. Pairs with equal gram sets are never missed.
+    """All but at most about ``allowed_loss`` of ``profiles.links()``, checkpointed and the same on every run.
 
-    With ``only_connect``, a crowd of near copies gets just enough links to hold it together.
+    Pairs with equal gram sets are never missed. With ``only_connect``, a crowd of near copies gets just enough links
+    to hold it together.
     """
+    bands = range(bands_needed(profiles.scoring, allowed_loss / _SAFETY_FACTOR))
+    half = math.ceil(len(bands) / 2)
+    links = checkpoint(_links_in(bands[:half], profiles, only_connect, crowded_rows))
+    if half == len(bands) or _loss_is_within(allowed_loss, links, profiles.scoring, half):
+        return links
+    return checkpoint(links.union(_links_in(bands[half:], profiles, only_connect, crowded_rows)).distinct())
+
+
+def _loss_is_within(allowed_loss: float, links: DataFrame, scoring: Scoring, bands: int) -> bool:
+    """Whether the pairs of rows that ``bands`` bands missed are safely few, even beside the merges that were found."""
+    per_band = " * ".join(f"{name} / (2 - {name})" for name in scoring.dice_columns)
+    found = links.selectExpr("id2", "double(copies1) * copies2 AS pairs", f"pow(1 - {per_band}, {bands}) AS miss")
+    missed = "sum(pairs * miss / (1 - miss))"
+    deviation = "sqrt(sum(pairs * pairs * miss / pow(1 - miss, 2)))"
+    verdict = f"{missed} + {_SAFETY_FACTOR} * {deviation} <= {allowed_loss} * count(DISTINCT id2)"
+    return bool(found.selectExpr(f"count(*) >= {_LINKS_TO_JUDGE_BY} AND {verdict}").first()[0])
+
+
+def _links_in(bands: range, profiles: Profiles, only_connect: bool, crowded_rows: int) -> DataFrame:
     scoring = profiles.scoring
-    grams = profiles.distinct.select("id", "block", "copies", *(gram_set(name).alias(name) for name in scoring.names))
-    draws = ", ".join(f"array_min(transform({name}, gram -> xxhash64(band, gram)))" for name in scoring.names)
-    every_band = f"explode(sequence(1, {bands_needed(scoring, miss_chance)})) AS band"
-    bands = grams.selectExpr("*", f"{BLOCK_HASH} AS block_hash").selectExpr("*", every_band)
-    buckets = checkpoint(bands.selectExpr("id", f"xxhash64(block_hash, {draws}) AS bucket"))
-    crowded = checkpoint(buckets.groupBy("bucket").count().where(F.col("count") > crowded_rows).select("bucket"))
-    tasks = tasks_for(grams.sparkSession, grams.count(), PROFILES_PER_TASK)
-
-    if crowded.count() == 0:
-        candidates = _sharing_a_bucket(buckets, tasks)
-    else:
+    sketches = checkpoint(_sketches(profiles, bands))
+    tasks = tasks_for(sketches.sparkSession, sketches.count(), PROFILES_PER_TASK)
+    buckets = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    scouted = buckets.where(f"pmod(xxhash64(id), {_SCOUT_ONE_IN}) = 0").groupBy("bucket").count()
+    crowded = checkpoint(scouted.where(f"count * {_SCOUT_ONE_IN} > {crowded_rows}").select("bucket"))
+    if count := crowded.count():
+        crowded = broadcast_if_small(crowded, count)
         in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct().hint("merge")
         join = SimilarityJoin.within(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
         exact = (join.backbone().pairs if only_connect else join.pairs()).select("id1", "id2")
-        candidates = _sharing_a_bucket(lookup(buckets, crowded, "bucket", "left_anti"), tasks).union(exact)
-    candidates = lookup_both(candidates.distinct(), grams, "id").where("block1 = block2")
-    links = scoring.keep_accepted(candidates, [dice(f"{name}1", f"{name}2") for name in scoring.names])
+        candidates = _candidates(lookup(buckets, crowded, "bucket", "left_anti"), scoring, tasks).union(exact)
+    else:
+        candidates = _candidates(buckets, scoring, tasks)
+    pairs = lookup_both(candidates.distinct(), profiles.distinct, "id").where("block1 = block2")
+    pairs = pairs.withColumns({f"{name}{end}": gram_set(f"{name}{end}") for name in scoring.names for end in (1, 2)})
+    links = scoring.keep_accepted(pairs, [dice(f"{name}1", f"{name}2") for name in scoring.names])
     return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
 
 
-def _sharing_a_bucket(buckets: DataFrame, tasks: int) -> DataFrame:
-    return bucket_join(buckets, buckets, F.expr("id1 < id2"), tasks).select("id1", "id2")
+def _sketches(profiles: Profiles, bands: range) -> DataFrame:
+    """Per profile its ``buckets``, one per band, and per field its number of grams and a 64-bit map of them.
+
+    A repeated gram is counted each time. That changes no draw, and only loosens the bound on a pair's score.
+    """
+    names = profiles.scoring.names
+    alone, with_next = "xxhash64(block, token)", "xxhash64(block, token, get(tokens, place + 1))"
+    grams = (
+        profiles.distinct.selectExpr("id", f"{BLOCK_HASH} AS block", *names)
+        .selectExpr("id", "block", f"posexplode(array({', '.join(names)})) AS (field, tokens)")
+        .selectExpr("*", "posexplode(tokens) AS (place, token)")
+        .selectExpr("*", f"posexplode(array({alone}, {with_next})) AS (further_tokens, gram)")
+        .where("place + further_tokens < size(tokens)")
+    )
+
+    def per_field(aggregate: str) -> list[str]:
+        return [f"{aggregate} FILTER (WHERE field = {number})" for number in range(len(names))]
+
+    buckets = (f"xxhash64({', '.join(per_field(f'min(xxhash64(gram, {band}))'))})" for band in bands)
+    summaries = {"size": "count(*)", "bits": "bit_or(shiftleft(1L, int(gram & 63)))"}
+    return grams.groupBy("id").agg(
+        F.expr(f"array({', '.join(buckets)}) AS buckets"),
+        *(
+            F.expr(f"{value} AS {name}_{kind}")
+            for kind, aggregate in summaries.items()
+            for name, value in zip(names, per_field(aggregate))
+        ),
+    )
+
+
+def _candidates(buckets: DataFrame, scoring: Scoring, tasks: int) -> DataFrame:
+    """Pairs that share a bucket and might be accepted. Each bit in which their maps differ is a gram not shared."""
+    sizes = "({0}_size1 + {0}_size2)"
+    bound = f"({sizes} - bit_count({{0}}_bits1 ^ {{0}}_bits2)) / {sizes}"
+    hopeful = scoring.accepts([F.expr(bound.format(name)) for name in scoring.names])
+    return bucket_join(buckets, buckets, F.expr("id1 < id2") & hopeful, tasks).select("id1", "id2")

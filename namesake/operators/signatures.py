@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import lookup
+from namesake.operators.joins import broadcast_if_small, lookup
 from namesake.operators.scoring import Scoring
+from namesake.runtime import checkpoint
 
 # By way of JSON, because a hash of the block itself would skip its nulls and confuse (CA, null) with (null, CA).
 BLOCK_HASH = "xxhash64(to_json(struct(block)))"
@@ -37,25 +38,35 @@ def least_rank(uses: int) -> int:
     return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _HASH_BITS
 
 
-def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: int, tasks: int) -> DataFrame:
+def rank_tokens(rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Column | None = None) -> DataFrame:
     """Replace the token columns ``names`` by what signatures are made from, and drop rows that can have no partner.
 
-    ``side`` and ``id`` identify a row. A token can be shared if the rows that meet the condition ``counted`` use it
-    ``min_uses`` times or more. Its *rank* is one number that sorts by that frequency and identifies the token, and a
-    gram's *anchor* is the lowest rank among its tokens.
+    ``side`` and ``id`` identify a row. A token can be shared if it is used twice, or, given ``is_probe``, if a probe
+    uses it. Its *rank* is one number that sorts by those uses and identifies the token, and a gram's *anchor* is the
+    lowest rank among its tokens.
 
     ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted by anchor. All three leave out
     what cannot be shared, while ``_size`` counts all grams.
     """
-    places = _token_places(rows, names)
+    # The rest of a row rides along with its tokens, which spares a join when they are gathered again.
+    if is_probe is None:
+        # Most rows share something, so it rides once, on the first token.
+        places = _token_places(rows, names, carries_rest="field + place = 0")
+        uses, needed = places.groupBy("token").count().where("count > 1"), "rank IS NOT NULL OR rest IS NOT NULL"
+    else:
+        # Few rows share anything with a probe. Riding on each token of the first field keeps the others unshuffled.
+        places = _token_places(rows, names, carries_rest="field = 0")
+        uses, needed = places.where(is_probe).groupBy("token").count(), "rank IS NOT NULL"
     level = f"bigint({_LEVELS_PER_DOUBLING} * log2(count))"
     rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(token, {64 - _HASH_BITS}) AS rank"
-    vocabulary = places.where(counted).groupBy("token").count().where(f"count >= {min_uses}").selectExpr("token", rank)
+    vocabulary = uses.selectExpr("token", rank)
+    if is_probe is not None:
+        vocabulary = broadcast_if_small(checkpoint(vocabulary))
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"
     shared = (F.expr(of_field.format(number, name)) for number, name in enumerate(names))
     gathered = (
         lookup(places, vocabulary, "token")
-        .where("rank IS NOT NULL OR rest IS NOT NULL")
+        .where(needed)
         .repartition(tasks, "id")
         .groupBy("id", "side")
         .agg(F.get(F.collect_list("rest"), 0).alias("rest"), *shared)
@@ -66,8 +77,8 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], counted: str, min_uses: i
     return gathered.selectExpr("*", *(array.format(name) for name in names for array in arrays)).drop(*names)
 
 
-def _token_places(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per token. The ``rest`` of a row rides on its first token, which spares a join when they are gathered."""
+def _token_places(rows: DataFrame, names: Sequence[str], carries_rest: str) -> DataFrame:
+    """One row per token, with the ``rest`` of its row where the condition ``carries_rest`` holds."""
     others = [name for name in rows.columns if name not in ("side", "id", *names)]
     rest = F.struct(*others, *(F.size(gram_set(name)).alias(f"{name}_size") for name in names))
     return (
@@ -80,7 +91,7 @@ def _token_places(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             "field",
             "place",
             "xxhash64(block_hash, field, word) AS token",
-            "IF(field + place = 0, rest, NULL) AS rest",
+            f"IF({carries_rest}, rest, NULL) AS rest",
         )
     )
 

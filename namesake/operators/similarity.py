@@ -93,9 +93,8 @@ class SimilarityJoin:
         self._crowding_rank = least_rank(crowding_uses)
 
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
-        min_uses = 2 if stored is None else 1
-        ranked = rank_tokens(rows.selectExpr("*", is_long), names, f"side = {_PROBE}", min_uses, self._tasks)
-        self._ranked = checkpoint(ranked)
+        is_probe = None if stored is None else F.col("side") == _PROBE
+        self._ranked = checkpoint(rank_tokens(rows.selectExpr("*", is_long), names, self._tasks, is_probe))
         may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
 

@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from namesake.operators import minhash
 from namesake.operators.minhash import approximate_links, bands_needed
 from namesake.operators.rules import GRAPH_RULE
 from namesake.queries import companies, matching, submissions
+from namesake.sources.stores import Export
 from namesake.tables import APPLICANT, APPLICANT_COLUMNS, PERSON_COLUMNS, RAW_SUBMISSIONS
 from tests import brute_force
-from tests.support import bag, picked, stored
+from tests.samples import applicant
+from tests.support import bag, frame, picked, stored
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,21 @@ def test_crowded_buckets_are_handed_to_the_exact_join(export):
     assert bag(approximate_links(profiles)) <= bag(approximate_links(profiles, crowded_rows=2)) <= bag(profiles.links())
 
 
+def test_more_bands_are_spent_when_all_pairs_lie_on_the_threshold(spark):
+    rows = [applicant(2 * pair + end, f"A{pair} {'AB'[end]}{pair}") for pair in range(1000) for end in (0, 1)]
+    found = approximate_links(GRAPH_RULE.profile(frame(spark, APPLICANT, rows)))
+    assert 980 <= found.where("id2 = id1 + 1 AND score = 0.7").count() == found.count() <= 1000
+
+
+def test_half_of_the_bands_do_for_ordinary_data(spark, data_dir, monkeypatch):
+    spent, links_in = [], minhash._links_in
+    monkeypatch.setattr(minhash, "_links_in", lambda bands, *rest: spent.extend(bands) or links_in(bands, *rest))
+    profiles = GRAPH_RULE.profile(Export(spark, str(data_dir / "sf0.1")).read(APPLICANT))
+    found, links = bag(approximate_links(profiles)), bag(profiles.links())
+    assert len(spent) == 9
+    assert found <= links and found.total() >= 0.95 * links.total()
+
+
 def test_the_number_of_bands_follows_from_the_threshold():
     assert [bands_needed(GRAPH_RULE.scoring.at(threshold), 0.01) for threshold in (0.7, 0.9, 1.0)] == [17, 5, 1]
     with pytest.raises(ValueError):
