@@ -64,9 +64,12 @@ def _undo_moves(labels: DataFrame, moves: list[DataFrame]) -> DataFrame:
 
 
 @runs_in_tasks
-def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook the larger root of every edge under the smaller, flatten the trees, and repeat."""
-    ids, ends = np.unique(edges[["id1", "id2"]].to_numpy(), return_inverse=True)
+def smallest_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a two-column array of edges, and the smallest id that each can reach.
+
+    The larger root of every edge is hooked under the smaller and the trees are flattened, until no edge is left.
+    """
+    ids, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(ids))
     while len(ends):
@@ -75,4 +78,9 @@ def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"graph": edges["graph"].iat[0], "id": ids, "component": ids[root]})
+    return ids, ids[root]
+
+
+def _label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
+    ids, components = smallest_reachable(edges[["id1", "id2"]].to_numpy())
+    return pd.DataFrame({"graph": edges["graph"].iat[0], "id": ids, "component": components})

@@ -9,49 +9,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.hashing import row_hash
-from namesake.runtime import checkpoint, tasks_for
+from namesake.runtime import checkpoint
 
 # The most rows that are ever broadcast explicitly. Such rows hold only a few numbers or codes.
 BROADCAST_ROWS = 1_000_000
-# A key with more rows than this is hot. The limits below bound the copies that salting makes to a million rows.
+# The rows of a key that one salt takes: this many, or so many more that all hot keys together need _MOST_SALTS.
 ROWS_PER_SALT = 2000
-_MOST_HOT_KEYS, _MOST_SALTS = 100, 10_000
+_MOST_SALTS = 100_000
 _TILES_PER_TASK = 100
 
 
-class HotKeys(NamedTuple):
-    """The hashes of the join keys that hold the most rows, and over how many tasks each of them is to be spread."""
+def hot_keys(rows: DataFrame, on: str | Sequence[str], counted_in: str | None = None) -> DataFrame | None:
+    """The hash of every value of ``on`` that needs more than one salt, and their number. None if there is none.
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    If ``rows`` are already grouped by ``on``, ``counted_in`` names their count. Every key listed holds more than one
+    part in ``_MOST_SALTS`` of the counted rows, so the table has fewer rows than that and may be broadcast.
+    """
+    key = row_hash(_names(on)).alias("_hot_key")
+    counts = rows.select(key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key).count()
+    busy = counts.where(f"count > {ROWS_PER_SALT}")
+    total = busy.agg(F.sum("count")).first()[0]
+    if total is None:
+        return None
+    share = max(ROWS_PER_SALT, total / _MOST_SALTS)
+    salts = F.ceil(F.max("count") / share).cast("int").alias("_salts")
+    return F.broadcast(checkpoint(busy.where(F.col("count") > share).groupBy("_hot_key").agg(salts)))
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str], counted_in: str | None = None) -> HotKeys:
-    """The hot values of ``on`` in ``rows``. If those are already grouped by it, ``counted_in`` names their count."""
-    key = row_hash(_names(on)).alias("key")
-    counts = rows.select(key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key).count()
-    hottest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()
-    if not hottest:
-        return HotKeys()
-    hashes, sizes = zip(*hottest)
-    return HotKeys(hashes, min(tasks_for(rows.sparkSession, sizes[0], ROWS_PER_SALT), _MOST_SALTS))
+def with_salts(rows: DataFrame, on: Sequence[str], hot: DataFrame, by: Sequence[str] | None) -> DataFrame:
+    """Add ``_salt``: one of its key's salts chosen ``by`` these columns, or without them a copy for each salt."""
+    marked = rows.join(hot, row_hash(on) == F.col("_hot_key"), "left")
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.hash(*by), salts) if by else F.explode(F.sequence(F.lit(0), salts - 1))
+    return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys = HotKeys()
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to the row of ``table`` that is equal in the columns ``on``, null equal to null.
 
-    The rows of ``hot`` keys are salted by all their columns, and their row of ``table`` is copied for every salt.
-    Any other skew is left to adaptive execution. For a null-safe condition Spark shuffles both sides afresh, even
-    one that was just grouped by these columns, and that is the shape in which it can split an oversized partition.
+    The rows of ``hot`` keys are salted by ``salt_by``, or else by all their columns, and their row of ``table`` is
+    copied for every salt. Any other skew is left to adaptive execution. For a null-safe condition Spark shuffles both
+    sides afresh, even one that was just grouped by these columns, and in that shape it can split a large partition.
     """
     keys = _names(on)
-    if hot.hashes:
-        is_hot = row_hash(keys).isin(*hot.hashes)
-        salts = F.when(is_hot, hot.salts).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hot is not None:
+        rows, table = with_salts(rows, keys, hot, salt_by or rows.columns), with_salts(table, keys, hot, None)
         keys.append("_salt")
     hidden = {name: f"_{name}_of_table" for name in keys}
     condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in hidden.items()))

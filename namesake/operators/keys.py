@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import HotKeys, hot_keys, lookup, salted_lookup
+from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.operators.numbering import ascending, next_id, number_rows
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, REQUEST, REQUEST_COLUMNS
@@ -55,7 +55,7 @@ class Keys:
 
     applicants: DataFrame
     contacts: DataFrame
-    hot_people: HotKeys
+    hot_people: DataFrame | None
 
     def attach(self, records: DataFrame) -> DataFrame:
         """Replace the applicant columns and ``contact`` by the two ids, in a single join of ``records``."""

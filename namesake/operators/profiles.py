@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import BROADCAST_ROWS, HotKeys, hot_keys, lookup, suffixed
+from namesake.operators.joins import BROADCAST_ROWS, hot_keys, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.similarity import Backbone, SimilarityJoin
 from namesake.runtime import checkpoint, run_together, shuffle_partitions
@@ -70,13 +70,13 @@ class Profiles:
         )
 
     @cached_property
-    def _hot_profiles(self) -> HotKeys:
+    def _hot_profiles(self) -> DataFrame | None:
         # Copies compress so well that adaptive execution, which goes by bytes, would overlook their partition.
         return hot_keys(self.distinct, self._columns, "copies")
 
     def to_members(self, values: DataFrame, how: str = "left") -> DataFrame:
         """The :attr:`members`, each with its profile's row of ``values``, which is keyed by ``id``."""
-        hot = hot_keys(self.distinct, "id", "copies") if self._hot_profiles.hashes else HotKeys()
+        hot = None if self._hot_profiles is None else hot_keys(self.distinct, "id", "copies")
         return lookup(self.members, values, "id", how, hot)
 
     def grams(self, distinct: bool = False) -> DataFrame:
