@@ -36,7 +36,7 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str], counted_in: str | None =
     return F.broadcast(checkpoint(busy.where(F.col("count") > share).groupBy("_hot_key").agg(salts)))
 
 
-def with_salts(rows: DataFrame, on: Sequence[str], hot: DataFrame, by: Sequence[str] | None) -> DataFrame:
+def _with_salts(rows: DataFrame, on: Sequence[str], hot: DataFrame, by: Sequence[str] | None) -> DataFrame:
     """Add ``_salt``: one of its key's salts chosen ``by`` these columns, or without them a copy for each salt."""
     marked = rows.join(hot, row_hash(on) == F.col("_hot_key"), "left")
     salts = F.coalesce("_salts", F.lit(1))
@@ -51,20 +51,23 @@ def lookup(
     how: str = "left",
     hot: DataFrame | None = None,
     salt_by: Sequence[str] = (),
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the row of ``table`` that is equal in the columns ``on``, null equal to null.
 
     The rows of ``hot`` keys are salted by ``salt_by``, or else by all their columns, and their row of ``table`` is
     copied for every salt. Any other skew is left to adaptive execution. For a null-safe condition Spark shuffles both
     sides afresh, even one that was just grouped by these columns, and in that shape it can split a large partition.
+    ``strategy`` is a join hint.
     """
     keys = _names(on)
     if hot is not None:
-        rows, table = with_salts(rows, keys, hot, salt_by or rows.columns), with_salts(table, keys, hot, None)
+        rows, table = _with_salts(rows, keys, hot, salt_by or rows.columns), _with_salts(table, keys, hot, None)
         keys.append("_salt")
     hidden = {name: f"_{name}_of_table" for name in keys}
     condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in hidden.items()))
-    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop("_salt", *hidden.values())
+    table = table.withColumnsRenamed(hidden)
+    return rows.join(table.hint(strategy) if strategy else table, condition, how).drop("_salt", *hidden.values())
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -86,10 +89,31 @@ def suffixed(rows: DataFrame, suffix: int | str) -> DataFrame:
     return rows.toDF(*(f"{name}{suffix}" for name in rows.columns))
 
 
+def balanced_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] = (),
+    count: int | None = None,
+) -> DataFrame:
+    """:func:`lookup` in a narrow, stored table: broadcast if its ``count`` allows that, and else with salted keys."""
+    if (table.count() if count is None else count) > BROADCAST_ROWS:
+        return lookup(rows, table, on, how, hot_keys(rows, on), salt_by, "merge")
+    if any(rows.schema[name].nullable for name in _names(on)):
+        return lookup(rows, F.broadcast(table), on, how)
+    # Without the null-safe condition, a single number is looked up several times faster.
+    return rows.join(F.broadcast(table), _names(on), how)
+
+
 def lookup_both(pairs: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Add the columns of ``table`` for both ends of a pair, ``<on>1`` and ``<on>2``, with the same suffixes."""
+    """Add the columns of ``table`` for both ends of a pair, ``<on>1`` and ``<on>2``, with the same suffixes.
+
+    The pairs are read once more, to find and salt their hubs, so they should be cheap or checkpointed.
+    """
+    hubs = hot_keys(pairs.select(F.explode(F.array(f"{on}1", f"{on}2")).alias(on)), on)
     for end in (1, 2):
-        pairs = lookup(pairs, suffixed(table, end), f"{on}{end}", how)
+        pairs = lookup(pairs, suffixed(table, end), f"{on}{end}", how, hubs, [f"{on}{3 - end}"])
     return pairs
 
 

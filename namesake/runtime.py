@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# The property of a thread that names the folder for its step tables. Threads that it starts inherit it.
+_STEP_FOLDER = "namesake.stepFolder"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -51,6 +56,17 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would otherwise take some of its characters as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path as that takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -82,9 +98,29 @@ def write_out(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and such estimates multiply with every join. A written table
     is planned from its true size, and can be read one column at a time.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or shared_folder(spark)
+    path = f"{folder}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Give the tables of :func:`write_out` in this block a new folder, and remove that folder when the block ends.
+
+    The block must store its results elsewhere. This keeps a stream or a pipeline from filling the shared folder.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "steps")
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    context.setLocalProperty(_STEP_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
+        file_system.delete(path, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -9,7 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesake.runtime import run_together
+from namesake.runtime import literal_path, run_together
 from namesake.tables import Table
 
 
@@ -66,4 +66,4 @@ class Export:
         return self.spark.read.parquet(self._path(table))
 
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.export_name}.parquet"
+        return literal_path(f"{self.folder}/{table.export_name}.parquet")

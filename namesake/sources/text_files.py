@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import codecs
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.delimited import header_layout
-from namesake.operators.joins import lookup
-from namesake.runtime import checkpoint
+from namesake.operators.joins import hot_keys, lookup
+from namesake.runtime import checkpoint, literal_path
 from namesake.sources.archives import ENCODING
 from namesake.sources.landing import scanned_file_name
 from namesake.sources.records import Lines
@@ -22,17 +24,47 @@ def decode_single_bytes(content: Column, encoding: str) -> Column:
 
 def scan_text_files(spark: SparkSession, folder: str, encoding: str = ENCODING) -> Lines:
     """The records of all files under ``folder``. The first non-empty line of each file is its own header."""
-    scan = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
-    text = decode_single_bytes(F.col("value").cast("binary"), encoding)
+    scan = spark.read.option("recursiveFileLookup", True).text(literal_path(folder), lineSep="\n")
     # The checkpoint makes sure that the search for headers and the records see the same line numbers.
-    lines = checkpoint(
-        scan.select(
-            scanned_file_name().alias("file_name"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.regexp_replace(text, r"\r\z", "").alias("line"),
-        ).where("line != ''")
+    lines = checkpoint(scan.select(
+        scanned_file_name().alias("file_name"),
+        "_metadata.file_size",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.octet_length("value").alias("bytes"),
+        decode_single_bytes(F.col("value").cast("binary"), encoding).alias("text"),
+    ))
+    files = checkpoint(_survey_files(lines, encoding))
+    located = lookup(lines, files, "file_name", "inner", hot_keys(files, "file_name", "lines"), ["place"])
+    line = F.when(F.col("place") == F.col("unended_place"), F.col("text")).otherwise(_without_return("text"))
+    return Lines(located.withColumn("line", line).where("place > header_place AND line != ''"), ("file_name",))
+
+
+def _without_return(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
+def _survey_files(lines: DataFrame, encoding: str) -> DataFrame:
+    """Per file its ``lines``, its header's place and ``layout``, and the place of a last line that no LF ends.
+
+    Spark's reader swallows a leading UTF-8 byte order mark, which in this encoding is three characters of text, and
+    does not tell how the last line ended. Both show in how far the lines, with one LF each, are from the file's size.
+    """
+    filled_place = F.when(_without_return("text") != "", F.col("place"))
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.expr("max(file_size) - sum(bytes + 1) AS unread"),
+        F.max("place").alias("last_place"),
+        F.min_by(F.struct("place", "text"), "place").alias("first"),
+        F.min_by(F.struct("place", "text"), filled_place).alias("filled"),
+    )
+    mark = len(codecs.BOM_UTF8)
+    had_mark, is_unended = F.col("unread").isin(mark, mark - 1), F.col("unread").isin(-1, mark - 1)
+    marked = F.concat(decode_single_bytes(F.lit(codecs.BOM_UTF8), encoding), "first.text")
+    header = F.when(had_mark, F.col("first").withField("text", marked)).otherwise(F.col("filled"))
+    return files.select(
+        "file_name",
+        "lines",
+        header["place"].alias("header_place"),
+        header_layout(_without_return(header["text"])).alias("layout"),
+        F.when(is_unended, F.col("last_place")).alias("unended_place"),
     )
-    first_line = F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
-    headers = lines.groupBy("file_name").agg(*first_line)
-    layouts = headers.select("file_name", "header_place", header_layout(F.col("header")).alias("layout"))
-    return Lines(lookup(lines, layouts, "file_name", "inner").where("place != header_place"), ("file_name",))

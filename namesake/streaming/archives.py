@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake.functions.hashing import fingerprint
 from namesake.operators.cleaning import clean, distinct_records
 from namesake.operators.joins import narrow_to
-from namesake.runtime import checkpoint
+from namesake.runtime import checkpoint, literal_path
 from namesake.sources.archives import Archives
-from namesake.sources.landing import Landing, scanned_file_name
+from namesake.sources.landing import IN_ROW_BYTES, Landing, scanned_files
 from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming.batches import Inbox
@@ -20,24 +22,28 @@ from namesake.tables import RAW_COLUMNS, SET_ASIDE, WIDE_COLUMNS, Table
 LANDED_SUBMISSIONS = Table("landed_submissions", (*WIDE_COLUMNS, "digest"), key=("digest",))
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A stream passes over empty files. Finding them takes a listing of the whole folder, so few batches do that.
+_BATCHES_PER_SWEEP = 100
 
 
-def watch_landing(inbox: Inbox, target: Warehouse) -> StreamingQuery:
+def watch_landing(inbox: Inbox, target: Warehouse, in_row_bytes: int = IN_ROW_BYTES) -> StreamingQuery:
     """Append to ``LANDED_SUBMISSIONS``, cleaned, every record of an arriving archive that no earlier one had.
 
-    Unreadable archives and over-wide records are set aside, and do not stop the stream.
+    Unreadable archives and over-wide records are set aside, and do not stop the stream. Files without any bytes are
+    set aside by the first batch after a start, and by every hundredth.
     """
+    batches = itertools.count()
 
     def apply(arrived: DataFrame, run: Warehouse) -> None:
-        # The stream tells only which files are new. It passes over empty ones, so those are looked for here.
-        landing = Landing(run.spark, inbox.folder)
-        empty = landing.empty_files().join(run.read_before_run(SET_ASIDE), "file_name", "left_anti")
-        names = [file.file_name for file in arrived.union(empty).collect()]
-        archives = Archives.unpack(landing.files(names)).kept()
+        if not run.is_written(SET_ASIDE) and next(batches) % _BATCHES_PER_SWEEP == 0:
+            empty = Landing(run.spark, inbox.folder).empty_files()
+            unseen = empty.join(run.read_before_run(SET_ASIDE), "file_name", "left_anti")
+            arrived = arrived.unionByName(unseen, allowMissingColumns=True)
+        archives = Archives.unpack(arrived).kept()
         records = checkpoint(distinct_records(archives.records).withColumn("digest", fingerprint(RAW_COLUMNS)))
         earlier = narrow_to(run.read_before_run(LANDED_SUBMISSIONS).select("digest"), records, ["digest"])
         new = clean(records.join(earlier, "digest", "left_anti"))
         append_all(run, {LANDED_SUBMISSIONS: new, SET_ASIDE: archives.set_aside})
 
-    files = inbox.reader(target.spark).format("binaryFile").schema(_FILE_SCHEMA).load(inbox.folder)
-    return inbox.start("landing", files.select(scanned_file_name().alias("file_name")), target, apply)
+    scan = inbox.reader(target.spark).format("binaryFile").schema(_FILE_SCHEMA).load(literal_path(inbox.folder))
+    return inbox.start("landing", scanned_files(scan, in_row_bytes), target, apply)

@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -58,14 +58,18 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    """Change settings that the session leaves at their defaults, for one block."""
+    """Change settings of the session for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -1,12 +1,15 @@
 """The readers of archives and text files, against Python's csv module."""
 
+import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from namesake.operators.cleaning import column_name
 from namesake.plans.read import read_archives, read_text_files
 from namesake.queries import submissions
+from namesake.sources import unzip
 from namesake.sources.archives import Archives
 from namesake.sources.landing import Landing, series_of
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, SOURCE_GROUPS, TEXT_FILES, ZIP_ARCHIVES
@@ -43,6 +46,61 @@ def test_large_archives_are_read_from_their_path_in_many_blocks(spark, tmp_path)
     assert bag(records) == picked(brute_force.archive_records(files), RECORD_COLUMNS)
 
 
+@pytest.mark.parametrize("in_row_bytes", [10, 10**6], ids=["by path", "in a row"])
+def test_damage_is_judged_alike_at_every_size(spark, tmp_path, in_row_bytes):
+    # The corruption is made up: bytes cut from the middle, and a bzip2 stream overwritten with zeros.
+    plain, packed = (samples.zipped(samples.ODD_TEXT, method=how) for how in (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2))
+    contents = {"gap": plain[:100] + plain[150:], "zeros": packed[:45] + bytes(40) + packed[85:], "fine": packed}
+    folder = samples.land((samples.file(*named) for named in contents.items()), tmp_path)
+    statuses = Archives.unpack(Landing(spark, folder, in_row_bytes=in_row_bytes).files()).statuses
+    assert dict(statuses.collect()) == {"gap": "unreadable", "zeros": "unreadable", "fine": "loaded"}
+
+
+def unzipped(content: bytes) -> list[dict]:
+    batch = pa.RecordBatch.from_pylist([samples.file("a.zip", content)])
+    return [block for blocks in unzip.unzip(iter([batch]), "cp1252", 50) for block in blocks.to_pylist()]
+
+
+def test_a_failing_storage_is_not_mistaken_for_a_damaged_archive(monkeypatch):
+    class Failing(pa.BufferReader):
+        def read_at(self, count, place):
+            raise OSError("The disk is gone.")
+
+    monkeypatch.setattr(unzip, "_open", lambda archive: Failing(archive["content"]))
+    with pytest.raises(unzip.StorageError, match="disk is gone"):
+        unzipped(samples.zipped(samples.ODD_TEXT))
+
+
+def test_archives_too_large_to_hold_give_the_same_blocks(monkeypatch):
+    contents = [file["content"] for file in samples.odd_archives()]
+    held = list(map(unzipped, contents))
+    monkeypatch.setattr(unzip, "_HELD_BYTES", 0)
+    assert list(map(unzipped, contents)) == held
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "8"])
+def test_text_files_keep_a_byte_order_mark_and_a_final_return(spark, warehouse, tmp_path, split_bytes):
+    contents = {
+        "marked": b"\xef\xbb\xbfknumber|city\r\nK1|A\r\n",
+        "marked_line": b"\xef\xbb\xbf\nknumber\nK2",
+        "return": b"\r\nknumber|city\nK3|Y\r",
+        "both": b"\xef\xbb\xbfzip|city\n1|Y\r\n2|Y\r\0",
+        "lone_return": b"knumber\nK4\r\n\r",
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        folder = samples.land((samples.file(*named) for named in contents.items()), tmp_path / "landing")
+        records = read_text_files(folder, warehouse).select("file_name", "knumber", "city", "zip")
+    assert bag(records) == bag([
+        ("marked", None, "A", None),
+        *[("marked_line", None, None, None)] * 2,
+        ("return", "K3", "Y\r", None),
+        ("both", None, "Y", None),
+        ("both", None, "Y\r", None),
+        ("lone_return", "K4", None, None),
+        ("lone_return", "\r", None, None),
+    ])
+
+
 def test_a_lone_carriage_return_ends_no_record(spark):
     files = frame(spark, ZIP_ARCHIVES, [samples.file("a.zip", samples.zipped(b"knumber|city\nK\r1|x\r\r\n"))])
     assert Archives.unpack(files).records.select("knumber", "city").collect() == [("K\r1", "x\r")]
