@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import lookup
+from namesake.operators.joins import lookup, salted_lookup
 from namesake.operators.numbering import next_id, number_rows
 from namesake.runtime import checkpoint
 from namesake.tables import REQUEST, REQUEST_COLUMNS
 
+_VERSIONS = ("feedid", "merged_feedid")
+
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Per ``knumber`` the row with the highest ``feedid``, and in ``versions`` the number of rows it stands for.
@@ -26,7 +28,8 @@ def pending_changes(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """One row for each stored value that the accepted ``feed`` rows would change, with both values as text."""
     compared = REQUEST_COLUMNS[1:]
     latest = latest_versions(feed.select("feedid", *REQUEST_COLUMNS))
-    both = lookup(requests, latest.select("knumber", "feedid", F.struct(*compared).alias("sent")), "knumber", "inner")
+    sent = latest.select("knumber", "feedid", F.struct(*compared).alias("sent"))
+    both = salted_lookup(requests, sent, "knumber", "inner")
     values = ", ".join(f"'{name}', CAST({name} AS STRING), CAST(sent.{name} AS STRING)" for name in compared)
     return (
         both.selectExpr("*", f"stack({len(compared)}, {values}) AS (column_name, old_value, new_value)")
@@ -38,16 +41,23 @@ def pending_changes(requests: DataFrame, feed: DataFrame) -> DataFrame:
 def merge_requests(requests: DataFrame, keyed_feed: DataFrame) -> DataFrame:
     """All requests after the latest feed row of each ``knumber`` has replaced the stored values or been inserted.
 
-    The added column ``outcome`` is ``inserted``, ``updated`` or ``kept``. Further columns of ``requests`` stay.
+    A request remembers in ``merged_feedid`` the last delivery merged into it, and in ``feedid`` the one that created
+    it. A delivery that is not newer than both is not applied, however late it comes. The added column ``outcome`` is
+    ``inserted``, ``updated`` or ``kept``. Further columns of ``requests`` stay.
     """
     values = REQUEST.columns[2:]
+    unversioned = {name: F.lit(None).cast("long") for name in _VERSIONS if name not in requests.columns}
+    requests = requests.withColumns(unversioned).drop("outcome")
     latest = checkpoint(latest_versions(keyed_feed.select("feedid", "knumber", *values)))
     unknown = lookup(latest, requests.select("knumber").distinct(), "knumber", "left_anti")
     inserted = number_rows(unknown, ["feedid"], "requestid", next_id(requests, "requestid"))
-    stored = lookup(requests, latest.select("knumber", F.struct(*values).alias("sent")), "knumber").selectExpr(
-        *(name for name in requests.columns if name not in values),
-        *(f"IF(sent IS NULL, {name}, sent.{name}) AS {name}" for name in values),
-        f"IF(sent IS NULL OR sent <=> struct({', '.join(values)}), 'kept', 'updated') AS outcome",
+    sent = latest.select("knumber", F.col("feedid").alias("sent_feedid"), F.struct(*values).alias("sent"))
+    applies = f"coalesce(sent_feedid > greatest({', '.join(_VERSIONS)}), sent IS NOT NULL)"
+    stored = salted_lookup(requests, sent, "knumber").selectExpr(
+        *(name for name in requests.columns if name not in (*values, "merged_feedid")),
+        *(f"IF({applies}, sent.{name}, {name}) AS {name}" for name in values),
+        f"IF({applies}, sent_feedid, merged_feedid) AS merged_feedid",
+        f"IF({applies} AND NOT sent <=> struct({', '.join(values)}), 'updated', 'kept') AS outcome",
     )
-    inserted = inserted.drop(*set(inserted.columns) - set(requests.columns)).withColumn("outcome", F.lit("inserted"))
+    inserted = inserted.drop("versions").withColumn("outcome", F.lit("inserted"))
     return stored.unionByName(inserted, allowMissingColumns=True)

@@ -23,9 +23,9 @@ from namesake.tables import (
     Table,
 )
 
-# An appended request remembers its delivery, and a merged one what the last merge did to it.
+# A request remembers the delivery that created it, the last one merged into it, and what the last merge did.
 APPENDED_REQUEST = REQUEST.with_columns("feedid")
-MERGED_REQUEST = REQUEST.with_columns("feedid", "outcome")
+MERGED_REQUEST = REQUEST.with_columns("feedid", "merged_feedid", "outcome")
 FLAT_REQUEST = Table("flat_requests", ("feedid", *REQUEST_COLUMNS, "applicantid", "created"), key=("feedid",))
 CREATED_FLAT_APPLICANT = FLAT_APPLICANT.with_columns("feedid")
 
@@ -70,7 +70,7 @@ def merge_feed(feed: DataFrame, target: Warehouse) -> None:
     """
     accepted = accept_feed(feed, target)
     keyed = register_contacts(accepted, target).attach(accepted)
-    target.overwrite(MERGED_REQUEST, merge_requests(target.read(APPENDED_REQUEST), keyed))
+    target.overwrite(MERGED_REQUEST, merge_requests(target.read(MERGED_REQUEST), keyed))
 
 
 def insert_into_flat(feed: DataFrame, target: Warehouse) -> None:

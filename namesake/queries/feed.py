@@ -66,7 +66,7 @@ def upsert_requests(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     target = Warehouse.scratch(spark).copy_from(export, *REGISTRY)
     jobs.merge_feed(export.read(FEED), target)
-    return target.read(jobs.MERGED_REQUEST).drop("feedid")
+    return target.read(jobs.MERGED_REQUEST).drop("feedid", "merged_feedid")
 
 
 def insert_feed_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,29 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Every write goes to a new folder, ``<root>/<table>/<number>-<mode>-<run>``, and counts once Spark has put its
-``_SUCCESS`` marker there. A table is its newest complete ``overwrite`` folder plus the complete ``append`` folders
-after it. Nothing is changed in place or deleted, so readers are never disturbed; clearing out superseded folders
-is left to the storage's retention rules. A table may have one writer at a time.
+``_SUCCESS`` marker there. An ``append`` adds to the earlier writes, an ``overwrite`` replaces them all, and the mode
+``from<n>`` replaces those from the number n on. Nothing is changed in place or deleted, so readers are never
+disturbed; clearing out superseded folders is left to the storage's retention rules. A table may have one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesake.runtime import scratch_folder
+from namesake.runtime import hadoop_path, literal_path, scratch_folder
 from namesake.sources.stores import Source, overwrite_all
 from namesake.tables import Table
 
+# This many appends of about one size are folded into one folder.
+FOLD = 8
+
 _RUN_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(\d+)-(append|overwrite)(?:-({_RUN_NAME}))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-(append|overwrite|from\d+)(?:-({_RUN_NAME}))?")
 
 
 class Write(NamedTuple):
@@ -28,6 +32,11 @@ class Write(NamedTuple):
     run: str | None
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        return int({"append": self.number, "overwrite": 0}.get(self.mode, self.mode.removeprefix("from")))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -36,11 +45,15 @@ class Warehouse:
     Under a ``run`` name, each table is written at most once: a write that an earlier attempt at that run has
     completed is skipped. That lets a stopped job or a replayed stream batch simply start over, as long as its input
     is the same.
+
+    With ``folds``, an append now and then rewrites the newest folders together with its own rows, in the columns of
+    the table that it names. After n appends a table then has O(log n) folders, and each row was rewritten as often.
     """
 
     spark: SparkSession
     root: str
     run: str | None = None
+    folds: bool = field(default=False, kw_only=True)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -58,43 +71,59 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return self._scan(table, self.history(table))
+        return self._scan(table, self.current_writes(table))
 
     def read_before_run(self, table: Table) -> DataFrame:
         """The table as the current run found it, whatever an earlier attempt at the run has written."""
-        return self._scan(table, [write for write in self.history(table) if not self._is_own(write)])
+        return self._scan(table, self._current([write for write in self._begun(table) if not self._is_own(write)]))
 
     def read_run(self, table: Table) -> DataFrame:
         """Only what the current run wrote to the table."""
-        return self._scan(table, [write for write in self.history(table) if self._is_own(write)])
+        return self._scan(table, self._current(list(filter(self._is_own, self._begun(table)))))
 
     def exists(self, table: Table) -> bool:
-        return bool(self.history(table))
+        return any(map(self._is_complete, reversed(self._begun(table))))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        folded = _due_for_folding(self.current_writes(table)) if self.folds else []
+        if folded:
+            self._write(table, self._scan(table, folded).union(table.conform(rows)), f"from{folded[0].first}")
+        else:
+            self._write(table, rows, "append")
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite")
 
     def is_written(self, table: Table) -> bool:
-        return self.run is not None and any(map(self._is_own, self.history(table)))
+        return self.run is not None and any(map(self._is_complete, filter(self._is_own, self._begun(table))))
 
     def history(self, table: Table) -> list[Write]:
         """The completed writes to the table, oldest first."""
-        return self._parse(table, [marker.getParent().getName() for marker in self._glob(table, "*/_SUCCESS")])
+        return list(filter(self._is_complete, self._begun(table)))
 
     def current_writes(self, table: Table) -> list[Write]:
         """The writes that make up the table now. Any Parquet reader can be given their paths."""
-        return _since_last_overwrite(self.history(table))
+        return self._current(self._begun(table))
+
+    def _current(self, begun: list[Write]) -> list[Write]:
+        """Going back from the newest, so that no superseded folder is looked into."""
+        current: list[Write] = []
+        for write in reversed(begun):
+            if (not current or write.number < current[-1].first) and self._is_complete(write):
+                current.append(write)
+        return current[::-1]
 
     def _is_own(self, write: Write) -> bool:
         return self.run is not None and write.run == self.run
 
+    def _is_complete(self, write: Write) -> bool:
+        file_system, marker = hadoop_path(self.spark, f"{write.path}/_SUCCESS")
+        return file_system.exists(marker)
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         if self.is_written(table):
             return
-        begun = self._parse(table, [folder.getName() for folder in self._glob(table, "*")])
+        begun = self._begun(table)
         number = begun[-1].number + 1 if begun else 1
         name = f"{number:08d}-{mode}" + (f"-{self.run}" if self.run else "")
         self._save(table, rows, f"{self.root}/{table.name}/{name}")
@@ -102,20 +131,22 @@ class Warehouse:
     def _save(self, table: Table, rows: DataFrame, path: str) -> None:
         table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
-    def _scan(self, table: Table, history: list[Write]) -> DataFrame:
-        paths = [write.path for write in _since_last_overwrite(history)]
+    def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
+        paths = [literal_path(write.path) for write in writes]
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
 
-    def _glob(self, table: Table, pattern: str) -> list:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table.name}/{pattern}")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath() for status in found or ()]
-
-    def _parse(self, table: Table, folders: list[str]) -> list[Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, folders))
+    def _begun(self, table: Table) -> list[Write]:
+        """The writes that have a folder, complete or not, oldest first."""
+        file_system, folder = hadoop_path(self.spark, f"{self.root}/{table.name}")
+        listed = file_system.listStatus(folder) if file_system.exists(folder) else ()
+        matches = filter(None, (_FOLDER_NAME.fullmatch(status.getPath().getName()) for status in listed))
         return sorted(Write(int(m[1]), m[2], m[3], f"{self.root}/{table.name}/{m[0]}") for m in matches)
 
 
-def _since_last_overwrite(history: list[Write]) -> list[Write]:
-    start = max((place for place, write in enumerate(history) if write.mode == "overwrite"), default=0)
-    return history[start:]
+def _due_for_folding(current: list[Write]) -> list[Write]:
+    """The newest writes that one more append rounds up to a power of :data:`FOLD`, as digits carry in a sum."""
+    appended = [write for write in current if write.mode != "overwrite"]
+    start, span = len(appended), FOLD
+    while start >= FOLD - 1 and all(write.number - write.first + 1 < span for write in appended[start - FOLD + 1:]):
+        start, span = start - FOLD + 1, span * FOLD
+    return appended[start:]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake.operators.companies import current_labels, extend_resolution
-from namesake.operators.joins import lookup, narrow_to
+from namesake.operators.joins import balanced_lookup, narrow_to
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.runtime import checkpoint, run_together
 from namesake.sources.warehouse import Warehouse
@@ -16,29 +17,31 @@ from namesake.streaming.batches import Inbox, UpsertTable
 from namesake.tables import APPLICANT, LABELS, Table
 
 LIVE_LABELS = UpsertTable(Table("live_company_labels", LABELS.columns, LABELS.key, LABELS.not_null), current_labels)
-# One applicant per profile and batch. Matching these is as good as matching all earlier applicants.
-_REPRESENTATIVES = Table("live_company_representatives", APPLICANT.columns, APPLICANT.key)
+# The distinct profiles of each batch. Matching these is as good as matching all earlier applicants.
+_PROFILES = Table("live_company_profiles", ("applicantid", "block", "name_tokens", "address_tokens"), APPLICANT.key)
 
 
 def keep_companies(inbox: Inbox, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> StreamingQuery:
     """Match each batch of applicants with itself and all earlier ones, and update ``LIVE_LABELS``.
 
-    A batch writes the labels of its own applicants, and those of the earlier ones whose company it merges.
+    A batch writes the labels of its own applicants, and those of the earlier ones whose company it merges. Earlier
+    applicants are kept as tokens, and those outside the zones of the batch are dropped as they are read.
     """
 
     def apply(batch: DataFrame, run: Warehouse) -> None:
         labels = run.read_before_run(LIVE_LABELS.table)
         repeats = narrow_to(labels, batch, ["applicantid"])
         arrived = checkpoint(batch.dropDuplicates(["applicantid"]).join(repeats, "applicantid", "left_anti"))
-        new = rule.profile(arrived)
-        extension = extend_resolution(new, rule.profile(run.read_before_run(_REPRESENTATIVES)).rows, labels)
+        new = rule.within(lambda: F.to_json(F.struct(rule.gate().alias("zone")))).profile(arrived)
+        stored = narrow_to(run.read_before_run(_PROFILES), new.distinct.select("block").distinct(), ["block"])
+        extension = extend_resolution(new, stored.toDF(*new.rows.columns), labels)
         # A retired label never comes back, so among all stored labels only current ones are found here.
-        moved = lookup(labels.toDF("applicantid", "old_uapplicantid"), extension.merges, "old_uapplicantid", "inner")
-        firsts = new.distinct.selectExpr("id AS applicantid")
+        old = labels.toDF("applicantid", "old_uapplicantid")
+        moved = balanced_lookup(old, extension.merges, "old_uapplicantid", "inner")
         run_together(
             run.spark,
             partial(LIVE_LABELS.upsert, run, extension.labels.union(moved.select(*LABELS.columns))),
-            partial(run.append, _REPRESENTATIVES, arrived.join(firsts, "applicantid", "left_semi")),
+            partial(run.append, _PROFILES, new.distinct.select(*new.rows.columns).toDF(*_PROFILES.columns)),
         )
 
     return inbox.start("companies", inbox.rows(target.spark, APPLICANT), target, apply)

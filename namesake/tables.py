@@ -33,7 +33,7 @@ MAX_LENGTHS = {
 
 _ID_COLUMNS = (
     "applicantid", "applicantid1", "applicantid2", "stored_applicantid", "uapplicantid", "old_uapplicantid",
-    "contactid", "ucontactid", "companyid", "requestid", "feedid", "reviewid",
+    "contactid", "ucontactid", "companyid", "requestid", "feedid", "merged_feedid", "reviewid",
 )
 _COUNT_COLUMNS = ("record_no", "copies", "versions", "entry_count", "row_count", "unknown_applicant_rows", "late_rows")
 
@@ -46,8 +46,9 @@ _COLUMN_TYPES = {
     "member_no": T.IntegerType(),
     **dict.fromkeys(("value", "probability"), T.DoubleType()),
     "content": T.BinaryType(),
-    "reasons": T.ArrayType(T.StringType()),
+    **dict.fromkeys(("reasons", "name_tokens", "address_tokens"), T.ArrayType(T.StringType())),
 }
+TYPED_COLUMNS = tuple(_COLUMN_TYPES)
 
 
 @dataclass(frozen=True)
@@ -108,10 +109,11 @@ class Table:
         """The table's columns of ``rows``, in its types. A null in a required column fails the write."""
         expressions = []
         for field in self.schema:
-            value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+            name = "`{}`".format(field.name.replace("`", "``"))
+            value = f"CAST({name} AS {field.dataType.simpleString()})"
             if not field.nullable:
                 value = f"coalesce({value}, raise_error('{self.name}.{field.name} may not be null'))"
-            expressions.append(f"{value} AS {field.name}")
+            expressions.append(f"{value} AS {name}")
         return rows.selectExpr(*expressions)
 
 

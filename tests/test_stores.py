@@ -2,16 +2,19 @@
 
 import datetime
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from namesake.runtime import shared_folder
+from namesake.runtime import releasing_steps, run_together, shared_folder, write_out
 from namesake.sources.database import Database, embedded_database
 from namesake.sources.stores import append_missing
+from namesake.sources.warehouse import Warehouse
 from namesake.tables import APPLICANT, CONTACT, LABELS, REQUEST, SIMILARITY
 from tests.samples import HUGE_ID, applicant
 from tests.support import Stopped, bag, final_plan, frame, picked, stopping
@@ -42,6 +45,37 @@ def test_a_run_writes_each_table_once(spark, warehouse):
         warehouse.for_run("../elsewhere")
 
 
+@pytest.mark.parametrize("name", ["w[1]", "w{a,b}*?"])
+def test_a_warehouse_may_have_pattern_characters_in_its_path(spark, tmp_path, name):
+    warehouse = Warehouse(spark, str(tmp_path / name))
+    warehouse.append(LABELS, frame(spark, LABELS, [(1, 1)]))
+    assert warehouse.exists(LABELS) and warehouse.read(LABELS).collect() == [(1, 1)]
+
+
+def test_folding_keeps_the_folders_of_many_appends_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("namesake.sources.warehouse.FOLD", 3)
+    folders = []
+    for number in range(14):
+        run = replace(warehouse.for_run(f"batch-{number}"), folds=True)
+        for _ in range(2):
+            run.append(LABELS, frame(spark, LABELS, [(number, 0)]))
+        assert run.read_before_run(LABELS).count() == number
+        folders.append(len(warehouse.current_writes(LABELS)))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4]
+    assert bag(warehouse.read(LABELS)) == bag((number, 0) for number in range(14))
+
+
+def test_only_the_step_tables_of_a_block_are_released(spark):
+    def write_step() -> Path:
+        return Path(urlparse(write_out(spark.range(1)).inputFiles()[0]).path)
+
+    before = write_step()
+    with releasing_steps(spark):
+        inside = [write_step(), *run_together(spark, write_step)]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and write_step().exists() and not any(path.exists() for path in inside)
+
+
 def test_a_null_in_a_required_column_fails_the_write(spark, warehouse):
     with pytest.raises(PySparkException, match="uapplicantid may not be null"):
         warehouse.append(LABELS, frame(spark, LABELS, [(1, None)]))

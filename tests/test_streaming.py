@@ -2,12 +2,14 @@
 
 import datetime
 import random
+import shutil
 from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from namesake.sources.warehouse import Warehouse
 from namesake.streaming import archives, companies, feed
 from namesake.streaming.batches import Inbox
 from namesake.tables import (
@@ -65,6 +67,29 @@ def test_clean_feed(run_stream, warehouse, deliveries, checked):
     assert bag(found) == picked(({**row, "accepted": not row["reasons"]} for row in checked), found.columns)
 
 
+def test_a_stream_without_its_progress_folder_loses_and_doubles_nothing(spark, warehouse, tmp_path):
+    def deliver(feedid: int, target: Warehouse) -> None:
+        rows = [samples.delivery(feedid, samples.raw_record(f"K{feedid}"))]
+        samples.write_table(FEED, rows, tmp_path / f"inbox{feedid}" / "new.parquet")
+        feed.clean_feed(Inbox(str(tmp_path / f"inbox{feedid}")), target).awaitTermination()
+
+    deliver(1, warehouse)
+    shutil.copytree(tmp_path / "inbox1", tmp_path / "inbox2" / "old")
+    copied = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    moved = Warehouse(spark, str(copied))
+    deliver(2, moved)
+    assert bag(moved.read(feed.ACCEPTED_FEED).select("feedid")) == bag([(1,), (2,)])
+
+
+def test_many_batches_leave_few_folders_to_read(warehouse, tmp_path):
+    for feedid in range(10):
+        rows = [samples.delivery(number, samples.raw_record(f"K{number}")) for number in (0, feedid)]
+        samples.write_table(FEED, rows, tmp_path / "inbox" / f"{feedid}.parquet")
+    feed.clean_feed(Inbox(str(tmp_path / "inbox"), files_per_batch=1), warehouse).awaitTermination()
+    assert [write.mode for write in warehouse.current_writes(feed.ACCEPTED_FEED)] == ["from1", "append", "append"]
+    assert sorted(row.feedid for row in warehouse.read(feed.ACCEPTED_FEED).collect()) == list(range(10))
+
+
 def test_latest_submissions(run_stream, warehouse, deliveries, accepted):
     run_stream(feed.keep_latest_submissions, FEED, deliveries, feed.LATEST_SUBMISSIONS.table)
     latest = {}
@@ -122,7 +147,7 @@ def test_companies(run_stream, warehouse):
 def test_landing_folder(warehouse, odd_folder, tmp_path):
     files = stored(odd_folder, ZIP_ARCHIVES)
     inbox = Inbox(samples.land(files[::2], tmp_path / "landing"))
-    archives.watch_landing(inbox, warehouse).awaitTermination()
+    archives.watch_landing(inbox, warehouse, in_row_bytes=2000).awaitTermination()
     samples.land(files[1::2], tmp_path / "landing")
     with pytest.raises(StreamingQueryException, match="Stopped"):
         archives.watch_landing(inbox, stopping(warehouse, SET_ASIDE)).awaitTermination()
