@@ -3,14 +3,15 @@
 A *band* draws one gram of each field at random, the same way for every row, and two rows become candidates if they
 draw the same grams in some band. Candidates are scored exactly, so a pair can be missed but never invented.
 
-Most true pairs are far more alike than the threshold demands, and a few bands find them. Every pair found had a known
-chance of being missed, so the pairs found tell how many are still missing (Horvitz and Thompson 1952). Further bands
-are spent only if that could be too many.
+The number of bands follows from the threshold alone. Missing one pair of much-copied profiles would lose all pairs
+of their rows at once, so profiles with copies are matched exactly, and chance decides only about single rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,14 @@ from namesake.operators.profiles import Profiles
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import BLOCK_HASH
 from namesake.operators.similarity import PROFILES_PER_TASK, STRIPE_ROWS, SimilarityJoin
-from namesake.runtime import checkpoint, tasks_for
+from namesake.runtime import checkpoint, run_together, tasks_for
 
 # More rows than this in one bucket have drawn only common words. The exact join sorts those out far more cheaply.
 CROWDED_ROWS = STRIPE_ROWS
 # Crowds are spotted by counting one row in this many. One that is overlooked costs time, but no pair.
 _SCOUT_ONE_IN = 10
-# The margin on the allowed loss: a factor on the chance to miss a pair, and a number of standard deviations.
+# Even the least similar pair is missed this many times less often than the allowed loss.
 _SAFETY_FACTOR = 5
-_LINKS_TO_JUDGE_BY = 200
 
 
 def bands_needed(scoring: Scoring, miss_chance: float) -> int:
@@ -53,54 +53,53 @@ def approximate_links(
     Pairs with equal gram sets are never missed. With ``only_connect``, a crowd of near copies gets just enough links
     to hold it together.
     """
-    bands = range(bands_needed(profiles.scoring, allowed_loss / _SAFETY_FACTOR))
-    half = math.ceil(len(bands) / 2)
-    links = checkpoint(_links_in(bands[:half], profiles, only_connect, crowded_rows))
-    if half == len(bands) or _loss_is_within(allowed_loss, links, profiles.scoring, half):
-        return links
-    return checkpoint(links.union(_links_in(bands[half:], profiles, only_connect, crowded_rows)).distinct())
+    scoring = profiles.scoring
+    single, repeated = profiles.distinct.where("copies = 1"), profiles.distinct.where("copies > 1")
 
+    def exactly(join: SimilarityJoin) -> DataFrame:
+        pairs = join.backbone().pairs if only_connect else join.pairs()
+        return pairs.selectExpr("least(id1, id2) AS id1", "greatest(id1, id2) AS id2")
 
-def _loss_is_within(allowed_loss: float, links: DataFrame, scoring: Scoring, bands: int) -> bool:
-    """Whether the pairs of rows that ``bands`` bands missed are safely few, even beside the merges that were found."""
-    per_band = " * ".join(f"{name} / (2 - {name})" for name in scoring.dice_columns)
-    found = links.selectExpr("id2", "double(copies1) * copies2 AS pairs", f"pow(1 - {per_band}, {bands}) AS miss")
-    missed = "sum(pairs * miss / (1 - miss))"
-    deviation = "sqrt(sum(pairs * pairs * miss / pow(1 - miss, 2)))"
-    verdict = f"{missed} + {_SAFETY_FACTOR} * {deviation} <= {allowed_loss} * count(DISTINCT id2)"
-    return bool(found.selectExpr(f"count(*) >= {_LINKS_TO_JUDGE_BY} AND {verdict}").first()[0])
+    bands = range(bands_needed(scoring, allowed_loss / _SAFETY_FACTOR))
+    drawn, with_copies = run_together(
+        single.sparkSession,
+        partial(_drawn_pairs, single, scoring, bands, crowded_rows, exactly),
+        lambda: exactly(SimilarityJoin.between(repeated, single, scoring, among_probes=True)),
+    )
+    candidates = checkpoint(drawn.union(with_copies).distinct())
+    pairs = lookup_both(candidates, profiles.distinct, "id").where("block1 = block2")
+    pairs = pairs.withColumns({f"{name}{end}": gram_set(f"{name}{end}") for name in scoring.names for end in (1, 2)})
+    links = scoring.keep_accepted(pairs, [dice(f"{name}1", f"{name}2") for name in scoring.names])
+    columns = ("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
+    return checkpoint(links.selectExpr(*columns))
 
 
-def _links_in(bands: range, profiles: Profiles, only_connect: bool, crowded_rows: int) -> DataFrame:
-    scoring = profiles.scoring
-    sketches = checkpoint(_sketches(profiles, bands))
+def _drawn_pairs(
+    rows: DataFrame, scoring: Scoring, bands: range, crowded_rows: int, exactly: Callable[[SimilarityJoin], DataFrame]
+) -> DataFrame:
+    """The candidates of all ``bands``. Rows in a crowded bucket are paired with each other ``exactly`` instead."""
+    sketches = checkpoint(_sketches(rows, scoring.names, bands))
     tasks = tasks_for(sketches.sparkSession, sketches.count(), PROFILES_PER_TASK)
     buckets = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
     scouted = buckets.where(f"pmod(xxhash64(id), {_SCOUT_ONE_IN}) = 0").groupBy("bucket").count()
     crowded = checkpoint(scouted.where(f"count * {_SCOUT_ONE_IN} > {crowded_rows}").select("bucket"))
-    if count := crowded.count():
-        crowded = broadcast_if_small(crowded, count)
-        in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct().hint("merge")
-        join = SimilarityJoin.within(checkpoint(profiles.distinct.join(in_crowds, "id", "left_semi")), scoring)
-        exact = (join.backbone().pairs if only_connect else join.pairs()).select("id1", "id2")
-        candidates = _candidates(lookup(buckets, crowded, "bucket", "left_anti"), scoring, tasks).union(exact)
-    else:
-        candidates = _candidates(buckets, scoring, tasks)
-    pairs = lookup_both(candidates.distinct(), profiles.distinct, "id").where("block1 = block2")
-    pairs = pairs.withColumns({f"{name}{end}": gram_set(f"{name}{end}") for name in scoring.names for end in (1, 2)})
-    links = scoring.keep_accepted(pairs, [dice(f"{name}1", f"{name}2") for name in scoring.names])
-    return links.selectExpr("block1 AS block", "id1", "id2", "copies1", "copies2", *scoring.dice_columns, "score")
+    count = crowded.count()
+    if count == 0:
+        return _candidates(buckets, scoring, tasks)
+    crowded = broadcast_if_small(crowded, count)
+    in_crowds = lookup(buckets, crowded, "bucket", "left_semi").select("id").distinct().hint("merge")
+    exact = exactly(SimilarityJoin.within(checkpoint(rows.join(in_crowds, "id", "left_semi")), scoring))
+    return _candidates(lookup(buckets, crowded, "bucket", "left_anti"), scoring, tasks).union(exact)
 
 
-def _sketches(profiles: Profiles, bands: range) -> DataFrame:
+def _sketches(rows: DataFrame, names: Sequence[str], bands: range) -> DataFrame:
     """Per profile its ``buckets``, one per band, and per field its number of grams and a 64-bit map of them.
 
     A repeated gram is counted each time. That changes no draw, and only loosens the bound on a pair's score.
     """
-    names = profiles.scoring.names
     alone, with_next = "xxhash64(block, token)", "xxhash64(block, token, get(tokens, place + 1))"
     grams = (
-        profiles.distinct.selectExpr("id", f"{BLOCK_HASH} AS block", *names)
+        rows.selectExpr("id", f"{BLOCK_HASH} AS block", *names)
         .selectExpr("id", "block", f"posexplode(array({', '.join(names)})) AS (field, tokens)")
         .selectExpr("*", "posexplode(tokens) AS (place, token)")
         .selectExpr("*", f"posexplode(array({alone}, {with_next})) AS (further_tokens, gram)")

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from namesake.operators import minhash
 from namesake.operators.minhash import approximate_links, bands_needed
 from namesake.operators.rules import GRAPH_RULE
 from namesake.queries import companies, matching, submissions
@@ -35,19 +34,29 @@ def test_crowded_buckets_are_handed_to_the_exact_join(export):
     assert bag(approximate_links(profiles)) <= bag(approximate_links(profiles, crowded_rows=2)) <= bag(profiles.links())
 
 
-def test_more_bands_are_spent_when_all_pairs_lie_on_the_threshold(spark):
+def test_there_are_enough_bands_when_all_pairs_lie_on_the_threshold(spark):
     rows = [applicant(2 * pair + end, f"A{pair} {'AB'[end]}{pair}") for pair in range(1000) for end in (0, 1)]
     found = approximate_links(GRAPH_RULE.profile(frame(spark, APPLICANT, rows)))
     assert 980 <= found.where("id2 = id1 + 1 AND score = 0.7").count() == found.count() <= 1000
 
 
-def test_half_of_the_bands_do_for_ordinary_data(spark, data_dir, monkeypatch):
-    spent, links_in = [], minhash._links_in
-    monkeypatch.setattr(minhash, "_links_in", lambda bands, *rest: spent.extend(bands) or links_in(bands, *rest))
-    profiles = GRAPH_RULE.profile(Export(spark, str(data_dir / "sf0.1")).read(APPLICANT))
-    found, links = bag(approximate_links(profiles)), bag(profiles.links())
-    assert len(spent) == 9
-    assert found <= links and found.total() >= 0.95 * links.total()
+def test_a_pair_is_found_or_missed_whatever_else_the_table_holds(spark, data_dir):
+    pairs = [applicant(10**9 + 2 * pair + end, f"A{pair} {'AB'[end]}{pair}") for pair in range(400) for end in (0, 1)]
+    alone = frame(spark, APPLICANT, pairs)
+    together = Export(spark, str(data_dir / "sf0.1")).read(APPLICANT).union(alone)
+    profiles = GRAPH_RULE.profile(together)
+    found, links = approximate_links(profiles), bag(profiles.links())
+    assert bag(found.where(f"id1 >= {10**9}")) == bag(approximate_links(GRAPH_RULE.profile(alone)))
+    assert bag(found) <= links and found.count() >= 0.95 * links.total()
+
+
+def test_no_link_of_a_profile_with_copies_is_left_to_chance(spark):
+    names = [name for pair in range(400) for name in (f"Q{pair}", f"Q{pair}", f"Q{pair} S{pair}")]
+    names += ["Q52"] * 98 + ["Q52 S52"] * 99
+    profiles = GRAPH_RULE.profile(frame(spark, APPLICANT, (applicant(*row) for row in enumerate(names))))
+    found = approximate_links(profiles)
+    assert found.count() == 400 and found.where("copies1 = 100 AND copies2 = 100").count() == 1
+    assert bag(found) == bag(profiles.links())
 
 
 def test_the_number_of_bands_follows_from_the_threshold():
