@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesake.graph.blocks import BLOCK_EDGES, both_directions
 from namesake.graph.paths import shortest_path_tree
-from namesake.operators.joins import lookup
+from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.runtime import checkpoint, write_out
 
 _SUMS = ("sum(weight) AS weight", "bit_xor(mark1) AS mark1", "bit_xor(mark2) AS mark2")
@@ -35,7 +35,7 @@ def bridges(edges: DataFrame, weights: DataFrame, block_edges: int = BLOCK_EDGES
     subtrees = _sum_over_subtrees(vertices, depth=tree.agg(F.max("hops")).first()[0] or 0)
     cut = tree.join(subtrees, "id").where(f"mark1 = {_mark(1, 'id', 'via')} AND mark2 = {_mark(2, 'id', 'via')}")
     totals = subtrees.selectExpr("id AS component", "weight AS total")
-    return lookup(cut, totals, "component", "inner").selectExpr(
+    return lookup(cut, totals, "component", "inner", hot_keys(tree, "component")).selectExpr(
         "least(id, via) AS id1",
         "greatest(id, via) AS id2",
         "score",
@@ -54,7 +54,7 @@ def _sum_over_subtrees(vertices: DataFrame, depth: int) -> DataFrame:
     state, covered = write_out(vertices.select("id", "ancestor", "weight", "mark1", "mark2")), 1
     while covered <= depth:
         climbing = state.where("ancestor IS NOT NULL")
-        jumped = lookup(state, climbing.selectExpr("id AS ancestor", "ancestor AS further"), "ancestor")
+        jumped = salted_lookup(state, climbing.selectExpr("id AS ancestor", "ancestor AS further"), "ancestor")
         kept = jumped.selectExpr("id", "further AS ancestor", "weight", "mark1", "mark2")
         handed_up = climbing.selectExpr("ancestor", "NULL", "weight", "mark1", "mark2")
         sums = map(F.expr, ("max(ancestor) AS ancestor", *_SUMS))

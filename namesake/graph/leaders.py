@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.blocks import BLOCK_EDGES, measure, solve_blocks
-from namesake.operators.joins import lookup
+from namesake.operators.joins import salted_lookup
 from namesake.runtime import runs_in_tasks, tasks_for, write_out
 
 _ROWS_PER_BATCH = 10_000
@@ -43,13 +43,13 @@ def greedy_leaders(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFram
 
 
 def _without(edges: DataFrame, vertices: DataFrame, end: str) -> DataFrame:
-    return lookup(edges, vertices.toDF(end), end, "left_anti")
+    return salted_lookup(edges, vertices.toDF(end), end, "left_anti")
 
 
 def _certain_followers(edges: DataFrame, ranges: int) -> DataFrame:
     waiting = edges.selectExpr("id2 AS id1", "true AS waits").distinct()
     return (
-        lookup(edges, waiting, "id1")
+        salted_lookup(edges, waiting, "id1")
         .repartitionByRange(ranges, "block", "id2")
         .selectExpr("id2", "id1", "waits IS NULL AS leads")
         .sortWithinPartitions("id2")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namesake.graph.blocks import BLOCK_EDGES, both_directions, measure, solve_blocks
 from namesake.graph.components import connected_components
-from namesake.operators.joins import lookup
+from namesake.operators.joins import balanced_lookup, hot_keys, lookup, salted_lookup
 from namesake.runtime import checkpoint, runs_in_tasks, write_out
 
 _TREE_COLUMNS = ("id", "component", "hops", "via", "score")
@@ -29,19 +29,20 @@ def shortest_path_tree(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Data
     if load.largest_block <= block_edges:
         return solve_blocks(edges, load, _search_in_memory, _TREE_SCHEMA)
     components = connected_components(edges, block_edges).selectExpr("id AS id1", "component AS block")
-    edges = checkpoint(lookup(edges.drop("block"), components, "id1", "inner"))
+    edges = checkpoint(salted_lookup(edges.drop("block"), components, "id1", "inner"))
     giants = write_out(edges.groupBy("block").count().where(F.col("count") > block_edges).select("block"))
-    small = solve_blocks(lookup(edges, giants, "block", "left_anti"), load, _search_in_memory, _TREE_SCHEMA)
-    return reduce(DataFrame.unionByName, _search_by_level(lookup(edges, giants, "block", "left_semi"), giants), small)
+    small, large = (balanced_lookup(edges, giants, "block", how) for how in ("left_anti", "left_semi"))
+    solved = solve_blocks(small, load, _search_in_memory, _TREE_SCHEMA)
+    return reduce(DataFrame.unionByName, _search_by_level(large, giants), solved)
 
 
 def _search_by_level(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
     """The tree's levels. Steps to a vertex that has been reached are dropped, so each pass reads less than the last."""
     steps = both_directions(edges, "block AS component", "score").withColumnRenamed("neighbour", "via")
-    frontier, levels = roots, []
+    frontier, levels, hubs = roots, [], hot_keys(steps, "id")
     while not frontier.isEmpty():
-        steps = write_out(lookup(steps, frontier.toDF("id"), "id", "left_anti"))
-        reached = lookup(steps, frontier.toDF("via"), "via", "left_semi").groupBy("id", "component")
+        steps = write_out(lookup(steps, frontier.toDF("id"), "id", "left_anti", hubs))
+        reached = lookup(steps, frontier.toDF("via"), "via", "left_semi", hubs).groupBy("id", "component")
         level = reached.agg(F.min("via").alias("via"), F.min_by("score", "via").alias("score"))
         levels.append(write_out(level.withColumn("hops", F.lit(len(levels) + 1))))
         frontier = levels[-1].select("id")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.profiles import pair_count, unordered_pairs
+from namesake.operators.profiles import unordered_pairs
 from namesake.operators.rules import GRAPH_RULE, MatchRule
+from namesake.operators.twins import Twins
 from namesake.runtime import runs_in_tasks
 
 
@@ -61,10 +62,10 @@ def score_quantiles(
     """Per country the number of pairs above the floors, and the percentiles ``p<percent>`` of their scores.
 
     Scores are sums of small fractions, so there are few different ones. Their histogram is as small as a sketch
-    would be, takes the pairs among copies as one weighted entry, and has no error.
+    would be, takes the pairs among copies or twins as one weighted entry, and has no error.
     """
-    pairs = rule.profile(applicants).pairs(0)
-    histogram = pairs.groupBy("block.countrycode", "score").agg(F.sum(pair_count()).alias("pairs"))
+    twins = Twins(rule.profile(applicants).distinct, rule.scoring)
+    histogram = twins.scores(twins.links(0)).groupBy("block.countrycode", "score").agg(F.sum("pairs").alias("pairs"))
     country = Window.partitionBy("countrycode")
     so_far, total = F.sum("pairs").over(country.orderBy("score")), F.sum("pairs").over(country)
     running = histogram.withColumns({"so_far": so_far, "total": total})

@@ -13,31 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.components import connected_components
-from namesake.operators.joins import lookup, narrow_to, salted_lookup
+from namesake.operators.joins import lookup_both, narrow_to, salted_lookup
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.similarity import SimilarityJoin
+from namesake.operators.twins import Twins
 from namesake.runtime import checkpoint
 from namesake.tables import CANONICAL_APPLICANT, LABELS, RESOLVED_REQUEST
 
 
 @dataclass(frozen=True)
 class MatchGraph:
-    """The graph over profiles. ``scored`` holds its links, and possibly weaker pairs that a report wants."""
+    """A graph over profiles, with enough checkpointed ``links`` to connect them as all accepted pairs do."""
 
     profiles: Profiles
-    scored: DataFrame
+    links: DataFrame
 
     @classmethod
-    def of(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE, scored_from: float | None = None) -> MatchGraph:
-        """The graph with all of its links. Where only labels are wanted, :func:`company_labels` needs fewer."""
-        profiles = rule.profile(applicants)
-        return cls(profiles, checkpoint(profiles.links(scored_from)))
+    def connecting(cls, profiles: Profiles) -> MatchGraph:
+        """The cheapest such graph, for when only the companies are wanted."""
+        return cls(profiles, checkpoint(profiles.backbone().pairs))
 
-    @property
-    def links(self) -> DataFrame:
-        return self.scored.where(self.profiles.scoring.passes_threshold(F.col("score")))
+    @classmethod
+    def of(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> MatchGraph:
+        """A graph that also has the shortest paths and the bridges of the full one."""
+        profiles = rule.profile(applicants)
+        twins = Twins(profiles.distinct, profiles.scoring)
+        return cls(profiles, checkpoint(twins.thinned(checkpoint(twins.links()), 2)))
 
     @cached_property
     def components(self) -> DataFrame:
@@ -48,18 +51,10 @@ class MatchGraph:
     def labels(self) -> DataFrame:
         return self.profiles.label_rows(self.components, "component").toDF(*LABELS.columns)
 
-    def with_components(self, pairs: DataFrame) -> DataFrame:
-        """Add ``component1`` and ``component2``, the companies of the profiles ``id1`` and ``id2``."""
-        for vertex, component in (("id1", "component1"), ("id2", "component2")):
-            labelled = lookup(pairs, self.components.toDF(vertex, component), vertex)
-            pairs = labelled.withColumn(component, F.coalesce(component, vertex))
-        return pairs
-
 
 def company_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The labels of all ``applicants``."""
-    profiles = rule.profile(applicants)
-    return MatchGraph(profiles, checkpoint(profiles.backbone().pairs)).labels
+    return MatchGraph.connecting(rule.profile(applicants)).labels
 
 
 def approximate_labels(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
@@ -76,11 +71,19 @@ def labels_from_edges(applicants: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def labels_from_similarities(applicants: DataFrame, similarities: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
-    """The labels that follow from a stored similarity table, without scoring anything again."""
-    strong = similarities.where(rule.scoring.passes_threshold(F.col("value")))
+    """The labels that follow from a stored similarity table, without scoring anything again.
+
+    Each applicant first merges into the smallest of itself and its neighbours. That takes only a grouping, and turns
+    a group of copies into one vertex, so the edges that are stored and solved are those between such groups.
+    """
+    strong = similarities.where(rule.scoring.passes_threshold(F.col("value")) & ~F.isnan("value"))
     links = strong.selectExpr("applicantid1 AS id1", "applicantid2 AS id2")
-    blocks = applicants.select(F.col("applicantid").alias("id1"), rule.gate().alias("block"))
-    return labels_from_edges(applicants, checkpoint(lookup(links, blocks, "id1")))
+    smallest = links.groupBy(F.col("id2").alias("id")).agg(F.min("id1").alias("group"))
+    vertices = applicants.select(F.col("applicantid").alias("id"), rule.gate().alias("block"))
+    groups = checkpoint(vertices.join(smallest, "id", "left").withColumn("group", F.least("group", "id")))
+    between = lookup_both(links, groups, "id").where("group1 != group2").selectExpr("block1", "group1", "group2")
+    edges = groups.where("group != id").select("block", "group", "id").union(between.distinct())
+    return labels_from_edges(applicants, checkpoint(edges.toDF("block", "id1", "id2")))
 
 
 class Extension(NamedTuple):
@@ -109,7 +112,7 @@ def extend_resolution(new: Profiles, stored_profiles: DataFrame, stored_labels:
     join = SimilarityJoin.between(probes, stored_profiles.select(*probes.columns), new.scoring, among_probes=True)
     links = checkpoint(join.backbone().pairs.selectExpr("block", "id1", "id2 AS applicantid"))
     touched = current_labels(narrow_to(stored_labels, links, ["applicantid"]))
-    edges = lookup(links, touched, "applicantid").withColumn("id2", F.coalesce("uapplicantid", "applicantid"))
+    edges = salted_lookup(links, touched, "applicantid").withColumn("id2", F.coalesce("uapplicantid", "applicantid"))
     components = checkpoint(connected_components(checkpoint(edges)))
     retired = components.where("component != id").join(probes.select("id"), "id", "left_anti")
     labels = new.label_rows(components, "component").toDF(*LABELS.columns)

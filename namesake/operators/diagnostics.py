@@ -14,10 +14,10 @@ from namesake.graph.paths import shortest_path_tree
 from namesake.operators.blocking import zone_sizes
 from namesake.operators.companies import MatchGraph
 from namesake.operators.joins import lookup, lookup_both
-from namesake.operators.profiles import pair_count, unordered_pairs
+from namesake.operators.profiles import unordered_pairs
 from namesake.operators.rules import GRAPH_RULE, MatchRule
-from namesake.operators.similarity import SimilarityJoin
-from namesake.runtime import checkpoint
+from namesake.operators.twins import Twins
+from namesake.runtime import checkpoint, run_together
 
 
 def count_resolution(applicants: DataFrame, scores: DataFrame, labels: DataFrame, rule: MatchRule) -> DataFrame:
@@ -33,10 +33,13 @@ def count_resolution(applicants: DataFrame, scores: DataFrame, labels: DataFrame
 
 
 def resolution_counts(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
-    """The figures that resolving ``applicants`` would report. Pairs among copies are counted, not listed."""
-    graph = MatchGraph.of(applicants, rule, scored_from=0)
-    scores = graph.profiles.with_self_pairs(graph.scored).select("score", pair_count().alias("pairs"))
-    return count_resolution(applicants, scores, graph.labels, rule)
+    """The figures that resolving ``applicants`` would report. Pairs among copies and twins are counted, not listed."""
+    profiles = rule.profile(applicants)
+    twins = Twins(profiles.distinct, rule.scoring)
+    scores, labels = run_together(
+        applicants.sparkSession, lambda: twins.scores(twins.links(0)), lambda: MatchGraph.connecting(profiles).labels
+    )
+    return count_resolution(applicants, scores, labels, rule)
 
 
 def threshold_sweep(
@@ -45,8 +48,12 @@ def threshold_sweep(
     """Per threshold the links and companies it would give. Pairs are scored once, and all graphs solved together."""
     profiles = rule.profile(applicants)
     thresholds = F.explode(F.lit(list(percents))).alias("graph")
-    pairs = checkpoint(profiles.pairs(min(percents) / 100).withColumn("pairs", pair_count()))
-    edges = pairs.select("*", thresholds).where(rule.scoring.passes_threshold(F.col("score"), F.col("graph") / 100))
+    passes = rule.scoring.passes_threshold(F.col("score"), F.col("graph") / 100)
+    twins = Twins(profiles.distinct, rule.scoring)
+    links = checkpoint(twins.links(min(percents) / 100))
+    copied = profiles.distinct.where("copies > 1").select("block", "id", "id", F.lit(rule.scoring.top_score))
+    edges = checkpoint(twins.thinned(links, 1).union(copied)).select("*", thresholds).where(passes)
+    counts = twins.scores(links).select("*", thresholds).where(passes)
     members = connected_components(edges).join(profiles.distinct.select("id", "copies"), "id", "left")
     sizes = members.groupBy("graph", "component").agg(F.sum("copies").alias("size"))
     merged = sizes.groupBy("graph").agg(
@@ -56,7 +63,7 @@ def threshold_sweep(
     )
     return (
         applicants.agg(F.count("*").alias("applicants")).select("applicants", thresholds)
-        .join(edges.groupBy("graph").agg(F.sum("pairs").alias("edge_count")), "graph", "left")
+        .join(counts.groupBy("graph").agg(F.sum("pairs").alias("edge_count")), "graph", "left")
         .join(merged, "graph", "left")
         .fillna(0)
         .selectExpr(
@@ -73,16 +80,17 @@ def near_misses(
     applicants: DataFrame, requests: DataFrame, least: float = 0.5, rule: MatchRule = GRAPH_RULE
 ) -> DataFrame:
     """The pairs of companies with applicants that score ``least`` or more, their best pair and their requests."""
-    graph = MatchGraph.of(applicants, rule, scored_from=least)
-    pairs = graph.with_components(graph.scored).where("component1 != component2")
+    graph = MatchGraph.connecting(rule.profile(applicants))
+    labelled = lookup(graph.profiles.distinct, graph.components, "id")
+    twins = Twins(checkpoint(labelled.withColumn("component", F.coalesce("component", "id"))), rule.scoring)
+    pairs = twins.links(least, across="component")
     companies = (
         F.least("component1", "component2").alias("uapplicantid1"),
         F.greatest("component1", "component2").alias("uapplicantid2"),
     )
-    # A profile is known by its first member, so a pair of profiles is also the first of its pairs of applicants.
-    misses = pairs.groupBy(*companies).agg(
-        F.sum(pair_count()).alias("pair_count"), F.expr("min(struct(-score AS cost, id1, id2)) AS best")
-    )
+    # A class is known by its first member, so a pair of classes is also the first of its pairs of applicants.
+    best = F.expr("min(struct(-score AS cost, id1, id2)) AS best")
+    misses = checkpoint(pairs.groupBy(*companies).agg(F.sum("pairs").alias("pair_count"), best))
     per_applicant = requests.groupBy("applicantid").count().join(graph.labels, "applicantid")
     filed = checkpoint(per_applicant.groupBy("uapplicantid").agg(F.sum("count").alias("requests")))
     return lookup_both(misses, filed, "uapplicantid", "left").selectExpr(
@@ -96,16 +104,15 @@ def near_misses(
     )
 
 
-def cohesion(graph: MatchGraph) -> DataFrame:
+def cohesion(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """Per company of several applicants: how many and how strong its links are, and its pairs without any score."""
-    profiles = graph.profiles
+    profiles = rule.profile(applicants)
+    graph = MatchGraph.connecting(profiles)
     # Weak pairs matter only inside a company, so the company serves as the block.
     merged = lookup(profiles.distinct, graph.components, "id").where("component IS NOT NULL OR copies > 1")
     merged = checkpoint(merged.withColumn("block", F.coalesce("component", "id")).drop("component"))
-    inside = SimilarityJoin.within(merged, profiles.scoring.at(0)).pairs()
-    pairs = profiles.with_self_pairs(inside, merged).withColumns(
-        {"pairs": pair_count(), "is_link": profiles.scoring.passes_threshold(F.col("score"))}
-    )
+    twins = Twins(merged, rule.scoring)
+    pairs = twins.scores(twins.links(0)).withColumn("is_link", rule.scoring.passes_threshold(F.col("score")))
     scores = pairs.groupBy("block").agg(
         F.expr("sum(pairs) AS scored_pairs"),
         F.expr("sum(pairs) FILTER (WHERE is_link) AS edge_count"),
@@ -142,10 +149,10 @@ def merge_paths(graph: MatchGraph) -> DataFrame:
 
 def bridge_matches(graph: MatchGraph) -> DataFrame:
     """The links whose removal would split a company into two parts of at least two applicants each."""
-    links = graph.links
-    found = bridges(links, graph.profiles.distinct.selectExpr("id", "copies AS weight"))
+    profiles = graph.profiles.distinct
+    found = checkpoint(bridges(graph.links, profiles.selectExpr("id", "copies AS weight")))
     # A link to a profile with copies stands for several links, and those lie on a cycle.
-    single = found.join(links.where("copies1 = 1 AND copies2 = 1"), ["id1", "id2"], "left_semi")
+    single = lookup_both(found, profiles.where("copies > 1").select("id"), "id", "left_anti")
     return single.where(F.least("side1", "side2") >= 2).toDF(
         "applicantid1", "applicantid2", "value", "uapplicantid", "side1_count", "side2_count"
     )

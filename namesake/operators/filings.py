@@ -55,7 +55,8 @@ def alias_history(requests: DataFrame, resolved_applicants: DataFrame) -> DataFr
     aliases = checkpoint(per_name)
     latest_first = "struct(last_decision IS NULL, -unix_date(last_decision), -request_count, applicant)"
     current = aliases.groupBy("uapplicantid").agg(F.expr(f"min_by(applicant, {latest_first}) AS current"))
-    return lookup(aliases, current, "uapplicantid").selectExpr(*aliases.columns, "applicant = current AS is_current")
+    named = salted_lookup(aliases, current, "uapplicantid")
+    return named.selectExpr(*aliases.columns, "applicant = current AS is_current")
 
 
 def preferred_spellings(requests: DataFrame, resolved_applicants: DataFrame) -> DataFrame:

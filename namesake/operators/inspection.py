@@ -11,7 +11,7 @@ from namesake.functions.delimited import HEADER_KEYS, header_key, split_fields
 from namesake.functions.hashing import fingerprint, row_hash
 from namesake.functions.text import MISSING_MARKERS, is_one_of, trim
 from namesake.operators.cleaning import DROPPED_COLUMN, RENAMED_COLUMNS, clean, distinct_records, null_markers
-from namesake.operators.joins import lookup
+from namesake.operators.joins import hot_keys, lookup
 from namesake.runtime import one_row
 from namesake.sources.archives import Archives
 from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, RAW_COLUMNS, WIDE_COLUMNS
@@ -95,7 +95,8 @@ def conflicting_submissions(raw: DataFrame) -> DataFrame:
     """The submission numbers with several distinct raw records, and the cleaned columns in which those disagree."""
     # Most numbers occur once. A look at that one column spares their records the cleaning and three shuffles.
     repeated = null_markers(raw).groupBy("knumber").count().where("count > 1 AND knumber IS NOT NULL")
-    versions = clean(distinct_records(lookup(raw, repeated, "knumber", "left_semi"))).groupBy(*WIDE_COLUMNS).count()
+    records = lookup(raw, repeated, "knumber", "left_semi", hot_keys(raw, "knumber"))
+    versions = clean(distinct_records(records)).groupBy(*WIDE_COLUMNS).count()
     varies = "IF(min({0}) != max({0}) OR count({0}) NOT IN (0, count(*)), '{0}', '')"
     differing = ", ".join(map(varies.format, sorted(WIDE_COLUMNS[1:])))
     return versions.groupBy("knumber").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
-from namesake.graph.blocks import both_directions
-from namesake.operators.joins import computed_once, lookup, lookup_both, salted_lookup
+from namesake.operators.joins import computed_once, lookup, lookup_both, narrow_to, salted_lookup
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Profiles, Repeats
 from namesake.operators.rules import (
     COUNTRY_RULE,
     GRAPH_RULE,
     GREEDY_RULE,
+    LEGACY_GRAPH_RULE,
+    MATCH_THRESHOLD,
     SIMILARITY_TYPE,
     MatchRule,
     anywhere,
@@ -24,6 +27,7 @@ from namesake.operators.rules import (
 )
 from namesake.operators.scoring import Field, Scoring
 from namesake.operators.similarity import SimilarityJoin
+from namesake.operators.twins import Twins
 from namesake.runtime import checkpoint, run_together
 
 # The weights of name, address and contact when the contact person is taken into account.
@@ -43,8 +47,33 @@ def scored_pairs(applicants: DataFrame, rule: MatchRule) -> DataFrame:
 
 def similarity_table(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The rows of the similarity table: every pair above the floors, however far below the threshold."""
-    pairs = scored_pairs(applicants, rule.at(0))
-    return pairs.selectExpr("applicantid1", "applicantid2", f"'{SIMILARITY_TYPE}' AS stype", "score AS value")
+    return as_similarities(rule.profile(applicants).row_pairs(0))
+
+
+def similarities_of_new(new: Profiles, stored: Profiles) -> DataFrame:
+    """The rows that ``new`` applicants add to the similarity table of the ``stored`` ones."""
+    join = SimilarityJoin.between(new.distinct, stored.distinct, new.scoring.at(0), among_probes=True)
+    return as_similarities(Repeats(new.members.union(stored.members)).expand_both(new.with_self_pairs(join.pairs())))
+
+
+def as_similarities(pairs: DataFrame) -> DataFrame:
+    """Scored pairs of rows in the columns of the similarity table."""
+    return pairs.selectExpr(*APPLICANT_IDS, f"'{SIMILARITY_TYPE}' AS stype", "score AS value")
+
+
+def legacy_similarity_table(applicants: DataFrame, rule: MatchRule = LEGACY_GRAPH_RULE) -> DataFrame:
+    """The similarity table as it used to be stored, on the legacy tokens and with its undefined values.
+
+    Where both rows have no token in a field, its coefficient is 0/0, which no floor rejects. If the other field
+    passes too, the pair is listed with the value NaN. It is never a link.
+    """
+    profiles, names = rule.profile(applicants), rule.scoring.names
+    is_empty = {name: F.size(name) == 0 for name in names}
+    # Rows meet only if the same fields are empty, and there a stand-in token makes them agree.
+    filled = {name: F.when(is_empty[name], F.array(F.lit(""))).otherwise(F.col(name)) for name in names}
+    rows = profiles.without_tokens.withColumns({"block": F.struct("block", *is_empty.values()), **filled})
+    undefined = Profiles(checkpoint(rows), rule.scoring).row_pairs(0).withColumn("score", F.lit(math.nan))
+    return as_similarities(profiles.row_pairs(0)).union(as_similarities(undefined))
 
 
 def compare_pairs(pairs: DataFrame, applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
@@ -57,11 +86,9 @@ def compare_pairs(pairs: DataFrame, applicants: DataFrame, rule: MatchRule = GRA
 
 def contact_aware_scores(flat: DataFrame, rule: MatchRule = COUNTRY_RULE) -> DataFrame:
     """The pairs above the floors, with a score that a similar ``contact`` can raise but never lower."""
-    contacts = flat.select("applicantid", gram_set(contact_tokens()).alias("contact"))
-    pairs = lookup_both(scored_pairs(flat, rule.at(0)), contacts, "applicantid")
+    pairs = rule.profile_with_details(flat, contact=gram_set(contact_tokens())).row_pairs(0)
     return pairs.withColumn("contact_dice", dice("contact1", "contact2")).select(
-        "applicantid1",
-        "applicantid2",
+        *map(F.expr, APPLICANT_IDS),
         F.col("score").alias("base_score"),
         "contact_dice",
         F.greatest("score", WITH_CONTACT.score()).alias("score"),
@@ -90,12 +117,13 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     They are among the first members of the applicant's own profile and of its ``count`` best neighbours.
     """
     profiles = rule.profile(applicants)
-    links = both_directions(profiles.links(0), "score")
-    neighbours = first_rows(links, ["id"], [F.desc("score"), "neighbour"], count).drop("place")
+    twins = Twins(profiles.distinct, rule.scoring)
+    # One more is needed than asked for, since one of the best that a class has may be the profile itself.
+    neighbours = twins.to_first_members(twins.links(0), count + 1, best=count + 1).drop("block")
     own = profiles.distinct.where("copies > 1").select("id", "id", F.lit(rule.scoring.top_score))
     earliest = first_rows(profiles.members.where("copies > 1"), ["id"], ["member"], count + 1)
     shortlists = (
-        lookup(neighbours.union(own), earliest.selectExpr("id AS neighbour", "member"), "neighbour")
+        salted_lookup(checkpoint(neighbours.union(own)), earliest.selectExpr("id AS neighbour", "member"), "neighbour")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(-score AS cost, coalesce(member, neighbour) AS id))) AS shortlist"))
     )
@@ -116,13 +144,35 @@ def all_matches(probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUN
     return pairs.selectExpr("member1 AS probeid", "member2 AS applicantid", "score")
 
 
+def look_up_similar(
+    applicants: DataFrame, ids: DataFrame | Iterable[int] | int, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """``probe_id``, ``score`` and the whole row of :func:`all_matches` above ``threshold`` for the given ``ids``.
+
+    A row with tokens finds itself. A table of ids has them in its first column. Unknown ids find nothing, and a
+    repeated one counts once.
+    """
+    if threshold < 0:
+        raise ValueError("Every pair of rows scores above a negative threshold.")
+    if isinstance(ids, DataFrame):
+        probes = applicants.join(ids.select(ids[0].alias("applicantid")), "applicantid", "left_semi")
+    else:
+        probes = applicants.where(F.col("applicantid").isin([ids] if isinstance(ids, int) else list(ids)))
+    if threshold >= COUNTRY_RULE.scoring.top_score:
+        return probes.limit(0).selectExpr("applicantid AS probe_id", "1D AS score", "*")
+    found = checkpoint(all_matches(probes, applicants, COUNTRY_RULE.at(threshold)))
+    rows = salted_lookup(found, applicants, "applicantid", "inner")
+    return rows.selectExpr("probeid AS probe_id", "score", *applicants.columns)
+
+
 def best_matches(probes: DataFrame, key: str, stored: Profiles, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """Per probe, known by ``key``: its number of stored ``matches``, and the best one's ``applicantid`` and ``value``.
 
     ``stored`` must be profiled by the same ``rule``. Ties go to the smaller id; without a match both are null.
     """
     probed = rule.profile(probes.withColumn("applicantid", F.col(key)))
-    pairs = SimilarityJoin.between(probed.distinct, stored.distinct, rule.scoring).pairs()
+    nearby = narrow_to(stored.distinct, probed.distinct.select("block").distinct(), ["block"])
+    pairs = SimilarityJoin.between(probed.distinct, nearby, rule.scoring).pairs()
     best = pairs.groupBy(F.col("id1").alias("id")).agg(
         F.sum("copies2").alias("matches"),
         F.expr("min_by(id2, struct(-score, id2)) AS applicantid"),

@@ -28,11 +28,13 @@ class Profiles:
     """Profiled rows and the scoring that compares them.
 
     ``rows`` has a unique ``id``, a ``block`` and a token array for each field. Rows that are equal in all other
-    columns than ``id`` have one profile.
+    columns than ``id`` and the ``details`` have one profile. Those ride along to both ends of the pairs of rows, so
+    that a table of pairs need not be shuffled to fetch them.
     """
 
     rows: DataFrame
     scoring: Scoring
+    details: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.scoring.accepts_equal_rows:
@@ -40,15 +42,21 @@ class Profiles:
 
     @cached_property
     def _columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != "id"]
+        return [name for name in self.rows.columns if name not in ("id", *self.details)]
 
     @cached_property
     def distinct(self) -> DataFrame:
         """One row per profile that has tokens in every field, with its smallest ``id`` and its ``copies``."""
-        grouped = self.rows.groupBy(*self._columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        first = F.min("id").alias("id"), *(F.min_by(name, "id").alias(name) for name in self.details)
+        grouped = self.rows.groupBy(*self._columns).agg(*first, F.count("*").alias("copies"))
         # Below the checkpoint, this filter would be pushed down to the scan and tokenise every row a second time.
         return checkpoint(grouped).where(self._has_tokens)
 
+    def kept(self) -> Profiles:
+        """Find the distinct profiles and their members now, before several threads need them at the same time."""
+        _ = self.members
+        return self
+
     @property
     def without_tokens(self) -> DataFrame:
         """The rows that lack tokens in some field."""
@@ -65,8 +73,8 @@ class Profiles:
         A row that lacks tokens matches nothing, not even its copies, and is a profile of its own.
         """
         rows, repeated = self.rows.withColumnRenamed("id", "member"), self.distinct.where("copies > 1")
-        return lookup(rows, repeated, self._columns, hot=self._hot_profiles).selectExpr(
-            "member", "coalesce(id, member) AS id", "coalesce(copies, 1) AS copies"
+        return lookup(rows, repeated.drop(*self.details), self._columns, hot=self._hot_profiles).selectExpr(
+            "member", "coalesce(id, member) AS id", "coalesce(copies, 1) AS copies", *self.details
         )
 
     @cached_property
@@ -110,7 +118,7 @@ class Profiles:
         return links.union(pairs.select(*links.columns))
 
     def pairs(self, threshold: float | None = None) -> DataFrame:
-        """All accepted pairs of rows, told as pairs of profiles. :func:`pair_count` says how many each stands for."""
+        """All accepted pairs of rows, told as pairs of profiles."""
         return self.with_self_pairs(self.links(threshold))
 
     def row_pairs(self, threshold: float | None = None) -> DataFrame:
@@ -125,11 +133,6 @@ class Profiles:
         return labelled.selectExpr("member AS id", f"coalesce({label}, id) AS {label}")
 
 
-def pair_count() -> Column:
-    """The number of pairs of rows that a pair of profiles stands for."""
-    return F.when(F.expr("id1 = id2"), unordered_pairs("copies1")).otherwise(F.expr("copies1 * copies2"))
-
-
 def unordered_pairs(count: str) -> Column:
     """n(n-1)/2 for the column ``count``. The even factor is halved first, so only a result too large overflows."""
     return F.expr(f"IF({count} % 2 = 0, ({count} DIV 2) * ({count} - 1), {count} * (({count} - 1) DIV 2))")
@@ -139,13 +142,16 @@ class Repeats:
     """The members of the profiles that have copies, ready to take their profile's place at either end of a pair.
 
     While they are few they are broadcast and the pairs stay where they are. Otherwise the members of a profile are
-    cut into stripes and the pairs are shuffled to them, so that no task writes all pairs of a large profile.
+    cut into stripes and the pairs are shuffled to them, so that no task writes all pairs of a large profile. Further
+    columns of the members replace those of their profile.
     """
 
     def __init__(self, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> None:
         self._stripe_rows = stripe_rows
         stripe = f"pmod(xxhash64(member), ceil(copies / {stripe_rows})) AS stripe"
-        self._members = checkpoint(members.where("copies > 1").selectExpr("id", "member", "copies", stripe))
+        self._details = [name for name in members.columns if name not in ("id", "member", "copies")]
+        own = (f"{name} AS own_{name}" for name in self._details)
+        self._members = checkpoint(members.where("copies > 1").selectExpr("id", "member", "copies", stripe, *own))
         count, largest = self._members.agg(F.count("*"), F.max("copies")).first()
         self._few = count <= BROADCAST_ROWS and (largest or 0) <= stripe_rows
 
@@ -158,10 +164,18 @@ class Repeats:
             stripes = f"explode(sequence(0, ceil(copies{end} / {self._stripe_rows}) - 1)) AS stripe{end}"
             spread = pairs.selectExpr("*", stripes).repartition(shuffle_partitions(pairs.sparkSession), *keys)
             expanded = spread.join(members, keys, "left").where(f"copies{end} = 1 OR member{end} IS NOT NULL")
-        return expanded.withColumn(f"member{end}", F.coalesce(f"member{end}", f"id{end}"))
+        own = {
+            f"{name}{end}": F.expr(f"IF(member{end} IS NULL, {name}{end}, own_{name}{end})") for name in self._details
+        }
+        return expanded.withColumns({**own, f"member{end}": F.coalesce(f"member{end}", f"id{end}")})
 
     def expand_both(self, pairs: DataFrame) -> DataFrame:
         """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``."""
-        others = [name for name in pairs.columns if name not in ("id1", "id2", "copies1", "copies2")]
+        ordered = {
+            f"{name}{end}": f"IF(member1 < member2, {source}{end}, {source}{3 - end}) AS {name}{end}"
+            for name, source in (("id", "member"), *zip(self._details, self._details))
+            for end in (1, 2)
+        }
+        others = [name for name in pairs.columns if name not in (*ordered, "copies1", "copies2")]
         expanded = self.expand(self.expand(pairs, 1), 2).where("id1 != id2 OR member1 < member2")
-        return expanded.selectExpr("least(member1, member2) AS id1", "greatest(member1, member2) AS id2", *others)
+        return expanded.selectExpr(*ordered.values(), *others)

@@ -62,6 +62,10 @@ class MatchRule:
         )
         return Profiles(rows, self.scoring)
 
+    def profile_with_details(self, applicants: DataFrame, **details: Column) -> Profiles:
+        """Like :meth:`profile`, but rows that differ only in ``details`` are still matched as one."""
+        return replace(self.profile(applicants, **details), details=tuple(details))
+
 
 # Links the applicants whose connected components are companies. Punctuation counts.
 GRAPH_RULE = MatchRule(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import broadcast_if_small, lookup
+from namesake.operators.joins import balanced_lookup
 from namesake.operators.scoring import Scoring
 from namesake.runtime import checkpoint
 
@@ -59,13 +59,11 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Col
         uses, needed = places.where(is_probe).groupBy("token").count(), "rank IS NOT NULL"
     level = f"bigint({_LEVELS_PER_DOUBLING} * log2(count))"
     rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(token, {64 - _HASH_BITS}) AS rank"
-    vocabulary = uses.selectExpr("token", rank)
-    if is_probe is not None:
-        vocabulary = broadcast_if_small(checkpoint(vocabulary))
+    vocabulary = checkpoint(uses.selectExpr("token", rank))
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"
     shared = (F.expr(of_field.format(number, name)) for number, name in enumerate(names))
     gathered = (
-        lookup(places, vocabulary, "token")
+        balanced_lookup(places, vocabulary, "token", salt_by=["id"])
         .where(needed)
         .repartition(tasks, "id")
         .groupBy("id", "side")

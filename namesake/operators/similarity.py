@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import Crowds, broadcast_if_small, bucket_join, find_crowds, lookup, suffixed
+from namesake.operators.joins import Crowds, broadcast_if_small, bucket_join, find_crowds, hot_keys, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import least_rank, per_field, rank_tokens, signatures
 from namesake.runtime import checkpoint, tasks_for
@@ -115,15 +115,26 @@ class SimilarityJoin:
             return Backbone(self._pairs(sides, None), None)
         hubs, spokes = self._hubs_and_spokes(sides, crowds)
         own_hubs = spokes.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
-        left, right, keyed = self._short_sides(checkpoint(lookup(self._ranked, own_hubs, "id")))
-        # Spokes on the left move to a second bucket, which on the right has only the rows that are no spokes.
-        is_spoke, second = "array_contains(hubs, hub)", "xxhash64(bucket)"
-        on_left = F.expr(f"IF({is_spoke}, {second}, bucket)")
-        on_right = F.expr(f"explode(IF(hub IS NULL OR {is_spoke}, array(bucket), array(bucket, {second})))")
-        left = lookup(left, hubs, "bucket").withColumn("bucket", on_left)
-        sides = _Sides(left, lookup(right, hubs, "bucket").withColumn("bucket", on_right), keyed)
+        sides = self._short_sides(checkpoint(lookup(self._ranked, own_hubs, "id")))
+        sides = _kept_from_each_other(sides, hubs, "array_contains(hubs, hub)")
         return Backbone(self._pairs(sides, self._crowds(sides)), spokes)
 
+    def pairs_across(self, group: str) -> DataFrame:
+        """The accepted pairs whose rows differ in the non-null column ``group``.
+
+        The rows of the largest group of a crowded signature are not compared with each other, so a crowd that is one
+        group costs as much as its rows do.
+        """
+        sides = self._short_sides(self._ranked)
+        crowds = self._crowds(sides)
+        if crowds is not None:
+            crowded = lookup(self._common_only(sides)[0], crowds.buckets, "bucket", "left_semi")
+            sizes = crowded.groupBy("bucket", group).count()
+            largest = checkpoint(sizes.groupBy("bucket").agg(F.max_by(group, "count").alias("hub")))
+            sides = _kept_from_each_other(sides, broadcast_if_small(largest), f"{group} = hub")
+            crowds = self._crowds(sides)
+        return self._pairs(sides, crowds).where(f"{group}1 != {group}2")
+
     def _hubs_and_spokes(self, sides: _Sides, crowds: Crowds) -> tuple[DataFrame, DataFrame]:
         left, right = self._common_only(sides)
         size = " + ".join(f"{name}_size" for name in sides.keyed)
@@ -180,15 +191,29 @@ class SimilarityJoin:
         return bucket_join(sides.left, sides.right, one_direction & hopeful, self._tasks, crowds)
 
     def _with_grams(self, ids: DataFrame) -> DataFrame:
-        candidates = ids.distinct()
+        candidates = checkpoint(ids.distinct())
+        hubs = hot_keys(candidates.select("side1", "id1").union(candidates.select("side2", "id2")), ["side1", "id1"])
         for end in (1, 2):
-            candidates = lookup(candidates, suffixed(self._ranked, end).hint("merge"), [f"side{end}", f"id{end}"])
+            rows, key = suffixed(self._ranked, end), [f"side{end}", f"id{end}"]
+            candidates = lookup(candidates, rows, key, hot=hubs, salt_by=[f"id{3 - end}"], strategy="merge")
         return candidates
 
     def _accepted(self, candidates: DataFrame) -> DataFrame:
         return self._scoring.keep_accepted(candidates, per_field(self._scoring, self._scoring.names, _DICE))
 
 
+def _kept_from_each_other(sides: _Sides, hubs: DataFrame, belongs: str) -> _Sides:
+    """Sides on which two rows do not meet if both satisfy ``belongs`` for the ``hub`` of their bucket.
+
+    On the left such rows move to a second bucket, which on the right has only the other rows.
+    """
+    second = "xxhash64(bucket)"
+    on_left = F.expr(f"IF({belongs}, {second}, bucket)")
+    on_right = F.expr(f"explode(IF(hub IS NULL OR {belongs}, array(bucket), array(bucket, {second})))")
+    left = lookup(sides.left, hubs, "bucket").withColumn("bucket", on_left)
+    return _Sides(left, lookup(sides.right, hubs, "bucket").withColumn("bucket", on_right), sides.keyed)
+
+
 def _partner_sides(any_stored: bool, among_probes: bool) -> Column:
     """The sides whose strong signatures a signature has to be found by."""
     if not any_stored:

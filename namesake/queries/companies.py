@@ -84,7 +84,7 @@ def near_miss_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_cohesion(spark: SparkSession, folder: str) -> DataFrame:
     """How tightly each merged company hangs together, to spot chains of barely related applicants."""
-    return diagnostics.cohesion(_graph(spark, folder))
+    return diagnostics.cohesion(Export(spark, folder).read(APPLICANT))
 
 
 def merge_paths(spark: SparkSession, folder: str) -> DataFrame:

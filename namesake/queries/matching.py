@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesake.operators import blocking, matching
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import Repeats
-from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE, LEGACY_GRAPH_RULE
+from namesake.operators.rules import COUNTRY_RULE, GRAPH_RULE, GREEDY_RULE
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import APPLICANT, FLAT_APPLICANT, SIMILARITY
@@ -42,8 +42,8 @@ def applicant_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    """The similarity table with the quirk of older stored ones, where empty and padded fields add an empty token."""
-    return matching.similarity_table(Export(spark, folder).read(APPLICANT), LEGACY_GRAPH_RULE)
+    """The similarity table with the quirks of older stored ones: empty tokens, and NaN where both rows lack a field."""
+    return matching.legacy_similarity_table(Export(spark, folder).read(APPLICANT))
 
 
 def similarity_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,14 @@ def find_similar_rows(spark: SparkSession, folder: str) -> DataFrame:
     return matching.similar_rows(Export(spark, folder).read(FLAT_APPLICANT))
 
 
+def lookup_similar_records(spark: SparkSession, folder: str) -> DataFrame:
+    """For every flat row, the full record of each row that scores above 0.5 with it: a wide net for a clerk."""
+    flat = Export(spark, folder).read(FLAT_APPLICANT)
+    found = matching.look_up_similar(flat, flat.select("applicantid"), threshold=0.5)
+    place = ("street1", "street2", "city", "state", "zipcode", "postalcode", "countrycode")
+    return found.select("probe_id", "score", "applicantid", "applicant", "contact", *place)
+
+
 def top_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's three most similar others, as suggestions for a clerk."""
     return matching.top_matches(Export(spark, folder).read(APPLICANT))

@@ -28,7 +28,11 @@ _JAVA_TOKENS = (
 LEGACY_SIMILARITY = statement(
     sql.profiles("loose", "applicants", _JAVA_TOKENS),
     sql.scores("pairs", "loose", "loose", f"{SAME_ZONE} AND a.id < b.id", "> 0.1"),
-    _SIMILARITIES,
+    f"""{_SIMILARITIES} UNION ALL
+    SELECT a.id, b.id, 'NameAddressNGramsMeanDice', 'NaN'::DOUBLE
+    FROM loose a JOIN loose b ON {SAME_ZONE} AND a.id < b.id
+    WHERE ({sql.each("len(a.@) + len(b.@) = 0", "name, address", " OR ")})
+        AND {sql.each(f"(len(a.@) + len(b.@) = 0 OR {sql.dice('a.@', 'b.@')} > 0.1)", "name, address", " AND ")}""",
 )
 
 SIMILARITY_EDGES = statement(PAIRS, f"SELECT {_IDS}, name_dice, address_dice, score AS value FROM edges")
@@ -66,6 +70,14 @@ FIND_SIMILAR_ROWS = statement(
     FROM flat_applicants LEFT JOIN lists ON id1 = applicantid""",
 )
 
+LOOKUP_SIMILAR_RECORDS = statement(
+    _IN_COUNTRY,
+    "strong AS (SELECT id1, id2, score FROM in_country WHERE score > 0.5::DOUBLE)",
+    """SELECT id1 AS probe_id, score, applicantid, applicant, contact, street1, street2, city, state, zipcode,
+        postalcode, countrycode
+    FROM (FROM strong UNION SELECT id2, id1, score FROM strong) JOIN flat_applicants ON id2 = applicantid""",
+)
+
 TOP_MATCHES = statement(PAIRS, """
     SELECT id1 AS applicantid, row_number() OVER (PARTITION BY id1 ORDER BY score DESC, id2)::INT AS match_rank,
         id2 AS matchid, score AS value
