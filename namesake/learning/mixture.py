@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens, postal_code, runs_of
 from namesake.operators.blocking import zone_sizes
-from namesake.operators.joins import computed_once, lookup_both
+from namesake.operators.joins import balanced_lookup, computed_once
 from namesake.operators.rules import COUNTRY_RULE, MatchRule
-from namesake.runtime import checkpoint, shuffle_partitions
+from namesake.runtime import checkpoint
 
 FIELDS = ("name", "address", "postal", "contact")
 LEVELS = ("missing", "different", "slight", "close", "equal")
@@ -32,6 +32,7 @@ _LEVEL_BOUNDS = (0.1, 0.45, 0.9)
 _LEVEL_COLUMNS = [f"{field}_level" for field in FIELDS]
 _MISSING = LEVELS.index("missing")
 _SMOOTHING = 0.5
+_HAND_ROWS = 10_000
 _MOST_STEPS, _TOLERANCE = 500, 1e-8
 
 
@@ -46,18 +47,17 @@ class Mixture:
     @classmethod
     def fit(cls, flat: DataFrame, rule: MatchRule = COUNTRY_RULE) -> Mixture:
         """Fit to the pairs of a flat applicant table that pass the gate and the floors of ``rule``."""
-        profiles = rule.profile(flat)
-        details = flat.select(
-            F.col("applicantid").alias("id"),
-            F.array_distinct(runs_of(F.lower(postal_code()), "a-z0-9")).alias("postal"),
-            gram_set(contact_tokens()).alias("contact"),
+        profiles = rule.profile_with_details(
+            flat, postal=F.array_distinct(runs_of(F.lower(postal_code()), "a-z0-9")), contact=gram_set(contact_tokens())
         )
-        candidates = checkpoint(_with_levels(lookup_both(profiles.row_pairs(0), details, "id")))
-        grams = profiles.rows.withColumns({name: gram_set(name) for name in rule.scoring.names}).join(details, "id")
+        candidates = checkpoint(_with_levels(profiles.row_pairs(0)).select("id1", "id2", *_LEVEL_COLUMNS))
+        sizes = checkpoint(zone_sizes(flat, rule))
+        grams = profiles.rows.withColumns({name: gram_set(name) for name in rule.scoring.names})
         dices = {f"{name}_dice": dice(f"{name}1", f"{name}2") for name in rule.scoring.names}
-        unlike = computed_once(_chance_pairs(grams), **dices).where(~rule.scoring.passes_floors())
-        counted, others = _count_patterns(candidates), _count_patterns(_with_levels(unlike))
-        all_pairs = zone_sizes(flat, rule).agg(F.expr("coalesce(sum(double(pair_count)), 0)")).first()[0]
+        unlike = computed_once(_chance_pairs(grams, sizes), **dices).where(~rule.scoring.passes_floors())
+        # A block of n rows has about n chance pairs for its n²/2 pairs, so each of them weighs in proportion to n.
+        counted, others = _count_patterns(candidates, "1"), _count_patterns(_with_levels(unlike), "block_rows1")
+        all_pairs = sizes.agg(F.expr("double(coalesce(sum(CAST(pair_count AS DECIMAL(28))), 0))")).first()[0]
         others["count"] *= (all_pairs - counted["count"].sum()) / max(others["count"].sum(), 1.0)
         return cls(fit_patterns(counted, others), candidates)
 
@@ -77,9 +77,10 @@ class Mixture:
         )
 
 
-def _chance_pairs(rows: DataFrame) -> DataFrame:
-    """Each row beside the next of its block in hash order. A block is dealt into hands, to keep windows small."""
-    hand = F.pmod(F.xxhash64("id", F.lit("hand")), F.lit(shuffle_partitions(rows.sparkSession)))
+def _chance_pairs(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each row beside the next of its block in hash order. A large block is dealt into hands, to keep windows small."""
+    rows = balanced_lookup(rows, sizes.selectExpr("block", "applicant_count AS block_rows"), "block", salt_by=["id"])
+    hand = F.pmod(F.xxhash64("id", F.lit("hand")), F.ceil(F.col("block_rows") / _HAND_ROWS))
     shuffled = Window.partitionBy("block", hand).orderBy(F.xxhash64("id"))
     paired = rows.withColumn("next", F.lead(F.struct(*rows.columns)).over(shuffled)).where("next IS NOT NULL")
     ends = (f"{row}{name} AS {name}{end}" for end, row in ((1, ""), (2, "next.")) for name in rows.columns)
@@ -91,7 +92,7 @@ def _with_levels(pairs: DataFrame) -> DataFrame:
     for name in ("postal", "contact"):
         both_given = F.least(F.size(f"{name}1"), F.size(f"{name}2")) > 0
         pairs = pairs.withColumn(f"{name}_dice", F.when(both_given, dice(f"{name}1", f"{name}2")))
-    return pairs.select("id1", "id2", *(_level(F.col(f"{field}_dice")).alias(f"{field}_level") for field in FIELDS))
+    return pairs.withColumns({f"{field}_level": _level(F.col(f"{field}_dice")) for field in FIELDS})
 
 
 def _level(coefficient: Column) -> Column:
@@ -101,8 +102,9 @@ def _level(coefficient: Column) -> Column:
     return level.otherwise(LEVELS.index("equal"))
 
 
-def _count_patterns(pairs: DataFrame) -> pd.DataFrame:
-    counts = pd.DataFrame(sorted(pairs.groupBy(*_LEVEL_COLUMNS).count().collect()), columns=[*_LEVEL_COLUMNS, "count"])
+def _count_patterns(pairs: DataFrame, weight: str) -> pd.DataFrame:
+    totals = pairs.groupBy(*_LEVEL_COLUMNS).agg(F.expr(f"sum(CAST({weight} AS DECIMAL(28)))"))
+    counts = pd.DataFrame(sorted(totals.collect()), columns=[*_LEVEL_COLUMNS, "count"])
     return counts.astype({**dict.fromkeys(_LEVEL_COLUMNS, "int32"), "count": "float64"})
 
 

@@ -2,15 +2,19 @@
 
 import itertools
 import math
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from namesake.learning.features import FEATURES, compare, describe, people_of
 from namesake.learning.mixture import FIELDS, Mixture, fit_patterns
+from namesake.learning.resolution import candidate_pairs, learned_links
 from namesake.queries import reviews
 from namesake.tables import APPLICANT, CONTACT, FLAT_APPLICANT, PAIR_REVIEWS
 from tests import brute_force, samples
-from tests.support import bag, frame, stored
+from tests.support import bag, frame, settings, stored
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +72,51 @@ def test_learned_companies_agree_with_held_out_verdicts_better_than_fixed_ones(s
     assert errors(learned) < errors(fixed) / 2
 
 
+def feature(compared, name: str) -> dict[tuple[int, int], float]:
+    return {(row.id1, row.id2): row.agreement[FEATURES.index(name)] for row in compared.collect()}
+
+
+def test_likeness_falls_evenly_with_every_edit(spark):
+    edits = (0, 32, 33, 119)
+    rows = [samples.applicant(count, "b" * count + "a" * (120 - count)) for count in edits]
+    pairs = frame(spark, "id1 long, id2 long", [(0, count) for count in edits])
+    found = feature(compare(pairs, describe(frame(spark, APPLICANT, rows))), "name_likeness")
+    assert found == pytest.approx({(0, count): 1 - count / 120 for count in edits})
+
+
+def test_every_shared_contact_is_seen(spark):
+    rows = [samples.applicant(number, f"FIRM {number}") for number in range(202)]
+    contacts = [(None, f"PERSON {number}", owner) for number in range(1, 201) for owner in (0, number)]
+    people = people_of(frame(spark, CONTACT, [*contacts, (None, "SOMEONE ELSE", 201)]))
+    pairs = frame(spark, "id1 long, id2 long", [(0, number) for number in range(1, 202)])
+    found = feature(compare(pairs, describe(frame(spark, APPLICANT, rows), people), people), "shared_contact")
+    assert found == {(0, number): float(number <= 200) for number in range(1, 202)}
+
+
+def test_a_namesake_hides_no_move_whatever_the_ids(spark):
+    places = [("GINZA", "TOKYO", None), ("OAK RD", "IRVINE", "CA"), ("ELM AVE", "FRESNO", "CA")]
+    rows, moves = [], set()
+    for firm, order in enumerate(itertools.permutations(range(3))):
+        ids = [10 * firm + place for place in order]
+        moves.add(tuple(sorted(ids[1:])))
+        for key, (street, city, state) in zip(ids, places):
+            rows.append(samples.applicant(key, f"ACME{firm}", f"{key} {street}", city=city, state=state, zipcode=None))
+    described = describe(frame(spark, APPLICANT, rows))
+    assert moves <= set(bag(candidate_pairs(described)))
+    belief = math.prod(F.col("agreement")[FEATURES.index(name)] for name in ("name_dice", "same_state"))
+    same_name_in_one_state = SimpleNamespace(predict=lambda pairs: pairs.withColumn("probability", belief))
+    assert bag(learned_links(described, same_name_in_one_state).select("id1", "id2")) == bag(moves)
+
+
+def test_the_mixture_does_not_depend_on_the_number_of_shuffle_partitions(spark, export):
+    def probabilities() -> dict:
+        return {row[:2]: row.probability for row in Mixture.fit(export.read(FLAT_APPLICANT)).pairs.collect()}
+
+    usual = probabilities()
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert probabilities() == usual
+
+
 def test_the_mixture_recovers_the_probabilities_that_made_the_counts():
     among_matches, among_others = {1: 0.1, 4: 0.9}, {1: 0.98, 4: 0.02}
     rows = []
