@@ -7,25 +7,33 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from namesake.functions.text import DATE_FORMATS, MISSING_MARKERS
+from namesake.operators.matching import look_up_similar
 from namesake.operators.rules import GRAPH_RULE, MATCH_THRESHOLD
-from namesake.plans import deduplicate, feed, learn, load, profile, resolve, staging
+from namesake.plans import approvals, deduplicate, feed, learn, load, profile, refresh, resolve, staging
 from namesake.runtime import build_session
+from namesake.sources.archives import ENCODING
 from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
 from namesake.sources.stores import Export, Source
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import APPLICANT, FEED
+from namesake.tables import APPLICANT, FEED, FLAT_APPLICANT
 
 _ARGUMENTS = {
     "landing": {"help": "the folder of landed archives, one subfolder per series"},
     "source": {"help": "the store to read"},
     "target": {"help": "the store to write"},
     "--group": {"choices": sorted(SOURCE_GROUPS), "default": "since_1986", "help": "the archives to load"},
+    "ids": {"type": int, "nargs": "+", "help": "the ids of the flat applicant rows to look up"},
+    "--encoding": {"default": ENCODING, "help": "the encoding of the files in the archives"},
+    "--markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "the texts that mean no value"},
+    "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "the forms of dates, such as d.M.yyyy"},
+    "--strict": {"action": "store_true", "help": "store nothing if a date is in none of these forms"},
     "--quarantine": {"help": "the warehouse for refused rows, if that is not the target"},
     "--threshold": {"type": float, "default": MATCH_THRESHOLD, "help": "the score that makes a match"},
     "--run": {"help": "a name under which a stopped run into a warehouse can be resumed"},
@@ -33,13 +41,29 @@ _ARGUMENTS = {
     "--user": {"help": "the database user"},
     "--password-file": {"type": Path, "help": "a file that holds the database password"},
 }
+_LOAD_OPTIONS = "--quarantine --encoding --markers --date-formats --strict"
 
 # Each job's summary, its arguments, and how it is called with them.
 _JOBS = {
     "load": (
         "load landed archives into the applicant, contact and request tables",
-        "landing target --group --quarantine",
-        lambda given: load.load_registry(given.landing, given.group, given.target, given.quarantine),
+        f"landing target --group {_LOAD_OPTIONS}",
+        lambda given: _load(load.load_registry, given.group, given),
+    ),
+    "refresh": (
+        "add last month's archives to a loaded and resolved registry, and republish its companies",
+        f"landing target {_LOAD_OPTIONS}",
+        lambda given: _load(refresh.refresh_registry, "last_month", given),
+    ),
+    "load-approvals": (
+        "load the approval archives into a table of their own, and show its columns",
+        "landing target",
+        lambda given: approvals.load_approvals(given.landing, "approvals", given.target).columns,
+    ),
+    "look-up": (
+        "show the flat applicant rows that are similar to the given ones",
+        "source ids --threshold",
+        lambda given: _look_up(given),
     ),
     "resolve": (
         "resolve applicants into companies and publish the four result tables",
@@ -99,6 +123,18 @@ _JOBS = {
 }
 
 
+def _load(job: Callable[..., None], group: str, given: argparse.Namespace) -> None:
+    options = load.LoadOptions(given.encoding, given.markers, given.date_formats, given.strict)
+    job(given.landing, group, given.target, given.quarantine, options=options)
+
+
+def _look_up(given: argparse.Namespace) -> None:
+    """Print a line of JSON per row found. There may be very many, so they are fetched a partition at a time."""
+    found = look_up_similar(given.source.read(FLAT_APPLICANT), given.ids, given.threshold)
+    for row in found.orderBy("probe_id", found["score"].desc(), "applicantid").toLocalIterator():
+        print(json.dumps(row.asDict(), ensure_ascii=False))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="namesake", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="JOB")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,8 +23,9 @@ MISSING_MARKERS = (
     "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
-_YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+# The digits that each part of a date format takes.
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
 
 
 def is_one_of(expression: str, texts: Sequence[str]) -> Column:
@@ -54,8 +56,23 @@ def parse_flag(text: Column) -> Column:
     return F.when(text == "Y", True).when(text == "N", False)
 
 
-def parse_date(text: Column | str) -> Column:
-    """The date written as ``M/d/yyyy`` or ``yyyy-MM-dd``. Other forms and impossible dates give null."""
+def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date by the first of ``formats`` that gives one. Other forms and impossible dates give null.
+
+    A format has ``yyyy``, and may have ``MM`` and ``dd`` for two digits or ``M`` and ``d`` for one or two. A missing
+    month or day is the first. Unlike Spark's own parser, this never fails a job over a near miss.
+    """
     trimmed = trim(text)
-    year_first = F.regexp_replace(trimmed, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(trimmed.rlike(f"{_MONTH_DAY_YEAR}|{_YEAR_MONTH_DAY}"), year_first.try_cast("date"))
+    return F.coalesce(*(_parse_as(trimmed, form) for form in formats), F.lit(None).cast("date"))
+
+
+def _parse_as(text: Column, form: str) -> Column:
+    pieces = re.findall("y+|M+|d+|[^yMd]", form)
+    parts = [piece for piece in pieces if piece.isalpha()]
+    groups = {part[0]: f"${number}" for number, part in enumerate(parts, start=1)}
+    if "y" not in groups or len(groups) < len(parts) or not _DATE_PARTS.keys() >= set(parts):
+        raise ValueError(f"{form!r} is no date format of {', '.join(_DATE_PARTS)} and separators.")
+    shape = "".join(f"({_DATE_PARTS[piece]})" if piece in parts else re.escape(piece) for piece in pieces)
+    pattern = rf"\A{shape}\z"
+    year_first = F.regexp_replace(text, pattern, "-".join(groups.get(part, "1") for part in "yMd"))
+    return F.when(text.rlike(pattern), year_first.try_cast("date"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.text import MISSING_MARKERS, clean_text, is_one_of, parse_date, parse_flag, trim
+from namesake.functions.text import DATE_FORMATS, MISSING_MARKERS, clean_text, is_one_of, parse_date, parse_flag, trim
 from namesake.operators.joins import computed_once
 from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT, DATE_COLUMNS, FLAG_COLUMNS, MAX_LENGTHS, RAW_COLUMNS, REQUEST, WIDE_COLUMNS
@@ -18,6 +18,9 @@ RENAMED_COLUMNS = {"zip": "zipcode", "type": "devicetype"}
 DROPPED_COLUMN = "sspindicator"
 FREE_TEXT_COLUMNS = ("applicant", "contact", "street1", "street2", "city", "devicetype", "devicename")
 
+Markers = Sequence[str] | Mapping[str, Sequence[str]]
+"""The texts that mean "no value": for all raw columns alike, or by column. A column not named has the usual ones."""
+
 
 def column_name(raw_name: str) -> str:
     """The name that a published column has once it is cleaned."""
@@ -25,40 +28,51 @@ def column_name(raw_name: str) -> str:
     return RENAMED_COLUMNS.get(name, name)
 
 
-def null_markers(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def null_markers(raw: DataFrame, markers: Markers = MISSING_MARKERS) -> DataFrame:
     """``raw`` with null for each missing marker in a raw column. Fails if one of the raw columns is absent."""
     absent = [name for name in RAW_COLUMNS if name not in map(str.lower, raw.columns)]
     if absent:
         raise ValueError(f"The raw records lack these columns: {', '.join(absent)}")
-    return raw.withColumns({name: F.when(~is_one_of(name, markers), F.expr(name)) for name in RAW_COLUMNS})
+    by_column = markers if isinstance(markers, Mapping) else dict.fromkeys(RAW_COLUMNS, markers)
+    if unknown := by_column.keys() - RAW_COLUMNS:
+        raise ValueError(f"Markers are given for columns that no record has: {', '.join(sorted(unknown))}")
+    is_missing = {name: is_one_of(name, by_column.get(name, MISSING_MARKERS)) for name in RAW_COLUMNS}
+    return raw.withColumns({name: F.when(~missing, F.expr(name)) for name, missing in is_missing.items()})
 
 
-def distinct_records(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def distinct_records(raw: DataFrame, markers: Markers = MISSING_MARKERS) -> DataFrame:
     """The different raw records, missing markers counting as null."""
     return null_markers(raw, markers).select(*RAW_COLUMNS).distinct()
 
 
-def distinct_deliveries(feed: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def distinct_deliveries(feed: DataFrame, markers: Markers = MISSING_MARKERS) -> DataFrame:
     """One row per ``feedid``, with null for missing markers. A delivery that recurs is an exact copy."""
     return null_markers(feed, markers).distinct()
 
 
-def _clean_value(raw_name: str) -> Column:
+def _clean_value(raw_name: str, date_formats: Sequence[str]) -> Column:
     name = column_name(raw_name)
     if name in FREE_TEXT_COLUMNS:
         return clean_text(raw_name)
     if name in DATE_COLUMNS:
-        return parse_date(raw_name)
+        return parse_date(raw_name, date_formats)
     if name in FLAG_COLUMNS:
         return parse_flag(F.col(raw_name))
     return F.col(raw_name) if name == "knumber" else trim(raw_name)
 
 
-def clean(records: DataFrame) -> DataFrame:
+def clean(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Replace the raw columns by the typed, cleaned ones. Any other column passes through."""
     others = [name for name in records.columns if name not in RAW_COLUMNS]
-    cleaned = [_clean_value(name).alias(column_name(name)) for name in RAW_COLUMNS if name != DROPPED_COLUMN]
-    return records.select(*others, *cleaned)
+    kept = [name for name in RAW_COLUMNS if name != DROPPED_COLUMN]
+    return records.select(*others, *(_clean_value(name, date_formats).alias(column_name(name)) for name in kept))
+
+
+def unparsed_dates(raw: DataFrame) -> dict[str, int]:
+    """Per date column, the distinct raw records that have text there but no date. Only those are shuffled."""
+    is_bad = {name: (trim(name) != "") & parse_date(name).isNull() for name in DATE_COLUMNS}
+    suspects = null_markers(raw).where(F.greatest(*is_bad.values())).select(*RAW_COLUMNS).distinct()
+    return suspects.agg(*(F.count_if(test).alias(name) for name, test in is_bad.items())).first().asDict()
 
 
 def _reasons() -> Column:
@@ -85,11 +99,6 @@ class Validated:
         others = [name for name in self.rows.columns if name not in (*WIDE_COLUMNS, "raw", "reasons")]
         return self.rows.where("size(reasons) > 0").select(*others, "raw.*", "reasons")
 
-    @property
-    def cleaned(self) -> DataFrame:
-        """All records, refused or not."""
-        return self.rows.drop("raw", "reasons")
-
     def reason_counts(self) -> dict[str, int]:
         return dict(self.rows.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect())
 
@@ -98,10 +107,10 @@ class Validated:
         return Validated(checkpoint(self.rows))
 
 
-def validate(records: DataFrame) -> Validated:
+def validate(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Validated:
     """Clean raw ``records`` whose missing markers are already null, and check them against the declared schema."""
     given = {f"{name}_given": trim(name) != "" for name in DATE_COLUMNS}
-    cleaned = clean(records.withColumns({"raw": F.struct(*RAW_COLUMNS), **given}))
+    cleaned = clean(records.withColumns({"raw": F.struct(*RAW_COLUMNS), **given}), date_formats)
     checked = computed_once(cleaned, reasons=_reasons()).drop(*given)
     return Validated(checked.withColumn("raw", F.expr("IF(size(reasons) > 0, raw, NULL)")))
 

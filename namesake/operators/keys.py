@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import hot_keys, lookup, salted_lookup
+from namesake.operators.joins import hot_keys, lookup
 from namesake.operators.numbering import ascending, next_id, number_rows
-from namesake.runtime import checkpoint
+from namesake.runtime import checkpoint, run_together
 from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, REQUEST, REQUEST_COLUMNS
 
 _REQUEST_ORDER = tuple(dict.fromkeys(("decisiondate", "knumber", "contactid", *REQUEST_COLUMNS)))
@@ -56,11 +57,13 @@ class Keys:
     applicants: DataFrame
     contacts: DataFrame
     hot_people: DataFrame | None
+    hot_applicants: DataFrame | None
 
     def attach(self, records: DataFrame) -> DataFrame:
         """Replace the applicant columns and ``contact`` by the two ids, in a single join of ``records``."""
         applicants = self.applicants.select("applicantid", *APPLICANT_COLUMNS)
-        people = salted_lookup(self.contacts.select("applicantid", "contactid", "contact"), applicants, "applicantid")
+        contacts = self.contacts.select("applicantid", "contactid", "contact")
+        people = lookup(contacts, applicants, "applicantid", hot=self.hot_applicants)
         return lookup(records, people, PERSON_COLUMNS, hot=self.hot_people).drop(*PERSON_COLUMNS)
 
 
@@ -69,10 +72,16 @@ def assign_keys(
 ) -> Keys:
     """Ids for all applicants and contacts of wide ``records``, given the stored ones. New ids follow ``seen``."""
     people = checkpoint(records.groupBy(*PERSON_COLUMNS).agg(F.min(seen).alias(seen), F.count("*").alias("records")))
-    keyed = applicant_keys(people, applicants, seen)
-    employed = salted_lookup(people, keyed.select("applicantid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS)
+    keyed, hot_people, hot_employers = run_together(
+        records.sparkSession,
+        partial(applicant_keys, people, applicants, seen),
+        partial(hot_keys, people, PERSON_COLUMNS, "records"),
+        partial(hot_keys, people, APPLICANT_COLUMNS),
+    )
+    employed = lookup(people, keyed.select("applicantid", *APPLICANT_COLUMNS), APPLICANT_COLUMNS, hot=hot_employers)
     contact_keys = get_or_create(employed, contacts, ("applicantid", "contact"), "contactid", seen)
-    return Keys(keyed, contact_keys, hot_keys(people, PERSON_COLUMNS, "records"))
+    hot_applicants = None if hot_employers is None else hot_keys(contact_keys, "applicantid")
+    return Keys(keyed, contact_keys, hot_people, hot_applicants)
 
 
 def number_requests(requests: DataFrame, start: int = 1) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake.operators import companies
 from namesake.operators.diagnostics import count_resolution
-from namesake.operators.matching import similarity_table
+from namesake.operators.matching import as_similarities
+from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.plans.load import load_registry
 from namesake.runtime import checkpoint, run_together
@@ -41,21 +42,22 @@ RETIRED_COMPANIES = Table("retired_companies", ("old_uapplicantid", "uapplicanti
 def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RULE) -> dict[str, int]:
     """Overwrite the similarity, canonical applicant, resolved applicant and resolved request tables.
 
-    Returns the run's figures. The companies are derived from the stored similarities. So if the target is
-    ``warehouse.for_run(name)``, a stopped run that is started again under that name scores no pair again, and
-    writes only the tables that it had not completed.
+    Returns the run's figures. If the target is ``warehouse.for_run(name)``, a stopped run that is started again
+    under that name derives the companies from the stored similarities instead of scoring any pair again, and writes
+    only the tables that it had not completed.
     """
     applicants = source.read(APPLICANT)
     if isinstance(source, Database):
         # The applicants are needed several times. A database should be asked once, and might change in between.
         applicants = checkpoint(applicants)
-    if not target.is_written(SIMILARITY):
-        target.overwrite(SIMILARITY, similarity_table(applicants, rule))
-    similarities = target.read(SIMILARITY)
     if target.is_written(RESOLVED_APPLICANT):
         labels = target.read(RESOLVED_APPLICANT).select(*LABELS.columns)
+    elif target.is_written(SIMILARITY):
+        labels = checkpoint(companies.labels_from_similarities(applicants, target.read(SIMILARITY), rule))
     else:
-        labels = checkpoint(companies.labels_from_similarities(applicants, similarities, rule))
+        labels = _score_and_label(rule.profile(applicants).kept(), target)
+    similarities = target.read(SIMILARITY)
+    keep_labels_in_step(target, labels)
     results = {
         CANONICAL_APPLICANT: companies.canonical_applicants(applicants, labels),
         RESOLVED_APPLICANT: companies.resolved_applicants(applicants, labels),
@@ -67,6 +69,28 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
     return figures.asDict()
 
 
+def _score_and_label(profiles: Profiles, target: Store) -> DataFrame:
+    """Companies come from links between profiles, so k copies cost k labels although they fill k²/2 similarities."""
+    labels, _ = run_together(
+        target.spark,
+        lambda: checkpoint(companies.MatchGraph.connecting(profiles).labels),
+        lambda: target.overwrite(SIMILARITY, as_similarities(profiles.row_pairs(0))),
+    )
+    return labels
+
+
+def keep_labels_in_step(target: Store, labels: DataFrame) -> None:
+    """Where :func:`update_resolution` keeps a label table, make it and the retired ids follow newer ``labels``."""
+    if not target.exists(LABELS):
+        return
+    once_companies = target.read(LABELS).select("uapplicantid")
+    if target.exists(RETIRED_COMPANIES):
+        once_companies = once_companies.union(target.read(RETIRED_COMPANIES).select("old_uapplicantid"))
+    retired = labels.join(once_companies.toDF("applicantid").distinct(), "applicantid", "left_semi")
+    target.overwrite(RETIRED_COMPANIES, retired.where("applicantid != uapplicantid").toDF(*RETIRED_COMPANIES.columns))
+    target.overwrite(LABELS, labels)
+
+
 def resolve_in_database(spark: SparkSession, url: str, user: str, password: str) -> dict[str, int]:
     """Resolve the applicants of a SQL database, and replace the previous run's four result tables there."""
     database = Database(spark, url, user, password)
@@ -94,7 +118,7 @@ def resolve_contacts(contacts: DataFrame, labels: DataFrame, target: Store) -> N
 def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> None:
     """Label those ``applicants`` that the stored labels lack, scoring only the pairs that they are in.
 
-    The stored labels are those of the last update, or else of the last full resolution, if there is either.
+    The stored labels are those of the last update or full resolution, whichever came later, if there is either.
     A newcomer can join stored companies. The ids that this retires are kept, each with the id that stands for it
     today, and ``old_uapplicantid`` in the label table holds every applicant's label from before the update.
     """

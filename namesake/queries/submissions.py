@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.operators import inspection
-from namesake.operators.cleaning import clean, distinct_records, null_markers, validate
+from namesake.operators.cleaning import clean, distinct_records, null_markers, unparsed_dates
 from namesake.operators.keys import applicant_keys, assign_keys, number_requests
 from namesake.plans.load import screen_submissions
 from namesake.runtime import checkpoint
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import APPLICANT, CONTACT, DATE_COLUMNS, QUARANTINE, RAW_SUBMISSIONS, SOURCE_GROUPS, ZIP_ARCHIVES
+from namesake.tables import APPLICANT, CONTACT, QUARANTINE, RAW_SUBMISSIONS, SOURCE_GROUPS, ZIP_ARCHIVES
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,10 @@ def translate_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct raw records as a typed wide table. Logs how many dates could not be parsed."""
-    checked = validate(distinct_records(_raw(spark, folder))).kept()
-    reasons = checked.reason_counts()
-    unparsed = {name: reasons.get(f"bad_date:{name}", 0) for name in DATE_COLUMNS}
+    raw = _raw(spark, folder)
+    unparsed = unparsed_dates(raw)
     log.log(logging.WARNING if any(unparsed.values()) else logging.INFO, "Dates that could not be parsed: %s", unparsed)
-    return checked.cleaned
+    return clean(distinct_records(raw))
 
 
 def reject_submissions(spark: SparkSession, folder: str) -> DataFrame:

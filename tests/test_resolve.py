@@ -6,6 +6,8 @@ from dataclasses import replace
 import pytest
 
 from namesake import cli
+from namesake.graph.components import connected_components
+from namesake.operators import companies
 from namesake.operators.rules import GRAPH_RULE
 from namesake.plans import deduplicate, published, resolve
 from namesake.queries import companies_sql, greedy_sql, matching_sql
@@ -98,6 +100,33 @@ def test_the_first_update_starts_from_a_published_resolution(spark, warehouse):
     assert bag(warehouse.read(LABELS)) == bag([(1, 1), (2, 1), (3, 1)])
 
 
+def test_an_update_continues_from_a_later_full_resolution(spark, warehouse):
+    rows = [samples.applicant(1, "ALPHA BETA"), samples.applicant(2, "ALPHA GAMMA"), samples.applicant(3, "DELTA")]
+    warehouse.append(APPLICANT, frame(spark, APPLICANT, rows[:2]))
+    resolve.update_resolution(warehouse.read(APPLICANT), warehouse)
+    assert bag(warehouse.read(LABELS)) == bag([(1, 1), (2, 2)])
+    resolve.resolve_applicants(warehouse, warehouse, GRAPH_RULE.at(0.6))
+    resolve.update_resolution(frame(spark, APPLICANT, rows), warehouse)
+    assert bag(warehouse.read(LABELS)) == bag([(1, 1), (2, 1), (3, 3)])
+    assert warehouse.read(resolve.RETIRED_COMPANIES).collect() == [(2, 1)]
+
+
+def test_copies_cost_no_more_graph_edges_than_rows(spark, warehouse, monkeypatch):
+    edge_counts = []
+
+    def counted(edges):
+        edge_counts.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(companies, "connected_components", counted)
+    rows = [samples.applicant(number, "A B C" if number % 2 else "A B C D") for number in range(100)]
+    warehouse.append(APPLICANT, frame(spark, APPLICANT, rows))
+    assert resolve.resolve_applicants(warehouse, warehouse)["edge_count"] == 100 * 99 // 2
+    resumed = companies.labels_from_similarities(warehouse.read(APPLICANT), warehouse.read(SIMILARITY))
+    assert bag(resumed) == bag((number, 0) for number in range(100))
+    assert edge_counts == [1, 99]
+
+
 def test_there_is_one_canonical_contact_per_company_and_name(spark, warehouse):
     contacts = frame(spark, CONTACT, [(5, "BO", 1), (4, "BO", 2), (6, "", 2), (7, None, 1), (8, "BO", 9), (9, "BO", 3)])
     resolve.resolve_contacts(contacts, frame(spark, LABELS, [(1, 1), (2, 1), (3, 3)]), warehouse)
