@@ -4,13 +4,15 @@ Equal vectors are collapsed first. Each distinct vector enters the few cells nea
 side of a border still meets, and a pair counts only in the first cell that it shares. Cells are cut into stripes, and
 each pair of stripes is one matrix product in one task, so a crowded cell is spread over the cluster. A product is
 reduced on the spot to link counts and a spanning forest; pairs are never listed.
+
+The vectors within half the linking angle of a centre are its *core*. By the triangle inequality they all link with
+each other, so they are counted instead of compared, and a tight crowd costs as much as its rows do.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from namesake.operators.joins import hot_keys, lookup
 from namesake.runtime import runs_in_tasks, tasks_for, write_out
 
 _CELL = ["dimensions", "cell"]
+_TILE = [*_CELL, "low", "high"]
 _TILES_PER_TASK = 200
+_NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class CellSearch:
     max_centre_bytes: int = 1 << 27
     stripe_rows: int = 1024
 
+    @property
+    def core_cosine(self) -> float:
+        """The cosine of half the linking angle, and a little more, to be safe from rounding."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-9
+
     def cells(self, vectors: int, dimensions: int) -> int:
         return max(1, min(math.ceil(2 * math.sqrt(vectors)), self.max_centre_bytes // (8 * dimensions)))
 
@@ -88,7 +97,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
-    """Per tile and linked vector: ``digest``, ``id``, its ``links`` there, and the ``root`` that they lead to."""
+    """Per vector and tile or core: ``digest``, ``id``, its ``links`` there, and the ``root`` that they lead to."""
     spark = distinct.sparkSession
     sized = distinct.withColumn("dimensions", F.size("vector"))
     count, dimensions = sized.agg(F.count("*"), F.mode("dimensions", deterministic=True)).first()
@@ -98,23 +107,48 @@ def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
     cells = search.cells(count, dimensions)
     drawn = distinct.select("vector", F.col("digest.first").alias("draw"), "digest.second")
     sample = write_out(drawn.where(F.pmod("second", F.lit(count)) < cells * search.sample_per_cell))
-    centres = fit_centres(sample, cells, dimensions, search.iterations)
+    centres = fit_centres(sample, cells, dimensions, search.iterations, search.threshold)
+
+    placed = sized.withColumn("near", nearest_cells(spark, "vector", centres, search.probes))
+    in_core = (F.col("dimensions") == dimensions) & (F.col("near.cosine") >= search.core_cosine)
+    core = F.when(in_core, F.col("near.cells")[0]).otherwise(_NO_CORE)
+    assigned = write_out(placed.select(*sized.columns, "near.cells", core.alias("core")))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, search.threshold)
+
+    compared = _tiles(assigned, search.stripe_rows).groupBy(*_TILE).applyInArrow(compare, found.schema)
+    return compared.union(_links_in_cores(assigned.where(F.col("core") != _NO_CORE)))
+
 
-    assigned = write_out(sized.withColumn("cells", nearest_cells(spark, "vector", centres, search.probes)))
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    cores = write_out(members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root")))
+    placed = attach(members.drop("vector"), cores, "core", "inner", salt_by=["digest"])
+    return placed.selectExpr("digest", "id", "rows - copies AS links", "root")
+
+
+def _tiles(assigned: DataFrame, stripe_rows: int) -> DataFrame:
+    """Each vector once per cell and tile, dealt out to tasks.
+
+    A cell's largest core, if it fills a stripe, gets stripes of its own, and those are not paired with each other.
+    """
     members = assigned.withColumn("cell", F.explode("cells"))
-    stripes = F.ceil(F.count("*") / search.stripe_rows).cast("int").alias("stripes")
-    sizes = write_out(members.groupBy(*_CELL).agg(stripes))
-    tile_count = sizes.agg(F.expr("sum(stripes * (stripes + 1L) div 2)")).first()[0]
-    striped = attach(members, sizes, _CELL, "inner", salt_by=["digest"]).select(
+    crowd = F.expr(f"max(IF(core != {_NO_CORE} AND count >= {stripe_rows}, struct(count, core), NULL)) AS crowd")
+    counted = members.groupBy(*_CELL, "core").count().groupBy(*_CELL).agg(F.sum("count").alias("rows"), crowd)
+    cells = write_out(counted.selectExpr(
+        *_CELL,
+        "crowd.core AS crowd",
+        f"int(ceil(coalesce(crowd.count, 0) / {stripe_rows})) AS crowded",
+        f"int(ceil((rows - coalesce(crowd.count, 0)) / {stripe_rows})) AS loose",
+    ))
+    tile_count = cells.agg(F.expr("sum(loose * (loose + 1L) div 2 + bigint(loose) * crowded)")).first()[0]
+    striped = attach(members, cells, _CELL, "inner", salt_by=["digest"]).select(
         *members.columns,
-        F.pmod(F.hash("digest"), "stripes").alias("stripe"),
-        F.explode(indexes(F.col("stripes"))).alias("other"),
+        F.expr("IF(core = crowd, loose + pmod(hash(digest), crowded), pmod(hash(digest), loose)) AS stripe"),
+        F.explode(indexes(F.expr("IF(core = crowd, loose, loose + crowded)"))).alias("other"),
     )
-    tile = [*_CELL, "low", "high"]
     tiles = striped.withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
-    spread = tiles.repartition(tasks_for(spark, tile_count, _TILES_PER_TASK), *tile)
-    compare = partial(_compare_tile, threshold=search.threshold)
-    return spread.groupBy(*tile).applyInArrow(lambda members: compare(members), found.schema)
+    return tiles.repartition(tasks_for(assigned.sparkSession, tile_count, _TILES_PER_TASK), *_TILE)
 
 
 @runs_in_tasks
@@ -122,7 +156,9 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     dimensions, cell, low, high = (tile[name][0].as_py() for name in (*_CELL, "low", "high"))
     rows, stripes = unit_rows(tile["vector"], dimensions), tile["stripe"].to_numpy()
     left, right = np.flatnonzero(stripes == low), np.flatnonzero(stripes == high)
-    close = rows[left] @ rows[right].T >= threshold
+    cores = tile["core"].to_numpy()
+    counted_in_core = (cores[left, None] == cores[right]) & (cores[right] != _NO_CORE)
+    close = (rows[left] @ rows[right].T >= threshold) & ~counted_in_core
     first, second = np.nonzero(np.triu(close, 1) if low == high else close)
     first, second = left[first], right[second]
 

@@ -17,35 +17,54 @@ from namesake.runtime import runs_in_tasks
 _PRODUCTS_AT_ONCE = 1 << 22
 
 
-def fit_centres(sample: DataFrame, cells: int, dimensions: int, iterations: int) -> np.ndarray:
+def fit_centres(sample: DataFrame, cells: int, dimensions: int, iterations: int, max_cosine: float = 1.0) -> np.ndarray:
     """Up to ``cells`` unit centres for a stored ``sample`` of ``vector`` with a pseudo-random ``draw``.
 
     The vectors with the smallest draws are the first centres. In each iteration, tasks add up their vectors by
     nearest centre, and only the totals are collected. A centre that attracts nothing stays where it is.
+
+    A crowd of near copies draws many centres, which would cut it into arbitrary pieces. So before the last iteration,
+    a centre is dropped if its cosine to an earlier one is above ``max_cosine``.
     """
     centres = unit_rows(sample.orderBy("draw").limit(cells).select("vector").toArrow()["vector"], dimensions)
-    for _ in range(iterations):
-        shared = sample.sparkSession.sparkContext.broadcast(centres)
-        sums = sample.select("vector").mapInArrow(partial(_sums_by_cell, centres=shared), "cell int, sum array<double>")
-        totals = sums.groupBy("cell").applyInArrow(_add_up, sums.schema).toArrow()
-        shared.unpersist()
-        moved = unit_rows(totals["sum"], dimensions)
-        has_direction = moved.any(axis=1)
-        centres[totals["cell"].to_numpy()[has_direction]] = moved[has_direction]
+    for remaining in reversed(range(iterations)):
+        centres = _moved(centres if remaining else _kept_apart(centres, max_cosine), sample)
     return centres
 
 
 def nearest_cells(spark: SparkSession, vector: Column | str, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres with the highest cosine to a vector, or of all if there are no more."""
+    """The ``cells`` of the ``count`` centres nearest to a vector, nearest first, and the ``cosine`` to that one."""
     shared = spark.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("cells array<int>, cosine double")
     def nearest(vectors: pa.Array) -> pa.Array:
-        return as_lists(_nearest(unit_rows(vectors, shared.value.shape[1]), shared.value, count))
+        rows = unit_rows(vectors, shared.value.shape[1])
+        cells = _nearest(rows, shared.value, count)
+        cosines = (rows * shared.value[cells[:, 0]]).sum(axis=1)
+        return pa.StructArray.from_arrays([as_lists(cells), cosines], ["cells", "cosine"])
 
     return nearest(vector)
 
 
+def _moved(centres: np.ndarray, sample: DataFrame) -> np.ndarray:
+    shared = sample.sparkSession.sparkContext.broadcast(centres)
+    sums = sample.select("vector").mapInArrow(partial(_sums_by_cell, centres=shared), "cell int, sum array<double>")
+    totals = sums.groupBy("cell").applyInArrow(_add_up, sums.schema).toArrow()
+    shared.unpersist()
+    moved = np.zeros_like(centres)
+    moved[totals["cell"].to_numpy()] = unit_rows(totals["sum"], centres.shape[1])
+    return np.where(moved.any(axis=1, keepdims=True), moved, centres)
+
+
+def _kept_apart(centres: np.ndarray, max_cosine: float) -> np.ndarray:
+    step = max(1, _PRODUCTS_AT_ONCE // len(centres))
+    too_close = [
+        np.tril(centres[start:start + step] @ centres[:start + step].T > max_cosine, start - 1).any(axis=1)
+        for start in range(0, len(centres), step)
+    ]
+    return centres[~np.concatenate(too_close)]
+
+
 @runs_in_tasks
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Finite vectors as rows of doubles with the length one, cut or padded to ``dimensions``. Zero stays zero."""
@@ -72,9 +91,11 @@ def as_lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    parts = np.array_split(rows, 1 + len(rows) * len(centres) // _PRODUCTS_AT_ONCE)
-    return np.concatenate([np.argpartition(part @ centres.T, -count)[:, -count:].astype(np.int32) for part in parts])
+    nearest = []
+    for part in np.array_split(rows, 1 + len(rows) * len(centres) // _PRODUCTS_AT_ONCE):
+        order = np.argpartition(-part @ centres.T, range(min(count, len(centres))))
+        nearest.append(order[:, :count].astype(np.int32))
+    return np.concatenate(nearest)
 
 
 def _sums_by_cell(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterator[pa.RecordBatch]:
