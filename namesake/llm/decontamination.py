@@ -6,6 +6,7 @@ each partition is tuned for its largest member:
 
 * An item's MinHash sketch is its k smallest shingle hashes (Broder 1997). A partition's k exceeds the number of
   shingles that a contained item may lack, so some of them must be in the document. No match is ever missed.
+  Shingles that very many items share, such as their instructions, are drawn last, or each would retrieve them all.
 * A document's sketch is all its hashes up to the largest one in the partitions that it is long enough for. It thus
   grows with the document, as estimating containment requires.
 * Pairs whose sketches share enough hashes are verified on all their shingles.
@@ -25,6 +26,8 @@ from namesake.runtime import write_out
 # Hashes that a match is sure to share with an item's sketch, if the item has so many. One would let through every
 # document that has a single common phrase.
 _SURE_HITS = 2
+# A shingle is common if more items than this have it.
+_COMMON_ABOVE = 8
 
 
 @dataclass(frozen=True)
@@ -93,18 +96,30 @@ def _sketch_items(items: DataFrame, overlap: Overlap) -> DataFrame:
     distinct = items.select("item_id", "text").distinct()
     cut = distinct.select(row_key("item_id", "text").alias("passage"), "item_id", words("text").alias("words"))
     sized = cut.withColumn("width", F.least(F.size(tokens), F.lit(overlap.shingle_words))).where(width > 0)
-    sets = sized.withColumns({
-        "shingles": F.array_distinct(by_width(width, widths, lambda each: shingles(tokens, each))),
-        "hashes": F.array_distinct(by_width(width, widths, lambda each: shingle_hashes(tokens, each))),
-    })
+    sets = write_out(sized.select(
+        "passage",
+        "item_id",
+        width,
+        F.array_distinct(by_width(width, widths, lambda each: shingles(tokens, each))).alias("shingles"),
+        F.array_distinct(by_width(width, widths, lambda each: shingle_hashes(tokens, each))).alias("hashes"),
+    ))
+    common = F.coalesce("common", F.array())
+    drawn = F.concat(F.sort_array(F.array_except("hashes", common)), F.sort_array(common))
     largest = F.pow(2, F.ceil(F.log2(size))).cast("long")
-    sketch = F.slice(F.sort_array("hashes"), 1, overlap.may_lack(largest) + _SURE_HITS)
-    return sets.withColumns({
+    sketch = F.slice(drawn, 1, overlap.may_lack(largest) + _SURE_HITS)
+    return sets.join(_common_hashes(sets), "passage", "left").withColumns({
         "largest": largest,
         "sketch": sketch,
         "required": size - overlap.may_lack(size),
         "sure_hits": F.size(sketch) - overlap.may_lack(size),
-    }).drop("words", "hashes")
+    }).drop("hashes", "common")
+
+
+def _common_hashes(sets: DataFrame) -> DataFrame:
+    held = sets.select("passage", F.explode("hashes").alias("hash"))
+    common = write_out(held.groupBy("hash").count().where(F.col("count") > _COMMON_ABOVE))
+    holders = attach(held, common, "hash", "left_semi", salt_by=["passage"])
+    return holders.groupBy("passage").agg(F.collect_list("hash").alias("common"))
 
 
 def _sketch_document(text: Column, partitions: list[Row]) -> Column:
