@@ -39,7 +39,8 @@ def remove_boilerplate(
     lines = hashed.select("row_key", "host", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
     hits = attach(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
     cuts = write_out(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
-    marked = attach(packed.drop("host", "text"), cuts, "row_key", entries=cuts.agg(F.sum(F.size("cut"))).first()[0] or 0)
+    places = cuts.agg(F.sum(F.size("cut"))).first()[0] or 0
+    marked = attach(packed.drop("host", "text"), cuts, "row_key", entries=places)
 
     text, cut = F.col("row")[text_column], F.col("cut")
     counts = {count_column: F.coalesce(F.array_size(cut), F.lit(0))} if count_column else {}

@@ -141,7 +141,8 @@ def _band_keys(windows: DataFrame, all_bands: Sequence[Bands], scan: Scan) -> Da
 
     def minimum(row: int) -> Column:
         permutation = (F.col("band") * most_rows + row).cast("long")
-        return F.when(F.col("rows") > row, F.least(*(F.xxhash64(F.col(name).bitwiseXOR(permutation)) for name in names)))
+        permuted = (F.xxhash64(F.col(name).bitwiseXOR(permutation)) for name in names)
+        return F.when(F.col("rows") > row, F.least(*permuted))
 
     banded = spread.select("*", F.posexplode(rows).alias("band", "rows"))
     return banded.withColumn("band_key", F.xxhash64(*map(minimum, range(most_rows)))).drop("band", *names)

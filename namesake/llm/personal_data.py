@@ -90,9 +90,9 @@ def classify(candidates: Column, classifiers: Mapping[str, SpanClassifier], min_
 
     def judged(span: Column, covered: Column, chance: Column) -> Column:
         added = is_proposal[span["kind"]] & (chance > min_probability) & (span["start"] >= covered)
-        places = (span[name].alias(name) for name in ("start", "end"))
-        fields = names[span["kind"]].alias("kind"), *places, chance.alias("probability"), span["certain"].alias("certain")
-        return F.when(span["certain"] | added, F.struct(*fields))
+        start, end, certain = (span[name].alias(name) for name in ("start", "end", "certain"))
+        reported = F.struct(names[span["kind"]].alias("kind"), start, end, chance.alias("probability"), certain)
+        return F.when(span["certain"] | added, reported)
 
     certain_ends = F.transform(candidates, lambda span: F.when(span["certain"], span["end"]).otherwise(0))
     reach = running(certain_ends, F.size(candidates), F.greatest)

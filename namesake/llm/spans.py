@@ -73,8 +73,8 @@ def find_candidates(text: Column) -> Column:
 
     def of(has_digit: Column) -> Column:
         # Most texts have neither a digit nor an @, and are spared all searches but one.
-        possible = {"email": text.contains("@"), "person": text.isNotNull()}
-        found = (F.when(possible.get(kind.name, has_digit), _matches(text, number)) for number, kind in enumerate(KINDS))
+        needs = {"email": text.contains("@"), "person": text.isNotNull()}
+        found = (F.when(needs.get(kind.name, has_digit), _matches(text, number)) for number, kind in enumerate(KINDS))
         return F.flatten(F.array_compact(F.array(*found)))
 
     return let(text.rlike("[0-9]"), of)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesake.llm.rows import indexes
-from namesake.runtime import runs_in_tasks, tasks_for, write_out
+from namesake.runtime import literal_path, runs_in_tasks, tasks_for, write_out
 from namesake.sources.files import locate
 
 _BLOCKS_PER_TASK = 16
@@ -31,7 +31,7 @@ _SCANNED = pa.schema({
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``path`` and ``length`` of the files under ``folder``. Their content is not read."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "length")
+    return reader.load(literal_path(folder)).select("path", "length")
 
 
 def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:

@@ -66,11 +66,11 @@ def judge_urls(
 
     probes = packed.select("url_key", F.explode(_keys(entries)).alias("key"))
     possible = write_out(bloom.possible_hits(probes, "key").distinct())
-    hits = lookup(possible, entries.hint("shuffle_hash"), "key", "inner", hot_keys(possible, "key"))
+    hits = lookup(possible, entries, "key", "inner", hot_keys(possible, "key"), strategy="shuffle_hash")
 
     is_page = F.col("key").startswith(_PAGE)
-    precedence = F.struct(F.length("key").alias("length"), "blocks", "key")
-    best = hits.groupBy("url_key").agg(F.max(F.when(~is_page, precedence)).alias("best"), F.max(is_page).alias("listed"))
+    precedence = F.when(~is_page, F.struct(F.length("key").alias("length"), "blocks", "key"))
+    best = hits.groupBy("url_key").agg(F.max(precedence).alias("best"), F.max(is_page).alias("listed"))
     found = write_out(best.selectExpr("url_key", "best.key AS rule", "best.blocks", "listed"))
     size = found.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("rule")), F.lit(0)) / _BYTES_PER_ENTRY).first()[0]
     judged = attach(packed.drop("url"), found, "url_key", salt_by=["id"], entries=size)

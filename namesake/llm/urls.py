@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only track the visitor and never select content.
-_TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|mc_eid|msclkid|ref)(=|$)"
+_TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|mc_eid|msclkid)(=|$)"
 
 
 def host(url: Column | str) -> Column:
