@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from namesake.llm import boilerplate, decontamination, language, mixing, simhash
 from namesake.llm.queries import SOURCE_WEIGHTS, read_table
-from namesake.runtime import write_out
+from namesake.runtime import literal_path, releasing_steps, scratch_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all :data:`STAGES` to the documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_out(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with releasing_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(literal_path(path))
     return docs
