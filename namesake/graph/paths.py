@@ -31,7 +31,7 @@ def shortest_path_tree(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Data
     components = connected_components(edges, block_edges).selectExpr("id AS id1", "component AS block")
     edges = checkpoint(salted_lookup(edges.drop("block"), components, "id1", "inner"))
     giants = write_out(edges.groupBy("block").count().where(F.col("count") > block_edges).select("block"))
-    small, large = (balanced_lookup(edges, giants, "block", how) for how in ("left_anti", "left_semi"))
+    small, large = (balanced_lookup(edges, giants, "block", how, ["id1", "id2"]) for how in ("left_anti", "left_semi"))
     solved = solve_blocks(small, load, _search_in_memory, _TREE_SCHEMA)
     return reduce(DataFrame.unionByName, _search_by_level(large, giants), solved)
 

@@ -97,13 +97,17 @@ def balanced_lookup(
     salt_by: Sequence[str] = (),
     count: int | None = None,
 ) -> DataFrame:
-    """:func:`lookup` in a narrow, stored table: broadcast if its ``count`` allows that, and else with salted keys."""
+    """:func:`lookup` in a narrow, stored table, which is broadcast if its ``count`` of rows or list entries allows.
+
+    Otherwise both sides are shuffled, and given ``salt_by``, hot keys are counted and spread by those columns.
+    """
     if (table.count() if count is None else count) > BROADCAST_ROWS:
-        return lookup(rows, table, on, how, hot_keys(rows, on), salt_by, "merge")
+        return lookup(rows, table, on, how, hot_keys(rows, on) if salt_by else None, salt_by, "merge")
     if any(rows.schema[name].nullable for name in _names(on)):
         return lookup(rows, F.broadcast(table), on, how)
     # Without the null-safe condition, a single number is looked up several times faster.
-    return rows.join(F.broadcast(table), _names(on), how)
+    joined = rows.join(F.broadcast(table), _names(on), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def lookup_both(pairs: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:

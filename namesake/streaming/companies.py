@@ -37,7 +37,7 @@ def keep_companies(inbox: Inbox, target: Warehouse, rule: MatchRule = GRAPH_RULE
         extension = extend_resolution(new, stored.toDF(*new.rows.columns), labels)
         # A retired label never comes back, so among all stored labels only current ones are found here.
         old = labels.toDF("applicantid", "old_uapplicantid")
-        moved = balanced_lookup(old, extension.merges, "old_uapplicantid", "inner")
+        moved = balanced_lookup(old, extension.merges, "old_uapplicantid", "inner", salt_by=["applicantid"])
         run_together(
             run.spark,
             partial(LIVE_LABELS.upsert, run, extension.labels.union(moved.select(*LABELS.columns))),
