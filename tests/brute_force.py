@@ -8,7 +8,7 @@ import io
 import re
 import zipfile
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -182,14 +182,19 @@ def _nulls_last(values: Iterable) -> list:
 
 def loaded(files: Iterable[dict]) -> list[dict]:
     """The valid distinct records of archives as wide rows, with the three ids that a first load gives them."""
-    rows = [row for row in map(cleaned, distinct_raw(archive_records(files))) if not row["reasons"]]
+    return numbered(map(cleaned, distinct_raw(archive_records(files))))
+
+
+def numbered(records: Iterable[dict], stored: Sequence[dict] = ()) -> list[dict]:
+    """The valid ones of cleaned records with their three ids, which continue those of the ``stored`` wide rows."""
+    rows = [dict(row) for row in records if not row["reasons"]]
     for key, columns in (("applicantid", APPLICANT_COLUMNS), ("contactid", ("applicantid", "contact"))):
-        ids = {}
+        ids = {tuple(row[name] for name in columns): row[key] for row in stored}
         for row in sorted(rows, key=lambda row: _nulls_last(row[name] for name in ("decisiondate", *columns))):
             row[key] = ids.setdefault(tuple(row[name] for name in columns), len(ids) + 1)
     order = ("decisiondate", "knumber", "contactid", *REQUEST_COLUMNS)
     rows.sort(key=lambda row: _nulls_last(row[name] for name in order))
-    return [{**row, "requestid": number} for number, row in enumerate(rows, start=1)]
+    return [{**row, "requestid": number} for number, row in enumerate(rows, start=len(stored) + 1)]
 
 
 def staging_row(file: dict) -> tuple:
