@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.rows import attach, indexes, let, pack, row_key, unpack
+from namesake.llm.rows import indexes, let, pack, row_key, unpack
+from namesake.operators.joins import balanced_lookup
 from namesake.runtime import write_out
 
 _BLANKS = " \t\r\v\f"
@@ -37,10 +38,10 @@ def remove_boilerplate(
     repeated = _repeated_lines(hashed, max_ratio, min_pages)
 
     lines = hashed.select("row_key", "host", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
-    hits = attach(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
+    hits = balanced_lookup(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
     cuts = write_out(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
     places = cuts.agg(F.sum(F.size("cut"))).first()[0] or 0
-    marked = attach(packed.drop("host", "text"), cuts, "row_key", entries=places)
+    marked = balanced_lookup(packed.drop("host", "text"), cuts, "row_key", count=places)
 
     text, cut = F.col("row")[text_column], F.col("cut")
     counts = {count_column: F.coalesce(F.array_size(cut), F.lit(0))} if count_column else {}
@@ -51,7 +52,7 @@ def _repeated_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> Data
     lines = hashed.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counted = write_out(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
     totals = write_out(hashed.groupBy("host").agg(F.count("*").alias("pages")))
-    shares = attach(counted, totals, "host", "inner", salt_by=["line"])
+    shares = balanced_lookup(counted, totals, "host", "inner", salt_by=["line"])
     return write_out(shares.where(F.col("count") / F.col("pages") > max_ratio).select("host", "line"))
 
 

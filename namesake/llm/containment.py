@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.rows import attach, indexes, let
+from namesake.llm.rows import indexes, let
+from namesake.operators.joins import balanced_lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -52,8 +53,9 @@ def verify(
     Only candidates' texts are shuffled, and each is cut into shingles once, however many passages it is held against.
     """
     size = passages.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    wanted = attach(candidates, passages, "passage", "inner", salt_by=["row_key"], entries=size)
-    suspects = attach(documents, candidates.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    wanted = balanced_lookup(candidates, passages, "passage", "inner", salt_by=["row_key"], count=size)
+    suspects = balanced_lookup(documents, candidates.select("row_key"), "row_key", "left_semi")
+    suspects = suspects.dropDuplicates(["row_key"])
     found = let(words("text"), lambda tokens: F.concat(*(shingles(tokens, width) for width in widths or [1])))
     pairs = suspects.select("row_key", "id", found.alias("found")).join(wanted.hint("merge"), "row_key")
     share = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namesake.llm.containment import by_width, shingle_hashes, shingles, verify, words
-from namesake.llm.rows import attach, let, pack, row_key, unpack
+from namesake.llm.rows import let, pack, row_key, unpack
+from namesake.operators.joins import balanced_lookup
 from namesake.runtime import write_out
 
 # Hashes that a match is sure to share with an item's sketch, if the item has so many. One would let through every
@@ -71,7 +72,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns, repeats included."""
     leaked = write_out(_matches(documents, items, overlap, id_column, text_column).select("row_key").distinct())
-    return unpack(attach(pack(documents, row_key=row_key(id_column, text_column)), leaked, "row_key", "left_anti"))
+    packed = pack(documents, row_key=row_key(id_column, text_column))
+    return unpack(balanced_lookup(packed, leaked, "row_key", "left_anti"))
 
 
 def _matches(documents: DataFrame, items: DataFrame, overlap: Overlap, id_column: str, text_column: str) -> DataFrame:
@@ -83,8 +85,9 @@ def _matches(documents: DataFrame, items: DataFrame, overlap: Overlap, id_column
     ).collect()
     postings = index.select("passage", "sure_hits", F.explode("sketch").alias("hash"))
     probes = keyed.select("row_key", F.explode(_sketch_document(F.col("text"), partitions)).alias("hash"))
-    hits = attach(probes, postings, "hash", "inner", salt_by=["row_key"]).groupBy("row_key", "passage", "sure_hits")
-    candidates = write_out(hits.count().where("count >= sure_hits").select("row_key", "passage"))
+    hits = balanced_lookup(probes, postings, "hash", "inner", salt_by=["row_key"])
+    counted = hits.groupBy("row_key", "passage", "sure_hits").count()
+    candidates = write_out(counted.where("count >= sure_hits").select("row_key", "passage"))
     widths = sorted({partition.width for partition in partitions})
     return verify(keyed, candidates, index.select("passage", "item_id", "shingles"), widths, overlap.threshold)
 
@@ -118,7 +121,7 @@ def _sketch_items(items: DataFrame, overlap: Overlap) -> DataFrame:
 def _common_hashes(sets: DataFrame) -> DataFrame:
     held = sets.select("passage", F.explode("hashes").alias("hash"))
     common = write_out(held.groupBy("hash").count().where(F.col("count") > _COMMON_ABOVE))
-    holders = attach(held, common, "hash", "left_semi", salt_by=["passage"])
+    holders = balanced_lookup(held, common, "hash", "left_semi", salt_by=["passage"])
     return holders.groupBy("passage").agg(F.collect_list("hash").alias("common"))
 
 

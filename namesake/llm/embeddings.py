@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from namesake.graph.components import connected_components, smallest_reachable
 from namesake.llm.kmeans import as_rows, fit_centres, nearest_cells, unit_rows
-from namesake.llm.rows import attach, indexes
-from namesake.operators.joins import hot_keys, lookup
+from namesake.llm.rows import indexes
+from namesake.operators.joins import balanced_lookup, hot_keys, lookup
 from namesake.runtime import runs_in_tasks, tasks_for, write_out
 
 _CELL = ["dimensions", "cell"]
@@ -123,7 +123,7 @@ def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
 
 def _links_in_cores(members: DataFrame) -> DataFrame:
     cores = write_out(members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root")))
-    placed = attach(members.drop("vector"), cores, "core", "inner", salt_by=["digest"])
+    placed = balanced_lookup(members.drop("vector"), cores, "core", "inner", salt_by=["digest"])
     return placed.selectExpr("digest", "id", "rows - copies AS links", "root")
 
 
@@ -142,7 +142,7 @@ def _tiles(assigned: DataFrame, stripe_rows: int) -> DataFrame:
         f"int(ceil((rows - coalesce(crowd.count, 0)) / {stripe_rows})) AS loose",
     ))
     tile_count = cells.agg(F.expr("sum(loose * (loose + 1L) div 2 + bigint(loose) * crowded)")).first()[0]
-    striped = attach(members, cells, _CELL, "inner", salt_by=["digest"]).select(
+    striped = balanced_lookup(members, cells, _CELL, "inner", salt_by=["digest"]).select(
         *members.columns,
         F.expr("IF(core = crowd, loose + pmod(hash(digest), crowded), pmod(hash(digest), loose)) AS stripe"),
         F.explode(indexes(F.expr("IF(core = crowd, loose, loose + crowded)"))).alias("other"),

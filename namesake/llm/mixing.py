@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.rows import attach, indexes, pack, unpack
+from namesake.llm.rows import indexes, pack, unpack
+from namesake.operators.joins import balanced_lookup
 from namesake.operators.numbering import ascending, number_rows
 from namesake.runtime import write_out
 
@@ -65,7 +66,7 @@ def plan_mix(
     packed = pack(documents, source=source_column, size=F.greatest(size, F.lit(0)).cast("long"), draw=draw)
     sources = write_out(packed.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighed = write_out(weigh(sources).withColumn("weight", F.greatest("weight", F.lit(0.0))))
-    rated = attach(packed, _with_rates(weighed, budget, max_repeats), "source", salt_by=["draw"])
+    rated = balanced_lookup(packed, _with_rates(weighed, budget, max_repeats), "source", salt_by=["draw"])
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("int")
     return unpack(rated, size="size", source_size="source_size", target="target", copies=copies.cast("int"))
 

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.components import connected_components, smallest_reachable
-from namesake.llm.rows import attach, pack, row_key, unpack
-from namesake.operators.joins import salted_lookup
+from namesake.llm.rows import pack, row_key, unpack
+from namesake.operators.joins import balanced_lookup, salted_lookup
 from namesake.runtime import runs_in_tasks, write_out
 
 _BITS, _SEED = 64, 42
@@ -93,10 +93,10 @@ def drop_near_duplicates(
     counted = groups.groupBy("row_key", (F.col("row_key") == F.col("first.row_key")).alias("stays")).count()
     affected = write_out(counted.where("NOT stays OR count > 1").drop("count"))
     packed = pack(documents, row_key=row_key(id_column, text_column))
-    kept = attach(packed, affected, "row_key", "left_anti")
+    kept = balanced_lookup(packed, affected, "row_key", "left_anti")
     repeated = affected.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(attach(packed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+        kept = kept.union(balanced_lookup(packed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
     return unpack(kept)
 
 
@@ -149,7 +149,7 @@ def _split_crowds(entries: DataFrame, method: SimHash) -> DataFrame:
         count = crowded.count()
         if count == 0:
             return reduce(DataFrame.union, settled, entries)
-        marked = attach(entries, crowded, _BUCKET, salt_by=["fingerprint"], entries=count * parts)
+        marked = balanced_lookup(entries, crowded, _BUCKET, salt_by=["fingerprint"], count=count * parts)
         settled.append(marked.where("finer IS NULL").drop("finer"))
         entries = write_out(_entries(marked, "finer").distinct())
 
