@@ -21,7 +21,8 @@ def indexes(count: Column, step: int = 1) -> Column:
 def row_key(id_column: str, *content: str) -> Column:
     """128 bits that stand for a document even if its id is null or repeated. Only repeated rows share them."""
     parts = [part for name in content for part in (F.isnull(name), F.col(name))]
-    return F.struct(F.xxhash64(id_column).alias("id_hash"), F.xxhash64(*parts).alias("content_hash"))
+    # With nullable fields, as it comes back from Parquet. A join would otherwise cast it, and shuffle once more.
+    return F.struct(F.xxhash64(id_column), F.xxhash64(*parts)).cast("struct<id_hash: long, content_hash: long>")
 
 
 def pack(rows: DataFrame, **columns: Column | str) -> DataFrame:
