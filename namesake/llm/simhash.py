@@ -107,7 +107,8 @@ def close_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFra
     forest of the close pairs, so a crowd costs as many edges as it has members.
     """
     entries = _entries(fingerprints, F.array(*(F.lit(mask).cast("long") for mask in method.masks)))
-    by_bucket = _split_crowds(entries, method).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
+    # In a total order, a task that is redone after a lost executor picks the same forest as its first attempt.
+    by_bucket = _split_crowds(entries, method).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "fingerprint")
     return by_bucket.mapInArrow(partial(_join_buckets, max_distance=method.max_distance), "id1 long, id2 long")
 
 
