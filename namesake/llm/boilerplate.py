@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.rows import indexes, let, pack, row_key, unpack
-from namesake.operators.joins import balanced_lookup
+from namesake.operators.joins import BROADCAST_ROWS, balanced_lookup
 from namesake.runtime import write_out
 
 _BLANKS = " \t\r\v\f"
+# The most repeated lines of one host that each of its pages is searched for directly.
+_LISTED_LINES = 1000
 
 
 def remove_boilerplate(
@@ -30,18 +32,18 @@ def remove_boilerplate(
     Every row is a page of its host, also a repeated one and one with a null or empty text, which stays as it is.
     Null is a host like any other. A line counts once per page, and a page that loses all its lines keeps an empty text.
 
-    Only hashes are shuffled to count lines, after each task has added up its own.
+    Only hashes are shuffled to count lines, after each task has added up its own. Texts stay where they are if the
+    repeated lines are few enough to broadcast, and are otherwise shuffled at most once.
     """
-    packed = pack(pages, row_key=row_key(id_column, host_column, text_column), host=host_column, text=text_column)
-    hashes = F.transform(_lines("text"), _line_hash).alias("lines")
-    hashed = write_out(packed.select("row_key", F.xxhash64("host").alias("host"), hashes))
+    key = row_key(id_column, host_column, text_column)
+    packed = pack(pages, row_key=key, host=F.xxhash64(host_column), lines=F.transform(_lines(text_column), _line_hash))
+    hashed = write_out(packed.drop("row"))
     repeated = _repeated_lines(hashed, max_ratio, min_pages)
-
-    lines = hashed.select("row_key", "host", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
-    hits = balanced_lookup(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
-    cuts = write_out(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
-    places = cuts.agg(F.sum(F.size("cut"))).first()[0] or 0
-    marked = balanced_lookup(packed.drop("host", "text"), cuts, "row_key", count=places)
+    total, longest = repeated.groupBy("host").count().agg(F.sum("count"), F.max("count")).first()
+    if (total or 0) <= BROADCAST_ROWS and (longest or 0) <= _LISTED_LINES:
+        marked = _cut_by_lists(packed, repeated)
+    else:
+        marked = _cut_by_join(packed.select("row", "row_key"), hashed, repeated)
 
     text, cut = F.col("row")[text_column], F.col("cut")
     counts = {count_column: F.coalesce(F.array_size(cut), F.lit(0))} if count_column else {}
@@ -56,6 +58,27 @@ def _repeated_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> Data
     return write_out(shares.where(F.col("count") / F.col("pages") > max_ratio).select("host", "line"))
 
 
+def _cut_by_lists(packed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``cut``, the places of the lines to remove, from a broadcast list for each host."""
+
+    def places(lines: Column, found: Column) -> Column:
+        return F.filter(indexes(F.size(lines)), lambda place: F.array_contains(found, lines[place]))
+
+    def cut(lines: Column) -> Column:
+        return let(F.array_intersect(lines, "listed"), lambda found: F.when(F.size(found) > 0, places(lines, found)))
+
+    lists = repeated.groupBy("host").agg(F.collect_list("line").alias("listed"))
+    return packed.join(F.broadcast(lists), "host", "left").withColumn("cut", let(F.col("lines"), cut))
+
+
+def _cut_by_join(packed: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``cut`` for any number of repeated lines, by joining line by line."""
+    lines = hashed.select("row_key", "host", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
+    hits = balanced_lookup(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
+    cuts = write_out(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
+    return balanced_lookup(packed, cuts, "row_key", count=cuts.agg(F.sum(F.size("cut"))).first()[0] or 0)
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 

@@ -7,3 +7,4 @@ def either_join(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr("namesake.operators.joins.BROADCAST_ROWS", 0)
         monkeypatch.setattr("namesake.operators.joins.ROWS_PER_SALT", 3)
+        monkeypatch.setattr("namesake.llm.boilerplate.BROADCAST_ROWS", 0)
