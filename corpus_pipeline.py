@@ -1,4 +1,4 @@
-"""Turn raw documents into a training mix.
+"""Turn raw documents into a training mix: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet`` and
 ``benchmark.parquet``, and works on all that the stage before it kept. Cheap filters come first. Boilerplate goes
@@ -8,12 +8,14 @@ text that is left.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.llm import boilerplate, decontamination, language, mixing, simhash
 from namesake.llm.queries import SOURCE_WEIGHTS, read_table
-from namesake.runtime import literal_path, releasing_steps, scratch_folder
+from namesake.runtime import build_session, literal_path, releasing_steps, scratch_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(literal_path(path))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, which is written as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
