@@ -33,7 +33,7 @@ def scan_text_files(spark: SparkSession, folder: str, encoding: str = ENCODING)
         F.octet_length("value").alias("bytes"),
         decode_single_bytes(F.col("value").cast("binary"), encoding).alias("text"),
     ))
-    files = checkpoint(_survey_files(lines, encoding))
+    files = checkpoint(_describe_files(lines, encoding))
     located = lookup(lines, files, "file_name", "inner", hot_keys(files, "file_name", "lines"), ["place"])
     line = F.when(F.col("place") == F.col("unended_place"), F.col("text")).otherwise(_without_return("text"))
     return Lines(located.withColumn("line", line).where("place > header_place AND line != ''"), ("file_name",))
@@ -43,7 +43,7 @@ def _without_return(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def _survey_files(lines: DataFrame, encoding: str) -> DataFrame:
+def _describe_files(lines: DataFrame, encoding: str) -> DataFrame:
     """Per file its ``lines``, its header's place and ``layout``, and the place of a last line that no LF ends.
 
     Spark's reader swallows a leading UTF-8 byte order mark, which in this encoding is three characters of text, and

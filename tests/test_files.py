@@ -110,6 +110,11 @@ def test_a_landing_folder_lists_only_the_chosen_series(spark, tmp_path):
     folder = samples.land(samples.odd_archives(), tmp_path)
     chosen = Landing(spark, folder, series_of("pre_1996")).files()
     assert chosen.select("file_name", "series").collect() == [("delivered_again.zip", "1976_1980")]
+    landing = Landing(spark, folder, series_of("pre_1996"))
+    narrowed = [landing.files(), landing.files(["delivered_again.zip"])]
+    # Were this file of another series opened now, the job would fail.
+    (tmp_path / "no_group" / "unlisted.zip").unlink()
+    assert [len(files.collect()) for files in narrowed] == [1, 1]
     assert Landing(spark, folder, series_of("approvals")).files().collect() == []
     with pytest.raises(ValueError, match="Unknown source group"):
         series_of("recent")
