@@ -69,10 +69,10 @@ def clean(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Dat
 
 
 def unparsed_dates(raw: DataFrame) -> dict[str, int]:
-    """Per date column, the distinct raw records that have text there but no date. Only those are shuffled."""
-    is_bad = {name: (trim(name) != "") & parse_date(name).isNull() for name in DATE_COLUMNS}
-    suspects = null_markers(raw).where(F.greatest(*is_bad.values())).select(*RAW_COLUMNS).distinct()
-    return suspects.agg(*(F.count_if(test).alias(name) for name, test in is_bad.items())).first().asDict()
+    """Per date column, the raw records that have text there but no date. Only those columns are read."""
+    texts = null_markers(raw).unpivot([], list(DATE_COLUMNS), "name", "text").groupBy("name", "text").count()
+    unparsed = F.when((trim("text") != "") & parse_date("text").isNull(), F.col("count")).otherwise(0)
+    return dict.fromkeys(DATE_COLUMNS, 0) | dict(texts.groupBy("name").agg(F.sum(unparsed)).collect())
 
 
 def _reasons() -> Column:

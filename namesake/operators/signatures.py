@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import balanced_lookup
+from namesake.operators.joins import balanced_lookup, lookup
 from namesake.operators.scoring import Scoring
 from namesake.runtime import checkpoint
 
@@ -38,7 +38,9 @@ def least_rank(uses: int) -> int:
     return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _HASH_BITS
 
 
-def rank_tokens(rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Column | None = None) -> DataFrame:
+def rank_tokens(
+    rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Column | None = None, may_skew: bool = True
+) -> DataFrame:
     """Replace the token columns ``names`` by what signatures are made from, and drop rows that can have no partner.
 
     ``side`` and ``id`` identify a row. A token can be shared if it is used twice, or, given ``is_probe``, if a probe
@@ -47,6 +49,8 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Col
 
     ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted by anchor. All three leave out
     what cannot be shared, while ``_size`` counts all grams.
+
+    Common words are spread over tasks, unless the rows are too few for any to overload one, as ``may_skew`` tells.
     """
     # The rest of a row rides along with its tokens, which spares a join when they are gathered again.
     if is_probe is None:
@@ -59,12 +63,15 @@ def rank_tokens(rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Col
         uses, needed = places.where(is_probe).groupBy("token").count(), "rank IS NOT NULL"
     level = f"bigint({_LEVELS_PER_DOUBLING} * log2(count))"
     rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(token, {64 - _HASH_BITS}) AS rank"
-    vocabulary = checkpoint(uses.selectExpr("token", rank))
+    vocabulary = uses.selectExpr("token", rank)
+    if may_skew:
+        ranked = balanced_lookup(places, checkpoint(vocabulary), "token", salt_by=["id"])
+    else:
+        ranked = lookup(places, vocabulary, "token")
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"
     shared = (F.expr(of_field.format(number, name)) for number, name in enumerate(names))
     gathered = (
-        balanced_lookup(places, vocabulary, "token", salt_by=["id"])
-        .where(needed)
+        ranked.where(needed)
         .repartition(tasks, "id")
         .groupBy("id", "side")
         .agg(F.get(F.collect_list("rest"), 0).alias("rest"), *shared)

@@ -94,7 +94,8 @@ class SimilarityJoin:
 
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
         is_probe = None if stored is None else F.col("side") == _PROBE
-        self._ranked = checkpoint(rank_tokens(rows.selectExpr("*", is_long), names, self._tasks, is_probe))
+        may_skew = count > PROFILES_PER_TASK
+        self._ranked = checkpoint(rank_tokens(rows.selectExpr("*", is_long), names, self._tasks, is_probe, may_skew))
         may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
 

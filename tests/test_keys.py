@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namesake.operators.cleaning import column_name, distinct_records
-from namesake.operators.joins import lookup, narrow_to, salted_lookup
+from namesake.operators.joins import hot_keys, lookup, lookup_both, narrow_to, salted_lookup
 from namesake.operators.keys import get_or_create
 from namesake.operators.numbering import number_rows
 from namesake.operators.registry import Registry, constraint_report
@@ -84,3 +84,20 @@ def test_null_and_repeated_ids_violate_the_primary_key(spark):
         ("applicants", "applicant", "not_null", 1, 4),
         ("contacts", "applicantid", "foreign_key", 1, 3),
     ])
+
+
+def test_every_hot_key_gets_salts_and_all_together_a_bounded_number(spark, monkeypatch):
+    counts = spark.range(500).selectExpr("id AS key", "IF(id = 0, 1000000, 10 * id + 1000) AS rows")
+    assert hot_keys(counts, "key", "rows").selectExpr("count(*)", "max(_salts)").first() == (400, 500)
+    monkeypatch.setattr("namesake.operators.joins._MOST_SALTS", 100)
+    assert hot_keys(counts, "key", "rows").selectExpr("count(*)", "max(_salts)").first() == (1, 39)
+
+
+def test_a_hub_with_a_third_of_all_pairs_is_spread_over_all_tasks(spark):
+    pairs = spark.range(90_000).selectExpr("id AS id1", "IF(id % 3 = 0, 0, id) AS id2")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        joined = lookup_both(pairs, spark.range(90_000).selectExpr("id", "-id AS value"), "id")
+        placed = joined.withColumn("task", F.spark_partition_id()).where("id2 = 0 AND value1 = -id1")
+        sizes = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 30_000

@@ -7,6 +7,7 @@ import pytest
 
 from namesake import cli
 from namesake.functions.text import parse_date
+from namesake.operators.cleaning import unparsed_dates
 from namesake.plans import approvals, feed, load, published, refresh, resolve
 from namesake.sources.landing import SOURCE_GROUPS
 from namesake.tables import (
@@ -15,6 +16,7 @@ from namesake.tables import (
     FEED,
     LABELS,
     QUARANTINE,
+    RAW_SUBMISSIONS,
     REGISTRY,
     REQUEST,
     RESOLVED_APPLICANT,
@@ -49,6 +51,12 @@ def test_unknown_date_formats_are_refused(spark, form):
         parse_date("text", [form])
 
 
+def test_unparsed_dates_are_counted_without_markers_and_blanks(spark):
+    dates = ["soon", "soon", "2/30/2020", "N/A", " ", None, "2020-01-02"]
+    raw = frame(spark, RAW_SUBMISSIONS, [samples.raw_record("K", decisiondate=date) for date in dates])
+    assert unparsed_dates(raw) == {"datereceived": 0, "decisiondate": 3}
+
+
 @pytest.mark.parametrize("encoding", ["cp1252", "utf-16"])
 def test_a_strict_load_stores_nothing_and_a_lenient_one_follows_the_options(warehouse, tmp_path, encoding):
     text = (
