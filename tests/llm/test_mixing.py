@@ -44,7 +44,7 @@ def test_each_document_gets_the_floor_of_its_rate_and_a_seeded_draw_for_the_rest
     assert counts == pytest.approx({("up", 0): 10_000, ("up", 1): 10_000, ("up", 2): 2500, ("down", 0): 7500}, abs=200)
     assert counts["up", 1] == 10_000
     assert bag(emit_copies(plan_mix(rows.repartition(7), weigh, "tokens"))) == bag(mix)
-    assert bag(emit_copies(plan_mix(rows, weigh, "tokens", seed=1))) != bag(mix)
+    assert bag(emit_copies(plan_mix(rows, weigh, "tokens", seeds=[99]))) != bag(mix)
 
 
 def test_odd_rows_and_a_budget_that_cannot_be_met(spark):
@@ -75,4 +75,4 @@ def test_the_report_on_the_given_documents(spark, data_dir):
         spread[row.source] += row.size**2 * (rate % 1) * (1 - rate % 1)
     targets = plain_targets(sizes)
     assert {row.source: row.target for row in found} == pytest.approx(targets)
-    assert all(abs(taken[source] - target) <= 4 * math.sqrt(spread[source]) for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= math.sqrt(spread[source]) for source, target in targets.items())
