@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.llm.bloom import BlockedBloomFilter
 from namesake.llm.rows import indexes, let
 from namesake.operators.joins import balanced_lookup
 
@@ -50,14 +51,18 @@ def verify(
     one of ``widths`` words each. ``candidates`` is a stored table of ``row_key`` and ``passage``. The result adds
     ``id``, ``containment`` and the passage's other columns. Shingles are compared as text, not by their hashes.
 
-    Only candidates' texts are shuffled, and each is cut into shingles once, however many passages it is held against.
+    A candidate's text is cut into shingles once, and only those that may be in some passage are shuffled to meet the
+    wanted ones. So a document that holds a whole benchmark costs as much as its words do, spread over all tasks.
     """
     size = passages.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    wanted = balanced_lookup(candidates, passages, "passage", "inner", salt_by=["row_key"], count=size)
+    pairs = balanced_lookup(candidates, passages, "passage", "inner", salt_by=["row_key"], count=size)
+    wanted = pairs.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+
     suspects = balanced_lookup(documents, candidates.select("row_key"), "row_key", "left_semi")
-    suspects = suspects.dropDuplicates(["row_key"])
-    found = let(words("text"), lambda tokens: F.concat(*(shingles(tokens, width) for width in widths or [1])))
-    pairs = suspects.select("row_key", "id", found.alias("found")).join(wanted.hint("merge"), "row_key")
-    share = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
-    verified = F.explode(F.filter(F.array(share), lambda value: value >= threshold))
-    return pairs.withColumn("containment", verified).drop("found", "shingles")
+    cut = let(words("text"), lambda tokens: F.concat(*(shingles(tokens, width) for width in widths or [1])))
+    known = BlockedBloomFilter.of(passages.select(F.explode("shingles").alias("shingle")), "shingle")
+    found = known.possible_hits(suspects.select("row_key", "id", F.explode(cut).alias("shingle")), "shingle")
+
+    shared = wanted.join(found.dropDuplicates(["row_key", "shingle"]).hint("merge"), ["row_key", "shingle"])
+    counted = shared.groupBy(*shared.drop("shingle").columns).agg((F.count("*") / F.col("size")).alias("containment"))
+    return counted.where(F.col("containment") >= threshold).drop("size")

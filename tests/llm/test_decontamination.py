@@ -54,6 +54,13 @@ def test_instructions_that_all_items_share_retrieve_none_of_them(spark, monkeypa
     assert bag(found) == bag([(1, 0, 1.0), (2, 0, 1.0), (2, 7, 1.0)]) and candidates == [3]
 
 
+def test_one_document_that_holds_a_whole_benchmark(spark):
+    items = [(key, " ".join(prose(key, 30))) for key in range(5000)]
+    dump = "\n".join(text for _, text in items[1:])
+    found = find_contamination(texts(spark, [(1, dump)]), frame(spark, ITEMS, items))
+    assert bag(found) == bag((1, key, 1.0) for key, _ in items[1:])
+
+
 def test_odd_rows(spark, either_join):
     question = "Wie groß ist die Straße, die wir meinen?"
     items = [(1, question), (1, question), (None, question), (2, None), (3, "?!"), (4, "")]
