@@ -79,10 +79,15 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def fits_broadcast(count: int) -> bool:
+    """Whether so many narrow rows or list entries may be broadcast."""
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a narrow, checkpointed table for broadcast if its counted rows allow that. Otherwise it is shuffled."""
     count = table.count() if count is None else count
-    return F.broadcast(table) if count <= BROADCAST_ROWS else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(count) else table.hint("merge")
 
 
 def suffixed(rows: DataFrame, suffix: int | str) -> DataFrame:
@@ -101,7 +106,7 @@ def balanced_lookup(
 
     Otherwise both sides are shuffled, and given ``salt_by``, hot keys are counted and spread by those columns.
     """
-    if (table.count() if count is None else count) > BROADCAST_ROWS:
+    if not fits_broadcast(table.count() if count is None else count):
         return lookup(rows, table, on, how, hot_keys(rows, on) if salt_by else None, salt_by, "merge")
     if any(rows.schema[name].nullable for name in _names(on)):
         return lookup(rows, F.broadcast(table), on, how)
@@ -126,7 +131,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
 
     This spares a large table the shuffle of the join that follows. For a large batch it does nothing.
     """
-    if batch.count() > BROADCAST_ROWS:
+    if not fits_broadcast(batch.count()):
         return table
     wanted = F.broadcast(batch.select(row_hash(on).alias("_wanted")))
     return table.join(wanted, row_hash(on) == F.col("_wanted"), "left_semi")
