@@ -19,6 +19,8 @@ from namesake.runtime import write_out
 
 _WORDS = [f"_word{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
+# With this many keys the largest filter has four bits for each, and lets about a third of the absent keys pass.
+MOST_USEFUL_KEYS = BROADCAST_ROWS * _BLOCK_BITS // 4
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,16 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` may be among the keys. Nothing is shuffled."""
+        return self._probe(rows, column, "left_semi")
+
+    def misses(self, rows: DataFrame, column: str) -> DataFrame:
+        """All other rows than the :meth:`possible_hits`."""
+        return self._probe(rows, column, "left_anti")
+
+    def _probe(self, rows: DataFrame, column: str, how: str) -> DataFrame:
         bits_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(column)))
         own_block = F.col("_block") == _block(column, self.block_count)
-        return rows.join(F.broadcast(self.blocks), reduce(and_, bits_set, own_block), "left_semi")
+        return rows.join(F.broadcast(self.blocks), reduce(and_, bits_set, own_block), how)
 
 
 def _block(column: str, block_count: int) -> Column:

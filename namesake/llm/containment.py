@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.bloom import BlockedBloomFilter
+from namesake.llm.decisions import join_decisions
 from namesake.llm.rows import indexes, let
 from namesake.operators.joins import balanced_lookup
 
@@ -58,7 +59,7 @@ def verify(
     pairs = balanced_lookup(candidates, passages, "passage", "inner", salt_by=["row_key"], count=size)
     wanted = pairs.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
 
-    suspects = balanced_lookup(documents, candidates.select("row_key"), "row_key", "left_semi")
+    suspects = join_decisions(documents, candidates.select("row_key"), "row_key", "left_semi")
     cut = let(words("text"), lambda tokens: F.concat(*(shingles(tokens, width) for width in widths or [1])))
     known = BlockedBloomFilter.of(passages.select(F.explode("shingles").alias("shingle")), "shingle")
     found = known.possible_hits(suspects.select("row_key", "id", F.explode(cut).alias("shingle")), "shingle")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namesake.llm.containment import by_width, shingle_hashes, shingles, verify, words
+from namesake.llm.decisions import join_decisions
 from namesake.llm.rows import let, pack, row_key, unpack
 from namesake.operators.joins import balanced_lookup
 from namesake.runtime import write_out
@@ -73,7 +74,7 @@ def drop_contaminated(
     """The rows in which :func:`find_contamination` finds nothing, with all their columns, repeats included."""
     leaked = write_out(_matches(documents, items, overlap, id_column, text_column).select("row_key").distinct())
     packed = pack(documents, row_key=row_key(id_column, text_column))
-    return unpack(balanced_lookup(packed, leaked, "row_key", "left_anti"))
+    return unpack(join_decisions(packed, leaked, "row_key", "left_anti"))
 
 
 def _matches(documents: DataFrame, items: DataFrame, overlap: Overlap, id_column: str, text_column: str) -> DataFrame:

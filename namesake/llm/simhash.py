@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.graph.components import connected_components, smallest_reachable
+from namesake.llm.decisions import join_decisions
 from namesake.llm.rows import pack, row_key, unpack
 from namesake.operators.joins import balanced_lookup, salted_lookup
 from namesake.runtime import runs_in_tasks, write_out
@@ -93,10 +94,10 @@ def drop_near_duplicates(
     counted = groups.groupBy("row_key", (F.col("row_key") == F.col("first.row_key")).alias("stays")).count()
     affected = write_out(counted.where("NOT stays OR count > 1").drop("count"))
     packed = pack(documents, row_key=row_key(id_column, text_column))
-    kept = balanced_lookup(packed, affected, "row_key", "left_anti")
+    kept = join_decisions(packed, affected, "row_key", "left_anti")
     repeated = affected.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(balanced_lookup(packed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+        kept = kept.union(join_decisions(packed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
     return unpack(kept)
 
 

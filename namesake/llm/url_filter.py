@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from namesake.llm import urls
 from namesake.llm.bloom import BlockedBloomFilter
+from namesake.llm.decisions import join_decisions
 from namesake.llm.rows import pack, unpack
-from namesake.operators.joins import balanced_lookup, hot_keys, lookup
+from namesake.operators.joins import hot_keys, lookup
 from namesake.runtime import one_row, write_out
 
 ALLOW, BLOCK = "allow", "block"
@@ -73,7 +74,7 @@ def judge_urls(
     best = hits.groupBy("url_key").agg(F.max(precedence).alias("best"), F.max(is_page).alias("listed"))
     found = write_out(best.selectExpr("url_key", "best.key AS rule", "best.blocks", "listed"))
     size = found.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("rule")), F.lit(0)) / _BYTES_PER_ENTRY).first()[0]
-    judged = balanced_lookup(packed.drop("url"), found, "url_key", salt_by=["id"], count=size)
+    judged = join_decisions(packed.drop("url"), found, "url_key", salt_by=["id"], size=size)
     verdict = F.when(F.coalesce("blocks", "listed"), BLOCK).otherwise(ALLOW)
     listed = F.coalesce("listed", F.lit(False))
     return unpack(judged, host="host", path="path", rule="rule", verdict=verdict, listed=listed)
