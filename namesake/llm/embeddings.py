@@ -1,9 +1,9 @@
 """Near-duplicate vectors, compared within the cells of a spherical k-means (as in SemDeDup, Abbas et al. 2023).
 
 Equal vectors are collapsed first. Each distinct vector enters the few cells nearest to it, so that a pair on either
-side of a border still meets, and a pair counts only in the first cell that it shares. Cells are cut into stripes, and
-each pair of stripes is one matrix product in one task, so a crowded cell is spread over the cluster. A product is
-reduced on the spot to link counts and a spanning forest; pairs are never listed.
+side of a border still meets, and a pair counts only in the first cell that it shares. A crowded cell is cut into
+stripes, and each pair of stripes, a tile, goes to one task, so the cell is spread over the cluster. A task multiplies
+block by block and reduces each product on the spot to link counts and a spanning forest; pairs are never listed.
 
 The vectors within half the linking angle of a centre are its *core*. By the triangle inequality they all link with
 each other, so they are counted instead of compared, and a tight crowd costs as much as its rows do.
@@ -12,7 +12,9 @@ each other, so they are counted instead of compared, and a tight crowd costs as
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from namesake.runtime import runs_in_tasks, tasks_for, write_out
 
 _CELL = ["dimensions", "cell"]
 _TILE = [*_CELL, "low", "high"]
-_TILES_PER_TASK = 200
+_COSINES_PER_TASK = 200 << 20
 _NO_CORE = -1
 
 
@@ -37,7 +39,8 @@ class CellSearch:
 
     For n distinct vectors there are about 2 √n cells, which balances the cost of assigning and of comparing, as long
     as their centres fit into ``max_centre_bytes``. The centres are fitted on about ``sample_per_cell`` vectors each.
-    ``stripe_rows`` changes only the size of a task.
+    The sizes of stripes and blocks change only the cost. Unless ``stripe_rows`` fixes it, a stripe grows with the cells
+    up to ``max_stripe_bytes``.
     """
 
     threshold: float = 0.95
@@ -45,7 +48,9 @@ class CellSearch:
     sample_per_cell: int = 64
     iterations: int = 4
     max_centre_bytes: int = 1 << 27
-    stripe_rows: int = 1024
+    stripe_rows: int | None = None
+    max_stripe_bytes: int = 1 << 26
+    block_rows: int = 1024
 
     @property
     def core_cosine(self) -> float:
@@ -55,6 +60,11 @@ class CellSearch:
     def cells(self, vectors: int, dimensions: int) -> int:
         return max(1, min(math.ceil(2 * math.sqrt(vectors)), self.max_centre_bytes // (8 * dimensions)))
 
+    def rows_per_stripe(self, vectors: int, dimensions: int) -> int:
+        """Twice the mean cell. A vector is shuffled once per stripe of its cell, so an ordinary cell must be one."""
+        roomy = math.ceil(2 * vectors * self.probes / self.cells(vectors, dimensions))
+        return self.stripe_rows or max(self.block_rows, min(roomy, self.max_stripe_bytes // (8 * dimensions)))
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, search: CellSearch = CellSearch(), id_column: str = "vec_id", vector_column: str = "embedding"
@@ -115,9 +125,10 @@ def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
     assigned = write_out(placed.select(*sized.columns, "near.cells", core.alias("core")))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, search.threshold)
+        return _compare_tile(tile, search.threshold, search.block_rows)
 
-    compared = _tiles(assigned, search.stripe_rows).groupBy(*_TILE).applyInArrow(compare, found.schema)
+    tiles = _tiles(assigned, search.rows_per_stripe(count, dimensions))
+    compared = tiles.groupBy(*_TILE).applyInArrow(compare, found.schema)
     return compared.union(_links_in_cores(assigned.where(F.col("core") != _NO_CORE)))
 
 
@@ -148,28 +159,39 @@ def _tiles(assigned: DataFrame, stripe_rows: int) -> DataFrame:
         F.explode(indexes(F.expr("IF(core = crowd, loose, loose + crowded)"))).alias("other"),
     )
     tiles = striped.withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
-    return tiles.repartition(tasks_for(assigned.sparkSession, tile_count, _TILES_PER_TASK), *_TILE)
+    tiles_per_task = max(1, _COSINES_PER_TASK // stripe_rows**2)
+    return tiles.repartition(tasks_for(assigned.sparkSession, tile_count, tiles_per_task), *_TILE)
 
 
 @runs_in_tasks
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    dimensions, cell, low, high = (tile[name][0].as_py() for name in (*_CELL, "low", "high"))
-    rows, stripes = unit_rows(tile["vector"], dimensions), tile["stripe"].to_numpy()
-    left, right = np.flatnonzero(stripes == low), np.flatnonzero(stripes == high)
-    cores = tile["core"].to_numpy()
-    counted_in_core = (cores[left, None] == cores[right]) & (cores[right] != _NO_CORE)
-    close = (rows[left] @ rows[right].T >= threshold) & ~counted_in_core
-    first, second = np.nonzero(np.triu(close, 1) if low == high else close)
-    first, second = left[first], right[second]
-
-    cells = as_rows(tile["cells"], len(tile["cells"][0]))
-    for own in cells.T:
-        met_before = (own[first] < cell) & (cells[second] == own[first, None]).any(axis=1)
-        first, second = first[~met_before], second[~met_before]
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    linked, roots = smallest_reachable(np.column_stack([first, second]))
+def _compare_tile(tile: pa.Table, threshold: float, block_rows: int) -> pa.Table:
+    cell, cells = tile["cell"][0].as_py(), as_rows(tile["cells"], len(tile["cells"][0]))
+    copies, links, forest = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.empty((0, 2), np.int64)
+    for first, second in _close_pairs(tile, threshold, block_rows):
+        for own in cells.T:
+            met_before = (own[first] < cell) & (cells[second] == own[first, None]).any(axis=1)
+            first, second = first[~met_before], second[~met_before]
+        if len(first):
+            np.add.at(links, first, copies[second])
+            np.add.at(links, second, copies[first])
+            forest = np.column_stack(smallest_reachable(np.concatenate([forest, np.column_stack([first, second])])))
+    linked, roots = forest.T
     found = tile.select(["digest", "id"]).take(linked)
     return found.append_column("links", pa.array(links[linked])).append_column("root", tile["id"].take(roots))
+
+
+def _close_pairs(tile: pa.Table, threshold: float, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of a tile's close pairs that no core counts, one product of two blocks at a time."""
+    dimensions, low, high = (tile[name][0].as_py() for name in ("dimensions", "low", "high"))
+    rows, stripes, cores = unit_rows(tile["vector"], dimensions), tile["stripe"].to_numpy(), tile["core"].to_numpy()
+
+    def blocks(stripe: int) -> list[np.ndarray]:
+        places = np.flatnonzero(stripes == stripe)
+        return np.split(places, range(block_rows, len(places), block_rows))
+
+    meetings = combinations_with_replacement(blocks(low), 2) if low == high else product(blocks(low), blocks(high))
+    for left, right in meetings:
+        counted_in_core = (cores[left, None] == cores[right]) & (cores[right] != _NO_CORE)
+        close = (rows[left] @ rows[right].T >= threshold) & ~counted_in_core
+        first, second = np.nonzero(np.triu(close, 1) if left is right else close)
+        yield left[first], right[second]

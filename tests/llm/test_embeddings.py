@@ -41,6 +41,22 @@ def test_tiles_cores_and_shared_cells_lose_and_double_no_link(spark, either_join
     assert bag(found) == bag(plain_result(rows))
 
 
+@pytest.mark.parametrize("stripe_rows", [50, 1000], ids=["several stripes", "one stripe"])
+def test_a_chain_stays_whole_across_the_blocks_of_a_tile(spark, stripe_rows):
+    angles = np.random.default_rng(5).permutation(np.r_[np.linspace(0, 2, 120), np.linspace(3, 5, 30)])
+    rows = np.column_stack([np.cos(angles), np.sin(angles)])
+    search = CellSearch(probes=8, stripe_rows=stripe_rows, block_rows=7, iterations=1)
+    found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(rows.tolist())), search)
+    assert bag(found) == bag(plain_result(rows))
+
+
+def test_an_ordinary_cell_is_one_stripe_until_that_would_not_fit_into_memory():
+    search = CellSearch()
+    for count in (1, 10**4, 10**6, 10**9):
+        assert search.rows_per_stripe(count, 64) >= count * search.probes / search.cells(count, 64)
+    assert 8 * 1024 * search.rows_per_stripe(10**11, 1024) == search.max_stripe_bytes
+
+
 @pytest.mark.parametrize("cosine", [0.977, 0.995], ids=["loose", "tight"])
 def test_a_crowd_of_a_third_of_all_rows_keeps_all_its_links(spark, cosine):
     chance = np.random.default_rng(3)
