@@ -53,10 +53,14 @@ class Profiles:
         return checkpoint(grouped).where(self._has_tokens)
 
     def kept(self) -> Profiles:
-        """Find the distinct profiles and their members now, before several threads need them at the same time."""
-        _ = self.members
+        """Find the distinct profiles, their members and their ranks now, before several threads need them at once."""
+        run_together(self.distinct.sparkSession, lambda: self.members, lambda: self._join)
         return self
 
+    @cached_property
+    def _join(self) -> SimilarityJoin:
+        return SimilarityJoin.within(self.distinct, self.scoring)
+
     @property
     def without_tokens(self) -> DataFrame:
         """The rows that lack tokens in some field."""
@@ -96,12 +100,11 @@ class Profiles:
 
     def links(self, threshold: float | None = None) -> DataFrame:
         """The accepted pairs of different profiles, at the scoring's own threshold or at another."""
-        scoring = self.scoring if threshold is None else self.scoring.at(threshold)
-        return SimilarityJoin.within(self.distinct, scoring).pairs()
+        return (self._join if threshold is None else self._join.at(threshold)).pairs()
 
     def backbone(self) -> Backbone:
         """Enough of the :meth:`links` to connect the profiles in the same way."""
-        return SimilarityJoin.within(self.distinct, self.scoring).backbone()
+        return self._join.backbone()
 
     def with_self_pairs(self, links: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
         """Add a pair ``id1 = id2`` for each repeated profile; it stands for the pairs among the profile's members.

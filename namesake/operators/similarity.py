@@ -12,6 +12,7 @@ Crowded signatures are cut into tiles.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -99,6 +100,12 @@ class SimilarityJoin:
         may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
 
+    def at(self, threshold: float) -> SimilarityJoin:
+        """The same join at another threshold. Ranks do not depend on it, so they are not computed again."""
+        other = copy.copy(self)
+        other._scoring = self._scoring.at(threshold)
+        return other
+
     def pairs(self) -> DataFrame:
         """Every accepted pair, once."""
         sides = self._short_sides(self._ranked)

@@ -7,7 +7,7 @@ import pytest
 
 from namesake import cli
 from namesake.graph.components import connected_components
-from namesake.operators import companies
+from namesake.operators import companies, similarity
 from namesake.operators.rules import GRAPH_RULE
 from namesake.plans import deduplicate, published, resolve
 from namesake.queries import companies_sql, greedy_sql, matching_sql
@@ -127,6 +127,17 @@ def test_copies_cost_no_more_graph_edges_than_rows(spark, warehouse, monkeypatch
     assert edge_counts == [1, 99]
 
 
+def test_similarities_and_companies_share_one_ranking_of_the_tokens(spark, warehouse, monkeypatch):
+    rankings, rank_tokens = [], similarity.rank_tokens
+    monkeypatch.setattr(similarity, "rank_tokens", lambda *given: rankings.append(given) or rank_tokens(*given))
+    names = ["ACME MEDICAL LABS", "ACME MEDICAL", "ACME TOOL AND DIE WORKS"]
+    warehouse.append(APPLICANT, frame(spark, APPLICANT, [samples.applicant(*row) for row in enumerate(names)]))
+    resolve.resolve_applicants(warehouse, warehouse)
+    assert bag(warehouse.read(SIMILARITY).select("applicantid1", "applicantid2")) == bag([(0, 1), (0, 2), (1, 2)])
+    assert bag(warehouse.read(RESOLVED_APPLICANT).select(*LABELS.columns)) == bag([(0, 0), (1, 0), (2, 2)])
+    assert len(rankings) == 1
+
+
 def test_there_is_one_canonical_contact_per_company_and_name(spark, warehouse):
     contacts = frame(spark, CONTACT, [(5, "BO", 1), (4, "BO", 2), (6, "", 2), (7, None, 1), (8, "BO", 9), (9, "BO", 3)])
     resolve.resolve_contacts(contacts, frame(spark, LABELS, [(1, 1), (2, 1), (3, 3)]), warehouse)
