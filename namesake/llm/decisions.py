@@ -1,4 +1,4 @@
-"""Bring an operator's decisions back to the documents, while shuffling as few of those as possible."""
+"""Join a corpus with an index or with an operator's decisions, while shuffling as little of it as possible."""
 
 from __future__ import annotations
 
@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame
 
 from namesake.llm.bloom import MOST_USEFUL_KEYS, BlockedBloomFilter
 from namesake.operators.joins import balanced_lookup, fits_broadcast
+from namesake.runtime import write_out
+
+
+def probe_index(probes: DataFrame, index: DataFrame, on: str, salt_by: Sequence[str]) -> DataFrame:
+    """The inner join of narrow ``probes``, such as one per word of a corpus, with a stored ``index`` that few hit.
+
+    The index is broadcast if its count allows that. Otherwise a Bloom filter of its keys is, and only the probes that
+    pass it are stored, searched for hot keys and shuffled. Either way the probes are computed once.
+    """
+    count = index.count()
+    if not fits_broadcast(count):
+        probes = write_out(BlockedBloomFilter.of(index, on).possible_hits(probes, on))
+    return balanced_lookup(probes, index, on, "inner", salt_by, count)
 
 
 def join_decisions(

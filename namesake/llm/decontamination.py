@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namesake.llm.containment import by_width, shingle_hashes, shingles, verify, words
-from namesake.llm.decisions import join_decisions
+from namesake.llm.decisions import join_decisions, probe_index
 from namesake.llm.rows import let, pack, row_key, unpack
 from namesake.operators.joins import balanced_lookup
 from namesake.runtime import write_out
@@ -86,7 +86,7 @@ def _matches(documents: DataFrame, items: DataFrame, overlap: Overlap, id_column
     ).collect()
     postings = index.select("passage", "sure_hits", F.explode("sketch").alias("hash"))
     probes = keyed.select("row_key", F.explode(_sketch_document(F.col("text"), partitions)).alias("hash"))
-    hits = balanced_lookup(probes, postings, "hash", "inner", salt_by=["row_key"])
+    hits = probe_index(probes, postings, "hash", salt_by=["row_key"])
     counted = hits.groupBy("row_key", "passage", "sure_hits").count()
     candidates = write_out(counted.where("count >= sure_hits").select("row_key", "passage"))
     widths = sorted({partition.width for partition in partitions})

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.llm.containment import shingle_hashes, shingles, verify, words
+from namesake.llm.decisions import probe_index
 from namesake.llm.license_templates import TEMPLATES, Template
 from namesake.llm.rows import indexes, let, pack, row_key
-from namesake.operators.joins import balanced_lookup
 from namesake.runtime import one_row, write_out
 
 
@@ -97,7 +97,7 @@ def find_licenses(
 
     hashes = shingle_hashes(words("text"), scan.shingle_words)
     windows = keyed.select("row_key", F.explode(_windows(hashes, scan.window, scan.stride)).alias("window"))
-    collisions = balanced_lookup(_band_keys(windows, all_bands, scan), index, "band_key", "inner", salt_by=["row_key"])
+    collisions = probe_index(_band_keys(windows, all_bands, scan), index, "band_key", salt_by=["row_key"])
     candidates = write_out(collisions.select("row_key", "passage").distinct())
 
     found = verify(keyed, candidates, passages.drop("hashes"), [scan.shingle_words], scan.threshold)

@@ -1,4 +1,4 @@
-"""Joining decisions that are too many to broadcast."""
+"""Joining decisions and indexes that are too large to broadcast."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesake.llm import decisions
 from namesake.llm.bloom import BlockedBloomFilter
-from namesake.llm.decisions import join_decisions
+from namesake.llm.decisions import join_decisions, probe_index
 from tests.support import bag, frame
 
 ROWS = [(key, f"text {key}") for key in (*range(300), 3, 4, None)]
@@ -33,14 +33,27 @@ def test_the_join_is_exact(spark, monkeypatch, how, most_keys):
     assert bag(join_decisions(rows, decided, "key", how)) == bag(EXPECTED[how])
 
 
-def test_hardly_any_undecided_row_reaches_the_shuffle(spark, monkeypatch):
-    shuffled, lookup = [], decisions.balanced_lookup
+@pytest.fixture
+def shuffled(monkeypatch) -> list[int]:
+    """The number of rows that reach each exact join."""
+    counts, lookup = [], decisions.balanced_lookup
 
     def counted(rows, *rest):
-        shuffled.append(rows.count())
+        counts.append(rows.count())
         return lookup(rows, *rest)
 
     monkeypatch.setattr(decisions, "balanced_lookup", counted)
+    return counts
+
+
+def test_hardly_any_undecided_row_reaches_the_shuffle(spark, shuffled):
     decided = spark.range(1000).select((F.col("id") * 100).alias("id"))
     assert join_decisions(spark.range(100_000), decided, "id", "left_anti").count() == 99_000
     assert 1000 <= shuffled[0] < 1300
+
+
+def test_a_probe_finds_every_entry_of_its_key_and_hardly_any_miss_is_shuffled(spark, shuffled):
+    index = spark.range(2000).selectExpr("id div 2 * 100 AS key", "id AS entry")
+    hits = probe_index(spark.range(100_000).selectExpr("id", "id AS key"), index, "key", salt_by=["id"])
+    assert bag(hits.select("id", "entry")) == bag((entry // 2 * 100, entry) for entry in range(2000))
+    assert 1000 <= shuffled[0] < 1300
