@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.llm.decisions import join_decisions, probe_index
 from namesake.llm.rows import indexes, let, pack, row_key, unpack
 from namesake.operators.joins import BROADCAST_ROWS, balanced_lookup
 from namesake.runtime import write_out
@@ -33,7 +34,7 @@ def remove_boilerplate(
     Null is a host like any other. A line counts once per page, and a page that loses all its lines keeps an empty text.
 
     Only hashes are shuffled to count lines, after each task has added up its own. Texts stay where they are if the
-    repeated lines are few enough to broadcast, and are otherwise shuffled at most once.
+    repeated lines are few enough to broadcast. Otherwise the pages that may lose a line are shuffled at most once.
     """
     key = row_key(id_column, host_column, text_column)
     packed = pack(pages, row_key=key, host=F.xxhash64(host_column), lines=F.transform(_lines(text_column), _line_hash))
@@ -73,10 +74,12 @@ def _cut_by_lists(packed: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _cut_by_join(packed: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``cut`` for any number of repeated lines, by joining line by line."""
+    site_line = F.struct("host", "line").alias("site_line")
     lines = hashed.select("row_key", "host", F.posexplode("lines").alias("place", "line")).where("line IS NOT NULL")
-    hits = balanced_lookup(lines, repeated, ["host", "line"], "left_semi", salt_by=["row_key"])
+    probes = lines.select("row_key", "place", site_line)
+    hits = probe_index(probes, repeated.select(site_line), "site_line", salt_by=["row_key"])
     cuts = write_out(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
-    return balanced_lookup(packed, cuts, "row_key", count=cuts.agg(F.sum(F.size("cut"))).first()[0] or 0)
+    return join_decisions(packed, cuts, "row_key", size=cuts.agg(F.sum(F.size("cut"))).first()[0] or 0)
 
 
 def _lines(text: Column | str) -> Column:
