@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.rows import pack, unpack
-from namesake.runtime import runs_in_tasks
+from namesake.runtime import runs_in_tasks, write_out
 
 UNDETERMINED = "und"
 # More labels than this are no languages. The limit also bounds what training collects and prediction broadcasts.
 MAX_LANGUAGES = 256
 
 _EXCERPT_CHARS, _PIECE_CHARS = 2048, 256
+# About this many rows compete for a slot of the sample. One slot in nine million then gets none, if no text repeats.
+_ROWS_PER_SLOT = 16
 # A long text would soon be its own best dictionary, so texts are encoded in chunks that cannot refer to each other.
 _CHUNK_BYTES = 2048
 _LEVEL = 5
@@ -41,21 +43,21 @@ def learn_dictionaries(
     Texts are dealt into that many slots by their hash, and the smallest hash of each slot gives an excerpt. So the
     sample is the same for any partitioning, and a text counts once however often it was copied. Rows with a null
     label or without a letter are ignored; if none is left, neither is a dictionary.
+
+    Only the lowest hashes of a label can win, so the others are dropped as they are read, and the shuffle does not
+    grow with the corpus. A label that is left with an empty slot is drawn again from a wider share of the hashes.
     """
-    text, draw = F.col("text"), F.xxhash64("text")
     rows = labelled.select(F.col(label_column).cast("string").alias("label"), F.col(text_column).alias("text"))
-    rows = rows.where("label IS NOT NULL")
-    if rows.select("label").distinct().count() > MAX_LANGUAGES:
+    sizes = write_out(rows.where("label IS NOT NULL").groupBy("label").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The column {label_column} has more than {MAX_LANGUAGES} values.")
-    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1)))
-    drawn = rows.where(text.rlike(r"\p{L}")).select(
-        "label", draw.alias("draw"), F.substr(text, start, F.lit(_EXCERPT_CHARS)).alias("excerpt")
-    )
-    sample = drawn.groupBy("label", F.pmod("draw", F.lit(sample_documents))).agg(F.min_by("excerpt", "draw"))
-    excerpts = defaultdict(list)
-    for label, _, excerpt in sorted(sample.collect()):
-        excerpts[label].append(excerpt)
-    return {label: _interleave(texts)[:dictionary_bytes] for label, texts in excerpts.items()}
+    shares = {label: _ROWS_PER_SLOT * sample_documents / size for label, size in sizes.collect()}
+    excerpts = {}
+    while shares:
+        excerpts |= _draw_excerpts(rows, shares, sample_documents)
+        unfilled = (label for label in shares if len(excerpts.get(label, ())) < sample_documents)
+        shares = {label: shares[label] * _ROWS_PER_SLOT for label in unfilled if shares[label] < 1}
+    return {label: _interleave(excerpts[label])[:dictionary_bytes] for label in sorted(excerpts)}
 
 
 def identify_languages(
@@ -79,6 +81,22 @@ def drop_unidentified(
     return documents.where(~_verdict(documents, dictionaries, min_margin, text_column)["rejected"])
 
 
+def _draw_excerpts(rows: DataFrame, shares: Mapping[str, float], slots: int) -> dict[str, list[str]]:
+    """For each label an excerpt of every slot's winner, if its hash is in the label's lowest share of all hashes."""
+    text, draw = F.col("text"), F.xxhash64("text")
+    last_draws = [min(int(share * 2**64), 2**64 - 1) - 2**63 for share in shares.values()]
+    last_draw = F.map_from_arrays(F.lit(list(shares)), F.lit(last_draws))[F.col("label")]
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1)))
+    drawn = rows.where((draw <= last_draw) & text.rlike(r"\p{L}")).select(
+        "label", draw.alias("draw"), F.substr(text, start, F.lit(_EXCERPT_CHARS)).alias("excerpt")
+    )
+    sample = drawn.groupBy("label", F.pmod("draw", F.lit(slots))).agg(F.min_by("excerpt", "draw"))
+    excerpts = defaultdict(list)
+    for label, _, excerpt in sorted(sample.collect()):
+        excerpts[label].append(excerpt)
+    return excerpts
+
+
 def _interleave(excerpts: Iterable[str]) -> bytes:
     """A piece of each excerpt, then another of each, so that any start of the result draws on as many as it can."""
     pieces = ([text[at:at + _PIECE_CHARS] for at in range(0, len(text), _PIECE_CHARS)] for text in excerpts)
