@@ -18,7 +18,7 @@ _LISTED_LINES = 1000
 def remove_boilerplate(
     pages: DataFrame,
     host_column: str,
-    max_ratio: float = 0.05,
+    max_ratio: float = 0.01,
     min_pages: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -30,11 +30,12 @@ def remove_boilerplate(
     end at LF and are compared without the blanks around them, by a 64-bit hash. Blank lines always stay. The number
     of lines removed is added as ``count_column``, unless that is None.
 
-    Every row is a page of its host, also a repeated one and one with a null or empty text, which stays as it is.
+    Rows of a host with exactly the same text count as one page, so that copies do not turn their own content into
+    boilerplate. They all stay, and lose the same lines. A null or empty text is a page too, and stays as it is.
     Null is a host like any other. A line counts once per page, and a page that loses all its lines keeps an empty text.
 
-    Only hashes are shuffled to count lines, after each task has added up its own. Texts stay where they are if the
-    repeated lines are few enough to broadcast. Otherwise the pages that may lose a line are shuffled at most once.
+    Only hashes are shuffled to find copies and to count lines. Texts stay where they are if the repeated lines are
+    few enough to broadcast. Otherwise the pages that may lose a line are shuffled at most once.
     """
     key = row_key(id_column, host_column, text_column)
     packed = pack(pages, row_key=key, host=F.xxhash64(host_column), lines=F.transform(_lines(text_column), _line_hash))
@@ -52,9 +53,10 @@ def remove_boilerplate(
 
 
 def _repeated_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    lines = hashed.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
+    pages = hashed.select("host", "row_key.content_hash", "lines").dropDuplicates(["host", "content_hash"])
+    lines = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counted = write_out(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
-    totals = write_out(hashed.groupBy("host").agg(F.count("*").alias("pages")))
+    totals = write_out(pages.groupBy("host").agg(F.count("*").alias("pages")))
     shares = balanced_lookup(counted, totals, "host", "inner", salt_by=["line"])
     return write_out(shares.where(F.col("count") / F.col("pages") > max_ratio).select("host", "line"))
 

@@ -21,14 +21,15 @@ BENCHMARK_LEAKS = r"""
     GROUP BY doc_id, item_id, size HAVING containment >= 0.8::DOUBLE"""
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
-    WITH lines AS (
-        SELECT doc_id, source, pages, place, line,
+    WITH paged AS (SELECT *, dense_rank() OVER (PARTITION BY source ORDER BY text) AS page FROM documents),
+    lines AS (
+        SELECT doc_id, source, page, pages, place, line,
             regexp_replace(line, '^[ \t\r\v\f]+|[ \t\r\v\f]+$', '', 'g') AS trimmed
-        FROM (SELECT *, count(*) OVER (PARTITION BY source) AS pages FROM documents),
+        FROM (SELECT *, max(page) OVER (PARTITION BY source) AS pages FROM paged),
             unnest(string_split(text, chr(10))) WITH ORDINALITY AS numbered(line, place)),
     judged AS (
-        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, trimmed) AS holders,
-            trimmed <> '' AND holders >= 3 AND holders / pages > 0.05::DOUBLE AS repeated
+        SELECT *, count(DISTINCT page) OVER (PARTITION BY source, trimmed) AS holders,
+            trimmed <> '' AND holders >= 3 AND holders / pages > 0.01::DOUBLE AS repeated
         FROM lines),
     rebuilt AS (
         SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT repeated), '') AS text,

@@ -1,5 +1,7 @@
 """Removing the lines that a site repeats."""
 
+import pyarrow.parquet as pq
+
 from namesake.llm import queries, queries_sql, urls
 from namesake.llm.boilerplate import remove_boilerplate
 from tests.llm.corpus import assert_clashes_kept, with_clashes
@@ -24,11 +26,42 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_host(spark, eith
     assert_clashes_kept(found)
 
 
+def test_footers_on_a_few_percent_of_a_large_host_go(spark, either_join):
+    footers = ["imprint"] * 20 + ["Impressum"] * 15 + ["aviso legal"] * 10
+    rows = [(number, "a", f"page {number}\n{footer}") for number, footer in enumerate(footers)]
+    expected = [(number, "a", f"page {number}", 1) for number in range(45)]
+    others = [(number, "a", f"page {number}" + "\na quotation" * (number < 50)) for number in range(45, 500)]
+    found = remove_boilerplate(frame(spark, PAGES, rows + others), "host")
+    assert bag(found) == bag([*expected, *((*row, 0) for row in others)])
+
+
+def test_copies_of_a_page_lose_only_what_other_pages_repeat(spark, either_join):
+    bodies = ["a story\nits end"] * 30 + ["second", "third"]
+    rows = [(number, "a", f"{body}\nfoot") for number, body in enumerate(bodies)]
+    found = remove_boilerplate(frame(spark, PAGES, rows), "host")
+    assert bag(found) == bag((number, "a", body, 1) for number, body in enumerate(bodies))
+
+
+def test_copies_neither_hide_a_footer_nor_make_one(spark, tmp_path):
+    footed = [(number, "a", f"page {number}\nfoot") for number in range(3)]
+    others = [(number, "a", ("copy", "", None)[number % 3]) for number in range(3, 1000)]
+    others += [(1000, "b", "page 0\nfoot"), (1001, "b", "page 0\nfoot"), (1002, "b", "page 1\nfoot")]
+    documents = frame(spark, "doc_id long, source string, text string", footed + others)
+    pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
+    found = queries.texts_without_boilerplate(spark, str(tmp_path))
+    expected = [(number, "a", f"page {number}", 1) for number in range(3)]
+    assert bag(found) == bag([*expected, *((*row, 0) for row in others)])
+    assert_matches_sql(found, queries_sql.TEXTS_WITHOUT_BOILERPLATE, str(tmp_path))
+
+
 def test_odd_rows(spark, either_join):
     long = [f"line {number}" for number in range(100_000)]
     rows = [(None, None, "foot\na"), (None, None, "foot\na"), (1, None, "\nfoot\n".join(long)), (2, None, "")]
     rows += [(3, "", "foot"), (4, "tiny", "only\npage")]
     expected = [*[(None, None, "a", 1)] * 2, (1, None, "\n".join(long), 99_999), *((*row, 0) for row in rows[3:])]
+    # The repeated row counts once, so this is the third page with the footer.
+    rows.append((5, None, "foot\nb"))
+    expected.append((5, None, "b", 1))
     assert bag(remove_boilerplate(frame(spark, PAGES, rows), "host")) == bag(expected)
     assert remove_boilerplate(frame(spark, PAGES, []), "host").collect() == []
 
