@@ -11,6 +11,9 @@
 ``token_counts``       Counts the tokens of each document in flat token files.
 ``boilerplate``        Removes the lines that a site repeats on many of its pages.
 ``mixing``             Repeats or thins out sources until each has its target weight.
+``substrings``         Removes the passages that are repeated word for word, but for their first copy.
+``collocations``       Mines the phrases whose parts seldom occur apart.
+``periodic_runs``      Collapses the stretches of a text that repeat themselves.
 =====================  ===============================================================================
 
 An operator that returns its input's columns passes all of them through, whatever their names and types. A column

@@ -31,7 +31,7 @@ def join_decisions(
     salt_by: Sequence[str] = (),
     size: int | None = None,
 ) -> DataFrame:
-    """The ``left``, ``left_semi`` or ``left_anti`` join of wide ``rows`` with narrow, stored ``decisions``.
+    """The ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of wide ``rows`` with narrow, stored ``decisions``.
 
     Null equals null. The decisions are broadcast if their ``size``, by default their count, allows that. Otherwise a
     Bloom filter of their keys is broadcast, and only the rows that pass it are shuffled. The others stay in the task
@@ -43,4 +43,6 @@ def join_decisions(
         return balanced_lookup(rows, decisions, on, how, salt_by, size)
     decided = BlockedBloomFilter.of(decisions, on)
     joined = balanced_lookup(decided.possible_hits(rows, on), decisions, on, how, salt_by, size)
-    return joined if how == "left_semi" else joined.unionByName(decided.misses(rows, on), allowMissingColumns=True)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(decided.misses(rows, on), allowMissingColumns=True)

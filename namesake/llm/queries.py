@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from namesake.llm import mixing
 from namesake.llm.boilerplate import remove_boilerplate
+from namesake.llm.collocations import find_collocations, top_collocations
 from namesake.llm.decontamination import find_contamination
 from namesake.llm.embeddings import near_duplicate_vectors
 from namesake.llm.language import identify_languages, learn_dictionaries
 from namesake.llm.licenses import find_licenses
+from namesake.llm.periodic_runs import collapse_runs
 from namesake.llm.personal_data import find_personal_data
 from namesake.llm.simhash import near_duplicate_groups
 from namesake.llm.spans import KINDS
+from namesake.llm.substrings import remove_repeats
+from namesake.llm.words import words_digest
 from namesake.runtime import write_out
 
 SOURCE_WEIGHTS = (5, 2, 1)
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +92,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     counted = emitted.agg((F.max("copy") + 1).alias("emitted"))
     mixed = planned.withColumn("document", F.struct("doc_id", "source")).join(counted, "document", "left")
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(emitted, 0) AS taken", "source")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words or more, and what is left?"""
+    kept = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    words = mixing.word_count("text") + F.col("n_removed")
+    return kept.select("doc_id", words.alias("n_words"), "n_removed", words_digest("text").alias("kept_sha256"))
+
+
+def best_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phrases hold together best in each language? ``a`` counts the phrase, ``l`` and ``r`` its two parts."""
+    best = top_collocations(find_collocations(read_table(spark, folder, "documents")), COLLOCATIONS_PER_LANGUAGE)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the one that repeats most often, and digests of all and of the rest.
+
+    Of runs that repeat equally often the first counts. Without any run, its four columns are null.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    collapsed = collapse_runs(documents.select("doc_id", "text"))
+    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        words_digest("text").alias("collapsed_sha256"),
+    )
