@@ -6,6 +6,7 @@ A store is named by a JDBC URL, by ``export:FOLDER`` for a read-only Parquet exp
 from __future__ import annotations
 
 import argparse
+import datetime
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -13,9 +14,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from namesake.functions.text import DATE_FORMATS, MISSING_MARKERS
+from namesake.indexes.records import RecordIndex
 from namesake.operators.matching import look_up_similar
 from namesake.operators.rules import GRAPH_RULE, MATCH_THRESHOLD
-from namesake.plans import approvals, deduplicate, feed, learn, load, profile, refresh, resolve, staging
+from namesake.plans import approvals, deduplicate, feed, learn, load, migrate, profile, prune, refresh, resolve, staging
 from namesake.runtime import build_session
 from namesake.sources.archives import ENCODING
 from namesake.sources.database import Database
@@ -30,6 +32,8 @@ _ARGUMENTS = {
     "target": {"help": "the store to write"},
     "--group": {"choices": sorted(SOURCE_GROUPS), "default": "since_1986", "help": "the archives to load"},
     "ids": {"type": int, "nargs": "+", "help": "the ids of the flat applicant rows to look up"},
+    "cut_off": {"type": datetime.date.fromisoformat, "help": "the first decision date to keep, as 1986-01-01"},
+    "--index": {"help": "the warehouse with an index of the source, to read only the blocks of the ids"},
     "--encoding": {"default": ENCODING, "help": "the encoding of the files in the archives"},
     "--markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "the texts that mean no value"},
     "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "the forms of dates, such as d.M.yyyy"},
@@ -50,6 +54,11 @@ _JOBS = {
         f"landing target --group {_LOAD_OPTIONS}",
         lambda given: _load(load.load_registry, given.group, given),
     ),
+    "start": (
+        "load and resolve into a warehouse, and store the indexes that make refreshes cheap",
+        f"landing target --group {_LOAD_OPTIONS}",
+        lambda given: _load(refresh.start_registry, given.group, given),
+    ),
     "refresh": (
         "add last month's archives to a loaded and resolved registry, and republish its companies",
         f"landing target {_LOAD_OPTIONS}",
@@ -60,9 +69,24 @@ _JOBS = {
         "landing target",
         lambda given: approvals.load_approvals(given.landing, "approvals", given.target).columns,
     ),
+    "prune": (
+        "remove the requests decided before a date and what only they needed, and republish the companies",
+        "target cut_off",
+        lambda given: prune.prune_registry(given.target, given.cut_off),
+    ),
+    "migrate": (
+        "move the source's flat applicant rows into the target's applicants and contacts",
+        "source target",
+        lambda given: migrate.migrate_flat_applicants(given.source.read(FLAT_APPLICANT), given.target),
+    ),
+    "index": (
+        "store the source's flat applicant rows by block in a warehouse, for look-up",
+        "source target",
+        lambda given: _index(given),
+    ),
     "look-up": (
         "show the flat applicant rows that are similar to the given ones",
-        "source ids --threshold",
+        "source ids --threshold --index",
         lambda given: _look_up(given),
     ),
     "resolve": (
@@ -128,9 +152,19 @@ def _load(job: Callable[..., None], group: str, given: argparse.Namespace) -> No
     job(given.landing, group, given.target, given.quarantine, options=options)
 
 
+def _index(given: argparse.Namespace) -> None:
+    if given.source == given.target:
+        RecordIndex(given.target).catch_up()
+    else:
+        RecordIndex(given.target).build(given.source.read(FLAT_APPLICANT))
+
+
 def _look_up(given: argparse.Namespace) -> None:
     """Print a line of JSON per row found. There may be very many, so they are fetched a partition at a time."""
-    found = look_up_similar(given.source.read(FLAT_APPLICANT), given.ids, given.threshold)
+    if given.index:
+        found = RecordIndex(given.index).look_up(given.ids, given.threshold)
+    else:
+        found = look_up_similar(given.source.read(FLAT_APPLICANT), given.ids, given.threshold)
     for row in found.orderBy("probe_id", found["score"].desc(), "applicantid").toLocalIterator():
         print(json.dumps(row.asDict(), ensure_ascii=False))
 
@@ -160,7 +194,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that ``arguments`` name, and print its report, if it has one, as JSON."""
     given = _parser().parse_args(arguments)
     spark = spark or build_session()
-    for role in ("source", "target", "quarantine"):
+    for role in ("source", "target", "quarantine", "index"):
         if getattr(given, role, None):
             setattr(given, role, _open_store(spark, getattr(given, role), given))
     report = given.call(given)

@@ -64,8 +64,8 @@ def score_quantiles(
     Scores are sums of small fractions, so there are few different ones. Their histogram is as small as a sketch
     would be, takes the pairs among copies or twins as one weighted entry, and has no error.
     """
-    twins = Twins(rule.profile(applicants).distinct, rule.scoring)
-    histogram = twins.scores(twins.links(0)).groupBy("block.countrycode", "score").agg(F.sum("pairs").alias("pairs"))
+    twins = Twins(rule.profile(applicants).distinct, rule.scoring.at(0))
+    histogram = twins.scores(twins.links()).groupBy("block.countrycode", "score").agg(F.sum("pairs").alias("pairs"))
     country = Window.partitionBy("countrycode")
     so_far, total = F.sum("pairs").over(country.orderBy("score")), F.sum("pairs").over(country)
     running = histogram.withColumns({"so_far": so_far, "total": total})

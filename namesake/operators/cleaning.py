@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,16 @@ from pyspark.sql import functions as F
 from namesake.functions.text import DATE_FORMATS, MISSING_MARKERS, clean_text, is_one_of, parse_date, parse_flag, trim
 from namesake.operators.joins import computed_once
 from namesake.runtime import checkpoint
-from namesake.tables import APPLICANT, DATE_COLUMNS, FLAG_COLUMNS, MAX_LENGTHS, RAW_COLUMNS, REQUEST, WIDE_COLUMNS
+from namesake.tables import (
+    APPLICANT,
+    DATE_COLUMNS,
+    FLAG_COLUMNS,
+    MAX_LENGTHS,
+    PERSON_COLUMNS,
+    RAW_COLUMNS,
+    REQUEST,
+    WIDE_COLUMNS,
+)
 
 # Header names that change beyond case and underscores, the column that is dropped, and the free-text columns.
 RENAMED_COLUMNS = {"zip": "zipcode", "type": "devicetype"}
@@ -69,16 +80,17 @@ def clean(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> Dat
 
 
 def unparsed_dates(raw: DataFrame) -> dict[str, int]:
-    """Per date column, the raw records that have text there but no date. Only those columns are read."""
-    texts = null_markers(raw).unpivot([], list(DATE_COLUMNS), "name", "text").groupBy("name", "text").count()
-    unparsed = F.when((trim("text") != "") & parse_date("text").isNull(), F.col("count")).otherwise(0)
-    return dict.fromkeys(DATE_COLUMNS, 0) | dict(texts.groupBy("name").agg(F.sum(unparsed)).collect())
+    """Per date column, the distinct raw records that have text there but no date. Only such records are shuffled."""
+    is_bad = {name: (trim(name) != "") & parse_date(name).isNull() for name in DATE_COLUMNS}
+    suspects = distinct_records(raw.where(reduce(or_, is_bad.values())))
+    return suspects.agg(*(F.count_if(test).alias(name) for name, test in is_bad.items())).first().asDict()
 
 
-def _reasons() -> Column:
-    checks = {f"missing:{name}": f"{name} IS NULL" for name in (*APPLICANT.not_null, *REQUEST.not_null)}
-    checks |= {f"bad_date:{name}": f"{name} IS NULL AND {name}_given" for name in DATE_COLUMNS}
-    checks |= {f"too_long:{name}": f"length({name}) > {length}" for name, length in MAX_LENGTHS.items()}
+def _reasons(columns: Sequence[str] = WIDE_COLUMNS) -> Column:
+    required = (*APPLICANT.not_null, *REQUEST.not_null)
+    checks = {f"missing:{name}": f"{name} IS NULL" for name in columns if name in required}
+    checks |= {f"bad_date:{name}": f"{name} IS NULL AND {name}_given" for name in columns if name in DATE_COLUMNS}
+    checks |= {f"too_long:{name}": f"length({name}) > {MAX_LENGTHS[name]}" for name in columns if name in MAX_LENGTHS}
     found = ", ".join(f"IF({check}, '{reason}', '')" for reason, check in sorted(checks.items()))
     return F.expr(f"array_remove(array({found}), '')")
 
@@ -118,3 +130,10 @@ def validate(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) ->
 def validate_feed(feed: DataFrame) -> Validated:
     """The deliveries of the update feed, each once, cleaned and checked."""
     return validate(distinct_deliveries(feed))
+
+
+def validate_flat(flat: DataFrame) -> DataFrame:
+    """Flat applicant rows, cleaned, with their ``reasons`` and the ``raw`` of bad ones. No text counts as missing."""
+    texts = {name: clean_text(name) if name in FREE_TEXT_COLUMNS else trim(name) for name in PERSON_COLUMNS}
+    checked = computed_once(flat.withColumns({"raw": F.struct("*"), **texts}), reasons=_reasons(PERSON_COLUMNS))
+    return checked.withColumn("raw", F.expr("IF(size(reasons) > 0, raw, NULL)"))

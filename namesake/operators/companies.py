@@ -37,7 +37,7 @@ class MatchGraph:
 
     @classmethod
     def of(cls, applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> MatchGraph:
-        """A graph that also has the shortest paths and the bridges of the full one."""
+        """A graph that also has the bridges of the full one."""
         profiles = rule.profile(applicants)
         twins = Twins(profiles.distinct, profiles.scoring)
         return cls(profiles, checkpoint(twins.thinned(checkpoint(twins.links()), 2)))
@@ -100,23 +100,31 @@ class Extension(NamedTuple):
         merged = salted_lookup(old, self.merges, "old_uapplicantid")
         return merged.withColumn("uapplicantid", F.coalesce("uapplicantid", "old_uapplicantid"))
 
+    def all_labels(self, stored_labels: DataFrame) -> DataFrame:
+        """The labels of these stored applicants and of the new ones."""
+        return self.relabel(stored_labels).select(*LABELS.columns).union(self.labels)
+
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """The newest of all labels that each applicant has had. Companies only merge, so it is the smallest."""
     return labels.groupBy("applicantid").agg(F.min("uapplicantid").alias("uapplicantid"))
 
 
-def extend_resolution(new: Profiles, stored_profiles: DataFrame, stored_labels: DataFrame) -> Extension:
-    """Add applicants to a resolution. Only pairs with a new one are scored, and a stored company is one vertex."""
-    probes = new.distinct.drop("copies")
-    join = SimilarityJoin.between(probes, stored_profiles.select(*probes.columns), new.scoring, among_probes=True)
-    links = checkpoint(join.backbone().pairs.selectExpr("block", "id1", "id2 AS applicantid"))
+def links_of_new(new: Profiles, stored_profiles: DataFrame) -> DataFrame:
+    """Enough links from ``new`` profiles, ``id1``, to each other and to stored ones to connect them as all would."""
+    join = SimilarityJoin.between(new.distinct, stored_profiles, new.scoring, among_probes=True)
+    return checkpoint(join.backbone().pairs.select("block", "id1", "id2"))
+
+
+def extend_resolution(new: Profiles, links: DataFrame, stored_labels: DataFrame) -> Extension:
+    """Add applicants to a resolution, given their stored ``links``. A stored company is one vertex."""
+    links = links.selectExpr("block", "id1", "id2 AS applicantid")
     touched = current_labels(narrow_to(stored_labels, links, ["applicantid"]))
     edges = salted_lookup(links, touched, "applicantid").withColumn("id2", F.coalesce("uapplicantid", "applicantid"))
     components = checkpoint(connected_components(checkpoint(edges)))
-    retired = components.where("component != id").join(probes.select("id"), "id", "left_anti")
+    retired = components.where("component != id").join(new.distinct.select("id"), "id", "left_anti")
     labels = new.label_rows(components, "component").toDF(*LABELS.columns)
-    return Extension(labels, retired.toDF("old_uapplicantid", "uapplicantid"))
+    return Extension(checkpoint(labels), checkpoint(retired.toDF("old_uapplicantid", "uapplicantid")))
 
 
 def resolved_applicants(applicants: DataFrame, labels: DataFrame) -> DataFrame:

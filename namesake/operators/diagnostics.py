@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from namesake.graph.bridges import bridges
 from namesake.graph.components import connected_components
-from namesake.graph.paths import shortest_path_tree
 from namesake.operators.blocking import zone_sizes
 from namesake.operators.companies import MatchGraph
 from namesake.operators.joins import lookup, lookup_both
@@ -35,9 +34,9 @@ def count_resolution(applicants: DataFrame, scores: DataFrame, labels: DataFrame
 def resolution_counts(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The figures that resolving ``applicants`` would report. Pairs among copies and twins are counted, not listed."""
     profiles = rule.profile(applicants)
-    twins = Twins(profiles.distinct, rule.scoring)
+    twins = Twins(profiles.distinct, rule.scoring.at(0))
     scores, labels = run_together(
-        applicants.sparkSession, lambda: twins.scores(twins.links(0)), lambda: MatchGraph.connecting(profiles).labels
+        applicants.sparkSession, lambda: twins.scores(twins.links()), lambda: MatchGraph.connecting(profiles).labels
     )
     return count_resolution(applicants, scores, labels, rule)
 
@@ -49,8 +48,8 @@ def threshold_sweep(
     profiles = rule.profile(applicants)
     thresholds = F.explode(F.lit(list(percents))).alias("graph")
     passes = rule.scoring.passes_threshold(F.col("score"), F.col("graph") / 100)
-    twins = Twins(profiles.distinct, rule.scoring)
-    links = checkpoint(twins.links(min(percents) / 100))
+    twins = Twins(profiles.distinct, rule.scoring.at(min(percents) / 100))
+    links = checkpoint(twins.links())
     copied = profiles.distinct.where("copies > 1").select("block", "id", "id", F.lit(rule.scoring.top_score))
     edges = checkpoint(twins.thinned(links, 1).union(copied)).select("*", thresholds).where(passes)
     counts = twins.scores(links).select("*", thresholds).where(passes)
@@ -82,8 +81,8 @@ def near_misses(
     """The pairs of companies with applicants that score ``least`` or more, their best pair and their requests."""
     graph = MatchGraph.connecting(rule.profile(applicants))
     labelled = lookup(graph.profiles.distinct, graph.components, "id")
-    twins = Twins(checkpoint(labelled.withColumn("component", F.coalesce("component", "id"))), rule.scoring)
-    pairs = twins.links(least, across="component")
+    twins = Twins(checkpoint(labelled.withColumn("component", F.coalesce("component", "id"))), rule.scoring.at(least))
+    pairs = twins.links(across="component")
     companies = (
         F.least("component1", "component2").alias("uapplicantid1"),
         F.greatest("component1", "component2").alias("uapplicantid2"),
@@ -111,8 +110,8 @@ def cohesion(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     # Weak pairs matter only inside a company, so the company serves as the block.
     merged = lookup(profiles.distinct, graph.components, "id").where("component IS NOT NULL OR copies > 1")
     merged = checkpoint(merged.withColumn("block", F.coalesce("component", "id")).drop("component"))
-    twins = Twins(merged, rule.scoring)
-    pairs = twins.scores(twins.links(0)).withColumn("is_link", rule.scoring.passes_threshold(F.col("score")))
+    twins = Twins(merged, rule.scoring.at(0))
+    pairs = twins.scores(twins.links()).withColumn("is_link", rule.scoring.passes_threshold(F.col("score")))
     scores = pairs.groupBy("block").agg(
         F.expr("sum(pairs) AS scored_pairs"),
         F.expr("sum(pairs) FILTER (WHERE is_link) AS edge_count"),
@@ -131,19 +130,21 @@ def cohesion(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     )
 
 
-def merge_paths(graph: MatchGraph) -> DataFrame:
+def merge_paths(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """For every applicant the fewest links to its company's first applicant, and the next step on that chain.
 
     Copies are as far away as their profile, except that the copies of the first applicant are one hop from it.
     """
-    rows = graph.profiles.to_members(shortest_path_tree(graph.links))
+    profiles = rule.profile(applicants)
+    twins = Twins(profiles.distinct, rule.scoring)
+    rows = profiles.to_members(twins.path_tree(checkpoint(twins.links())))
     copy_of_first = F.expr("component IS NULL AND member != id")
     return rows.select(
         F.col("member").alias("applicantid"),
         F.coalesce("component", "id").alias("uapplicantid"),
         F.coalesce("hops", copy_of_first.cast("int")).alias("hops"),
         F.when(copy_of_first, F.col("id")).otherwise(F.col("via")).alias("via_applicantid"),
-        F.when(copy_of_first, graph.profiles.scoring.top_score).otherwise(F.col("score")).alias("via_value"),
+        F.when(copy_of_first, rule.scoring.top_score).otherwise(F.col("score")).alias("via_value"),
     )
 
 

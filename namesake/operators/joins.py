@@ -126,17 +126,31 @@ def lookup_both(pairs: DataFrame, table: DataFrame, on: str, how: str = "inner")
     return pairs
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str], count: int | None = None) -> DataFrame:
     """Drop, while scanning, rows of ``table`` that cannot equal a row of a small ``batch`` in the columns ``on``.
 
     This spares a large table the shuffle of the join that follows. For a large batch it does nothing.
     """
-    if not fits_broadcast(batch.count()):
+    if not fits_broadcast(batch.count() if count is None else count):
         return table
     wanted = F.broadcast(batch.select(row_hash(on).alias("_wanted")))
     return table.join(wanted, row_hash(on) == F.col("_wanted"), "left_semi")
 
 
+def rows_lacking(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose unique id ``key`` is not in ``done``.
+
+    New rows nearly always have the largest ids. A checksum of the others shows that, and then nothing is shuffled.
+    """
+    summary = F.max(key), F.count("*"), F.bit_xor(F.xxhash64(key))
+    last, *checksum = done.agg(*summary).first()
+    if last is None:
+        return rows
+    if rows.where(F.col(key) <= last).agg(*summary).first() == (last, *checksum):
+        return rows.where(F.col(key) > last)
+    return rows.join(done.select(key), key, "left_anti")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them does not make the optimiser compute them again."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

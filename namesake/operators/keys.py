@@ -5,9 +5,10 @@ A first load is the case in which nothing is stored. Ids depend only on the data
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,33 +21,41 @@ from namesake.tables import APPLICANT_COLUMNS, PERSON_COLUMNS, REQUEST, REQUEST_
 _REQUEST_ORDER = tuple(dict.fromkeys(("decisiondate", "knumber", "contactid", *REQUEST_COLUMNS)))
 
 
-def get_or_create(
-    records: DataFrame,
-    stored: DataFrame | None,
-    columns: Sequence[str],
-    id_column: str,
-    seen: str,
-    start: int | None = None,
-) -> DataFrame:
+class Stored(NamedTuple):
+    """A table that is too large to be joined whole."""
+
+    like: Callable[[DataFrame], DataFrame]
+    """Fetches at least the oldest of its rows that are equal to each of the given ones."""
+    next_id: int
+
+
+Known = DataFrame | Stored | None
+
+
+def get_or_create(records: DataFrame, stored: Known, columns: Sequence[str], id_column: str, seen: str) -> DataFrame:
     """One row per distinct value of ``columns`` in ``records``, with ``id_column``, ``first_seen`` and ``is_new``.
 
-    A value that is ``stored`` gets its smallest stored id. The others count up from ``start``, by default the id
-    after the largest stored one, in the order of ``first_seen``, the least ``seen`` of their records, and then of
-    ``columns``. Null equals null.
+    A value that is ``stored`` gets its smallest stored id. The others count up from the id after the largest stored
+    one, in the order of ``first_seen``, the least ``seen`` of their records, and then of ``columns``. Null equals null.
     """
     wanted = records.groupBy(*columns).agg(F.min(seen).alias("first_seen"))
+    if isinstance(stored, Stored):
+        wanted = checkpoint(wanted)
+        stored, start = stored.like(wanted), stored.next_id
+    else:
+        start = next_id(stored, id_column)
     if stored is None:
         wanted = wanted.withColumn("stored_id", F.lit(None).cast("long"))
     else:
         wanted = lookup(wanted, stored.groupBy(*columns).agg(F.min(id_column).alias("stored_id")), columns)
     # New values sort first and take the first numbers. The numbers of the others are not used.
     order = [F.isnotnull("stored_id"), *ascending("first_seen", *columns)]
-    return number_rows(wanted, order, "number", next_id(stored, id_column) if start is None else start).selectExpr(
+    return number_rows(wanted, order, "number", start).selectExpr(
         f"coalesce(stored_id, number) AS {id_column}", *columns, "first_seen", "stored_id IS NULL AS is_new"
     )
 
 
-def applicant_keys(records: DataFrame, stored: DataFrame | None, seen: str) -> DataFrame:
+def applicant_keys(records: DataFrame, stored: Known, seen: str) -> DataFrame:
     return get_or_create(records, stored, APPLICANT_COLUMNS, "applicantid", seen)
 
 
@@ -67,9 +76,7 @@ class Keys:
         return lookup(records, people, PERSON_COLUMNS, hot=self.hot_people).drop(*PERSON_COLUMNS)
 
 
-def assign_keys(
-    records: DataFrame, seen: str, applicants: DataFrame | None = None, contacts: DataFrame | None = None
-) -> Keys:
+def assign_keys(records: DataFrame, seen: str, applicants: Known = None, contacts: Known = None) -> Keys:
     """Ids for all applicants and contacts of wide ``records``, given the stored ones. New ids follow ``seen``."""
     people = checkpoint(records.groupBy(*PERSON_COLUMNS).agg(F.min(seen).alias(seen), F.count("*").alias("records")))
     keyed, hot_people, hot_employers = run_together(

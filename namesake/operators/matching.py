@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
-from namesake.operators.joins import computed_once, lookup, lookup_both, narrow_to, salted_lookup
+from namesake.operators.joins import (
+    balanced_lookup,
+    computed_once,
+    hot_keys,
+    lookup,
+    lookup_both,
+    narrow_to,
+    salted_lookup,
+)
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Profiles, Repeats
 from namesake.operators.rules import (
@@ -36,6 +45,9 @@ SAME_PERSON = Scoring((Field("contact"),), threshold=0.7, threshold_inclusive=Fa
 
 APPLICANT_IDS = ("id1 AS applicantid1", "id2 AS applicantid2")
 
+Ids = DataFrame | Iterable[int] | int
+"""One id, several, or a table that has them in its first column."""
+
 
 def scored_pairs(applicants: DataFrame, rule: MatchRule) -> DataFrame:
     """``applicantid1 < applicantid2``, both coefficients and the ``score`` of every pair that ``rule`` accepts.
@@ -50,12 +62,6 @@ def similarity_table(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> Dat
     return as_similarities(rule.profile(applicants).row_pairs(0))
 
 
-def similarities_of_new(new: Profiles, stored: Profiles) -> DataFrame:
-    """The rows that ``new`` applicants add to the similarity table of the ``stored`` ones."""
-    join = SimilarityJoin.between(new.distinct, stored.distinct, new.scoring.at(0), among_probes=True)
-    return as_similarities(Repeats(new.members.union(stored.members)).expand_both(new.with_self_pairs(join.pairs())))
-
-
 def as_similarities(pairs: DataFrame) -> DataFrame:
     """Scored pairs of rows in the columns of the similarity table."""
     return pairs.selectExpr(*APPLICANT_IDS, f"'{SIMILARITY_TYPE}' AS stype", "score AS value")
@@ -101,9 +107,9 @@ def similar_rows(applicants: DataFrame, rule: MatchRule = COUNTRY_RULE) -> DataF
     A list is built once per profile and has to fit into one row. :func:`scored_pairs` tells the same without lists.
     """
     profiles = rule.profile(applicants)
-    repeats = Repeats(profiles.members)
+    links, repeats = profiles.beside_repeats(profiles.links)
     backwards = "struct(id2 AS id1, copies2 AS copies1, id1 AS id2, copies1 AS copies2)"
-    links = profiles.links().selectExpr(f"inline(array(struct(id1, copies1, id2, copies2), {backwards}))")
+    links = links.selectExpr(f"inline(array(struct(id1, copies1, id2, copies2), {backwards}))")
     neighbours = repeats.expand(links.union(profiles.distinct.select("id", "copies", "id", "copies")), 2)
     lists = neighbours.groupBy("id1", "copies1").agg(F.sort_array(F.collect_list("member2")).alias("similar_ids"))
     listed = repeats.expand(lists, 1).selectExpr("member1 AS applicantid", "similar_ids")
@@ -117,9 +123,8 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     They are among the first members of the applicant's own profile and of its ``count`` best neighbours.
     """
     profiles = rule.profile(applicants)
-    twins = Twins(profiles.distinct, rule.scoring)
-    # One more is needed than asked for, since one of the best that a class has may be the profile itself.
-    neighbours = twins.to_first_members(twins.links(0), count + 1, best=count + 1).drop("block")
+    twins = Twins(profiles.distinct, rule.scoring.at(0))
+    neighbours = twins.best_neighbours(twins.links(), count)
     own = profiles.distinct.where("copies > 1").select("id", "id", F.lit(rule.scoring.top_score))
     earliest = first_rows(profiles.members.where("copies > 1"), ["id"], ["member"], count + 1)
     shortlists = (
@@ -144,34 +149,51 @@ def all_matches(probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUN
     return pairs.selectExpr("member1 AS probeid", "member2 AS applicantid", "score")
 
 
+def id_table(spark: SparkSession, ids: Ids) -> DataFrame:
+    if not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame(pa.table({"id": pa.array([ids] if isinstance(ids, int) else ids, pa.int64())}))
+    return ids.select(ids[0].alias("applicantid"))
+
+
 def look_up_similar(
-    applicants: DataFrame, ids: DataFrame | Iterable[int] | int, threshold: float = MATCH_THRESHOLD
+    applicants: DataFrame, ids: Ids, threshold: float = MATCH_THRESHOLD, rule: MatchRule = COUNTRY_RULE
 ) -> DataFrame:
     """``probe_id``, ``score`` and the whole row of :func:`all_matches` above ``threshold`` for the given ``ids``.
 
-    A row with tokens finds itself. A table of ids has them in its first column. Unknown ids find nothing, and a
-    repeated one counts once.
+    A row with tokens finds itself. Unknown ids find nothing, and a repeated one counts once. Rows outside the blocks
+    of the ids are dropped as they are read; a :class:`~namesake.indexes.records.RecordIndex` does not even read them.
     """
     if threshold < 0:
         raise ValueError("Every pair of rows scores above a negative threshold.")
-    if isinstance(ids, DataFrame):
-        probes = applicants.join(ids.select(ids[0].alias("applicantid")), "applicantid", "left_semi")
-    else:
-        probes = applicants.where(F.col("applicantid").isin([ids] if isinstance(ids, int) else list(ids)))
-    if threshold >= COUNTRY_RULE.scoring.top_score:
+    probes = checkpoint(balanced_lookup(applicants, id_table(applicants.sparkSession, ids), "applicantid", "left_semi"))
+    if threshold >= rule.scoring.top_score:
         return probes.limit(0).selectExpr("applicantid AS probe_id", "1D AS score", "*")
-    found = checkpoint(all_matches(probes, applicants, COUNTRY_RULE.at(threshold)))
-    rows = salted_lookup(found, applicants, "applicantid", "inner")
+    nearby = _in_blocks(applicants, probes.select(rule.gate()), rule)
+    found = checkpoint(all_matches(probes, nearby, rule.at(threshold)))
+    rows = salted_lookup(found, nearby, "applicantid", "inner")
     return rows.selectExpr("probeid AS probe_id", "score", *applicants.columns)
 
 
-def best_matches(probes: DataFrame, key: str, stored: Profiles, rule: MatchRule = GRAPH_RULE) -> DataFrame:
+def _in_blocks(applicants: DataFrame, blocks: DataFrame, rule: MatchRule) -> DataFrame:
+    wanted = checkpoint(blocks.toDF("_block").distinct())
+    return narrow_to(applicants.withColumn("_block", rule.gate()), wanted, ["_block"]).drop("_block")
+
+
+def scanning(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> Callable[[DataFrame, Scoring], DataFrame]:
+    """Stands in for an index in a single search: profiles all ``applicants`` in the blocks of the probes."""
+    return lambda probes, _: rule.profile(_in_blocks(applicants, probes.select("block"), rule)).distinct
+
+
+def best_matches(
+    probes: DataFrame, key: str, near: Callable[[DataFrame, Scoring], DataFrame], rule: MatchRule = GRAPH_RULE
+) -> DataFrame:
     """Per probe, known by ``key``: its number of stored ``matches``, and the best one's ``applicantid`` and ``value``.
 
-    ``stored`` must be profiled by the same ``rule``. Ties go to the smaller id; without a match both are null.
+    ``near`` fetches the stored profiles that may match some given ones, by the same ``rule``. Ties go to the smaller
+    id; without a match both are null.
     """
     probed = rule.profile(probes.withColumn("applicantid", F.col(key)))
-    nearby = narrow_to(stored.distinct, probed.distinct.select("block").distinct(), ["block"])
+    nearby = near(probed.distinct, rule.scoring)
     pairs = SimilarityJoin.between(probed.distinct, nearby, rule.scoring).pairs()
     best = pairs.groupBy(F.col("id1").alias("id")).agg(
         F.sum("copies2").alias("matches"),
@@ -230,10 +252,12 @@ def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE)
     """The pairs above the floors, scored again with each gram weighing ln(1 + applicants / those that hold it)."""
     profiles = rule.profile(applicants)
     gram, names = ["gram_kind", "gram"], rule.scoring.names
-    weights = profiles.grams().groupBy(*gram).agg(F.log(1.0 + applicants.count() / F.count("*")).alias("weight"))
+    holders = checkpoint(profiles.grams().groupBy(*gram).count())
+    weights = holders.select(*gram, F.log(1.0 + applicants.count() / F.col("count")).alias("weight"))
     listed = "collect_list(IF(gram_kind = '{0}', struct(gram, weight), NULL)) AS {0}_weights"
     lists = (F.expr(listed.format(name)) for name in names)
-    per_profile = lookup(profiles.grams(distinct=True), weights, gram).groupBy("id").agg(*lists)
+    common = hot_keys(holders, gram, "count")
+    per_profile = lookup(profiles.grams(distinct=True), weights, gram, hot=common).groupBy("id").agg(*lists)
     weighted = checkpoint(profiles.distinct.join(per_profile.hint("merge"), "id"))
     pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
     pairs = pairs.withColumns({name: F.sort_array(F.concat(f"{name}_weights1", f"{name}_weights2")) for name in names})

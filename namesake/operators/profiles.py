@@ -7,6 +7,7 @@ rows has to go back from profiles to all of their members.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -52,10 +53,10 @@ class Profiles:
         # Below the checkpoint, this filter would be pushed down to the scan and tokenise every row a second time.
         return checkpoint(grouped).where(self._has_tokens)
 
-    def kept(self) -> Profiles:
-        """Find the distinct profiles, their members and their ranks now, before several threads need them at once."""
-        run_together(self.distinct.sparkSession, lambda: self.members, lambda: self._join)
-        return self
+    def beside_repeats(self, pair: Callable[[], DataFrame]) -> tuple[DataFrame, Repeats]:
+        """The pairs of profiles that ``pair`` finds, and the :class:`Repeats`, which are prepared meanwhile."""
+        pairs, repeats = run_together(self.distinct.sparkSession, pair, lambda: Repeats(self.members))
+        return pairs, repeats
 
     @cached_property
     def _join(self) -> SimilarityJoin:
@@ -126,8 +127,7 @@ class Profiles:
 
     def row_pairs(self, threshold: float | None = None) -> DataFrame:
         """All accepted pairs of rows, with ``id1 < id2``."""
-        spark, members = self.rows.sparkSession, self.members
-        pairs, repeats = run_together(spark, partial(self.pairs, threshold), partial(Repeats, members))
+        pairs, repeats = self.beside_repeats(partial(self.pairs, threshold))
         return repeats.expand_both(pairs)
 
     def label_rows(self, labels: DataFrame, label: str) -> DataFrame:

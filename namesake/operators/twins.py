@@ -1,9 +1,13 @@
 """Match a crowd of near copies as one row.
 
-A token that no other row of the block has can never be shared, so it counts only towards the size of its row.
-Profiles that differ in nothing but such tokens are *twins*: each has the same score with any third row, and any two of
-them have the same score with each other. A *class* of twins therefore needs one comparison per neighbour and one
-inside, however many members it has. Reports that only count or rank pairs, or follow links, work on these classes.
+*Masking* a token makes it match nothing, so that it counts only towards the size of its row. Profiles that are equal
+once their rare tokens are masked are *twins*: each has the same score with any third row, and any two of them have the
+same score with each other. A *class* of twins therefore needs one comparison per neighbour and one inside, however
+many members it has. Reports that only count or rank pairs, or follow links, work on these classes.
+
+A token that no other profile of the block has is always masked, which changes no score. Tokens that some others have
+too are masked where that merges a crowd. The few pairs that share such a token score higher than their classes do, so
+they are scored one by one, as *corrections*. All results stay exact.
 """
 
 from __future__ import annotations
@@ -11,16 +15,31 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
-from namesake.operators.joins import hot_keys, lookup, salted_lookup
+from namesake.graph.blocks import both_directions
+from namesake.graph.paths import shortest_path_tree
+from namesake.operators.joins import (
+    balanced_lookup,
+    bucket_join,
+    computed_once,
+    find_crowds,
+    hot_keys,
+    lookup,
+    lookup_both,
+    salted_lookup,
+)
 from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Repeats, unordered_pairs
 from namesake.operators.scoring import Scoring
-from namesake.operators.similarity import SimilarityJoin
-from namesake.runtime import checkpoint
+from namesake.operators.signatures import BLOCK_HASH
+from namesake.operators.similarity import STRIPE_ROWS, SimilarityJoin
+from namesake.runtime import checkpoint, shuffle_partitions, write_out
+
+# Shared tokens are masked if that spares a profile this many comparisons. A correction counts as two of those.
+LEAST_SAVING = 32
 
 
 @dataclass(frozen=True)
@@ -34,21 +53,58 @@ class Twins:
     def _shared_columns(self) -> list[str]:
         return [name for name in self.distinct.columns if name not in ("id", "copies", *self.scoring.names)]
 
+    def _with_holders(self) -> DataFrame:
+        """The profiles with ``<field>_words``: per place the ``word``, its ``token`` hash, and that one's ``holders``."""
+        names = self.scoring.names
+        places = (
+            self.distinct.selectExpr("id", f"{BLOCK_HASH} AS block", f"posexplode(array({', '.join(names)}))")
+            .selectExpr("id", "block", "pos AS field", "posexplode(col) AS (place, word)")
+            .selectExpr("id", "field", "place", "word", "xxhash64(block, field, word) AS token")
+        )
+        shared = places.groupBy("token").agg(F.count_distinct("id").alias("holders")).where("holders > 1")
+        counted = balanced_lookup(places, checkpoint(shared), "token", salt_by=["id"]).fillna({"holders": 1})
+        words = "sort_array(collect_list(IF(field = {}, struct(place, word, token, holders), NULL))) AS {}_words"
+        gathered = counted.groupBy("id").agg(*(F.expr(words.format(*field)) for field in enumerate(names)))
+        return write_out(self.distinct.join(gathered.hint("merge"), "id"))
+
+    def _masked(self, stand_in: str) -> list[Column]:
+        """Each field with the SQL ``stand_in`` for every word ``w`` that has no more holders than ``limit``."""
+        masked = "transform({}_words, w -> IF(w.holders <= limit, {}, w.word))"
+        return [F.expr(masked.format(name, stand_in)) for name in self.scoring.names]
+
+    def _made_unique(self, mark: str) -> list[Column]:
+        """Masked fields with as many grams as before. No tokeniser keeps a tab, so a marked word equals no real one."""
+        return self._masked(rf"concat(w.word, '\t', {mark})")
+
     @cached_property
     def _shaped(self) -> DataFrame:
-        """The profiles with their ``shape``: a digest of all that twins have in common."""
-        names = self.scoring.names
-        tokens = self.distinct.selectExpr("id", "block", f"posexplode(array({', '.join(names)})) AS (field, tokens)")
-        holders = tokens.select("id", "block", "field", F.explode("tokens").alias("token")).groupBy(
-            "block", "field", "token"
-        ).agg(F.min("id").alias("id"), F.max("id").alias("last"))
-        lists = (f"collect_list(IF(field = {field}, token, NULL)) AS own_{name}" for field, name in enumerate(names))
-        own = holders.where("id = last").groupBy("id").agg(*map(F.expr, lists))
-        masked = (f"transform({name}, token -> IF(array_contains(own_{name}, token), NULL, token))" for name in names)
-        sizes = (F.size(gram_set(name)) for name in names)
-        shape = F.sha2(F.to_json(F.struct(*self._shared_columns, *map(F.expr, masked), *sizes)), 256)
-        marked = self.distinct.join(own.hint("merge"), "id", "left")
-        return checkpoint(marked.select(*self.distinct.columns, shape.alias("shape")))
+        """The masked profiles with their ``shape``, a digest of all that twins have in common.
+
+        Each tries the limits 4, 16, 64 and so on, and takes the one at which it has the most twins that it matches,
+        less the pairs to be corrected. Its fields as they were are ``true_<field>``.
+        """
+        names, counted = self.scoring.names, self._with_holders()
+        words, sizes = f"concat({', '.join(f'{name}_words' for name in names)})", map(F.size, map(gram_set, names))
+        shape = F.sha2(F.to_json(F.struct(*self._shared_columns, *self._masked("NULL"), *sizes)), 256).alias("shape")
+        limits = f"explode(array_distinct(transform({words}, w -> pow(4, ceil(log(4, w.holders)))))) AS limit"
+        among_twins = [dice(*map(gram_set, pair)) for pair in zip(self._made_unique("1"), self._made_unique("2"))]
+        cost = F.expr(f"aggregate({words}, 0L, (pairs, w) -> pairs + IF(w.holders <= limit, w.holders - 1, 0)) AS cost")
+        trials = self.scoring.keep_accepted(counted.selectExpr("*", limits).where("limit > 1"), among_twins)
+        trials = checkpoint(trials.select("id", "limit", shape, cost))
+        crowds = checkpoint(trials.groupBy("shape").count().where(f"count >= {LEAST_SAVING}"))
+        saved = balanced_lookup(trials, crowds, "shape", "inner", ["id"]).selectExpr("*", "count - 2 * cost AS saving")
+        chosen = saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(F.expr("max(struct(saving, limit)) AS best"))
+        limited = counted.join(chosen.hint("merge"), "id", "left").withColumn("limit", F.expr("coalesce(best.limit, 1)"))
+        return write_out(limited.select(
+            "id",
+            "copies",
+            *self._shared_columns,
+            shape,
+            *(tokens.alias(name) for name, tokens in zip(names, self._made_unique("id"))),
+            *(F.col(name).alias(f"true_{name}") for name in names),
+            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1).token) AS shared_tokens"),
+            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1 AND w.holders <= limit).token) AS hidden_tokens"),
+        ))
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -66,58 +122,131 @@ class Twins:
 
     @cached_property
     def members(self) -> DataFrame:
-        """For every profile its own id as ``member``, its class's ``id``, and as ``copies`` the profiles in that."""
-        classes = self._classes.selectExpr("shape", "id", "twins AS copies")
+        """For every profile with a twin its own id as ``member``, its class's ``id``, and that one's size, ``copies``."""
+        classes = self._classes.where("twins > 1").selectExpr("shape", "id", "twins AS copies")
         profiles = self._shaped.selectExpr("shape", "id AS member")
-        return lookup(profiles, classes, "shape", "inner", hot_keys(classes, "shape", "copies")).drop("shape")
+        return checkpoint(lookup(profiles, classes, "shape", "inner", hot_keys(classes, "shape", "copies")).drop("shape"))
 
-    def links(self, threshold: float | None = None, across: str | None = None) -> DataFrame:
-        """The accepted pairs of classes, each with the number of ``pairs`` of rows that it stands for.
+    @cached_property
+    def _corrections(self) -> DataFrame | None:
+        """The accepted pairs of profiles that share a masked token, if there may be any.
 
-        A class is paired with itself if its twins match each other. With ``across``, one of the further columns,
-        only classes that differ in it are paired.
+        ``class_score`` is the score of their classes, if that is accepted too and their rows are thus counted already.
         """
-        scoring = self.scoring if threshold is None else self.scoring.at(threshold)
+        hidden, shared = (
+            self._shaped.select("id", F.explode(tokens).alias("bucket")) for tokens in ("hidden_tokens", "shared_tokens")
+        )
+        if hidden.isEmpty():
+            return None
+        holders = checkpoint(salted_lookup(shared, hidden.select("bucket").distinct(), "bucket", "left_semi"))
+        tasks, crowds = shuffle_partitions(hidden.sparkSession), find_crowds(hidden, holders, STRIPE_ROWS)
+        met = bucket_join(hidden, holders, F.expr("id1 != id2"), tasks, crowds)
+        ids = checkpoint(met.selectExpr("least(id1, id2) AS id1", "greatest(id1, id2) AS id2").distinct())
+        fields = [f"{prefix}{name}" for prefix in ("", "true_") for name in self.scoring.names]
+        grams = self._shaped.select("id", "copies", *self._shared_columns, *(gram_set(each).alias(each) for each in fields))
+        masked = {f"masked_{name}": dice(f"{name}1", f"{name}2") for name in self.scoring.names}
+        compared, masked_dices = computed_once(lookup_both(ids, grams, "id"), **masked), list(map(F.col, masked))
+        true_dices = [dice(f"true_{name}1", f"true_{name}2") for name in self.scoring.names]
+        return write_out(self.scoring.keep_accepted(compared, true_dices).select(
+            F.col("block1").alias("block"),
+            *(f"{name}{end}" for name in ("id", *self._shared_columns) if name != "block" for end in (1, 2)),
+            "score",
+            F.when(self.scoring.accepts(masked_dices), self.scoring.score(masked_dices)).alias("class_score"),
+            F.expr("copies1 * copies2 AS rows"),
+        ))
+
+    def links(self, across: str | None = None) -> DataFrame:
+        """The accepted pairs of classes and the corrections, each with the number of ``pairs`` of rows that it adds.
+
+        A class is paired with itself if its twins match each other. A correction has no ``twins1``. With ``across``,
+        one of the further columns, only classes and profiles that differ in it are paired.
+        """
+        scoring = self.scoring
         carried = ["id", "twins", "rows", *(name for name in self._shared_columns if name != "block")]
         join = SimilarityJoin.within(self._classes.select("block", *carried, *scoring.names), scoring)
-        between = (join.pairs_across(across) if across else join.pairs()).withColumn("pairs", F.expr("rows1 * rows2"))
-        if across:
-            return between
-        dices = [dice(gram_set(name), gram_set(f"last_{name}")) for name in scoring.names]
-        inside = scoring.keep_accepted(self._classes.where("twins > 1"), dices).withColumns({
-            **{f"{name}{end}": F.col(name) for name in carried for end in (1, 2)},
-            "pairs": unordered_pairs("rows") - F.col("equal_pairs"),
-        })
-        return between.union(inside.select(*between.columns))
+        links = (join.pairs_across(across) if across else join.pairs()).withColumn("pairs", F.expr("rows1 * rows2"))
+        if not across:
+            dices = [dice(gram_set(name), gram_set(f"last_{name}")) for name in scoring.names]
+            inside = scoring.keep_accepted(self._classes.where("twins > 1"), dices).withColumns({
+                **{f"{name}{end}": F.col(name) for name in carried for end in (1, 2)},
+                "pairs": unordered_pairs("rows") - F.col("equal_pairs"),
+            })
+            links = links.union(inside.select(*links.columns))
+        if self._corrections is None:
+            return links
+        corrections = self._corrections.where(f"{across}1 != {across}2" if across else "true")
+        added = corrections.withColumn("pairs", F.expr("IF(class_score IS NULL, rows, 0)")).drop("class_score", "rows")
+        return links.unionByName(added, allowMissingColumns=True)
 
     def scores(self, links: DataFrame) -> DataFrame:
         """``block``, ``score`` and ``pairs`` of all pairs of rows behind ``links``, and of those among equal rows."""
         equal = self._classes.where("equal_pairs > 0").select("block", F.lit(self.scoring.top_score), "equal_pairs")
-        return links.select("block", "score", "pairs").union(equal)
+        scores = _of_classes(links).select("block", "score", "pairs").union(equal)
+        if self._corrections is None:
+            return scores
+        moved = self._corrections.selectExpr("block", "stack(2, score, rows, class_score, -rows)")
+        return scores.union(moved).groupBy("block", "score").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+
+    def best_neighbours(self, links: DataFrame, count: int) -> DataFrame:
+        """``id``, ``neighbour`` and ``score`` of each profile's ``count`` highest scores, ties to the smallest ids."""
+        # A class needs one more, since one of its best may be the profile itself.
+        by_score = [F.desc("score"), "neighbour"]
+        classes = checkpoint(first_rows(_directed(links), ["id1"], [F.desc("score"), "id"], count + 1))
+        reached = first_rows(_to_hubs(classes, self._firsts(count + 1)), ["id1"], by_score, count + 1)
+        scores = self._from_members(reached).groupBy("id", "neighbour").agg(F.max("score").alias("score"))
+        return first_rows(scores, ["id"], by_score, count).drop("place")
 
-    def to_first_members(self, links: DataFrame, count: int, best: int | None = None) -> DataFrame:
-        """``id``, ``neighbour``, ``block`` and ``score`` from each profile to the first ``count`` of each linked class.
+    def thinned(self, links: DataFrame, count: int) -> DataFrame:
+        """The corrections, and the links ``id1 < id2`` of which one end is among the first ``count`` of its class.
 
-        With ``best``, a class keeps only that many such neighbours: the highest scores, and then the smallest ids.
+        With a count of 1 they connect the profiles as all links do. With 2, a link that lies on a cycle still does.
         """
-        directions = (f"struct(id{end} AS id1, twins{end} AS copies1, id{3 - end} AS id)" for end in (1, 2))
-        both = f"inline(slice(array({', '.join(directions)}), 1, IF(id1 = id2, 1, 2)))"
-        directed = links.selectExpr(both, "block", "score")
-        if best is not None:
-            directed = checkpoint(first_rows(directed, ["id1"], [F.desc("score"), "id"], best).drop("place"))
-        members = checkpoint(self.members.where("copies > 1"))
-        firsts = first_rows(members, ["id"], ["member"], count).select("id", "member")
-        reached = salted_lookup(directed, firsts, "id").withColumn("neighbour", F.coalesce("member", "id"))
-        if best is not None:
-            reached = first_rows(reached, ["id1"], [F.desc("score"), "neighbour"], best)
-        expanded = Repeats(members).expand(reached, 1).selectExpr("member1 AS id", "neighbour", "block", "score")
-        return expanded.where("id != neighbour")
+        return self._through(links, self._firsts(count))
 
-    def thinned(self, links: DataFrame, count: int) -> DataFrame:
-        """The links ``id1 < id2`` between profiles of which one is among the first ``count`` of its class.
+    def path_tree(self, links: DataFrame) -> DataFrame:
+        """The :func:`~namesake.graph.paths.shortest_path_tree` of all links between profiles.
 
-        With a count of 1 they connect the profiles as all links do. With 2, they also keep every cycle that a link
-        lies on, every distance from a component's first profile, and the smallest neighbour on the way there.
+        Shortest paths leave a class only from its member that is nearest to the root. That is its first, unless
+        corrections bring another nearer. Such members are given all their links too, until no more turn up.
         """
-        ends = ("least(id, neighbour) AS id1", "greatest(id, neighbour) AS id2")
-        return self.to_first_members(links, count).selectExpr("block", *ends, "score").distinct()
+        hubs = self._firsts(1)
+        while True:
+            tree = shortest_path_tree(write_out(self._through(links, hubs)))
+            if self._corrections is None:
+                return tree
+            tree = write_out(tree)
+            placed = self.members.join(tree.selectExpr("id AS member", "hops"), "member", "left")
+            nearest = placed.groupBy("id").agg(F.expr("min_by(member, struct(coalesce(hops, 0), member)) AS member"))
+            missing = write_out(nearest.subtract(hubs))
+            if missing.isEmpty():
+                return tree
+            hubs = write_out(hubs.union(missing))
+
+    def _firsts(self, count: int) -> DataFrame:
+        return first_rows(self.members, ["id"], ["member"], count).select("id", "member")
+
+    def _through(self, links: DataFrame, hubs: DataFrame) -> DataFrame:
+        ends = F.least("id", "neighbour").alias("id1"), F.greatest("id", "neighbour").alias("id2")
+        steps = self._from_members(_to_hubs(_directed(links), hubs))
+        return steps.groupBy("block", *ends).agg(F.max("score").alias("score"))
+
+    def _from_members(self, reached: DataFrame) -> DataFrame:
+        """A step to its ``neighbour`` from every member of the class ``id1``, and both steps of every correction."""
+        steps = Repeats(self.members).expand(reached, 1).selectExpr("member1 AS id", "neighbour", "block", "score")
+        steps = steps.where("id != neighbour")
+        return steps if self._corrections is None else steps.union(both_directions(self._corrections, "block", "score"))
+
+
+def _of_classes(links: DataFrame) -> DataFrame:
+    return links.where("twins1 IS NOT NULL")
+
+
+def _directed(links: DataFrame) -> DataFrame:
+    """From each class ``id1`` of ``copies1`` profiles to each class ``id`` that it is linked with."""
+    directions = (f"struct(id{end} AS id1, twins{end} AS copies1, id{3 - end} AS id)" for end in (1, 2))
+    both = f"inline(slice(array({', '.join(directions)}), 1, IF(id1 = id2, 1, 2)))"
+    return _of_classes(links).selectExpr(both, "block", "score")
+
+
+def _to_hubs(directed: DataFrame, hubs: DataFrame) -> DataFrame:
+    return salted_lookup(directed, hubs, "id").withColumn("neighbour", F.coalesce("member", "id"))

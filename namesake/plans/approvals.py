@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from namesake.sources.archives import ENCODING, Archives
 from namesake.sources.landing import SOURCE_GROUPS, Landing, series_of
 from namesake.sources.stores import append_missing
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import RAW_COLUMNS, SET_ASIDE, TYPED_COLUMNS, WIDE_COLUMNS, Table
+from namesake.tables import RAW_COLUMNS, SET_ASIDE, WIDE_COLUMNS, Table
 
 APPROVAL = Table("approval", WIDE_COLUMNS)
-# Marks a further column whose name is empty or has a meaning in the registry. Header names lose their underscores,
+MAX_COLUMNS = 10_000
+# Marks a further column whose name is empty or that of a cleaned column. Header names lose their underscores,
 # so no other can start like this.
 _SET_APART = "other_"
 
@@ -29,20 +31,22 @@ def load_approvals(
     target: Warehouse,
     groups: Mapping[str, Sequence[str]] = SOURCE_GROUPS,
     encoding: str = ENCODING,
+    max_columns: int = MAX_COLUMNS,
 ) -> Table:
     """Overwrite the approval table with the distinct records of a source ``group``, and return its declaration.
 
     The known columns are cleaned, and no record is refused for its values. Every other header name becomes a text
-    column, null where a file lacks it. Unreadable archives and over-wide records are set aside.
+    column, null where a file lacks it. Unreadable archives and over-wide records are set aside. The names become
+    a schema, which one process has to hold, so with more than ``max_columns`` of them the job stores nothing and fails.
     """
-    archives = Archives.unpack(Landing(target.spark, landing, series_of(group, groups)).files(), encoding).kept()
-    keys = archives.further_keys()
+    archives = Archives.unpack(Landing(target.spark, landing, series_of(group, groups)).files(), encoding)
+    keys = archives.further_keys(max_columns)
     further = F.transform("further", lambda text: F.when(~text.isin(*MISSING_MARKERS), text)).alias("further")
     records = null_markers(archives.lines_with(keys).records).select(*RAW_COLUMNS, further).distinct()
-    names = [_SET_APART + key if key in ("", *WIDE_COLUMNS, *TYPED_COLUMNS) else key for key in keys]
+    names = [_SET_APART + key if key in ("", *WIDE_COLUMNS) else key for key in keys]
     columns = (F.get("further", place).alias(name) for place, name in enumerate(names))
     rows = clean(records).select(*WIDE_COLUMNS, *columns)
-    table = APPROVAL.with_columns(*names)
+    table = replace(APPROVAL.with_columns(*names), texts=tuple(names))
     run_together(
         target.spark,
         partial(append_missing, target, SET_ASIDE, archives.set_aside),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from namesake.operators.cleaning import validate_feed
 from namesake.operators.joins import salted_lookup
-from namesake.operators.keys import Keys, applicant_keys, assign_keys, get_or_create
+from namesake.operators.keys import Keys, applicant_keys, get_or_create
 from namesake.operators.numbering import next_id, number_rows
 from namesake.operators.updates import merge_requests
-from namesake.plans.load import append_new_keys
+from namesake.plans.load import append_new_keys, stored_keys
 from namesake.sources.stores import append_missing
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
@@ -46,13 +47,15 @@ def register_applicants(accepted: DataFrame, target: Warehouse) -> DataFrame:
 
 def register_contacts(accepted: DataFrame, target: Warehouse) -> Keys:
     """Like :func:`register_applicants`, for applicants and contacts."""
-    keys = assign_keys(accepted, "feedid", target.read(APPLICANT), target.read(CONTACT))
+    keys = stored_keys(accepted, "feedid", target)
     append_new_keys(keys, target)
     return keys
 
 
 def _not_yet_applied(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    return accepted.join(stored.select("feedid"), "feedid", "left_anti")
+    """Feed ids grow with time, so a filter on the feed's range lets Parquet skip nearly all of the stored rows."""
+    low, high = accepted.agg(F.min("feedid"), F.max("feedid")).first()
+    return accepted.join(stored.select("feedid").where(F.col("feedid").between(low, high)), "feedid", "left_anti")
 
 
 def append_feed(feed: DataFrame, target: Warehouse) -> None:

@@ -18,7 +18,7 @@ def read_archives(
     folder: str, quarantine: Warehouse, series: Collection[str] | None = None, encoding: str = ENCODING
 ) -> DataFrame:
     """The records of all zip archives, or those of some ``series``, each with its file, member and record number."""
-    archives = Archives.unpack(Landing(quarantine.spark, folder, series).files(), encoding).kept()
+    archives = Archives.unpack(Landing(quarantine.spark, folder, series).files(), encoding)
     append_missing(quarantine, SET_ASIDE, archives.set_aside)
     return archives.records
 

@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.indexes.tokens import TokenIndex
 from namesake.operators import companies
 from namesake.operators.diagnostics import count_resolution
+from namesake.operators.joins import rows_lacking
 from namesake.operators.matching import as_similarities
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
@@ -17,7 +19,7 @@ from namesake.plans.load import load_registry
 from namesake.runtime import checkpoint, run_together
 from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
-from namesake.sources.stores import Source, Store, overwrite_all
+from namesake.sources.stores import Edit, Source, Store, overwrite_all
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
     APPLICANT,
@@ -38,15 +40,23 @@ CANONICAL_CONTACT = Table("ucontact", ("ucontactid", "contact", "uapplicantid"),
 UPDATED_LABELS = LABELS.with_columns("old_uapplicantid")
 RETIRED_COMPANIES = Table("retired_companies", ("old_uapplicantid", "uapplicantid"), key=("old_uapplicantid",))
 
+# What the last update made of a label is the old label of the next.
+_SETTLE = Edit(
+    select=lambda labels: labels.where("NOT old_uapplicantid <=> uapplicantid"),
+    apply=lambda labels: labels.withColumn("old_uapplicantid", labels["uapplicantid"]),
+)
+
 
-def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RULE) -> dict[str, int]:
+def resolve_applicants(
+    source: Source, target: Store, rule: MatchRule = GRAPH_RULE, indexed: bool = False
+) -> dict[str, int]:
     """Overwrite the similarity, canonical applicant, resolved applicant and resolved request tables.
 
     Returns the run's figures. If the target is ``warehouse.for_run(name)``, a stopped run that is started again
     under that name derives the companies from the stored similarities instead of scoring any pair again, and writes
-    only the tables that it had not completed.
+    only the tables that it had not completed. With ``indexed``, a warehouse also keeps the tokens for a refresh.
     """
-    applicants = source.read(APPLICANT)
+    applicants, profiles = source.read(APPLICANT), None
     if isinstance(source, Database):
         # The applicants are needed several times. A database should be asked once, and might change in between.
         applicants = checkpoint(applicants)
@@ -55,7 +65,8 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
     elif target.is_written(SIMILARITY):
         labels = checkpoint(companies.labels_from_similarities(applicants, target.read(SIMILARITY), rule))
     else:
-        labels = _score_and_label(rule.profile(applicants).kept(), target)
+        profiles = rule.profile(applicants)
+        labels = _score_and_label(profiles, target)
     similarities = target.read(SIMILARITY)
     keep_labels_in_step(target, labels)
     results = {
@@ -65,16 +76,19 @@ def resolve_applicants(source: Source, target: Store, rule: MatchRule = GRAPH_RU
     }
     counts = count_resolution(applicants, similarities.selectExpr("value AS score", "1 AS pairs"), labels, rule)
     figures, _ = run_together(source.spark, counts.first, partial(overwrite_all, target, results))
+    if indexed and profiles is not None:
+        TokenIndex(target, RESOLVED_APPLICANT.name, rule).following(RESOLVED_APPLICANT).build(profiles)
     log.info("Resolved applicants: %s", figures.asDict())
     return figures.asDict()
 
 
 def _score_and_label(profiles: Profiles, target: Store) -> DataFrame:
     """Companies come from links between profiles, so k copies cost k labels although they fill k²/2 similarities."""
+    links, repeats = profiles.beside_repeats(lambda: checkpoint(profiles.links(0)))
     labels, _ = run_together(
         target.spark,
-        lambda: checkpoint(companies.MatchGraph.connecting(profiles).labels),
-        lambda: target.overwrite(SIMILARITY, as_similarities(profiles.row_pairs(0))),
+        lambda: checkpoint(companies.MatchGraph(profiles, links.where(profiles.scoring.accepts())).labels),
+        lambda: target.overwrite(SIMILARITY, as_similarities(repeats.expand_both(profiles.with_self_pairs(links)))),
     )
     return labels
 
@@ -120,20 +134,27 @@ def update_resolution(applicants: DataFrame, target: Warehouse, rule: MatchRule
 
     The stored labels are those of the last update or full resolution, whichever came later, if there is either.
     A newcomer can join stored companies. The ids that this retires are kept, each with the id that stands for it
-    today, and ``old_uapplicantid`` in the label table holds every applicant's label from before the update.
+    today, and ``old_uapplicantid`` in the label table holds every stored applicant's label from before the update.
+
+    Stored applicants are found through an index of their tokens, which is built if it is missing or behind, and only
+    the files of the label table in which something changes are rewritten.
     """
-    stored = next(filter(target.exists, (LABELS, RESOLVED_APPLICANT)), None)
-    if stored is None:
-        target.overwrite(LABELS, companies.company_labels(applicants, rule))
+    index = TokenIndex(target, LABELS.name, rule)
+    if not target.exists(LABELS) and not target.exists(RESOLVED_APPLICANT):
+        profiles = rule.profile(applicants)
+        target.overwrite(UPDATED_LABELS, _SETTLE.apply(companies.MatchGraph.connecting(profiles).labels))
+        index.following(LABELS).build(profiles)
         return
-    labels = target.read(stored).select(*LABELS.columns)
-    known = checkpoint(applicants.join(labels, "applicantid", "left"))
-    new = rule.profile(known.where("uapplicantid IS NULL"))
-    old = rule.profile(known.where("uapplicantid IS NOT NULL"))
-    extension = companies.extend_resolution(new, old.distinct, labels)
-    # A retired id is labelled like an applicant: with the company that stands for it.
-    retired = extension.relabel(target.read(RETIRED_COMPANIES).toDF(*LABELS.columns)).select(*LABELS.columns)
-    retired = companies.current_labels(retired.union(extension.merges)).toDF(*RETIRED_COMPANIES.columns)
+    if not target.exists(LABELS):
+        target.overwrite(UPDATED_LABELS, _SETTLE.apply(target.read(RESOLVED_APPLICANT)))
+    labels = target.read(LABELS)
+    if not index.follows(LABELS):
+        index.following(LABELS).build(rule.profile(checkpoint(applicants.join(labels, "applicantid", "left_semi"))))
+    new = rule.profile(checkpoint(rows_lacking(applicants, labels, "applicantid")))
+    links = companies.links_of_new(new, index.near(new.distinct, rule.scoring))
+    added, merges = companies.extend_resolution(new, links, labels)
+    merge, again = Edit.assign("uapplicantid", "uapplicantid", merges), merges.select("old_uapplicantid")
     # The map goes first: a run that stops between the writes finds the same newcomers when it is started again.
-    target.overwrite(RETIRED_COMPANIES, retired)
-    target.overwrite(UPDATED_LABELS, extension.relabel(labels).unionByName(extension.labels, allowMissingColumns=True))
+    target.revise(RETIRED_COMPANIES, Edit.remove("old_uapplicantid", again), merge, added=merges)
+    target.revise(UPDATED_LABELS, _SETTLE, merge, added=added.selectExpr("*", "NULL AS old_uapplicantid"))
+    index.following(LABELS).add(new)

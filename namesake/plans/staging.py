@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.sources.archives import Archives
-from namesake.sources.landing import Landing
+from namesake.sources.landing import Landing, Ledger
 from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, Table
 
-STAGED_RECORDS = Table("staged_records", ("file_name", "member_no", "record_no", *RAW_COLUMNS), raw=True)
-STAGING_PLAN = Table("staging_plan", ("file_name",))
+STAGED_RECORDS = Table("staged_records", ("file_name", "member_no", "record_no", *RAW_COLUMNS), texts=RAW_COLUMNS)
 STAGING_LEDGER = Table("staging_ledger", ("file_name", "status"), key=("file_name",))
+STAGING_PLAN = Ledger(STAGING_LEDGER).plan
 
 FILES_PER_BATCH = 10_000
 
@@ -21,30 +21,15 @@ FILES_PER_BATCH = 10_000
 def stage_archives(folder: str, target: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> int:
     """Stage every archive in the landing ``folder`` that the ledger lacks, and return their number.
 
-    A batch writes down its files first, then their records, and last the ledger, all under one run name. A batch
-    that was planned but is not in the ledger is taken up again with the same files, and only its unfinished
-    writes are made. So no record is lost or stored twice, and no finished archive is opened again.
+    Wherever a run stops, no record is lost or stored twice, and no finished archive is opened again.
     """
-    landing, staged = Landing(target.spark, folder), 0
-    while True:
-        batch = target.for_run(f"staging-{len(target.history(STAGING_LEDGER)) + 1}")
-        names = _files_of(batch, landing, files_per_batch)
-        if not names:
-            return staged
-        batch.append(STAGING_PLAN, landing.listing(names))
-        archives = Archives.unpack(landing.files(names)).kept()
+    landed, staged = Landing(target.spark, folder).files(), 0
+    for batch, files in Ledger(STAGING_LEDGER).batches(landed, target, files_per_batch):
+        archives = Archives.unpack(files)
         append_all(batch, {STAGED_RECORDS: archives.records, SET_ASIDE: archives.set_aside})
         batch.append(STAGING_LEDGER, archives.statuses)
-        staged += len(names)
-
-
-def _files_of(batch: Warehouse, landing: Landing, most: int) -> list[str]:
-    if batch.is_written(STAGING_PLAN):
-        files = batch.read_run(STAGING_PLAN)
-    else:
-        unfinished = landing.listing().join(batch.read(STAGING_LEDGER), "file_name", "left_anti")
-        files = unfinished.orderBy("file_name").limit(most)
-    return [file.file_name for file in files.collect()]
+        staged += files.count()
+    return staged
 
 
 def staging_report(target: Warehouse) -> DataFrame:

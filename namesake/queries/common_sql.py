@@ -52,7 +52,7 @@ def trimmed(text: str) -> str:
     return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
 
 
-def _text(name: str) -> str:
+def clean_text(name: str) -> str:
     return f"upper(replace(trim(regexp_replace({name}, '[{SPACE}]+', ' ', 'g'), ' '), 'ß', 'SS'))"
 
 
@@ -77,11 +77,11 @@ def checked(table: str, *kept: str) -> str:
         FROM {table}),
     typed AS (
         SELECT {each("@, ", kept, "")} struct_pack({each("@ := r.@", RAW)}) AS raw, knumber,
-            {each(_text("r.@") + " AS @", "applicant, contact, street1, street2, city, devicename")},
+            {each(clean_text("r.@") + " AS @", "applicant, contact, street1, street2, city, devicename")},
             {each(trimmed("r.@") + " AS @", "decision, reviewadvisecomm, productcode, stateorsumm, classadvisecomm")},
             {trimmed("r.state")} AS state, {trimmed("country_code")} AS countrycode,
             {trimmed("zip")} AS zipcode, {trimmed("postal_code")} AS postalcode,
-            {each(_date("r.@") + " AS @", "datereceived, decisiondate")}, {_text("type")} AS devicetype,
+            {each(_date("r.@") + " AS @", "datereceived, decisiondate")}, {clean_text("type")} AS devicetype,
             {each("CASE r.@ WHEN 'Y' THEN true WHEN 'N' THEN false END AS @", "thirdparty, expeditedreview")}
         FROM unmarked r),
     checked AS MATERIALIZED (
@@ -89,6 +89,16 @@ def checked(table: str, *kept: str) -> str:
         FROM typed)"""
 
 
+def keys(name: str, records: str, stored: str, columns: str, key: str, seen: str = "feedid") -> str:
+    """``name``: the stored or next free ``key`` of each value of ``columns``. New ones follow the least ``seen``."""
+    return f"""{name} AS MATERIALIZED (
+        SELECT coalesce(known, (SELECT coalesce(max({key}), 0) FROM {stored})
+                + row_number() OVER (PARTITION BY known IS NULL ORDER BY first_{seen})) AS {key},
+            {columns}, first_{seen}, known IS NULL AS is_new
+        FROM (SELECT {each("r.@", columns)}, min({seen}) AS first_{seen}, min(s.{key}) AS known
+              FROM {records} r LEFT JOIN {stored} s ON {same("r", "s", columns)} GROUP BY ALL))"""
+
+
 CLEANED = f"{checked('raw_submissions')}, cleaned AS (SELECT {WIDE} FROM checked)"
 ACCEPTED = f"""{checked('feed_submissions', 'feedid', 'arrived_at')},
     accepted AS (SELECT feedid, arrived_at, {WIDE} FROM checked WHERE len(reasons) = 0)"""

@@ -12,10 +12,6 @@ from namesake.sources.warehouse import Warehouse
 from namesake.tables import APPLICANT, CANONICAL_APPLICANT, CONTACT, REQUEST, RESOLVED_REQUEST
 
 
-def _graph(spark: SparkSession, folder: str) -> MatchGraph:
-    return MatchGraph.of(Export(spark, folder).read(APPLICANT))
-
-
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return companies.company_labels(Export(spark, folder).read(APPLICANT))
 
@@ -89,12 +85,12 @@ def component_cohesion(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Why each applicant belongs to its company: the shortest chain of matches to the company's first applicant."""
-    return diagnostics.merge_paths(_graph(spark, folder))
+    return diagnostics.merge_paths(Export(spark, folder).read(APPLICANT))
 
 
 def bridge_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The single matches on which the merging of two groups of applicants depends. Clerks should check these first."""
-    return diagnostics.bridge_matches(_graph(spark, folder))
+    return diagnostics.bridge_matches(MatchGraph.of(Export(spark, folder).read(APPLICANT)))
 
 
 def company_request_summary(spark: SparkSession, folder: str) -> DataFrame:

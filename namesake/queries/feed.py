@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.operators.cleaning import validate_feed
-from namesake.operators.matching import best_matches
-from namesake.operators.rules import GRAPH_RULE
+from namesake.operators.matching import best_matches, scanning
 from namesake.operators.updates import pending_changes
 from namesake.plans import feed as jobs
 from namesake.plans.resolve import UPDATED_LABELS, update_resolution
@@ -33,7 +32,7 @@ def match_feed_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of an applicant in the feed with its most similar stored applicant, null if none matches."""
     export = Export(spark, folder)
     spellings = checkpoint(_accepted(export).groupBy(*APPLICANT_COLUMNS).agg(F.min("feedid").alias("first_feedid")))
-    matches = best_matches(spellings, "first_feedid", GRAPH_RULE.profile(export.read(APPLICANT)))
+    matches = best_matches(spellings, "first_feedid", scanning(export.read(APPLICANT)))
     return spellings.select("first_feedid", "applicant").join(matches, "first_feedid")
 
 

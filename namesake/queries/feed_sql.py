@@ -1,21 +1,11 @@
 """DuckDB SQL for the queries on the update feed."""
 
 from namesake.queries import common_sql as sql
-from namesake.queries.common_sql import ACCEPTED, APPLICANT, REQUEST, each, names, same, statement
+from namesake.queries.common_sql import ACCEPTED, APPLICANT, REQUEST, each, keys, names, same, statement
 
-
-def _keys(name: str, records: str, stored: str, columns: str, key: str) -> str:
-    return f"""{name} AS MATERIALIZED (
-        SELECT coalesce(known, (SELECT coalesce(max({key}), 0) FROM {stored})
-                + row_number() OVER (PARTITION BY known IS NULL ORDER BY first_feedid)) AS {key},
-            {columns}, first_feedid, known IS NULL AS is_new
-        FROM (SELECT {each("r.@", columns)}, min(feedid) AS first_feedid, min(s.{key}) AS known
-              FROM {records} r LEFT JOIN {stored} s ON {same("r", "s", columns)} GROUP BY ALL))"""
-
-
-_KEYED = f"""{ACCEPTED}, {_keys("applicant_keys", "accepted", "applicants", APPLICANT, "applicantid")},
+_KEYED = f"""{ACCEPTED}, {keys("applicant_keys", "accepted", "applicants", APPLICANT, "applicantid")},
     with_applicant AS (SELECT r.*, applicantid FROM accepted r JOIN applicant_keys k ON {same("r", "k", APPLICANT)}),
-    {_keys("contact_keys", "with_applicant", "contacts", "contact, applicantid", "contactid")},
+    {keys("contact_keys", "with_applicant", "contacts", "contact, applicantid", "contactid")},
     keyed AS (
         SELECT r.*, contactid FROM with_applicant r JOIN contact_keys k ON {same("r", "k", "contact, applicantid")})"""
 _NEXT_REQUEST = "(SELECT coalesce(max(requestid), 0) FROM requests) + row_number() OVER (ORDER BY feedid)"
@@ -45,7 +35,7 @@ FEED_CHANGE_REPORT = statement(ACCEPTED, f"latest AS MATERIALIZED (FROM accepted
 
 INSERT_FEED_RECORDS = statement(
     ACCEPTED,
-    _keys("flat_keys", "accepted", "flat_applicants", f"{APPLICANT}, contact", "applicantid"),
+    keys("flat_keys", "accepted", "flat_applicants", f"{APPLICANT}, contact", "applicantid"),
     f"""SELECT feedid, {REQUEST}, applicantid, is_new AND feedid = first_feedid AS created
     FROM accepted r JOIN flat_keys k ON {same("r", "k", f"{APPLICANT}, contact")}""",
 )

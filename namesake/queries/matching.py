@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.indexes.records import RecordIndex
 from namesake.operators import blocking, matching
 from namesake.operators.minhash import approximate_links
 from namesake.operators.profiles import Repeats
@@ -81,7 +82,7 @@ def find_similar_rows(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_similar_records(spark: SparkSession, folder: str) -> DataFrame:
     """For every flat row, the full record of each row that scores above 0.5 with it: a wide net for a clerk."""
     flat = Export(spark, folder).read(FLAT_APPLICANT)
-    found = matching.look_up_similar(flat, flat.select("applicantid"), threshold=0.5)
+    found = RecordIndex(Warehouse.scratch(spark)).build(flat).look_up(flat.select("applicantid"), threshold=0.5)
     place = ("street1", "street2", "city", "state", "zipcode", "postalcode", "countrycode")
     return found.select("probe_id", "score", "applicantid", "applicant", "contact", *place)
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries on the stored tables."""
 
-from namesake.queries.common_sql import APPLICANT, LENGTHS, LIMITS, REQUEST, WIDE, statement
+from namesake.queries import common_sql as sql
+from namesake.queries.common_sql import APPLICANT, LENGTHS, LIMITS, REQUEST, WIDE, each, same, statement
 
 _IDS = {"applicants": "applicantid", "contacts": "contactid", "requests": "requestid"}
 
@@ -77,3 +78,48 @@ DATABASE_APPEND_AND_SCAN = statement(
     """SELECT r.*, applicant, contact
     FROM r LEFT JOIN a ON a.applicantid = r.applicantid LEFT JOIN c ON c.contactid = r.contactid""",
 )
+
+_FLAT_LIMITS = ", ".join(
+    f"CASE WHEN length({name}) > {most} THEN 'too_long:{name}' END"
+    for name, most in (LENGTHS["applicants"] | LENGTHS["contacts"]).items()
+)
+MIGRATE_FLAT_APPLICANTS = statement(
+    f"""cleaned AS (
+        SELECT applicantid AS flat_applicantid,
+            {each(sql.clean_text("f.@") + " AS @", "applicant, contact, street1, street2, city")},
+            {each(sql.trimmed("f.@") + " AS @", "state, countrycode, zipcode, postalcode")}
+        FROM flat_applicants f)""",
+    f"""checked AS MATERIALIZED (
+        SELECT *, list_sort(list_distinct([CASE WHEN applicant IS NULL THEN 'missing:applicant' END, {_FLAT_LIMITS}]))
+            AS reasons
+        FROM cleaned)""",
+    "valid AS (FROM checked WHERE len(reasons) = 0)",
+    sql.keys("applicant_keys", "valid", "applicants", APPLICANT, "applicantid", "flat_applicantid"),
+    f"keyed AS (SELECT r.*, applicantid FROM valid r JOIN applicant_keys k ON {same('r', 'k', APPLICANT)})",
+    sql.keys("contact_keys", "keyed", "contacts", "contact, applicantid", "contactid", "flat_applicantid"),
+    f"""everyone AS (
+        SELECT applicantid, {APPLICANT} FROM applicants
+        UNION ALL SELECT applicantid, {APPLICANT} FROM applicant_keys WHERE is_new)""",
+    sql.profiles("profiles", "everyone", sql.GRAPH_TOKENS),
+    sql.scores("pairs", "profiles", "profiles", f"{sql.SAME_ZONE} AND a.id < b.id", "> 0.1"),
+    sql.components("labels", "SELECT applicantid FROM everyone", "FROM pairs WHERE score >= 0.7::DOUBLE"),
+    f"""SELECT flat_applicantid, r.applicantid, contactid, label AS uapplicantid, reasons
+    FROM keyed r JOIN contact_keys k ON {same("r", "k", "contact, applicantid")} JOIN labels ON id = r.applicantid
+    UNION ALL SELECT flat_applicantid, NULL, NULL, NULL, reasons FROM checked WHERE len(reasons) > 0""",
+)
+
+PRUNE_REGISTRY = statement(
+    sql.LABELS,
+    "kept_requests AS (FROM requests WHERE decisiondate IS NULL OR decisiondate >= DATE '1986-01-01')",
+    "kept_contacts AS (FROM contacts SEMI JOIN kept_requests USING (contactid))",
+    """kept AS (
+        SELECT applicantid FROM applicants SEMI JOIN (
+            SELECT applicantid FROM kept_requests UNION SELECT applicantid FROM kept_contacts) USING (applicantid))""",
+    "kept_pairs AS MATERIALIZED (FROM pairs WHERE id1 IN (FROM kept) AND id2 IN (FROM kept))",
+    sql.components("relabelled", "FROM kept", "FROM kept_pairs WHERE score >= 0.7::DOUBLE"),
+    """SELECT a.id AS applicantid, b.id IS NULL AS removed, a.label AS old_uapplicantid, b.label AS uapplicantid,
+        (SELECT count(*) FROM kept_contacts c WHERE c.applicantid = a.id) AS contact_rows,
+        (SELECT count(*) FROM kept_requests r WHERE r.applicantid = a.id) AS request_rows,
+        (SELECT count(*) FROM kept_pairs WHERE a.id IN (id1, id2)) AS similarity_rows
+    FROM labels a LEFT JOIN relabelled b ON b.id = a.id""",
+)

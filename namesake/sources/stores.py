@@ -2,17 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from namesake.runtime import literal_path, run_together
+from namesake.operators.joins import balanced_lookup, narrow_to
+from namesake.runtime import checkpoint, literal_path, run_together
 from namesake.tables import Table
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A change to some rows of a table. The tables that describe it should be stored, since they are read often."""
+
+    select: Callable[[DataFrame], DataFrame]
+    """Picks the rows that it changes."""
+    apply: Callable[[DataFrame], DataFrame]
+    """Gives any rows of the table as they are afterwards."""
+
+    @classmethod
+    def remove_where(cls, condition: Column) -> Edit:
+        return cls(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    @classmethod
+    def remove(cls, key: str, values: DataFrame) -> Edit:
+        """Remove the rows whose ``key`` is one of ``values``."""
+        join = _joiner(key, values.toDF(key))
+        return cls(partial(join, "left_semi"), partial(join, "left_anti"))
+
+    @classmethod
+    def assign(cls, column: str, key: str, values: DataFrame) -> Edit:
+        """Set ``column`` by ``values``, which has distinct values of ``key`` and beside each what to assign."""
+        join = _joiner(key, values.toDF(key, "_assigned"))
+
+        def apply(rows: DataFrame) -> DataFrame:
+            return join("left", rows).withColumn(column, F.coalesce("_assigned", column)).drop("_assigned")
+
+        return cls(partial(join, "left_semi"), apply)
+
+
+def _joiner(key: str, values: DataFrame) -> Callable[[str, DataFrame], DataFrame]:
+    count = values.count()
+    return lambda how, rows: balanced_lookup(rows, values, key, how, salt_by=rows.columns[:2], count=count)
+
+
+def edited(table: Table, rows: DataFrame, edits: Sequence[Edit], added: DataFrame | None) -> DataFrame:
+    """``rows`` of ``table`` after each of the ``edits`` in turn, and the ``added`` ones."""
+    for edit in edits:
+        rows = edit.apply(rows)
+    return rows if added is None else table.conform(rows).union(table.conform(added))
+
+
 class Source(Protocol):
     spark: SparkSession
 
@@ -32,13 +76,19 @@ class Store(Source, Protocol):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``table``. They may be computed from the table itself."""
 
+    def revise(self, table: Table, *edits: Edit, added: DataFrame | None = None) -> None:
+        """Apply ``edits`` to the stored rows and append the ``added`` ones, all at once."""
+
     def is_written(self, table: Table) -> bool:
         """Whether an earlier attempt at the current run already completed its write to ``table``."""
 
 
 def append_missing(store: Store, table: Table, rows: DataFrame) -> None:
     """Append those of ``rows`` that the table does not hold yet."""
-    store.append(table, rows.select(*table.columns).exceptAll(store.read(table)) if store.exists(table) else rows)
+    if store.exists(table):
+        rows = checkpoint(table.conform(rows))
+        rows = rows.exceptAll(narrow_to(store.read(table), rows, table.columns))
+    store.append(table, rows)
 
 
 def overwrite_all(store: Store, contents: Mapping[Table, DataFrame]) -> None:

@@ -11,9 +11,11 @@ from namesake.functions.delimited import header_layout
 from namesake.operators.joins import hot_keys, lookup
 from namesake.runtime import checkpoint, literal_path
 from namesake.sources.archives import ENCODING
-from namesake.sources.landing import scanned_file_name
 from namesake.sources.records import Lines
 
+# The name of the file that a row was scanned from. Spark reports its path escaped as in a URL.
+_FILE_NAME = "url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B'))"
+
 
 def decode_single_bytes(content: Column, encoding: str) -> Column:
     """Decode a one-byte ``encoding`` that Spark lacks, without NULs: read it as Latin-1 and mend the differences."""
@@ -27,7 +29,7 @@ def scan_text_files(spark: SparkSession, folder: str, encoding: str = ENCODING)
     scan = spark.read.option("recursiveFileLookup", True).text(literal_path(folder), lineSep="\n")
     # The checkpoint makes sure that the search for headers and the records see the same line numbers.
     lines = checkpoint(scan.select(
-        scanned_file_name().alias("file_name"),
+        F.expr(_FILE_NAME).alias("file_name"),
         "_metadata.file_size",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.octet_length("value").alias("bytes"),

@@ -1,29 +1,39 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Every write goes to a new folder, ``<root>/<table>/<number>-<mode>-<run>``, and counts once Spark has put its
-``_SUCCESS`` marker there. An ``append`` adds to the earlier writes, an ``overwrite`` replaces them all, and the mode
-``from<n>`` replaces those from the number n on. Nothing is changed in place or deleted, so readers are never
-disturbed; clearing out superseded folders is left to the storage's retention rules. A table may have one writer at a
-time.
+``_SUCCESS`` marker there. An ``append`` adds to the earlier writes, an ``overwrite`` replaces them all, the mode
+``from<n>`` replaces those from the number n on, and ``revise`` replaces the single files that its manifest lists.
+Nothing is changed in place or deleted, so readers are never disturbed; clearing out superseded folders is left to the
+storage's retention rules. A table may have one writer at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from namesake.runtime import hadoop_path, literal_path, scratch_folder
-from namesake.sources.stores import Source, overwrite_all
+from namesake.functions.text import is_one_of
+from namesake.operators.joins import balanced_lookup
+from namesake.runtime import checkpoint, hadoop_path, literal_path, scratch_folder
+from namesake.sources.layout import Manifest, folders_holding
+from namesake.sources.stores import Edit, Source, append_all, edited, overwrite_all
 from namesake.tables import Table
 
 # This many appends of about one size are folded into one folder.
 FOLD = 8
 
 _RUN_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(\d+)-(append|overwrite|from\d+)(?:-({_RUN_NAME}))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-(append|overwrite|revise|from\d+)(?:-({_RUN_NAME}))?")
+_FOLLOWING_RUN = re.compile(r"following-(\d+)-\w+")
+# A file's name with that of its folder. Spark applies a filter on this to its list of files, before it opens any.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
 
 
 class Write(NamedTuple):
@@ -35,7 +45,8 @@ class Write(NamedTuple):
     @property
     def first(self) -> int:
         """The number of the oldest write that this one stands for."""
-        return int({"append": self.number, "overwrite": 0}.get(self.mode, self.mode.removeprefix("from")))
+        fixed = {"append": self.number, "revise": self.number, "overwrite": 0}
+        return int(fixed.get(self.mode, self.mode.removeprefix("from")))
 
 
 @dataclass(frozen=True)
@@ -48,12 +59,15 @@ class Warehouse:
 
     With ``folds``, an append now and then rewrites the newest folders together with its own rows, in the columns of
     the table that it names. After n appends a table then has O(log n) folders, and each row was rewritten as often.
+
+    No file gets more than ``file_rows`` rows, which bounds what :meth:`revise` rewrites for one changed row.
     """
 
     spark: SparkSession
     root: str
     run: str | None = None
     folds: bool = field(default=False, kw_only=True)
+    file_rows: int = field(default=1_000_000, kw_only=True)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -75,7 +89,20 @@ class Warehouse:
 
     def read_before_run(self, table: Table) -> DataFrame:
         """The table as the current run found it, whatever an earlier attempt at the run has written."""
-        return self._scan(table, self._current([write for write in self._begun(table) if not self._is_own(write)]))
+        return self._scan(table, self._before_run(table))
+
+    def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of a partitioned table, as the current run found it, that share their key with a row of ``batch``.
+
+        Only the partitions of those keys are opened, and of a filtered table only those whose filter passes one.
+        """
+        key, writes = table.partitioned_by, self._before_run(table)
+        if not writes:
+            return table.empty(self.spark)
+        keys = checkpoint(batch.select(batch[key].cast(table.schema[key].dataType)).distinct())
+        count, manifests = keys.count(), {write.path: Manifest.read(self.spark, write.path) for write in writes}
+        rows = self._scan(table, writes, folders_holding(keys, count, manifests) if count else [])
+        return balanced_lookup(rows, keys, key, "left_semi", salt_by=table.columns, count=count)
 
     def read_run(self, table: Table) -> DataFrame:
         """Only what the current run wrote to the table."""
@@ -94,6 +121,49 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite")
 
+    def revise(self, table: Table, *edits: Edit, added: DataFrame | None = None) -> None:
+        """Rewrite the files in which an edit touches a row, together with the ``added`` rows, and keep all others.
+
+        To find those files, only the columns that the edits look at are read. Without any change nothing is written.
+        """
+        writes = self.current_writes(table)
+        stored, files = self._scan(table, writes), []
+        if writes and edits:
+            touched = (edit.select(stored.selectExpr("*", f"{_FILE} AS _file")).select("_file") for edit in edits)
+            files = sorted(name for name, in reduce(DataFrame.union, touched).distinct().collect())
+        if files:
+            self._write(table, edited(table, stored.where(is_one_of(_FILE, files)), edits, added), "revise", files)
+        elif added is not None and not (added := checkpoint(added)).isEmpty():
+            self.append(table, added)
+
+    def version(self, table: Table) -> int:
+        """A number that grows with every completed write to the table, from 0."""
+        return next((write.number for write in reversed(self._begun(table)) if self._is_complete(write)), 0)
+
+    def following(self, table: Table) -> Warehouse:
+        """A run for writing tables that are derived from ``table``. Its name records that table's :meth:`version`."""
+        return self.for_run(f"following-{self.version(table)}-{uuid.uuid4().hex[:8]}")
+
+    def followed_version(self, *derived: Table) -> int | None:
+        """The version that the ``derived`` tables stand for, if one :meth:`following` run wrote all of them last."""
+        runs = {writes[-1].run if writes else None for writes in map(self.current_writes, derived)}
+        match = _FOLLOWING_RUN.fullmatch(runs.pop() or "")
+        return int(match[1]) if match and not runs else None
+
+    def keep_derived(
+        self, table: Table, derived: Sequence[Table], derive: Callable[[DataFrame], Mapping[Table, DataFrame]]
+    ) -> None:
+        """Bring tables that ``derive`` makes row by row up to date with ``table``.
+
+        If it was only appended to since, just the new rows are read. After any other write they are made afresh.
+        """
+        done = self.followed_version(*derived)
+        fresh = [write for write in self.current_writes(table) if write.number > (done or 0)]
+        if done is None or any(write.first <= done or write.mode == "revise" for write in fresh):
+            overwrite_all(self.following(table), derive(self.read(table)))
+        elif fresh:
+            append_all(replace(self.following(table), folds=True), derive(self._scan(table, fresh)))
+
     def is_written(self, table: Table) -> bool:
         return self.run is not None and any(map(self._is_complete, filter(self._is_own, self._begun(table))))
 
@@ -102,9 +172,12 @@ class Warehouse:
         return list(filter(self._is_complete, self._begun(table)))
 
     def current_writes(self, table: Table) -> list[Write]:
-        """The writes that make up the table now. Any Parquet reader can be given their paths."""
+        """The writes that make up the table now. The manifest of a ``revise`` lists their files to skip."""
         return self._current(self._begun(table))
 
+    def _before_run(self, table: Table) -> list[Write]:
+        return self._current([write for write in self._begun(table) if not self._is_own(write)])
+
     def _current(self, begun: list[Write]) -> list[Write]:
         """Going back from the newest, so that no superseded folder is looked into."""
         current: list[Write] = []
@@ -120,20 +193,35 @@ class Warehouse:
         file_system, marker = hadoop_path(self.spark, f"{write.path}/_SUCCESS")
         return file_system.exists(marker)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, replaces: Sequence[str] = ()) -> None:
         if self.is_written(table):
             return
         begun = self._begun(table)
         number = begun[-1].number + 1 if begun else 1
-        name = f"{number:08d}-{mode}" + (f"-{self.run}" if self.run else "")
-        self._save(table, rows, f"{self.root}/{table.name}/{name}")
-
-    def _save(self, table: Table, rows: DataFrame, path: str) -> None:
-        table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-
-    def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
-        paths = [literal_path(write.path) for write in writes]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
+        path = f"{self.root}/{table.name}/{number:08d}-{mode}" + (f"-{self.run}" if self.run else "")
+        rows, manifest = table.conform(rows), Manifest()
+        if table.partitioned_by:
+            rows = checkpoint(rows)
+            manifest = Manifest.for_rows(rows.count(), table.filtered)
+        replace(manifest, replaces=replaces).write(self.spark, path)
+        if table.filtered:
+            manifest.write_filter(rows, table.partitioned_by, path)
+        writer = manifest.writer(rows, table.partitioned_by).mode("append").option("maxRecordsPerFile", self.file_rows)
+        self._save(table, writer, path)
+
+    def _save(self, table: Table, writer: DataFrameWriter, path: str) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+    def _scan(self, table: Table, writes: list[Write], folders: list[str] | None = None) -> DataFrame:
+        """The rows of ``writes``, or only those in some of their ``folders``."""
+        folders = [write.path for write in writes] if folders is None else folders
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(literal_path, folders))
+        manifests = (Manifest.read(self.spark, write.path) for write in writes if write.mode == "revise")
+        replaced = [name for manifest in manifests for name in manifest.replaces]
+        return rows.where(~is_one_of(_FILE, replaced)) if replaced else rows
 
     def _begun(self, table: Table) -> list[Write]:
         """The writes that have a folder, complete or not, oldest first."""
@@ -145,7 +233,7 @@ class Warehouse:
 
 def _due_for_folding(current: list[Write]) -> list[Write]:
     """The newest writes that one more append rounds up to a power of :data:`FOLD`, as digits carry in a sum."""
-    appended = [write for write in current if write.mode != "overwrite"]
+    appended = list(itertools.takewhile(lambda write: write.mode not in ("overwrite", "revise"), current[::-1]))[::-1]
     start, span = len(appended), FOLD
     while start >= FOLD - 1 and all(write.number - write.first + 1 < span for write in appended[start - FOLD + 1:]):
         start, span = start - FOLD + 1, span * FOLD

@@ -2,48 +2,45 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake.functions.hashing import fingerprint
 from namesake.operators.cleaning import clean, distinct_records
-from namesake.operators.joins import narrow_to
-from namesake.runtime import checkpoint, literal_path
-from namesake.sources.archives import Archives
-from namesake.sources.landing import IN_ROW_BYTES, Landing, scanned_files
+from namesake.runtime import checkpoint
+from namesake.sources.archives import PART_BYTES, Archives
+from namesake.sources.landing import Landing, Ledger
 from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming.batches import Inbox
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, WIDE_COLUMNS, Table
 
 # Repeats are judged on the raw record, so each cleaned row keeps a digest of it.
-LANDED_SUBMISSIONS = Table("landed_submissions", (*WIDE_COLUMNS, "digest"), key=("digest",))
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# A stream passes over empty files. Finding them takes a listing of the whole folder, so few batches do that.
-_BATCHES_PER_SWEEP = 100
+LANDED_SUBMISSIONS = Table(
+    "landed_submissions", (*WIDE_COLUMNS, "digest"), key=("digest",), partitioned_by="digest", filtered=True
+)
+# A failed download that is made again under its name has another length, and so is read again.
+LANDED_FILES = Ledger(Table("landed_files", ("path", "length"), key=("path", "length")))
 
 
-def watch_landing(inbox: Inbox, target: Warehouse, in_row_bytes: int = IN_ROW_BYTES) -> StreamingQuery:
+def watch_landing(inbox: Inbox, target: Warehouse, part_bytes: int = PART_BYTES) -> StreamingQuery:
     """Append to ``LANDED_SUBMISSIONS``, cleaned, every record of an arriving archive that no earlier one had.
 
-    Unreadable archives and over-wide records are set aside, and do not stop the stream. Files without any bytes are
-    set aside by the first batch after a start, and by every hundredth.
+    Unreadable archives, empty files among them, and over-wide records are set aside, and do not stop the stream.
+    Earlier records are opened only where their Bloom filters say that a new one may be among them.
+
+    Spark's file source would keep all names in one process and pass over empty files. So at every trigger tasks list
+    the folder, and the files that ``LANDED_FILES`` lacks are worked off.
     """
-    batches = itertools.count()
-
-    def apply(arrived: DataFrame, run: Warehouse) -> None:
-        if not run.is_written(SET_ASIDE) and next(batches) % _BATCHES_PER_SWEEP == 0:
-            empty = Landing(run.spark, inbox.folder).empty_files()
-            unseen = empty.join(run.read_before_run(SET_ASIDE), "file_name", "left_anti")
-            arrived = arrived.unionByName(unseen, allowMissingColumns=True)
-        archives = Archives.unpack(arrived).kept()
-        records = checkpoint(distinct_records(archives.records).withColumn("digest", fingerprint(RAW_COLUMNS)))
-        earlier = narrow_to(run.read_before_run(LANDED_SUBMISSIONS).select("digest"), records, ["digest"])
-        new = clean(records.join(earlier, "digest", "left_anti"))
-        append_all(run, {LANDED_SUBMISSIONS: new, SET_ASIDE: archives.set_aside})
-
-    scan = inbox.reader(target.spark).format("binaryFile").schema(_FILE_SCHEMA).load(literal_path(inbox.folder))
-    return inbox.start("landing", scanned_files(scan, in_row_bytes), target, apply)
+
+    def sweep(_: DataFrame, __: Warehouse) -> None:
+        listed = Landing(target.spark, inbox.folder).listing()
+        for run, files in LANDED_FILES.batches(listed, target, inbox.files_per_batch):
+            archives = Archives.unpack(files, part_bytes=part_bytes)
+            records = checkpoint(distinct_records(archives.records).withColumn("digest", fingerprint(RAW_COLUMNS)))
+            new = clean(records.join(run.read_matching(LANDED_SUBMISSIONS, records), "digest", "left_anti"))
+            append_all(run, {LANDED_SUBMISSIONS: new, SET_ASIDE: archives.set_aside})
+            run.append(LANDED_FILES.table, files)
+
+    triggers = target.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return inbox.start("landing-sweeps", triggers, target, sweep)

@@ -2,46 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namesake.operators.companies import current_labels, extend_resolution
-from namesake.operators.joins import balanced_lookup, narrow_to
+from namesake.indexes.tokens import TokenIndex
+from namesake.operators.companies import current_labels, extend_resolution, links_of_new
+from namesake.operators.joins import balanced_lookup
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.runtime import checkpoint, run_together
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming.batches import Inbox, UpsertTable
-from namesake.tables import APPLICANT, LABELS, Table
+from namesake.tables import APPLICANT, LABELS
 
-LIVE_LABELS = UpsertTable(Table("live_company_labels", LABELS.columns, LABELS.key, LABELS.not_null), current_labels)
-# The distinct profiles of each batch. Matching these is as good as matching all earlier applicants.
-_PROFILES = Table("live_company_profiles", ("applicantid", "block", "name_tokens", "address_tokens"), APPLICANT.key)
+LIVE_LABELS = UpsertTable(replace(LABELS, name="live_company_labels", partitioned_by="applicantid"), current_labels)
 
 
 def keep_companies(inbox: Inbox, target: Warehouse, rule: MatchRule = GRAPH_RULE) -> StreamingQuery:
     """Match each batch of applicants with itself and all earlier ones, and update ``LIVE_LABELS``.
 
-    A batch writes the labels of its own applicants, and those of the earlier ones whose company it merges. Earlier
-    applicants are kept as tokens, and those outside the zones of the batch are dropped as they are read.
+    A batch writes the labels of its own applicants, and those of the earlier ones whose company it merges. It finds
+    earlier applicants through an index of their tokens, and scans all labels only if it does merge companies.
     """
 
     def apply(batch: DataFrame, run: Warehouse) -> None:
-        labels = run.read_before_run(LIVE_LABELS.table)
-        repeats = narrow_to(labels, batch, ["applicantid"])
-        arrived = checkpoint(batch.dropDuplicates(["applicantid"]).join(repeats, "applicantid", "left_anti"))
-        new = rule.within(lambda: F.to_json(F.struct(rule.gate().alias("zone")))).profile(arrived)
-        stored = narrow_to(run.read_before_run(_PROFILES), new.distinct.select("block").distinct(), ["block"])
-        extension = extend_resolution(new, stored.toDF(*new.rows.columns), labels)
-        # A retired label never comes back, so among all stored labels only current ones are found here.
-        old = labels.toDF("applicantid", "old_uapplicantid")
-        moved = balanced_lookup(old, extension.merges, "old_uapplicantid", "inner", salt_by=["applicantid"])
-        run_together(
-            run.spark,
-            partial(LIVE_LABELS.upsert, run, extension.labels.union(moved.select(*LABELS.columns))),
-            partial(run.append, _PROFILES, new.distinct.select(*new.rows.columns).toDF(*_PROFILES.columns)),
-        )
+        index, labels_of = TokenIndex(run, LIVE_LABELS.table.name, rule), partial(run.read_matching, LIVE_LABELS.table)
+        arrived = batch.dropDuplicates(["applicantid"]).join(labels_of(batch), "applicantid", "left_anti")
+        new = rule.profile(checkpoint(arrived))
+        links = links_of_new(new, index.near(new.distinct, rule.scoring))
+        changes, merges = extend_resolution(new, links, labels_of(links.selectExpr("id2 AS applicantid")))
+        if not merges.isEmpty():
+            # A retired label never comes back, so among all stored labels only current ones are found here.
+            old = run.read_before_run(LIVE_LABELS.table).toDF("applicantid", "old_uapplicantid")
+            moved = balanced_lookup(old, merges, "old_uapplicantid", "inner", salt_by=["applicantid"])
+            changes = changes.union(moved.select(*LABELS.columns))
+        run_together(run.spark, partial(LIVE_LABELS.upsert, run, changes), partial(index.add, new))
 
     return inbox.start("companies", inbox.rows(target.spark, APPLICANT), target, apply)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namesake.indexes.tokens import TokenIndex
 from namesake.operators.cleaning import clean
 from namesake.operators.joins import narrow_to, salted_lookup
-from namesake.operators.keys import get_or_create
+from namesake.operators.keys import Stored, applicant_keys
 from namesake.operators.matching import best_matches
 from namesake.operators.numbering import next_id
-from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.updates import latest_versions
 from namesake.runtime import run_together
 from namesake.sources.stores import append_all
@@ -85,8 +85,7 @@ def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
         accepted = new_deliveries(batch, run.read_before_run(KEYED_FEED)).accepted
         applicants = run.read_before_run(CREATED_APPLICANT)
         named = narrow_to(applicants, accepted, APPLICANT_COLUMNS)
-        start = next_id(applicants, "applicantid")
-        keys = get_or_create(accepted, named, APPLICANT_COLUMNS, "applicantid", "feedid", start)
+        keys = applicant_keys(accepted, Stored(lambda _: named, next_id(applicants, "applicantid")), "feedid")
         run.append(CREATED_APPLICANT, keys.where("is_new").withColumnRenamed("first_seen", "feedid"))
         stored = named.where("feedid IS NULL").selectExpr("applicantid", "applicantid AS stored_applicantid")
         run.append(KEYED_FEED, salted_lookup(accepted, keys.join(stored, "applicantid", "left"), APPLICANT_COLUMNS))
@@ -94,15 +93,13 @@ def key_applicants(inbox: Inbox, target: Warehouse) -> StreamingQuery:
     return inbox.start("applicant-keys", inbox.rows(target.spark, FEED), target, apply)
 
 
-def match_applicants(
-    inbox: Inbox, applicants: DataFrame, target: Warehouse, rule: MatchRule = GRAPH_RULE
-) -> StreamingQuery:
-    """Append valid deliveries to ``MATCHED_FEED``, each with the most similar of ``applicants`` that matches it."""
-    stored = rule.profile(applicants)
+def match_applicants(inbox: Inbox, applicants: TokenIndex, target: Warehouse) -> StreamingQuery:
+    """Append valid deliveries to ``MATCHED_FEED``, each with the most similar indexed applicant that matches it."""
 
     def apply(batch: DataFrame, run: Warehouse) -> None:
         accepted = new_deliveries(batch, run.read_before_run(MATCHED_FEED)).accepted
-        run.append(MATCHED_FEED, accepted.join(best_matches(accepted, "feedid", stored, rule), "feedid"))
+        matches = best_matches(accepted, "feedid", applicants.near, applicants.rule)
+        run.append(MATCHED_FEED, accepted.join(matches, "feedid"))
 
     return inbox.start("match-applicants", inbox.rows(target.spark, FEED), target, apply)
 

@@ -33,9 +33,13 @@ MAX_LENGTHS = {
 
 _ID_COLUMNS = (
     "applicantid", "applicantid1", "applicantid2", "stored_applicantid", "uapplicantid", "old_uapplicantid",
-    "contactid", "ucontactid", "companyid", "requestid", "feedid", "merged_feedid", "reviewid",
+    "contactid", "ucontactid", "companyid", "requestid", "feedid", "merged_feedid", "reviewid", "flat_applicantid",
+    "profileid", "token",
+)
+_COUNT_COLUMNS = (
+    "record_no", "copies", "versions", "entry_count", "row_count", "unknown_applicant_rows", "late_rows", "uses",
+    "length",
 )
-_COUNT_COLUMNS = ("record_no", "copies", "versions", "entry_count", "row_count", "unknown_applicant_rows", "late_rows")
 
 # A column has the same type in every table. Those not listed are text.
 _COLUMN_TYPES = {
@@ -45,10 +49,9 @@ _COLUMN_TYPES = {
     **dict.fromkeys(("arrived_at", "landed_at", "reviewed_at"), T.TimestampNTZType()),
     "member_no": T.IntegerType(),
     **dict.fromkeys(("value", "probability"), T.DoubleType()),
-    "content": T.BinaryType(),
+    **dict.fromkeys(("content", "row_digest"), T.BinaryType()),
     **dict.fromkeys(("reasons", "name_tokens", "address_tokens"), T.ArrayType(T.StringType())),
 }
-TYPED_COLUMNS = tuple(_COLUMN_TYPES)
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,9 @@ class Table:
         not_null: the columns beside the key that may not be null.
         parents: the tables it has foreign keys to. A foreign key is named like its parent's key.
         exported_as: its name in a Parquet export, where that differs.
-        raw: whether it holds records as they were published, with dates and flags still as text.
+        texts: the columns that hold text as it was published, whatever type their name has elsewhere.
+        partitioned_by: the column by whose hash a warehouse lays it out, for readers that want a few of its values.
+        filtered: whether each write also keeps a Bloom filter of those values.
     """
 
     name: str
@@ -70,7 +75,9 @@ class Table:
     not_null: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     exported_as: str | None = None
-    raw: bool = False
+    texts: tuple[str, ...] = ()
+    partitioned_by: str | None = None
+    filtered: bool = False
 
     @property
     def export_name(self) -> str:
@@ -91,7 +98,7 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        types = {name: kind for name, kind in _COLUMN_TYPES.items() if not (self.raw and name in RAW_COLUMNS)}
+        types = {name: kind for name, kind in _COLUMN_TYPES.items() if name not in self.texts}
         return T.StructType([
             T.StructField(name, types.get(name, T.StringType()), nullable=name not in self.required)
             for name in self.columns
@@ -122,8 +129,10 @@ _FILE_COLUMNS = ("file_name", "series", "landed_at", "content")
 ZIP_ARCHIVES = Table("zip_archives", _FILE_COLUMNS, key=("file_name",))
 TEXT_FILES = Table("text_files", _FILE_COLUMNS, key=("file_name",))
 SOURCE_GROUPS = Table("source_groups", ("group_name", "series"))
-RAW_SUBMISSIONS = Table("raw_submissions", RAW_COLUMNS, raw=True)
-FEED = Table("feed_submissions", ("feedid", "arrived_at", *RAW_COLUMNS), not_null=("feedid", "arrived_at"), raw=True)
+RAW_SUBMISSIONS = Table("raw_submissions", RAW_COLUMNS, texts=RAW_COLUMNS)
+FEED = Table(
+    "feed_submissions", ("feedid", "arrived_at", *RAW_COLUMNS), not_null=("feedid", "arrived_at"), texts=RAW_COLUMNS
+)
 
 # The normalised database.
 APPLICANT = Table(
@@ -160,8 +169,8 @@ PAIR_REVIEWS = Table(
 
 # What cleaning produces.
 SUBMISSIONS = Table("submissions", WIDE_COLUMNS)
-QUARANTINE = Table("quarantine", (*RAW_COLUMNS, "reasons"), raw=True)
-FEED_QUARANTINE = Table("feed_quarantine", (*FEED.columns, "reasons"), key=("feedid",), raw=True)
+QUARANTINE = Table("quarantine", (*RAW_COLUMNS, "reasons"), texts=RAW_COLUMNS)
+FEED_QUARANTINE = Table("feed_quarantine", (*FEED.columns, "reasons"), key=("feedid",), texts=RAW_COLUMNS)
 SET_ASIDE = Table("set_aside", ("file_name", "problem", "member_no", "record_no", "line"))
 
 # What company resolution publishes.

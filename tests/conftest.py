@@ -17,6 +17,10 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests add up the metrics of hundreds of stages, which Spark would forget too soon.
+        "spark.ui.retainedJobs": "100000",
+        "spark.ui.retainedStages": "100000",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +79,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession):
+    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        stage = inner.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """The job was stopped by a test."""
 
@@ -89,10 +107,10 @@ class StoppingWarehouse(Warehouse):
     stop_in: str = ""
     after_writes: int = 0
 
-    def _save(self, table: Table, rows: DataFrame, path: str) -> None:
+    def _save(self, table: Table, writer: DataFrameWriter, path: str) -> None:
         if table.name != self.stop_in or len(self.history(table)) < self.after_writes:
-            return super()._save(table, rows, path)
-        table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+            return super()._save(table, writer, path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         raise Stopped
 
 

@@ -10,7 +10,7 @@ from namesake.operators.cleaning import column_name
 from namesake.plans.read import read_archives, read_text_files
 from namesake.queries import submissions
 from namesake.sources import unzip
-from namesake.sources.archives import Archives
+from namesake.sources.archives import Archives, parts_of
 from namesake.sources.landing import Landing, series_of
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, SOURCE_GROUPS, TEXT_FILES, ZIP_ARCHIVES
 from tests import brute_force, samples
@@ -41,18 +41,30 @@ def test_archives_give_their_records_and_the_rest_is_set_aside(archives, warehou
 
 def test_large_archives_are_read_from_their_path_in_many_blocks(spark, tmp_path):
     files = samples.odd_archives()
-    landing = Landing(spark, samples.land(files, tmp_path), in_row_bytes=200)
-    records = Archives.unpack(landing.files(), block_chars=7).records
+    records = Archives.unpack(Landing(spark, samples.land(files, tmp_path)).files(), block_chars=7, part_bytes=1).records
     assert bag(records) == picked(brute_force.archive_records(files), RECORD_COLUMNS)
 
 
-@pytest.mark.parametrize("in_row_bytes", [10, 10**6], ids=["by path", "in a row"])
-def test_damage_is_judged_alike_at_every_size(spark, tmp_path, in_row_bytes):
+def test_the_members_of_one_archive_go_to_many_tasks_and_one_bad_checksum_removes_them_all(spark, tmp_path):
+    whole = samples.zipped(*(b"knumber\n" + b"K%03d\n" % member * 40 for member in range(12)), method=zipfile.ZIP_STORED)
+    # The corruption is made up: one byte of the eighth member is changed.
+    files = [samples.file("whole.zip", whole), samples.file("spoilt.zip", whole.replace(b"K007", b"X007", 1))]
+    landed = Landing(spark, samples.land(files, tmp_path)).files()
+    parts = parts_of(landed.where("file_name = 'whole.zip'"), 200).selectExpr("first_member", "spark_partition_id()")
+    firsts, tasks = zip(*parts.collect())
+    assert sorted(firsts) == list(range(12)) and len(set(tasks)) == spark.sparkContext.defaultParallelism
+    archives = Archives.unpack(landed, part_bytes=200)
+    assert bag(archives.records) == picked(brute_force.archive_records(files[:1]), RECORD_COLUMNS)
+    assert archives.set_aside.collect() == [("spoilt.zip", "unreadable", None, None, None)]
+
+
+@pytest.mark.parametrize("part_bytes", [10, 10**6], ids=["in parts", "whole"])
+def test_damage_is_judged_alike_at_every_size(spark, tmp_path, part_bytes):
     # The corruption is made up: bytes cut from the middle, and a bzip2 stream overwritten with zeros.
     plain, packed = (samples.zipped(samples.ODD_TEXT, method=how) for how in (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2))
     contents = {"gap": plain[:100] + plain[150:], "zeros": packed[:45] + bytes(40) + packed[85:], "fine": packed}
     folder = samples.land((samples.file(*named) for named in contents.items()), tmp_path)
-    statuses = Archives.unpack(Landing(spark, folder, in_row_bytes=in_row_bytes).files()).statuses
+    statuses = Archives.unpack(Landing(spark, folder).files(), part_bytes=part_bytes).statuses
     assert dict(statuses.collect()) == {"gap": "unreadable", "zeros": "unreadable", "fine": "loaded"}
 
 
@@ -71,11 +83,10 @@ def test_a_failing_storage_is_not_mistaken_for_a_damaged_archive(monkeypatch):
         unzipped(samples.zipped(samples.ODD_TEXT))
 
 
-def test_archives_too_large_to_hold_give_the_same_blocks(monkeypatch):
-    contents = [file["content"] for file in samples.odd_archives()]
-    held = list(map(unzipped, contents))
-    monkeypatch.setattr(unzip, "_HELD_BYTES", 0)
-    assert list(map(unzipped, contents)) == held
+def test_every_member_is_inflated_once(monkeypatch):
+    content, opened, open_member = samples.zipped(samples.ODD_TEXT, samples.MULTILINE_TEXT), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *given: opened.append(given) or open_member(*given))
+    assert {block["member_no"] for block in unzipped(content)} == {1, 2} and len(opened) == 2
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "8"])
@@ -110,16 +121,18 @@ def test_a_landing_folder_lists_only_the_chosen_series(spark, tmp_path):
     folder = samples.land(samples.odd_archives(), tmp_path)
     chosen = Landing(spark, folder, series_of("pre_1996")).files()
     assert chosen.select("file_name", "series").collect() == [("delivered_again.zip", "1976_1980")]
-    landing = Landing(spark, folder, series_of("pre_1996"))
-    narrowed = [landing.files(), landing.files(["delivered_again.zip"])]
-    # Were this file of another series opened now, the job would fail.
-    (tmp_path / "no_group" / "unlisted.zip").unlink()
-    assert [len(files.collect()) for files in narrowed] == [1, 1]
     assert Landing(spark, folder, series_of("approvals")).files().collect() == []
     with pytest.raises(ValueError, match="Unknown source group"):
         series_of("recent")
 
 
+def test_tasks_list_nested_and_empty_files_but_no_hidden_ones(spark, tmp_path):
+    for name, content in {"a/2025/x y+%.zip": b"12", "a/.partial": b"1", "_old/b.zip": b"1", "loose.zip": b""}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert bag(Landing(spark, str(tmp_path)).files().drop("path")) == bag([("x y+%.zip", "a", 2), ("loose.zip", None, 0)])
+
+
 def test_two_landed_files_may_not_share_a_name(spark, tmp_path):
     folder = samples.land([samples.file("a.zip", b"1", "last_month"), samples.file("a.zip", b"2")], tmp_path)
     with pytest.raises(ValueError, match="a.zip"):

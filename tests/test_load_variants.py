@@ -51,9 +51,10 @@ def test_unknown_date_formats_are_refused(spark, form):
         parse_date("text", [form])
 
 
-def test_unparsed_dates_are_counted_without_markers_and_blanks(spark):
+def test_unparsed_dates_are_counted_without_markers_blanks_and_repeated_records(spark):
     dates = ["soon", "soon", "2/30/2020", "N/A", " ", None, "2020-01-02"]
-    raw = frame(spark, RAW_SUBMISSIONS, [samples.raw_record("K", decisiondate=date) for date in dates])
+    records = [samples.raw_record(f"K{number}", decisiondate=date) for number, date in enumerate(dates)]
+    raw = frame(spark, RAW_SUBMISSIONS, records * 2)
     assert unparsed_dates(raw) == {"datereceived": 0, "decisiondate": 3}
 
 
@@ -82,7 +83,7 @@ def test_approvals_keep_every_further_column(warehouse, tmp_path):
     ]
     folder = landed(tmp_path / "landing", *texts, *texts, series="approvals")
     table = approvals.load_approvals(folder, "approvals", warehouse)
-    further = ("other_", "a.b `c`", "approvalnumber", "batchnote", "other_value", "other_zipcode")
+    further = ("other_", "a.b `c`", "approvalnumber", "batchnote", "value", "other_zipcode")
     assert table.columns == WIDE_COLUMNS + further
     found = approvals.in_fixed_layout(warehouse.read(table))
     assert bag(found.select("approvalnumber", "applicant", "zipcode", "other_fields")) == bag([
@@ -91,6 +92,8 @@ def test_approvals_keep_every_further_column(warehouse, tmp_path):
         (None, None, "1", ["=4", "a.b `c`=5", "value=three", "zipcode=2"]),
     ])
     assert warehouse.read(SET_ASIDE).count() == 2
+    with pytest.raises(ValueError, match="over 5 further columns"):
+        approvals.load_approvals(folder, "approvals", warehouse, max_columns=5)
 
 
 def test_a_late_older_delivery_does_not_undo_a_newer_one(spark, warehouse):
@@ -122,7 +125,8 @@ def test_a_refresh_keeps_stored_rows_and_ends_like_a_full_resolution(spark, odd_
     requests = published.requests_since(warehouse, old.total(), labels).collect()
     assert all(rows <= bag(warehouse.read(table)) for table, rows in before.items())
     assert sorted(row.requestid for row in requests) == list(range(1, len(requests) + 1))
-    assert sorted(row.knumber for row in requests if row.is_new) == sorted(row[0] for row in new.keys() - old.keys())
+    added = (row[0] for row in new.elements() if row not in old)
+    assert sorted(row.knumber for row in requests if row.is_new) == sorted(added)
 
     applicants = [row.asDict() for row in warehouse.read(APPLICANT).collect()]
     company = brute_force.GRAPH.labels(applicants)

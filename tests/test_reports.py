@@ -19,9 +19,17 @@ from tests.samples import applicant, borderline_applicants, random_applicants
 from tests.support import bag, frame
 
 
+def roommate(number: int, name: str = "HOT MEDICAL", **columns) -> dict:
+    """Shares its suite with one neighbour and its room with the other."""
+    return applicant(number, name, street2=f"SUITE S{number // 2} ROOM R{(number + 1) // 2}", **columns)
+
+
 def rows_with_twins() -> list[dict]:
-    """Crowds that differ in a word of their own: linked, unlinked, with copies, chained, and near each other."""
+    """Crowds that differ in rare words: linked, unlinked, with copies, chained, and near each other."""
     rows = random_applicants(60, seed=11)
+    rows += [roommate(number, state="ZU") for number in (3, *range(45))]
+    rows += [roommate(number, "HOT MEDICAL LABS WEST", state="ZU") for number in (*range(41, 86), 7, 20)]
+    rows += [applicant(0, "HOT MEDICAL", "S9 ROOM R9", state="ZU"), applicant(0, "COLD MEDICAL", "S4", state="ZU")]
     rows += [applicant(0, "HOT MEDICAL", street2=f"SUITE {suite}") for suite in (0, 0, 1, 1, 2, 2, *range(6, 14))]
     rows += [applicant(0, "HOT SURGICAL", street2=f"UNIT U{number}") for number in range(5)]
     rows += [applicant(0, f"BIG STAR R{ray} T{ray}", f"S{ray} 9 SUN RD", state="ZX") for ray in range(6)]
@@ -68,6 +76,12 @@ def test_a_crowd_of_near_copies_costs_one_comparison_and_two_links_a_row(spark):
     assert twins.thinned(links, 2).count() == 2999 + 2998
 
 
+def test_a_crowd_that_shares_rare_words_costs_one_comparison_and_a_correction_a_row(spark):
+    twins = Twins(GRAPH_RULE.profile(frame(spark, APPLICANT, map(roommate, range(3000)))).distinct, GRAPH_RULE.scoring)
+    corrections = ((number, number + 1, 0) for number in range(2999))
+    assert bag(twins.links().select("id1", "id2", "pairs")) == bag([(0, 0, 3000 * 2999 // 2), *corrections])
+
+
 def test_top_matches(applicants):
     expected = [
         (key, rank, *match)
@@ -124,13 +138,13 @@ def test_near_misses(spark, applicants):
     assert bag(diagnostics.near_misses(applicants, requests)) == bag(expected)
 
 
-def test_merge_paths(graph):
+def test_merge_paths(applicants):
     expected = []
     for key, company in COMPANY.items():
         hops = brute_force.distances(LINKS, company)
         nearer = [link for link in partners(LINKS, key).items() if hops[link[0]] < hops[key]]
         expected.append((key, company, hops[key], *min(nearer, default=(None, None))))
-    assert bag(diagnostics.merge_paths(graph)) == bag(expected)
+    assert bag(diagnostics.merge_paths(applicants)) == bag(expected)
 
 
 def test_bridge_matches(graph):

@@ -3,12 +3,15 @@
 import datetime
 import random
 import shutil
+import time
 from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from namesake.indexes.tokens import TokenIndex
+from namesake.operators.rules import GRAPH_RULE
 from namesake.sources.warehouse import Warehouse
 from namesake.streaming import archives, companies, feed
 from namesake.streaming.batches import Inbox
@@ -113,7 +116,8 @@ def test_applicant_keys(run_stream, warehouse, export, deliveries, accepted):
 
 
 def test_match_applicants(run_stream, warehouse, export, deliveries, accepted):
-    run_stream(partial(feed.match_applicants, applicants=export.read(APPLICANT)), FEED, deliveries, feed.MATCHED_FEED)
+    index = TokenIndex(warehouse, "stored").build(GRAPH_RULE.profile(export.read(APPLICANT)))
+    run_stream(partial(feed.match_applicants, applicants=index), FEED, deliveries, feed.MATCHED_FEED)
     probes = {2**60 + number: row for number, row in enumerate(accepted)}
     as_applicants = [{**row, "applicantid": key} for key, row in probes.items()]
     links = brute_force.GRAPH.links(stored(export.folder, APPLICANT) + as_applicants)
@@ -147,7 +151,7 @@ def test_companies(run_stream, warehouse):
 def test_landing_folder(warehouse, odd_folder, tmp_path):
     files = stored(odd_folder, ZIP_ARCHIVES)
     inbox = Inbox(samples.land(files[::2], tmp_path / "landing"))
-    archives.watch_landing(inbox, warehouse, in_row_bytes=2000).awaitTermination()
+    archives.watch_landing(inbox, warehouse, part_bytes=2000).awaitTermination()
     samples.land(files[1::2], tmp_path / "landing")
     with pytest.raises(StreamingQueryException, match="Stopped"):
         archives.watch_landing(inbox, stopping(warehouse, SET_ASIDE)).awaitTermination()
@@ -159,6 +163,26 @@ def test_landing_folder(warehouse, odd_folder, tmp_path):
     assert sorted(row.file_name for row in unreadable) == sorted(brute_force.unreadable(files))
 
 
+def test_a_running_stream_sets_an_empty_file_aside_and_reads_it_once_it_is_replaced(warehouse, tmp_path):
+    def land(name: str, content: bytes) -> None:
+        version, deadline = warehouse.version(archives.LANDED_FILES.table), time.monotonic() + 90
+        (folder / ".download").write_bytes(content)
+        (folder / ".download").replace(folder / name)
+        while warehouse.version(archives.LANDED_FILES.table) == version:
+            assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+
+    (folder := tmp_path / "landing").mkdir()
+    stream = archives.watch_landing(Inbox(str(folder), every="1 second"), warehouse)
+    try:
+        land("first.zip", samples.zipped(b"knumber\nK1"))
+        land("second.zip", b"")
+        land("second.zip", samples.zipped(b"knumber\nK1\nK2"))
+    finally:
+        stream.stop()
+    assert warehouse.read(SET_ASIDE).select("file_name", "problem").collect() == [("second.zip", "unreadable")]
+    assert bag(warehouse.read(archives.LANDED_SUBMISSIONS).select("knumber")) == bag([("K1",), ("K2",)])
+
+
 def test_an_upsert_table_is_compacted_now_and_then(spark, warehouse):
     labels = replace(companies.LIVE_LABELS, compact_after=2)
     for number, change in enumerate([(5, 5), (6, 6), (5, 2), (6, 2)]):
