@@ -25,6 +25,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The lowest bit of a fingerprint is no part of the hash. It marks a crowded block.
 _CROWDED = 1
 _FINGERPRINT_MASK = 0xFFFFFFFE
+_LOW_BITS = (1 << 21) - 1
 
 
 def find_hits(texts: DataFrame, block_words: int, buckets: int, chunk_bytes: int, crowd: int) -> DataFrame:
@@ -101,7 +102,10 @@ def _probe_bucket(probes: Probes, block_words: int) -> pa.Table:
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    distinct = ordered[run_starts(ordered)]
-    return distinct.take(np.searchsorted(distinct, values), mode="clip") == values
+    """A table of their low bits spares most values the binary search."""
+    distinct, table = ordered[run_starts(ordered)], np.zeros(_LOW_BITS + 1, bool)
+    table[distinct & _LOW_BITS] = True
+    found = table[values & _LOW_BITS]
+    possible = np.flatnonzero(found)
+    found[possible] = distinct[np.searchsorted(distinct, values[possible], side="right") - 1] == values[possible]
+    return found

@@ -17,7 +17,7 @@ from namesake.llm.personal_data import find_personal_data
 from namesake.llm.simhash import near_duplicate_groups
 from namesake.llm.spans import KINDS
 from namesake.llm.substrings import remove_repeats
-from namesake.llm.words import words_digest
+from namesake.llm.words import split_words, words_digest
 from namesake.runtime import write_out
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -97,7 +97,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words or more, and what is left?"""
     kept = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    words = mixing.word_count("text") + F.col("n_removed")
+    words = F.size(split_words("text")) + F.col("n_removed")
     return kept.select("doc_id", words.alias("n_words"), "n_removed", words_digest("text").alias("kept_sha256"))
 
 

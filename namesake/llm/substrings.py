@@ -1,23 +1,24 @@
 """Remove the passages that a corpus repeats word for word, and keep the first occurrence of each.
 
 1. Rolling windows probe an index of fixed blocks (:mod:`~namesake.llm.anchors`).
-2. The hits of one text that line up with one page of an earlier text are a *seed*. The words around a seed are sent
-   to that page and compared with it, which extends the hits to both sides for as long as the words are equal.
+2. The hits of one text that line up with one page of an earlier text are a *seed*. The words around it are fetched
+   from that page, and the hits are extended to both sides for as long as the words are equal.
 3. A hit is extended against the first occurrence of its block only, so a passage with a million copies costs a million
    comparisons and not their square. That occurrence may go on differently from two later ones that are equal. So the
-   few windows around a hit that no extension covers are checked against each other, by a 128-bit digest.
+   windows around a hit that no extension covers are checked against each other, by a 128-bit digest.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.types import IntegralType
 from namesake.llm.anchors import find_hits
 from namesake.llm.decisions import join_decisions, probe_index
 from namesake.llm.rows import pack, unpack
-from namesake.llm.tasks import map_rows
+from namesake.llm.tasks import chunks, map_rows, places_in, run_starts
 from namesake.llm.words import without_words
 from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.operators.numbering import ascending, number_rows
@@ -42,14 +43,14 @@ class Anchoring:
     """A repeat has at least ``min_words`` words. The other settings change only the cost.
 
     Attributes:
-        chunk_bytes: the text that a task hashes at a time.
+        chunk_bytes: the text that a task works on at a time.
         bucket_bytes: the text whose probes fill one bucket of the index.
         crowd: how often a block may occur in a chunk before it is salted.
         page_words: the stretch of a source that is fetched to extend a seed.
     """
 
     min_words: int = 20
-    chunk_bytes: int = 1 << 22
+    chunk_bytes: int = 1 << 21
     bucket_bytes: int = 1 << 23
     crowd: int = 16
     page_words: int = 256
@@ -85,7 +86,7 @@ def find_repeats(
     over, so repeats may overlap. Together they cover exactly what :func:`remove_repeats` removes.
     """
     corpus = _in_order(documents, id_column, text_column)
-    repeats = _repeats(corpus, anchoring)
+    repeats = _merge_overlaps(_repeats(corpus, anchoring), _ALIGNMENT)
     for name in ("id", "source") if corpus.is_renumbered else ():
         given = corpus.rows.select(F.col("id").alias(name), "given_id")
         repeats = salted_lookup(repeats, given, name).drop(name).withColumnRenamed("given_id", name)
@@ -124,7 +125,7 @@ def _in_order(documents: DataFrame, id_column: str, text_column: str) -> _Corpus
 
 
 def _repeats(corpus: _Corpus, anchoring: Anchoring) -> DataFrame:
-    """``start`` and ``end`` of the maximal repeats of each alignment."""
+    """The alignment, ``start`` and ``end`` of all repeats, in pieces that overlap."""
     texts = corpus.rows.select("id", "text")
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(corpus.text_bytes / anchoring.bucket_bytes))
     hits = find_hits(texts, anchoring.block_words, buckets, anchoring.chunk_bytes, anchoring.crowd)
@@ -132,19 +133,24 @@ def _repeats(corpus: _Corpus, anchoring: Anchoring) -> DataFrame:
     seeds = write_out(aligned.groupBy(*_ALIGNMENT, "page").agg(*anchoring.around(F.min("place"), F.max("place"))))
     extended = write_out(_extend_seeds(seeds, texts, anchoring))
     found = extended.where("digest IS NULL").drop("digest")
-    return _merge_overlaps(found.unionByName(_check_windows(extended.where("digest IS NOT NULL"))), _ALIGNMENT)
+    return found.unionByName(_check_windows(extended.where("digest IS NOT NULL")))
 
 
 def _extend_seeds(seeds: DataFrame, texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The repeats that the seeds grow into, and with a ``digest`` the windows around them that stay undecided."""
     top = F.col("page") * anchoring.page_words
     wanted = seeds.select(F.col("source").alias("id"), "page", *anchoring.around(top, top + anchoring.page_words - 1))
-    pages = _with_words(wanted, texts).selectExpr("id AS source", "page", "start AS page_start", "words AS page_words")
-    faced = lookup(_with_words(seeds, texts), pages, _PAGE, "inner", hot_keys(seeds, _PAGE), ["id", "start"], "merge")
-    return map_rows(
-        faced.select(*_ALIGNMENT, "start", "words", "page_start", "page_words"),
-        partial(_extend, min_words=anchoring.min_words),
-        "id long, source long, shift long, start long, end long, digest binary",
+    pages = map_rows(_with_lists(texts, wanted, "inner"), _cut_pages, "source long, page long, top long, words binary")
+    paged = lookup(seeds, pages, _PAGE, "inner", hot_keys(seeds, _PAGE), ["id", "start"], "merge")
+    # Every word of a page follows a blank.
+    up_to = "binary(substring_index(string(words), ' ', int(greatest({} + shift - top, 0)) + 1))".format
+    excerpt = f"substring({up_to('end')}, length({up_to('start')}) + 2)"
+    facing = f"IF(source = id AND shift = 0, X'', {excerpt}) AS facing"
+    lists = paged.groupBy("id").agg(F.expr(f"collect_list(struct(source, shift, start, end, {facing})) AS seeds"))
+    seeded = join_decisions(texts, write_out(seeds.select("id").distinct()), "id", "left_semi")
+    return seeded.join(lists.hint("merge"), "id").mapInArrow(
+        partial(_extend, min_words=anchoring.min_words, chunk_bytes=anchoring.chunk_bytes),
+        "id long, start long, end long, source long, shift long, digest binary",
     )
 
 
@@ -166,41 +172,73 @@ def _merge_overlaps(stretches: DataFrame, within: list[str]) -> DataFrame:
 
 
 def _with_lists(rows: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
-    """``rows`` with their distinct ``stretches`` as ``listed``. A text has at most two for each of its words."""
+    """``rows`` with their distinct ``stretches`` as ``listed``. A text has no more of them than words."""
     entry = F.struct(*stretches.drop("id").columns)
     lists = write_out(stretches.groupBy("id").agg(F.collect_set(entry).alias("listed")))
     return join_decisions(rows, lists, "id", how, size=lists.agg(F.sum(F.size("listed"))).first()[0] or 0)
 
 
-def _with_words(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to each of ``stretches`` the ``words`` of its text from ``start`` up to ``end``."""
-    schema = ", ".join(f"{name} long" for name in stretches.columns) + ", words binary"
-    return map_rows(_with_lists(texts, stretches, "inner"), _excerpts, schema)
-
-
 @runs_in_tasks
-def _excerpts(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for own_id, text, stretches in rows:
+def _cut_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for source, text, pages in rows:
         words = text.split()
-        for stretch in stretches:
-            yield own_id, *stretch.values(), b" ".join(words[stretch["start"]:stretch["end"]])
-
-
-def _extend(seeds: Iterator[tuple], min_words: int) -> Iterator[tuple]:
-    for own_id, source, shift, start, excerpt, page_start, page in seeds:
-        words, skipped = excerpt.split(), start + shift - page_start
-        facing = [] if (source, shift) == (own_id, 0) else [None] * -skipped + page.split()[max(skipped, 0):]
-        pairs = zip(words, itertools.chain(facing, itertools.repeat(None)))
-        differences = [place for place, (own, other) in enumerate(pairs) if own != other]
-        undecided, decided = [], 0
-        for before, end in itertools.pairwise([-1, *differences, len(words)]):
-            if end - before > min_words:
-                yield own_id, source, shift, start + before + 1, start + end, None
-                undecided += range(decided, before + 1)
-                decided = end - min_words + 1
-        for place in (*undecided, *range(decided, len(words) - min_words + 1)):
-            digest = xxhash.xxh3_128_digest(b" ".join(words[place:place + min_words]))
-            yield own_id, None, None, start + place, start + place + min_words, digest
+        for page in pages:
+            yield source, page["page"], page["start"], b" " + b" ".join(words[page["start"]:page["end"]])
+
+
+def _extend(batches: Iterator[pa.RecordBatch], min_words: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The texts of a chunk are laid end to end. A text's ``origin`` is the number of its first word there."""
+    for chunk in (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes)):
+        texts = pa.array((b" ".join(text.as_py().split()) for text in chunk["text"]), pa.binary())
+        words, seeds = pc.split_pattern(texts, " "), chunk["seeds"].flatten()
+        origins, owners = words.offsets.to_numpy(), np.repeat(np.arange(len(chunk)), chunk["seeds"].value_lengths())
+        starts = origins[owners] + seeds.field("start").to_numpy()
+        ends = np.minimum(origins[owners] + seeds.field("end").to_numpy(), origins[owners + 1])
+
+        # A source has no words to face those before its own start.
+        faced = np.maximum(starts, origins[owners] - seeds.field("shift").to_numpy())
+        grown, firsts, lengths = _equal_stretches(words.values, faced, ends, seeds.field("facing"), min_words)
+        alignments = {name: seeds.field(name).take(grown) for name in ("source", "shift")}
+        yield _stretches(chunk["id"], origins, firsts, lengths, **alignments)
+
+        near_hits = _covered(starts, ends - min_words + 1, origins[-1])
+        undecided = np.flatnonzero(near_hits & ~_covered(firsts, firsts + lengths - min_words + 1, origins[-1]))
+        content = b" ".join(texts.to_pylist())
+        offsets = np.append(0, np.cumsum(pc.binary_length(words.values).to_numpy() + 1))
+        windows = zip(offsets[undecided].tolist(), offsets[undecided + min_words].tolist())
+        digests = pa.array([xxhash.xxh3_128_digest(content[start:end - 1]) for start, end in windows], pa.binary())
+        yield _stretches(chunk["id"], origins, undecided, min_words, digest=digests)
+
+
+def _equal_stretches(
+    words: pa.Array, starts: np.ndarray, ends: np.ndarray, facing: pa.Array, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seed, start and length wherever ``min_words`` or more ``words`` in a row equal those ``facing`` them."""
+    others = pc.split_pattern(facing, " ")
+    sizes = np.minimum(ends - starts, others.value_lengths().to_numpy())
+    seeds, steps = np.repeat(np.arange(len(sizes)), sizes), places_in(sizes)
+    places = starts[seeds] + steps
+    equal = pc.equal(words.take(places), others.values.take(others.offsets.to_numpy()[seeds] + steps))
+    equal = equal.to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero(run_starts(equal) | (steps == 0))
+    lengths = np.diff(firsts, append=len(equal))
+    is_repeat = equal[firsts] & (lengths >= min_words)
+    return seeds[firsts[is_repeat]], places[firsts[is_repeat]], lengths[is_repeat]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    reach = np.zeros(size, np.int64)
+    np.maximum.at(reach, starts, ends)
+    return np.maximum.accumulate(reach) > np.arange(size)
+
+
+def _stretches(
+    ids: pa.Array, origins: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int, **known: pa.Array
+) -> pa.RecordBatch:
+    owners = np.searchsorted(origins, firsts, side="right") - 1
+    starts, types = firsts - origins[owners], {"source": pa.int64(), "shift": pa.int64(), "digest": pa.binary()}
+    unknown = {name: pa.nulls(len(firsts), kind) for name, kind in types.items()}
+    return pa.record_batch({"id": ids.take(owners), "start": starts, "end": starts + lengths} | unknown | known)
 
 
 def _cut_out(text: Column, cuts: Column) -> Column:
