@@ -7,6 +7,7 @@ dropped before anything is stored. A word that starts a third of all records sim
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import string
 from collections.abc import Iterator
@@ -15,11 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.tasks import chunks
-from namesake.runtime import runs_in_tasks
+from namesake.llm.rows import indexes
+from namesake.llm.tasks import chunks, run_starts
+from namesake.runtime import runs_in_tasks, shuffle_partitions
 
 # The characters that no phrase reaches across.
 PHRASE_BREAKS = ".,;:!?\n\v\f\r"
@@ -29,6 +32,10 @@ _NORMAL_FORM = bytes.maketrans(
     f"{string.ascii_lowercase} ".encode() + b"\n" * len(PHRASE_BREAKS),
 )
 _CHUNK_BYTES = 1 << 22
+_BLOCK_RECORDS = 1024
+# The borders between the ranges of the sort come from a bounded sample of excerpts. They change only the balance.
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 64, 1_000_000
+_EXCERPT_BYTES, _BYTES_PER_EXCERPT = 96, 4096
 
 
 def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -36,10 +43,15 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
 
     ``texts`` has ``lang`` and ``text``, neither of them null. The phrase of no words counts all words of its language.
     """
-    runs = texts.select("lang", F.col("text").cast("binary")).mapInArrow(
-        partial(_sorted_runs, max_words=max_words), "lang string, record binary, count long"
+    texts, ranges = texts.select("lang", F.col("text").cast("binary")), shuffle_partitions(texts.sparkSession)
+    borders = texts.sparkSession.sparkContext.broadcast(_range_borders(texts, ranges))
+    runs = texts.mapInArrow(
+        partial(_sorted_runs, max_words=max_words, borders=borders),
+        "range int, lang string, records array<binary>, counts array<long>",
     )
-    counted = runs.orderBy("lang", "record").mapInArrow(
+    records = runs.repartitionById(ranges, "range").selectExpr("*", "posexplode(records) AS (place, record)")
+    merged = records.selectExpr("lang", "record", "counts[place] AS count").sortWithinPartitions("lang", "record")
+    counted = merged.mapInArrow(
         partial(_count_beginnings, max_words=max_words, min_count=min_count),
         "lang string, record binary, length long, count long",
     )
@@ -47,22 +59,45 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     return counted.groupBy("lang", words).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
+def _range_borders(texts: DataFrame, ranges: int) -> list[tuple[str, bytes]]:
+    """Spark's own sampling would make all records a second time."""
+    phase = F.pmod(F.hash("text"), F.lit(_BYTES_PER_EXCERPT))
+    starts = indexes(F.length("text") - phase, _BYTES_PER_EXCERPT)
+    excerpts = F.transform(starts, lambda start: F.substr("text", phase + start + 1, F.lit(_EXCERPT_BYTES)))
+    drawn = texts.select("lang", F.explode(excerpts).alias("excerpt")).orderBy(F.xxhash64("excerpt"))
+    sample = drawn.limit(min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)).collect()
+    keys = sorted((lang, b" ".join(bytes(excerpt).translate(_NORMAL_FORM).split()[1:])) for lang, excerpt in sample)
+    return sorted({keys[len(keys) * number // ranges] for number in range(1, ranges) if keys})
+
+
 @runs_in_tasks
-def _sorted_runs(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
-    """The records of a chunk at a time, sorted and with equal ones added up, which halves what is shuffled."""
+def _sorted_runs(batches: Iterator[pa.RecordBatch], max_words: int, borders: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order = pc.sort_indices(batch["lang"])
         starts = np.flatnonzero(_changes(batch["lang"].take(order)))
         for start, end in itertools.pairwise([*starts, len(batch)]):
-            lang, texts = batch["lang"][order[start].as_py()], batch["text"].take(order[start:end])
+            lang, texts = batch["lang"][order[start].as_py()].as_py(), batch["text"].take(order[start:end])
             for part in chunks(texts, _CHUNK_BYTES):
-                records = _records(b"\n".join(texts[part].to_pylist()), max_words).sort()
-                firsts = np.flatnonzero(_changes(records))
-                yield pa.record_batch({
-                    "lang": pa.repeat(lang, len(firsts)),
-                    "record": records.take(firsts),
-                    "count": np.diff(firsts, append=len(records)),
-                })
+                yield _in_blocks(lang, _records(b"\n".join(texts[part].to_pylist()), max_words), borders.value)
+
+
+def _in_blocks(lang: str, records: pa.Array, borders: list[tuple[str, bytes]]) -> pa.RecordBatch:
+    """Sort ``records``, add up equal ones, and cut them into blocks that each lie within one range."""
+    first, last = (bisect.bisect(borders, (name,)) for name in (lang, f"{lang}\0"))
+    own_borders = pa.array([key for _, key in borders[first:last]], pa.binary())
+    order = pc.sort_indices(pa.concat_arrays([records, own_borders])).to_numpy()
+    is_record = order < len(records)
+    records = records.take(order[is_record])
+    distinct = np.flatnonzero(_changes(records))
+    ranges = (first + np.cumsum(~is_record))[is_record][distinct]
+    opens = np.flatnonzero(run_starts(ranges) | (np.arange(len(ranges)) % _BLOCK_RECORDS == 0))
+    offsets = np.append(opens, len(ranges)).astype(np.int32)
+    return pa.record_batch({
+        "range": ranges[opens].astype(np.int32),
+        "lang": pa.repeat(lang, len(opens)),
+        "records": pa.ListArray.from_arrays(offsets, records.take(distinct)),
+        "counts": pa.ListArray.from_arrays(offsets, np.diff(distinct, append=len(records))),
+    })
 
 
 def _records(text: bytes, max_words: int) -> pa.Array:
