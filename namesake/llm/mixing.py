@@ -48,7 +48,7 @@ def plan_mix(
     size: Column | str,
     budget: float = 1.0,
     max_repeats: float = 3.0,
-    seeds: Sequence[int] = range(16),
+    seed: int = 0,
     key_columns: Sequence[str] = ("doc_id",),
     source_column: str = "source",
 ) -> DataFrame:
@@ -57,22 +57,23 @@ def plan_mix(
     ``size`` is any count of tokens, such as :func:`word_count`. The sources share ``budget`` times all tokens by
     weight. No target exceeds ``max_repeats`` times its source's size; the others share what is cut off, and what none
     can take is left out. At the rate target / size, a document gets floor(rate) copies, and one more with the
-    probability of the fraction, drawn from a hash of a seed and ``key_columns``. So reruns and redone tasks agree.
+    probability of the fraction, drawn from a hash of ``seed`` and ``key_columns``. So reruns and redone tasks agree.
 
-    By chance alone, a small source with a few long documents can miss its target by half. Each source therefore draws
-    with that one of ``seeds`` which brings it nearest, the first among equals. Give one seed for independent draws.
+    The draws are independent and know nothing of sizes, so long and short documents have the same chance. A source
+    meets its target on average, and misses it by about the root of the sum of its documents' squared sizes at most.
 
     A null or negative size or weight counts as zero, and a source without size or weight gets no copies. Null is a
-    source like any other. Repeated rows all count; rows of one source that are equal in their keys draw alike.
+    source like any other. Repeated rows all count; rows of one source that are equal in their keys draw alike. Texts
+    of any length are only counted, and an empty table gives an empty one. Columns other than the four added stay.
     """
     tokens = F.greatest(size, F.lit(0)).cast("long")
     packed = pack(documents, source=source_column, size=tokens, key=F.xxhash64(*key_columns))
-    sized = write_out(packed.drop("row"))
-    sources = write_out(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = write_out(packed.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighed = write_out(weigh(sources).withColumn("weight", F.greatest("weight", F.lit(0.0))))
-    rates = write_out(_with_seeds(_with_rates(weighed, budget, max_repeats), sized, seeds))
-    rated = balanced_lookup(packed, rates, "source", salt_by=["key"])
-    return unpack(rated, size="size", source_size="source_size", target="target", copies=_copies(F.col("seed")))
+    rated = balanced_lookup(packed, write_out(_with_rates(weighed, budget, max_repeats)), "source", salt_by=["key"])
+    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed).cast("long")), 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
+    copies = F.floor("rate").cast("int") + (draw < F.col("rate") - F.floor("rate")).cast("int")
+    return unpack(rated, size="size", source_size="source_size", target="target", copies=copies)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
@@ -80,23 +81,6 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return planned.withColumn("copy", F.explode(indexes(F.col("copies"))))
 
 
-def _copies(seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64("key", seed), 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
-    return F.floor("rate").cast("int") + (draw < F.col("rate") - F.floor("rate")).cast("int")
-
-
-def _with_seeds(rates: DataFrame, sized: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Add each source's best ``seed``. All are tried in one pass over the sizes."""
-
-    def outcome(place: int, seed: Column) -> Column:
-        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
-        return F.struct(miss.alias("miss"), F.lit(place).alias("place"), seed.alias("seed"))
-
-    outcomes = F.array(*(outcome(place, F.lit(seed).cast("long")) for place, seed in enumerate(seeds)))
-    rated = balanced_lookup(sized, rates, "source", salt_by=["key"])
-    return rated.groupBy(*rates.columns).agg(F.array_min(outcomes)["seed"].alias("seed"))
-
-
 def _with_rates(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
     """Each ``source`` with its ``source_size``, ``target`` and ``rate``."""
     size, weight = F.col("source_size"), F.col("weight")

@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from namesake.llm import queries
@@ -28,6 +29,14 @@ def plain_targets(sizes: Counter) -> dict:
     return {source: float(target) for source, target in targets.items()}
 
 
+def plain_copies(doc_id: int, rate: float) -> int:
+    def mixed_in(number: int, seed: int) -> int:
+        return xxhash.xxh64_intdigest(number.to_bytes(8, "little"), seed)
+
+    draw = mixed_in(0, mixed_in(mixed_in(doc_id, 42), 42))
+    return math.floor(rate) + ((draw >> 11) / 2**53 < rate % 1)
+
+
 def test_what_full_sources_cannot_take_is_shared_out_again(spark, either_join):
     sizes = Counter({"B": 1, "a": 40, "b": 0, "é": 190, "\uffff": 700, "😀": 300, None: 150, "": 30})
     rows = frame(spark, SIZED, [(number, *source) for number, source in enumerate(sizes.items())])
@@ -44,7 +53,13 @@ def test_each_document_gets_the_floor_of_its_rate_and_a_seeded_draw_for_the_rest
     assert counts == pytest.approx({("up", 0): 10_000, ("up", 1): 10_000, ("up", 2): 2500, ("down", 0): 7500}, abs=200)
     assert counts["up", 1] == 10_000
     assert bag(emit_copies(plan_mix(rows.repartition(7), weigh, "tokens"))) == bag(mix)
-    assert bag(emit_copies(plan_mix(rows, weigh, "tokens", seeds=[99]))) != bag(mix)
+    assert bag(emit_copies(plan_mix(rows, weigh, "tokens", seed=99))) != bag(mix)
+
+
+def test_a_long_document_has_the_same_chance_as_a_short_one(spark):
+    rows = spark.range(42_000).selectExpr("id AS doc_id", "id DIV 21 AS source", "IF(id % 21 = 0, 2000, 50) AS tokens")
+    mix = emit_copies(plan_mix(rows, weights_by_name({}, default=1), "tokens", budget=0.2))
+    assert dict(mix.groupBy("tokens").count().collect()) == pytest.approx({2000: 400, 50: 8000}, rel=0.14)
 
 
 def test_odd_rows_and_a_budget_that_cannot_be_met(spark):
@@ -69,10 +84,10 @@ def test_the_report_on_the_given_documents(spark, data_dir):
     sizes, taken, spread = Counter(), Counter(), Counter()
     for row in found:
         rate = row.target / row.source_size
-        assert row.taken in (math.floor(rate) * row.size, math.ceil(rate) * row.size) and row.taken <= 3 * row.size
+        assert row.taken == plain_copies(row.doc_id, rate) * row.size <= 3 * row.size
         sizes[row.source] += row.size
         taken[row.source] += row.taken
         spread[row.source] += row.size**2 * (rate % 1) * (1 - rate % 1)
     targets = plain_targets(sizes)
     assert {row.source: row.target for row in found} == pytest.approx(targets)
-    assert all(abs(taken[source] - target) <= math.sqrt(spread[source]) for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 4 * math.sqrt(spread[source]) for source, target in targets.items())
