@@ -13,6 +13,8 @@ from namesake.runtime import write_out
 _BLANKS = " \t\r\v\f"
 # The most repeated lines of one host that each of its pages is searched for directly.
 _LISTED_LINES = 1000
+# A page is a near copy if this share of its characters, and at least this many, are in lines that another page has too.
+NEAR_COPY_PERCENT, NEAR_COPY_CHARS = 80, 200
 
 
 def remove_boilerplate(
@@ -31,14 +33,21 @@ def remove_boilerplate(
     of lines removed is added as ``count_column``, unless that is None.
 
     Rows of a host with exactly the same text count as one page, so that copies do not turn their own content into
-    boilerplate. They all stay, and lose the same lines. A null or empty text is a page too, and stays as it is.
-    Null is a host like any other. A line counts once per page, and a page that loses all its lines keeps an empty text.
+    boilerplate. For the same reason the near copies of a host together count as one page, and as one holder of each of
+    their lines. Copies all stay, and lose the same lines as any other page.
+
+    A null or empty text is a page too, and stays as it is. Null is a host like any other. A line counts once per page,
+    and a page that loses all its lines keeps an empty text. Pages may have any length, an empty table gives an empty
+    one, and other columns pass through.
 
     Only hashes are shuffled to find copies and to count lines. Texts stay where they are if the repeated lines are
     few enough to broadcast. Otherwise the pages that may lose a line are shuffled at most once.
     """
     key = row_key(id_column, host_column, text_column)
-    packed = pack(pages, row_key=key, host=F.xxhash64(host_column), lines=F.transform(_lines(text_column), _line_hash))
+    trimmed = F.transform(_lines(text_column), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    held = F.transform(F.array_distinct(trimmed), lambda own: F.struct(F.xxhash64(own), F.length(own).alias("chars")))
+    packed = pack(pages, row_key=key, host=F.xxhash64(host_column), lines=hashes, held=held)
     hashed = write_out(packed.drop("row"))
     repeated = _repeated_lines(hashed, max_ratio, min_pages)
     total, longest = repeated.groupBy("host").count().agg(F.sum("count"), F.max("count")).first()
@@ -53,14 +62,35 @@ def remove_boilerplate(
 
 
 def _repeated_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    pages = hashed.select("host", "row_key.content_hash", "lines").dropDuplicates(["host", "content_hash"])
-    lines = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
-    counted = write_out(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages))
-    totals = write_out(pages.groupBy("host").agg(F.count("*").alias("pages")))
-    shares = balanced_lookup(counted, totals, "host", "inner", salt_by=["line"])
+    pages = hashed.select("host", "row_key.content_hash", "held").dropDuplicates(["host", "content_hash"])
+    pages = write_out(pages.selectExpr("*", "aggregate(held.chars, 0L, (sum, chars) -> sum + chars) AS page_chars"))
+    lines = pages.selectExpr("host", "content_hash", "page_chars", "inline(held) AS (line, chars)").where("chars > 0")
+    shared = write_out(lines.groupBy("host", "line").count().where(F.col("count") >= min(2, min_pages)))
+    copies = write_out(_near_copies(lines, shared.where("count > 1")))
+
+    copied_lines = copies.select("host", F.explode("lines").alias("line"))
+    counted = _as_one(shared.where(F.col("count") >= min_pages), copied_lines).where(F.col("count") >= min_pages)
+    totals = _as_one(pages.groupBy("host").count(), copies.select("host")).withColumnRenamed("count", "pages")
+    shares = balanced_lookup(write_out(counted), write_out(totals), "host", "inner", salt_by=["line"])
     return write_out(shares.where(F.col("count") / F.col("pages") > max_ratio).select("host", "line"))
 
 
+def _near_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``host`` and shared ``lines`` of each page that has hardly anything of its own."""
+    site_line = F.xxhash64("host", "line").alias("site_line")
+    held = probe_index(lines.select("*", site_line), shared.select(site_line), "site_line", salt_by=["content_hash"])
+    pages = held.groupBy("host", "content_hash", "page_chars").agg(
+        F.sum("chars").alias("chars"), F.collect_list("line").alias("lines")
+    )
+    return pages.where(f"chars >= {NEAR_COPY_CHARS} AND 100 * chars >= {NEAR_COPY_PERCENT} * page_chars")
+
+
+def _as_one(counts: DataFrame, copies: DataFrame) -> DataFrame:
+    """``counts`` of pages, less all but one of the ``copies`` with the same key."""
+    surplus = copies.groupBy(*copies.columns).agg((1 - F.count("*")).alias("count"))
+    return counts.union(surplus).groupBy(*copies.columns).agg(F.sum("count").alias("count"))
+
+
 def _cut_by_lists(packed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``cut``, the places of the lines to remove, from a broadcast list for each host."""
 
@@ -88,11 +118,6 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _line_hash(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(_BLANKS))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
-
-
 def _without(text: Column, places: Column) -> Column:
     def rest(lines: Column) -> Column:
         return F.transform(F.array_except(indexes(F.size(lines)), places), lambda place: lines[place])

@@ -12,11 +12,18 @@ from namesake.llm.decisions import join_decisions
 from namesake.llm.rows import indexes, let
 from namesake.operators.joins import balanced_lookup
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+# Plain capitals come first only because Java matches them much faster.
+_WORD = rf"(?:[A-Z]++|[{_LETTER}&&[^{_UNSPACED}]])++|[{_LETTER}]"
 
 
 def words(text: Column | str) -> Column:
-    """The runs of letters and digits in a text. They are upper-cased, which unlike lower case makes ß equal SS."""
+    """The runs of letters and digits in a text. They are upper-cased, which unlike lower case makes ß equal SS.
+
+    In scripts that are written without spaces, each character is a word.
+    """
     return F.regexp_extract_all(F.upper(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
@@ -50,7 +57,8 @@ def verify(
 
     ``documents`` has ``row_key``, ``id`` and ``text``. ``passages`` has ``passage`` and its distinct ``shingles``, of
     one of ``widths`` words each. ``candidates`` is a stored table of ``row_key`` and ``passage``. The result adds
-    ``id``, ``containment`` and the passage's other columns. Shingles are compared as text, not by their hashes.
+    ``id``, ``containment``, the hashes of the shingles ``found``, and the passage's other columns. Shingles are
+    compared as text, not by their hashes.
 
     A candidate's text is cut into shingles once, and only those that may be in some passage are shuffled to meet the
     wanted ones. So a document that holds a whole benchmark costs as much as its words do, spread over all tasks.
@@ -65,5 +73,7 @@ def verify(
     found = known.possible_hits(suspects.select("row_key", "id", F.explode(cut).alias("shingle")), "shingle")
 
     shared = wanted.join(found.dropDuplicates(["row_key", "shingle"]).hint("merge"), ["row_key", "shingle"])
-    counted = shared.groupBy(*shared.drop("shingle").columns).agg((F.count("*") / F.col("size")).alias("containment"))
+    counted = shared.groupBy(*shared.drop("shingle").columns).agg(
+        (F.count("*") / F.col("size")).alias("containment"), F.collect_list(F.xxhash64("shingle")).alias("found")
+    )
     return counted.where(F.col("containment") >= threshold).drop("size")

@@ -59,6 +59,7 @@ def find_contamination(
 
     Case and punctuation are ignored. An item shorter than a shingle must occur as a whole phrase. Null texts and
     texts without words match nothing. Null ids are reported as they are, and repeated rows of either table once.
+    Texts of any length are searched whole. If either table is empty, so is the result. Other columns are ignored.
     """
     found = _matches(documents, items, overlap, id_column, text_column)
     return found.select(F.col("id").alias(id_column), "item_id", "containment")
@@ -71,8 +72,12 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, with all their columns, repeats included."""
-    leaked = write_out(_matches(documents, items, overlap, id_column, text_column).select("row_key").distinct())
+    """The rows in which :func:`find_contamination` finds nothing, with all their columns, repeats included.
+
+    An item shorter than a shingle drops no row, since so few words meet by chance. Such matches are only reported.
+    """
+    telling = items.where(F.size(words("text")) >= overlap.shingle_words)
+    leaked = write_out(_matches(documents, telling, overlap, id_column, text_column).select("row_key").distinct())
     packed = pack(documents, row_key=row_key(id_column, text_column))
     return unpack(join_decisions(packed, leaked, "row_key", "left_anti"))
 

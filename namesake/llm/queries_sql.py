@@ -1,12 +1,16 @@
 """DuckDB SQL for the corpus reports that it can state."""
 
-BENCHMARK_LEAKS = r"""
+_WORDS = r"""regexp_extract_all(regexp_replace(upper(replace(text, 'ß', 'ss')),
+    '[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}'
+    || '\x{20000}-\x{3FFFF}]', ' \0 ', 'g'), '[\p{L}\p{M}\p{N}]+')"""
+
+BENCHMARK_LEAKS = f"""
     WITH items AS (
-        SELECT item_id, regexp_extract_all(upper(replace(text, 'ß', 'ss')), '[\p{L}\p{M}\p{N}]+') AS words,
+        SELECT item_id, {_WORDS} AS words,
             least(len(words), 5) AS width
         FROM benchmark WHERE width > 0),
     texts AS (
-        SELECT doc_id, regexp_extract_all(upper(replace(text, 'ß', 'ss')), '[\p{L}\p{M}\p{N}]+') AS words
+        SELECT doc_id, {_WORDS} AS words
         FROM documents),
     wanted AS (
         SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM (
@@ -21,16 +25,23 @@ BENCHMARK_LEAKS = r"""
     GROUP BY doc_id, item_id, size HAVING containment >= 0.8::DOUBLE"""
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
-    WITH paged AS (SELECT *, dense_rank() OVER (PARTITION BY source ORDER BY text) AS page FROM documents),
+    WITH paged AS (SELECT *, dense_rank() OVER (ORDER BY source, text) AS page FROM documents),
     lines AS (
-        SELECT doc_id, source, page, pages, place, line,
+        SELECT doc_id, source, page, place, line,
             regexp_replace(line, '^[ \t\r\v\f]+|[ \t\r\v\f]+$', '', 'g') AS trimmed
-        FROM (SELECT *, max(page) OVER (PARTITION BY source) AS pages FROM paged),
-            unnest(string_split(text, chr(10))) WITH ORDINALITY AS numbered(line, place)),
+        FROM paged, unnest(string_split(text, chr(10))) WITH ORDINALITY AS numbered(line, place)),
+    near_copies AS (
+        SELECT page FROM (
+            SELECT page, length(trimmed) AS chars, count(*) OVER (PARTITION BY source, trimmed) > 1 AS shared
+            FROM (SELECT DISTINCT source, page, trimmed FROM lines))
+        GROUP BY page HAVING 100 * sum(chars) FILTER (shared) >= greatest(100 * 200, 80 * sum(chars))),
+    merged AS (
+        SELECT DISTINCT page, voice, count(DISTINCT voice) OVER (PARTITION BY source) AS pages
+        FROM (SELECT *, IF(page IN (FROM near_copies), 0, page) AS voice FROM paged)),
     judged AS (
-        SELECT *, count(DISTINCT page) OVER (PARTITION BY source, trimmed) AS holders,
+        SELECT *, count(DISTINCT voice) OVER (PARTITION BY source, trimmed) AS holders,
             trimmed <> '' AND holders >= 3 AND holders / pages > 0.01::DOUBLE AS repeated
-        FROM lines),
+        FROM lines JOIN merged USING (page)),
     rebuilt AS (
         SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT repeated), '') AS text,
             count(*) FILTER (repeated) AS removed

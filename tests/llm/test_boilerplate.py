@@ -1,16 +1,49 @@
 """Removing the lines that a site repeats."""
 
+import random
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 from namesake.llm import queries, queries_sql, urls
 from namesake.llm.boilerplate import remove_boilerplate
-from tests.llm.corpus import assert_clashes_kept, with_clashes
+from tests.llm.corpus import assert_clashes_kept, prose, with_clashes
 from tests.support import assert_matches_sql, bag, frame
 
 PAGES = "doc_id long, host string, text string"
 RESULT = ("doc_id", "host", "text", "lines_removed")
 
 
+def plain_boilerplate(pages: set[str], max_ratio: float) -> set[str]:
+    sets = [set(map(str.strip, page.split("\n"))) - {""} for page in pages]
+    holders = Counter(line for lines in sets for line in lines)
+
+    def is_near_copy(lines: set[str]) -> bool:
+        return 5 * sum(len(line) for line in lines if holders[line] > 1) >= max(5 * 200, 4 * sum(map(len, lines)))
+
+    copies = list(filter(is_near_copy, sets))
+    voices = [lines for lines in sets if not is_near_copy(lines)] + [set().union(*copies)] * bool(copies)
+    votes = Counter(line for lines in voices for line in lines)
+    return {line for line, count in votes.items() if count >= 3 and count / len(voices) > max_ratio}
+
+
+def test_near_copies_and_footers_against_counting_in_plain_python(spark, either_join):
+    chance, footers = random.Random(8), [" ".join(prose(-seed, 4)) for seed in range(1, 12)]
+    articles = [[" ".join(prose(chance.random(), chance.randint(2, 40))) for _ in range(5)] for _ in range(80)]
+    rows = []
+    for number in range(150):
+        lines = [*articles[min(chance.randrange(80), chance.randrange(80))], "", f" {chance.choice(footers)}"]
+        lines[chance.randrange(6)] += f" edition {number}"
+        rows.append((number, chance.choice("ab"), "\n".join(lines)))
+    repeated = {host: plain_boilerplate({row[2] for row in rows if row[1] == host}, 0.07) for host in "ab"}
+    expected = (
+        (number, "\n".join(line for line in text.split("\n") if line.strip() not in repeated[host]))
+        for number, host, text in rows
+    )
+    assert all(repeated.values())
+    assert bag(remove_boilerplate(frame(spark, PAGES, rows), "host", 0.07).select("doc_id", "text")) == bag(expected)
+
+
 def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_host(spark, either_join):
     before_and_after = {
         "a": [("menu\nhalf\n\n1", "half\n\n1", 1), ("2\n menu\r\n\nhalf\nmenu", "2\n\nhalf", 2), ("menu", "", 1)],

@@ -6,7 +6,7 @@ import pytest
 
 from namesake.llm import decontamination, queries, queries_sql
 from namesake.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from tests.llm.corpus import assert_clashes_kept, prose, shingle_set, texts, with_clashes
+from tests.llm.corpus import assert_clashes_kept, given, prose, shingle_set, texts, with_clashes
 from tests.support import assert_matches_sql, bag, frame
 
 ITEMS = "item_id long, text string"
@@ -74,6 +74,13 @@ def test_odd_rows(spark, either_join):
     assert_clashes_kept(kept)
 
 
+def test_scripts_without_spaces_match_and_a_single_word_drops_nothing(spark):
+    documents = texts(spark, [(1, "他问我地球到月球有多远然后走了"), (2, "The end")])
+    items = frame(spark, ITEMS, [(7, "地球到月球有多远？"), (8, "the")])
+    assert bag(find_contamination(documents, items)) == bag([(1, 7, 1.0), (2, 8, 1.0)])
+    assert drop_contaminated(documents, items).select("doc_id").collect() == [(2,)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(texts(spark, []), frame(spark, ITEMS, [(1, "a b c")])).collect() == []
     assert drop_contaminated(texts(spark, [(1, "a b c")]), frame(spark, ITEMS, [])).count() == 1
@@ -81,4 +88,11 @@ def test_empty_tables(spark):
 
 def test_the_report_on_the_given_documents(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    assert_matches_sql(queries.benchmark_leaks(spark, folder), queries_sql.BENCHMARK_LEAKS, folder)
+    found = queries.benchmark_leaks(spark, folder)
+    assert_matches_sql(found, queries_sql.BENCHMARK_LEAKS, folder)
+    documents, items = (
+        {row[key]: shingle_set(row["text"], 5) for row in given(data_dir / "sf0.01", table)}
+        for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
+    shares = ((key, item, len(own & documents[key]) / len(own)) for item, own in items.items() for key in documents)
+    assert bag(found) == bag(match for match in shares if match[2] >= 0.8)
