@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -11,53 +13,74 @@ class Template(NamedTuple):
     text: str
 
 
-# The customary one-line notices of widespread licences, and the passages that identify their full texts.
-TEMPLATES = (
-    Template("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    Template("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software"),
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Template("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    Template("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    Template(
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer.",
-    ),
-    Template(
-        "BSD-3-Clause",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission.",
-    ),
-    Template("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    Template("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    Template("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    Template("CC0-1.0", "CC0 1.0 Universal"),
-    Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-2.0", "Software Foundation; either version 2 of the License"),
-    Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template("GPL-3.0", "Software Foundation, either version 3 of the License"),
-    Template(
-        "ISC",
+# The GNU licences: their identifiers, names and versions.
+_GNU = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+# The Creative Commons licences by their codes, and their versions.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+# The conditions of the BSD licences, which may be numbered or not. The longer one adds a third.
+_BSD = (
+    "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: {} Redistributions of source code must retain the above "
+    "copyright notice, this list of conditions and the following disclaimer. {} Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+    "and/or other materials provided with the distribution."
+)
+_BSD_THIRD = (
+    "{} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+# The standard notices and customary one-line statements of other widespread licences.
+_OTHERS = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "BSD-2-Clause": ("BSD 2-Clause License", *(_BSD.format(*marks) for marks in ("12", "**"))),
+    "BSD-3-Clause": ("BSD 3-Clause License", *(f"{_BSD} {_BSD_THIRD}".format(*marks) for marks in ("123", "***"))),
+    "CC0-1.0": ("CC0 1.0 Universal",),
+    "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    Template("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    Template("MIT", "under the MIT License"),
-    Template("MIT", "SPDX-License-Identifier: MIT"),
-    Template(
-        "MIT",
+    "MIT": (
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software",
     ),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-)
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
+
+
+def _templates() -> Iterator[Template]:
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved")
+    gnu = {
+        identifier: (
+            f"{name}, version {version}",
+            f"is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+            f"the Free Software Foundation, either version {version} of the License",
+        )
+        for identifier, name, version in _GNU
+    }
+    for identifier, texts in (gnu | _OTHERS).items():
+        yield from (Template(identifier, text) for text in (*texts, f"SPDX-License-Identifier: {identifier}"))
+    for (code, name), version in itertools.product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        for text in (f"CC {code}", f"Creative Commons {name}", f"creativecommons.org/licenses/{code}"):
+            yield Template(f"CC-{code}-{version}", f"{text} {version}")
+
+
+TEMPLATES = tuple(_templates())

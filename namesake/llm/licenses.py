@@ -79,8 +79,12 @@ def find_licenses(
 ) -> DataFrame:
     """The id and ``license`` for every licence found in a document, and the ``containment`` of its best template.
 
+    Sister licences share most of their wording, and one notice may lie inside another. So where matches overlap, only
+    the most specific is reported: see :func:`_gives_way`. Equally good ones all are.
+
     Case, punctuation and line breaks are ignored. Null texts and texts shorter than a shingle match nothing, and a
-    template that short is refused. Null ids are reported as they are, and repeated rows once.
+    template that short is refused. Null ids are reported as they are, and repeated rows once. Texts of any length
+    are searched whole, an empty table gives an empty one, and other columns are ignored.
     """
     keyed = pack(documents, row_key=row_key(id_column, text_column), id=id_column, text=text_column).drop("row")
     passages = write_out(_cut_templates(documents.sparkSession, templates, scan))
@@ -101,8 +105,20 @@ def find_licenses(
     candidates = write_out(collisions.select("row_key", "passage").distinct())
 
     found = verify(keyed, candidates, passages.drop("hashes"), [scan.shingle_words], scan.threshold)
-    best = found.groupBy("row_key", "id", "license").agg(F.max("containment").alias("containment"))
-    return best.select(F.col("id").alias(id_column), "license", "containment")
+    # A document has at most one match per template.
+    listed = found.groupBy("row_key", "id").agg(F.expr("collect_list(struct(license, containment, found)) AS hits"))
+    specific = F.filter("hits", lambda own: ~F.exists("hits", lambda other: _gives_way(own, other, scan.threshold)))
+    best = listed.select("row_key", "id", F.inline(specific)).groupBy("row_key", "id", "license").max("containment")
+    return best.drop("row_key").toDF(id_column, "license", "containment")
+
+
+def _gives_way(own: Column, other: Column, threshold: float) -> Column:
+    """Whether another licence's match has all shingles of this one and more, or most of them and fits better."""
+    shared = F.size(F.array_intersect(own["found"], other["found"]))
+    size, other_size = F.size(own["found"]), F.size(other["found"])
+    lies_inside, extends_it = (shared == size) & (shared < other_size), (shared == other_size) & (shared < size)
+    fits_worse = (shared / size >= threshold) & (own["containment"] < other["containment"])
+    return (own["license"] != other["license"]) & (lies_inside | fits_worse & ~extends_it)
 
 
 def _cut_templates(spark: SparkSession, templates: Sequence[Template], scan: Scan) -> DataFrame:
