@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -37,8 +38,8 @@ _NO_CORE = -1
 class CellSearch:
     """Vectors link at a cosine of ``threshold`` or more if they share one of their ``probes`` nearest cells.
 
-    For n distinct vectors there are about 2 √n cells, which balances the cost of assigning and of comparing, as long
-    as their centres fit into ``max_centre_bytes``. The centres are fitted on about ``sample_per_cell`` vectors each.
+    n distinct vectors of one length get about 2 √n cells, which balances the cost of assigning and of comparing, if
+    their centres fit into ``max_centre_bytes``. The centres are fitted on about ``sample_per_cell`` vectors each.
     The sizes of stripes and blocks change only the cost. Unless ``stripe_rows`` fixes it, a stripe grows with the cells
     up to ``max_stripe_bytes``.
     """
@@ -76,7 +77,8 @@ def near_duplicate_vectors(
 
     A row links with nothing and is kept if its id is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows are all returned, and link with each
-    other; rows that share an id share its component.
+    other; rows that share an id share its component. Vectors of any length are placed and compared whole. An empty
+    table gives an empty one, and other columns are ignored.
     """
     ids, vector = F.col(id_column).cast("long"), F.col(vector_column)
     digest = F.struct(F.xxhash64(vector).alias("first"), F.xxhash64(F.lit(1), vector).alias("second"))
@@ -108,58 +110,73 @@ def _has_direction(vector: Column) -> Column:
 
 def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
     """Per vector and tile or core: ``digest``, ``id``, its ``links`` there, and the ``root`` that they lead to."""
-    spark = distinct.sparkSession
     sized = distinct.withColumn("dimensions", F.size("vector"))
-    count, dimensions = sized.agg(F.count("*"), F.mode("dimensions", deterministic=True)).first()
+    # There are at most as many lengths as the longest vector has components.
+    counts = dict(sized.groupBy("dimensions").count().collect())
     found = distinct.selectExpr("digest", "id", "copies AS links", "id AS root")
-    if count == 0:
+    if not counts:
         return found
-    cells = search.cells(count, dimensions)
-    drawn = distinct.select("vector", F.col("digest.first").alias("draw"), "digest.second")
-    sample = write_out(drawn.where(F.pmod("second", F.lit(count)) < cells * search.sample_per_cell))
-    centres = fit_centres(sample, cells, dimensions, search.iterations, search.threshold)
-
-    placed = sized.withColumn("near", nearest_cells(spark, "vector", centres, search.probes))
-    in_core = (F.col("dimensions") == dimensions) & (F.col("near.cosine") >= search.core_cosine)
-    core = F.when(in_core, F.col("near.cells")[0]).otherwise(_NO_CORE)
-    assigned = write_out(placed.select(*sized.columns, "near.cells", core.alias("core")))
+    # The vectors of a rare length fit into one block, and so are compared in a single cell.
+    commonest = max(sorted(counts), key=counts.get)
+    fitted = [length for length, count in counts.items() if count > search.block_rows or length == commonest]
+    rare = sized.where(~F.col("dimensions").isin(fitted)).withColumns({
+        "cells": F.lit([0]), "core": F.lit(_NO_CORE), "stripe_rows": F.lit(search.block_rows)
+    })
+    placed = (_in_cells(sized.where(f"dimensions = {length}"), counts[length], length, search) for length in fitted)
+    assigned = reduce(DataFrame.union, placed, rare)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, search.threshold, search.block_rows)
 
-    tiles = _tiles(assigned, search.rows_per_stripe(count, dimensions))
-    compared = tiles.groupBy(*_TILE).applyInArrow(compare, found.schema)
+    compared = _tiles(assigned).groupBy(*_TILE).applyInArrow(compare, found.schema)
     return compared.union(_links_in_cores(assigned.where(F.col("core") != _NO_CORE)))
 
 
+def _in_cells(vectors: DataFrame, count: int, dimensions: int, search: CellSearch) -> DataFrame:
+    """``count`` vectors of one length with their nearest ``cells``, their ``core`` and the ``stripe_rows`` of a cell."""
+    cells = search.cells(count, dimensions)
+    drawn = vectors.select("vector", F.col("digest.first").alias("draw"), "digest.second")
+    sample = write_out(drawn.where(F.pmod("second", F.lit(count)) < cells * search.sample_per_cell))
+    centres = fit_centres(sample, cells, dimensions, search.iterations, search.threshold)
+    placed = vectors.withColumn("near", nearest_cells(vectors.sparkSession, "vector", centres, search.probes))
+    core = F.when(F.col("near.cosine") >= search.core_cosine, F.col("near.cells")[0]).otherwise(_NO_CORE)
+    stripe_rows = F.lit(search.rows_per_stripe(count, dimensions))
+    return write_out(placed.select(*vectors.columns, "near.cells", core.alias("core"), stripe_rows.alias("stripe_rows")))
+
+
 def _links_in_cores(members: DataFrame) -> DataFrame:
-    cores = write_out(members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root")))
-    placed = balanced_lookup(members.drop("vector"), cores, "core", "inner", salt_by=["digest"])
+    core = ["dimensions", "core"]
+    cores = write_out(members.groupBy(*core).agg(F.sum("copies").alias("rows"), F.min("id").alias("root")))
+    placed = balanced_lookup(members.drop("vector"), cores, core, "inner", salt_by=["digest"])
     return placed.selectExpr("digest", "id", "rows - copies AS links", "root")
 
 
-def _tiles(assigned: DataFrame, stripe_rows: int) -> DataFrame:
+def _tiles(assigned: DataFrame) -> DataFrame:
     """Each vector once per cell and tile, dealt out to tasks.
 
     A cell's largest core, if it fills a stripe, gets stripes of its own, and those are not paired with each other.
     """
     members = assigned.withColumn("cell", F.explode("cells"))
-    crowd = F.expr(f"max(IF(core != {_NO_CORE} AND count >= {stripe_rows}, struct(count, core), NULL)) AS crowd")
-    counted = members.groupBy(*_CELL, "core").count().groupBy(*_CELL).agg(F.sum("count").alias("rows"), crowd)
+    crowd = F.expr(f"max(IF(core != {_NO_CORE} AND count >= stripe_rows, struct(count, core), NULL)) AS crowd")
+    per_core = members.groupBy(*_CELL, "stripe_rows", "core").count()
+    counted = per_core.groupBy(*_CELL, "stripe_rows").agg(F.sum("count").alias("rows"), crowd)
     cells = write_out(counted.selectExpr(
         *_CELL,
         "crowd.core AS crowd",
-        f"int(ceil(coalesce(crowd.count, 0) / {stripe_rows})) AS crowded",
-        f"int(ceil((rows - coalesce(crowd.count, 0)) / {stripe_rows})) AS loose",
+        "pow(stripe_rows, 2) AS cosines",
+        f"int(ceil(coalesce(crowd.count, 0) / stripe_rows)) AS crowded",
+        f"int(ceil((rows - coalesce(crowd.count, 0)) / stripe_rows)) AS loose",
     ))
-    tile_count = cells.agg(F.expr("sum(loose * (loose + 1L) div 2 + bigint(loose) * crowded)")).first()[0]
+    tile_count, cosines = cells.selectExpr(
+        "sum(loose * (loose + 1L) div 2 + bigint(loose) * crowded)", "bigint(max(cosines))"
+    ).first()
     striped = balanced_lookup(members, cells, _CELL, "inner", salt_by=["digest"]).select(
         *members.columns,
         F.expr("IF(core = crowd, loose + pmod(hash(digest), crowded), pmod(hash(digest), loose)) AS stripe"),
         F.explode(indexes(F.expr("IF(core = crowd, loose, loose + crowded)"))).alias("other"),
     )
     tiles = striped.withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
-    tiles_per_task = max(1, _COSINES_PER_TASK // stripe_rows**2)
+    tiles_per_task = max(1, _COSINES_PER_TASK // cosines)
     return tiles.repartition(tasks_for(assigned.sparkSession, tile_count, tiles_per_task), *_TILE)
 
 

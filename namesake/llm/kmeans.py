@@ -67,7 +67,7 @@ def _kept_apart(centres: np.ndarray, max_cosine: float) -> np.ndarray:
 
 @runs_in_tasks
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Finite vectors as rows of doubles with the length one, cut or padded to ``dimensions``. Zero stays zero."""
+    """Finite vectors of ``dimensions`` components as rows of doubles with the length one. Zero stays zero."""
     rows = as_rows(vectors, dimensions).astype(np.float64)
     # Squares of very large or very small components would leave the range of doubles.
     largest = np.abs(rows).max(axis=1, keepdims=True)
@@ -77,13 +77,7 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
 
 def as_rows(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    if (lengths == width).all():
-        return values.reshape(-1, width)
-    rows = np.zeros((len(lists), width), values.dtype)
-    for row, own in zip(rows, np.split(values, np.cumsum(lengths))):
-        row[:len(own)] = own[:width]
-    return rows
+    return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
 def as_lists(rows: np.ndarray) -> pa.ListArray:

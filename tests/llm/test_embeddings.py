@@ -74,6 +74,17 @@ def test_recall_of_pairs_that_barely_reach_the_threshold(spark):
     assert len(found) >= 0.99 * 3000
 
 
+def test_vectors_of_a_rarer_length_are_placed_by_all_their_components(spark):
+    chance = np.random.default_rng(4)
+    base = unit(chance.normal(size=(1000, 256)))
+    copies = base.copy()
+    copies[:, :16] = -base[:, :16] / 10
+    base[:, :16] /= 10
+    rows = [*base.tolist(), *copies.tolist(), *chance.normal(size=(2100, 16)).tolist()]
+    found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(rows)))
+    assert found.where("vec_id < 2000 AND component_id = vec_id - 1000").count() >= 990
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [-1.0, -1.0]), (23, [1.0, 1.0, 0.0])]
