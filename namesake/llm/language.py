@@ -6,29 +6,34 @@ text is encoded with each dictionary and belongs to the language that makes it s
 
 from __future__ import annotations
 
+import heapq
 import itertools
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from namesake.llm.rows import pack, unpack
+from namesake.llm.tasks import map_rows
+from namesake.operators.joins import balanced_lookup
 from namesake.runtime import runs_in_tasks, write_out
 
 UNDETERMINED = "und"
-# More labels than this are no languages. The limit also bounds what training collects and prediction broadcasts.
-MAX_LANGUAGES = 256
-
-_EXCERPT_CHARS, _PIECE_CHARS = 2048, 256
+# A dictionary draws on at least this many texts, if its label has so many, in pieces of so many characters.
+_LEAST_TEXTS, _PIECE_CHARS = 32, 256
 # About this many rows compete for a slot of the sample. One slot in nine million then gets none, if no text repeats.
 _ROWS_PER_SLOT = 16
 # A long text would soon be its own best dictionary, so texts are encoded in chunks that cannot refer to each other.
 _CHUNK_BYTES = 2048
 _LEVEL = 5
-_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+# The dictionaries that are collected, broadcast and tried at a time.
+DICTIONARIES_AT_ONCE = 256
+_SIZES = pa.list_(pa.struct({"size": pa.int64(), "lang": pa.string()}))
 
 
 def learn_dictionaries(
@@ -37,8 +42,8 @@ def learn_dictionaries(
     dictionary_bytes: int = 1 << 16,
     text_column: str = "text",
     label_column: str = "lang",
-) -> dict[str, bytes]:
-    """A dictionary of up to ``dictionary_bytes`` for each label, from up to ``sample_documents`` of its texts.
+) -> DataFrame:
+    """Each ``label`` with a dictionary, ``content``, of up to ``dictionary_bytes`` from up to ``sample_documents`` texts.
 
     Texts are dealt into that many slots by their hash, and the smallest hash of each slot gives an excerpt. So the
     sample is the same for any partitioning, and a text counts once however often it was copied. Rows with a null
@@ -48,20 +53,27 @@ def learn_dictionaries(
     grow with the corpus. A label that is left with an empty slot is drawn again from a wider share of the hashes.
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("label"), F.col(text_column).alias("text"))
-    sizes = write_out(rows.where("label IS NOT NULL").groupBy("label").count())
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"The column {label_column} has more than {MAX_LANGUAGES} values.")
-    shares = {label: _ROWS_PER_SLOT * sample_documents / size for label, size in sizes.collect()}
-    excerpts = {}
-    while shares:
-        excerpts |= _draw_excerpts(rows, shares, sample_documents)
-        unfilled = (label for label in shares if len(excerpts.get(label, ())) < sample_documents)
-        shares = {label: shares[label] * _ROWS_PER_SLOT for label in unfilled if shares[label] < 1}
-    return {label: _interleave(excerpts[label])[:dictionary_bytes] for label in sorted(excerpts)}
+    sizes = rows.where("label IS NOT NULL").groupBy("label").count()
+    shares = write_out(sizes.selectExpr(
+        "label",
+        f"{_ROWS_PER_SLOT * sample_documents} / count AS share",
+        f"int(ceil({dictionary_bytes} / least(count, {min(sample_documents, _LEAST_TEXTS)}))) AS excerpt_chars",
+    ))
+    settled = []
+    while not settled or not shares.isEmpty():
+        drawn = write_out(shares.join(_draw_excerpts(rows, shares, sample_documents), "label", "left"))
+        is_settled = F.expr(f"share >= 1 OR array_size(excerpts) <=> {sample_documents}")
+        settled.append(drawn.where(is_settled).select("label", "excerpts").dropna())
+        shares = drawn.where(~is_settled).withColumn("share", F.col("share") * _ROWS_PER_SLOT).drop("excerpts")
+
+    def assemble(samples: Iterator[tuple]) -> Iterator[tuple]:
+        return ((label, _interleave(excerpts)[:dictionary_bytes]) for label, excerpts in samples)
+
+    return write_out(map_rows(reduce(DataFrame.union, settled), assemble, "label string, content binary"))
 
 
 def identify_languages(
-    documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, text_column: str = "text"
+    documents: DataFrame, dictionaries: DataFrame, min_margin: float = 0.02, text_column: str = "text"
 ) -> DataFrame:
     """Every row with ``lang_pred``, ``score`` and ``rejected``, judged by its whole text alone.
 
@@ -69,32 +81,32 @@ def identify_languages(
     over none if there is only one. Below ``min_margin`` the best language is still named, but rejected. A tie has
     the score 0 and goes to the first name. A text that is null or has no letter is ``und`` and rejected. Without any
     dictionary all other texts are ``und`` too, but there is no ground to reject them.
+
+    Each row is judged by itself, at any length, so ids may be null and rows repeated. An empty table gives an empty
+    one, and other columns pass through. There may be any number of dictionaries; each further group of them costs a
+    pass over the documents.
     """
-    packed = pack(documents, verdict=_verdict(documents, dictionaries, min_margin, text_column))
-    return unpack(packed, **{name: F.col("verdict")[name] for name in _VERDICT.names})
+    judged = _judged(documents, dictionaries, min_margin, text_column)
+    return unpack(judged, lang_pred="lang_pred", score="score", rejected="rejected")
 
 
 def drop_unidentified(
-    documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, text_column: str = "text"
+    documents: DataFrame, dictionaries: DataFrame, min_margin: float = 0.02, text_column: str = "text"
 ) -> DataFrame:
     """The rows that :func:`identify_languages` does not reject, as they are."""
-    return documents.where(~_verdict(documents, dictionaries, min_margin, text_column)["rejected"])
+    return unpack(_judged(documents, dictionaries, min_margin, text_column).where("NOT rejected"))
 
 
-def _draw_excerpts(rows: DataFrame, shares: Mapping[str, float], slots: int) -> dict[str, list[str]]:
+def _draw_excerpts(rows: DataFrame, shares: DataFrame, slots: int) -> DataFrame:
     """For each label an excerpt of every slot's winner, if its hash is in the label's lowest share of all hashes."""
-    text, draw = F.col("text"), F.xxhash64("text")
-    last_draws = [min(int(share * 2**64), 2**64 - 1) - 2**63 for share in shares.values()]
-    last_draw = F.map_from_arrays(F.lit(list(shares)), F.lit(last_draws))[F.col("label")]
-    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1)))
-    drawn = rows.where((draw <= last_draw) & text.rlike(r"\p{L}")).select(
-        "label", draw.alias("draw"), F.substr(text, start, F.lit(_EXCERPT_CHARS)).alias("excerpt")
+    text, draw, chars = F.col("text"), F.xxhash64("text"), F.col("excerpt_chars")
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - chars + 1, F.lit(1)))
+    labelled = balanced_lookup(rows, shares, "label", "inner", salt_by=["text"])
+    drawn = labelled.where((draw / 2.0**64 + 0.5 <= F.col("share")) & text.rlike(r"\p{L}"))
+    winners = drawn.groupBy("label", F.pmod(draw, F.lit(slots)).alias("slot")).agg(
+        F.min_by(F.substr(text, start, chars), draw).alias("excerpt")
     )
-    sample = drawn.groupBy("label", F.pmod("draw", F.lit(slots))).agg(F.min_by("excerpt", "draw"))
-    excerpts = defaultdict(list)
-    for label, _, excerpt in sorted(sample.collect()):
-        excerpts[label].append(excerpt)
-    return excerpts
+    return winners.groupBy("label").agg(F.expr("sort_array(collect_list(struct(slot, excerpt))).excerpt AS excerpts"))
 
 
 def _interleave(excerpts: Iterable[str]) -> bytes:
@@ -103,17 +115,42 @@ def _interleave(excerpts: Iterable[str]) -> bytes:
     return "".join(itertools.chain.from_iterable(itertools.zip_longest(*pieces, fillvalue=""))).lower().encode()
 
 
-def _verdict(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float, text_column: str) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(sorted(dictionaries.items()))
-
-    @F.arrow_udf("lang_pred string, score double, rejected boolean")
-    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoders = [(language, _encoder(content)) for language, content in shared.value]
-        plain = _encoder(b"")
-        for texts in batches:
-            yield pa.array((_judge(text.as_py() or b"", encoders, plain, min_margin) for text in texts), _VERDICT)
-
-    return verdicts(F.col(text_column).cast("binary"))
+def _judged(documents: DataFrame, dictionaries: DataFrame, min_margin: float, text_column: str) -> DataFrame:
+    """The packed documents with their verdicts. They carry their two ``best`` sizes from one group to the next."""
+    count, context = dictionaries.count(), documents.sparkSession.sparkContext
+    packed = pack(documents, best=F.array().cast(from_arrow_type(_SIZES)))
+    while True:
+        group = dictionaries.orderBy("label").limit(DICTIONARIES_AT_ONCE).collect()
+        shared = context.broadcast([(label, bytes(content)) for label, content in group])
+        packed = packed.withColumn("best", _two_smallest(F.col("row")[text_column], shared, against_none=count == 1))
+        dictionaries = dictionaries.where(F.col("label") > F.lit(group[-1].label if group else None))
+        if len(group) < DICTIONARIES_AT_ONCE or dictionaries.isEmpty():
+            break
+        packed = write_out(packed)
+        shared.destroy()
+    first, second = F.get("best", 0), F.get("best", 1)
+    score = F.greatest(1 - first["size"] / second["size"], F.lit(0.0))
+    return packed.withColumns({
+        "lang_pred": F.coalesce(first["lang"], F.lit(UNDETERMINED)),
+        "score": score,
+        "rejected": F.isnull("best") | first.isNotNull() & (score < min_margin),
+    })
+
+
+def _two_smallest(text: Column, dictionaries: Broadcast, against_none: bool) -> Column:
+    """``best`` after trying these dictionaries too; null without a letter. A lone one is held ``against_none``."""
+
+    @F.arrow_udf(from_arrow_type(_SIZES))
+    def two_smallest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoders = [(language, _encoder(content)) for language, content in dictionaries.value]
+        plain = _encoder(b"") if against_none else None
+        for texts, best in batches:
+            so_far = ([(each["size"], each["lang"]) for each in sizes or ()] for sizes in best.to_pylist())
+            tried = (_try(text.as_py() or b"", encoders, plain, own) for text, own in zip(texts, so_far))
+            yield pa.array(tried, _SIZES)
+
+    # So marked, the optimiser does not copy the call into each expression that uses its result.
+    return two_smallest.asNondeterministic()(text.cast("binary"), "best")
 
 
 @runs_in_tasks
@@ -135,22 +172,20 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _judge(
+def _try(
     text: bytes,
     encoders: Sequence[tuple[str, zstandard.ZstdCompressor]],
-    plain: zstandard.ZstdCompressor,
-    min_margin: float,
-) -> tuple[str, float, bool]:
+    plain: zstandard.ZstdCompressor | None,
+    so_far: list[tuple[int, str]],
+) -> list[tuple[int, str]] | None:
     decoded = text.decode(errors="replace")
-    has_letter = any(map(str.isalpha, decoded))
-    if not has_letter or not encoders:
-        return UNDETERMINED, 0.0, not has_letter
+    if not any(map(str.isalpha, decoded)):
+        return None
     folded = decoded.lower().encode()
     chunks = [folded[at:at + _CHUNK_BYTES] for at in range(0, len(folded), _CHUNK_BYTES)]
 
     def size(encoder: zstandard.ZstdCompressor) -> int:
         return sum(map(len, map(encoder.compress, chunks)))
 
-    (best, language), *others = sorted((size(encoder), language) for language, encoder in encoders)
-    margin = max(0.0, 1 - best / (others[0][0] if others else size(plain)))
-    return language, margin, margin < min_margin
+    best = heapq.nsmallest(2, [*so_far, *((size(encoder), language) for language, encoder in encoders)])
+    return best if plain is None else [*best, (size(plain), UNDETERMINED)]
