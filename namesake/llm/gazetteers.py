@@ -37,6 +37,9 @@ MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton yahoo".spli
 # Mailboxes of a role rather than a person.
 ROLE_MAILBOXES = "abuse admin info noreply postmaster sales support webmaster".split()
 
+# How widespread services start the keys and tokens that they issue.
+KEY_PREFIXES = "aiza akia eyj gho_ ghp_ github_pat_ glpat- hf_ sk- sk_live_ xoxb- xoxp-".split()
+
 # Words that announce personal data, by its kind.
 PHONE_CUES = "call cell fax handy mobile móvil phone tel telefon teléfono telephone téléphone".split()
 CUES = {
@@ -48,12 +51,13 @@ CUES = {
     "national_id": "ausweis dni identity nif passport security ssn taxpayer".split(),
     "address": "address adresse dirección habite lives living resides vive wohnt".split(),
     "person": [*TITLES, *"author contact name named nom nombre patient regards signed sincerely".split()],
+    "secret": "apikey authorization bearer clave clé contraseña key passe password passwort secret token".split(),
 }
 
 # Words that announce a number or a name of a thing.
 COUNTER_CUES = """
-    article build chapter commande figure hotel invoice isbn item model order pedido product rechnung release section
-    serial sku ticket tracking version
+    article build chapter checksum commande commit digest figure hash hotel invoice isbn item model order pedido product
+    rechnung release revision section serial sha sku ticket tracking uuid version
 """.split()
 
 # Units that follow a quantity.

@@ -27,6 +27,7 @@ _WELL_FORMED = {
     "phone": r"^\+[1-9][0-9]{0,2}[ .-]",
     "local_phone": r"^(\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[2-9][0-9]{2}([.-])[2-9][0-9]{2}\2[0-9]{4}|0[1-9].*)$",
     "national_id": r"^((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}|[0-9]{8}-?[A-Z])$",
+    "secret": r"^(?>[^0-9]*+[0-9]++){4}",
 }
 _PLACEHOLDER = r"([0-9])(?:[ .-]?\1){7}|^1[ .-]?2[ .-]?3[ .-]?4[ .-]?5[ .-]?6|^(?:John|Jane) Doe$|^Lorem Ipsum"
 
@@ -55,7 +56,8 @@ def _given_name(span: Column) -> Column:
 
 def _typical_word(span: Column) -> Column:
     lists = {"email": gazetteers.MAIL_PROVIDERS, "address": gazetteers.STREET_WORDS, "person": gazetteers.FAMILY_NAMES}
-    return _by_kind(span, {kind: _has_word(span["value"], listed) for kind, listed in lists.items()})
+    tests = {kind: _has_word(span["value"], listed) for kind, listed in lists.items()}
+    return _by_kind(span, tests | {"secret": _has_word(span["value"], gazetteers.KEY_PREFIXES, start="^", end="")})
 
 
 def _impersonal_word(span: Column) -> Column:
@@ -73,6 +75,10 @@ def _announced_as_thing(span: Column) -> Column:
     return _has_word(span["before"], gazetteers.COUNTER_CUES, end=r"(?: no| nr| number)?\P{L}*$")
 
 
+def _assigned(span: Column) -> Column:
+    return _by_kind(span, {"secret": span["before"].rlike(r"""[:=]\s*["']\z|=\z""")})
+
+
 LABELERS = (
     Labeler("regex_checked", True, lambda span: span["certain"]),
     Labeler("regex_well_formed", True, _well_formed),
@@ -81,6 +87,7 @@ LABELERS = (
     Labeler("gazetteer_typical_word", True, _typical_word),
     Labeler("gazetteer_impersonal_word", False, _impersonal_word),
     Labeler("context_announced", True, _announced),
+    Labeler("context_assigned", True, _assigned),
     Labeler("context_thing", False, _announced_as_thing),
     Labeler("context_quantity", False, lambda span: _has_word(span["after"], gazetteers.UNITS, start="^ ?")),
 )

@@ -38,11 +38,12 @@ def find_personal_data(
 
     A span has its ``kind``, its ``start`` from 0 and exclusive ``end`` in code points, the classifier's
     ``probability``, and whether it is ``certain``. E-mail addresses, and IP addresses, card and international phone
-    numbers that pass their checks, are certain and always reported, even where they overlap. Local phone numbers,
-    national ids, street addresses and names are reported above ``min_probability``, unless they start inside a certain
-    span. Spans are ordered by start, and then by kind in that order.
+    numbers that pass their checks, are certain and always reported, even where they overlap. Those that fail them,
+    local phone numbers, national ids, street addresses, names and secrets are reported above ``min_probability``,
+    unless they start inside a certain span. Spans are ordered by start, and then by kind in that order.
 
-    A null or empty text has no spans. Ids are only passed on, so they may be null or repeated.
+    A null or empty text has no spans. Ids are only passed on, so they may be null or repeated. Texts of any length are
+    searched whole, an empty table gives an empty one, and other columns are ignored.
     """
     candidates = write_out(vote_on_candidates(documents, id_column, text_column))
     spans = classify(F.col("candidates"), train_classifiers(candidates), min_probability)
@@ -63,7 +64,7 @@ def vote_on_candidates(documents: DataFrame, id_column: str = "doc_id", text_col
 def train_classifiers(candidates: DataFrame) -> dict[str, SpanClassifier]:
     """A classifier for each kind, from all rows of :func:`vote_on_candidates`.
 
-    Only the count of each pattern of evidence is collected: at most 2 ** 15 per kind, and in practice hundreds.
+    Only the count of each pattern of evidence is collected: at most 2 ** 16 per kind, and in practice hundreds.
     """
     counted = candidates.select(F.inline("candidates")).groupBy("kind", "evidence").count()
     kinds, patterns, counts = np.array(sorted(counted.collect()), np.int64).reshape(-1, 3).T
@@ -80,7 +81,6 @@ def train_classifiers(candidates: DataFrame) -> dict[str, SpanClassifier]:
 def classify(candidates: Column, classifiers: Mapping[str, SpanClassifier], min_probability: float = 0.5) -> Column:
     """The spans of :func:`find_personal_data` among ``candidates``. The classifiers may come from another corpus."""
     names = F.lit([kind.name for kind in KINDS])
-    is_proposal = F.lit([kind.check is None for kind in KINDS])
     weights = F.lit([classifiers[kind.name].weights.tolist() for kind in KINDS])
 
     def probability(span: Column) -> Column:
@@ -89,7 +89,7 @@ def classify(candidates: Column, classifiers: Mapping[str, SpanClassifier], min_
         return 1 / (1 + F.exp(-odds))
 
     def judged(span: Column, covered: Column, chance: Column) -> Column:
-        added = is_proposal[span["kind"]] & (chance > min_probability) & (span["start"] >= covered)
+        added = (chance > min_probability) & (span["start"] >= covered)
         start, end, certain = (span[name].alias(name) for name in ("start", "end", "certain"))
         reported = F.struct(names[span["kind"]].alias("kind"), start, end, chance.alias("probability"), certain)
         return F.when(span["certain"] | added, reported)

@@ -18,7 +18,7 @@ class Kind(NamedTuple):
     name: str
     pattern: str
     check: Callable[[Column], Column] | None = None
-    """A match that passes is certain. Kinds without a check are only proposals, for the classifier to judge."""
+    """A match that passes is certain. Any other match is only a proposal, for the classifier to judge."""
 
 
 def _digits(value: Column) -> Column:
@@ -61,6 +61,8 @@ KINDS = (
     Kind("national_id", _START + r"(?:[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[0-9]{8}-?[A-Z])" + _END),
     Kind("address", _START + r"[0-9]{1,5},?(?: \p{Lu}\p{Ll}++){2,4}"),
     Kind("person", r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}"),
+    # A key, token or password: a long run of letters and digits that has both.
+    Kind("secret", r"(?<![\w+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]++={0,2}"),
 )
 
 

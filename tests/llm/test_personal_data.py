@@ -1,4 +1,4 @@
-"""Personal data. Every address, number and name here is made up for the tests."""
+"""Personal data. Every address, number, key and name here is made up for the tests."""
 
 import hashlib
 import random
@@ -75,6 +75,9 @@ def test_the_classifier_adds_what_labelers_agree_on_and_leaves_lookalikes(spark)
         "Her SSN is {}.": ("national_id", "219-09-7{:03}"),
         "He lives at {} with a cat.": ("address", "{} Maple Street"),
         "It was signed by {} in person.": ("person", "Laura Schmidt"),
+        'Set api_key = "{}" first.': ("secret", "9f8e7d6c5b4a39281706f5e4d3c2b{:03}"),
+        "My credit card is {}, I think.": ("card", "4539 1488 0343 6468"),
+        "Fixed in commit {} today.": (None, "3c2b1a09f8e7d6c5b4a39281706f5{:03}"),
         "Order number {} has shipped.": (None, "100 555 0{:03}"),
         "They sold {} units.": (None, "310422{:03}"),
         "We flew to {} by night.": (None, "New Zealand"),
@@ -119,9 +122,16 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
 
 def test_the_report_on_the_given_documents(spark, data_dir):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, str(data_dir / "sf0.01")).collect()}
+    secrets, added = set(), set()
     for document in given(data_dir / "sf0.01", "documents"):
         spans = plain_spans(document["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS)
-        assert found.pop(document["doc_id"])[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        row = found.pop(document["doc_id"])
+        assert row[1:-1] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if span in listed.split(",")) == listed
+        added |= {(row.doc_id, span) for span in row.spans.split(",") if span not in listed.split(",")}
+        assigned = re.finditer(r'(?i)token = "(\w{40})"', document["text"])
+        secrets |= {(row.doc_id, "secret:{}:{}".format(*match.span(1))) for match in assigned}
     assert not found
+    assert len(secrets & added) >= 0.9 * len(secrets) > 0 and len(added - secrets) <= 0.2 * len(added)
