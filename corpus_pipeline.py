@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``benchmark.parquet``, and works on all that the stage before it kept. Cheap filters come first. Boilerplate goes
 before fingerprints are taken, so that it neither hides copies nor makes them, and sources are weighed last, on the
 text that is left.
+
+Every stage reads whole texts of any length, gives an empty table for an empty one, and passes further columns through
+whatever their names.
 """
 
 from __future__ import annotations
@@ -15,21 +18,29 @@ from pyspark.sql import functions as F
 
 from namesake.llm import boilerplate, decontamination, language, mixing, simhash
 from namesake.llm.queries import SOURCE_WEIGHTS, read_table
+from namesake.llm.rows import pack, unpack
 from namesake.runtime import build_session, literal_path, releasing_steps, scratch_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and those that fit none of the labelled languages clearly best.
 
-    The languages are learned from the rows that have a ``lang``. A row without one is judged like any other.
+    The languages are learned from the rows that have a ``lang``. A row without one is judged like any other, and
+    repeated rows alike. A tie between two languages is no clear fit.
     """
     return language.drop_unidentified(docs, language.learn_dictionaries(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a ``source`` repeats, and count ``n_chars`` again. Every row stays, also an emptied one."""
-    cleaned = boilerplate.remove_boilerplate(docs, host_column="source", count_column=None)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Remove the lines that a ``source`` repeats, count ``n_chars`` again, and drop the rows that had nothing else.
+
+    Copies and near copies do not make their own text boilerplate. Null is a source of its own. Null and blank texts
+    and repeated rows stay.
+    """
+    packed = pack(docs, doc_id="doc_id", source="source", text="text")
+    cleaned = boilerplate.remove_boilerplate(packed, host_column="source")
+    kept = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    return unpack(kept, text="text", n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +49,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain a benchmark item. All others stay, null texts and repeated rows included."""
+    """Drop the rows that contain a benchmark item of five words or more. Null texts and repeated clean rows stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each row as often as its source's weight asks, with a ``copy`` number. Null is a source of its own."""
-    planned = mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), mixing.word_count("text"))
-    return mixing.emit_copies(planned)
+    """Emit each row as often as its source's weight asks. The only column that it adds or replaces is ``copy``.
+
+    Null is a source of its own, a null text has no words, and repeated rows are emitted equally often.
+    """
+    packed = pack(docs, doc_id="doc_id", source="source", words=mixing.word_count("text"))
+    planned = mixing.plan_mix(packed, mixing.weights_in_turn(SOURCE_WEIGHTS), "words")
+    return unpack(mixing.emit_copies(planned), copy="copy")
 
 
 STAGES = [
