@@ -76,7 +76,8 @@ def near_duplicate_groups(
     """For every row its id, its ``fingerprint``, and ``component_id``, the smallest id that links reach.
 
     Null and empty texts have the fingerprint zero and link like any other. A repeated row is returned as often as
-    it is given. A null id is never the smallest, so ``component_id`` is null only in a group without any id.
+    it is given. A null id is never the smallest, so ``component_id`` is null only in a group without any id. Texts of
+    any length count whole, an empty table gives an empty one, and other columns are ignored.
     """
     groups = _grouped(documents, method, id_column, text_column)
     return groups.select(F.col("id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))

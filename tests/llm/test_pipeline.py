@@ -9,8 +9,9 @@ from tests.llm.corpus import assert_clashes_kept, prose, with_clashes
 from tests.support import arrow_table, bag, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+OWN_COLUMNS = ("size", "target", "source_size", "copies", "words", "lines_removed", "score")
 LETTERS = ("aeklmt", "ouprsü")
-QUESTION, FOOTER = " ".join(prose(900, 20, LETTERS[0])), "kale make tale"
+QUESTION, FOOTER = " ".join(prose(900, 20, LETTERS[0])), " ".join(prose(901, 25, LETTERS[0]))
 
 
 def document(doc_id: int | None, seed: int, *lines: str, **changed) -> dict:
@@ -20,11 +21,22 @@ def document(doc_id: int | None, seed: int, *lines: str, **changed) -> dict:
 
 
 CLEAN = [document(number, number, *[FOOTER] * (number < 20)) for number in range(40)]
-ODD = [document(None, 40), document(41, 41, lang=None, source=None, n_chars=None)]
+ARTICLE = [" ".join(prose(seed, 500, LETTERS[0])) for seed in range(100, 108)]
+ODD = [
+    document(None, 40),
+    document(41, 41, lang=None, source=None, n_chars=None),
+    document(42, 42, " ".join(prose(200, 60_000, LETTERS[0]))),
+    document(44, 44, *ARTICLE),
+]
 DROPPED_BY = {
     "language_id": [document(50, 0, text=None), document(51, 0, text=""), document(52, 0, text="1234 5678")],
-    "line_dedup": [],
-    "simhash_near_dedup": [document(60, 30, text=CLEAN[30]["text"].upper()), document(61, 2), CLEAN[31]],
+    "line_dedup": [document(55, 2, text=f"{FOOTER}\n \n{FOOTER}")],
+    "simhash_near_dedup": [
+        document(60, 30, text=CLEAN[30]["text"].upper()),
+        document(61, 2),
+        CLEAN[31],
+        *(document(62 + day, 44, *ARTICLE, f"day{day}") for day in range(2)),
+    ],
     "benchmark_decontamination": [document(70, 70, QUESTION)],
 }
 ROWS = [*CLEAN, *ODD, *(row for rows in DROPPED_BY.values() for row in rows)]
@@ -38,7 +50,7 @@ def folder_with(tmp_path, rows) -> str:
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
-    folder, docs = folder_with(tmp_path, ROWS), with_clashes(frame(spark, DOCUMENTS, ROWS))
+    folder, docs = folder_with(tmp_path, ROWS), with_clashes(frame(spark, DOCUMENTS, ROWS), *OWN_COLUMNS)
     left = bag([row["doc_id"]] for row in ROWS)
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
@@ -46,8 +58,10 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         if name in DROPPED_BY:
             left -= bag([row["doc_id"]] for row in DROPPED_BY[name])
             assert docs.dtypes == types and bag(docs.select("doc_id")) == left
+            assert docs.where("doc_id = 44").first().text == ODD[-1]["text"]
     assert_clashes_kept(docs)
     mix = docs.collect()
+    assert docs.dtypes == [*types, ("copy", "int")] and all(mix[0][name] == name for name in OWN_COLUMNS)
     assert all(FOOTER not in row.text and row.n_chars == len(row.text) for row in mix)
     assert [row.copy for row in mix if row.source is None] == [0, 1, 2]
     assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "copy")) == bag(docs.select("doc_id", "copy"))
