@@ -133,15 +133,15 @@ def _compare(distinct: DataFrame, search: CellSearch) -> DataFrame:
 
 
 def _in_cells(vectors: DataFrame, count: int, dimensions: int, search: CellSearch) -> DataFrame:
-    """``count`` vectors of one length with their nearest ``cells``, their ``core`` and the ``stripe_rows`` of a cell."""
+    """``count`` vectors of one length with their nearest ``cells``, their ``core``, and ``stripe_rows``."""
     cells = search.cells(count, dimensions)
     drawn = vectors.select("vector", F.col("digest.first").alias("draw"), "digest.second")
     sample = write_out(drawn.where(F.pmod("second", F.lit(count)) < cells * search.sample_per_cell))
     centres = fit_centres(sample, cells, dimensions, search.iterations, search.threshold)
     placed = vectors.withColumn("near", nearest_cells(vectors.sparkSession, "vector", centres, search.probes))
     core = F.when(F.col("near.cosine") >= search.core_cosine, F.col("near.cells")[0]).otherwise(_NO_CORE)
-    stripe_rows = F.lit(search.rows_per_stripe(count, dimensions))
-    return write_out(placed.select(*vectors.columns, "near.cells", core.alias("core"), stripe_rows.alias("stripe_rows")))
+    stripe_rows = F.lit(search.rows_per_stripe(count, dimensions)).alias("stripe_rows")
+    return write_out(placed.select(*vectors.columns, "near.cells", core.alias("core"), stripe_rows))
 
 
 def _links_in_cores(members: DataFrame) -> DataFrame:

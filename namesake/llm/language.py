@@ -43,7 +43,7 @@ def learn_dictionaries(
     text_column: str = "text",
     label_column: str = "lang",
 ) -> DataFrame:
-    """Each ``label`` with a dictionary, ``content``, of up to ``dictionary_bytes`` from up to ``sample_documents`` texts.
+    """Each ``label`` with the ``content`` of a dictionary: up to ``dictionary_bytes`` of ``sample_documents`` texts.
 
     Texts are dealt into that many slots by their hash, and the smallest hash of each slot gives an excerpt. So the
     sample is the same for any partitioning, and a text counts once however often it was copied. Rows with a null

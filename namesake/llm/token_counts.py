@@ -41,6 +41,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     separator is not counted, so two in a row enclose an empty document. Tokens after the last separator are a
     document that is not terminated. An empty file has no documents, a file listed twice is read once, and a row with
     a null is ignored. A file that ends inside an id, or before its stated length, is damaged and fails the job.
+    A document may span any number of blocks. No files give an empty table, and other columns are ignored.
     """
     width = np.dtype(dtype).itemsize
     if not np.iinfo(dtype).min <= separator <= np.iinfo(dtype).max:

@@ -57,7 +57,7 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Entries without a host and rules
     without a verdict are ignored, a rule's null path is empty, and repeated entries count once. Repeated pages are
-    all returned.
+    all returned. URLs may have any length, an empty table gives an empty one, and other columns pass through.
     """
     entries = write_out(_entries(pages.sparkSession, blocked, rules))
     bloom = BlockedBloomFilter.of(entries, "key", bits_per_key)
