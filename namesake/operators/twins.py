@@ -54,7 +54,7 @@ class Twins:
         return [name for name in self.distinct.columns if name not in ("id", "copies", *self.scoring.names)]
 
     def _with_holders(self) -> DataFrame:
-        """The profiles with ``<field>_words``: per place the ``word``, its ``token`` hash, and that one's ``holders``."""
+        """The profiles with ``<field>_words``: per place the ``word``, its ``token`` and its ``holders``."""
         names = self.scoring.names
         places = (
             self.distinct.selectExpr("id", f"{BLOCK_HASH} AS block", f"posexplode(array({', '.join(names)}))")
@@ -93,8 +93,9 @@ class Twins:
         trials = checkpoint(trials.select("id", "limit", shape, cost))
         crowds = checkpoint(trials.groupBy("shape").count().where(f"count >= {LEAST_SAVING}"))
         saved = balanced_lookup(trials, crowds, "shape", "inner", ["id"]).selectExpr("*", "count - 2 * cost AS saving")
-        chosen = saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(F.expr("max(struct(saving, limit)) AS best"))
-        limited = counted.join(chosen.hint("merge"), "id", "left").withColumn("limit", F.expr("coalesce(best.limit, 1)"))
+        best = F.expr("max(struct(saving, limit)).limit AS limit")
+        chosen = saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(best)
+        limited = counted.join(chosen.hint("merge"), "id", "left").fillna({"limit": 1})
         return write_out(limited.select(
             "id",
             "copies",
@@ -102,8 +103,8 @@ class Twins:
             shape,
             *(tokens.alias(name) for name, tokens in zip(names, self._made_unique("id"))),
             *(F.col(name).alias(f"true_{name}") for name in names),
-            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1).token) AS shared_tokens"),
-            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1 AND w.holders <= limit).token) AS hidden_tokens"),
+            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1).token) AS shared"),
+            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1 AND w.holders <= limit).token) AS hidden"),
         ))
 
     @cached_property
@@ -122,10 +123,11 @@ class Twins:
 
     @cached_property
     def members(self) -> DataFrame:
-        """For every profile with a twin its own id as ``member``, its class's ``id``, and that one's size, ``copies``."""
+        """For every profile with a twin its own id as ``member``, and its class's ``id`` and size, ``copies``."""
         classes = self._classes.where("twins > 1").selectExpr("shape", "id", "twins AS copies")
         profiles = self._shaped.selectExpr("shape", "id AS member")
-        return checkpoint(lookup(profiles, classes, "shape", "inner", hot_keys(classes, "shape", "copies")).drop("shape"))
+        crowds = hot_keys(classes, "shape", "copies")
+        return checkpoint(lookup(profiles, classes, "shape", "inner", crowds).drop("shape"))
 
     @cached_property
     def _corrections(self) -> DataFrame | None:
@@ -133,9 +135,7 @@ class Twins:
 
         ``class_score`` is the score of their classes, if that is accepted too and their rows are thus counted already.
         """
-        hidden, shared = (
-            self._shaped.select("id", F.explode(tokens).alias("bucket")) for tokens in ("hidden_tokens", "shared_tokens")
-        )
+        hidden, shared = (self._shaped.select("id", F.explode(name).alias("bucket")) for name in ("hidden", "shared"))
         if hidden.isEmpty():
             return None
         holders = checkpoint(salted_lookup(shared, hidden.select("bucket").distinct(), "bucket", "left_semi"))
@@ -143,7 +143,7 @@ class Twins:
         met = bucket_join(hidden, holders, F.expr("id1 != id2"), tasks, crowds)
         ids = checkpoint(met.selectExpr("least(id1, id2) AS id1", "greatest(id1, id2) AS id2").distinct())
         fields = [f"{prefix}{name}" for prefix in ("", "true_") for name in self.scoring.names]
-        grams = self._shaped.select("id", "copies", *self._shared_columns, *(gram_set(each).alias(each) for each in fields))
+        grams = self._shaped.drop("shape", "hidden", "shared").withColumns({name: gram_set(name) for name in fields})
         masked = {f"masked_{name}": dice(f"{name}1", f"{name}2") for name in self.scoring.names}
         compared, masked_dices = computed_once(lookup_both(ids, grams, "id"), **masked), list(map(F.col, masked))
         true_dices = [dice(f"true_{name}1", f"true_{name}2") for name in self.scoring.names]

@@ -15,7 +15,6 @@ from namesake.sources.stores import append_missing
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
     APPLICANT,
-    CONTACT,
     FEED_QUARANTINE,
     FLAT_APPLICANT,
     PERSON_COLUMNS,

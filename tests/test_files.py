@@ -41,12 +41,13 @@ def test_archives_give_their_records_and_the_rest_is_set_aside(archives, warehou
 
 def test_large_archives_are_read_from_their_path_in_many_blocks(spark, tmp_path):
     files = samples.odd_archives()
-    records = Archives.unpack(Landing(spark, samples.land(files, tmp_path)).files(), block_chars=7, part_bytes=1).records
+    landed = Landing(spark, samples.land(files, tmp_path)).files()
+    records = Archives.unpack(landed, block_chars=7, part_bytes=1).records
     assert bag(records) == picked(brute_force.archive_records(files), RECORD_COLUMNS)
 
 
 def test_the_members_of_one_archive_go_to_many_tasks_and_one_bad_checksum_removes_them_all(spark, tmp_path):
-    whole = samples.zipped(*(b"knumber\n" + b"K%03d\n" % member * 40 for member in range(12)), method=zipfile.ZIP_STORED)
+    whole = samples.zipped(*(b"knumber\n" + b"K%03d\n" % key * 40 for key in range(12)), method=zipfile.ZIP_STORED)
     # The corruption is made up: one byte of the eighth member is changed.
     files = [samples.file("whole.zip", whole), samples.file("spoilt.zip", whole.replace(b"K007", b"X007", 1))]
     landed = Landing(spark, samples.land(files, tmp_path)).files()
@@ -130,7 +131,8 @@ def test_tasks_list_nested_and_empty_files_but_no_hidden_ones(spark, tmp_path):
     for name, content in {"a/2025/x y+%.zip": b"12", "a/.partial": b"1", "_old/b.zip": b"1", "loose.zip": b""}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    assert bag(Landing(spark, str(tmp_path)).files().drop("path")) == bag([("x y+%.zip", "a", 2), ("loose.zip", None, 0)])
+    listed = Landing(spark, str(tmp_path)).files()
+    assert bag(listed.drop("path")) == bag([("x y+%.zip", "a", 2), ("loose.zip", None, 0)])
 
 
 def test_two_landed_files_may_not_share_a_name(spark, tmp_path):

@@ -100,7 +100,8 @@ def test_digests_follow_their_table_through_any_write(spark, warehouse):
 def test_the_token_index_loses_no_partner(spark, warehouse, rule, plain):
     rows = odd_applicants()
     index, probes = TokenIndex(warehouse, "stored", rule), {row["applicantid"] for row in rows[::3]}
-    index.build(rule.profile(frame(spark, APPLICANT, rows[1::3]))).add(rule.profile(frame(spark, APPLICANT, rows[2::3])))
+    index.build(rule.profile(frame(spark, APPLICANT, rows[1::3])))
+    index.add(rule.profile(frame(spark, APPLICANT, rows[2::3])))
     probed = rule.profile(frame(spark, APPLICANT, rows[::3])).distinct
     for scoring, pairs in ((rule.scoring, plain.links(rows)), (rule.scoring.at(0), plain.scores(rows))):
         near = index.near(probed, scoring)
