@@ -20,7 +20,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.rows import indexes
 from namesake.llm.tasks import chunks, run_starts
 from namesake.runtime import runs_in_tasks, shuffle_partitions
 
@@ -35,7 +34,7 @@ _CHUNK_BYTES = 1 << 22
 _BLOCK_RECORDS = 1024
 # The borders between the ranges of the sort come from a bounded sample of excerpts. They change only the balance.
 _SAMPLES_PER_RANGE, _MOST_SAMPLES = 64, 1_000_000
-_EXCERPT_BYTES, _BYTES_PER_EXCERPT = 96, 4096
+_EXCERPT_BYTES = 96
 
 
 def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -61,11 +60,12 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
 
 def _range_borders(texts: DataFrame, ranges: int) -> list[tuple[str, bytes]]:
     """Spark's own sampling would make all records a second time."""
-    phase = F.pmod(F.hash("text"), F.lit(_BYTES_PER_EXCERPT))
-    starts = indexes(F.length("text") - phase, _BYTES_PER_EXCERPT)
-    excerpts = F.transform(starts, lambda start: F.substr("text", phase + start + 1, F.lit(_EXCERPT_BYTES)))
-    drawn = texts.select("lang", F.explode(excerpts).alias("excerpt")).orderBy(F.xxhash64("excerpt"))
-    sample = drawn.limit(min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)).collect()
+    size, wanted = F.length("text").cast("long"), min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
+    stride = F.lit(1 + (texts.agg(F.sum(size)).first()[0] or 0) // wanted).cast("long")
+    phased = texts.withColumn("first", 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), stride))
+    starts = F.when(F.col("first") <= size, F.sequence("first", size, stride))
+    excerpts = F.transform(starts, lambda start: F.substr("text", start.cast("int"), F.lit(_EXCERPT_BYTES)))
+    sample = phased.select("lang", F.explode(excerpts)).collect()
     keys = sorted((lang, b" ".join(bytes(excerpt).translate(_NORMAL_FORM).split()[1:])) for lang, excerpt in sample)
     return sorted({keys[len(keys) * number // ranges] for number in range(1, ranges) if keys})
 
