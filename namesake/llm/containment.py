@@ -15,8 +15,7 @@ from namesake.operators.joins import balanced_lookup
 # The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
 _UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
 _LETTER = r"\p{L}\p{M}\p{N}"
-# Plain capitals come first only because Java matches them much faster.
-_WORD = rf"(?:[A-Z]++|[{_LETTER}&&[^{_UNSPACED}]])++|[{_LETTER}]"
+_WORD = rf"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"
 
 
 def words(text: Column | str) -> Column:
@@ -24,7 +23,10 @@ def words(text: Column | str) -> Column:
 
     In scripts that are written without spaces, each character is a word.
     """
-    return F.regexp_extract_all(F.upper(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    text = F.coalesce(text, F.lit(""))
+    # Most texts have no character as high as these scripts, and the plainer pattern is much faster.
+    exact, plain = (F.regexp_extract_all(F.upper(text), F.lit(pattern), 0) for pattern in (_WORD, f"[{_LETTER}]+"))
+    return F.when(text.rlike(r"[฀-\x{3FFFF}]"), exact).otherwise(plain)
 
 
 def shingles(tokens: Column, width: int) -> Column:
