@@ -49,6 +49,13 @@ class Write(NamedTuple):
         return int(fixed.get(self.mode, self.mode.removeprefix("from")))
 
 
+class Rewritten(NamedTuple):
+    """The rows of the files that only the earlier, and only the later, of two versions of a table has."""
+
+    before: DataFrame
+    after: DataFrame
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``, on any file system that Spark can reach.
@@ -108,6 +115,21 @@ class Warehouse:
         """Only what the current run wrote to the table."""
         return self._scan(table, self._current(list(filter(self._is_own, self._begun(table)))))
 
+    def read_rewritten(self, table: Table, since: int) -> Rewritten:
+        """All rows that may differ between the :meth:`version` ``since`` and now. Files that both have stay closed.
+
+        The folders of that version must not have expired.
+        """
+        history = self.history(table)
+        if since and since not in (write.number for write in history):
+            raise ValueError(f"{self.root} holds no version {since} of {table.name}.")
+        then, now = self._current([write for write in history if write.number <= since]), self._current(history)
+        fresh, kept = [write for write in now if write not in then], [write.path for write in then if write in now]
+        before = self._scan(table, then, [write.path for write in then if write not in now])
+        if kept and (replaced := self._replaced_by(fresh)):
+            before = before.union(self._scan(table, then, kept).where(is_one_of(_FILE, replaced)))
+        return Rewritten(before, self._scan(table, now, [write.path for write in fresh]))
+
     def exists(self, table: Table) -> bool:
         return any(map(self._is_complete, reversed(self._begun(table))))
 
@@ -219,10 +241,13 @@ class Warehouse:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*map(literal_path, folders))
-        manifests = (Manifest.read(self.spark, write.path) for write in writes if write.mode == "revise")
-        replaced = [name for manifest in manifests for name in manifest.replaces]
+        replaced = self._replaced_by(writes)
         return rows.where(~is_one_of(_FILE, replaced)) if replaced else rows
 
+    def _replaced_by(self, writes: list[Write]) -> list[str]:
+        manifests = (Manifest.read(self.spark, write.path) for write in writes if write.mode == "revise")
+        return [name for manifest in manifests for name in manifest.replaces]
+
     def _begun(self, table: Table) -> list[Write]:
         """The writes that have a folder, complete or not, oldest first."""
         file_system, folder = hadoop_path(self.spark, f"{self.root}/{table.name}")

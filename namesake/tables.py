@@ -38,7 +38,7 @@ _ID_COLUMNS = (
 )
 _COUNT_COLUMNS = (
     "record_no", "copies", "versions", "entry_count", "row_count", "unknown_applicant_rows", "late_rows", "uses",
-    "length",
+    "length", "company_count",
 )
 
 # A column has the same type in every table. Those not listed are text.
@@ -188,3 +188,4 @@ RESOLVED_APPLICANT = Table(
 RESOLVED_REQUEST = Table(
     "pmn_request2", ("requestid", *REQUEST_COLUMNS, "contactid", "applicantid", "uapplicantid"), key=("requestid",)
 )
+RESOLUTION = (SIMILARITY, CANONICAL_APPLICANT, RESOLVED_APPLICANT, RESOLVED_REQUEST)
