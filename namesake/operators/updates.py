@@ -38,19 +38,21 @@ def pending_changes(requests: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_requests(requests: DataFrame, keyed_feed: DataFrame) -> DataFrame:
+def merge_requests(requests: DataFrame, keyed_feed: DataFrame, first_new_id: int | None = None) -> DataFrame:
     """All requests after the latest feed row of each ``knumber`` has replaced the stored values or been inserted.
 
     A request remembers in ``merged_feedid`` the last delivery merged into it, and in ``feedid`` the one that created
     it. A delivery that is not newer than both is not applied, however late it comes. The added column ``outcome`` is
-    ``inserted``, ``updated`` or ``kept``. Further columns of ``requests`` stay.
+    ``inserted``, ``updated`` or ``kept``. Further columns of ``requests`` stay. If they are only a part of the stored
+    ones, pass the ``first_new_id`` that is free in the whole table.
     """
+    first_new_id = next_id(requests, "requestid") if first_new_id is None else first_new_id
     values = REQUEST.columns[2:]
     unversioned = {name: F.lit(None).cast("long") for name in _VERSIONS if name not in requests.columns}
     requests = requests.withColumns(unversioned).drop("outcome")
     latest = checkpoint(latest_versions(keyed_feed.select("feedid", "knumber", *values)))
     unknown = lookup(latest, requests.select("knumber").distinct(), "knumber", "left_anti")
-    inserted = number_rows(unknown, ["feedid"], "requestid", next_id(requests, "requestid"))
+    inserted = number_rows(unknown, ["feedid"], "requestid", first_new_id)
     sent = latest.select("knumber", F.col("feedid").alias("sent_feedid"), F.struct(*values).alias("sent"))
     applies = f"coalesce(sent_feedid > greatest({', '.join(_VERSIONS)}), sent IS NOT NULL)"
     stored = salted_lookup(requests, sent, "knumber").selectExpr(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.cleaning import validate_feed
-from namesake.operators.joins import salted_lookup
+from namesake.operators.joins import balanced_lookup, salted_lookup
 from namesake.operators.keys import Keys, applicant_keys, get_or_create
 from namesake.operators.numbering import next_id, number_rows
 from namesake.operators.updates import merge_requests
 from namesake.plans.load import append_new_keys, stored_keys
-from namesake.sources.stores import append_missing
+from namesake.runtime import write_out
+from namesake.sources.stores import append_missing, upsert
 from namesake.sources.warehouse import Warehouse
 from namesake.tables import (
     APPLICANT,
@@ -25,7 +26,8 @@ from namesake.tables import (
 
 # A request remembers the delivery that created it, the last one merged into it, and what the last merge did.
 APPENDED_REQUEST = REQUEST.with_columns("feedid")
-MERGED_REQUEST = REQUEST.with_columns("feedid", "merged_feedid", "outcome")
+CORRECTED_REQUEST = APPENDED_REQUEST.with_columns("merged_feedid")
+MERGED_REQUEST = CORRECTED_REQUEST.with_columns("outcome")
 FLAT_REQUEST = Table("flat_requests", ("feedid", *REQUEST_COLUMNS, "applicantid", "created"), key=("feedid",))
 CREATED_FLAT_APPLICANT = FLAT_APPLICANT.with_columns("feedid")
 
@@ -75,6 +77,20 @@ def merge_feed(feed: DataFrame, target: Warehouse) -> None:
     target.overwrite(MERGED_REQUEST, merge_requests(target.read(MERGED_REQUEST), keyed))
 
 
+def correct_requests(feed: DataFrame, target: Warehouse) -> DataFrame:
+    """Store the same values as :func:`merge_feed`, and return the requests that the feed names as they are now.
+
+    No ``outcome`` is recorded, so only those requests are shuffled, and only the files with a changed one rewritten.
+    """
+    accepted, stored = accept_feed(feed, target), target.read(CORRECTED_REQUEST)
+    keyed = write_out(register_contacts(accepted, target).attach(accepted))
+    numbers = write_out(keyed.select("knumber").distinct())
+    named = write_out(balanced_lookup(stored, numbers, "knumber", "left_semi", salt_by=["requestid"]))
+    merged = write_out(merge_requests(named, keyed, next_id(stored, "requestid")))
+    upsert(target, CORRECTED_REQUEST, merged)
+    return merged.select(*REQUEST.columns)
+
+
 def insert_into_flat(feed: DataFrame, target: Warehouse) -> None:
     """Append one request per valid delivery in the flat layout, creating the flat applicants that they need.
 

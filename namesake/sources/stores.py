@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.operators.joins import balanced_lookup, narrow_to
-from namesake.runtime import checkpoint, literal_path, run_together
+from namesake.runtime import checkpoint, literal_path, run_together, write_out
 from namesake.tables import Table
 
 
@@ -91,6 +91,13 @@ def append_missing(store: Store, table: Table, rows: DataFrame) -> None:
     store.append(table, rows)
 
 
+def upsert(store: Store, table: Table, rows: DataFrame) -> None:
+    """Let ``rows`` replace the stored rows with their ids, or add them. Those that change nothing are not written."""
+    rows = write_out(table.conform(rows))
+    changed = write_out(rows.exceptAll(narrow_to(store.read(table), rows, [table.id])))
+    store.revise(table, Edit.remove(table.id, changed.select(table.id)), added=changed)
+
+
 def overwrite_all(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     """Overwrite several tables at the same time."""
     run_together(store.spark, *(partial(store.overwrite, table, rows) for table, rows in contents.items()))
