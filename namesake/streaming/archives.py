@@ -12,7 +12,7 @@ from namesake.sources.archives import PART_BYTES, Archives
 from namesake.sources.landing import Landing, Ledger
 from namesake.sources.stores import append_all
 from namesake.sources.warehouse import Warehouse
-from namesake.streaming.batches import Inbox
+from namesake.streaming.batches import Inbox, ticks
 from namesake.tables import RAW_COLUMNS, SET_ASIDE, WIDE_COLUMNS, Table
 
 # Repeats are judged on the raw record, so each cleaned row keeps a digest of it.
@@ -42,5 +42,4 @@ def watch_landing(inbox: Inbox, target: Warehouse, part_bytes: int = PART_BYTES)
             append_all(run, {LANDED_SUBMISSIONS: new, SET_ASIDE: archives.set_aside})
             run.append(LANDED_FILES.table, files)
 
-    triggers = target.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return inbox.start("landing-sweeps", triggers, target, sweep)
+    return inbox.start("landing-sweeps", ticks(target.spark), target, sweep)
