@@ -12,20 +12,38 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from namesake.functions.text import DATE_FORMATS, MISSING_MARKERS
 from namesake.indexes.records import RecordIndex
 from namesake.operators.matching import look_up_similar
 from namesake.operators.rules import GRAPH_RULE, MATCH_THRESHOLD
-from namesake.plans import approvals, deduplicate, feed, learn, load, migrate, profile, prune, refresh, resolve, staging
+from namesake.plans import (
+    approvals,
+    deduplicate,
+    feed,
+    learn,
+    link,
+    load,
+    migrate,
+    profile,
+    prune,
+    published,
+    refresh,
+    resolve,
+    staging,
+)
 from namesake.runtime import build_session
 from namesake.sources.archives import ENCODING
 from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
 from namesake.sources.stores import Export, Source
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import APPLICANT, FEED, FLAT_APPLICANT
+from namesake.streaming.batches import Inbox
+from namesake.streaming.registry import follow_feed, follow_landing
+from namesake.tables import APPLICANT, FEED, FLAT_APPLICANT, REGISTRY, RESOLUTION
 
+_TABLES = {table.name: table for table in (*REGISTRY, *RESOLUTION)}
 _ARGUMENTS = {
     "landing": {"help": "the folder of landed archives, one subfolder per series"},
     "source": {"help": "the store to read"},
@@ -33,6 +51,10 @@ _ARGUMENTS = {
     "--group": {"choices": sorted(SOURCE_GROUPS), "default": "since_1986", "help": "the archives to load"},
     "ids": {"type": int, "nargs": "+", "help": "the ids of the flat applicant rows to look up"},
     "cut_off": {"type": datetime.date.fromisoformat, "help": "the first decision date to keep, as 1986-01-01"},
+    "inbox": {"help": "the folder into which the update feed is delivered as Parquet files"},
+    "table": {"choices": sorted(_TABLES), "help": "the table to compare"},
+    "version": {"type": int, "help": "an earlier version of that table; 0 stands for no rows"},
+    "--every": {"help": "how often to look for files, such as '5 minutes'; without it, stop when none is left"},
     "--index": {"help": "the warehouse with an index of the source, to read only the blocks of the ids"},
     "--encoding": {"default": ENCODING, "help": "the encoding of the files in the archives"},
     "--markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "the texts that mean no value"},
@@ -45,7 +67,8 @@ _ARGUMENTS = {
     "--user": {"help": "the database user"},
     "--password-file": {"type": Path, "help": "a file that holds the database password"},
 }
-_LOAD_OPTIONS = "--quarantine --encoding --markers --date-formats --strict"
+_FILE_OPTIONS = "--encoding --markers --date-formats --strict"
+_LOAD_OPTIONS = f"--quarantine {_FILE_OPTIONS}"
 
 # Each job's summary, its arguments, and how it is called with them.
 _JOBS = {
@@ -64,6 +87,36 @@ _JOBS = {
         f"landing target {_LOAD_OPTIONS}",
         lambda given: _load(refresh.refresh_registry, "last_month", given),
     ),
+    "refresh-feed": (
+        "merge the source's update feed into a warehouse, and publish its corrections and companies",
+        "source target",
+        lambda given: refresh.refresh_from_feed(given.source.read(FEED), given.target),
+    ),
+    "follow": (
+        "load archives into a warehouse as they land, and keep its companies published",
+        f"landing target --group --every {_FILE_OPTIONS}",
+        lambda given: _follow(given),
+    ),
+    "follow-feed": (
+        "merge the update feed into a warehouse as it is delivered, and keep its companies published",
+        "inbox target --every",
+        lambda given: follow_feed(Inbox(given.inbox, every=given.every), given.target).awaitTermination(),
+    ),
+    "versions": (
+        "show the version of each table of the registry in a warehouse",
+        "source",
+        lambda given: {name: given.source.version(table) for name, table in _TABLES.items()},
+    ),
+    "changes": (
+        "show the rows of a warehouse table that were inserted, updated or deleted since a version",
+        "source table version",
+        lambda given: _changes(given),
+    ),
+    "link": (
+        "write which of the target's companies each flat applicant row of the source belongs to",
+        "source target --threshold",
+        lambda given: link.link_flat_applicants(given.source, given.target, GRAPH_RULE.at(given.threshold)),
+    ),
     "load-approvals": (
         "load the approval archives into a table of their own, and show its columns",
         "landing target",
@@ -147,9 +200,25 @@ _JOBS = {
 }
 
 
+def _options(given: argparse.Namespace) -> load.LoadOptions:
+    return load.LoadOptions(given.encoding, given.markers, given.date_formats, given.strict)
+
+
 def _load(job: Callable[..., None], group: str, given: argparse.Namespace) -> None:
-    options = load.LoadOptions(given.encoding, given.markers, given.date_formats, given.strict)
-    job(given.landing, group, given.target, given.quarantine, options=options)
+    job(given.landing, group, given.target, given.quarantine, options=_options(given))
+
+
+def _follow(given: argparse.Namespace) -> None:
+    series = {*SOURCE_GROUPS[given.group], *SOURCE_GROUPS["last_month"]}
+    follow_landing(Inbox(given.landing, every=given.every), given.target, series, _options(given)).awaitTermination()
+
+
+def _changes(given: argparse.Namespace) -> None:
+    """Print a line of JSON per changed row, fetched a partition at a time."""
+    table = _TABLES[given.table]
+    changes = published.changes_since(given.source, table, given.version).orderBy(*table.key)
+    for line, in changes.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
 
 
 def _index(given: argparse.Namespace) -> None:

@@ -11,11 +11,22 @@ from namesake.operators.cleaning import validate_feed
 from namesake.operators.matching import best_matches, scanning
 from namesake.operators.updates import pending_changes
 from namesake.plans import feed as jobs
+from namesake.plans.published import changes_since
+from namesake.plans.refresh import keep_resolved, refresh_from_feed
 from namesake.plans.resolve import UPDATED_LABELS, update_resolution
 from namesake.runtime import checkpoint, run_together
 from namesake.sources.stores import Export
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import APPLICANT, APPLICANT_COLUMNS, CONTACT, FEED, FLAT_APPLICANT, REGISTRY, REQUEST
+from namesake.tables import (
+    APPLICANT,
+    APPLICANT_COLUMNS,
+    CONTACT,
+    FEED,
+    FLAT_APPLICANT,
+    REGISTRY,
+    REQUEST,
+    RESOLVED_REQUEST,
+)
 
 
 def _accepted(export: Export) -> DataFrame:
@@ -87,3 +98,15 @@ def incremental_resolution(spark: SparkSession, folder: str) -> DataFrame:
     )
     update_resolution(target.read(APPLICANT), target)
     return target.read(UPDATED_LABELS).select("applicantid", "old_uapplicantid", "uapplicantid")
+
+
+def publish_feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published request that the feed inserts, corrects, or moves by merging its company, and what changes."""
+    export = Export(spark, folder)
+    target = Warehouse.scratch(spark).copy_from(export, *REGISTRY)
+    keep_resolved(target)
+    version = target.version(RESOLVED_REQUEST)
+    refresh_from_feed(export.read(FEED), target)
+    companies = "old.uapplicantid AS old_uapplicantid", "new.uapplicantid"
+    changes = changes_since(target, RESOLVED_REQUEST, version)
+    return changes.selectExpr("requestid", "new.knumber", "change", "changed_columns", *companies)

@@ -65,3 +65,19 @@ INCREMENTAL_RESOLUTION = statement(
     """SELECT id AS applicantid, labels.label AS old_uapplicantid, relabelled.label AS uapplicantid
     FROM relabelled LEFT JOIN labels USING (id)""",
 )
+
+_PUBLISHED = f"SELECT requestid, {REQUEST}, contactid, l.applicantid"
+_DIFFERING = each("CASE WHEN a.@ IS DISTINCT FROM b.@ THEN '@' END", f"{REQUEST}, contactid, applicantid, uapplicantid")
+
+PUBLISH_FEED_CHANGES = statement(
+    f"both_labels AS MATERIALIZED ({INCREMENTAL_RESOLUTION})",
+    f"merged AS MATERIALIZED ({UPSERT_REQUESTS})",
+    f"""earlier AS (
+        {_PUBLISHED}, old_uapplicantid AS uapplicantid
+        FROM requests r LEFT JOIN both_labels l ON l.applicantid = r.applicantid AND old_uapplicantid IS NOT NULL)""",
+    f"later AS ({_PUBLISHED}, uapplicantid FROM merged r LEFT JOIN both_labels l ON l.applicantid = r.applicantid)",
+    f"""SELECT b.requestid, b.knumber, CASE WHEN a.requestid IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+        list_filter([{_DIFFERING}], lambda name: name IS NOT NULL) AS changed_columns,
+        a.uapplicantid AS old_uapplicantid, b.uapplicantid
+    FROM later b LEFT JOIN earlier a ON a.requestid = b.requestid WHERE len(changed_columns) > 0""",
+)

@@ -108,6 +108,19 @@ MIGRATE_FLAT_APPLICANTS = statement(
     UNION ALL SELECT flat_applicantid, NULL, NULL, NULL, reasons FROM checked WHERE len(reasons) > 0""",
 )
 
+LINK_FLAT_APPLICANTS = statement(
+    sql.LABELS,
+    sql.profiles("probes", "flat_applicants", sql.GRAPH_TOKENS),
+    sql.scores("compared", "probes", "profiles", sql.SAME_ZONE, "> 0.1"),
+    """best AS (
+        SELECT id1, count(DISTINCT label) AS companies, first(label ORDER BY score DESC, id2) AS company,
+            first(id2 ORDER BY score DESC, id2) AS partner, max(score) AS value
+        FROM compared JOIN labels ON id = id2 WHERE score >= 0.7::DOUBLE GROUP BY id1)""",
+    """SELECT f.applicantid AS flat_applicantid, coalesce(companies, 0) AS company_count, company AS uapplicantid,
+        partner AS applicantid, value
+    FROM flat_applicants f LEFT JOIN best ON id1 = f.applicantid""",
+)
+
 PRUNE_REGISTRY = statement(
     sql.LABELS,
     "kept_requests AS (FROM requests WHERE decisiondate IS NULL OR decisiondate >= DATE '1986-01-01')",
@@ -123,3 +136,8 @@ PRUNE_REGISTRY = statement(
         (SELECT count(*) FROM kept_pairs WHERE a.id IN (id1, id2)) AS similarity_rows
     FROM labels a LEFT JOIN relabelled b ON b.id = a.id""",
 )
+
+PRUNED_COMPANY_MOVES = f"""
+    SELECT old_uapplicantid, uapplicantid, CASE WHEN removed THEN 'removed' ELSE 'split' END AS move,
+        count(*) AS applicants
+    FROM ({PRUNE_REGISTRY}) WHERE old_uapplicantid IS DISTINCT FROM uapplicantid GROUP BY ALL"""
