@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesake.llm.bloom import BlockedBloomFilter
 from namesake.llm.containment import shingle_hashes, shingles, verify, words
 from namesake.llm.decisions import probe_index
 from namesake.llm.license_templates import TEMPLATES, Template
@@ -101,7 +102,8 @@ def find_licenses(
 
     hashes = shingle_hashes(words("text"), scan.shingle_words)
     windows = keyed.select("row_key", F.explode(_windows(hashes, scan.window, scan.stride)).alias("window"))
-    collisions = probe_index(_band_keys(windows, all_bands, scan), index, "band_key", salt_by=["row_key"])
+    probes = _band_keys(_able_to_collide(windows, passages), all_bands, scan)
+    collisions = probe_index(probes, index, "band_key", salt_by=["row_key"])
     candidates = write_out(collisions.select("row_key", "passage").distinct())
 
     found = verify(keyed, candidates, passages.drop("hashes"), [scan.shingle_words], scan.threshold)
@@ -143,6 +145,16 @@ def _windows(hashes: Column, length: int, stride: int) -> Column:
     return let(hashes, of)
 
 
+def _able_to_collide(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each of the ``windows`` once for every shingle of it that some template may have.
+
+    Two minima are equal only if they come from the same shingle, so no other window can agree with a template in any
+    band. Sparing those their signatures changes no candidate.
+    """
+    known = BlockedBloomFilter.of(passages.select(F.explode("hashes").alias("member")), "member")
+    return known.possible_hits(windows.withColumn("member", F.explode("window")), "member").drop("member")
+
+
 def _band_keys(windows: DataFrame, all_bands: Sequence[Bands], scan: Scan) -> DataFrame:
     """A row with a ``band_key`` and its number of ``rows`` for each ``window`` and band.
 
