@@ -12,7 +12,8 @@ from namesake.operators.matching import Ids, id_table, look_up_similar
 from namesake.operators.rules import COUNTRY_RULE, MATCH_THRESHOLD, MatchRule
 from namesake.sources.stores import overwrite_all
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import FLAT_APPLICANT, Table
+from namesake.sources.withdrawals import as_entries
+from namesake.tables import FLAT_APPLICANT, WITHDRAWN, Table
 
 # The lookup rule, on columns in which its gate and its tokens were stored.
 _STORED_RULE = MatchRule(
@@ -29,21 +30,21 @@ class RecordIndex:
 
     @property
     def records(self) -> Table:
-        columns = ("block", "name_tokens", "address_tokens", *self.table.columns)
+        columns = ("block", "name_tokens", "address_tokens", *self.table.columns, WITHDRAWN)
         return Table(f"{self.table.name}_by_block", columns, partitioned_by="block")
 
     @property
     def directory(self) -> Table:
         """Tells the block of an id."""
-        return Table(f"{self.table.name}_blocks", ("applicantid", "block"), partitioned_by="applicantid")
+        return Table(f"{self.table.name}_blocks", ("applicantid", "block", WITHDRAWN), partitioned_by="applicantid")
 
     def build(self, rows: DataFrame) -> RecordIndex:
         """Index just these ``rows``, wherever they come from."""
-        overwrite_all(self.warehouse, self._contents(rows))
+        overwrite_all(self.warehouse, self._contents(as_entries(rows)))
         return self
 
     def catch_up(self) -> RecordIndex:
-        """Index the table as the warehouse itself has it now. After appends, only their rows are tokenised."""
+        """Index the table as the warehouse itself has it now. Only appended and revised rows are tokenised."""
         self.warehouse.keep_derived(self.table, (self.records, self.directory), self._contents)
         return self
 

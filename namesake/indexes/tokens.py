@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import salted_lookup
+from namesake.operators.joins import balanced_lookup, salted_lookup
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import per_field
-from namesake.runtime import checkpoint
+from namesake.runtime import checkpoint, write_out
 from namesake.sources.stores import append_all, overwrite_all
 from namesake.sources.warehouse import Warehouse
-from namesake.tables import Table
+from namesake.sources.withdrawals import as_entries, balance, replacing
+from namesake.tables import APPLICANT, WITHDRAWN, Table
 
 _TOKEN = "xxhash64(block, '{0}', word)"
 
@@ -48,12 +49,12 @@ class TokenIndex:
         """Their names tell the rule's gate and tokens, so that no other rule ever reads them. Limits do not matter."""
         parts = (self.rule.gate, self.rule.name_tokens, self.rule.address_tokens)
         prefix = f"{self.name}_index_{zlib.crc32(' '.join(part.__qualname__ for part in parts).encode()):08x}"
-        profile = ("profileid", "block", "name_tokens", "address_tokens", "copies")
+        profile = ("profileid", "block", "name_tokens", "address_tokens", "copies", WITHDRAWN)
         return _Tables(
             Table(f"{prefix}_vocabulary", ("token", "uses"), partitioned_by="token"),
-            Table(f"{prefix}_postings", ("token", "profileid"), partitioned_by="token"),
+            Table(f"{prefix}_postings", ("token", "profileid", WITHDRAWN), partitioned_by="token"),
             Table(f"{prefix}_profiles", profile, partitioned_by="profileid"),
-            Table(f"{prefix}_copies", ("applicantid", "profileid", "copies"), partitioned_by="profileid"),
+            Table(f"{prefix}_copies", ("applicantid", "profileid", "copies", WITHDRAWN), partitioned_by="profileid"),
         )
 
     def build(self, profiles: Profiles) -> TokenIndex:
@@ -61,9 +62,24 @@ class TokenIndex:
         overwrite_all(self.warehouse, self._contents(profiles))
         return self
 
-    def add(self, profiles: Profiles) -> None:
-        """Index further applicants. Small additions are folded together, so a probe meets few folders."""
-        append_all(replace(self.warehouse, folds=True), self._contents(profiles))
+    def add(self, profiles: Profiles, instead_of: DataFrame | None = None) -> None:
+        """Index further applicants, and withdraw the stored ones whose ``applicantid`` is in ``instead_of``.
+
+        Small additions are folded together, so a probe meets few folders.
+        """
+        append_all(replace(self.warehouse, folds=True), self._contents(profiles, instead_of))
+
+    def catch_up(self, table: Table) -> TokenIndex:
+        """Index the applicants that ``table`` has now. Only new ones and those with changed values are tokenised."""
+        if self.follows(table):
+            return self
+        applicants, writer = replace(table, columns=APPLICANT.columns), self.following(table)
+        changes = self.warehouse.pending_changes(applicants, self.tables)
+        if changes is None:
+            writer.build(self.rule.profile(self.warehouse.read(applicants)))
+        else:
+            writer.add(self.rule.profile(changes.where(~F.col(WITHDRAWN))), instead_of=changes.where(WITHDRAWN))
+        return self
 
     def following(self, table: Table) -> TokenIndex:
         """The same index, for one write after which it holds exactly the applicants that ``table`` has now."""
@@ -76,9 +92,9 @@ class TokenIndex:
     def near(self, probes: DataFrame, scoring: Scoring) -> DataFrame:
         """All stored profiles that ``scoring`` accepts beside one of the distinct ``probes``, and few others."""
         tables, keyed = self.tables, _with_text_block(probes)
-        tokens = checkpoint(_postings(keyed, scoring))
+        tokens = checkpoint(_postings(keyed, scoring, "id"))
         uses = self.warehouse.read_matching(tables.vocabulary, tokens).groupBy("token").agg(F.sum("uses").alias("uses"))
-        wanted = _worth_looking_up(keyed, salted_lookup(tokens, uses, "token", "inner"), scoring)
+        wanted = _worth_looking_up(keyed, salted_lookup(tokens, uses.where("uses > 0"), "token", "inner"), scoring)
         found = self.warehouse.read_matching(tables.profiles, self.warehouse.read_matching(tables.postings, wanted))
         block = F.from_json("block", probes.select("block").schema)["block"]
         return checkpoint(found.withColumn("block", block).toDF("id", "block", *scoring.names, "copies"))
@@ -88,17 +104,36 @@ class TokenIndex:
         repeated = profiles.where("copies > 1").selectExpr("id AS profileid")
         return self.warehouse.read_matching(self.tables.copies, repeated).toDF("member", "id", "copies")
 
-    def _contents(self, profiles: Profiles) -> dict[Table, DataFrame]:
-        distinct = _with_text_block(profiles.distinct)
-        postings = _postings(distinct, profiles.scoring)
-        contents = (
-            postings.groupBy("token").count(),
-            postings,
-            distinct.select("id", "block", *profiles.scoring.names, "copies"),
-            profiles.members.where("copies > 1").select("member", "id", "copies"),
-        )
+    def _contents(self, profiles: Profiles, instead_of: DataFrame | None = None) -> dict[Table, DataFrame]:
+        fields = ("id AS profileid", "block", *profiles.scoring.names, "copies")
+        distinct = as_entries(_with_text_block(profiles.distinct).selectExpr(*fields))
+        members = as_entries(profiles.members.where("copies > 1").select("member", "id", "copies"))
+        if instead_of is not None:
+            distinct, members = map(DataFrame.union, (distinct, members), self._withdrawing(instead_of))
+        postings = _postings(distinct, profiles.scoring, "profileid", WITHDRAWN)
+        contents = (postings.groupBy("token").agg(balance()), postings, distinct, members)
         return {table: rows.toDF(*table.columns) for table, rows in zip(self.tables, contents)}
 
+    def _withdrawing(self, applicants: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries of profiles and of their members that take ``applicants`` out, from the stored tokens alone.
+
+        A profile that keeps a member passes to its heir, the one with the smallest id.
+        """
+        tables, gone = self.tables, write_out(applicants.select("applicantid").distinct())
+        shared = balanced_lookup(self.warehouse.read_before_run(tables.copies), gone, "applicantid", "left_semi")
+        profiles = write_out(self.warehouse.read_matching(tables.profiles, shared.select("profileid").union(gone)))
+        members = write_out(self.warehouse.read_matching(tables.copies, profiles.where("copies > 1")))
+        alone = profiles.where("copies = 1").selectExpr("profileid AS applicantid", "profileid")
+        staying = members.drop("copies").union(alone).join(gone, "applicantid", "left_anti")
+        succession = F.min("applicantid").alias("heir"), F.count("*").alias("staying")
+        heirs = write_out(staying.groupBy("profileid").agg(*succession))
+
+        def inherited(rows: DataFrame) -> DataFrame:
+            beside_heirs = salted_lookup(rows, heirs, "profileid", "inner")
+            return beside_heirs.withColumns({"profileid": F.col("heir"), "copies": F.col("staying")})
+
+        return replacing(profiles, inherited(profiles)), replacing(members, inherited(staying).where("copies > 1"))
+
 
 def block_text(block: Column) -> Column:
     """A block of any type as text, in which null stays different from every value."""
@@ -109,10 +144,10 @@ def _with_text_block(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("block", block_text(F.col("block")))
 
 
-def _postings(profiles: DataFrame, scoring: Scoring) -> DataFrame:
-    """Each profile's ``id`` with the distinct hashes of its block, a field and a word there."""
+def _postings(profiles: DataFrame, scoring: Scoring, *carried: str) -> DataFrame:
+    """The distinct hashes of each profile's block, a field and a word there, beside its ``carried`` columns."""
     tokens = ", ".join(f"transform({name}, word -> {_TOKEN.format(name)})" for name in scoring.names)
-    return profiles.selectExpr(f"explode(array_distinct(concat({tokens}))) AS token", "id")
+    return profiles.selectExpr(f"explode(array_distinct(concat({tokens}))) AS token", *carried)
 
 
 def _worth_looking_up(probes: DataFrame, stored_tokens: DataFrame, scoring: Scoring) -> DataFrame:

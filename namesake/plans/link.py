@@ -28,7 +28,7 @@ def link_to_companies(records: DataFrame, key: str, registry: Store, rule: Match
     is a case for a clerk: loading that record would merge the companies.
 
     ``rule`` is that of the resolution, at any threshold. Only the records are tokenised; stored applicants come from
-    the index that refreshes keep, which is built first if it is missing or behind.
+    the index that refreshes keep, which is brought up to date first.
     """
     if not registry.exists(RESOLVED_APPLICANT):
         raise ValueError("The registry has to be resolved before records can be linked to it.")

@@ -35,11 +35,14 @@ class Manifest:
     """Likewise for its word of the Bloom filter, if there is one."""
     replaces: Sequence[str] = ()
     """The files of earlier writes that no longer count."""
+    rows: int = 0
+    withdrawals: int = 0
+    """How many of the ``rows`` cancel another. Both are counted only for partitioned tables."""
 
     @classmethod
-    def for_rows(cls, count: int, filtered: bool) -> Manifest:
+    def for_rows(cls, count: int, filtered: bool, withdrawals: int = 0) -> Manifest:
         filter_bits = (count // _KEYS_PER_WORD).bit_length() if filtered else None
-        return cls((count // ROWS_PER_OPENING).bit_length() // 2, filter_bits)
+        return cls((count // ROWS_PER_OPENING).bit_length() // 2, filter_bits, rows=count, withdrawals=withdrawals)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Manifest:

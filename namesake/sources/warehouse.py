@@ -18,13 +18,15 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from namesake.functions.text import is_one_of
 from namesake.operators.joins import balanced_lookup
 from namesake.runtime import checkpoint, hadoop_path, literal_path, scratch_folder
 from namesake.sources.layout import Manifest, folders_holding
 from namesake.sources.stores import Edit, Source, append_all, edited, overwrite_all
-from namesake.tables import Table
+from namesake.sources.withdrawals import as_entries, net_changes, standing
+from namesake.tables import WITHDRAWN, Table
 
 # This many appends of about one size are folded into one folder.
 FOLD = 8
@@ -102,6 +104,7 @@ class Warehouse:
         """The rows of a partitioned table, as the current run found it, that share their key with a row of ``batch``.
 
         Only the partitions of those keys are opened, and of a filtered table only those whose filter passes one.
+        Entries that were :mod:`withdrawn <namesake.sources.withdrawals>` are left out, and so is their mark.
         """
         key, writes = table.partitioned_by, self._before_run(table)
         if not writes:
@@ -109,7 +112,8 @@ class Warehouse:
         keys = checkpoint(batch.select(batch[key].cast(table.schema[key].dataType)).distinct())
         count, manifests = keys.count(), {write.path: Manifest.read(self.spark, write.path) for write in writes}
         rows = self._scan(table, writes, folders_holding(keys, count, manifests) if count else [])
-        return balanced_lookup(rows, keys, key, "left_semi", salt_by=table.columns, count=count)
+        found = balanced_lookup(rows, keys, key, "left_semi", salt_by=table.columns, count=count)
+        return standing(found) if any(each.withdrawals for each in manifests.values()) else found.drop(WITHDRAWN)
 
     def read_run(self, table: Table) -> DataFrame:
         """Only what the current run wrote to the table."""
@@ -177,14 +181,30 @@ class Warehouse:
     ) -> None:
         """Bring tables that ``derive`` makes row by row up to date with ``table``.
 
-        If it was only appended to since, just the new rows are read. After any other write they are made afresh.
+        It is given the :meth:`pending_changes`, or else all rows, and must pass their column ``withdrawn`` through.
+        """
+        if self.followed_version(*derived) == self.version(table):
+            return
+        changes = self.pending_changes(table, derived)
+        if changes is None:
+            overwrite_all(self.following(table), derive(as_entries(self.read(table))))
+        else:
+            append_all(replace(self.following(table), folds=True), derive(changes))
+
+    def pending_changes(self, table: Table, derived: Sequence[Table]) -> DataFrame | None:
+        """The rows that ``table`` gained since ``derived`` tables fell behind, and as ``withdrawn`` those it lost.
+
+        Only the files that were appended or revised are read. None means that the tables should be made afresh: they
+        are missing or half written, the folders that they stand for were superseded and may have expired, or they
+        have lost more entries than they still hold.
         """
         done = self.followed_version(*derived)
-        fresh = [write for write in self.current_writes(table) if write.number > (done or 0)]
-        if done is None or any(write.first <= done or write.mode == "revise" for write in fresh):
-            overwrite_all(self.following(table), derive(self.read(table)))
-        elif fresh:
-            append_all(replace(self.following(table), folds=True), derive(self._scan(table, fresh)))
+        fresh = [] if done is None else [write for write in self.current_writes(table) if write.number > done]
+        if not fresh or fresh[0].first <= done or self._mostly_withdrawn(derived):
+            return None
+        if any(write.mode == "revise" for write in fresh):
+            return net_changes(*self.read_rewritten(table, done), table.id)
+        return as_entries(self._scan(table, fresh))
 
     def is_written(self, table: Table) -> bool:
         return self.run is not None and any(map(self._is_complete, filter(self._is_own, self._begun(table))))
@@ -208,6 +228,11 @@ class Warehouse:
                 current.append(write)
         return current[::-1]
 
+    def _mostly_withdrawn(self, tables: Sequence[Table]) -> bool:
+        manifests = [Manifest.read(self.spark, write.path) for table in tables for write in self.current_writes(table)]
+        withdrawn = sum(manifest.withdrawals for manifest in manifests)
+        return withdrawn > sum(manifest.rows for manifest in manifests) - 2 * withdrawn
+
     def _is_own(self, write: Write) -> bool:
         return self.run is not None and write.run == self.run
 
@@ -224,7 +249,9 @@ class Warehouse:
         rows, manifest = table.conform(rows), Manifest()
         if table.partitioned_by:
             rows = checkpoint(rows)
-            manifest = Manifest.for_rows(rows.count(), table.filtered)
+            is_withdrawal = F.col(WITHDRAWN) if WITHDRAWN in table.columns else F.lit(False)
+            count, withdrawals = rows.agg(F.count("*"), F.count_if(is_withdrawal)).first()
+            manifest = Manifest.for_rows(count, table.filtered, withdrawals)
         replace(manifest, replaces=replaces).write(self.spark, path)
         if table.filtered:
             manifest.write_filter(rows, table.partitioned_by, path)

@@ -23,6 +23,8 @@ REQUEST_COLUMNS = (
 WIDE_COLUMNS = ("knumber", "applicant", "contact", *APPLICANT_COLUMNS[1:], *REQUEST_COLUMNS[1:])
 DATE_COLUMNS = ("datereceived", "decisiondate")
 FLAG_COLUMNS = ("thirdparty", "expeditedreview")
+# In an index, marks an entry that cancels an equal one.
+WITHDRAWN = "withdrawn"
 
 # The most code points that the database allows in each text column.
 MAX_LENGTHS = {
@@ -45,7 +47,7 @@ _COUNT_COLUMNS = (
 _COLUMN_TYPES = {
     **dict.fromkeys(_ID_COLUMNS + _COUNT_COLUMNS, T.LongType()),
     **dict.fromkeys((*DATE_COLUMNS, "decision_month"), T.DateType()),
-    **dict.fromkeys((*FLAG_COLUMNS, "same_company", "created"), T.BooleanType()),
+    **dict.fromkeys((*FLAG_COLUMNS, "same_company", "created", WITHDRAWN), T.BooleanType()),
     **dict.fromkeys(("arrived_at", "landed_at", "reviewed_at"), T.TimestampNTZType()),
     "member_no": T.IntegerType(),
     **dict.fromkeys(("value", "probability"), T.DoubleType()),

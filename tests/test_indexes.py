@@ -93,7 +93,10 @@ def test_digests_follow_their_table_through_any_write(spark, warehouse):
     assert found() == {1, 3, 5}
     warehouse.revise(CONTACT, Edit.remove_where(F.col("contactid") == 1))
     assert found() == {2, 3, 5}
-    assert [write.mode for write in warehouse.history(digest_table(CONTACT))] == ["overwrite", "append", "overwrite"]
+    warehouse.overwrite(CONTACT, frame(spark, CONTACT, [(1, "BO", 1)]))
+    assert found() == {1}
+    modes = [write.mode for write in warehouse.history(digest_table(CONTACT))]
+    assert modes == ["overwrite", "append", "append", "overwrite"]
 
 
 @pytest.mark.parametrize(("rule", "plain"), [(GRAPH_RULE, brute_force.GRAPH), (COUNTRY_RULE, brute_force.COUNTRY)])
