@@ -20,6 +20,7 @@ from namesake.operators.matching import look_up_similar
 from namesake.operators.rules import GRAPH_RULE, MATCH_THRESHOLD
 from namesake.plans import (
     approvals,
+    correct,
     deduplicate,
     feed,
     learn,
@@ -127,6 +128,16 @@ _JOBS = {
         "target cut_off",
         lambda given: prune.prune_registry(given.target, given.cut_off),
     ),
+    "correct": (
+        "let the source's applicant rows replace those with their ids in a warehouse, and republish their companies",
+        "source target",
+        lambda given: correct.correct_applicants(given.source.read(APPLICANT), given.target),
+    ),
+    "repair-zones": (
+        "give applicants the state and country of their city and postal code, and republish their companies",
+        "target --run",
+        lambda given: correct.repair_zones(given.target),
+    ),
     "migrate": (
         "move the source's flat applicant rows into the target's applicants and contacts",
         "source target",

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators import companies
-from namesake.operators.joins import lookup_both, salted_lookup
+from namesake.operators.joins import balanced_lookup, lookup_both, narrow_to
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.plans.resolve import keep_labels_in_step
 from namesake.runtime import checkpoint, run_together
@@ -45,13 +46,24 @@ def prune_registry(target: Warehouse, cut_off: datetime.date, rule: MatchRule =
     unneeded = _unreferenced(target.read(APPLICANT), "applicantid", references)
     target.revise(APPLICANT, Edit.remove("applicantid", unneeded))
 
-    resolved = target.read(RESOLVED_APPLICANT)
-    removed = _unreferenced(resolved, "applicantid", target.read(APPLICANT))
+    removed = _unreferenced(target.read(RESOLVED_APPLICANT), "applicantid", target.read(APPLICANT))
+    unpublish_applicants(target, removed, rule, [outdated])
+
+
+def unpublish_applicants(
+    target: Warehouse, removed: DataFrame, rule: MatchRule = GRAPH_RULE, request_edits: Sequence[Edit] = ()
+) -> None:
+    """Take the ``removed`` ids, a stored column ``applicantid``, out of the resolution, and split what they joined.
+
+    Their published requests are left to the caller, whose ``request_edits`` are made in the same revision.
+    """
     if removed.isEmpty():
-        target.revise(RESOLVED_REQUEST, outdated)
+        target.revise(RESOLVED_REQUEST, *request_edits)
         return
-    shaken = resolved.select(*LABELS.columns).join(removed, "applicantid").select("uapplicantid").distinct()
-    members = salted_lookup(resolved, shaken, "uapplicantid", "left_semi")
+    resolved = target.read(RESOLVED_APPLICANT)
+    leaving = balanced_lookup(resolved, removed, "applicantid", "left_semi")
+    shaken = checkpoint(leaving.select("uapplicantid").distinct())
+    members = balanced_lookup(resolved, shaken, "uapplicantid", "left_semi", salt_by=["applicantid"])
     survivors = checkpoint(members.join(removed, "applicantid", "left_anti"))
     labels = _connect_anew(survivors, target.read(SIMILARITY), rule)
     leaders = companies.canonical_applicants(survivors.drop("uapplicantid"), labels)
@@ -63,7 +75,7 @@ def prune_registry(target: Warehouse, cut_off: datetime.date, rule: MatchRule =
         target.spark,
         partial(target.revise, SIMILARITY, *(Edit.remove(end, removed) for end in SIMILARITY.key)),
         partial(target.revise, CANONICAL_APPLICANT, unpublish, added=leaders),
-        partial(target.revise, RESOLVED_REQUEST, outdated, relabel),
+        partial(target.revise, RESOLVED_REQUEST, *request_edits, relabel),
     )
     if target.exists(LABELS):
         keep_labels_in_step(target, relabel.apply(remove.apply(resolved.select(*LABELS.columns))))
@@ -76,5 +88,6 @@ def _unreferenced(rows: DataFrame, key: str, references: DataFrame) -> DataFrame
 
 def _connect_anew(applicants: DataFrame, similarities: DataFrame, rule: MatchRule) -> DataFrame:
     links = similarities.where(rule.scoring.passes_threshold(F.col("value")))
+    links = narrow_to(links, applicants.selectExpr("applicantid AS applicantid1"), ["applicantid1"])
     among_them = checkpoint(lookup_both(links, applicants.select("applicantid"), "applicantid", "left_semi"))
     return checkpoint(companies.labels_from_similarities(applicants, among_them, rule))

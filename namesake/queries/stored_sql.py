@@ -141,3 +141,29 @@ PRUNED_COMPANY_MOVES = f"""
     SELECT old_uapplicantid, uapplicantid, CASE WHEN removed THEN 'removed' ELSE 'split' END AS move,
         count(*) AS applicants
     FROM ({PRUNE_REGISTRY}) WHERE old_uapplicantid IS DISTINCT FROM uapplicantid GROUP BY ALL"""
+
+_PLAIN = "nullif(lower({}), '')".format
+REPAIR_APPLICANT_ZONES = statement(
+    sql.LABELS,
+    f"""placed AS (
+        SELECT *, {_PLAIN(sql.trimmed("city"))} AS place_city,
+            coalesce({_PLAIN(sql.trimmed("zipcode"))}, {_PLAIN(sql.trimmed("postalcode"))}) AS place_code
+        FROM applicants)""",
+    """winners AS (
+        SELECT place_city, place_code, state, countrycode FROM placed
+        GROUP BY place_city, place_code, state, countrycode
+        QUALIFY 100 * count(*) >= 66 * sum(count(*)) OVER (PARTITION BY place_city, place_code))""",
+    """repaired AS MATERIALIZED (
+        SELECT p.* REPLACE (coalesce(w.state, p.state) AS state, coalesce(w.countrycode, p.countrycode) AS countrycode)
+        FROM placed p LEFT JOIN winners w ON w.place_city = p.place_city AND w.place_code = p.place_code
+            AND (p.state IS NULL OR w.state IS NOT NULL) AND (p.countrycode IS NULL OR w.countrycode IS NOT NULL))""",
+    sql.profiles("new_profiles", "repaired", sql.GRAPH_TOKENS),
+    sql.scores("new_pairs", "new_profiles", "new_profiles", f"{sql.SAME_ZONE} AND a.id < b.id", "> 0.1"),
+    sql.components("relabelled", "SELECT applicantid FROM repaired", "FROM new_pairs WHERE score >= 0.7::DOUBLE"),
+    """SELECT a.applicantid, a.state AS old_state, a.countrycode AS old_countrycode, l.label AS old_uapplicantid,
+        b.state, b.countrycode, m.label AS uapplicantid,
+        (SELECT count(*) FROM new_pairs WHERE a.applicantid IN (id1, id2)) AS similarity_rows,
+        (SELECT count(*) FROM requests r WHERE r.applicantid = a.applicantid) AS request_rows
+    FROM applicants a JOIN repaired b USING (applicantid)
+        JOIN labels l ON l.id = a.applicantid JOIN relabelled m ON m.id = a.applicantid""",
+)
