@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegralType
 from namesake.llm.anchors import find_hits
 from namesake.llm.decisions import join_decisions, probe_index
 from namesake.llm.rows import pack, unpack
-from namesake.llm.tasks import chunks, map_rows, places_in, run_starts
+from namesake.llm.tasks import batches_of, chunks, map_rows, places_in, run_starts
 from namesake.llm.words import without_words
 from namesake.operators.joins import hot_keys, lookup, salted_lookup
 from namesake.operators.numbering import ascending, number_rows
@@ -130,8 +130,9 @@ def _repeats(corpus: _Corpus, anchoring: Anchoring) -> DataFrame:
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(corpus.text_bytes / anchoring.bucket_bytes))
     hits = find_hits(texts, anchoring.block_words, buckets, anchoring.chunk_bytes, anchoring.crowd)
     aligned = hits.selectExpr("*", "source_place - place AS shift", f"source_place DIV {anchoring.page_words} AS page")
-    seeds = write_out(aligned.groupBy(*_ALIGNMENT, "page").agg(*anchoring.around(F.min("place"), F.max("place"))))
-    extended = write_out(_extend_seeds(seeds, texts, anchoring))
+    with batches_of(texts.sparkSession, anchoring.chunk_bytes):
+        seeds = write_out(aligned.groupBy(*_ALIGNMENT, "page").agg(*anchoring.around(F.min("place"), F.max("place"))))
+        extended = write_out(_extend_seeds(seeds, texts, anchoring))
     found = extended.where("digest IS NULL").drop("digest")
     return found.unionByName(_check_windows(extended.where("digest IS NOT NULL")))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,21 @@ from namesake.runtime import runs_in_tasks
 RowFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 _ROWS_AT_ONCE = 4096
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Let the jobs of this block send about ``batch_bytes`` to Python at a time. A larger row still travels whole.
+
+    A task holds several copies of its batch outside the JVM's heap, where Spark neither counts nor spills them.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def map_rows(rows: DataFrame, function: RowFunction, schema: str) -> DataFrame:
