@@ -108,7 +108,7 @@ class Warehouse:
         """
         key, writes = table.partitioned_by, self._before_run(table)
         if not writes:
-            return table.empty(self.spark)
+            return table.empty(self.spark).drop(WITHDRAWN)
         keys = checkpoint(batch.select(batch[key].cast(table.schema[key].dataType)).distinct())
         count, manifests = keys.count(), {write.path: Manifest.read(self.spark, write.path) for write in writes}
         rows = self._scan(table, writes, folders_holding(keys, count, manifests) if count else [])
