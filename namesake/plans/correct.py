@@ -44,7 +44,7 @@ def correct_applicants(corrections: DataFrame, target: Warehouse, rule: MatchRul
     upsert(target, APPLICANT, rows)
     published = balanced_lookup(target.read(RESOLVED_APPLICANT), ids, "applicantid", "left_semi")
     outdated = published.select(*APPLICANT.columns).subtract(rows)
-    unpublish_applicants(target, write_out(outdated.select("applicantid")), rule)
+    unpublish_applicants(target, write_out(outdated.select("applicantid")), rule, for_good=False)
     refresh_resolution(target, rule, among=ids)
 
 

@@ -51,11 +51,12 @@ def prune_registry(target: Warehouse, cut_off: datetime.date, rule: MatchRule =
 
 
 def unpublish_applicants(
-    target: Warehouse, removed: DataFrame, rule: MatchRule = GRAPH_RULE, request_edits: Sequence[Edit] = ()
+    target: Warehouse, removed: DataFrame, rule: MatchRule, request_edits: Sequence[Edit] = (), for_good: bool = True
 ) -> None:
     """Take the ``removed`` ids, a stored column ``applicantid``, out of the resolution, and split what they joined.
 
-    Their published requests are left to the caller, whose ``request_edits`` are made in the same revision.
+    Their published requests are left to the caller, whose ``request_edits`` are made in the same revision. Unless they
+    go ``for_good``, the label table and the retired ids wait for the refresh that brings them back.
     """
     if removed.isEmpty():
         target.revise(RESOLVED_REQUEST, *request_edits)
@@ -77,7 +78,7 @@ def unpublish_applicants(
         partial(target.revise, CANONICAL_APPLICANT, unpublish, added=leaders),
         partial(target.revise, RESOLVED_REQUEST, *request_edits, relabel),
     )
-    if target.exists(LABELS):
+    if for_good and target.exists(LABELS):
         keep_labels_in_step(target, relabel.apply(remove.apply(resolved.select(*LABELS.columns))))
     target.revise(RESOLVED_APPLICANT, remove, relabel)
 

@@ -91,10 +91,12 @@ def test_a_zone_is_corrected_only_by_a_clear_majority_of_its_place(spark):
         zone_corrections(found, majority_percent=50)
 
 
-def test_a_stopped_repair_of_zones_resumes_under_its_run_name(spark, warehouse):
-    resolved(warehouse, [link(1, 0) | {"state": None}, link(2, 1), link(3, 9)])
+def test_a_stopped_repair_of_zones_resumes_and_records_the_retired_id(spark, warehouse):
+    resolved(warehouse, [link(1, 0), link(2, 1) | {"state": None}, link(3, 9)])
+    warehouse.overwrite(LABELS, warehouse.read(RESOLVED_APPLICANT))
     with pytest.raises(Stopped):
         correct.repair_zones(stopping(warehouse.for_run("june"), RESOLVED_APPLICANT))
     cli.main(["repair-zones", warehouse.root, "--run", "june"], spark)
-    assert labels(warehouse) == {1: 1, 2: 1, 3: 3}
+    assert labels(warehouse) == {1: 1, 2: 1, 3: 3} == dict(warehouse.read(LABELS).collect())
+    assert bag(warehouse.read(resolve.RETIRED_COMPANIES)) == bag([(2, 1)])
     assert_like_a_full_resolution(warehouse)
