@@ -17,6 +17,7 @@ BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 2000
 _MOST_SALTS = 100_000
 _TILES_PER_TASK = 100
+_LEFT, _RIGHT = 1, 2
 
 
 def hot_keys(rows: DataFrame, on: str | Sequence[str], counted_in: str | None = None) -> DataFrame | None:
@@ -192,5 +193,34 @@ def bucket_join(
     if crowds is not None:
         left, right = _copy_into_tiles(left, 1, crowds.buckets), _copy_into_tiles(right, 2, crowds.buckets)
         tasks += crowds.tiles // _TILES_PER_TASK
-    left, right = suffixed(left.repartition(tasks, "bucket"), 1), suffixed(right.repartition(tasks, "bucket"), 2)
-    return left.join(right.hint("merge"), F.expr("bucket1 = bucket2") & condition)
+    return _merge(left.repartition(tasks, "bucket"), right.repartition(tasks, "bucket"), condition)
+
+
+def bucket_self_join(
+    rows: DataFrame, on_left: str, condition: Column, tasks: int, crowds: Crowds | None = None
+) -> DataFrame:
+    """:func:`bucket_join` of those ``rows`` for which the SQL ``on_left`` holds with all of them.
+
+    If the same columns of both sides are used, they read one shuffle, which holds each row outside the crowds once.
+    """
+    whole = f"IF({on_left}, {_LEFT | _RIGHT}, {_RIGHT})"
+    if crowds is None:
+        placed = rows.selectExpr("*", f"{whole} AS roles")
+    else:
+        tile = "struct(xxhash64(bucket, {}, {}) AS tile, {} AS roles)"
+        as_left = tile.format("pmod(xxhash64(id), stripes1)", "other", _LEFT)
+        as_right = tile.format("other", "pmod(xxhash64(id), stripes2)", _RIGHT)
+        places = f"""inline(CASE WHEN stripes1 IS NULL THEN array(struct(bucket AS tile, {whole} AS roles))
+            WHEN stripes1 > 0 THEN concat(
+                transform(sequence(0, stripes1 - 1), other -> {as_right}),
+                IF({on_left}, transform(sequence(0, stripes2 - 1), other -> {as_left}), array())) END)"""
+        placed = lookup(rows, crowds.buckets, "bucket").selectExpr("*", places).withColumn("bucket", F.col("tile"))
+        tasks += crowds.tiles // _TILES_PER_TASK
+    dealt = placed.select(*rows.columns, "roles").repartition(tasks, "bucket")
+    # As one term, because a test of a single side would be pushed below the shuffle and give that side its own.
+    in_roles = F.expr(f"least(roles1 & {_LEFT}, roles2 & {_RIGHT}) > 0")
+    return _merge(dealt, dealt, in_roles & condition)
+
+
+def _merge(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+    return suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr("bucket1 = bucket2") & condition)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import dice, gram_set
@@ -37,7 +37,7 @@ from namesake.operators.rules import (
 from namesake.operators.scoring import Field, Scoring
 from namesake.operators.similarity import SimilarityJoin
 from namesake.operators.twins import Twins
-from namesake.runtime import checkpoint, run_together
+from namesake.runtime import checkpoint, run_together, write_out
 
 # The weights of name, address and contact when the contact person is taken into account.
 WITH_CONTACT = Scoring((Field("name", 0.45), Field("address", 0.45), Field("contact", 0.1)))
@@ -45,6 +45,12 @@ SAME_PERSON = Scoring((Field("contact"),), threshold=0.7, threshold_inclusive=Fa
 
 APPLICANT_IDS = ("id1 AS applicantid1", "id2 AS applicantid2")
 
+_WEIGHTED_DICE = """2 * aggregate(
+    zip_with({0}_held1, {0}_holders1, (gram, holders) -> IF(array_contains({0}_held2, gram), {1}, 0D)),
+    0D,
+    (total, weight) -> total + weight
+) / ({0}_total1 + {0}_total2)"""
+
 Ids = DataFrame | Iterable[int] | int
 """One id, several, or a table that has them in its first column."""
 
@@ -251,29 +257,33 @@ def similar_contacts(contacts: DataFrame, labels: DataFrame, scoring: Scoring =
 def rarity_weighted_scores(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The pairs above the floors, scored again with each gram weighing ln(1 + applicants / those that hold it)."""
     profiles = rule.profile(applicants)
-    gram, names = ["gram_kind", "gram"], rule.scoring.names
-    holders = checkpoint(profiles.grams().groupBy(*gram).count())
-    weights = holders.select(*gram, F.log(1.0 + applicants.count() / F.col("count")).alias("weight"))
-    listed = "collect_list(IF(gram_kind = '{0}', struct(gram, weight), NULL)) AS {0}_weights"
-    lists = (F.expr(listed.format(name)) for name in names)
-    common = hot_keys(holders, gram, "count")
-    per_profile = lookup(profiles.grams(distinct=True), weights, gram, hot=common).groupBy("id").agg(*lists)
-    weighted = checkpoint(profiles.distinct.join(per_profile.hint("merge"), "id"))
+    names, weight = rule.scoring.names, f"ln(1 + {applicants.count()}D / holders)"
+    per_profile = _gram_holders(profiles)
+    # A gram of a single applicant is never shared, so it travels through the join only as a part of the total.
+    summary = (
+        "aggregate({0}_listed.holders, 0D, (total, holders) -> total + {1}) AS {0}_total",
+        "filter({0}_listed, entry -> entry.holders > 1).gram AS {0}_held",
+        "filter({0}_listed.holders, holders -> holders > 1) AS {0}_holders",
+    )
+    summaries = per_profile.selectExpr("id", *(part.format(name, weight) for name in names for part in summary))
+    weighted = write_out(profiles.distinct.join(summaries.hint("merge"), "id"))
     pairs = profiles.with_self_pairs(SimilarityJoin.within(weighted, rule.scoring.at(0)).pairs(), weighted)
-    pairs = pairs.withColumns({name: F.sort_array(F.concat(f"{name}_weights1", f"{name}_weights2")) for name in names})
-    dices = [_weighted_dice(F.col(name)) for name in names]
+    dices = [F.expr(_WEIGHTED_DICE.format(name, weight)) for name in names]
     pairs = Repeats(profiles.members).expand_both(pairs.withColumn("weighted_value", rule.scoring.score(dices)))
     return pairs.selectExpr(*APPLICANT_IDS, "score AS value", "weighted_value")
 
 
-def _weighted_dice(grams: Column) -> Column:
-    """From the sorted ``gram`` and ``weight`` of both rows together, where a shared gram stands twice in a row."""
-
-    def total(weights: Column) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+def _gram_holders(profiles: Profiles) -> DataFrame:
+    """Per profile ``<field>_listed``: the sorted hash of each ``gram``, with its ``holders`` among all rows.
 
-    def weight_if_shared(entry: Column, place: Column) -> Column:
-        beside = F.get(grams, place - 1)["gram"], F.get(grams, place + 1)["gram"]
-        return F.when(entry["gram"].isin(*beside), entry["weight"]).otherwise(0.0)
-
-    return total(F.transform(grams, weight_if_shared)) / total(grams["weight"])
+    Grams are counted over all blocks, so there a second hash widens the first to 96 bits.
+    """
+    key = {"gram": F.xxhash64("gram_kind", "gram"), "second_hash": F.hash("gram")}
+    counts = profiles.grams().withColumns(key).groupBy(*key).count()
+    shared = checkpoint(counts.where("count > 1"))
+    field = F.array_position(F.lit(profiles.scoring.names), F.col("gram_kind")).alias("field")
+    grams = profiles.grams(distinct=True).withColumns(key).select("id", field, *key)
+    listed = "sort_array(collect_list(IF(field = {}, struct(gram, coalesce(count, 1) AS holders), NULL))) AS {}_listed"
+    lists = (F.expr(listed.format(*field)) for field in enumerate(profiles.scoring.names, start=1))
+    counted = lookup(grams, shared, list(key), hot=hot_keys(shared, list(key), "count"), salt_by=["id"])
+    return counted.repartition("id").groupBy("id").agg(*lists)

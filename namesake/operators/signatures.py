@@ -8,6 +8,8 @@ This extends prefix filtering (Chaudhuri et al. 2006, Bayardo et al. 2007) to a
 3. If a token is the first shared one, no gram that holds an earlier token is shared. The number of the other
    grams, the token's *reach*, bounds the score. Signatures that cannot reach the threshold are never emitted,
    which removes most of those made of common words.
+4. A rare token brings so few rows together that it is a signature on its own, a *sole key*. A row then travels once
+   for it, and not once for each token of its other fields.
 
 Grams travel as 64-bit hashes. The chance that two different grams of a compared pair have one hash is about 1e-17.
 """
@@ -114,16 +116,28 @@ def per_field(scoring: Scoring, keyed: Sequence[str], formula: str) -> list[Colu
     return [F.expr(formula.format(name)) if name in keyed else F.lit(1.0) for name in scoring.names]
 
 
-def signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str]) -> DataFrame:
+def signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str], common_rank: int) -> DataFrame:
     """One row for each choice of one token per ``keyed`` field that could be the signature of an accepted pair.
 
     It has the token's rank as ``<field>_key``, its ``_reach``, and only the ``_grams`` in reach. ``earlier`` lists
     the row's tokens that rank before the chosen ones: a pair that shares one of those has another signature.
+
+    The first chosen token that ranks below ``common_rank`` is the ``sole_key``. Of all choices with that key only the
+    one with the widest reach is kept. Rows meet on ``signature``, and ``rarest`` is the lowest rank that went into it.
     """
-    rows = ranked
+    rows = ranked.selectExpr("*", "bigint(NULL) AS sole_key", "true AS is_widest")
     for name in keyed:
-        rows = rows.selectExpr("*", f"posexplode({name}_anchors) AS ({name}_skipped, {name}_key)")
-        rows = rows.where(f"{name}_key IS DISTINCT FROM get({name}_anchors, {name}_skipped - 1)")
+        key, before = f"{name}_key", f"get({name}_anchors, {name}_skipped - 1)"
+        rows = (
+            rows.selectExpr("*", f"posexplode({name}_anchors) AS ({name}_skipped, {key})")
+            .where(f"{key} IS DISTINCT FROM {before}")
+            .where(f"IF(sole_key IS NULL, is_widest OR {key} >= {common_rank}, {name}_skipped = 0)")
+            .withColumns({
+                "sole_key": F.expr(f"coalesce(sole_key, IF({key} < {common_rank}, {key}, NULL))"),
+                "is_widest": F.expr(f"is_widest AND coalesce({before} < {common_rank}, true)"),
+            })
+        )
+    keys = ", ".join(f"{name}_key" for name in keyed)
     parts = (
         "{0}_key",
         "least({0}_size, size({0}_anchors) - {0}_skipped) AS {0}_reach",
@@ -135,6 +149,9 @@ def signatures(ranked: DataFrame, scoring: Scoring, keyed: Sequence[str]) -> Dat
         *(name for name in ranked.columns if name not in arrays),
         *(part.format(name) for name in keyed for part in parts),
         f"concat({', '.join(map(earlier.format, keyed))}) AS earlier",
+        "sole_key",
+        f"coalesce(sole_key, xxhash64({keys})) AS signature",
+        f"coalesce(sole_key, array_min(array({keys}))) AS rarest",
     )
     hopeful = scoring.accepts(per_field(scoring, keyed, "2D * {0}_reach / ({0}_size + {0}_reach)"))
     return rows.where(hopeful).withColumn("is_strong", _is_strong(scoring, keyed))

@@ -19,7 +19,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import Crowds, broadcast_if_small, bucket_join, find_crowds, hot_keys, lookup, suffixed
+from namesake.operators.joins import (
+    Crowds,
+    broadcast_if_small,
+    bucket_join,
+    bucket_self_join,
+    find_crowds,
+    hot_keys,
+    lookup,
+    suffixed,
+)
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import least_rank, per_field, rank_tokens, signatures
 from namesake.runtime import checkpoint, tasks_for
@@ -30,6 +39,8 @@ PROFILES_PER_TASK = 100_000
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
 SHORT_ROW_TOKENS = 64
+# Comparing fewer rows than this with each other is cheaper than telling them apart by a second token.
+COMMON_USES = 32
 
 _PROBE, _STORED = 0, 1
 _IN_ORDER = "side1 < side2 OR (side1 = side2 AND id1 < id2)"
@@ -51,6 +62,8 @@ class _Sides(NamedTuple):
     left: DataFrame
     right: DataFrame
     keyed: Sequence[str]
+    mirrored: bool = False
+    """Whether ``left`` is just the strong part of ``right``."""
 
 
 class SimilarityJoin:
@@ -92,12 +105,15 @@ class SimilarityJoin:
         # It takes this many for more comparisons than a tile has, among themselves or with all other rows.
         crowding_uses = stripe_rows if stored is None else min(stripe_rows, 1 + stripe_rows**2 // (count + 1))
         self._crowding_rank = least_rank(crowding_uses)
+        self._common_rank, self._any_stored = least_rank(min(COMMON_USES, stripe_rows)), stored is not None
 
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
         is_probe = None if stored is None else F.col("side") == _PROBE
         may_skew = count > PROFILES_PER_TASK
         self._ranked = checkpoint(rank_tokens(rows.selectExpr("*", is_long), names, self._tasks, is_probe, may_skew))
-        may_crowd = " AND ".join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
+        # Where even a sole key may be crowded, one field is enough for that.
+        fields = " OR " if self._crowding_rank < self._common_rank else " AND "
+        may_crowd = fields.join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
 
     def at(self, threshold: float) -> SimilarityJoin:
@@ -156,7 +172,9 @@ class SimilarityJoin:
         return hubs, checkpoint(self._accepted(self._with_grams(candidates)).selectExpr("id1 AS id", "id2 AS hub"))
 
     def _pairs(self, short: _Sides, crowds: Crowds | None) -> DataFrame:
-        columns = ("block1 AS block", *_in_order(*self._carried), *self._scoring.dice_columns, "score")
+        # The blocks are equal. Naming both leaves the sides with the same columns, so that they can share a shuffle.
+        block = f"IF({_IN_ORDER}, block1, block2) AS block"
+        columns = (block, *_in_order(*self._carried), *self._scoring.dice_columns, "score")
         on_own_signature = self._meet(short, crowds).where("NOT arrays_overlap(earlier1, earlier2)")
         pairs = self._accepted(on_own_signature).selectExpr(*columns)
         if not self._any_long:
@@ -164,13 +182,13 @@ class SimilarityJoin:
         return pairs.union(self._accepted(self._with_grams(self._long_row_candidates())).selectExpr(*columns))
 
     def _short_sides(self, ranked: DataFrame) -> _Sides:
-        short = signatures(ranked.where("NOT is_long"), self._scoring, self._scoring.names)
-        return self._sides(short, short, self._scoring.names)
+        short = signatures(ranked.where("NOT is_long"), self._scoring, self._scoring.names, self._common_rank)
+        return self._sides(short, short, self._scoring.names)._replace(mirrored=not self._any_stored)
 
     def _long_row_candidates(self) -> DataFrame:
         """The ids of the candidates with a long row. They meet on the first field alone, and without their grams."""
         keyed = self._scoring.names[:1]
-        every = signatures(self._ranked, self._scoring, keyed)
+        every = signatures(self._ranked, self._scoring, keyed, self._common_rank)
         long, short = every.where("is_long"), every.where("NOT is_long")
         first, second = (
             self._meet(sides, self._crowds(sides)).selectExpr(*_in_order("side", "id"))
@@ -180,13 +198,12 @@ class SimilarityJoin:
 
     def _sides(self, leading: DataFrame, following: DataFrame, keyed: Sequence[str]) -> _Sides:
         """The strong ones of the ``leading`` signatures against all of the ``following`` ones."""
-        keys = [f"{name}_key" for name in keyed]
-        left = leading.where("is_strong").withColumn("bucket", F.xxhash64(*keys, "side"))
+        left = leading.where("is_strong").withColumn("bucket", F.xxhash64("signature", "side"))
         right = following.withColumn("partner_side", F.explode(self._partner_sides))
-        return _Sides(left, right.withColumn("bucket", F.xxhash64(*keys, "partner_side")), keyed)
+        return _Sides(left, right.withColumn("bucket", F.xxhash64("signature", "partner_side")), keyed)
 
     def _common_only(self, sides: _Sides) -> tuple[DataFrame, DataFrame]:
-        common = " AND ".join(f"{name}_key >= {self._crowding_rank}" for name in sides.keyed)
+        common = f"rarest >= {self._crowding_rank}"
         return sides.left.where(common), sides.right.where(common)
 
     def _crowds(self, sides: _Sides) -> Crowds | None:
@@ -195,7 +212,9 @@ class SimilarityJoin:
     def _meet(self, sides: _Sides, crowds: Crowds | None) -> DataFrame:
         """Join the sides, keeping a pair in one direction only, and only if the bound on its score passes."""
         hopeful = self._scoring.accepts(per_field(self._scoring, sides.keyed, _DICE_BOUND))
-        one_direction = F.expr(f"NOT is_strong2 OR {_IN_ORDER}")
+        one_direction = F.expr(f"is_strong1 != is_strong2 OR {_IN_ORDER}")
+        if sides.mirrored:
+            return bucket_self_join(sides.right, "is_strong", one_direction & hopeful, self._tasks, crowds)
         return bucket_join(sides.left, sides.right, one_direction & hopeful, self._tasks, crowds)
 
     def _with_grams(self, ids: DataFrame) -> DataFrame:
