@@ -81,7 +81,10 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession):
-    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``."""
+    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``.
+
+    It also has their ``shuffled_bytes``, and the ``result_bytes`` that tasks have sent back.
+    """
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -94,6 +97,7 @@ def measured(spark: SparkSession):
     for number in {stage for job in jobs for stage in job.stageIds}:
         stage = inner.statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes(), result_bytes=stage.resultSize())
 
 
 class Stopped(Exception):

@@ -18,7 +18,7 @@ from namesake.sources.stores import Edit
 from namesake.tables import APPLICANT, CONTACT, FLAT_APPLICANT, LABELS
 from tests import brute_force
 from tests.samples import applicant, odd_applicants, random_applicants
-from tests.support import Stopped, bag, final_plan, frame, measured, stopping
+from tests.support import Stopped, bag, final_plan, frame, measured, settings, stopping
 
 BY_ID = replace(LABELS, partitioned_by="applicantid")
 
@@ -148,3 +148,15 @@ def test_a_record_index_takes_in_appends_and_serves_the_command_line(spark, ware
     shown = map(json.loads, capsys.readouterr().out.splitlines())
     found = {(row["probe_id"], row["applicantid"]): row["score"] for row in shown}
     assert {pair: score for pair, score in found.items() if pair[0] < pair[1]} == brute_force.COUNTRY.links(rows)
+
+
+def hashed_ids(spark, start: int, stop: int):
+    return labels(spark, start, stop).selectExpr("xxhash64(applicantid) AS applicantid", "uapplicantid")
+
+
+def test_many_keys_are_matched_exactly_without_being_collected(spark, warehouse):
+    warehouse.append(BY_ID, hashed_ids(spark, 0, 20_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        found = warehouse.read_matching(BY_ID, hashed_ids(spark, 15_000, 315_000))
+        assert found.selectExpr("count(*)", "min(uapplicantid)").first() == (5000, 15_000)
+    assert work["result_bytes"] < 8 * 300_000
