@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import broadcast_if_small
+from namesake.operators.joins import are_few
 from namesake.runtime import hadoop_path, literal_path
 
 # Opening a file costs as much as reading this many rows. So n rows get about the root of n over this as partitions.
 ROWS_PER_OPENING = 256
 # With these, a filter lets at most about one absent key in a thousand pass.
 _KEYS_PER_WORD, _BITS_PER_KEY = 2, 6
+_KEYS_PER_PASS = 1000
 
 _MANIFEST, _FILTER, _PARTITION = "_manifest.json", "_filter/words", "hash_range"
 
@@ -76,20 +77,24 @@ class Manifest:
 
 
 def folders_holding(keys: DataFrame, count: int, manifests: Mapping[str, Manifest]) -> list[str]:
-    """The partitions of the given write folders that may hold one of ``count`` stored ``keys``, a single column."""
+    """The partitions of the given write folders that may hold one of ``count`` stored ``keys``, a single column.
+
+    A filter is not asked about so many keys that some would pass in most partitions by chance alone.
+    """
     spark, keys = keys.sparkSession, keys.toDF("key")
     folders, probes = [], []
     for folder, manifest in manifests.items():
-        hopeful = keys
-        if manifest.filter_bits is not None:
+        partition = _leading("key", manifest.range_bits).alias("partition")
+        if manifest.filter_bits is not None and (are_few(count) or count < _KEYS_PER_PASS << manifest.range_bits):
             words = spark.read.schema("word long, bits long").parquet(literal_path(f"{folder}/{_FILTER}"))
-            passes = F.col("bits").bitwiseAND(_mask("key")) == _mask("key")
-            own_word = F.col("word") == _leading("key", manifest.filter_bits)
-            hopeful = words.join(broadcast_if_small(keys, count), own_word & passes)
-        elif not manifest.range_bits:
+            own_word = _leading("key", manifest.filter_bits).alias("word")
+            asked = keys.select(own_word, _mask("key").alias("mask"), partition)
+            hopeful = words.join(asked.hint("broadcast" if are_few(count) else "merge"), "word")
+            probes.append(hopeful.where("bits & mask = mask").select(F.lit(folder), "partition"))
+        elif manifest.filter_bits is None and manifest.range_bits:
+            probes.append(keys.select(F.lit(folder), partition))
+        else:
             folders.append(folder)
-            continue
-        probes.append(hopeful.select(F.lit(folder), _leading("key", manifest.range_bits)))
     for folder, number in reduce(DataFrame.union, probes).distinct().collect() if probes else ():
         partition = f"{folder}/{_PARTITION}={number}" if manifests[folder].range_bits else folder
         file_system, path = hadoop_path(spark, partition)

@@ -160,3 +160,14 @@ def test_many_keys_are_matched_exactly_without_being_collected(spark, warehouse)
         found = warehouse.read_matching(BY_ID, hashed_ids(spark, 15_000, 315_000))
         assert found.selectExpr("count(*)", "min(uapplicantid)").first() == (5000, 15_000)
     assert work["result_bytes"] < 8 * 300_000
+
+
+@pytest.mark.parametrize("keys", [12_000, 300_000], ids=["filters asked", "filters passed over"])
+def test_many_keys_are_not_collected_for_the_filters_of_folders(spark, warehouse, keys):
+    table = replace(BY_ID, filtered=True)
+    for start in (0, 40_000):
+        warehouse.append(table, hashed_ids(spark, start, start + 40_000))
+    with measured(spark) as work:
+        found = warehouse.read_matching(table, hashed_ids(spark, 75_000, 75_000 + keys))
+    assert found.selectExpr("count(*)", "min(uapplicantid)").first() == (5000, 75_000)
+    assert work["result_bytes"] < 8 * 300_000
