@@ -139,17 +139,31 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str], count: int
     This spares a large table the shuffle of the join that follows. Beyond :data:`FEW_KEYS` it leaves a small share of
     the other rows too, and for a very large batch it does nothing.
     """
+    sieve = _sieve(batch, on, count)
+    return table if sieve is None else table.join(*sieve, "left_semi")
+
+
+def split_by(table: DataFrame, batch: DataFrame, on: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of a cheap ``table`` that :func:`narrow_to` keeps, and those that it drops."""
+    sieve = _sieve(batch, on, count)
+    if sieve is None:
+        return table, table.limit(0)
+    return table.join(*sieve, "left_semi"), table.join(*sieve, "left_anti")
+
+
+def _sieve(batch: DataFrame, on: Sequence[str], count: int | None) -> tuple[DataFrame, Column] | None:
+    """A broadcast table, and a condition on which every row that equals one of ``batch`` joins it."""
     count = batch.count() if count is None else count
     words = math.ceil(count / _KEYS_PER_WORD)
     if not fits_broadcast(words):
-        return table
+        return None
     wanted, own = batch.select(row_hash(on).alias("_wanted")), row_hash(on)
     if are_few(count):
-        return table.join(F.broadcast(wanted), own == F.col("_wanted"), "left_semi")
+        return F.broadcast(wanted), own == F.col("_wanted")
     bits = F.bit_or(_filter_bits(F.col("_wanted"))).alias("_bits")
     bloom = wanted.groupBy(F.pmod("_wanted", F.lit(words)).alias("_word")).agg(bits)
     all_set = F.bitwise_not("_bits").bitwiseAND(_filter_bits(own)) == 0
-    return table.join(F.broadcast(bloom), (F.pmod(own, F.lit(words)) == F.col("_word")) & all_set, "left_semi")
+    return F.broadcast(bloom), (F.pmod(own, F.lit(words)) == F.col("_word")) & all_set
 
 
 def _filter_bits(key_hash: Column) -> Column:

@@ -22,6 +22,7 @@ from namesake.runtime import checkpoint, run_together, shuffle_partitions
 
 # Members of one profile that are paired under one join key.
 MEMBERS_PER_STRIPE = 128
+_MARKS = ("_first_mark", "_second_mark")
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,26 @@ class Profiles:
 
         A row that lacks tokens matches nothing, not even its copies, and is a profile of its own.
         """
-        rows, repeated = self.rows.withColumnRenamed("id", "member"), self.distinct.where("copies > 1")
-        return lookup(rows, repeated.drop(*self.details), self._columns, hot=self._hot_profiles).selectExpr(
+        rows = self._marked(self.rows.withColumnRenamed("id", "member"))
+        repeated = self._marked(self.distinct.where("copies > 1").drop(*self.details))
+        return lookup(rows, repeated, self._identity, hot=self._hot_profiles).selectExpr(
             "member", "coalesce(id, member) AS id", "coalesce(copies, 1) AS copies", *self.details
         )
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a 128-bit mark in place of their tokens, which are several times as wide."""
+        fields = [part for name in self.scoring.names for part in (F.size(name), name)]
+        marks = {mark: F.xxhash64(F.lit(mark), *fields) for mark in _MARKS}
+        return rows.withColumns(marks).drop(*self.scoring.names)
+
+    @cached_property
+    def _identity(self) -> list[str]:
+        return [*_MARKS, *(name for name in self._columns if name not in self.scoring.names)]
+
     @cached_property
     def _hot_profiles(self) -> DataFrame | None:
         # Copies compress so well that adaptive execution, which goes by bytes, would overlook their partition.
-        return hot_keys(self.distinct, self._columns, "copies")
+        return hot_keys(self._marked(self.distinct), self._identity, "copies")
 
     def to_members(self, values: DataFrame, how: str = "left") -> DataFrame:
         """The :attr:`members`, each with its profile's row of ``values``, which is keyed by ``id``."""

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.operators.joins import balanced_lookup, narrow_to
+from namesake.operators.joins import balanced_lookup, fits_broadcast, narrow_to, split_by
 from namesake.runtime import checkpoint, literal_path, run_together, write_out
 from namesake.tables import Table
 
@@ -47,7 +47,16 @@ class Edit:
 
 def _joiner(key: str, values: DataFrame) -> Callable[[str, DataFrame], DataFrame]:
     count = values.count()
-    return lambda how, rows: balanced_lookup(rows, values, key, how, salt_by=rows.columns[:2], count=count)
+    look_up = partial(balanced_lookup, table=values, on=key, count=count)
+
+    def join(how: str, rows: DataFrame) -> DataFrame:
+        if fits_broadcast(count):
+            return look_up(rows, how=how)
+        hopeful, untouched = split_by(rows, values.select(values[key].cast(rows.schema[key].dataType)), [key], count)
+        joined = look_up(hopeful, how=how, salt_by=rows.columns[:2])
+        return joined if how == "left_semi" else joined.unionByName(untouched, allowMissingColumns=True)
+
+    return join
 
 
 def edited(table: Table, rows: DataFrame, edits: Sequence[Edit], added: DataFrame | None) -> DataFrame:

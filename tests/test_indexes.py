@@ -171,3 +171,14 @@ def test_many_keys_are_not_collected_for_the_filters_of_folders(spark, warehouse
         found = warehouse.read_matching(table, hashed_ids(spark, 75_000, 75_000 + keys))
     assert found.selectExpr("count(*)", "min(uapplicantid)").first() == (5000, 75_000)
     assert work["result_bytes"] < 8 * 300_000
+
+
+def test_edits_too_large_to_broadcast_leave_most_other_rows_unshuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("namesake.operators.joins.BROADCAST_ROWS", 100)
+    warehouse.append(LABELS, labels(spark, 0, 30_000))
+    remove = Edit.remove("applicantid", frame(spark, "applicantid int", zip(range(400))))
+    assign = Edit.assign("uapplicantid", "applicantid", frame(spark, LABELS, ((key, 7) for key in range(300, 700))))
+    with measured(spark) as work:
+        warehouse.revise(LABELS, remove, assign)
+    assert bag(warehouse.read(LABELS)) == bag((key, 7 if key < 700 else key) for key in range(400, 30_000))
+    assert work["shuffled"] < 30_000
