@@ -183,6 +183,9 @@ class SimilarityJoin:
 
     def _short_sides(self, ranked: DataFrame) -> _Sides:
         short = signatures(ranked.where("NOT is_long"), self._scoring, self._scoring.names, self._common_rank)
+        if self._any_stored:
+            # Few probes have a sole key, so they can always lead, and stored rows need not be on both sides.
+            short = short.withColumn("is_strong", F.expr(f"IF(sole_key IS NULL, is_strong, side = {_PROBE})"))
         return self._sides(short, short, self._scoring.names)._replace(mirrored=not self._any_stored)
 
     def _long_row_candidates(self) -> DataFrame:
