@@ -108,13 +108,16 @@ def balanced_lookup(
     how: str = "left",
     salt_by: Sequence[str] = (),
     count: int | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """:func:`lookup` in a narrow, stored table, which is broadcast if its ``count`` of rows or list entries allows.
 
-    Otherwise both sides are shuffled, and given ``salt_by``, hot keys are counted and spread by those columns.
+    Otherwise both sides are shuffled, and given ``salt_by``, hot keys are counted and spread by those columns. If
+    ``table`` tells how many rows have each key, in its column ``counted_in``, they are not counted again.
     """
     if not fits_broadcast(table.count() if count is None else count):
-        return lookup(rows, table, on, how, hot_keys(rows, on) if salt_by else None, salt_by, "merge")
+        hot = hot_keys(table if counted_in else rows, on, counted_in) if salt_by else None
+        return lookup(rows, table, on, how, hot, salt_by, "merge")
     if any(rows.schema[name].nullable for name in _names(on)):
         return lookup(rows, F.broadcast(table), on, how)
     # Without the null-safe condition, a single number is looked up several times faster.

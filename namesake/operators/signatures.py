@@ -41,7 +41,12 @@ def least_rank(uses: int) -> int:
 
 
 def rank_tokens(
-    rows: DataFrame, names: Sequence[str], tasks: int, is_probe: Column | None = None, may_skew: bool = True
+    rows: DataFrame,
+    names: Sequence[str],
+    tasks: int,
+    is_probe: Column | None = None,
+    may_skew: bool = True,
+    many_probes: bool = False,
 ) -> DataFrame:
     """Replace the token columns ``names`` by what signatures are made from, and drop rows that can have no partner.
 
@@ -50,25 +55,28 @@ def rank_tokens(
     lowest rank among its tokens.
 
     ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted by anchor. All three leave out
-    what cannot be shared, while ``_size`` counts all grams. Without ``is_probe``, ``block_rank`` ranks the block like a
-    token that each of its rows uses once.
+    what cannot be shared, while ``_size`` counts all grams. Without ``is_probe``, or with ``many_probes``, the tokens
+    of all rows are counted, and ``block_rank`` ranks the block like a token that each of its rows uses once.
 
     Common words are spread over tasks, unless the rows are too few for any to overload one, as ``may_skew`` tells.
     """
     # The rest of a row rides along with its tokens, which spares a join when they are gathered again.
-    if is_probe is None:
+    if is_probe is None or many_probes:
         # Most rows share something, so it rides once, on the token of the block.
         places = _token_places(rows, names, carries_rest=f"field = {len(names)}", with_block=True)
-        uses, needed = places.groupBy("token").count().where("count > 1"), "rank IS NOT NULL OR rest IS NOT NULL"
+        probed = F.lit(True) if is_probe is None else is_probe
+        uses = places.groupBy("token").agg(F.count_if(probed).alias("count"), F.count("*").alias("places"))
+        uses, needed = uses.where("count > 0 AND places > 1"), "rank IS NOT NULL OR rest IS NOT NULL"
     else:
         # Few rows share anything with a probe. Riding on each token of the first field keeps the others unshuffled.
         places = _token_places(rows, names, carries_rest="field = 0")
         uses, needed = places.where(is_probe).groupBy("token").count(), "rank IS NOT NULL"
     level = f"bigint({_LEVELS_PER_DOUBLING} * log2(count))"
     rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(token, {64 - _HASH_BITS}) AS rank"
-    vocabulary = uses.selectExpr("token", rank)
+    vocabulary = uses.selectExpr("*", rank).drop("count")
     if may_skew:
-        ranked = balanced_lookup(places, checkpoint(vocabulary), "token", salt_by=["id"])
+        counted_in = "places" if "places" in vocabulary.columns else None
+        ranked = balanced_lookup(places, checkpoint(vocabulary), "token", salt_by=["id"], counted_in=counted_in)
     else:
         ranked = lookup(places, vocabulary, "token")
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"

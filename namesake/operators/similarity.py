@@ -41,6 +41,8 @@ STRIPE_ROWS = 1000
 SHORT_ROW_TOKENS = 64
 # Comparing fewer rows than this with each other is cheaper than telling them apart by a second token.
 COMMON_USES = 32
+# Above this share of probes among the rows, most stored rows have a token of one.
+_MANY_PROBES = 0.1
 
 _PROBE, _STORED = 0, 1
 _IN_ORDER = "side1 < side2 OR (side1 = side2 AND id1 < id2)"
@@ -98,7 +100,7 @@ class SimilarityJoin:
         rows = probes.withColumn("side", F.lit(_PROBE))
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("side", F.lit(_STORED)))
-        count = rows.count()
+        count, probe_count = rows.agg(F.count("*"), F.count_if(F.col("side") == _PROBE)).first()
         self._tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
 
         # Only the probes' uses of a token are counted, and a bucket has no more probes than its rarest token has uses.
@@ -109,8 +111,9 @@ class SimilarityJoin:
 
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
         is_probe = None if stored is None else F.col("side") == _PROBE
-        may_skew = count > PROFILES_PER_TASK
-        self._ranked = checkpoint(rank_tokens(rows.selectExpr("*", is_long), names, self._tasks, is_probe, may_skew))
+        may_skew, many_probes = count > PROFILES_PER_TASK, probe_count > count * _MANY_PROBES
+        rows = rows.selectExpr("*", is_long)
+        self._ranked = checkpoint(rank_tokens(rows, names, self._tasks, is_probe, may_skew, many_probes))
         # Where even a sole key may be crowded, one field is enough for that.
         fields = " OR " if self._crowding_rank < self._common_rank else " AND "
         may_crowd = fields.join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
