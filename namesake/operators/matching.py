@@ -14,7 +14,6 @@ from namesake.functions.grams import dice, gram_set
 from namesake.functions.tokens import contact_tokens
 from namesake.operators.joins import (
     balanced_lookup,
-    computed_once,
     hot_keys,
     lookup,
     lookup_both,
@@ -224,24 +223,34 @@ def cross_zone_matches(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> D
 
 def rule_disagreements(applicants: DataFrame) -> DataFrame:
     """The pairs that the graph rule or the greedy rule matches, but not both, with either rule's score."""
-    only_graph, only_greedy = run_together(
-        applicants.sparkSession,
-        partial(_matched_only_by, applicants, GRAPH_RULE, GREEDY_RULE),
-        partial(_matched_only_by, applicants, GREEDY_RULE, GRAPH_RULE),
-    )
-    return only_graph.selectExpr(
-        *APPLICANT_IDS, "score AS graph_score", "other_score AS greedy_score", "'graph' AS matched_by"
-    ).union(only_greedy.selectExpr(*APPLICANT_IDS, "other_score", "score", "'greedy'"))
-
-
-def _matched_only_by(applicants: DataFrame, rule: MatchRule, other: MatchRule) -> DataFrame:
-    other_grams = {"other_name": gram_set(other.name_tokens()), "other_address": gram_set(other.address_tokens())}
-    profiles = rule.profile(applicants, **other_grams)
-    dices = {f"{name}_dice": dice(f"{name}1", f"{name}2") for name in other_grams}
-    values = [F.col(name) for name in dices]
-    other_score = F.when(other.scoring.passes_floors(values), other.scoring.score(values)).otherwise(0.0)
-    pairs = computed_once(profiles.pairs(), **dices).where(~other.scoring.accepts(values))
-    return Repeats(profiles.members).expand_both(pairs.withColumn("other_score", other_score))
+    rules = {"graph": GRAPH_RULE, "greedy": GREEDY_RULE}
+    # Rows that are equal under both rules are one profile, so that the rules' pairs can be compared by their ids.
+    readings = F.array(*(
+        F.struct(rule.name_tokens().alias("name"), rule.address_tokens().alias("address")) for rule in rules.values()
+    ))
+    rows = applicants.select(F.col("applicantid").alias("id"), same_zone().alias("block"), readings.alias("readings"))
+    profiles = Profiles(rows, Scoring((Field("readings"),)))
+    searches = (partial(_matched_ids, profiles.distinct, *each) for each in enumerate(rules.values()))
+    matched = DataFrame.union(*run_together(applicants.sparkSession, *searches))
+    votes = matched.groupBy("id1", "id2").agg(F.count("*").alias("rules"), F.min("reading").alias("reading"))
+    disputed = checkpoint(votes.where("rules = 1"))
+    ends = narrow_to(profiles.distinct, disputed.selectExpr("explode(array(id1, id2)) AS id"), ["id"])
+    pairs = lookup_both(disputed, ends.drop("block"), "id")
+    for number, (label, rule) in enumerate(rules.items()):
+        first, second = (F.col(f"readings{end}")[number] for end in (1, 2))
+        dices = [dice(gram_set(first[name]), gram_set(second[name])) for name in rule.scoring.names]
+        score = F.when(rule.scoring.passes_floors(dices), rule.scoring.score(dices)).otherwise(0.0)
+        pairs = pairs.withColumn(f"{label}_score", score)
+    pairs = Repeats(profiles.members).expand_both(pairs.withColumn("matched_by", F.lit(list(rules))[F.col("reading")]))
+    return pairs.selectExpr(*APPLICANT_IDS, "graph_score", "greedy_score", "matched_by")
+
+
+def _matched_ids(profiles: DataFrame, reading: int, rule: MatchRule) -> DataFrame:
+    """The pairs of profiles, and the repeated ones with themselves, that ``rule`` matches in its ``reading``."""
+    fields = (f"readings[{reading}].{name} AS {name}" for name in rule.scoring.names)
+    read = profiles.selectExpr("id", "block", "copies", *fields).where("size(name) > 0 AND size(address) > 0")
+    links = SimilarityJoin.within(read.drop("copies"), rule.scoring).pairs().select("id1", "id2")
+    return links.union(read.where("copies > 1").select("id", "id")).withColumn("reading", F.lit(reading))
 
 
 def similar_contacts(contacts: DataFrame, labels: DataFrame, scoring: Scoring = SAME_PERSON) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from namesake.operators import blocking, diagnostics, filings, matching, reviews
 from namesake.operators.companies import MatchGraph
 from namesake.operators.rules import GRAPH_RULE
+from namesake.operators.similarity import SimilarityJoin
 from namesake.operators.twins import Twins
 from namesake.operators.updates import pending_changes
 from namesake.plans import deduplicate
@@ -312,3 +313,18 @@ def test_pending_changes_come_from_the_newest_delivery(spark):
     ]
     found = pending_changes(frame(spark, REQUEST, stored), frame(spark, REQUEST.with_columns("feedid"), sent))
     assert bag(found) == bag([(1, "devicename", "K1", 9, "PUMP", None), (1, "thirdparty", "K1", 9, None, "true")])
+
+
+def test_rules_are_compared_without_carrying_each_others_tokens(spark, monkeypatch):
+    joined, within = [], SimilarityJoin.within
+    monkeypatch.setattr(SimilarityJoin, "within", lambda *given: joined.append(given[0].columns) or within(*given))
+    # Only one of the rules finds any token in the address of the last two rows.
+    rows = [*ROWS, *borderline_applicants(), *(applicant(key, "A", "#", city=None, zipcode=None) for key in (-1, -2))]
+    graph, greedy = brute_force.GRAPH.scores(rows), brute_force.GREEDY.scores(rows)
+    by_graph, by_greedy = set(brute_force.GRAPH.links(rows)), set(brute_force.GREEDY.links(rows))
+    assert (-2, -1) in by_graph - by_greedy
+    assert bag(matching.rule_disagreements(frame(spark, APPLICANT, rows))) == bag(
+        (*pair, graph.get(pair, 0.0), greedy.get(pair, 0.0), "graph" if pair in by_graph else "greedy")
+        for pair in by_graph ^ by_greedy
+    )
+    assert joined == [["id", "block", "name", "address"]] * 2
