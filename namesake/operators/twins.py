@@ -40,6 +40,10 @@ from namesake.runtime import checkpoint, shuffle_partitions, write_out
 
 # Shared tokens are masked if that spares a profile this many comparisons. A correction counts as two of those.
 LEAST_SAVING = 32
+# The grams that a profile shares with its twins: the tokens that are not masked, and the adjacent pairs of them.
+_UNMASKED_GRAMS = """size(array_distinct(array_compact(concat({0}_kept, zip_with(
+    {0}_kept, slice({0}_kept, 2, size({0}_kept)), (a, b) -> IF(a IS NULL OR b IS NULL, NULL, xxhash64(a, b))
+)))))"""
 
 
 @dataclass(frozen=True)
@@ -56,16 +60,23 @@ class Twins:
     def _with_holders(self) -> DataFrame:
         """The profiles with ``<field>_words``: per place the ``word``, its ``token`` and its ``holders``."""
         names = self.scoring.names
-        places = (
-            self.distinct.selectExpr("id", f"{BLOCK_HASH} AS block", f"posexplode(array({', '.join(names)}))")
-            .selectExpr("id", "block", "pos AS field", "posexplode(col) AS (place, word)")
-            .selectExpr("id", "field", "place", "word", "xxhash64(block, field, word) AS token")
+        hashed = self.distinct.selectExpr("*", f"{BLOCK_HASH} AS block_hash")
+        fields = hashed.selectExpr("id", "block_hash", *names)
+        fields = fields.selectExpr("id", "block_hash", f"posexplode(array({', '.join(names)})) AS (field, words)")
+        token = "xxhash64(block_hash, {}, word) AS token"
+        held = fields.selectExpr("*", "explode(array_distinct(words)) AS word").selectExpr(token.format("field"))
+        shared = checkpoint(held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+        places = fields.selectExpr("*", "posexplode(words) AS (place, word)")
+        places = places.selectExpr("id", "field", "place", token.format("field"))
+        counted = balanced_lookup(places, shared, "token", salt_by=["id"], counted_in="holders").fillna({"holders": 1})
+        counts = "sort_array(collect_list(IF(field = {}, struct(place, holders), NULL))).holders AS {}_holders"
+        gathered = counted.repartition("id").groupBy("id").agg(*(F.expr(counts.format(*at)) for at in enumerate(names)))
+        words = (
+            f"zip_with({name}, {name}_holders, (word, holders) -> struct(word, {token.format(field)}, holders))"
+            f" AS {name}_words"
+            for field, name in enumerate(names)
         )
-        shared = places.groupBy("token").agg(F.count_distinct("id").alias("holders")).where("holders > 1")
-        counted = balanced_lookup(places, checkpoint(shared), "token", salt_by=["id"]).fillna({"holders": 1})
-        words = "sort_array(collect_list(IF(field = {}, struct(place, word, token, holders), NULL))) AS {}_words"
-        gathered = counted.groupBy("id").agg(*(F.expr(words.format(*field)) for field in enumerate(names)))
-        return write_out(self.distinct.join(gathered.hint("merge"), "id"))
+        return write_out(hashed.join(gathered.hint("merge"), "id").selectExpr(*self.distinct.columns, *words))
 
     def _masked(self, stand_in: str) -> list[Column]:
         """Each field with the SQL ``stand_in`` for every word ``w`` that has no more holders than ``limit``."""
@@ -76,6 +87,22 @@ class Twins:
         """Masked fields with as many grams as before. No tokeniser keeps a tab, so a marked word equals no real one."""
         return self._masked(rf"concat(w.word, '\t', {mark})")
 
+    def _hopeful_limits(self, counted: DataFrame) -> DataFrame:
+        """The profiles with each ``limit`` that may repay its ``cost``, and the tokens it leaves, ``<field>_kept``.
+
+        Twins hold all of those tokens, so they are no more than the holders of the rarest.
+        """
+        names = self.scoring.names
+        holders = f"concat({', '.join(f'{name}_words.holders' for name in names)}) AS holders"
+        limits = "explode(array_distinct(transform(holders, held -> pow(4, ceil(log(4, held)))))) AS limit"
+        leaves_some = " AND ".join(f"limit < array_max({name}_words.holders)" for name in names)
+        tried = counted.selectExpr("*", holders).selectExpr("*", limits).where(f"limit > 1 AND {leaves_some}")
+        cost = F.expr("aggregate(holders, 0L, (pairs, held) -> pairs + IF(held <= limit, held - 1, 0))")
+        most_twins = F.expr("array_min(filter(holders, held -> held > limit))")
+        bounded = computed_once(tried, cost=cost, most_twins=most_twins)
+        kept = "transform({0}_words, w -> IF(w.holders > limit, w.token, NULL)) AS {0}_kept"
+        return bounded.where(f"most_twins - 2 * cost >= {LEAST_SAVING}").selectExpr("*", *map(kept.format, names))
+
     @cached_property
     def _shaped(self) -> DataFrame:
         """The masked profiles with their ``shape``, a digest of all that twins have in common.
@@ -84,18 +111,17 @@ class Twins:
         less the pairs to be corrected. Its fields as they were are ``true_<field>``.
         """
         names, counted = self.scoring.names, self._with_holders()
-        words, sizes = f"concat({', '.join(f'{name}_words' for name in names)})", map(F.size, map(gram_set, names))
+        words = f"concat({', '.join(f'{name}_words' for name in names)})"
+        sizes = [F.size(gram_set(name)) for name in names]
         shape = F.sha2(F.to_json(F.struct(*self._shared_columns, *self._masked("NULL"), *sizes)), 256).alias("shape")
-        limits = f"explode(array_distinct(transform({words}, w -> pow(4, ceil(log(4, w.holders)))))) AS limit"
-        among_twins = [dice(*map(gram_set, pair)) for pair in zip(self._made_unique("1"), self._made_unique("2"))]
-        cost = F.expr(f"aggregate({words}, 0L, (pairs, w) -> pairs + IF(w.holders <= limit, w.holders - 1, 0)) AS cost")
-        trials = self.scoring.keep_accepted(counted.selectExpr("*", limits).where("limit > 1"), among_twins)
-        trials = checkpoint(trials.select("id", "limit", shape, cost))
+        among_twins = [F.expr(_UNMASKED_GRAMS.format(name)) / size for name, size in zip(names, sizes)]
+        trials = self.scoring.keep_accepted(self._hopeful_limits(counted), among_twins)
+        trials = checkpoint(trials.select("id", "limit", shape, "cost"))
         crowds = checkpoint(trials.groupBy("shape").count().where(f"count >= {LEAST_SAVING}"))
         saved = balanced_lookup(trials, crowds, "shape", "inner", ["id"]).selectExpr("*", "count - 2 * cost AS saving")
         best = F.expr("max(struct(saving, limit)).limit AS limit")
         chosen = saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(best)
-        limited = counted.join(chosen.hint("merge"), "id", "left").fillna({"limit": 1})
+        limited = balanced_lookup(counted, checkpoint(chosen), "id").fillna({"limit": 1})
         return write_out(limited.select(
             "id",
             "copies",

@@ -14,6 +14,7 @@ from namesake.operators.similarity import SimilarityJoin
 from namesake.operators.twins import Twins
 from namesake.operators.updates import pending_changes
 from namesake.plans import deduplicate
+from namesake.runtime import checkpoint
 from namesake.tables import APPLICANT, FLAT_APPLICANT, LABELS, REQUEST, RESOLVED_APPLICANT
 from tests import brute_force
 from tests.samples import applicant, borderline_applicants, random_applicants
@@ -328,3 +329,13 @@ def test_rules_are_compared_without_carrying_each_others_tokens(spark, monkeypat
         for pair in by_graph ^ by_greedy
     )
     assert joined == [["id", "block", "name", "address"]] * 2
+
+
+def test_no_mask_is_tried_where_no_word_is_common_enough_for_a_crowd(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr("namesake.operators.twins.checkpoint", lambda rows: kept.append(rows) or checkpoint(rows))
+    rows = [applicant(key, f"N{key // 10} M{key // 2}", f"S{key // 10} T{key}") for key in range(200)]
+    twins = Twins(GRAPH_RULE.profile(frame(spark, APPLICANT, rows)).distinct, GRAPH_RULE.scoring.at(0))
+    expected = Counter(brute_force.GRAPH.scores(rows).values())
+    assert bag(twins.scores(twins.links()).groupBy("score").sum("pairs")) == bag(expected.items())
+    assert [trials.count() for trials in kept if "cost" in trials.columns] == [0]
