@@ -33,8 +33,10 @@ from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import least_rank, per_field, rank_tokens, signatures
 from namesake.runtime import checkpoint, tasks_for
 
-# The signatures of this many profiles take some tens to some hundreds of megabytes.
+# The tokens of this many profiles take some tens of megabytes.
 PROFILES_PER_TASK = 100_000
+# So do this many signatures. A profile has more of them the larger its block is, since more of its tokens are shared.
+SIGNATURES_PER_TASK = 400_000
 # Rows per side of a tile; a task compares at most about the square of this for one key.
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
@@ -101,7 +103,7 @@ class SimilarityJoin:
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("side", F.lit(_STORED)))
         count, probe_count = rows.agg(F.count("*"), F.count_if(F.col("side") == _PROBE)).first()
-        self._tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
+        tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
 
         # Only the probes' uses of a token are counted, and a bucket has no more probes than its rarest token has uses.
         # It takes this many for more comparisons than a tile has, among themselves or with all other rows.
@@ -113,11 +115,15 @@ class SimilarityJoin:
         is_probe = None if stored is None else F.col("side") == _PROBE
         may_skew, many_probes = count > PROFILES_PER_TASK, probe_count > count * _MANY_PROBES
         rows = rows.selectExpr("*", is_long)
-        self._ranked = checkpoint(rank_tokens(rows, names, self._tasks, is_probe, may_skew, many_probes))
+        self._ranked = checkpoint(rank_tokens(rows, names, tasks, is_probe, may_skew, many_probes))
         # Where even a sole key may be crowded, one field is enough for that.
         fields = " OR " if self._crowding_rank < self._common_rank else " AND "
         may_crowd = fields.join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
-        self._any_long, self._may_crowd = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})").first()
+        choices = " * ".join(f"double(size({name}_keys))" for name in names)
+        most_signatures = f"sum(IF(is_long, size({names[0]}_keys), {choices}))"
+        summary = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})", most_signatures)
+        self._any_long, self._may_crowd, signature_count = summary.first()
+        self._tasks = tasks_for(rows.sparkSession, int(signature_count or 0), SIGNATURES_PER_TASK)
 
     def at(self, threshold: float) -> SimilarityJoin:
         """The same join at another threshold. Ranks do not depend on it, so they are not computed again."""
