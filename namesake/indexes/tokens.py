@@ -3,6 +3,7 @@
 All tokens of the stored profiles are indexed, so a probe is free to choose which of its own to look up. It takes them
 rarest first, and stops as soon as a profile that has only the remaining ones could not be accepted. Common words are
 thus seldom looked up, and no match is lost. Every table is read only in the partitions of the keys that are wanted.
+A batch that is large beside the index would fetch much of it, so it reads the stored profiles in one pass instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import balanced_lookup, salted_lookup
+from namesake.operators.joins import are_few, balanced_lookup, salted_lookup
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.scoring import Scoring
@@ -26,6 +27,9 @@ from namesake.sources.warehouse import Warehouse
 from namesake.sources.withdrawals import as_entries, balance, replacing
 from namesake.tables import APPLICANT, WITHDRAWN, Table
 
+# With more probes than this per stored profile, looking up their tokens costs more than pairing them with all.
+SCAN_SHARE = 0.25
+
 _TOKEN = "xxhash64(block, '{0}', word)"
 
 
@@ -90,14 +94,20 @@ class TokenIndex:
         return self.warehouse.followed_version(*self.tables) == self.warehouse.version(table)
 
     def near(self, probes: DataFrame, scoring: Scoring) -> DataFrame:
-        """All stored profiles that ``scoring`` accepts beside one of the distinct ``probes``, and few others."""
+        """All stored profiles that ``scoring`` accepts beside one of the distinct ``probes``, and some others."""
+        table = self.tables.profiles
+        stored, count = self.warehouse.count_standing(table), probes.count()
+        scans = stored == 0 or (count > stored * SCAN_SHARE and not are_few(count))
+        found = self.warehouse.read_standing(table) if scans else self._look_up(probes, scoring)
+        block = F.from_json("block", probes.select("block").schema)["block"]
+        return checkpoint(found.withColumn("block", block).toDF("id", "block", *scoring.names, "copies"))
+
+    def _look_up(self, probes: DataFrame, scoring: Scoring) -> DataFrame:
         tables, keyed = self.tables, _with_text_block(probes)
         tokens = checkpoint(_postings(keyed, scoring, "id"))
         uses = self.warehouse.read_matching(tables.vocabulary, tokens).groupBy("token").agg(F.sum("uses").alias("uses"))
         wanted = _worth_looking_up(keyed, salted_lookup(tokens, uses.where("uses > 0"), "token", "inner"), scoring)
-        found = self.warehouse.read_matching(tables.profiles, self.warehouse.read_matching(tables.postings, wanted))
-        block = F.from_json("block", probes.select("block").schema)["block"]
-        return checkpoint(found.withColumn("block", block).toDF("id", "block", *scoring.names, "copies"))
+        return self.warehouse.read_matching(tables.profiles, self.warehouse.read_matching(tables.postings, wanted))
 
     def members(self, profiles: DataFrame) -> DataFrame:
         """``member``, ``id`` and ``copies`` of the applicants that share one of these stored ``profiles``."""
@@ -146,8 +156,10 @@ def _with_text_block(profiles: DataFrame) -> DataFrame:
 
 def _postings(profiles: DataFrame, scoring: Scoring, *carried: str) -> DataFrame:
     """The distinct hashes of each profile's block, a field and a word there, beside its ``carried`` columns."""
-    tokens = ", ".join(f"transform({name}, word -> {_TOKEN.format(name)})" for name in scoring.names)
-    return profiles.selectExpr(f"explode(array_distinct(concat({tokens}))) AS token", *carried)
+    fields = ", ".join(f"'{name}', array_distinct({name})" for name in scoring.names)
+    words = profiles.selectExpr("block", *carried, f"explode(map({fields})) AS (field, words)")
+    token = F.xxhash64("block", "field", "word").alias("token")
+    return words.withColumn("word", F.explode("words")).select(token, *carried)
 
 
 def _worth_looking_up(probes: DataFrame, stored_tokens: DataFrame, scoring: Scoring) -> DataFrame:

@@ -8,7 +8,7 @@ rows has to go back from profiles to all of their members.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from namesake.functions.grams import gram_set
 from namesake.operators.joins import BROADCAST_ROWS, hot_keys, lookup, suffixed
 from namesake.operators.scoring import Scoring
 from namesake.operators.similarity import Backbone, SimilarityJoin
-from namesake.runtime import checkpoint, run_together, shuffle_partitions
+from namesake.runtime import checkpoint, run_together, shuffle_partitions, write_out
 
 # Members of one profile that are paired under one join key.
 MEMBERS_PER_STRIPE = 128
@@ -37,11 +37,16 @@ class Profiles:
     rows: DataFrame
     scoring: Scoring
     details: tuple[str, ...] = ()
+    keeps_members: bool = False
 
     def __post_init__(self) -> None:
         if not self.scoring.accepts_equal_rows:
             raise ValueError("These limits would reject even a pair of equal rows.")
 
+    def keeping_members(self) -> Profiles:
+        """The same profiles for a job that reads the :attr:`members` several times. Each reading would tokenise."""
+        return replace(self, keeps_members=True)
+
     @cached_property
     def _columns(self) -> list[str]:
         return [name for name in self.rows.columns if name not in ("id", *self.details)]
@@ -80,9 +85,10 @@ class Profiles:
         """
         rows = self._marked(self.rows.withColumnRenamed("id", "member"))
         repeated = self._marked(self.distinct.where("copies > 1").drop(*self.details))
-        return lookup(rows, repeated, self._identity, hot=self._hot_profiles).selectExpr(
+        members = lookup(rows, repeated, self._identity, hot=self._hot_profiles).selectExpr(
             "member", "coalesce(id, member) AS id", "coalesce(copies, 1) AS copies", *self.details
         )
+        return write_out(members) if self.keeps_members else members
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a 128-bit mark in place of their tokens, which are several times as wide."""

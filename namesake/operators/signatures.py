@@ -51,12 +51,13 @@ def rank_tokens(
     """Replace the token columns ``names`` by what signatures are made from, and drop rows that can have no partner.
 
     ``side`` and ``id`` identify a row. A token can be shared if it is used twice, or, given ``is_probe``, if a probe
-    uses it. Its *rank* is one number that sorts by those uses and identifies the token, and a gram's *anchor* is the
-    lowest rank among its tokens.
+    uses it. Its *rank* is one number that sorts by its counted uses and identifies the token, and a gram's *anchor* is
+    the lowest rank among its tokens.
 
     ``<field>_keys`` has the sorted ranks, and ``_grams`` and ``_anchors`` are sorted by anchor. All three leave out
     what cannot be shared, while ``_size`` counts all grams. Without ``is_probe``, or with ``many_probes``, the tokens
-    of all rows are counted, and ``block_rank`` ranks the block like a token that each of its rows uses once.
+    of all rows are counted, and ``block_rank`` ranks the block like a token that each of its rows uses once. Otherwise
+    only those of the probes are.
 
     Common words are spread over tasks, unless the rows are too few for any to overload one, as ``may_skew`` tells.
     """
@@ -66,7 +67,8 @@ def rank_tokens(
         places = _token_places(rows, names, carries_rest=f"field = {len(names)}", with_block=True)
         probed = F.lit(True) if is_probe is None else is_probe
         uses = places.groupBy("token").agg(F.count_if(probed).alias("count"), F.count("*").alias("places"))
-        uses, needed = uses.where("count > 0 AND places > 1"), "rank IS NOT NULL OR rest IS NOT NULL"
+        uses = uses.where("count > 0 AND places > 1").withColumn("count", F.col("places"))
+        needed = "rank IS NOT NULL OR rest IS NOT NULL"
     else:
         # Few rows share anything with a probe. Riding on each token of the first field keeps the others unshuffled.
         places = _token_places(rows, names, carries_rest="field = 0")
@@ -98,7 +100,7 @@ def _token_places(rows: DataFrame, names: Sequence[str], carries_rest: str, with
     """One row per token, with the ``rest`` of its row where the condition ``carries_rest`` holds."""
     fields = [*names, "array('')"] if with_block else names
     others = [name for name in rows.columns if name not in ("side", "id", *names)]
-    rest = F.struct(*others, *(F.size(gram_set(name)).alias(f"{name}_size") for name in names))
+    rest = F.struct(*others, *(_gram_count(name).alias(f"{name}_size") for name in names))
     return (
         rows.select("side", "id", F.expr(f"{BLOCK_HASH} AS block_hash"), rest.alias("rest"), *names)
         .selectExpr("*", f"posexplode(array({', '.join(fields)})) AS (field, words)")
@@ -114,6 +116,13 @@ def _token_places(rows: DataFrame, names: Sequence[str], carries_rest: str, with
     )
 
 
+def _gram_count(tokens: str) -> Column:
+    """Where no token repeats, no adjacent pair does, and the grams need not be spelled out to be counted."""
+    size = F.size(tokens)
+    all_differ = (size > 0) & (F.size(F.array_distinct(tokens)) == size)
+    return F.when(all_differ, 2 * size - 1).otherwise(F.size(gram_set(tokens)))
+
+
 def _anchored_grams(tokens: str) -> str:
     """SQL for the sorted ``anchor`` and ``gram`` of each of ``tokens`` and of each adjacent pair among them."""
     singles = f"transform({tokens}, a -> struct(a.rank AS anchor, a.token AS gram))"

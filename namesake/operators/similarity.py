@@ -98,22 +98,23 @@ class SimilarityJoin:
     ) -> None:
         self._scoring, self._stripe_rows, names = scoring, stripe_rows, scoring.names
         self._carried = [name for name in probes.columns if name not in ("block", *names)]
-        self._partner_sides = _partner_sides(stored is not None, among_probes)
         rows = probes.withColumn("side", F.lit(_PROBE))
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("side", F.lit(_STORED)))
         count, probe_count = rows.agg(F.count("*"), F.count_if(F.col("side") == _PROBE)).first()
         tasks = tasks_for(rows.sparkSession, count, PROFILES_PER_TASK)
+        self._any_stored = probe_count < count or not among_probes
+        self._partner_sides = _partner_sides(self._any_stored, among_probes)
 
-        # Only the probes' uses of a token are counted, and a bucket has no more probes than its rarest token has uses.
+        # A bucket has no more rows than its rarest token has uses, but of few probes only their own uses are counted.
         # It takes this many for more comparisons than a tile has, among themselves or with all other rows.
-        crowding_uses = stripe_rows if stored is None else min(stripe_rows, 1 + stripe_rows**2 // (count + 1))
+        may_skew, many_probes = count > PROFILES_PER_TASK, probe_count >= count * _MANY_PROBES
+        crowding_uses = stripe_rows if many_probes else min(stripe_rows, 1 + stripe_rows**2 // (count + 1))
         self._crowding_rank = least_rank(crowding_uses)
-        self._common_rank, self._any_stored = least_rank(min(COMMON_USES, stripe_rows)), stored is not None
+        self._common_rank = least_rank(min(COMMON_USES, stripe_rows))
 
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
-        is_probe = None if stored is None else F.col("side") == _PROBE
-        may_skew, many_probes = count > PROFILES_PER_TASK, probe_count > count * _MANY_PROBES
+        is_probe = F.col("side") == _PROBE if self._any_stored else None
         rows = rows.selectExpr("*", is_long)
         self._ranked = checkpoint(rank_tokens(rows, names, tasks, is_probe, may_skew, many_probes))
         # Where even a sole key may be crowded, one field is enough for that.

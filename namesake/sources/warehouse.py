@@ -115,6 +115,17 @@ class Warehouse:
         found = rows_with_keys(rows, keys, key, table.columns, count)
         return standing(found) if any(each.withdrawals for each in manifests.values()) else found.drop(WITHDRAWN)
 
+    def read_standing(self, table: Table) -> DataFrame:
+        """What :meth:`read_matching` gives for all keys, in one pass."""
+        rows = self.read_before_run(table)
+        withdrawals = (Manifest.read(self.spark, write.path).withdrawals for write in self._before_run(table))
+        return standing(rows) if any(withdrawals) else rows.drop(WITHDRAWN)
+
+    def count_standing(self, table: Table) -> int:
+        """The number of those rows, by the manifests alone, in a table that is only appended to or overwritten."""
+        manifests = (Manifest.read(self.spark, write.path) for write in self._before_run(table))
+        return sum(manifest.rows - 2 * manifest.withdrawals for manifest in manifests)
+
     def read_run(self, table: Table) -> DataFrame:
         """Only what the current run wrote to the table."""
         return self._scan(table, self._current(list(filter(self._is_own, self._begun(table)))))

@@ -30,7 +30,7 @@ def keep_companies(inbox: Inbox, target: Warehouse, rule: MatchRule = GRAPH_RULE
     def apply(batch: DataFrame, run: Warehouse) -> None:
         index, labels_of = TokenIndex(run, LIVE_LABELS.table.name, rule), partial(run.read_matching, LIVE_LABELS.table)
         arrived = batch.dropDuplicates(["applicantid"]).join(labels_of(batch), "applicantid", "left_anti")
-        new = rule.profile(checkpoint(arrived))
+        new = rule.profile(checkpoint(arrived)).keeping_members()
         links = links_of_new(new, index.near(new.distinct, rule.scoring))
         changes, merges = extend_resolution(new, links, labels_of(links.selectExpr("id2 AS applicantid")))
         if not merges.isEmpty():
