@@ -34,7 +34,7 @@ def count_resolution(applicants: DataFrame, scores: DataFrame, labels: DataFrame
 def resolution_counts(applicants: DataFrame, rule: MatchRule = GRAPH_RULE) -> DataFrame:
     """The figures that resolving ``applicants`` would report. Pairs among copies and twins are counted, not listed."""
     profiles = rule.profile(applicants)
-    twins = Twins(profiles.distinct, rule.scoring.at(0))
+    twins = Twins.of(profiles, 0)
     scores, labels = run_together(
         applicants.sparkSession, lambda: twins.scores(twins.links()), lambda: MatchGraph.connecting(profiles).labels
     )

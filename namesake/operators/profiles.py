@@ -65,7 +65,8 @@ class Profiles:
         return pairs, repeats
 
     @cached_property
-    def _join(self) -> SimilarityJoin:
+    def join(self) -> SimilarityJoin:
+        """The :attr:`distinct` profiles, ranked once for every search among them."""
         return SimilarityJoin.within(self.distinct, self.scoring)
 
     @property
@@ -119,11 +120,11 @@ class Profiles:
 
     def links(self, threshold: float | None = None) -> DataFrame:
         """The accepted pairs of different profiles, at the scoring's own threshold or at another."""
-        return (self._join if threshold is None else self._join.at(threshold)).pairs()
+        return (self.join if threshold is None else self.join.at(threshold)).pairs()
 
     def backbone(self) -> Backbone:
         """Enough of the :meth:`links` to connect the profiles in the same way."""
-        return self._join.backbone()
+        return self.join.backbone()
 
     def with_self_pairs(self, links: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
         """Add a pair ``id1 = id2`` for each repeated profile; it stands for the pairs among the profile's members.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import balanced_lookup, lookup
+from namesake.operators.joins import balanced_lookup, computed_once, lookup
 from namesake.operators.scoring import Scoring
 from namesake.runtime import checkpoint
 
@@ -40,6 +40,11 @@ def least_rank(uses: int) -> int:
     return int(_LEVELS_PER_DOUBLING * math.log2(uses)) << _HASH_BITS
 
 
+def least_uses(rank: str, levels_up: int = 0) -> str:
+    """SQL for the fewest uses that a token of this ``rank`` can have. One level up, that is more than it has."""
+    return f"pow(2, (shiftright({rank}, {_HASH_BITS}) + {levels_up}) / {_LEVELS_PER_DOUBLING})"
+
+
 def rank_tokens(
     rows: DataFrame,
     names: Sequence[str],
@@ -131,6 +136,18 @@ def _anchored_grams(tokens: str) -> str:
     return f"sort_array(concat({singles}, array_compact({pairs})))"
 
 
+def masked_below(ranked: DataFrame, names: Sequence[str], limit: str) -> DataFrame:
+    """Ranked rows as if no other row had those of their tokens that rank below the column ``limit``."""
+    skipped = {f"{name}_masked": F.expr(f"size(filter({name}_anchors, rank -> rank < {limit}))") for name in names}
+    rest = {
+        f"{name}_{array}": F.expr(f"slice({name}_{array}, {name}_masked + 1, size({name}_{array}))")
+        for name in names
+        for array in ("grams", "anchors")
+    }
+    keys = {f"{name}_keys": F.array_distinct(f"{name}_anchors") for name in names}
+    return computed_once(ranked, **skipped).withColumns(rest).withColumns(keys).drop(*skipped)
+
+
 def per_field(scoring: Scoring, keyed: Sequence[str], formula: str) -> list[Column]:
     """``formula`` for each field that is in the signature, and the highest coefficient, 1, for the others."""
     return [F.expr(formula.format(name)) if name in keyed else F.lit(1.0) for name in scoring.names]

@@ -71,7 +71,12 @@ class _Sides(NamedTuple):
 
 
 class SimilarityJoin:
-    """Ranked profiles, ready to be paired. Create one with :meth:`within` or :meth:`between`."""
+    """Ranked profiles, ready to be paired. Create one with :meth:`within` or :meth:`between`.
+
+    Attributes:
+        ranked: the stored result of :func:`~namesake.operators.signatures.rank_tokens`.
+        carried: its columns that a pair has of both its rows.
+    """
 
     @classmethod
     def within(cls, profiles: DataFrame, scoring: Scoring, stripe_rows: int = STRIPE_ROWS) -> SimilarityJoin:
@@ -97,7 +102,7 @@ class SimilarityJoin:
         self, probes: DataFrame, stored: DataFrame | None, scoring: Scoring, among_probes: bool, stripe_rows: int
     ) -> None:
         self._scoring, self._stripe_rows, names = scoring, stripe_rows, scoring.names
-        self._carried = [name for name in probes.columns if name not in ("block", *names)]
+        self.carried = [name for name in probes.columns if name not in ("block", *names)]
         rows = probes.withColumn("side", F.lit(_PROBE))
         if stored is not None:
             rows = rows.unionByName(stored.withColumn("side", F.lit(_STORED)))
@@ -116,13 +121,13 @@ class SimilarityJoin:
         is_long = " + ".join(f"size({name})" for name in names) + f" > {SHORT_ROW_TOKENS} AS is_long"
         is_probe = F.col("side") == _PROBE if self._any_stored else None
         rows = rows.selectExpr("*", is_long)
-        self._ranked = checkpoint(rank_tokens(rows, names, tasks, is_probe, may_skew, many_probes))
+        self.ranked = checkpoint(rank_tokens(rows, names, tasks, is_probe, may_skew, many_probes))
         # Where even a sole key may be crowded, one field is enough for that.
         fields = " OR " if self._crowding_rank < self._common_rank else " AND "
         may_crowd = fields.join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         choices = " * ".join(f"double(size({name}_keys))" for name in names)
         most_signatures = f"sum(IF(is_long, size({names[0]}_keys), {choices}))"
-        summary = self._ranked.selectExpr("any(is_long)", f"any({may_crowd})", most_signatures)
+        summary = self.ranked.selectExpr("any(is_long)", f"any({may_crowd})", most_signatures)
         self._any_long, self._may_crowd, signature_count = summary.first()
         self._tasks = tasks_for(rows.sparkSession, int(signature_count or 0), SIGNATURES_PER_TASK)
 
@@ -132,9 +137,15 @@ class SimilarityJoin:
         other._scoring = self._scoring.at(threshold)
         return other
 
+    def among(self, ranked: DataFrame, carried: Sequence[str]) -> SimilarityJoin:
+        """The same join of some of the :attr:`ranked` rows, which may have gained columns and lost tokens."""
+        other = copy.copy(self)
+        other.ranked, other.carried = ranked, list(carried)
+        return other
+
     def pairs(self) -> DataFrame:
         """Every accepted pair, once."""
-        sides = self._short_sides(self._ranked)
+        sides = self._short_sides(self.ranked)
         return self._pairs(sides, self._crowds(sides))
 
     def backbone(self) -> Backbone:
@@ -143,13 +154,13 @@ class SimilarityJoin:
         The plainest row of each crowded signature is its hub. Two rows that match the hub are connected through it,
         so they are not compared there. A crowd then costs as much as its rows do, not as its pairs.
         """
-        sides = self._short_sides(self._ranked)
+        sides = self._short_sides(self.ranked)
         crowds = self._crowds(sides)
         if crowds is None:
             return Backbone(self._pairs(sides, None), None)
         hubs, spokes = self._hubs_and_spokes(sides, crowds)
         own_hubs = spokes.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
-        sides = self._short_sides(checkpoint(lookup(self._ranked, own_hubs, "id")))
+        sides = self._short_sides(checkpoint(lookup(self.ranked, own_hubs, "id")))
         sides = _kept_from_each_other(sides, hubs, "array_contains(hubs, hub)")
         return Backbone(self._pairs(sides, self._crowds(sides)), spokes)
 
@@ -159,7 +170,7 @@ class SimilarityJoin:
         The rows of the largest group of a crowded signature are not compared with each other, so a crowd that is one
         group costs as much as its rows do.
         """
-        sides = self._short_sides(self._ranked)
+        sides = self._short_sides(self.ranked)
         crowds = self._crowds(sides)
         if crowds is not None:
             crowded = lookup(self._common_only(sides)[0], crowds.buckets, "bucket", "left_semi")
@@ -184,7 +195,7 @@ class SimilarityJoin:
     def _pairs(self, short: _Sides, crowds: Crowds | None) -> DataFrame:
         # The blocks are equal. Naming both leaves the sides with the same columns, so that they can share a shuffle.
         block = f"IF({_IN_ORDER}, block1, block2) AS block"
-        columns = (block, *_in_order(*self._carried), *self._scoring.dice_columns, "score")
+        columns = (block, *_in_order(*self.carried), *self._scoring.dice_columns, "score")
         on_own_signature = self._meet(short, crowds).where("NOT arrays_overlap(earlier1, earlier2)")
         pairs = self._accepted(on_own_signature).selectExpr(*columns)
         if not self._any_long:
@@ -201,7 +212,7 @@ class SimilarityJoin:
     def _long_row_candidates(self) -> DataFrame:
         """The ids of the candidates with a long row. They meet on the first field alone, and without their grams."""
         keyed = self._scoring.names[:1]
-        every = signatures(self._ranked, self._scoring, keyed, self._common_rank)
+        every = signatures(self.ranked, self._scoring, keyed, self._common_rank)
         long, short = every.where("is_long"), every.where("NOT is_long")
         first, second = (
             self._meet(sides, self._crowds(sides)).selectExpr(*_in_order("side", "id"))
@@ -234,7 +245,7 @@ class SimilarityJoin:
         candidates = checkpoint(ids.distinct())
         hubs = hot_keys(candidates.select("side1", "id1").union(candidates.select("side2", "id2")), ["side1", "id1"])
         for end in (1, 2):
-            rows, key = suffixed(self._ranked, end), [f"side{end}", f"id{end}"]
+            rows, key = suffixed(self.ranked, end), [f"side{end}", f"id{end}"]
             candidates = lookup(candidates, rows, key, hot=hubs, salt_by=[f"id{3 - end}"], strategy="merge")
         return candidates
 

@@ -5,9 +5,11 @@ once their rare tokens are masked are *twins*: each has the same score with any
 same score with each other. A *class* of twins therefore needs one comparison per neighbour and one inside, however
 many members it has. Reports that only count or rank pairs, or follow links, work on these classes.
 
-A token that no other profile of the block has is always masked, which changes no score. Tokens that some others have
-too are masked where that merges a crowd. The few pairs that share such a token score higher than their classes do, so
-they are scored one by one, as *corrections*. All results stay exact.
+Twins are found among the ranked profiles of the similarity join. Those have lost the tokens that no other profile of
+the block has, which changes no score, and list their grams rarest first, so a mask only cuts off the first ones. Tokens
+that some others have too are masked where that merges a crowd. The few pairs that share such a token score higher than
+their classes do, so they are scored one by one, as *corrections*. A profile outside every crowd is a class of its own.
+All results stay exact.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.grams import dice, gram_set
+from namesake.functions.grams import dice_of_counts
 from namesake.graph.blocks import both_directions
 from namesake.graph.paths import shortest_path_tree
 from namesake.operators.joins import (
@@ -26,134 +28,125 @@ from namesake.operators.joins import (
     bucket_join,
     computed_once,
     find_crowds,
+    fits_broadcast,
     hot_keys,
     lookup,
     lookup_both,
+    narrow_to,
     salted_lookup,
 )
 from namesake.operators.numbering import first_rows
-from namesake.operators.profiles import Repeats, unordered_pairs
+from namesake.operators.profiles import Profiles, Repeats, unordered_pairs
 from namesake.operators.scoring import Scoring
-from namesake.operators.signatures import BLOCK_HASH
-from namesake.operators.similarity import STRIPE_ROWS, SimilarityJoin
-from namesake.runtime import checkpoint, shuffle_partitions, write_out
+from namesake.operators.signatures import least_rank, least_uses, masked_below, per_field
+from namesake.operators.similarity import SIGNATURES_PER_TASK, STRIPE_ROWS, SimilarityJoin
+from namesake.runtime import checkpoint, tasks_for, write_out
 
-# Shared tokens are masked if that spares a profile this many comparisons. A correction counts as two of those.
+# Profiles form a class if that spares each of them this many comparisons. A correction counts as two of those.
 LEAST_SAVING = 32
-# The grams that a profile shares with its twins: the tokens that are not masked, and the adjacent pairs of them.
-_UNMASKED_GRAMS = """size(array_distinct(array_compact(concat({0}_kept, zip_with(
-    {0}_kept, slice({0}_kept, 2, size({0}_kept)), (a, b) -> IF(a IS NULL OR b IS NULL, NULL, xxhash64(a, b))
-)))))"""
+# The coefficient of two twins, which share all the grams that their masks leave.
+_DICE_OF_TWINS = "size(array_distinct({0}_grams)) / {0}_size"
 
 
 @dataclass(frozen=True)
 class Twins:
-    """The classes of the ``distinct`` profiles. Profiles that differ in any further column are no twins."""
+    """The classes of the ``distinct`` profiles. Profiles that differ in any further column are no twins.
+
+    If a ``ranking`` is given, a join within these profiles, their tokens are not ranked again, and the further columns
+    are those that it carries.
+    """
 
     distinct: DataFrame
     scoring: Scoring
+    ranking: SimilarityJoin | None = None
+
+    @classmethod
+    def of(cls, profiles: Profiles, threshold: float) -> Twins:
+        """The twins among ``profiles`` at any ``threshold``, from the ranking that their other searches use too."""
+        return cls(profiles.distinct, profiles.scoring.at(threshold), profiles.join)
 
     @cached_property
-    def _shared_columns(self) -> list[str]:
-        return [name for name in self.distinct.columns if name not in ("id", "copies", *self.scoring.names)]
-
-    def _with_holders(self) -> DataFrame:
-        """The profiles with ``<field>_words``: per place the ``word``, its ``token`` and its ``holders``."""
-        names = self.scoring.names
-        hashed = self.distinct.selectExpr("*", f"{BLOCK_HASH} AS block_hash")
-        fields = hashed.selectExpr("id", "block_hash", *names)
-        fields = fields.selectExpr("id", "block_hash", f"posexplode(array({', '.join(names)})) AS (field, words)")
-        token = "xxhash64(block_hash, {}, word) AS token"
-        held = fields.selectExpr("*", "explode(array_distinct(words)) AS word").selectExpr(token.format("field"))
-        shared = checkpoint(held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-        places = fields.selectExpr("*", "posexplode(words) AS (place, word)")
-        places = places.selectExpr("id", "field", "place", token.format("field"))
-        counted = balanced_lookup(places, shared, "token", salt_by=["id"], counted_in="holders").fillna({"holders": 1})
-        counts = "sort_array(collect_list(IF(field = {}, struct(place, holders), NULL))).holders AS {}_holders"
-        gathered = counted.repartition("id").groupBy("id").agg(*(F.expr(counts.format(*at)) for at in enumerate(names)))
-        words = (
-            f"zip_with({name}, {name}_holders, (word, holders) -> struct(word, {token.format(field)}, holders))"
-            f" AS {name}_words"
-            for field, name in enumerate(names)
-        )
-        return write_out(hashed.join(gathered.hint("merge"), "id").selectExpr(*self.distinct.columns, *words))
+    def _join(self) -> SimilarityJoin:
+        return (self.ranking or SimilarityJoin.within(self.distinct, self.scoring)).at(self.scoring.threshold)
 
-    def _masked(self, stand_in: str) -> list[Column]:
-        """Each field with the SQL ``stand_in`` for every word ``w`` that has no more holders than ``limit``."""
-        masked = "transform({}_words, w -> IF(w.holders <= limit, {}, w.word))"
-        return [F.expr(masked.format(name, stand_in)) for name in self.scoring.names]
+    @cached_property
+    def _shared_columns(self) -> list[str]:
+        return [name for name in self._join.carried if name not in ("id", "copies")]
 
-    def _made_unique(self, mark: str) -> list[Column]:
-        """Masked fields with as many grams as before. No tokeniser keeps a tab, so a marked word equals no real one."""
-        return self._masked(rf"concat(w.word, '\t', {mark})")
+    @property
+    def _keys(self) -> str:
+        return f"concat({', '.join(f'{name}_keys' for name in self.scoring.names)})"
 
-    def _hopeful_limits(self, counted: DataFrame) -> DataFrame:
-        """The profiles with each ``limit`` that may repay its ``cost``, and the tokens it leaves, ``<field>_kept``.
+    def _trials(self) -> DataFrame:
+        """Each ``limit``, the lowest rank left unmasked, that may repay its ``cost``, and the ``shape`` that it leaves.
 
-        Twins hold all of those tokens, so they are no more than the holders of the rarest.
+        The shape is a 128-bit mark of all that twins have in common. They all hold the token at the limit, so they are
+        no more than its uses. Hence a profile has few trials, and none unless every field has a common token.
         """
-        names = self.scoring.names
-        holders = f"concat({', '.join(f'{name}_words.holders' for name in names)}) AS holders"
-        limits = "explode(array_distinct(transform(holders, held -> pow(4, ceil(log(4, held)))))) AS limit"
-        leaves_some = " AND ".join(f"limit < array_max({name}_words.holders)" for name in names)
-        tried = counted.selectExpr("*", holders).selectExpr("*", limits).where(f"limit > 1 AND {leaves_some}")
-        cost = F.expr("aggregate(holders, 0L, (pairs, held) -> pairs + IF(held <= limit, held - 1, 0))")
-        most_twins = F.expr("array_min(filter(holders, held -> held > limit))")
-        bounded = computed_once(tried, cost=cost, most_twins=most_twins)
-        kept = "transform({0}_words, w -> IF(w.holders > limit, w.token, NULL)) AS {0}_kept"
-        return bounded.where(f"most_twins - 2 * cost >= {LEAST_SAVING}").selectExpr("*", *map(kept.format, names))
+        names, common = self.scoring.names, least_rank(LEAST_SAVING)
+        highest = f"array_min(array({', '.join(f'element_at({name}_keys, -1)' for name in names)}))"
+        rows = self._join.ranked.where(f"{highest} >= {common}").selectExpr("*", f"sort_array({self._keys}) AS keys")
+        most_twins, last_masked = least_uses("limit", levels_up=1), least_uses("get(keys, skipped - 1)")
+        tried = rows.selectExpr("*", "posexplode(keys) AS (skipped, limit)").where(
+            f"limit BETWEEN {common} AND {highest} AND (skipped = 0 OR {most_twins} > 2 * {last_masked})"
+        )
+        cost = F.expr(f"aggregate(slice(keys, 1, skipped), 0D, (pairs, key) -> pairs + {least_uses('key')} - 1)")
+        hopeful = computed_once(tried, cost=cost).where(f"{most_twins} - 2 * cost >= {LEAST_SAVING}")
+        masked = masked_below(hopeful, names, "limit")
+        matching = self.scoring.accepts(per_field(self.scoring, names, _DICE_OF_TWINS))
+        parts = [f"{name}_{part}" for name in names for part in ("size", "grams")]
+        further = F.to_json(F.struct("block", *self._shared_columns))
+        shape = F.struct(*(F.xxhash64(F.lit(half), further, *parts).alias(half) for half in ("first", "second")))
+        useful = masked.where(matching | F.expr("skipped = 0"))
+        return useful.select("id", "copies", "limit", "cost", shape.alias("shape"))
 
     @cached_property
-    def _shaped(self) -> DataFrame:
-        """The masked profiles with their ``shape``, a digest of all that twins have in common.
+    def _crowded(self) -> DataFrame:
+        """Every profile with a twin: its ``limit``, and its ``class`` with all its ``twins``, rows and equal pairs.
 
-        Each tries the limits 4, 16, 64 and so on, and takes the one at which it has the most twins that it matches,
-        less the pairs to be corrected. Its fields as they were are ``true_<field>``.
+        Each takes the limit at which it has the most twins, less the pairs to be corrected.
         """
-        names, counted = self.scoring.names, self._with_holders()
-        words = f"concat({', '.join(f'{name}_words' for name in names)})"
-        sizes = [F.size(gram_set(name)) for name in names]
-        shape = F.sha2(F.to_json(F.struct(*self._shared_columns, *self._masked("NULL"), *sizes)), 256).alias("shape")
-        among_twins = [F.expr(_UNMASKED_GRAMS.format(name)) / size for name, size in zip(names, sizes)]
-        trials = self.scoring.keep_accepted(self._hopeful_limits(counted), among_twins)
-        trials = checkpoint(trials.select("id", "limit", shape, "cost"))
+        trials = checkpoint(self._trials())
         crowds = checkpoint(trials.groupBy("shape").count().where(f"count >= {LEAST_SAVING}"))
         saved = balanced_lookup(trials, crowds, "shape", "inner", ["id"]).selectExpr("*", "count - 2 * cost AS saving")
-        best = F.expr("max(struct(saving, limit)).limit AS limit")
-        chosen = saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(best)
-        limited = balanced_lookup(counted, checkpoint(chosen), "id").fillna({"limit": 1})
-        return write_out(limited.select(
-            "id",
-            "copies",
-            *self._shared_columns,
-            shape,
-            *(tokens.alias(name) for name, tokens in zip(names, self._made_unique("id"))),
-            *(F.col(name).alias(f"true_{name}") for name in names),
-            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1).token) AS shared"),
-            F.expr(f"array_distinct(filter({words}, w -> w.holders > 1 AND w.holders <= limit).token) AS hidden"),
-        ))
-
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """Per class its first and its ``last`` profile, their number, and their rows and pairs of equal rows."""
-        profile = F.struct("id", *self.scoring.names)
-        grouped = self._shaped.groupBy("shape", *self._shared_columns).agg(
-            F.min_by(profile, "id").alias("first"),
-            F.max_by(profile, "id").alias("last"),
+        best = F.expr("max(struct(saving, limit, shape, copies)) AS best")
+        chosen = checkpoint(saved.where(f"saving >= {LEAST_SAVING}").groupBy("id").agg(best).select("id", "best.*"))
+        classes = chosen.groupBy("shape").agg(
+            F.min("id").alias("class"),
             F.count("*").alias("twins"),
             F.sum("copies").alias("rows"),
             F.sum(unordered_pairs("copies")).alias("equal_pairs"),
         )
-        last = (f"last.{name} AS last_{name}" for name in self.scoring.names)
-        return checkpoint(grouped.selectExpr("*", "first.*", *last).drop("first", "last"))
+        classes = checkpoint(classes.where("twins > 1"))
+        profiles, hot = chosen.select("id", "limit", "shape"), hot_keys(classes, "shape", "twins")
+        return write_out(lookup(profiles, classes, "shape", "inner", hot).drop("shape"))
+
+    @cached_property
+    def _crowded_count(self) -> int:
+        return self._crowded.count()
+
+    @cached_property
+    def _masked(self) -> DataFrame:
+        """The ranked rows of the :attr:`_crowded` profiles, masked, with the keys that they have ``hidden``."""
+        ranked = narrow_to(self._join.ranked, self._crowded, ["id"], self._crowded_count)
+        rows = balanced_lookup(ranked, self._crowded, "id", "inner", count=self._crowded_count)
+        rows = rows.selectExpr("*", f"filter({self._keys}, key -> key < limit) AS hidden")
+        return write_out(masked_below(rows, self.scoring.names, "limit"))
+
+    @cached_property
+    def _classes(self) -> DataFrame:
+        """The ranked row of the first profile of each class, masked, with the number of its ``twins`` and ``rows``."""
+        alone = self._join.ranked.withColumns({"twins": F.lit(1).cast("long"), "rows": F.col("copies")})
+        if not self._crowded_count:
+            return alone
+        alone = balanced_lookup(alone, self._crowded.select("id"), "id", "left_anti", count=self._crowded_count)
+        classes = alone.union(self._masked.where("id = class").select(*alone.columns))
+        return classes if fits_broadcast(self._crowded_count) else write_out(classes)
 
     @cached_property
     def members(self) -> DataFrame:
         """For every profile with a twin its own id as ``member``, and its class's ``id`` and size, ``copies``."""
-        classes = self._classes.where("twins > 1").selectExpr("shape", "id", "twins AS copies")
-        profiles = self._shaped.selectExpr("shape", "id AS member")
-        crowds = hot_keys(classes, "shape", "copies")
-        return checkpoint(lookup(profiles, classes, "shape", "inner", crowds).drop("shape"))
+        return self._crowded.selectExpr("id AS member", "class AS id", "twins AS copies")
 
     @cached_property
     def _corrections(self) -> DataFrame | None:
@@ -161,21 +154,23 @@ class Twins:
 
         ``class_score`` is the score of their classes, if that is accepted too and their rows are thus counted already.
         """
-        hidden, shared = (self._shaped.select("id", F.explode(name).alias("bucket")) for name in ("hidden", "shared"))
-        if hidden.isEmpty():
+        if not self._crowded_count or (hidden := self._masked.selectExpr("id", "explode(hidden) AS bucket")).isEmpty():
             return None
-        holders = checkpoint(salted_lookup(shared, hidden.select("bucket").distinct(), "bucket", "left_semi"))
-        tasks, crowds = shuffle_partitions(hidden.sparkSession), find_crowds(hidden, holders, STRIPE_ROWS)
+        names, ranked = self.scoring.names, self._join.ranked
+        held, wanted = ranked.selectExpr("id", f"explode({self._keys}) AS bucket"), hidden.select("bucket").distinct()
+        holders = checkpoint(balanced_lookup(held, checkpoint(wanted), "bucket", "left_semi", salt_by=["id"]))
+        count, crowds = holders.count(), find_crowds(hidden, holders, STRIPE_ROWS)
+        tasks = tasks_for(ranked.sparkSession, count, SIGNATURES_PER_TASK)
         met = bucket_join(hidden, holders, F.expr("id1 != id2"), tasks, crowds)
         ids = checkpoint(met.selectExpr("least(id1, id2) AS id1", "greatest(id1, id2) AS id2").distinct())
-        fields = [f"{prefix}{name}" for prefix in ("", "true_") for name in self.scoring.names]
-        grams = self._shaped.drop("shape", "hidden", "shared").withColumns({name: gram_set(name) for name in fields})
-        masked = {f"masked_{name}": dice(f"{name}1", f"{name}2") for name in self.scoring.names}
-        compared, masked_dices = computed_once(lookup_both(ids, grams, "id"), **masked), list(map(F.col, masked))
-        true_dices = [dice(f"true_{name}1", f"true_{name}2") for name in self.scoring.names]
-        return write_out(self.scoring.keep_accepted(compared, true_dices).select(
+        kept = self._masked.selectExpr("id", *(f"{name}_grams AS {name}_kept" for name in names))
+        unmasked = {f"{name}_kept": F.coalesce(f"{name}_kept", f"{name}_grams") for name in names}
+        ends = write_out(narrow_to(ranked, holders, ["id"], count).join(kept, "id", "left").withColumns(unmasked))
+        masked = {f"masked_{name}": _dice(name, "kept") for name in names}
+        compared, masked_dices = computed_once(lookup_both(ids, ends, "id"), **masked), list(map(F.col, masked))
+        return write_out(self.scoring.keep_accepted(compared, [_dice(name, "grams") for name in names]).select(
             F.col("block1").alias("block"),
-            *(f"{name}{end}" for name in ("id", *self._shared_columns) if name != "block" for end in (1, 2)),
+            *(f"{name}{end}" for name in ("id", *self._shared_columns) for end in (1, 2)),
             "score",
             F.when(self.scoring.accepts(masked_dices), self.scoring.score(masked_dices)).alias("class_score"),
             F.expr("copies1 * copies2 AS rows"),
@@ -187,13 +182,12 @@ class Twins:
         A class is paired with itself if its twins match each other. A correction has no ``twins1``. With ``across``,
         one of the further columns, only classes and profiles that differ in it are paired.
         """
-        scoring = self.scoring
-        carried = ["id", "twins", "rows", *(name for name in self._shared_columns if name != "block")]
-        join = SimilarityJoin.within(self._classes.select("block", *carried, *scoring.names), scoring)
+        scoring, carried = self.scoring, ["id", "twins", "rows", *self._shared_columns]
+        join = self._join.among(self._classes, carried)
         links = (join.pairs_across(across) if across else join.pairs()).withColumn("pairs", F.expr("rows1 * rows2"))
-        if not across:
-            dices = [dice(gram_set(name), gram_set(f"last_{name}")) for name in scoring.names]
-            inside = scoring.keep_accepted(self._classes.where("twins > 1"), dices).withColumns({
+        if self._crowded_count and not across:
+            dices = per_field(scoring, scoring.names, _DICE_OF_TWINS)
+            inside = scoring.keep_accepted(self._masked.where("id = class"), dices).withColumns({
                 **{f"{name}{end}": F.col(name) for name in carried for end in (1, 2)},
                 "pairs": unordered_pairs("rows") - F.col("equal_pairs"),
             })
@@ -206,7 +200,8 @@ class Twins:
 
     def scores(self, links: DataFrame) -> DataFrame:
         """``block``, ``score`` and ``pairs`` of all pairs of rows behind ``links``, and of those among equal rows."""
-        equal = self._classes.where("equal_pairs > 0").select("block", F.lit(self.scoring.top_score), "equal_pairs")
+        repeated = self.distinct.where("copies > 1")
+        equal = repeated.select("block", F.lit(self.scoring.top_score), unordered_pairs("copies"))
         scores = _of_classes(links).select("block", "score", "pairs").union(equal)
         if self._corrections is None:
             return scores
@@ -263,6 +258,11 @@ class Twins:
         return steps if self._corrections is None else steps.union(both_directions(self._corrections, "block", "score"))
 
 
+def _dice(name: str, grams: str) -> Column:
+    shared = F.size(F.array_intersect(f"{name}_{grams}1", f"{name}_{grams}2"))
+    return dice_of_counts(shared, F.col(f"{name}_size1"), F.col(f"{name}_size2"))
+
+
 def _of_classes(links: DataFrame) -> DataFrame:
     return links.where("twins1 IS NOT NULL")
 
