@@ -46,6 +46,7 @@ from namesake.runtime import checkpoint, tasks_for, write_out
 LEAST_SAVING = 32
 # The coefficient of two twins, which share all the grams that their masks leave.
 _DICE_OF_TWINS = "size(array_distinct({0}_grams)) / {0}_size"
+_BOTH_ALONE = "twins1 = 1 AND twins2 = 1"
 
 
 @dataclass(frozen=True)
@@ -247,9 +248,13 @@ class Twins:
         return first_rows(self.members, ["id"], ["member"], count).select("id", "member")
 
     def _through(self, links: DataFrame, hubs: DataFrame) -> DataFrame:
+        """A link between two profiles without twins has no correction, and stays as it is."""
+        plain = links.where(_BOTH_ALONE).select("block", "id1", "id2", "score")
+        if not self._crowded_count:
+            return plain
         ends = F.least("id", "neighbour").alias("id1"), F.greatest("id", "neighbour").alias("id2")
-        steps = self._from_members(_to_hubs(_directed(links), hubs))
-        return steps.groupBy("block", *ends).agg(F.max("score").alias("score"))
+        steps = self._from_members(_to_hubs(_directed(links.where(f"NOT ({_BOTH_ALONE})")), hubs))
+        return plain.union(steps.groupBy("block", *ends).agg(F.max("score").alias("score")))
 
     def _from_members(self, reached: DataFrame) -> DataFrame:
         """A step to its ``neighbour`` from every member of the class ``id1``, and both steps of every correction."""

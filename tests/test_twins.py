@@ -40,3 +40,11 @@ def test_classes_of_any_size_keep_every_score_and_company(spark, monkeypatch, br
     ids = {key for key, in profiles.distinct.select("id").collect()}
     thinned = twins.thinned(links, 1).where("score >= 0.7").select("id1", "id2").collect()
     assert brute_force.components(thinned) == brute_force.components([pair for pair in LINKS if set(pair) <= ids])
+
+
+def test_links_between_profiles_without_twins_are_not_shuffled_again(spark):
+    twins = Twins(GRAPH_RULE.profile(frame(spark, APPLICANT, COUPLES)).distinct, GRAPH_RULE.scoring)
+    links = checkpoint(twins.links())
+    with measured(spark) as work:
+        assert bag(twins.thinned(links, 1).select("id1", "id2")) == bag((key, key + 1) for key in range(0, 400, 2))
+    assert work["shuffled"] == 0
