@@ -48,3 +48,12 @@ def test_links_between_profiles_without_twins_are_not_shuffled_again(spark):
     with measured(spark) as work:
         assert bag(twins.thinned(links, 1).select("id1", "id2")) == bag((key, key + 1) for key in range(0, 400, 2))
     assert work["shuffled"] == 0
+
+
+def test_paths_outside_crowds_shuffle_little_more_than_their_links(spark):
+    applicants = frame(spark, APPLICANT, COUPLES)
+    with measured(spark) as links:
+        assert GRAPH_RULE.profile(applicants).links().count() == 200
+    with measured(spark) as paths:
+        assert bag(diagnostics.merge_paths(applicants).select("hops")) == bag([(0,), (1,)] * 200)
+    assert paths["shuffled"] < 1.5 * links["shuffled"]
