@@ -80,8 +80,7 @@ def near_misses(
 ) -> DataFrame:
     """The pairs of companies with applicants that score ``least`` or more, their best pair and their requests."""
     graph = MatchGraph.connecting(rule.profile(applicants))
-    labelled = lookup(graph.profiles.distinct, graph.components, "id")
-    twins = Twins(checkpoint(labelled.withColumn("component", F.coalesce("component", "id"))), rule.scoring.at(least))
+    twins = Twins.of(graph.profiles, least).apart_by(graph.components, component=F.col("id"))
     pairs = twins.links(across="component")
     companies = (
         F.least("component1", "component2").alias("uapplicantid1"),

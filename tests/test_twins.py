@@ -65,3 +65,12 @@ def test_automatic_and_reviewed_companies_share_one_ranking(spark, rankings):
     found = labels.select("applicantid", "uapplicantid", "automatic_uapplicantid")
     assert bag(found) == bag([(0, 0, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 2, 4), (5, 2, 4)])
     assert len(rankings) == 1
+
+
+def test_near_misses_and_their_companies_share_one_ranking(spark, rankings):
+    misses = diagnostics.near_misses(frame(spark, APPLICANT, ROWS), REQUEST.empty(spark))
+    near = (sorted(map(COMPANY.get, pair)) for pair, score in SCORES.items() if score >= 0.5)
+    expected = Counter((first, second) for first, second in near if first != second)
+    found = misses.select("uapplicantid1", "uapplicantid2", "pair_count")
+    assert bag(found) == bag((*pair, count) for pair, count in expected.items())
+    assert len(rankings) == 1
