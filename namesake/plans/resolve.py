@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namesake.indexes.tokens import TokenIndex
 from namesake.operators import companies
@@ -16,7 +17,7 @@ from namesake.operators.matching import as_similarities
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.plans.load import load_registry
-from namesake.runtime import checkpoint, run_together
+from namesake.runtime import checkpoint, run_together, write_out
 from namesake.sources.database import Database
 from namesake.sources.landing import SOURCE_GROUPS
 from namesake.sources.stores import Edit, Source, Store, overwrite_all
@@ -84,15 +85,21 @@ def resolve_applicants(
 
 def _score_and_label(profiles: Profiles, target: Store) -> DataFrame:
     """Companies come from links between profiles, so k copies cost k labels although they fill k²/2 similarities."""
-    links, repeats = profiles.beside_repeats(lambda: checkpoint(profiles.links(0)))
+    links, repeats = profiles.beside_repeats(partial(_stored_links, profiles))
+    strong = links.where(profiles.scoring.passes_threshold(F.col("score")))
     labels, _ = run_together(
         target.spark,
-        lambda: checkpoint(companies.MatchGraph(profiles, links.where(profiles.scoring.accepts())).labels),
+        lambda: checkpoint(companies.MatchGraph(profiles, strong).labels),
         lambda: target.overwrite(SIMILARITY, as_similarities(repeats.expand_both(profiles.with_self_pairs(links)))),
     )
     return labels
 
 
+def _stored_links(profiles: Profiles) -> DataFrame:
+    """The pairs of profiles above the floors. In large blocks they far outnumber the rows, so they are kept narrow."""
+    return write_out(profiles.links(0).drop(*profiles.scoring.dice_columns))
+
+
 def keep_labels_in_step(target: Store, labels: DataFrame) -> None:
     """Where :func:`update_resolution` keeps a label table, make it and the retired ids follow newer ``labels``."""
     if not target.exists(LABELS):

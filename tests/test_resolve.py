@@ -177,3 +177,12 @@ def test_the_preview_of_a_database_skips_absent_ids(spark, tmp_path, capsys):
         cli.main(["preview", database.url, "--user", database.user, "--password-file", str(password_file)], spark)
     shown = [(row["applicantid"], row["name_grams"]) for row in json.loads(capsys.readouterr().out)]
     assert shown == [(number, ["a", "b", "b a"]) for number in (2, 10)]
+
+
+def test_similarities_are_never_kept_as_uncompressed_rows(spark, warehouse, monkeypatch):
+    kept, keep = [], resolve.checkpoint
+    monkeypatch.setattr(resolve, "checkpoint", lambda rows: kept.extend(rows.columns) or keep(rows))
+    rows = [samples.applicant(number, f"NAME{number} MEDICAL") for number in range(20)]
+    warehouse.append(APPLICANT, frame(spark, APPLICANT, rows))
+    assert resolve.resolve_applicants(warehouse, warehouse)["similarity_count"] == 20 * 19 // 2
+    assert "score" not in kept
