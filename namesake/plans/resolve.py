@@ -66,7 +66,7 @@ def resolve_applicants(
     elif target.is_written(SIMILARITY):
         labels = checkpoint(companies.labels_from_similarities(applicants, target.read(SIMILARITY), rule))
     else:
-        profiles = rule.profile(applicants)
+        profiles = rule.profile(applicants).keeping_members()
         labels = _score_and_label(profiles, target)
     similarities = target.read(SIMILARITY)
     keep_labels_in_step(target, labels)

@@ -8,6 +8,7 @@ import pytest
 from namesake import cli
 from namesake.graph.components import connected_components
 from namesake.operators import companies, similarity
+from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE
 from namesake.plans import deduplicate, published, resolve
 from namesake.queries import companies_sql, greedy_sql, matching_sql
@@ -27,7 +28,7 @@ from namesake.tables import (
     ZIP_ARCHIVES,
 )
 from tests import brute_force, samples
-from tests.support import Stopped, assert_matches_sql, bag, frame, picked, stopping, stored
+from tests.support import Stopped, assert_matches_sql, bag, final_plan, frame, picked, stopping, stored
 
 PUBLISHED = {
     SIMILARITY: matching_sql.APPLICANT_SIMILARITY,
@@ -186,3 +187,12 @@ def test_similarities_are_never_kept_as_uncompressed_rows(spark, warehouse, monk
     warehouse.append(APPLICANT, frame(spark, APPLICANT, rows))
     assert resolve.resolve_applicants(warehouse, warehouse)["similarity_count"] == 20 * 19 // 2
     assert "score" not in kept
+
+
+def test_similarities_labels_and_index_share_one_search_for_copies(spark, warehouse, monkeypatch):
+    readings, label_rows = [], Profiles.label_rows
+    monkeypatch.setattr(Profiles, "label_rows", lambda *given: readings.append(given[0].members) or label_rows(*given))
+    warehouse.append(APPLICANT, frame(spark, APPLICANT, [samples.applicant(number, "A B C") for number in range(3)]))
+    resolve.resolve_applicants(warehouse, warehouse, indexed=True)
+    assert bag(warehouse.read(RESOLVED_APPLICANT).select(*LABELS.columns)) == bag([(0, 0), (1, 0), (2, 0)])
+    assert ["regexp_extract_all" in final_plan(members) for members in readings] == [False]
