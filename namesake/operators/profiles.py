@@ -7,6 +7,7 @@ rows has to go back from profiles to all of their members.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -22,6 +23,8 @@ from namesake.runtime import checkpoint, run_together, shuffle_partitions, write
 
 # Members of one profile that are paired under one join key.
 MEMBERS_PER_STRIPE = 128
+# This many pairs take some tens of megabytes, even with the details of both ends.
+PAIRS_PER_TASK = 400_000
 _MARKS = ("_first_mark", "_second_mark")
 
 
@@ -164,8 +167,9 @@ class Repeats:
     """The members of the profiles that have copies, ready to take their profile's place at either end of a pair.
 
     While they are few they are broadcast and the pairs stay where they are. Otherwise the members of a profile are
-    cut into stripes and the pairs are shuffled to them, so that no task writes all pairs of a large profile. Further
-    columns of the members replace those of their profile.
+    cut into stripes and its pairs are shuffled to them, so that no task writes all pairs of a large profile. Pairs can
+    far outnumber the rows, so they are stored first, and the tasks follow their number. Further columns of the members
+    replace those of their profile.
     """
 
     def __init__(self, members: DataFrame, stripe_rows: int = MEMBERS_PER_STRIPE) -> None:
@@ -183,13 +187,18 @@ class Repeats:
         if self._few:
             expanded = pairs.join(F.broadcast(members), keys[0], "left")
         else:
-            stripes = f"explode(sequence(0, ceil(copies{end} / {self._stripe_rows}) - 1)) AS stripe{end}"
-            spread = pairs.selectExpr("*", stripes).repartition(shuffle_partitions(pairs.sparkSession), *keys)
-            expanded = spread.join(members, keys, "left").where(f"copies{end} = 1 OR member{end} IS NOT NULL")
+            pairs, stripes = write_out(pairs), f"ceil(copies{end} / {self._stripe_rows})"
+            alone, repeated = pairs.where(f"copies{end} = 1"), pairs.where(f"copies{end} > 1")
+            count = repeated.selectExpr(f"coalesce(sum({stripes}), 0)").first()[0]
+            tasks = max(shuffle_partitions(pairs.sparkSession), math.ceil(count / PAIRS_PER_TASK))
+            spread = repeated.selectExpr("*", f"explode(sequence(0, {stripes} - 1)) AS stripe{end}")
+            joined = spread.repartition(tasks, *keys).join(members.repartition(tasks, *keys), keys)
+            expanded = joined.unionByName(alone, allowMissingColumns=True)
         own = {
             f"{name}{end}": F.expr(f"IF(member{end} IS NULL, {name}{end}, own_{name}{end})") for name in self._details
         }
-        return expanded.withColumns({**own, f"member{end}": F.coalesce(f"member{end}", f"id{end}")})
+        expanded = expanded.withColumns({**own, f"member{end}": F.coalesce(f"member{end}", f"id{end}")})
+        return expanded.drop(*(f"own_{name}" for name in own))
 
     def expand_both(self, pairs: DataFrame) -> DataFrame:
         """Turn pairs of profiles into the pairs of their members, with ``id1 < id2``."""
