@@ -59,21 +59,25 @@ def lookup(
     hot: DataFrame | None = None,
     salt_by: Sequence[str] = (),
     strategy: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the row of ``table`` that is equal in the columns ``on``, null equal to null.
 
     The rows of ``hot`` keys are salted by ``salt_by``, or else by all their columns, and their row of ``table`` is
     copied for every salt. Any other skew is left to adaptive execution. For a null-safe condition Spark shuffles both
     sides afresh, even one that was just grouped by these columns, and in that shape it can split a large partition.
-    ``strategy`` is a join hint.
+    ``strategy`` is a join hint. Given ``tasks``, at least that many share the rows however few shuffle partitions the
+    session has, and a null key finds nothing.
     """
     keys = _names(on)
     if hot is not None:
         rows, table = _with_salts(rows, keys, hot, salt_by or rows.columns), _with_salts(table, keys, hot, None)
         keys.append("_salt")
     hidden = {name: f"_{name}_of_table" for name in keys}
-    condition = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in hidden.items()))
+    condition = F.expr(" AND ".join(f"{name} {'=' if tasks else '<=>'} {other}" for name, other in hidden.items()))
     table = table.withColumnsRenamed(hidden)
+    if tasks:
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *hidden.values())
     return rows.join(table.hint(strategy) if strategy else table, condition, how).drop("_salt", *hidden.values())
 
 
@@ -109,6 +113,7 @@ def balanced_lookup(
     salt_by: Sequence[str] = (),
     count: int | None = None,
     counted_in: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """:func:`lookup` in a narrow, stored table, which is broadcast if its ``count`` of rows or list entries allows.
 
@@ -117,7 +122,7 @@ def balanced_lookup(
     """
     if not fits_broadcast(table.count() if count is None else count):
         hot = hot_keys(table if counted_in else rows, on, counted_in) if salt_by else None
-        return lookup(rows, table, on, how, hot, salt_by, "merge")
+        return lookup(rows, table, on, how, hot, salt_by, "merge", tasks)
     if any(rows.schema[name].nullable for name in _names(on)):
         return lookup(rows, F.broadcast(table), on, how)
     # Without the null-safe condition, a single number is looked up several times faster.
@@ -125,14 +130,14 @@ def balanced_lookup(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def lookup_both(pairs: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def lookup_both(pairs: DataFrame, table: DataFrame, on: str, how: str = "inner", tasks: int | None = None) -> DataFrame:
     """Add the columns of ``table`` for both ends of a pair, ``<on>1`` and ``<on>2``, with the same suffixes.
 
     The pairs are read once more, to find and salt their hubs, so they should be cheap or checkpointed.
     """
     hubs = hot_keys(pairs.select(F.explode(F.array(f"{on}1", f"{on}2")).alias(on)), on)
     for end in (1, 2):
-        pairs = lookup(pairs, suffixed(table, end), f"{on}{end}", how, hubs, [f"{on}{3 - end}"])
+        pairs = lookup(pairs, suffixed(table, end), f"{on}{end}", how, hubs, [f"{on}{3 - end}"], tasks=tasks)
     return pairs
 
 

@@ -83,7 +83,8 @@ def rank_tokens(
     vocabulary = uses.selectExpr("*", rank).drop("count")
     if may_skew:
         counted_in = "places" if "places" in vocabulary.columns else None
-        ranked = balanced_lookup(places, checkpoint(vocabulary), "token", salt_by=["id"], counted_in=counted_in)
+        vocabulary = checkpoint(vocabulary)
+        ranked = balanced_lookup(places, vocabulary, "token", salt_by=["id"], counted_in=counted_in, tasks=tasks)
     else:
         ranked = lookup(places, vocabulary, "token")
     of_field = "sort_array(collect_list(IF(field = {} AND rank IS NOT NULL, struct(place, rank, token), NULL))) AS {}"

@@ -37,6 +37,8 @@ from namesake.runtime import checkpoint, tasks_for
 PROFILES_PER_TASK = 100_000
 # So do this many signatures. A profile has more of them the larger its block is, since more of its tokens are shared.
 SIGNATURES_PER_TASK = 400_000
+# Signatures grow wider with the tokens that their row shares. This many grams take 32 MB, as both sides read them.
+GRAMS_PER_TASK = 2_000_000
 # Rows per side of a tile; a task compares at most about the square of this for one key.
 STRIPE_ROWS = 1000
 # A row has about as many signatures as the product of its fields' lengths. Longer rows than this meet on one field.
@@ -127,9 +129,14 @@ class SimilarityJoin:
         may_crowd = fields.join(f"element_at({name}_keys, -1) >= {self._crowding_rank}" for name in names)
         choices = " * ".join(f"double(size({name}_keys))" for name in names)
         most_signatures = f"sum(IF(is_long, size({names[0]}_keys), {choices}))"
-        summary = self.ranked.selectExpr("any(is_long)", f"any({may_crowd})", most_signatures)
-        self._any_long, self._may_crowd, signature_count = summary.first()
-        self._tasks = tasks_for(rows.sparkSession, int(signature_count or 0), SIGNATURES_PER_TASK)
+        grams = " + ".join(f"size({name}_grams)" for name in names)
+        most_grams = f"sum(IF(is_long, 0, {choices} * ({grams})))"
+        summary = self.ranked.selectExpr("any(is_long)", f"any({may_crowd})", most_signatures, most_grams)
+        self._any_long, self._may_crowd, signature_count, gram_count = summary.first()
+        self._tasks = max(
+            tasks_for(rows.sparkSession, int(signature_count or 0), SIGNATURES_PER_TASK),
+            tasks_for(rows.sparkSession, int(gram_count or 0), GRAMS_PER_TASK),
+        )
 
     def at(self, threshold: float) -> SimilarityJoin:
         """The same join at another threshold. Ranks do not depend on it, so they are not computed again."""

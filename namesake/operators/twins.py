@@ -39,7 +39,7 @@ from namesake.operators.numbering import first_rows
 from namesake.operators.profiles import Profiles, Repeats, unordered_pairs
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import least_rank, least_uses, masked_below, per_field
-from namesake.operators.similarity import SIGNATURES_PER_TASK, STRIPE_ROWS, SimilarityJoin
+from namesake.operators.similarity import PROFILES_PER_TASK, SIGNATURES_PER_TASK, STRIPE_ROWS, SimilarityJoin
 from namesake.runtime import checkpoint, tasks_for, write_out
 
 # Profiles form a class if that spares each of them this many comparisons. A correction counts as two of those.
@@ -175,7 +175,9 @@ class Twins:
         unmasked = {f"{name}_kept": F.coalesce(f"{name}_kept", f"{name}_grams") for name in names}
         ends = write_out(narrow_to(ranked, holders, ["id"], count).join(kept, "id", "left").withColumns(unmasked))
         masked = {f"masked_{name}": _dice(name, "kept") for name in names}
-        compared, masked_dices = computed_once(lookup_both(ids, ends, "id"), **masked), list(map(F.col, masked))
+        # These pairs can far outnumber the profiles, and each travels with the grams of one.
+        pairs = lookup_both(ids, ends, "id", tasks=tasks_for(ranked.sparkSession, ids.count(), PROFILES_PER_TASK))
+        compared, masked_dices = computed_once(pairs, **masked), list(map(F.col, masked))
         return write_out(self.scoring.keep_accepted(compared, [_dice(name, "grams") for name in names]).select(
             F.col("block1").alias("block"),
             *(f"{name}{end}" for name in ("id", *self._shared_columns) for end in (1, 2)),

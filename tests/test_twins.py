@@ -42,6 +42,16 @@ def test_classes_of_any_size_keep_every_score_and_company(spark, monkeypatch, br
     assert brute_force.components(thinned) == brute_force.components([pair for pair in LINKS if set(pair) <= ids])
 
 
+def test_the_tasks_that_score_corrections_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr("namesake.operators.twins.PROFILES_PER_TASK", 10, raising=False)
+    rows = [applicant(key, f"ACME MEDICAL N{key // 2}", f"1 MAIN ST U{key}") for key in range(120)]
+    twins = Twins(GRAPH_RULE.profile(frame(spark, APPLICANT, rows)).distinct, GRAPH_RULE.scoring.at(0))
+    links = twins.links()
+    scores = Counter(brute_force.GRAPH.scores(rows).values())
+    assert bag(twins.scores(links).groupBy("score").sum("pairs")) == bag(scores.items())
+    assert len(twins._corrections.inputFiles()) == 60 // 10
+
+
 def test_links_between_profiles_without_twins_are_not_shuffled_again(spark):
     twins = Twins(GRAPH_RULE.profile(frame(spark, APPLICANT, COUPLES)).distinct, GRAPH_RULE.scoring)
     links = checkpoint(twins.links())
