Search only unknown spellings in stream_match_applicants

Symptom: stream_match_applicants shuffled 529 MB for 0.02 GB of input.
Evidence: About 390 MB went into looking up, ranking and pairing the tokens of every delivery, although most deliveries have the very tokens of a stored applicant, which nothing can beat.
Fix: Tag those deliveries by one narrow join on a hash of zone and tokens, and search for the rest. Rows that could tie with another spelling, and repeated ids, are still searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2105 -> 1808 s, shuffle 5.41 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 277 -> 136 MB; at 6 GB of input CPU 8006 -> 4977 s, shuffle 39.71 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 12.71 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2652 -> 1881 s, shuffle 5.27 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 136 MB.

@@ -9,6 +9,7 @@ A batch that is large beside the index would fetch much of it, so it reads the s
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.grams import gram_set
-from namesake.operators.joins import are_few, balanced_lookup, salted_lookup
+from namesake.operators.joins import are_few, balanced_lookup, narrow_to, salted_lookup, split_by
 from namesake.operators.profiles import Profiles
 from namesake.operators.rules import GRAPH_RULE, MatchRule
 from namesake.operators.scoring import Scoring
 from namesake.operators.signatures import per_field
 from namesake.runtime import checkpoint, write_out
+from namesake.sources.layout import Manifest
 from namesake.sources.stores import append_all, overwrite_all
 from namesake.sources.warehouse import Warehouse
 from namesake.sources.withdrawals import as_entries, balance, replacing
@@ -31,6 +33,7 @@ from namesake.tables import APPLICANT, WITHDRAWN, Table
 SCAN_SHARE = 0.25
 
 _TOKEN = "xxhash64(block, '{0}', word)"
+_MARKS = ("first_mark", "second_mark")
 
 
 class _Tables(NamedTuple):
@@ -93,6 +96,39 @@ class TokenIndex:
         """Whether such a write was completed, and no job has written to ``table`` since."""
         return self.warehouse.followed_version(*self.tables) == self.warehouse.version(table)
 
+    def split_known(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The best matches that take no search, as ``key``, ``applicantid`` and ``value``, and the other ``rows``.
+
+        Nothing scores higher with a row than a stored profile with the very same tokens. Finding those takes a pass
+        over the profiles, so it is left out for rows too few to open most partitions. ``rows`` should be checkpointed.
+        """
+        scoring, count = self.rule.scoring, rows.count()
+        value = F.lit(scoring.top_score).alias("value")
+        layout = Manifest.for_rows(self.warehouse.count_standing(self.tables.profiles), filtered=False)
+        # A profile that differs only in a field without weight would tie.
+        if count < 2**layout.range_bits or any(field.weight == 0 for field in scoring.fields):
+            return rows.limit(0).select(key, F.lit(None).cast("long").alias("applicantid"), value), rows
+        found = self._spelled_alike(self.rule.profile(rows.withColumn("applicantid", F.col(key))).rows, count)
+        unless_repeated = F.expr("IF(count(*) = 1, min(applicantid), NULL) AS applicantid")
+        tagged = checkpoint(found.groupBy(F.col("id").alias(key)).agg(unless_repeated))
+        # One sieve splits both tables without a shuffle. The few known rows that pass it are searched with the others.
+        unknown = tagged.where("applicantid IS NULL")
+        unknown_count = unknown.count()
+        _, known = split_by(tagged, unknown, [key], unknown_count)
+        return known.select("*", value), narrow_to(rows, unknown, [key], unknown_count)
+
+    def _spelled_alike(self, probes: DataFrame, count: int) -> DataFrame:
+        """Each probe's ``id``, and the first ``applicantid`` with its block and tokens, if no other can tie with it.
+
+        Only where a word repeats can other tokens have the same grams, as "a b a" and "b a b" do.
+        """
+        names = self.rule.scoring.names
+        probes = checkpoint(_with_text_block(probes).select("id", *_marks(names)))
+        stored = self.warehouse.read_standing(self.tables.profiles).toDF("id", "block", *names, "copies")
+        plain = stored.where(" AND ".join(f"size(array_distinct({name})) = size({name})" for name in names))
+        hopeful = narrow_to(plain.select("id", *_marks(names)), probes, _MARKS, count)
+        return salted_lookup(probes, hopeful.groupBy(*_MARKS).agg(F.min("id").alias("applicantid")), _MARKS)
+
     def near(self, probes: DataFrame, scoring: Scoring) -> DataFrame:
         """All stored profiles that ``scoring`` accepts beside one of the distinct ``probes``, and some others."""
         table = self.tables.profiles
@@ -154,6 +190,12 @@ def _with_text_block(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("block", block_text(F.col("block")))
 
 
+def _marks(names: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a text block and the tokens in the fields ``names``."""
+    fields = [part for name in names for part in (F.size(name), name)]
+    return [F.xxhash64(F.lit(mark), "block", *fields).alias(mark) for mark in _MARKS]
+
+
 def _postings(profiles: DataFrame, scoring: Scoring, *carried: str) -> DataFrame:
     """The distinct hashes of each profile's block, a field and a word there, beside its ``carried`` columns."""
     fields = ", ".join(f"'{name}', array_distinct({name})" for name in scoring.names)

@@ -98,8 +98,9 @@ def match_applicants(inbox: Inbox, applicants: TokenIndex, target: Warehouse) ->
 
     def apply(batch: DataFrame, run: Warehouse) -> None:
         accepted = new_deliveries(batch, run.read_before_run(MATCHED_FEED)).accepted
-        matches = best_matches(accepted, "feedid", applicants.near, applicants.rule)
-        run.append(MATCHED_FEED, accepted.join(matches, "feedid"))
+        known, others = applicants.split_known(accepted, "feedid")
+        matches = best_matches(others, "feedid", applicants.near, applicants.rule)
+        run.append(MATCHED_FEED, accepted.join(known.union(matches.select(*known.columns)), "feedid"))
 
     return inbox.start("match-applicants", inbox.rows(target.spark, FEED), target, apply)
 
