Match looked-up rows once in lookup_similar_records

Symptom: lookup_similar_records shuffled 273 MB for 0.01 GB of input.
Evidence: Each looked-up row entered the similarity join as a probe and again as a stored row, so it was grouped, ranked and given signatures twice. Those steps wrote 186 MB.
Fix: When the ids cover most rows of their blocks, take them out of the stored side, score each pair of them once and emit it in both directions. Few, null or repeated ids keep the two-sided join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 925 s, shuffle 4.07 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 109 -> 201 MB; at 6 GB of input CPU 3343 -> 2651 s, shuffle 26.50 -> 15.98 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.50 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1128 -> 901 s, shuffle 4.32 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 158 -> 201 MB.

@@ -18,6 +18,7 @@ from namesake.operators.joins import (
     lookup,
     lookup_both,
     narrow_to,
+    rows_with_keys,
     salted_lookup,
 )
 from namesake.operators.numbering import first_rows
@@ -143,17 +144,35 @@ def top_matches(applicants: DataFrame, count: int = 3, rule: MatchRule = GRAPH_R
     )
 
 
-def all_matches(probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUNTRY_RULE) -> DataFrame:
+def all_matches(
+    probes: DataFrame, applicants: DataFrame, rule: MatchRule = COUNTRY_RULE, among_probes: bool = False
+) -> DataFrame:
     """``probeid``, ``applicantid`` and ``score`` of every applicant that matches one of ``probes``.
 
-    ``probes`` has the columns of an applicant table, and may be rows of ``applicants`` itself.
+    ``probes`` has the columns of an applicant table, and may be rows of ``applicants`` itself. With ``among_probes``
+    they also find themselves and each other, and no id may be null or occur twice in the two tables together.
     """
     probed, stored = rule.profile(probes), rule.profile(applicants)
-    pairs = SimilarityJoin.between(probed.distinct, stored.distinct, rule.scoring).pairs()
-    pairs = Repeats(stored.members).expand(Repeats(probed.members).expand(pairs, 1), 2)
+    if among_probes:
+        probed = probed.keeping_members()
+        pairs, findable = _mutual_pairs(probed, stored), probed.members.union(stored.members)
+    else:
+        pairs, findable = SimilarityJoin.between(probed.distinct, stored.distinct, rule.scoring).pairs(), stored.members
+    pairs = Repeats(findable).expand(Repeats(probed.members).expand(pairs, 1), 2)
     return pairs.selectExpr("member1 AS probeid", "member2 AS applicantid", "score")
 
 
+def _mutual_pairs(probed: Profiles, stored: Profiles) -> DataFrame:
+    """Each probed profile with itself and its matches on either side. Two probed ones are scored once for both."""
+    sides = (profiles.distinct.withColumn("is_probe", F.lit(profiles is probed)) for profiles in (probed, stored))
+    # A probe is ranked once but read by both sides of the join, so it counts twice towards the size of a task.
+    links = SimilarityJoin.between(*sides, probed.scoring, among_probes=True).spread(2).pairs()
+    forwards = "struct(id1, copies1, id2, copies2)"
+    backwards = "struct(id2 AS id1, copies2 AS copies1, id1 AS id2, copies1 AS copies2)"
+    directed = links.selectExpr(f"inline(IF(is_probe2, array({forwards}, {backwards}), array({forwards})))", "score")
+    return directed.union(probed.distinct.select("id", "copies", "id", "copies", F.lit(probed.scoring.top_score)))
+
+
 def id_table(spark: SparkSession, ids: Ids) -> DataFrame:
     if not isinstance(ids, DataFrame):
         ids = spark.createDataFrame(pa.table({"id": pa.array([ids] if isinstance(ids, int) else ids, pa.int64())}))
@@ -174,11 +193,26 @@ def look_up_similar(
     if threshold >= rule.scoring.top_score:
         return probes.limit(0).selectExpr("applicantid AS probe_id", "1D AS score", "*")
     nearby = _in_blocks(applicants, probes.select(rule.gate()), rule)
-    found = checkpoint(all_matches(probes, nearby, rule.at(threshold)))
+    among_probes = _are_most_of(probes, nearby)
+    others = _without(nearby, probes) if among_probes else nearby
+    found = checkpoint(all_matches(probes, others, rule.at(threshold), among_probes))
     rows = salted_lookup(found, nearby, "applicantid", "inner")
     return rows.selectExpr("probeid AS probe_id", "score", *applicants.columns)
 
 
+def _are_most_of(probes: DataFrame, applicants: DataFrame) -> bool:
+    """Whether ids tell ``probes`` apart, and taking them out of ``applicants`` moves fewer rows than it spares."""
+    count = probes.count()
+    return 2 * count > applicants.count() and probes.agg(F.count_distinct("applicantid")).first()[0] == count
+
+
+def _without(applicants: DataFrame, probes: DataFrame) -> DataFrame:
+    """The ``applicants`` that are no ``probes``. Of those that are, hardly more than the ids are shuffled."""
+    ids = checkpoint(lookup(applicants.select("applicantid"), probes.select("applicantid"), "applicantid", "left_anti"))
+    count = ids.count()
+    return checkpoint(rows_with_keys(applicants, ids, "applicantid", (), count)) if count else applicants.limit(0)
+
+
 def _in_blocks(applicants: DataFrame, blocks: DataFrame, rule: MatchRule) -> DataFrame:
     wanted = checkpoint(blocks.toDF("_block").distinct())
     return narrow_to(applicants.withColumn("_block", rule.gate()), wanted, ["_block"]).drop("_block")

@@ -150,6 +150,12 @@ class SimilarityJoin:
         other.ranked, other.carried = ranked, list(carried)
         return other
 
+    def spread(self, factor: int) -> SimilarityJoin:
+        """The same join in ``factor`` times as many tasks."""
+        other = copy.copy(self)
+        other._tasks = self._tasks * factor
+        return other
+
     def pairs(self) -> DataFrame:
         """Every accepted pair, once."""
         sides = self._short_sides(self.ranked)
